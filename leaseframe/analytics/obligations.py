@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import is_true, named
-from leaseframe.functions.dates import months_since
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.spans import gaps, span
+from leaseframe.functions.spans import gaps, has_length, span
 from leaseframe.functions.tenure import is_binding, is_current
 from leaseframe.operators.periods import MonthSpine
 from leaseframe.operators.sales import reported_sales
@@ -28,25 +27,25 @@ def insurance_gaps(portfolio: Portfolio, first: date, last: date, insurance_type
         live_entries("insurances", "insurance_type", "effective_date", "expiration_date"),
         lambda policy: policy.insurance_type == insurance_type,
     )
+    cover = F.transform(policies, lambda each: span(F.unix_date(each.effective_date), F.unix_date(each.expiration_date) + 1))
     ends = F.when(~is_true("month_to_month"), F.col("lease_end"))
     required = named(
         start=F.unix_date(F.greatest("lease_start", F.lit(first))),
         stop=F.unix_date(F.least(ends, F.lit(last))) + 1,
-        covered=F.transform(
-            policies, lambda policy: span(F.unix_date(policy.effective_date), F.unix_date(policy.expiration_date) + 1)
-        ),
+        covered=F.filter(cover, has_length),
     )
+    uncovered = F.transform(gaps("covered"), lambda gap: span(F.greatest(gap.start, "start"), F.least(gap.stop, "stop")))
     return (
         portfolio.leases.where(is_current() & (F.col("lease_start") <= last))
         .select("lease_id", *required)
-        .withColumn("gaps", gaps("covered", F.col("start"), F.col("stop")))
-        .where("size(gaps) > 0")
+        .withColumn("gaps", F.filter(uncovered, has_length))
+        .withColumn("first_gap", F.explode(F.slice("gaps", 1, 1)))
         .withColumn("lengths", F.transform("gaps", lambda gap: gap.stop - gap.start))
         .selectExpr(
             "lease_id",
             "stop - start AS required_days",
             "aggregate(lengths, 0, (days, length) -> days + length) AS uncovered_days",
-            "date_from_unix_date(gaps[0].start) AS first_uncovered",
+            "date_from_unix_date(first_gap.start) AS first_uncovered",
             "array_max(lengths) AS longest_gap",
         )
     )
@@ -58,31 +57,27 @@ def sales_reporting_gaps(portfolio: Portfolio, first: date, last: date) -> DataF
     A month is owed if one percentage-rent term covers all of it. Leases that never report are included.
     """
     spine = MonthSpine(first.replace(day=1), last)
-    start, stop = F.lit(0), F.lit(len(spine))
-    month = spine.month_of("transaction_date")
     reported = (
         reported_sales(portfolio)
         .where(F.col("transaction_date").between(spine.first, F.last_day(F.lit(last))))
-        .select("lease_id", month.alias("month"))
+        .select("lease_id", spine.month_of("transaction_date").alias("month"))
         .distinct()
         .groupBy("lease_id")
         .agg(F.collect_list(span("month", F.col("month") + 1)).alias("reported"))
     )
-    owed = F.transform(
+    terms = F.transform(
         live_entries("rent_percentages", "overage_start_date", "overage_end_date"),
         lambda term: span(
             spine.first_from(term.overage_start_date),
-            F.coalesce(months_since(spine.first, F.date_add(term.overage_end_date, 1)), stop),
+            F.least(spine.month_of(F.date_add(term.overage_end_date, 1)), F.lit(len(spine))),
         ),
     )
     leases = (
         portfolio.leases.where(is_binding())
-        .select("lease_id", owed.alias("owed"))
-        .where("size(owed) > 0")
-        .select("lease_id", *named(start=start, stop=stop, exempt=gaps("owed", start, stop)))
+        .where("size(rent_percentages.deleted_at) > 0")
+        .select("lease_id", *named(start=F.lit(0), stop=F.lit(len(spine)), owed=F.filter(terms, has_length)))
+        .withColumn("exempt", F.filter(gaps("owed"), has_length))
         .join(reported, "lease_id", "left")
     )
-    return subtract(leases, F.concat("exempt", F.coalesce("reported", F.array()))).select(
-        "lease_id",
-        *named(first_month=spine.date_at("start"), last_month=spine.date_at(F.col("stop") - 1), months=F.expr("stop - start")),
-    )
+    bounds = named(first_month=spine.date_at("start"), last_month=spine.date_at(F.col("stop") - 1))
+    return subtract(subtract(leases, "exempt"), "reported").select("lease_id", *bounds, F.expr("stop - start AS months"))

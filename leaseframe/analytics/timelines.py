@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaseframe.functions.area import area_on, measurement_history
 from leaseframe.functions.columns import is_true, named
 from leaseframe.functions.dates import day_number
-from leaseframe.functions.spans import span
+from leaseframe.functions.spans import ENDLESS, span
 from leaseframe.functions.tenure import is_binding, over_on, taken_on
 from leaseframe.operators.estate import holdings, units_in
 from leaseframe.operators.periods import MonthSpine
@@ -16,9 +16,6 @@ from leaseframe.operators.spans import expand, overlapping_pairs, split_at, subt
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
-# Stands in for the day after the last one of a lease without an end.
-_ENDLESS = 2**31 - 1
-
 
 def occupancy_trend(portfolio: Portfolio, first: date, last: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Each property's occupied units and area on every monthly date from `first` through `last`.
@@ -40,15 +37,15 @@ def occupancy_trend(portfolio: Portfolio, first: date, last: date, scope: Scope
         "property_id", "start", "stop", *named(area=area_on(spine.date_at("start")), occupied=is_true(occupied))
     )
     return (
-        expand(stretches, "position")
-        .groupBy("property_id", spine.date_at("position").alias("month"))
+        expand(stretches, "month")
+        .groupBy("property_id", "month")
         .agg(
             F.expr("count(*) AS units"),
             F.expr("count_if(occupied) AS occupied_units"),
             F.expr("coalesce(sum(area), 0) AS total_area"),
             F.expr("coalesce(sum(area) FILTER (WHERE occupied), 0) AS occupied_area"),
         )
-        .withColumn("occupancy", F.try_divide("occupied_area", "total_area"))
+        .withColumns({"month": spine.date_at("month"), "occupancy": F.try_divide("occupied_area", "total_area")})
     )
 
 
@@ -81,7 +78,7 @@ def overlapping_leases(portfolio: Portfolio) -> DataFrame:
         .join(portfolio.units.select("unit_id"), "unit_id")
         .select(
             "unit_id", "lease_id", "tenant_id",
-            *named(start=F.unix_date("held_since"), stop=F.coalesce(F.unix_date(over_on()), F.lit(_ENDLESS))),
+            *named(start=F.unix_date("held_since"), stop=F.coalesce(F.unix_date(over_on()), F.lit(ENDLESS))),
         )
     )
     return overlapping_pairs(held, "unit_id", "lease_id").selectExpr(
@@ -89,7 +86,7 @@ def overlapping_leases(portfolio: Portfolio) -> DataFrame:
         "least(earlier.lease_id, later.lease_id) AS lease_a",
         "greatest(earlier.lease_id, later.lease_id) AS lease_b",
         "date_from_unix_date(later.start) AS overlap_start",
-        f"date_from_unix_date(nullif(least(earlier.stop, later.stop), {_ENDLESS})) AS overlap_end",
+        f"date_from_unix_date(nullif(least(earlier.stop, later.stop), {ENDLESS})) AS overlap_end",
         "(earlier.tenant_id = later.tenant_id) IS TRUE AS same_tenant",
     )
 

@@ -1,30 +1,43 @@
-"""Lists of spans within one row. A span is a half-open range of integers: `start` is in it and `stop` is not."""
+"""Lists of spans within one row. A span is a half-open range of integers: `start` is in it and `stop` is not.
+
+These avoid lambda functions, which Spark cannot compile. So their lists may hold empty spans, for callers to drop.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import ColumnOrName, as_column
 
+# Stands in for the missing bound of a span that has none.
+ENDLESS = 2**31 - 1
+
 
 def span(start: ColumnOrName, stop: ColumnOrName) -> Column:
     """A span as a struct."""
     return F.struct(as_column(start).alias("start"), as_column(stop).alias("stop"))
 
 
-def zip_spans(starts: Column, stops: Column) -> Column:
-    """Spans from two lists of equal length."""
-    return F.arrays_zip(starts.alias("start"), stops.alias("stop"))
+def has_length(each: Column) -> Column:
+    """True for a span that has both bounds and is not empty."""
+    return each.start < each.stop
 
 
-def gaps(covered: ColumnOrName, start: Column, stop: Column) -> Column:
-    """The longest spans from `start` to `stop` that no span of `covered` touches, in order.
+def gaps(covered: str) -> Column:
+    """The stretches before, between and after a list of spans, in order. The spans may overlap but not be empty.
 
-    Covering spans may overlap, be empty or have null bounds, and the list may be null. With starts and stops sorted
-    separately, the n-th stop lies before the next start exactly where all spans that have begun are over.
+    With starts and stops sorted separately, the n-th stop lies before the next start exactly where all spans that
+    have begun are over.
     """
-    touching = F.filter(covered, lambda each: (each.start < each.stop) & (each.start < stop) & (each.stop > start))
-    touching = F.coalesce(touching, F.array())
-    between = zip_spans(
-        F.concat(F.array(start), F.sort_array(touching.stop)), F.concat(F.sort_array(touching.start), F.array(stop))
+    return _stretches(f"sort_array({covered}.stop)", f"sort_array({covered}.start)")
+
+
+def pieces(cuts: str) -> Column:
+    """The stretches before, between and after a list of cutting points, in order."""
+    return _stretches(f"sort_array({cuts})", f"sort_array({cuts})")
+
+
+def _stretches(starts: str, stops: str) -> Column:
+    return F.arrays_zip(
+        F.expr(f"concat(array(-{ENDLESS}), coalesce({starts}, array())) AS start"),
+        F.expr(f"concat(coalesce({stops}, array()), array({ENDLESS})) AS stop"),
     )
-    return F.filter(between, lambda each: each.start < each.stop)

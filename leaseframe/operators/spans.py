@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import ColumnOrName
-from leaseframe.functions.spans import gaps, span, zip_spans
+from leaseframe.functions.spans import gaps, pieces, span
 from leaseframe.operators.ranking import first_per_group
 
 # Cell widths of the grids in `overlapping_pairs`, as powers of two: for days, a month, three years, 45 years, all.
@@ -18,16 +18,14 @@ _MOST_CELLS = 8
 _COPIES_PER_BLOCK = 10_000
 
 
-def subtract(rows: DataFrame, covered: ColumnOrName) -> DataFrame:
-    """Replace each row by one row per part of its span that the list `covered` leaves free."""
-    return _replace_spans(rows, gaps(covered, F.col("start"), F.col("stop")))
+def subtract(rows: DataFrame, covered: str) -> DataFrame:
+    """Replace each row by one row per part of its span that its list of non-empty spans `covered` leaves free."""
+    return _intersect(rows, gaps(covered)).drop(covered)
 
 
 def split_at(rows: DataFrame, cuts: Column) -> DataFrame:
-    """Replace each row by one row per piece of its span. A new piece starts at each value in the list `cuts`."""
-    inside = F.filter(cuts, lambda cut: (cut > F.col("start")) & (cut < F.col("stop")))
-    pieces = zip_spans(F.concat(F.array("start"), "_cuts"), F.concat("_cuts", F.array("stop")))
-    return _replace_spans(rows.withColumn("_cuts", F.sort_array(F.array_distinct(inside))), pieces).drop("_cuts")
+    """Replace each row by one row per piece of its span. A new piece starts at each non-null value of `cuts`."""
+    return _intersect(rows.withColumn("_cuts", cuts), pieces("_cuts")).drop("_cuts")
 
 
 def expand(rows: DataFrame, name: str) -> DataFrame:
@@ -62,7 +60,7 @@ def resolve_overlaps(candidates: DataFrame, keys: Sequence[str], priority: Seque
     contenders = first_per_group(candidates.where("start < stop"), [*keys, "start", "stop"], priority)
     ahead = Window.partitionBy(*keys).orderBy(*priority).rowsBetween(Window.unboundedPreceding, -1)
     contested = contenders.withColumn("_taken", F.collect_list(span("start", "stop")).over(ahead))
-    return subtract(contested, "_taken").drop("_taken")
+    return subtract(contested, "_taken")
 
 
 def overlapping_pairs(rows: DataFrame, key: str, identity: str) -> DataFrame:
@@ -86,6 +84,7 @@ def overlapping_pairs(rows: DataFrame, key: str, identity: str) -> DataFrame:
     )
 
 
-def _replace_spans(rows: DataFrame, spans: Column) -> DataFrame:
-    bounds = {"start": F.col("_span.start"), "stop": F.col("_span.stop")}
-    return rows.withColumn("_span", F.explode(spans)).withColumns(bounds).drop("_span")
+def _intersect(rows: DataFrame, spans: Column) -> DataFrame:
+    bounds = {"start": F.expr("greatest(start, _span.start)"), "stop": F.expr("least(stop, _span.stop)")}
+    parts = rows.withColumn("_span", F.explode(spans)).withColumns(bounds)
+    return parts.where("_span.stop IS NOT NULL AND start < stop").drop("_span")

@@ -1,4 +1,7 @@
-"""The terms of a lease that abstracts list: header, late fees, clauses, expense recoveries and utilities."""
+"""The terms of a lease that abstracts list: header, late fees, clauses, expense recoveries and utilities.
+
+Where a function takes `leases`, they are the ones to cover, with their own property's columns (see `leases_in`).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +9,8 @@ from pyspark.sql import functions as F
 from leaseframe.functions.columns import named
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import currency_text
-from leaseframe.operators.estate import leases_in, units_in, with_tenant
-from leaseframe.selection import EVERYTHING, FlagChoice, Scope, chosen
+from leaseframe.operators.estate import units_in, with_tenant
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 # What an abstract prints where a recovery has no base year or no base amount.
@@ -21,24 +24,19 @@ _STEP_FIELDS = (
 )
 
 
-def has_chosen_flag(month_to_month: FlagChoice) -> Column:
-    """The abstracts' month-to-month filter, which a lease without the flag never passes."""
-    return F.col("month_to_month").isNotNull() & chosen("month_to_month", month_to_month)
-
-
-def lease_headers(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
-    """Status, dates and tenant of each lease that has a tenant and a property in scope."""
-    return with_tenant(leases_in(portfolio, scope), portfolio).select(
+def lease_headers(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
+    """Status, dates and tenant of each lease that has a tenant."""
+    return with_tenant(leases, portfolio).select(
         "lease_id", "lease_name", "status", "lease_start", "lease_end", "move_in", "intended_move_out",
         "actual_move_out", "tenant_name", "tenant_email", "tenant_balance",
     )
 
 
-def late_charge_terms(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
+def late_charge_terms(leases: DataFrame) -> DataFrame:
     """One row per late-fee policy and step, or one for a policy without steps. `fee` is flat or else a percentage."""
+    policies = live_entries("late_charges", "id", *_POLICY_FIELDS, "steps")
     return (
-        leases_in(portfolio, scope)
-        .select("lease_id", F.explode(live_entries("late_charges", "id", *_POLICY_FIELDS, "steps")).alias("policy"))
+        leases.select("lease_id", F.explode(policies).alias("policy"))
         .withColumn("step", F.explode_outer(live_entries("policy.steps", *_STEP_FIELDS)))
         .selectExpr(
             "lease_id",
@@ -62,15 +60,17 @@ def unit_clauses(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     )
 
 
-def recovery_terms(portfolio: Portfolio, scope: Scope = EVERYTHING, month_to_month: FlagChoice = None) -> DataFrame:
-    """One row per charge and expense category of its recovery control, if a base year, amount or percent is set."""
-    leases = leases_in(portfolio, scope).where(has_chosen_flag(month_to_month)).select("lease_id")
+def recovery_terms(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
+    """One row per charge and expense category of its recovery control, if a base year, amount or percent is set.
+
+    Leases without a month-to-month flag are left out.
+    """
     base_year = F.col("recovery_control.calculation_control_base_year")
     base_amount = F.col("recovery_control.calculation_control_base_amount")
     percents = live_entries("recovery_control.expense_categories", "manual_percent").manual_percent
     return (
         portfolio.charges.where("recovery_control IS NOT NULL AND recovery_control.deleted_at IS NULL")
-        .join(leases, "lease_id")
+        .join(leases.where("month_to_month IS NOT NULL").select("lease_id"), "lease_id")
         .withColumn("manual_percent", F.explode_outer(percents))
         .where(base_year.isNotNull() | base_amount.isNotNull() | F.col("manual_percent").isNotNull())
         .select(
@@ -85,11 +85,11 @@ def recovery_terms(portfolio: Portfolio, scope: Scope = EVERYTHING, month_to_mon
     )
 
 
-def lease_utilities(portfolio: Portfolio, scope: Scope = EVERYTHING, month_to_month: FlagChoice = None) -> DataFrame:
-    """One row per lease-unit row and utility of that unit. The property is the lease's own."""
+def lease_utilities(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
+    """One row per lease-unit row and utility of that unit. Leases without a month-to-month flag are left out."""
     utilities = portfolio.units.select("unit_id", "unit_name", F.inline(live_entries("utilities", "name", "description")))
     return (
-        portfolio.lease_units.join(leases_in(portfolio, scope).where(has_chosen_flag(month_to_month)), "lease_id")
+        portfolio.lease_units.join(leases.where("month_to_month IS NOT NULL"), "lease_id")
         .join(utilities, "unit_id")
         .selectExpr(
             "lease_id", "unit_id", "lease_name", "property_name", "unit_name", "name AS utility_name",

@@ -16,8 +16,8 @@ def export_budget(budget: AnnualBudget, output: Folder) -> DataFrame:
     return lines
 
 
-def export_abstracts(abstract: LeaseAbstract, output: Folder, file_format: str = "json") -> DataFrame:
-    """Write one document per lease to `<output>/documents`, by default as JSON lines, and return them."""
+def export_abstracts(abstract: LeaseAbstract, output: Folder, file_format: str = "parquet") -> DataFrame:
+    """Write one document per lease to `<output>/documents`, as nested rows or as JSON lines, and return them."""
     return stored(abstract.documents(), output / "documents", file_format)
 
 

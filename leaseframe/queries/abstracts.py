@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaseframe.folders import output_folder
 from leaseframe.operators import terms
 from leaseframe.operators.deposits import deposit_terms
+from leaseframe.operators.estate import leases_in
 from leaseframe.operators.nesting import only_fields
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.plans.exports import export_abstracts
@@ -61,7 +62,7 @@ def abstract_charges(spark: SparkSession, export: str, calendar: ReportingCalend
 
 def late_charge_terms(spark: SparkSession, export: str) -> DataFrame:
     """Each lease's late-fee policies and their steps."""
-    return terms.late_charge_terms(Portfolio.from_export(spark, export))
+    return terms.late_charge_terms(leases_in(Portfolio.from_export(spark, export)))
 
 
 def unit_clauses(spark: SparkSession, export: str) -> DataFrame:
@@ -71,12 +72,14 @@ def unit_clauses(spark: SparkSession, export: str) -> DataFrame:
 
 def recovery_terms(spark: SparkSession, export: str) -> DataFrame:
     """The expense recovery terms behind each lease's charges."""
-    return terms.recovery_terms(Portfolio.from_export(spark, export))
+    portfolio = Portfolio.from_export(spark, export)
+    return terms.recovery_terms(portfolio, leases_in(portfolio))
 
 
 def lease_utilities(spark: SparkSession, export: str) -> DataFrame:
     """The utilities of every leased unit."""
-    return terms.lease_utilities(Portfolio.from_export(spark, export))
+    portfolio = Portfolio.from_export(spark, export)
+    return terms.lease_utilities(portfolio, leases_in(portfolio))
 
 
 def deposit_refunds_and_credit_letters(spark: SparkSession, export: str) -> DataFrame:

@@ -14,8 +14,8 @@ from leaseframe.functions.frequency import abstract_annual, abstract_monthly
 from leaseframe.functions.tenure import charge_runs_on, runs_past, taken_on
 from leaseframe.operators import terms
 from leaseframe.operators.deposits import deposit_terms, lease_ledger
-from leaseframe.operators.estate import HOLDING, holdings_in_force, units_in
-from leaseframe.operators.joins import padded, splittable_join
+from leaseframe.operators.estate import HOLDING, holdings_in_force, units_in, with_own_property
+from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.nesting import value_set, with_list, with_value_set
 from leaseframe.reports.base import Report
 from leaseframe.selection import FlagChoice, TextChoice, chosen
@@ -54,8 +54,8 @@ class _Abstract(Report):
     ignore_end_date: bool = False
 
     def _selected(self) -> Column:
-        by_name = chosen("lease_name", self.lease_names)
-        return terms.has_chosen_flag(self.month_to_month) & chosen("status", self.statuses) & by_name
+        by_flag = F.col("month_to_month").isNotNull() & chosen("month_to_month", self.month_to_month)
+        return by_flag & chosen("status", self.statuses) & chosen("lease_name", self.lease_names)
 
 
 @dataclass(frozen=True)
@@ -70,10 +70,16 @@ class LeaseAbstract(_Abstract):
         Rates per square foot use the base area rounded to whole feet, with 0 and null read as 1.
         """
         portfolio = self.portfolio
-        latest = F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since")
-        history = portfolio.amounts.groupBy("charge_id").agg(latest)
-        charges = self._lease_units.join(portfolio.charges.join(history, "charge_id", "left"), HOLDING)
-        rows = padded(portfolio.amounts, ["charge_id"], portfolio.charges).join(charges, "charge_id")
+        history = portfolio.amounts.groupBy("charge_id").agg(
+            F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
+            F.expr("count(*) > 0 AS has_amounts"),
+        )
+        charges = splittable_join(portfolio.charges.join(self._lease_units, HOLDING), history, ["charge_id"], "left")
+        # Every charge gets a blank amount, which stays only if it has no other. So the join is an inner one.
+        amounts = portfolio.amounts.withColumn("is_amount", F.lit(True)).unionByName(
+            portfolio.charges.select("charge_id"), allowMissingColumns=True
+        )
+        rows = amounts.join(charges, "charge_id").where("is_amount OR has_amounts IS NULL")
         if self.LISTS_UNCHARGED_UNITS:
             charged = portfolio.charges.select(*HOLDING).distinct()
             rows = rows.unionByName(splittable_join(self._lease_units, charged, HOLDING, "anti"), allowMissingColumns=True)
@@ -101,33 +107,39 @@ class LeaseAbstract(_Abstract):
         documents = (
             covered.select("lease_id")
             .distinct()
-            .join(terms.lease_headers(portfolio, self.scope), "lease_id", "left")
+            .join(terms.lease_headers(portfolio, self._placed_leases), "lease_id", "left")
             .join(ledger, "lease_id", "left")
         )
-        documents = with_list(documents, self.charges(), "lease_id", "charges", LIST_FIELDS["charges"])
-        running = self._leases.select("lease_id")
-        for name, rows in self._other_lists().items():
-            documents = with_list(documents, rows.join(running, "lease_id", "semi"), "lease_id", name, LIST_FIELDS[name])
+        for name, rows in self._lists().items():
+            documents = with_list(documents, rows, "lease_id", name, LIST_FIELDS[name])
         return documents
 
     @cached_property
     def _leases(self) -> DataFrame:
         return self.portfolio.leases.where(self._selected() & runs_past(self.as_of, self.ignore_end_date))
 
+    @cached_property
+    def _placed_leases(self) -> DataFrame:
+        return with_own_property(self._leases, self.portfolio, self.scope)
+
     @cached_property
     def _lease_units(self) -> DataFrame:
         in_force = self.portfolio.lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
         located = in_force.join(units_in(self.portfolio, self.scope), "unit_id")
         return located.select(*HOLDING, "property_name", "unit_name", "base_area")
 
-    def _other_lists(self) -> dict[str, DataFrame]:
+    def _lists(self) -> dict[str, DataFrame]:
         return {
-            "late_charges": terms.late_charge_terms(self.portfolio, self.scope),
-            "deposits": deposit_terms(self.portfolio, self.scope),
-            "clauses": terms.unit_clauses(self.portfolio, self.scope),
-            "invoices": self.portfolio.invoices,
+            "charges": self.charges(),
+            "late_charges": terms.late_charge_terms(self._placed_leases),
+            "deposits": self._of_selected_leases(deposit_terms(self.portfolio, self.scope)),
+            "clauses": self._of_selected_leases(terms.unit_clauses(self.portfolio, self.scope)),
+            "invoices": self._of_selected_leases(self.portfolio.invoices),
         }
 
+    def _of_selected_leases(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._leases.select("lease_id"), "lease_id", "semi")
+
 
 @dataclass(frozen=True)
 class ExtendedLeaseAbstract(LeaseAbstract):
@@ -135,11 +147,11 @@ class ExtendedLeaseAbstract(LeaseAbstract):
 
     LISTS_UNCHARGED_UNITS = False
 
-    def _other_lists(self) -> dict[str, DataFrame]:
-        lists = super()._other_lists()
+    def _lists(self) -> dict[str, DataFrame]:
+        lists = super()._lists()
         return lists | {
-            "recoveries": terms.recovery_terms(self.portfolio, self.scope, self.month_to_month),
-            "utilities": terms.lease_utilities(self.portfolio, self.scope, self.month_to_month),
+            "recoveries": terms.recovery_terms(self.portfolio, self._placed_leases),
+            "utilities": terms.lease_utilities(self.portfolio, self._placed_leases),
             "credit_letters": lists["deposits"],
         }
 

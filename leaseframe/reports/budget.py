@@ -5,10 +5,10 @@ from datetime import date
 from functools import cached_property
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true, named
+from leaseframe.functions.columns import named
 from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.frequency import billed_annually
 from leaseframe.functions.numbers import MONEY, cents, exact
@@ -61,18 +61,18 @@ class AnnualBudget(Report):
             raise ValueError(f"rules must be one of {get_args(Rules)}, not {self.rules!r}")
 
     def detail(self) -> DataFrame:
-        """The budget lines with their accounting codes, their first billed date and twelve months in cents."""
+        """The budget lines with their accounting codes, their first billed date and twelve months rounded to cents."""
         runs = self._budget_runs() if self.rules == "budget" else self._projected_runs()
         return (
             runs.groupBy("property_id", "lease_id", "item_id")
-            .agg(F.min("start").alias("first_month"), *period_totals("billed", self._months))
+            .agg(F.min("start").alias("first_month"), *period_totals("cents", self._months))
             .join(self._leases, "lease_id")
             .join(self.portfolio.properties, "property_id")
             .withColumn("first_billed", self._spine.date_at("first_month"))
-            .selectExpr(
+            .select(
                 "company_relation_id", "property_id", "lease_id", "item_id", "lease_name", "location_id",
                 "department_id", "class_id", "customer_id", "vendor_id", "first_billed",
-                *(f"CAST({month} AS {MONEY}) AS {month}" for month in MONTHS),
+                *(_dollars(month).alias(month) for month in MONTHS),
             )
         )
 
@@ -86,30 +86,24 @@ class AnnualBudget(Report):
         """Per property and month, the result of the budget's own rules beside that of the projection's."""
 
         def monthly_totals(runs: DataFrame, name: str) -> DataFrame:
-            totals = runs.groupBy("property_id").agg(*period_totals("billed", self._months))
+            totals = runs.groupBy("property_id").agg(*period_totals("cents", self._months))
             return totals.select("property_id", F.array(*MONTHS).alias(name))
 
         with_a_tenant = with_tenant(self.portfolio.leases, self.portfolio).select("lease_id")
         projected = monthly_totals(self._projected_runs().join(with_a_tenant, "lease_id"), "projected")
+        amounts = named(
+            month=self._spine.date_at("position"),
+            budget=_dollars("coalesce(budget[position], 0)"),
+            projected=F.expr("coalesce(projected[position], 0) / 100"),
+        )
         return (
             monthly_totals(self._budget_runs(), "budget")
             .join(projected, "property_id", "full")
-            .select("property_id", F.posexplode(F.arrays_zip(*self._or_empty("budget", "projected"))).alias("position", "of"))
-            .select(
-                "property_id",
-                *named(
-                    month=self._spine.date_at("position"),
-                    budget=F.expr(f"CAST(coalesce(of.budget, 0) AS {MONEY})"),
-                    projected=F.expr("coalesce(of.projected, 0)"),
-                ),
-            )
+            .withColumn("position", F.expr(f"explode(sequence(0, {len(MONTHS) - 1}))"))
+            .select("property_id", *amounts)
             .withColumn("budget_ratio", F.when(cents("projected") != 0, F.try_divide("budget", "projected")))
         )
 
-    @staticmethod
-    def _or_empty(*lists: str):
-        return [F.coalesce(name, F.array()).alias(name) for name in lists]
-
     @cached_property
     def _spine(self) -> MonthSpine:
         return MonthSpine(self.start, add_months(self.start.replace(day=1), len(MONTHS)) - ONE_DAY)
@@ -125,7 +119,7 @@ class AnnualBudget(Report):
         return with_tenant(complete.where(selected), self.portfolio)
 
     def _budget_runs(self) -> DataFrame:
-        """Spans of months with the amount `billed` in each, worked out in exact decimals and rounded to cents."""
+        """Spans of months with the whole `cents` billed in each, worked out in exact decimals."""
         spine = self._spine
         charges = (
             self.portfolio.charges.where(F.col("item_id").isNotNull() & chosen("item_id", self.items))
@@ -143,16 +137,21 @@ class AnnualBudget(Report):
         )
         pieces = with_billed_days(resolve_overlaps(candidates, ["lease_id", "item_id"], amount_priority()), spine)
         amount = exact("amount")
-        is_prorated = is_true(F.col("billed_days").isNotNull() & (F.month(spine.date_at("start")) != _FEBRUARY))
+        is_prorated = F.col("billed_days").isNotNull() & (F.month(spine.date_at("start")) != _FEBRUARY)
         billed = (
             F.when(billed_annually(), (amount / 12).cast(MONEY))
             .when(is_prorated, (amount * F.expr("tinyint(billed_days)") / F.expr("tinyint(month_days)")).cast(MONEY))
             .otherwise(amount.cast(MONEY))
         )
-        return pieces.withColumn("billed", billed)
+        return pieces.withColumn("cents", (billed * 100).cast("long"))
 
     def _projected_runs(self) -> DataFrame:
-        """The projection's revenue, moved back by its lead-in month onto the budget's positions."""
+        """The projection's revenue as unrounded `cents`, moved back by its lead-in month onto the budget's positions."""
         choices = (self.scope, self.items, self.statuses, self.month_to_month)
         runs = Projection(self.portfolio, self.start, self._spine.last, *choices).revenue_runs()
-        return runs.withColumns({"start": F.col("start") - 1, "stop": F.col("stop") - 1, "billed": F.col("revenue")})
+        return runs.withColumns({"start": F.col("start") - 1, "stop": F.col("stop") - 1, "cents": F.col("revenue") * 100})
+
+
+def _dollars(in_cents: str) -> Column:
+    """Cents add up faster than decimals do, so they become decimal dollars only at the end."""
+    return F.expr(f"CAST(CAST({in_cents} AS decimal(18,0)) * 0.01 AS {MONEY})")

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.folders import materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.frequency import billed_with, detailed_annual
 from leaseframe.functions.numbers import ratio_or_zero, sum_or_zero
@@ -48,7 +49,7 @@ class DetailedRentRoll(Report):
 
     def detail(self) -> DataFrame:
         """The report's lines. `amount_fix` spreads an amount over the steps of a charge, so that it adds up again."""
-        lines = self._item_lines
+        lines = _lines(self._billing)
         steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
             *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount"
         )
@@ -78,7 +79,7 @@ class DetailedRentRoll(Report):
 
         Steps and invoices only repeat rows, so they enter as counts and the rows are never multiplied out.
         """
-        lines = self._item_lines.groupBy(*BILLING_LINE).agg(
+        lines = _lines(self._billing).groupBy(*BILLING_LINE).agg(
             *named(lines=F.count("*"), amount=F.sum("amount"), annual=F.sum(detailed_annual()))
         )
         steps = self._stepped_charges().groupBy(*BILLING_LINE).agg(*named(steps=F.sum("steps"), stepped=F.count("*")))
@@ -108,7 +109,7 @@ class DetailedRentRoll(Report):
 
         A unit is occupied if one of its leases has a named tenant and vacant if one has none, so it can be both.
         """
-        billed = self._lines(items=None).groupBy(*HOLDING).agg(
+        billed = _lines(self._current_charges(items=None)).groupBy(*HOLDING).agg(
             F.sum("amount").alias("billed_total"),
             *(F.sum(billed_with(frequency)).alias(name) for name, frequency in _BILLED_COLUMNS.items()),
         )
@@ -155,26 +156,28 @@ class DetailedRentRoll(Report):
         return holdings_in_term(self.portfolio, self.as_of, self.scope, self.statuses, self.month_to_month)
 
     @cached_property
-    def _item_lines(self) -> DataFrame:
-        return self._lines(self.items).where("item_id IS NOT NULL")
+    def _billing(self) -> DataFrame:
+        """The selected items' current charges. Lines and steps both start from them, so they are stored once."""
+        return materialize(self._current_charges(self.items).where("item_id IS NOT NULL"), "current-charges")
 
     @cached_property
     def _future_amounts(self) -> DataFrame:
         return charges.future_amounts(self.portfolio, self.as_of).distinct()
 
-    def _lines(self, items: TextChoice) -> DataFrame:
-        current = charges.current_charges(self.portfolio, self.as_of, self.scope, items)
-        return current.select(*BILLING_LINE, "amount", "frequency", "effective_date").distinct()
+    def _current_charges(self, items: TextChoice) -> DataFrame:
+        running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)
+        in_term = running.join(self._held.select(*HOLDING), HOLDING)
+        return in_term.join(charges.current_amounts(self.portfolio, self.as_of), "charge_id")
 
     def _stepped_charges(self) -> DataFrame:
         """The charges that bill now and have future steps, with the number of those."""
-        billing = self.portfolio.amounts.where(charges.billable_on(self.as_of)).select("charge_id").distinct()
-        return (
-            charges.running_charges(self.portfolio, self.as_of, self.scope, self.items)
-            .join(self._future_amounts.groupBy("charge_id").agg(F.count("*").alias("steps")), "charge_id")
-            .join(billing, "charge_id")
-        )
+        counts = self._future_amounts.groupBy("charge_id").agg(F.count("*").alias("steps"))
+        return self._billing.select("charge_id", *BILLING_LINE).distinct().join(counts, "charge_id")
 
     def _invoices(self) -> DataFrame:
         invoiced = F.col("invoice_number").isNotNull() & F.lit(self.with_invoices)
         return self.portfolio.deposits.where(invoiced).select("unit_id", "invoice_number")
+
+
+def _lines(current_charges: DataFrame) -> DataFrame:
+    return current_charges.drop("charge_id").distinct()
