@@ -6,3 +6,22 @@ that write take an `output` folder, which defaults to a new one in the cluster's
 
 The folder `sql` states the same results in plain DuckDB SQL, for readers and for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from leaseframe.queries import abstracts, estimates, leases, month_end, occupancy, rent_rolls, revenue, sources, streams
+
+_MODULES = (sources, rent_rolls, occupancy, revenue, leases, abstracts, month_end, streams, estimates)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All standard queries, for callers that are given a query's name as text."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

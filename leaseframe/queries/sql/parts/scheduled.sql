@@ -1,23 +1,28 @@
 -- The winning amount and its revenue per lease, unit, item and date: over five years, and in the holdover scenario.
-WITH dates AS (
-    SELECT false AS holdover, unnest(generate_series(DATE '2025-12-01', DATE '2030-12-01', INTERVAL 1 MONTH))::DATE AS day
+WITH dates AS MATERIALIZED (
+    SELECT false AS holdover, (DATE '2025-12-01' + to_months(n::INT))::DATE AS day FROM range(61) months(n)
     UNION ALL
     SELECT true, unnest([DATE '2025-12-31', DATE '2026-01-31'] || [make_date(2026, m, 28) FOR m IN range(2, 13)])
 ),
-winners AS (
-    SELECT d.holdover, d.day, c.lease_id, c.unit_id, c.item_id, u.property_id, a.*, h.lease_end, c.terminate_date,
-        last_day(d.day) AS month_end, if(a.frequency = 'Annually', a.amount / 12, a.amount) AS rate
+candidates AS MATERIALIZED (
+    SELECT c.lease_id, c.unit_id, c.item_id, u.property_id, a.*, c.terminate_date, h.lease_end, h.status, h.since,
+        h.over_on
     FROM live_charges c
     JOIN placed_units u ON u.id = c.unit_id
     JOIN lettings h ON h.lease_id = c.lease_id AND h.unit_id = c.unit_id
-    JOIN live_amounts a ON a.charge_id = c.id AND a.effective_date <= coalesce(h.lease_end, 'infinity')
-    JOIN dates d ON d.day BETWEEN h.since AND coalesce(c.terminate_date, 'infinity')
-    WHERE c.item_id IS NOT NULL AND a.frequency IS NOT NULL AND a.effective_date <= last_day(d.day)
-        AND if(d.holdover, h.status = 'current', d.day < h.over_on)
-        AND (a.frequency <> 'One Time' OR last_day(a.effective_date) = last_day(d.day))
+    JOIN live_amounts a ON a.charge_id = c.id
+    WHERE c.item_id IS NOT NULL AND a.frequency IS NOT NULL AND (a.effective_date > h.lease_end) IS NOT TRUE
+),
+winners AS (
+    SELECT *, last_day(day) AS month_end, if(frequency = 'Annually', amount / 12, amount) AS rate
+    FROM candidates
+    JOIN dates ON day >= since
+    WHERE (day > terminate_date) IS NOT TRUE AND effective_date <= last_day(day)
+        AND if(holdover, status = 'current', day < over_on)
+        AND (frequency <> 'One Time' OR last_day(effective_date) = last_day(day))
     QUALIFY row_number() OVER (
-        PARTITION BY d.holdover, d.day, c.lease_id, c.unit_id, c.item_id
-        ORDER BY a.effective_date DESC, a.amount DESC NULLS LAST, c.id, a.frequency
+        PARTITION BY holdover, day, lease_id, unit_id, item_id
+        ORDER BY effective_date DESC, amount DESC NULLS LAST, charge_id, frequency
     ) = 1
 )
 SELECT *,
