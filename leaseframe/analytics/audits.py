@@ -9,23 +9,16 @@ from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import cents, or_zero
 from leaseframe.operators.charges import classified
 from leaseframe.operators.deposits import refund_total
-from leaseframe.operators.estate import HOLDING, leased_units
-from leaseframe.operators.joins import not_matching
+from leaseframe.operators.estate import HOLDING, holdings, leased_units
+from leaseframe.operators.joins import not_matching, splittable_join
+from leaseframe.operators.renewals import tenancies
 from leaseframe.sources.portfolio import Portfolio
 
 
 def integrity_findings(portfolio: Portfolio) -> DataFrame:
     """The units, leases and charges that reports would silently drop or bill twice, as `rule` and `row_id`."""
-    units, leases, charges, amounts = portfolio.units, portfolio.leases, portfolio.charges, portfolio.amounts
+    units, leases, charges = portfolio.units, portfolio.leases, portfolio.charges
     housed = leased_units(portfolio).select("lease_id").distinct()
-    priced = (
-        amounts.groupBy("charge_id", "effective_date")
-        .agg(F.expr("min(amount) <> max(amount) AS differs"))
-        .groupBy("charge_id")
-        .agg(F.expr("count_if(differs AND effective_date IS NOT NULL) AS conflicts"))
-    )
-    amount_rule = "CASE WHEN conflicts IS NULL THEN 'charge_without_amount' WHEN conflicts > 0 THEN 'conflicting_amounts' END"
-    amount_findings = charges.join(priced, "charge_id", "left").selectExpr(f"{amount_rule} AS rule", "charge_id AS row_id")
     offenders = {
         "unit_without_property": units.join(portfolio.properties, "property_id", "anti").select("unit_id"),
         "lease_without_tenant": leases.join(portfolio.tenants, "tenant_id", "anti").select("lease_id"),
@@ -35,7 +28,42 @@ def integrity_findings(portfolio: Portfolio) -> DataFrame:
         "charge_without_control": classified(charges, portfolio).where("NOT (is_rent OR is_other)").select("charge_id"),
     }
     findings = (ids.select(F.lit(rule), "*") for rule, ids in offenders.items())
-    return reduce(DataFrame.union, findings, amount_findings.where("rule IS NOT NULL"))
+    return reduce(DataFrame.union, findings, _amount_findings(portfolio))
+
+
+def _amount_findings(portfolio: Portfolio) -> DataFrame:
+    """The charges without amounts and those with different amounts on one date, from one pass over the amounts."""
+    priced = (
+        portfolio.amounts.groupBy("charge_id", "effective_date")
+        .agg(F.expr("min(amount) <> max(amount) AS differs"))
+        .groupBy("charge_id")
+        .agg(F.expr("count_if(differs AND effective_date IS NOT NULL) AS conflicts"))
+    )
+    return (
+        portfolio.charges.join(priced, "charge_id", "left")
+        .where("conflicts IS NULL OR conflicts > 0")
+        .selectExpr("if(conflicts > 0, 'conflicting_amounts', 'charge_without_amount') AS rule", "charge_id AS row_id")
+    )
+
+
+def duplicate_leases(portfolio: Portfolio) -> DataFrame:
+    """Binding leases that look like second entries of another, which makes the rent roll bill their units twice.
+
+    A lease repeats one with a smaller id if they agree in tenant, start, end and at least one unit.
+    `original_lease_id` is the smallest such id, and `repeated_units` counts the units on which the lease is a repeat.
+    """
+    terms = (
+        holdings(portfolio, tenancies(portfolio))
+        .where("unit_id IS NOT NULL")
+        .select("lease_id", F.struct("tenant_id", "unit_id", "lease_start", "lease_end").alias("term"))
+    )
+    originals = terms.groupBy("term").agg(F.min("lease_id").alias("original"), F.count("*").alias("entries"))
+    return (
+        splittable_join(terms, originals.where("entries > 1"), ["term"])
+        .where("lease_id > original")
+        .groupBy("lease_id", "term.tenant_id", "term.lease_start", "term.lease_end")
+        .agg(*named(original_lease_id=F.min("original"), repeated_units=F.count("*")))
+    )
 
 
 def deposit_reconciliation(portfolio: Portfolio) -> DataFrame:

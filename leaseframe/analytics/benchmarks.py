@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import ColumnOrName
@@ -23,7 +23,8 @@ SKETCH_BITS = 14
 def rent_percentiles(roll: RentRoll) -> DataFrame:
     """Percentiles of annual rent per square foot among paying leases, by city and unit class."""
     paying = roll.tenancies().where((F.col("area") > 0) & (cents("annual_rent") > 0))
-    return _percentiles(paying.groupBy("city", "unit_class"), F.try_divide("annual_rent", "area"), "observations", (10, 50, 90))
+    rent_psf = F.try_divide("annual_rent", "area")
+    return _percentiles(paying.groupBy("city", "unit_class"), rent_psf, "observations", (10, 50, 90))
 
 
 def sales_percentiles(portfolio: Portfolio) -> DataFrame:
@@ -41,13 +42,14 @@ def portfolio_counts(portfolio: Portfolio, first_year: int, last_year: int) -> D
     }
     leases = portfolio.leases.where(is_binding()).where("lease_start IS NOT NULL").withColumns(years)
     sketched = {"tenants": "tenant_id", "units": "unit_id"}
+    sketches = [F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in sketched.items()]
     year, company = F.col("year"), F.col("company_relation_id")
     return (
         portfolio.lease_units.join(leases.where("first_year <= last_year"), "lease_id")
         .join(units_in(portfolio), "unit_id")
         .withColumn("year", F.explode(F.sequence("first_year", "last_year")))
         .groupBy(year, company)
-        .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in sketched.items()))
+        .agg(F.count("*").alias("rows"), *sketches)
         .groupingSets([[year, company], [year]], year, company)
         .agg(
             (F.grouping(company) == 1).alias("all_companies"),
@@ -59,7 +61,7 @@ def portfolio_counts(portfolio: Portfolio, first_year: int, last_year: int) -> D
 
 
 def _percentiles(groups: GroupedData, value: ColumnOrName, count_name: str, percents: Sequence[int]) -> DataFrame:
-    quantiles: Column = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
+    quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], RANK_ACCURACY)
     summary = groups.agg(F.count("*").alias(count_name), quantiles.alias("quantiles"))
     picked = {f"p{percent}": F.col("quantiles")[position] for position, percent in enumerate(percents)}
     return summary.withColumns(picked).drop("quantiles")

@@ -1,18 +1,13 @@
-"""How secure the income is: who pays it, for how long, and how it compares with the market and the tenants' sales."""
-
-from datetime import date
+"""How secure the income is: who pays it, for how long, and how it has moved."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import named
-from leaseframe.functions.dates import ONE_DAY, add_months
-from leaseframe.functions.numbers import cents, ratio_if_positive, sum_or_zero
-from leaseframe.operators.sales import reported_sales
+from leaseframe.functions.dates import DAYS_PER_YEAR, add_months
+from leaseframe.functions.numbers import cents, sum_or_zero
+from leaseframe.operators.estate import HOLDING
 from leaseframe.reports.rent_roll import RentRoll
-from leaseframe.sources.portfolio import Portfolio
-
-DAYS_PER_YEAR = 365.25
 
 
 def tenant_concentration(roll: RentRoll, top: int = 10) -> DataFrame:
@@ -53,7 +48,7 @@ def tenant_concentration(roll: RentRoll, top: int = 10) -> DataFrame:
 
 
 def weighted_lease_term(roll: RentRoll) -> DataFrame:
-    """Per property, the rent-weighted years left on its paying leases with an end date, and the rent ending in a year."""
+    """Per property, the rent-weighted years left on paying leases with an end date, and the rent ending in a year."""
     years_left = F.greatest(F.datediff("lease_end", F.lit(roll.as_of)), F.lit(0)) / DAYS_PER_YEAR
     rent = F.col("annual_rent")
     return (
@@ -71,30 +66,21 @@ def weighted_lease_term(roll: RentRoll) -> DataFrame:
     )
 
 
-def occupancy_cost(roll: RentRoll) -> DataFrame:
-    """What each lease on the roll pays in a year, against its sales of the twelve months before the roll's date."""
-    costs = (
-        roll.tenancies()
-        .groupBy("lease_id")
-        .agg(*named(annual_cost=cents(F.expr("sum(annual_rent + annual_other)")), area=F.sum("area")))
-    )
-    ratios = {
-        "cost_ratio": ratio_if_positive("annual_cost", "sales_total"),
-        "sales_psf": ratio_if_positive("sales_total", "area"),
-    }
-    return _trailing_sales(roll.portfolio, roll.as_of).join(costs, "lease_id").withColumns(ratios)
-
+def rent_bridge(opening: RentRoll, closing: RentRoll) -> DataFrame:
+    """Per property, how annual rent got from one roll to another: opening + new - ended + raised - lowered = closing.
 
-def _trailing_sales(portfolio: Portfolio, as_of: date) -> DataFrame:
-    """The year spans at most 13 calendar months, so one bit for each counts the distinct ones in the same pass."""
-    first = add_months(as_of, -12)
-    month_bit = f"shiftleft(1, (year(transaction_date) - {first.year}) * 12 + month(transaction_date))"
-    return (
-        reported_sales(portfolio)
-        .where(F.col("transaction_date").between(first, as_of - ONE_DAY))
-        .groupBy("lease_id")
-        .agg(
-            cents(F.sum("sales_volume")).alias("sales_total"),
-            F.expr(f"bigint(bit_count(bit_or({month_bit}))) AS months_reported"),
-        )
-    )
+    A renewal is a new lease, so it shows as both ended and new rent.
+    """
+    keys = ["property_id", *HOLDING]
+    before = opening.tenancies().selectExpr(*keys, "round(annual_rent, 2) AS old_rent")
+    after = closing.tenancies().selectExpr(*keys, "round(annual_rent, 2) AS rent")
+    movements = {
+        "opening_rent": "old_rent",
+        "new_rent": "if(old_rent IS NULL, rent, 0)",
+        "ended_rent": "if(rent IS NULL, old_rent, 0)",
+        "raised_rent": "greatest(rent - old_rent, 0)",
+        "lowered_rent": "greatest(old_rent - rent, 0)",
+        "closing_rent": "rent",
+    }
+    sums = (cents(sum_or_zero(F.expr(amount))).alias(name) for name, amount in movements.items())
+    return before.join(after, keys, "full").groupBy("property_id").agg(*sums)

@@ -27,14 +27,18 @@ def insurance_gaps(portfolio: Portfolio, first: date, last: date, insurance_type
         live_entries("insurances", "insurance_type", "effective_date", "expiration_date"),
         lambda policy: policy.insurance_type == insurance_type,
     )
-    cover = F.transform(policies, lambda each: span(F.unix_date(each.effective_date), F.unix_date(each.expiration_date) + 1))
+    cover = F.transform(
+        policies, lambda policy: span(F.unix_date(policy.effective_date), F.unix_date(policy.expiration_date) + 1)
+    )
     ends = F.when(~is_true("month_to_month"), F.col("lease_end"))
     required = named(
         start=F.unix_date(F.greatest("lease_start", F.lit(first))),
         stop=F.unix_date(F.least(ends, F.lit(last))) + 1,
         covered=F.filter(cover, has_length),
     )
-    uncovered = F.transform(gaps("covered"), lambda gap: span(F.greatest(gap.start, "start"), F.least(gap.stop, "stop")))
+    uncovered = F.transform(
+        gaps("covered"), lambda gap: span(F.greatest(gap.start, "start"), F.least(gap.stop, "stop"))
+    )
     return (
         portfolio.leases.where(is_current() & (F.col("lease_start") <= last))
         .select("lease_id", *required)
@@ -80,4 +84,5 @@ def sales_reporting_gaps(portfolio: Portfolio, first: date, last: date) -> DataF
         .join(reported, "lease_id", "left")
     )
     bounds = named(first_month=spine.date_at("start"), last_month=spine.date_at(F.col("stop") - 1))
-    return subtract(subtract(leases, "exempt"), "reported").select("lease_id", *bounds, F.expr("stop - start AS months"))
+    missing = subtract(subtract(leases, "exempt"), "reported")
+    return missing.select("lease_id", *bounds, F.expr("stop - start AS months"))

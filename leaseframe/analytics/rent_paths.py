@@ -1,4 +1,4 @@
-"""How a charge's amount has moved, and how it must move at the least."""
+"""A charge's amounts over time: how they have moved, how they average out, and how they must rise at the least."""
 
 from datetime import date
 
@@ -6,42 +6,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import named
+from leaseframe.functions.dates import DAYS_PER_YEAR, ONE_DAY
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.frequency import recurs
+from leaseframe.functions.frequency import recurs, roll_annual
 from leaseframe.functions.numbers import MONEY
-from leaseframe.functions.tenure import is_current
+from leaseframe.functions.tenure import charge_runs_on, is_binding, is_current
+from leaseframe.operators.charges import classified
+from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import first_per_group
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 
-def step_history(portfolio: Portfolio) -> DataFrame:
-    """Each charge's recurring amounts as periods that never overlap, with the size of every step.
+def step_history(portfolio: Portfolio, charges: DataFrame) -> DataFrame:
+    """The charges with their recurring amounts, as periods that never overlap, and with the size of every step.
 
     A charge is first reduced to one amount per date, the largest, so the calendar bounds its window.
     """
     amounts = portfolio.amounts.where(recurs()).where("amount IS NOT NULL AND effective_date IS NOT NULL")
     by_date = Window.partitionBy("charge_id").orderBy("effective_date")
     price = F.struct("amount", "frequency")
-    steps = (
+    periods = {
+        "valid_from": F.col("effective_date"),
+        "valid_to": F.expr("coalesce(date_sub(next_date, 1), terminate_date)"),
+        "previous_amount": F.col("previous.amount"),
+        "step_ratio": F.expr("CASE WHEN frequency = previous.frequency THEN try_divide(amount, previous.amount) END"),
+    }
+    return (
         first_per_group(amounts, ["charge_id", "effective_date"], [F.desc("amount"), "frequency"])
-        .join(portfolio.charges.select("charge_id", "terminate_date"), "charge_id")
-        .where("terminate_date IS NULL OR effective_date <= terminate_date")
-        .withColumn("repeats", price.eqNullSafe(F.lag(price).over(by_date)))
-        .where("NOT repeats")
+        .join(charges, "charge_id")
+        .where(charge_runs_on(F.col("effective_date")))
+        .withColumn("previous", F.lag(price).over(by_date))
+        .where(~price.eqNullSafe(F.col("previous")))
+        .withColumn("next_date", F.lead("effective_date").over(by_date))
+        .withColumns(periods)
+        .drop("previous", "next_date")
     )
-    neighbors = {
-        "previous_amount": F.lag("amount").over(by_date),
-        "previous_frequency": F.lag("frequency").over(by_date),
-        "next_date": F.lead("effective_date").over(by_date),
-    }
-    return steps.withColumns(neighbors).selectExpr(
-        "charge_id",
-        "effective_date AS valid_from",
-        "coalesce(date_sub(next_date, 1), terminate_date) AS valid_to",
-        "amount",
-        "frequency",
-        "previous_amount",
-        "CASE WHEN frequency = previous_frequency THEN try_divide(amount, previous_amount) END AS step_ratio",
+
+
+def straight_line_rent(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
+    """Per binding lease whose fixed term includes `as_of`, its base rent spread evenly over that term.
+
+    Accounts recognize rent evenly although steps and free months bill it unevenly. `deferred_rent` is what has been
+    recognized before `as_of` but not yet billed. Amounts accrue by the day, at their annual rate.
+    """
+    in_term = portfolio.leases.where(is_binding() & F.lit(as_of).between(F.col("lease_start"), F.col("lease_end")))
+    charges = classified(portfolio.charges.join(in_term, "lease_id"), portfolio, scope).where("is_rent")
+
+    def billed_through(day: Column) -> Column:
+        days = F.datediff(F.least("valid_to", day), F.greatest("valid_from", "lease_start")) + 1
+        return F.sum(roll_annual() * F.greatest(days, F.lit(0))) / DAYS_PER_YEAR
+
+    daily_rent = F.col("total_rent") / (F.datediff("lease_end", "lease_start") + 1)
+    return (
+        step_history(portfolio, charges)
+        .groupBy("lease_id", "lease_start", "lease_end")
+        .agg(*named(total_rent=billed_through(F.col("lease_end")), billed=billed_through(F.lit(as_of - ONE_DAY))))
+        .withColumn("annual_average", daily_rent * DAYS_PER_YEAR)
+        .withColumn("recognized", daily_rent * F.datediff(F.lit(as_of), "lease_start"))
+        .withColumn("deferred_rent", F.expr("recognized - billed"))
     )
 
 
@@ -51,41 +74,39 @@ def floor_projection(portfolio: Portfolio, as_of: date, last: date) -> DataFrame
     Adjustments run through `last`, or the end of the lease or charge if that is earlier. Arithmetic is exact and
     rounds to cents after every step, as billing does.
     """
-    upcoming = F.filter(
-        live_entries("cpi_controls", "next_adjustment_date", "floor_percent"),
-        lambda control: (control.next_adjustment_date > as_of) & control.floor_percent.isNotNull(),
-    )
-    soonest_and_highest = F.array_min(
-        F.transform(upcoming, lambda control: F.struct(*named(day=control.next_adjustment_date, drop=-control.floor_percent)))
-    )
-    starting = (
-        portfolio.amounts.where(recurs() & F.col("amount").isNotNull() & (F.col("effective_date") <= as_of))
-    )
     indexed = (
-        portfolio.charges.withColumn("terms", soonest_and_highest)
+        portfolio.charges.withColumn("terms", _next_index_terms(as_of))
         .join(portfolio.leases.where(is_current()), "lease_id")
         .selectExpr(
             "charge_id",
             "terms.day AS first_date",
-            "try_cast(-terms.drop AS decimal(14,8)) AS floor_percent",
+            "try_cast(-terms.negated_floor AS decimal(14,8)) AS floor_percent",
             f"least(lease_end, terminate_date, DATE '{last}') AS last_date",
         )
         .where("first_date <= last_date")
     )
-    opening = (
-        starting.join(indexed, "charge_id")
+    in_effect = portfolio.amounts.where(recurs() & F.col("amount").isNotNull() & (F.col("effective_date") <= as_of))
+    compounded = F.aggregate(F.expr("sequence(year(first_date), year(last_date))"), F.array("amount"), _raised)
+    return (
+        splittable_join(in_effect, indexed, ["charge_id"])
         .groupBy(*indexed.columns)
         .agg(F.expr(f"try_cast(max(struct(effective_date, amount)).amount AS {MONEY}) AS amount"))
-    )
-    years = F.expr("sequence(year(first_date), year(last_date))")
-    return (
-        opening.select(*indexed.columns, F.posexplode(F.aggregate(years, F.array("amount"), _raised)).alias("step", "amount"))
+        .select(*indexed.columns, F.posexplode(compounded).alias("step", "amount"))
         .withColumn("adjustment_date", F.expr("add_months(first_date, 12 * (step - 1))"))
         .where("step > 0 AND adjustment_date <= last_date")
         .select("charge_id", "step", "adjustment_date", "amount")
     )
 
 
+def _next_index_terms(as_of: date) -> Column:
+    """Of a charge's index terms with a floor and an adjustment ahead: the soonest, then the highest floor."""
+    controls = live_entries("cpi_controls", "next_adjustment_date", "floor_percent")
+    terms = F.transform(
+        controls, lambda each: F.struct(*named(day=each.next_adjustment_date, negated_floor=-each.floor_percent))
+    )
+    return F.array_min(F.filter(terms, lambda each: (each.day > as_of) & each.negated_floor.isNotNull()))
+
+
 def _raised(amounts: Column, _year: Column) -> Column:
     """The amounts so far, and the last of them raised by the floor."""
     factor = F.expr("1 + floor_percent * 0.01")

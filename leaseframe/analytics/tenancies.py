@@ -1,11 +1,25 @@
-"""How long tenancies have really lasted, across renewals."""
+"""Tenancies across renewals: how long they have lasted, how many are kept, and what a renewal does to the rent."""
 
-from pyspark.sql import DataFrame
+from datetime import date
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leaseframe.folders import materialize
+from leaseframe.functions.columns import named
+from leaseframe.functions.frequency import recurs, roll_annual
+from leaseframe.functions.numbers import cents, sum_or_zero
+from leaseframe.functions.tenure import charge_runs_on
+from leaseframe.operators.charges import RENT_ITEM
+from leaseframe.operators.estate import HOLDING, premises
 from leaseframe.operators.graphs import chain_roots
-from leaseframe.operators.renewals import predecessors, tenancies
+from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.renewals import predecessors, tenancies, with_renewed
 from leaseframe.sources.portfolio import Portfolio
 
+# The rents that a renewal is judged by, and the lease's day on which each is read.
+_RENT_DAYS = {"closing_rent": "lease_end", "opening_rent": "lease_start"}
+
 
 def renewal_chains(portfolio: Portfolio) -> DataFrame:
     """Each lease with the lease that it renews, the first lease of its chain, and the number of renewals since."""
@@ -19,3 +33,59 @@ def renewal_chains(portfolio: Portfolio) -> DataFrame:
     )
     starts = leases.selectExpr("lease_id AS root_lease_id", "lease_start AS tenancy_start")
     return rooted.join(starts, "root_lease_id").select(*rooted.columns, "tenancy_start")
+
+
+def tenant_retention(portfolio: Portfolio, first: date, last: date) -> DataFrame:
+    """Per property id and year, the leases and area that ended from `first` through `last`, and the part renewed."""
+    ended = tenancies(portfolio).where(F.col("lease_end").between(first, last))
+    totals = named(
+        expired_leases=F.count("*"),
+        renewed_leases=F.count_if("renewed"),
+        expired_area=sum_or_zero("area"),
+        renewed_area=sum_or_zero(F.when(F.col("renewed"), F.col("area"))),
+    )
+    return (
+        with_renewed(ended, portfolio)
+        .join(premises(portfolio), "lease_id", "left")
+        .groupBy(*named(property_id=F.col("lease_property_id"), end_year=F.year("lease_end")))
+        .agg(*totals)
+        .withColumn("lease_retention", F.try_divide("renewed_leases", "expired_leases"))
+        .withColumn("area_retention", F.try_divide("renewed_area", "expired_area"))
+    )
+
+
+def renewal_spreads(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
+    """Per renewal, its annual rent on its first day against the previous lease's on its last. 0.05 means 5% more.
+
+    Only units on which both leases have a positive rent count, so taking or giving back space is no change in price.
+    """
+    rents = _first_and_last_rents(portfolio, item)
+    opening = rents.where("opening_rent > 0").select(*HOLDING, "opening_rent")
+    closing = rents.where("closing_rent > 0").selectExpr("lease_id AS previous_lease_id", "unit_id", "closing_rent")
+    return (
+        splittable_join(opening, predecessors(portfolio), ["lease_id"])
+        .join(closing, ["previous_lease_id", "unit_id"])
+        .groupBy("lease_id", "previous_lease_id")
+        .agg(F.count("*").alias("units"), *(cents(F.sum(name)).alias(name) for name in _RENT_DAYS))
+        .withColumn("spread", F.try_divide("opening_rent", "closing_rent") - 1)
+    )
+
+
+def _first_and_last_rents(portfolio: Portfolio, item: str) -> DataFrame:
+    """Per lease and unit, the annual rent on each of the `_RENT_DAYS`. It is read twice, so it is stored."""
+    charges = portfolio.charges.where(F.col("item_id") == item).join(tenancies(portfolio), "lease_id")
+    amounts = portfolio.amounts.where(recurs() & F.col("amount").isNotNull()).withColumn("annual", roll_annual())
+    rents = (
+        splittable_join(amounts, charges, ["charge_id"])
+        .groupBy(*HOLDING, "charge_id")
+        .agg(*(_annual_amount_on(day).alias(name) for name, day in _RENT_DAYS.items()))
+        .groupBy(*HOLDING)
+        .agg(*(cents(F.sum(name)).alias(name) for name in _RENT_DAYS))
+    )
+    return materialize(rents, "lease-rents")
+
+
+def _annual_amount_on(day: str) -> Column:
+    """Over a charge's amounts: the latest by the day in that column, then the largest. Null once the charge is over."""
+    in_effect = (F.col("effective_date") <= F.col(day)) & charge_runs_on(F.col(day))
+    return F.max(F.when(in_effect, F.struct("effective_date", "annual"))).annual

@@ -11,7 +11,7 @@ from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import or_zero
 from leaseframe.functions.tenure import is_binding
 from leaseframe.functions.text import natural_key
-from leaseframe.operators.estate import HOLDING, leased_units, units_in
+from leaseframe.operators.estate import HOLDING, holdings, units_in
 from leaseframe.operators.graphs import connected_components
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import numbered_within
@@ -39,7 +39,8 @@ def area_reconciliation(portfolio: Portfolio, as_of: date, scope: Scope = EVERYT
         scope.select(portfolio.properties)
         .withColumn("measured_area", measured)
         .join(unit_areas, "property_id", "left")
-        .select("property_id", or_zero("units").alias("units"), "measured_area", or_zero("unit_area").alias("unit_area"))
+        .select("property_id", "units", "measured_area", "unit_area")
+        .withColumns({"units": or_zero("units"), "unit_area": or_zero("unit_area")})
         .withColumn("difference", F.expr("round(measured_area - unit_area, 2)"))
         .withColumn("load_factor", F.try_divide("measured_area", "unit_area"))
     )
@@ -50,7 +51,7 @@ def linked_space_groups(portfolio: Portfolio) -> DataFrame:
 
     A lease links each of its units to its first unit only, which connects as much as linking all pairs would.
     """
-    held = leased_units(portfolio).join(portfolio.leases.where(is_binding()), "lease_id").select(*HOLDING).distinct()
+    held = holdings(portfolio, portfolio.leases.where(is_binding())).join(portfolio.units, "unit_id").select(*HOLDING)
     anchors = held.groupBy("lease_id").agg(F.min("unit_id").alias("anchor"))
     links = splittable_join(held, anchors, ["lease_id"]).where("unit_id <> anchor")
     components = connected_components(links.selectExpr("unit_id AS node", "anchor AS neighbor"))

@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DATE_MARK = "_as-of-"
 
 
 class Folder:
@@ -35,6 +37,13 @@ class Folder:
         listing = self._files.listStatus(self._location) if self.exists() else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def reserve_for(self, as_of: date) -> None:
+        """Mark the folder with a reporting date, so that a restart with another date cannot mix the two."""
+        mark = f"{_DATE_MARK}{as_of}"
+        if others := [name for name in self.names() if name.startswith(_DATE_MARK) and name != mark]:
+            raise ValueError(f"{self.path} holds results as of {others[0].removeprefix(_DATE_MARK)}, not {as_of}")
+        (self / mark).create()
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Give a path to write to, and turn it into this folder in one rename once the block has succeeded.

@@ -1,7 +1,8 @@
 """Small helpers for building expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 ColumnOrName = Column | str
 
@@ -16,6 +17,16 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def numbered(prefix: str, count: int) -> list[str]:
+    """Column names like `month_1`, `month_2`."""
+    return [f"{prefix}_{number}" for number in range(1, count + 1)]
+
+
+def flat_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold neither lists nor structs."""
+    return [column.name for column in rows.schema if not isinstance(column.dataType, ArrayType | StructType)]
+
+
 def is_true(flag: ColumnOrName) -> Column:
     """The flag with null read as false."""
     return F.coalesce(flag, F.lit(False))

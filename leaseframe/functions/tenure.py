@@ -52,9 +52,9 @@ def in_term(day: date) -> Column:
     return F.expr(f"status IS NOT NULL AND ({within_dates})") | (F.col("month_to_month") & is_current())
 
 
-def charge_runs_on(day: date) -> Column:
+def charge_runs_on(day: date | Column) -> Column:
     """True for a charge that is not terminated before `day`. Unlike a lease, it still counts on its last date."""
-    return F.expr(f"terminate_date IS NULL OR terminate_date >= DATE '{day}'")
+    return F.isnull("terminate_date") | (F.col("terminate_date") >= day)
 
 
 def agreed_within_term() -> Column:

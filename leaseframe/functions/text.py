@@ -23,7 +23,7 @@ _LENGTH_DIGITS = 10
 def natural_key(name: ColumnOrName) -> Column:
     """A sort key under which `A2` precedes `A10` and ties with `A02`. Everything else compares by code point.
 
-    Each run of digits loses its leading zeros and is prefixed with its length, so runs of any length compare as numbers.
+    Each run of digits loses its leading zeros and is prefixed with its length, so that any two compare as numbers.
     """
 
     def encode(run: Column) -> Column:

@@ -16,12 +16,12 @@ from leaseframe.folders import Folder, materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import or_zero, stable_sum
 from leaseframe.models.features import ESTIMATE_DIGITS, class_level, regression_pipeline
+from leaseframe.operators.charges import RENT_ITEM
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import first_per_group
+from leaseframe.sinks.files import read_rows
 from leaseframe.sources.portfolio import Portfolio
 
-RENT_ITEM = "RENT"
-
 _NUMERIC = ("years", "log_area")
 _REGULARIZATION = 0.001
 
@@ -33,7 +33,8 @@ def opening_rents(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
     """Each rent charge on a unit with an area, at its first positive monthly amount, with the model's features."""
     amounts = portfolio.amounts.where("frequency = 'Monthly' AND amount > 0 AND effective_date IS NOT NULL")
     charges = portfolio.charges.where(F.col("item_id") == item).join(portfolio.units.where("base_area > 0"), "unit_id")
-    return charges.join(first_per_group(amounts, ["charge_id"], ["effective_date", F.desc("amount")]), "charge_id").select(
+    openings = first_per_group(amounts, ["charge_id"], ["effective_date", F.desc("amount")])
+    return charges.join(openings, "charge_id").select(
         "charge_id", "unit_id", "property_id", "city",
         *named(
             opened_on=F.col("effective_date"),
@@ -76,7 +77,7 @@ class MarketRentModel:
         with folder.publishing() as path:
             self.pipeline.save(f"{path}/regression")
             self.places.write.parquet(f"{path}/places")
-        return MarketRentModel(self.pipeline, folder.spark.read.schema(self.places.schema).parquet(f"{folder.path}/places"))
+        return MarketRentModel(self.pipeline, read_rows(folder / "places", self.places.schema))
 
     def score(self, lettings: DataFrame) -> DataFrame:
         """Add `estimated_psf`. A place without past lettings gets no premium."""
@@ -89,7 +90,8 @@ class MarketRentModel:
             .groupBy("property_id")
             .agg(F.expr(f"sum({beyond_city}) / (sum(lettings) + {_PRIOR_LETTINGS}) AS property_premium"))
         )
-        located = splittable_join(splittable_join(lettings, cities, ["city"], "left"), properties, ["property_id"], "left")
+        in_cities = splittable_join(lettings, cities, ["city"], "left")
+        located = splittable_join(in_cities, properties, ["property_id"], "left")
         log_rent = F.round(F.col("prediction") + or_zero("city_premium") + or_zero("property_premium"), ESTIMATE_DIGITS)
         return self.pipeline.transform(located).select(*lettings.columns, F.exp(log_rent).alias("estimated_psf"))
 

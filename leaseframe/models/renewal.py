@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder, materialize
-from leaseframe.functions.columns import is_true, named
+from leaseframe.functions.columns import named
 from leaseframe.models.features import ESTIMATE_DIGITS, class_level, regression_pipeline
-from leaseframe.operators.renewals import predecessors, renewed_leases, tenancies
-from leaseframe.operators.sales import premises
+from leaseframe.operators.estate import premises
+from leaseframe.operators.renewals import predecessors, tenancies, with_renewed
 from leaseframe.sources.portfolio import Portfolio
 
 _NUMERIC = ("term_size", "area_size", "lacks_area", "lacks_unit", "rolls_monthly", "is_renewal")
@@ -27,16 +27,14 @@ _REGULARIZATION = 0.01
 def expiries(portfolio: Portfolio) -> DataFrame:
     """One row per lease with an end date: its features, and whether it has been `renewed` so far."""
     return (
-        tenancies(portfolio)
-        .where("lease_end IS NOT NULL")
+        with_renewed(tenancies(portfolio).where("lease_end IS NOT NULL"), portfolio)
         .join(premises(portfolio).withColumn("has_unit", F.lit(True)), "lease_id", "left")
         .join(predecessors(portfolio), "lease_id", "left")
-        .join(renewed_leases(portfolio).withColumn("renewed", F.lit(True)), "lease_id", "left")
         .select(
             "lease_id",
             "lease_end",
+            "renewed",
             *named(
-                renewed=is_true("renewed"),
                 class_level=class_level(),
                 term_size=_size(F.expr("datediff(lease_end, lease_start) / 30")),
                 area_size=_size(F.col("area")),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from leaseframe.folders import materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.dates import add_months, months_since
-from leaseframe.functions.numbers import cents
-from leaseframe.operators.sales import median_log, monthly_sales, reported_sales
+from leaseframe.functions.numbers import cents, median_log
+from leaseframe.operators.sales import monthly_sales, reported_sales
 from leaseframe.sources.portfolio import Portfolio
 
 # Months with positive sales that a tenant needs in a year for that year to show its level.

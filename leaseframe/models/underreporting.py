@@ -13,11 +13,12 @@ from leaseframe.folders import materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.numbers import cents
+from leaseframe.functions.numbers import cents, median_log
 from leaseframe.functions.tenure import is_binding
+from leaseframe.operators.estate import premises
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import numbered_within
-from leaseframe.operators.sales import median_log, monthly_sales, premises, reported_sales
+from leaseframe.operators.sales import monthly_sales, reported_sales
 from leaseframe.sources.portfolio import Portfolio
 
 # The score from which a lease is flagged, in standard deviations.
@@ -33,7 +34,9 @@ _MIN_SPREAD = 0.05
 _QUARTILE_RANGE = 1.349
 
 
-def underreporting_flags(portfolio: Portfolio, as_of: date, recent_months: int = 6, earlier_months: int = 30) -> DataFrame:
+def underreporting_flags(
+    portfolio: Portfolio, as_of: date, recent_months: int = 6, earlier_months: int = 30
+) -> DataFrame:
     """One row per percentage-rent lease that reported in the last `recent_months` full months before `as_of`.
 
     `history_ratio` and `peer_ratio` are 1 for an ordinary lease and null where there is too little to compare.
@@ -55,7 +58,9 @@ def underreporting_flags(portfolio: Portfolio, as_of: date, recent_months: int =
         ),
         "sales-levels",
     )
-    norms = levels.groupBy("peer_group").agg(*named(usual_change=_quartiles("change"), usual_density=_quartiles("density")))
+    norms = levels.groupBy("peer_group").agg(
+        *named(usual_change=_quartiles("change"), usual_density=_quartiles("density"))
+    )
     history_gap = _shortfall(F.col("change"), F.col("usual_change"))
     peer_difference = F.expr("density - usual_density[1]")
     score = F.round(F.hypot(history_gap, _shortfall(peer_difference, F.col("usual_density"))), 3)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import is_true, named
+from leaseframe.functions.dates import ONE_DAY
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.frequency import ONE_TIME, billed_with, recurs, roll_annual, roll_monthly
+from leaseframe.functions.frequency import billed_with, recurs, roll_annual, roll_monthly
 from leaseframe.functions.numbers import or_zero, ratio_or_zero
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.operators.estate import HOLDING, units_in
@@ -17,14 +18,18 @@ from leaseframe.sources.portfolio import Portfolio
 
 ONE_TIME_DAYS = 30
 
+# The item that holds a lease's face rent, without abatements or storage.
+RENT_ITEM = "RENT"
+
 CONVERTED_AMOUNTS = ("monthly_rent", "monthly_other", "annual_rent", "annual_other")
 BILLED_AMOUNTS = ("billed_monthly", "billed_quarterly", "billed_annually")
 
 
 def billable_on(day: date) -> Column:
     """True for an amount that has taken effect. A one-time amount counts on the 30 days after its date only."""
-    lately = F.expr(f"frequency = '{ONE_TIME}' AND datediff(DATE '{day}', effective_date) BETWEEN 1 AND {ONE_TIME_DAYS}")
-    return (F.col("effective_date") <= day) & (recurs() | lately)
+    effective = F.col("effective_date")
+    lately = effective.between(day - ONE_TIME_DAYS * ONE_DAY, day - ONE_DAY)
+    return F.col("frequency").isNotNull() & (effective <= day) & (recurs() | lately)
 
 
 def current_amounts(portfolio: Portfolio, as_of: date) -> DataFrame:
@@ -42,13 +47,17 @@ def future_amounts(portfolio: Portfolio, as_of: date) -> DataFrame:
     return portfolio.amounts.where(recurs() & (F.col("effective_date") > as_of))
 
 
-def running_charges(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, items: TextChoice = None) -> DataFrame:
+def running_charges(
+    portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, items: TextChoice = None
+) -> DataFrame:
     """The charges on units in scope that are not terminated before a date. Their leases are not consulted."""
     running = portfolio.charges.where(charge_runs_on(as_of) & chosen("item_id", items))
-    return running.select("charge_id", *HOLDING, "item_id").join(units_in(portfolio, scope).select("unit_id"), "unit_id")
+    return running.join(units_in(portfolio, scope), "unit_id").select("charge_id", *HOLDING, "item_id")
 
 
-def current_charges(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, items: TextChoice = None) -> DataFrame:
+def current_charges(
+    portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, items: TextChoice = None
+) -> DataFrame:
     """The running charges with the amounts that they bill on a date."""
     return running_charges(portfolio, as_of, scope, items).join(current_amounts(portfolio, as_of), "charge_id")
 

@@ -89,7 +89,9 @@ def deposits_held(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
 
 def with_deposit_held(rows: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """Add `deposit_held` on the rows that name the unit of their lease's first deposit, and null on the others."""
-    held = deposits_held(portfolio, scope).selectExpr("lease_id", "deposit_unit_name AS unit_name", "held AS deposit_held")
+    held = deposits_held(portfolio, scope).selectExpr(
+        "lease_id", "deposit_unit_name AS unit_name", "held AS deposit_held"
+    )
     return rows.join(held, ["lease_id", "unit_name"], "left")
 
 

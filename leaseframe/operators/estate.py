@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import is_true, named
+from leaseframe.functions.numbers import stable_sum
 from leaseframe.functions.tenure import in_term, runs_past
 from leaseframe.selection import EVERYTHING, FlagChoice, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
@@ -18,7 +19,12 @@ PROPERTY_NAME = ["company_relation_id", "property_name"]
 
 def units_in(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """The units whose property is in scope, with that property's columns."""
-    return portfolio.units.join(scope.select(portfolio.properties), "property_id")
+    return with_property(portfolio.units, portfolio, scope)
+
+
+def with_property(units: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
+    """Those of `units` whose property is in scope, with that property's columns."""
+    return units.join(scope.select(portfolio.properties), "property_id")
 
 
 def leases_in(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
@@ -81,7 +87,8 @@ def holdings_in_term(
 ) -> DataFrame:
     """The holdings of leases that are in term on `as_of`, which is the detailed rent roll's own rule."""
     selected = in_term(as_of) & chosen("status", statuses) & chosen(is_true("month_to_month"), month_to_month)
-    return holdings(portfolio, leases_of_named_properties(portfolio, scope).where(selected)).where("unit_id IS NOT NULL")
+    leases = leases_of_named_properties(portfolio, scope).where(selected)
+    return holdings(portfolio, leases).where("unit_id IS NOT NULL")
 
 
 def holding_activity(portfolio: Portfolio, as_of: date) -> DataFrame:
@@ -91,3 +98,14 @@ def holding_activity(portfolio: Portfolio, as_of: date) -> DataFrame:
     )
     leases = portfolio.leases.select("lease_id", "lease_start", *flags).where("in_force OR in_force_ignoring_end")
     return holdings(portfolio, leases).where(F.col("unit_id").isNotNull() & (F.col("held_since") <= as_of))
+
+
+def premises(portfolio: Portfolio) -> DataFrame:
+    """Per lease with a unit: the summed base `area` of its distinct units, and the `unit_class` of the largest."""
+    return (
+        portfolio.lease_units.select(*HOLDING)
+        .distinct()
+        .join(portfolio.units, "unit_id")
+        .groupBy("lease_id")
+        .agg(*named(area=stable_sum("base_area"), unit_class=F.expr("max(struct(base_area, unit_class)).unit_class")))
+    )

@@ -64,4 +64,5 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
     final = later.selectExpr("node AS component", "component AS final")
-    return splittable_join(earlier, final, ["component"], "left").selectExpr("node", "coalesce(final, component) AS component")
+    followed = splittable_join(earlier, final, ["component"], "left")
+    return followed.selectExpr("node", "coalesce(final, component) AS component")

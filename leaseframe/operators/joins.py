@@ -5,10 +5,11 @@ that join alone, and never on the optional side of an outer join. These helpers
 are still broadcast, by Spark's own check of their size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_IS_CHILD = "_is_child"
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -40,3 +41,15 @@ def padded(children: DataFrame, keys: list[str], expected: DataFrame, present: D
     """
     taken = (children if present is None else present).select(*keys).distinct()
     return children.unionByName(expected.select(*keys).join(taken, keys, "anti"), allowMissingColumns=True)
+
+
+def join_children(
+    parents: DataFrame, children: DataFrame, keys: list[str], childless: Column, all_keys: DataFrame
+) -> DataFrame:
+    """Like a join to `padded` children, but cheaper, for parents that know whether they are `childless`.
+
+    Each key of `all_keys`, which lists every parent's key once, gets a blank child that stays only where it is needed.
+    """
+    marked = children.withColumn(_IS_CHILD, F.lit(True))
+    with_blanks = marked.unionByName(all_keys.select(*keys), allowMissingColumns=True)
+    return splittable_join(with_blanks, parents, keys).where(F.col(_IS_CHILD) | childless).drop(_IS_CHILD)

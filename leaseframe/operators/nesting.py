@@ -6,19 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_list(parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
-    """Add the column `name`: the parent's children as structs of `fields`, ascending with nulls last. Repeats stay.
-
-    Each list is gathered on its own and joined one to one, so lists never multiply each other.
-    """
+def lists_by(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
+    """Per key, the column `name`: its children as structs of `fields`, ascending with nulls last. Repeats stay."""
     # Structs sort with nulls first, so each field is preceded by a flag that sends its nulls to the end.
     sortable = ", ".join(f"{field} IS NULL AS {field}_is_null, {field}" for field in fields)
-    lists = (
+    return (
         children.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.expr(f"sort_array(collect_list(struct({sortable}))) AS {name}"))
+        .withColumn(name, only_fields(name, fields))
     )
-    return parents.join(lists, key, "left").withColumn(name, F.coalesce(only_fields(name, fields), F.array()))
+
+
+def with_list(parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
+    """Add each parent's list of children, which is empty without any.
+
+    Each list is gathered on its own and joined one to one, so lists never multiply each other.
+    """
+    listed = parents.join(lists_by(children, key, name, fields), key, "left")
+    return listed.withColumn(name, F.coalesce(name, F.array()))
 
 
 def with_value_set(parents: DataFrame, children: DataFrame, key: str, name: str, value: str) -> DataFrame:

@@ -9,11 +9,14 @@ from leaseframe.folders import materialize
 from leaseframe.functions.columns import ColumnOrName
 
 
-def sorted_by(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Sorted ascending with nulls last. A computed key is evaluated once per row, not in every comparison."""
+def sorted_by(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = ()) -> DataFrame:
+    """Sorted ascending with nulls last, inside groups that agree in the columns `within`.
+
+    A computed key is evaluated once per row, not in every comparison.
+    """
     names = [key if isinstance(key, str) else f"_sort_key_{position}" for position, key in enumerate(order)]
     computed = {name: key for name, key in zip(names, order) if not isinstance(key, str)}
-    return rows.withColumns(computed).orderBy(*map(F.asc_nulls_last, names)).drop(*computed)
+    return rows.withColumns(computed).orderBy(*within, *map(F.asc_nulls_last, names)).drop(*computed)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -8,6 +8,7 @@ bounded number of candidates however many leases its tenant has had on the unit.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.functions.columns import is_true
 from leaseframe.functions.tenure import is_binding
 from leaseframe.sources.portfolio import Portfolio
 
@@ -23,7 +24,8 @@ def tenancies(portfolio: Portfolio) -> DataFrame:
 def predecessors(portfolio: Portfolio) -> DataFrame:
     """Each renewal with `previous_lease_id`: of the leases that it renews, the last to end, then the smallest id."""
     terms = _unit_terms(portfolio)
-    ending = _renewal_windows(terms).groupBy(*_MEETING_PLACE, "opens", "closes").agg(F.min("lease_id").alias("previous"))
+    windows = _renewal_windows(terms)
+    ending = windows.groupBy(*_MEETING_PLACE, "opens", "closes").agg(F.min("lease_id").alias("previous"))
     return (
         terms.withColumn("block", _block("lease_start"))
         .join(ending, _MEETING_PLACE)
@@ -33,17 +35,17 @@ def predecessors(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def renewed_leases(portfolio: Portfolio) -> DataFrame:
-    """The ids of the leases that some lease renews."""
+def with_renewed(leases: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Add `renewed`, which says whether some lease renews this one."""
     terms = _unit_terms(portfolio)
     starts = terms.selectExpr("tenant_id", "unit_id", "lease_start AS next_start").distinct()
-    return (
+    renewed = (
         _renewal_windows(terms)
         .join(starts.withColumn("block", _block("next_start")), _MEETING_PLACE)
-        .where("next_start BETWEEN opens AND closes")
-        .select("lease_id")
-        .distinct()
+        .groupBy("lease_id")
+        .agg(F.expr("bool_or(next_start BETWEEN opens AND closes) AS renewed"))
     )
+    return leases.join(renewed, "lease_id", "left").withColumn("renewed", is_true("renewed"))
 
 
 def _unit_terms(portfolio: Portfolio) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Tenant sales by month, and the space that they are made in."""
+"""The sales that tenants report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import ColumnOrName, named
+from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import cents, or_zero, stable_sum
-from leaseframe.operators.estate import HOLDING
 from leaseframe.sources.portfolio import Portfolio
 
 
@@ -27,23 +26,3 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 def reported_sales(portfolio: Portfolio) -> DataFrame:
     """The sales rows that state a volume, even a zero or negative one."""
     return portfolio.sales.where("sales_volume IS NOT NULL")
-
-
-def median_log(logarithm: ColumnOrName) -> Column:
-    """The exact median of logarithms rounded to a thousandth.
-
-    Rounding leaves only some thousand distinct values, so the aggregate stays small for a group of any size, and
-    unlike an approximate percentile it does not depend on the order of the rows.
-    """
-    return F.median(F.round(logarithm, 3))
-
-
-def premises(portfolio: Portfolio) -> DataFrame:
-    """Per lease with a unit: the summed base `area` of its distinct units, and the `unit_class` of the largest."""
-    return (
-        portfolio.lease_units.select(*HOLDING)
-        .distinct()
-        .join(portfolio.units, "unit_id")
-        .groupBy("lease_id")
-        .agg(stable_sum("base_area").alias("area"), F.expr("max(struct(base_area, unit_class)).unit_class AS unit_class"))
-    )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from leaseframe.functions.area import TOTAL, area_on
 from leaseframe.functions.columns import named
-from leaseframe.functions.numbers import ratio_or_zero
+from leaseframe.functions.numbers import or_zero, ratio_or_zero
 from leaseframe.functions.tenure import is_current
-from leaseframe.operators.estate import units_in
-from leaseframe.operators.joins import padded, splittable_join
+from leaseframe.operators.joins import join_children, splittable_join
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
@@ -19,37 +18,40 @@ ACTIVE = "active"
 _FEED_KEY = ["company_relation_id", "unit_name"]
 
 
-def measured_units(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, area_type: str = TOTAL) -> DataFrame:
-    """The units in scope with their `area` on a date."""
-    return units_in(portfolio, scope).withColumn("area", area_on(as_of, area_type))
+def measured_units(portfolio: Portfolio, as_of: date, area_type: str = TOTAL) -> DataFrame:
+    """All units with their `area` on a date."""
+    return portfolio.units.withColumn("area", area_on(as_of, area_type))
 
 
-def with_property_share(units: DataFrame) -> DataFrame:
-    """Add `property_area`, the summed `area` of the given units of the same property, and `pct_of_property`."""
+def with_property_share(units: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
+    """The given units that are in scope, with their property's columns and their `pct_of_property`.
+
+    That is a percentage of `property_area`, the summed `area` of the given units of the same property.
+    """
     totals = units.groupBy("property_id").agg(F.sum("area").alias("property_area"))
-    return splittable_join(units, totals, ["property_id"]).withColumn("pct_of_property", _percent_of_property("area"))
+    properties = scope.select(portfolio.properties).join(totals, "property_id")
+    located = splittable_join(units, properties, ["property_id"])
+    return located.withColumn("pct_of_property", _percent_of_property("area"))
 
 
-def with_allocation(units: DataFrame, held: DataFrame) -> DataFrame:
-    """Add `leases`, the unit's number of holdings, and `allocated_area`, each one's equal part of the unit.
-
-    Summing the parts over a unit's report rows counts the unit once. A vacant unit keeps its whole area.
-    """
+def with_lease_count(units: DataFrame, held: DataFrame) -> DataFrame:
+    """Add `leases`, the unit's number of holdings."""
     counts = held.groupBy("unit_id").agg(F.count("*").alias("leases"))
-    return units.join(counts, "unit_id", "left").withColumns(
-        {"leases": F.expr("coalesce(leases, 0)"), "allocated_area": F.expr("area / coalesce(leases, 1)")}
-    )
+    return units.join(counts, "unit_id", "left").withColumn("leases", or_zero("leases"))
+
 
+def with_allocation(units: DataFrame, held: DataFrame) -> DataFrame:
+    """Add to units with a property share their `leases`, and each lease's equal part of the area and of the share.
 
-def allocated_units(units: DataFrame, held: DataFrame) -> DataFrame:
-    """Add the unit's and each of its leases' area and percentage of the property."""
-    allocated = with_allocation(with_property_share(units), held)
+    Summing `allocated_area` or `allocated_pct` over a unit's report rows counts the unit once, even a vacant one.
+    """
+    allocated = with_lease_count(units, held).withColumn("allocated_area", F.expr("area / greatest(leases, 1)"))
     return allocated.withColumn("allocated_pct", _percent_of_property("allocated_area"))
 
 
-def unit_rows(portfolio: Portfolio, units: DataFrame, lease_rows: DataFrame, held: DataFrame) -> DataFrame:
-    """`units` joined to `lease_rows`, which describe the holdings in `held`. A vacant unit gets one row of nulls."""
-    return splittable_join(padded(lease_rows, ["unit_id"], portfolio.units, present=held), units, ["unit_id"])
+def unit_rows(portfolio: Portfolio, units: DataFrame, lease_rows: DataFrame) -> DataFrame:
+    """Units with their number of `leases`, joined to the rows about those. A vacant unit gets one row of nulls."""
+    return join_children(units, lease_rows, ["unit_id"], childless=F.col("leases") == 0, all_keys=portfolio.units)
 
 
 def unit_totals(units: DataFrame, held: DataFrame, *amounts: str) -> DataFrame:

@@ -70,7 +70,9 @@ def overlapping_pairs(rows: DataFrame, key: str, identity: str) -> DataFrame:
     it touches few cells and meets only the starts in those cells, so rows far apart in time are never compared.
     """
     spans = rows.where("start < stop").select(key, "start", "stop", F.struct(*rows.drop(key).columns).alias("row"))
-    fits = (f"WHEN shiftright(stop, {bits}) - shiftright(start, {bits}) < {_MOST_CELLS} THEN {bits}" for bits in _GRID_BITS)
+    fits = (
+        f"WHEN shiftright(stop, {bits}) - shiftright(start, {bits}) < {_MOST_CELLS} THEN {bits}" for bits in _GRID_BITS
+    )
     earlier = spans.withColumn("grid", F.expr(f"CASE {' '.join(fits)} END")).selectExpr(
         key, "grid", "explode(sequence(shiftright(start, grid), shiftright(stop - 1, grid))) AS cell", "row AS earlier"
     )

@@ -87,7 +87,8 @@ def recovery_terms(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
 
 def lease_utilities(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
     """One row per lease-unit row and utility of that unit. Leases without a month-to-month flag are left out."""
-    utilities = portfolio.units.select("unit_id", "unit_name", F.inline(live_entries("utilities", "name", "description")))
+    entries = live_entries("utilities", "name", "description")
+    utilities = portfolio.units.select("unit_id", "unit_name", F.inline(entries))
     return (
         portfolio.lease_units.join(leases.where("month_to_month IS NOT NULL"), "lease_id")
         .join(utilities, "unit_id")

@@ -10,8 +10,8 @@ from leaseframe.sources.portfolio import Portfolio
 
 
 def export_budget(budget: AnnualBudget, output: Folder) -> DataFrame:
-    """Store the budget lines in `<output>/lines`, write each company's CSV under `<output>/import`, return the lines."""
-    lines = stored(budget.detail(), output / "lines")
+    """Store the lines in `<output>/lines`, write each company's CSV under `<output>/import`, and return the lines."""
+    lines = stored(budget.lines(), output / "lines")
     write_rows(budget.import_rows(lines), output / "import", "csv", split_by=["company_relation_id"])
     return lines
 

@@ -1,6 +1,5 @@
 """The month-end pack: six reports for all companies in one run that can be restarted."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -18,19 +17,18 @@ from leaseframe.sources.portfolio import Portfolio
 
 _COMPANY = "company_relation_id"
 _MANIFEST = f"report string, {_COMPANY} bigint, row_count bigint"
-_DATE_MARK = "_as-of-"
 
 
-def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, reports.LineReport]:
     """The pack's reports by name, each with its own dates."""
     calendar = ReportingCalendar(as_of)
     return {
-        "summarized_rent_roll_report": reports.RentRoll(portfolio, as_of).detail,
-        "occupied_area_report": reports.OccupiedArea(portfolio, as_of).detail,
-        "projected_revenue_5y_report": reports.FiveYearRevenue(portfolio, *calendar.next_years(5)).detail,
-        "lease_expiration_report": reports.LeaseExpirations(portfolio, *calendar.coming_months(60)).detail,
-        "deposit_report": reports.DepositRegister(portfolio).detail,
-        "missing_sales_report": reports.MissingSales(portfolio, calendar.sales_due).detail,
+        "summarized_rent_roll_report": reports.RentRoll(portfolio, as_of),
+        "occupied_area_report": reports.OccupiedArea(portfolio, as_of),
+        "projected_revenue_5y_report": reports.FiveYearRevenue(portfolio, *calendar.next_years(5)),
+        "lease_expiration_report": reports.LeaseExpirations(portfolio, *calendar.coming_months(60)),
+        "deposit_report": reports.DepositRegister(portfolio),
+        "missing_sales_report": reports.MissingSales(portfolio, calendar.sales_due),
     }
 
 
@@ -41,14 +39,14 @@ def run_month_end(spark: SparkSession, export: str, output: str, as_of: date) ->
     the others, and a manifest means that the pack is whole. It counts the rows that are found in the written files.
     """
     pack = Folder(spark, output)
-    _claim_for(pack, as_of)
+    pack.reserve_for(as_of)
     manifest = pack / "manifest"
     if not manifest.exists():
         contents = pack_contents(Portfolio.from_export(spark, export), as_of)
 
         def write(name: str) -> None:
             if not (pack / name).exists():
-                write_rows(contents[name](), pack / name, split_by=[_COMPANY])
+                write_rows(contents[name].lines(), pack / name, split_by=[_COMPANY], order=contents[name].order())
 
         # The reports do not depend on each other, so one's narrow stages leave room for the others.
         with ThreadPoolExecutor(len(contents)) as pool:
@@ -58,15 +56,6 @@ def run_month_end(spark: SparkSession, export: str, output: str, as_of: date) ->
     return read_rows(manifest, StructType.fromDDL(_MANIFEST))
 
 
-def _claim_for(pack: Folder, as_of: date) -> None:
-    """Mark the pack with its date, so that a restart with another date cannot mix two month ends."""
-    mark = f"{_DATE_MARK}{as_of}"
-    others = [name for name in pack.names() if name.startswith(_DATE_MARK) and name != mark]
-    if others:
-        raise ValueError(f"{pack.path} holds the pack as of {others[0].removeprefix(_DATE_MARK)}, not {as_of}")
-    (pack / mark).create()
-
-
 def _row_counts(pack: Folder, names: list[str]) -> DataFrame:
     company_only = StructType.fromDDL(f"{_COMPANY} bigint")
     written = (read_rows(pack / name, company_only).withColumn("report", F.lit(name)) for name in names)

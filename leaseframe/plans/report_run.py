@@ -1,40 +1,23 @@
 """Running a report for one company and writing it out."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder
-from leaseframe.reports import RentRoll, Report
-from leaseframe.selection import FlagChoice, Scope, TextChoice
+from leaseframe.reports import Report
 from leaseframe.sinks.files import stored
 from leaseframe.sources.portfolio import Portfolio
 
 
-def run_report(report: Report, output: Folder, file_format: str = "parquet") -> dict[str, DataFrame]:
-    """Write each of the report's tables into a subfolder of `output`, and return what was written."""
-    _require_company(report.scope)
-    return {name: stored(rows, output / name, file_format) for name, rows in report.sections().items()}
-
-
-def run_rent_roll(
-    portfolio: Portfolio,
-    scope: Scope,
-    as_of: date,
-    output: Folder,
-    floor_plans: TextChoice = None,
-    month_to_month: FlagChoice = None,
-    ignore_end_date: bool = False,
-) -> DataFrame:
-    """Write a company's plain rent roll, which needs neither feed, to `<output>/rent_roll` and return it."""
-    _require_company(scope)
-    roll = RentRoll(portfolio, as_of, floor_plans, month_to_month, ignore_end_date, scope=scope)
-    rows = roll.rows_with_shares().select(
-        "company_relation_id", "property_id", "unit_id", "lease_id", "area", "annual_rent", "annual_other",
-        "pct_of_property",
-    )
-    return stored(rows, output / "rent_roll")
+def run_report(
+    report: Report, output: Folder, file_format: str = "parquet", sections: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Write the named sections, or all of them, each into a new subfolder of `output`, and return what was written."""
+    if report.scope.company_id is None:
+        raise ValueError("a report run needs a company, so that nobody is sent another company's figures")
+    return {name: stored(rows, output / name, file_format) for name, rows in report.sections(sections).items()}
 
 
 def largest_company(portfolio: Portfolio) -> int | None:
@@ -42,8 +25,3 @@ def largest_company(portfolio: Portfolio) -> int | None:
     sizes = portfolio.properties.where("company_relation_id IS NOT NULL").groupBy("company_relation_id").count()
     largest = sizes.orderBy(F.desc("count"), "company_relation_id").first()
     return largest.company_relation_id if largest else None
-
-
-def _require_company(scope: Scope) -> None:
-    if scope.company_id is None:
-        raise ValueError("a report run needs a company, so that nobody is sent another company's figures")

@@ -33,8 +33,8 @@ class StoredRentRoll:
 
 
 def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.withColumnRenamed("annual_rent", "old_rent").join(new.withColumnRenamed("annual_rent", "new_rent"), _KEYS, "full")
-    return both.selectExpr(
+    old, new = old.withColumnRenamed("annual_rent", "old_rent"), new.withColumnRenamed("annual_rent", "new_rent")
+    return old.join(new, _KEYS, "full").selectExpr(
         "*",
         """CASE
             WHEN old_rent IS NULL THEN 'added'

@@ -60,6 +60,12 @@ def abstract_charges(spark: SparkSession, export: str, calendar: ReportingCalend
     )
 
 
+def lease_tenants(spark: SparkSession, export: str) -> DataFrame:
+    """Each lease's status and dates, with its tenant's name, email address and balance."""
+    portfolio = Portfolio.from_export(spark, export)
+    return terms.lease_headers(portfolio, leases_in(portfolio))
+
+
 def late_charge_terms(spark: SparkSession, export: str) -> DataFrame:
     """Each lease's late-fee policies and their steps."""
     return terms.late_charge_terms(leases_in(Portfolio.from_export(spark, export)))

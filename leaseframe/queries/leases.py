@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseframe.analytics import benchmarks, obligations, tenancies
+from leaseframe.analytics import benchmarks, deadlines, obligations, tenancies
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.reports import ExpiringClauses, ExpiringInsurance, LeaseExpirations, LeaseList, MoveIns, MoveOuts
 from leaseframe.sources.portfolio import Portfolio
@@ -91,6 +91,11 @@ def expiring_insurance_report(
     )
 
 
+def critical_dates(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """Everything that falls due on a lease within six months: moves, ends, notices, expiries and price changes."""
+    return deadlines.critical_dates(Portfolio.from_export(spark, export), *calendar.coming_months(6))
+
+
 def insurance_coverage_gaps(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """The current leases that went without liability insurance on some day of the last twelve months."""
     return obligations.insurance_gaps(Portfolio.from_export(spark, export), *calendar.past_months(12))
@@ -101,6 +106,16 @@ def renewal_chains(spark: SparkSession, export: str) -> DataFrame:
     return tenancies.renewal_chains(Portfolio.from_export(spark, export))
 
 
+def renewal_spreads(spark: SparkSession, export: str) -> DataFrame:
+    """How each renewal changed the rent on the units that the tenant kept."""
+    return tenancies.renewal_spreads(Portfolio.from_export(spark, export))
+
+
+def tenant_retention(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """The share of the last five years' expiring leases and area that was renewed, per property and year."""
+    return tenancies.tenant_retention(Portfolio.from_export(spark, export), *calendar.past_months(60))
+
+
 def approx_portfolio_counts(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Approximate numbers of tenants and let units in this year and the ten before, per company and overall."""
     year = calendar.as_of.year

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseframe.analytics import audits, benchmarks, obligations
+from leaseframe.analytics import audits, benchmarks, deadlines, obligations, trading
 from leaseframe.folders import output_folder
 from leaseframe.operators import deposits
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
@@ -52,6 +52,11 @@ def deposit_reconciliation(spark: SparkSession, export: str) -> DataFrame:
     return audits.deposit_reconciliation(Portfolio.from_export(spark, export))
 
 
+def deposit_aging(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """The deposit money that each property is still owed, by how long it is overdue."""
+    return deadlines.deposit_aging(Portfolio.from_export(spark, export), calendar.as_of)
+
+
 def missing_sales_report(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:
@@ -66,6 +71,11 @@ def sales_reporting_gaps(spark: SparkSession, export: str, calendar: ReportingCa
     return obligations.sales_reporting_gaps(Portfolio.from_export(spark, export), *calendar.past_months(36))
 
 
+def comparable_sales(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """Each property's sales growth in the last twelve months, among the tenants that also traded a year before."""
+    return trading.comparable_sales(Portfolio.from_export(spark, export), *calendar.past_months(12))
+
+
 def approx_sales_percentiles(spark: SparkSession, export: str) -> DataFrame:
     """Approximate percentiles of reported sales figures per property type and month."""
     return benchmarks.sales_percentiles(Portfolio.from_export(spark, export))

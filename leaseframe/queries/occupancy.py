@@ -44,6 +44,11 @@ def occupancy_by_unit_class(
     )
 
 
+def occupancy_kpis(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices) -> DataFrame:
+    """The headline of each company's occupancy report: units, total, occupied and vacant area, and the ratio."""
+    return OccupiedArea(Portfolio.from_export(spark, export), calendar.as_of, **choices).key_figures()
+
+
 def active_lease_units(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Which leases hold which units, with and without the ignore-end-date switch."""
     held = holding_activity(Portfolio.from_export(spark, export), calendar.as_of)

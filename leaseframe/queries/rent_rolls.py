@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseframe.analytics import benchmarks, income
+from leaseframe.analytics import benchmarks, income, trading
 from leaseframe.folders import output_folder
 from leaseframe.functions.area import area_on, latest_measurement
 from leaseframe.functions.columns import named
 from leaseframe.operators import charges, estate, space
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
-from leaseframe.plans.report_run import largest_company, run_rent_roll
+from leaseframe.plans.report_run import largest_company, run_report
 from leaseframe.plans.snapshots import StoredRentRoll
 from leaseframe.reports import DetailedRentRoll, RentIncreases, RentRoll
 from leaseframe.selection import Scope
@@ -35,20 +35,20 @@ def scoped_report_run(
     It covers open, corner and unplanned units and the fixed-term leases that are marked current, whatever their ends.
     """
     portfolio = Portfolio.from_export(spark, export)
-    return run_rent_roll(
+    roll = RentRoll(
         portfolio,
-        Scope(largest_company(portfolio), property_types=["Retail", "Office"], active_only=True),
         calendar.as_of,
-        output_folder(spark, output, "scoped-run"),
+        scope=Scope(largest_company(portfolio), property_types=["Retail", "Office"], active_only=True),
         floor_plans=["Open", "Corner", NO_FLOOR_PLAN],
         month_to_month=[False],
         ignore_end_date=True,
     )
+    return run_report(roll, output_folder(spark, output, "scoped-run"), sections=["unit_rents"])["unit_rents"]
 
 
 def rent_roll(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices) -> DataFrame:
     """Every unit with its leases in force, its area, and their annual rent and other charges."""
-    rows = RentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices).rows()
+    rows = RentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices).tenancies_and_vacancies()
     return rows.select("property_id", "unit_id", "lease_id", "area", "annual_rent", "annual_other")
 
 
@@ -79,6 +79,12 @@ def rent_roll_snapshot_merge(
     return table.merge(RentRoll(portfolio, calendar.as_of))
 
 
+def rent_bridge(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """How each property's annual rent has moved since New Year's Day: new, ended, raised and lowered rent."""
+    portfolio = Portfolio.from_export(spark, export)
+    return income.rent_bridge(RentRoll(portfolio, calendar.this_year.first), RentRoll(portfolio, calendar.as_of))
+
+
 def tenant_concentration(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Each company's ten largest tenants by annual rent."""
     return income.tenant_concentration(RentRoll(Portfolio.from_export(spark, export), calendar.as_of))
@@ -91,7 +97,7 @@ def weighted_lease_term(spark: SparkSession, export: str, calendar: ReportingCal
 
 def occupancy_cost_ratio(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """What each reporting tenant pays, as a share of its sales of the last twelve months."""
-    return income.occupancy_cost(RentRoll(Portfolio.from_export(spark, export), calendar.as_of))
+    return trading.occupancy_cost(RentRoll(Portfolio.from_export(spark, export), calendar.as_of))
 
 
 def approx_rent_percentiles(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
@@ -130,13 +136,13 @@ def in_term_lease_units(spark: SparkSession, export: str, calendar: ReportingCal
 def unit_area_as_of(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Each unit's total, rentable and usable area, from its measurements or else its base area."""
     day = calendar.as_of
-    others = named(
+    areas = named(
+        area=area_on(day),
         measured_on=latest_measurement(day).as_of_date,
         rentable_area=area_on(day, "Rentable"),
         usable_area=area_on(day, "Usable"),
     )
-    units = space.measured_units(Portfolio.from_export(spark, export), day)
-    return units.select("unit_id", "property_id", "area", *others)
+    return estate.units_in(Portfolio.from_export(spark, export)).select("unit_id", "property_id", *areas)
 
 
 def current_charges(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
@@ -155,8 +161,8 @@ def allocated_area(spark: SparkSession, export: str, calendar: ReportingCalendar
     """Each unit's area shared among its leases in force, so that property totals count it once."""
     portfolio = Portfolio.from_export(spark, export)
     held = estate.holdings_in_force(portfolio, calendar.as_of)
-    units = space.allocated_units(space.measured_units(portfolio, calendar.as_of), held)
-    return space.unit_rows(portfolio, units, held, held).select(
+    units = space.with_property_share(space.measured_units(portfolio, calendar.as_of), portfolio)
+    return space.unit_rows(portfolio, space.with_allocation(units, held), held).select(
         "property_id", "unit_id", "lease_id", "leases", "area", "allocated_area", "pct_of_property", "allocated_pct"
     )
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.analytics import rent_paths
 from leaseframe.folders import output_folder
+from leaseframe.functions.columns import numbered
 from leaseframe.operators.schedule import BILLING_LINE, Projection
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.plans.exports import export_budget
 from leaseframe.reports import AnnualBudget, CpiAdjustments, FiveYearRevenue, ProjectedRevenue
-from leaseframe.reports.revenue import LEASE_NAME, numbered
+from leaseframe.reports.revenue import LEASE_NAME
 from leaseframe.sources.portfolio import Portfolio
 
 
@@ -85,7 +86,15 @@ def cpi_adjustment_report(
 
 def rent_step_history(spark: SparkSession, export: str) -> DataFrame:
     """Each charge's amounts as validity periods, with the size of every step."""
-    return rent_paths.step_history(Portfolio.from_export(spark, export))
+    portfolio = Portfolio.from_export(spark, export)
+    return rent_paths.step_history(portfolio, portfolio.charges).select(
+        "charge_id", "valid_from", "valid_to", "amount", "frequency", "previous_amount", "step_ratio"
+    )
+
+
+def straight_line_rent(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """Each running fixed-term lease's base rent spread evenly over its term, and the deferred rent that results."""
+    return rent_paths.straight_line_rent(Portfolio.from_export(spark, export), calendar.as_of)
 
 
 def cpi_floor_projection(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:

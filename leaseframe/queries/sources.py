@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseframe.analytics import units
+from leaseframe.analytics import audits, units
 from leaseframe.folders import output_folder
 from leaseframe.operators import deposits, space
 from leaseframe.operators.estate import units_in
@@ -46,6 +46,11 @@ def source_integrity_audit(spark: SparkSession, export: str, output: str | None
     return export_findings(Portfolio.from_export(spark, export), output_folder(spark, output, "audit"))
 
 
+def duplicate_leases(spark: SparkSession, export: str) -> DataFrame:
+    """The leases that were probably entered twice, each with the lease that it repeats."""
+    return audits.duplicate_leases(Portfolio.from_export(spark, export))
+
+
 def natural_unit_order(spark: SparkSession, export: str) -> DataFrame:
     """Each company's units numbered in the order in which people read their names."""
     return units.natural_unit_order(Portfolio.from_export(spark, export))

@@ -7,9 +7,11 @@ WITH history AS (
 ),
 controls AS (SELECT id, k.* FROM (SELECT id, unnest(cpi_controls) AS k FROM live_charges) WHERE k.deleted_at IS NULL),
 parsed AS (
-    SELECT id, json_extract_string(amounts, ['newChargeAmount', 'previousChargeAmount', 'finalAdjustmentAmount']) AS money,
+    SELECT id,
+        json_extract_string(amounts, ['newChargeAmount', 'previousChargeAmount', 'finalAdjustmentAmount']) AS money,
         [
-            if(regexp_matches(text, ':.*[Z+-]'), make_timestamp(epoch_us(try_cast(text AS TIMESTAMPTZ))), try_cast(text AS TIMESTAMP))::DATE
+            if(regexp_matches(text, ':.*[Z+-]'), make_timestamp(epoch_us(try_cast(text AS TIMESTAMPTZ))),
+                try_cast(text AS TIMESTAMP))::DATE
             FOR text IN json_extract_string(dates, ['currentCPIDate', 'previousCPIDate'])
         ] AS days
     FROM history

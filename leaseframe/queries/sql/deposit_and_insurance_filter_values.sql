@@ -1,4 +1,5 @@
-SELECT l.property_id, 'deposit_type' AS list_name, d.deposit_type AS list_value, if(d.refundable, 'YES', 'NO') AS refundable
+SELECT l.property_id, 'deposit_type' AS list_name, d.deposit_type AS list_value,
+    if(d.refundable, 'YES', 'NO') AS refundable
 FROM placed_leases l
 JOIN live_deposits d ON d.lease_id = l.id AND d.company_relation_id = l.company_relation_id
 UNION

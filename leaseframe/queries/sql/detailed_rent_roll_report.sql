@@ -11,7 +11,8 @@ lines AS (SELECT DISTINCT * EXCLUDE (charge_id) FROM current_charges WHERE item_
 SELECT a.property_id, a.unit_id, h.lease_id, coalesce(l.tenant_name, 'Vacant') AS tenant_name, a.area, c.item_id,
     c.amount, c.frequency, c.effective_date, s.effective_date AS next_date, s.amount AS next_amount,
     if(a.area = 0, 0, c.amount / a.area) AS amount_psf, c.amount / coalesce(s.steps, 1) AS amount_fix,
-    c.amount * CASE c.frequency WHEN 'Monthly' THEN 12 WHEN 'Quarterly' THEN 4 WHEN 'Annually' THEN 1 END AS annual_amount,
+    c.amount * CASE c.frequency WHEN 'Monthly' THEN 12 WHEN 'Quarterly' THEN 4 WHEN 'Annually' THEN 1 END
+        AS annual_amount,
     d.invoice_number
 FROM unit_area_as_of a
 JOIN live_units u ON u.id = a.unit_id AND u.status = 'active'

@@ -10,6 +10,7 @@ uncovered AS (
     ANTI JOIN (FROM policies WHERE insurance_type = 'General Liability') i
         ON i.lease_id = r.lease_id AND r.day BETWEEN i.effective_date AND i.expiration_date
 )
-SELECT lease_id, required_days, count(*)::INT AS uncovered_days, min(day) AS first_uncovered, max(days)::INT AS longest_gap
+SELECT lease_id, required_days, count(*)::INT AS uncovered_days, min(day) AS first_uncovered,
+    max(days)::INT AS longest_gap
 FROM (SELECT *, count(*) OVER (PARTITION BY lease_id, gap) AS days FROM uncovered)
 GROUP BY lease_id, required_days

@@ -3,7 +3,8 @@ SELECT a.lease_id, l.name AS lease_name, l.status, l.lease_start, l.lease_end, l
     coalesce(d.entries, []) AS deposits, coalesce(c.entries, []) AS clauses
 FROM (
     SELECT lease_id,
-        list_sort(list(struct_pack(unit_id, charge_id, effective_date, item_id, amount, frequency, charge_status))) AS charges
+        list_sort(list(struct_pack(unit_id, charge_id, effective_date, item_id, amount, frequency, charge_status)))
+            AS charges
     FROM abstract_charges GROUP BY lease_id
 ) a
 LEFT JOIN placed_leases l ON l.id = a.lease_id AND l.has_tenant
@@ -13,7 +14,8 @@ LEFT JOIN (
     FROM late_charge_terms GROUP BY lease_id
 ) f USING (lease_id)
 LEFT JOIN (
-    SELECT lease_id, list_sort(list(struct_pack(deposit_id, deposit_type, refundable, invoice_number, refunded))) AS entries
+    SELECT lease_id,
+        list_sort(list(struct_pack(deposit_id, deposit_type, refundable, invoice_number, refunded))) AS entries
     FROM deposit_refunds_and_credit_letters GROUP BY lease_id
 ) d USING (lease_id)
 LEFT JOIN (

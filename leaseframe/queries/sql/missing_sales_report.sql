@@ -29,7 +29,8 @@ cells AS (
     FROM grid
     LEFT JOIN totals USING (lease_id, back)
 )
-SELECT lease_id, overage_start_date, overage_end_date, months_frequency, item_id, sale_type, unit_names, area, tenant_name,
+SELECT lease_id, overage_start_date, overage_end_date, months_frequency, item_id, sale_type, unit_names, area,
+    tenant_name,
     max(sales) FILTER (back = 0) AS sales_0,
     max(sales) FILTER (back = 1) AS sales_1,
     max(sales) FILTER (back = 2) AS sales_2,

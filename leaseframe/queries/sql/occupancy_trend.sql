@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT *, EXISTS (FROM lettings h WHERE h.unit_id = a.unit_id AND a.day >= h.since AND a.day < h.over_on) AS occupied
+    SELECT *,
+        EXISTS (FROM lettings h WHERE h.unit_id = a.unit_id AND a.day >= h.since AND a.day < h.over_on) AS occupied
     FROM monthly_areas a
     WHERE year(day) <= 2025
 )

@@ -18,5 +18,6 @@ SELECT e.*, k.is_rent, k.is_other,
 FROM eligible e
 LEFT JOIN item_kinds k USING (property_id, item_id)
 WHERE NOT EXISTS (
-    FROM eligible later WHERE later.day = e.day AND later.charge_id = e.charge_id AND later.effective_date > e.effective_date
+    FROM eligible later WHERE later.day = e.day AND later.charge_id = e.charge_id
+        AND later.effective_date > e.effective_date
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE links AS (
     GROUP BY lease_id
 ),
 chains AS (
-    SELECT id AS lease_id, NULL::BIGINT AS previous_lease_id, id AS root_lease_id, 0 AS renewals, lease_start AS tenancy_start
+    SELECT id AS lease_id, NULL::BIGINT AS previous_lease_id, id AS root_lease_id, 0 AS renewals,
+        lease_start AS tenancy_start
     FROM live_leases
     WHERE lease_start IS NOT NULL AND primary_tenant_id IS NOT NULL AND status <> 'canceled'
         AND id NOT IN (SELECT lease_id FROM links)

@@ -1,6 +1,7 @@
 WITH latest AS (
     SELECT * FROM measurements WHERE as_of_date <= DATE '2025-07-01'
-    QUALIFY row_number() OVER (PARTITION BY unit_id, square_footage_type ORDER BY as_of_date DESC, sq_ft DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY unit_id, square_footage_type ORDER BY as_of_date DESC,
+        sq_ft DESC NULLS LAST) = 1
 )
 SELECT u.id AS unit_id, u.property_id, coalesce(t.sq_ft, u.total_square_footage) AS area, t.as_of_date AS measured_on,
     coalesce(r.sq_ft, u.total_square_footage) AS rentable_area, coalesce(s.sq_ft, u.total_square_footage) AS usable_area

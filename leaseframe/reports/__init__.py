@@ -1,7 +1,7 @@
 """The reports. Each is a small class whose fields are its parameters and whose methods return its tables."""
 
 from leaseframe.reports.abstract import ExtendedLeaseAbstract, HistoricalLeaseAbstract, LeaseAbstract
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, Report
 from leaseframe.reports.budget import AnnualBudget
 from leaseframe.reports.compliance import ExpiringClauses, ExpiringInsurance
 from leaseframe.reports.cpi import CpiAdjustments
@@ -15,6 +15,14 @@ from leaseframe.reports.rent_increases import RentIncreases
 from leaseframe.reports.rent_roll import RentRoll
 from leaseframe.reports.revenue import FiveYearRevenue, ProjectedRevenue
 
+__all__ = [
+    "REPORTS", "AnnualBudget", "CpiAdjustments", "DepositRegister", "DetailedRentRoll", "ExpiringClauses",
+    "ExpiringInsurance", "ExtendedLeaseAbstract", "FiveYearRevenue", "HistoricalLeaseAbstract", "LeaseAbstract",
+    "LeaseExpirations", "LeaseList", "LineReport", "MissingSales", "MoveIns", "MoveOuts", "OccupiedArea",
+    "ProjectedRevenue", "RentIncreases", "RentRoll", "Report",
+]
+
+# The reports under the names that the command line knows them by.
 REPORTS: dict[str, type[Report]] = {
     "rent-roll": RentRoll,
     "detailed-rent-roll": DetailedRentRoll,

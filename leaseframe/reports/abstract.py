@@ -15,8 +15,8 @@ from leaseframe.functions.tenure import charge_runs_on, runs_past, taken_on
 from leaseframe.operators import terms
 from leaseframe.operators.deposits import deposit_terms, lease_ledger
 from leaseframe.operators.estate import HOLDING, holdings_in_force, units_in, with_own_property
-from leaseframe.operators.joins import splittable_join
-from leaseframe.operators.nesting import value_set, with_list, with_value_set
+from leaseframe.operators.joins import join_children, not_matching, splittable_join
+from leaseframe.operators.nesting import lists_by, value_set, with_list, with_value_set
 from leaseframe.reports.base import Report
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
@@ -69,20 +69,6 @@ class LeaseAbstract(_Abstract):
 
         Rates per square foot use the base area rounded to whole feet, with 0 and null read as 1.
         """
-        portfolio = self.portfolio
-        history = portfolio.amounts.groupBy("charge_id").agg(
-            F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
-            F.expr("count(*) > 0 AS has_amounts"),
-        )
-        charges = splittable_join(portfolio.charges.join(self._lease_units, HOLDING), history, ["charge_id"], "left")
-        # Every charge gets a blank amount, which stays only if it has no other. So the join is an inner one.
-        amounts = portfolio.amounts.withColumn("is_amount", F.lit(True)).unionByName(
-            portfolio.charges.select("charge_id"), allowMissingColumns=True
-        )
-        rows = amounts.join(charges, "charge_id").where("is_amount OR has_amounts IS NULL")
-        if self.LISTS_UNCHARGED_UNITS:
-            charged = portfolio.charges.select(*HOLDING).distinct()
-            rows = rows.unionByName(splittable_join(self._lease_units, charged, HOLDING, "anti"), allowMissingColumns=True)
         area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
         charge_status = F.expr(
             f"""CASE
@@ -91,26 +77,25 @@ class LeaseAbstract(_Abstract):
                 WHEN effective_date < current_since THEN 'Historical'
             END"""
         )
-        return rows.select(
+        rates = named(annual_psf=abstract_annual() / area, monthly_psf=abstract_monthly() / area)
+        return self._charge_history().select(
             "property_name", "unit_name", "base_area", *HOLDING, "charge_id", "item_id", "terminate_date",
-            "effective_date", "amount", "frequency",
-            *named(charge_status=charge_status, annual_psf=abstract_annual() / area, monthly_psf=abstract_monthly() / area),
+            "effective_date", "amount", "frequency", charge_status.alias("charge_status"), *rates,
         )
 
     def documents(self) -> DataFrame:
-        """One row per lease. The header is null unless the lease has a tenant and a property of its own."""
-        portfolio = self.portfolio
-        covered = self._lease_units
-        if not self.LISTS_UNCHARGED_UNITS:
-            covered = splittable_join(covered, portfolio.charges.select(*HOLDING).distinct(), HOLDING)
-        ledger = lease_ledger(portfolio).selectExpr("lease_id", "amount_paid AS ledger_paid", "balance AS ledger_balance")
+        """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
+        headers = terms.lease_headers(self.portfolio, self._placed_leases)
+        ledger = lease_ledger(self.portfolio).selectExpr(
+            "lease_id", "amount_paid AS ledger_paid", "balance AS ledger_balance"
+        )
         documents = (
-            covered.select("lease_id")
-            .distinct()
-            .join(terms.lease_headers(portfolio, self._placed_leases), "lease_id", "left")
+            lists_by(self.charges(), "lease_id", "charges", LIST_FIELDS["charges"])
+            .join(headers, "lease_id", "left")
             .join(ledger, "lease_id", "left")
+            .select(*headers.columns, "ledger_paid", "ledger_balance", "charges")
         )
-        for name, rows in self._lists().items():
+        for name, rows in self._other_lists().items():
             documents = with_list(documents, rows, "lease_id", name, LIST_FIELDS[name])
         return documents
 
@@ -128,9 +113,23 @@ class LeaseAbstract(_Abstract):
         located = in_force.join(units_in(self.portfolio, self.scope), "unit_id")
         return located.select(*HOLDING, "property_name", "unit_name", "base_area")
 
-    def _lists(self) -> dict[str, DataFrame]:
+    def _charge_history(self) -> DataFrame:
+        """The lease-unit rows with their charges and amounts. `current_since` dates a charge's amount in effect."""
+        portfolio = self.portfolio
+        latest = portfolio.amounts.groupBy("charge_id").agg(
+            F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
+            F.expr("count(*) AS amounts"),
+        )
+        charges = splittable_join(portfolio.charges.join(self._lease_units, HOLDING), latest, ["charge_id"], "left")
+        rows = join_children(
+            charges, portfolio.amounts, ["charge_id"], childless=F.col("amounts").isNull(), all_keys=portfolio.charges
+        )
+        if not self.LISTS_UNCHARGED_UNITS:
+            return rows
+        return rows.unionByName(not_matching(self._lease_units, portfolio.charges, HOLDING), allowMissingColumns=True)
+
+    def _other_lists(self) -> dict[str, DataFrame]:
         return {
-            "charges": self.charges(),
             "late_charges": terms.late_charge_terms(self._placed_leases),
             "deposits": self._of_selected_leases(deposit_terms(self.portfolio, self.scope)),
             "clauses": self._of_selected_leases(terms.unit_clauses(self.portfolio, self.scope)),
@@ -147,8 +146,8 @@ class ExtendedLeaseAbstract(LeaseAbstract):
 
     LISTS_UNCHARGED_UNITS = False
 
-    def _lists(self) -> dict[str, DataFrame]:
-        lists = super()._lists()
+    def _other_lists(self) -> dict[str, DataFrame]:
+        lists = super()._other_lists()
         return lists | {
             "recoveries": terms.recovery_terms(self.portfolio, self._placed_leases),
             "utilities": terms.lease_utilities(self.portfolio, self._placed_leases),
@@ -171,7 +170,8 @@ class HistoricalLeaseAbstract(_Abstract):
         held = holdings_in_force(raw, self.as_of, ignore_end_date=self.ignore_end_date, leases=leases)
         in_force = held.join(units, "unit_id").select("lease_id").distinct()
 
-        steps = F.filter(F.flatten(F.array_compact("policies.steps")), lambda step: visible_on(self.as_of, step.deleted_at))
+        all_steps = F.flatten(F.array_compact("policies.steps"))
+        steps = F.filter(all_steps, lambda step: visible_on(self.as_of, step.deleted_at))
         documents = (
             leases.where(runs_past(self.as_of, self.ignore_end_date))
             .select("lease_id", entries_visible_on(self.as_of, "late_charges", "id", "steps").alias("policies"))

@@ -1,10 +1,16 @@
 """What all reports have in common."""
 
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, wraps
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from leaseframe.folders import materialize
+from leaseframe.functions.columns import ColumnOrName, flat_columns
+from leaseframe.operators.ranking import sorted_by
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
@@ -13,11 +19,46 @@ from leaseframe.sources.portfolio import Portfolio
 class Report:
     """A report's fields are its parameters. Each name in `SECTIONS` is a method that returns one of its tables."""
 
-    SECTIONS: ClassVar[tuple[str, ...]] = ("detail",)
+    SECTIONS: ClassVar[tuple[str, ...]]
 
     portfolio: Portfolio
     scope: Scope = field(default=EVERYTHING, kw_only=True)
+    stores_shared_rows: bool = field(default=False, kw_only=True)
 
-    def sections(self) -> dict[str, DataFrame]:
-        """All of the report's tables by name."""
-        return {name: getattr(self, name)() for name in self.SECTIONS}
+    def sections(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables, or all of them. The rows that several start from are computed and stored once."""
+        names = self.SECTIONS if names is None else names
+        if unknown := sorted(set(names) - set(self.SECTIONS)):
+            raise ValueError(f"{type(self).__name__} has the sections {list(self.SECTIONS)}, not {unknown}")
+        report = replace(self, stores_shared_rows=len(names) > 1)
+        return {name: getattr(report, name)() for name in names}
+
+
+class LineReport(Report, ABC):
+    """A report whose main table, `detail`, is a list of lines."""
+
+    SECTIONS = ("detail",)
+
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """The lines in no particular order."""
+
+    def order(self) -> list[ColumnOrName]:
+        """The keys by which the lines are listed, if the report has an order."""
+        return []
+
+    def detail(self) -> DataFrame:
+        """The lines in the report's order."""
+        order = self.order()
+        return sorted_by(self.lines(), *order) if order else self.lines()
+
+
+def shared_rows(build: Callable[[Report], DataFrame]) -> cached_property:
+    """A property for costly rows that several sections start from. When stored, they lose their nested lists."""
+
+    @wraps(build)
+    def rows(report: Report) -> DataFrame:
+        built = build(report)
+        return materialize(built.select(*flat_columns(built)), "report-rows") if report.stores_shared_rows else built
+
+    return cached_property(rows)

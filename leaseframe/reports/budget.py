@@ -8,7 +8,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import named, numbered
 from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.frequency import billed_annually
 from leaseframe.functions.numbers import MONEY, cents, exact
@@ -17,8 +17,7 @@ from leaseframe.operators.estate import units_in, with_tenant
 from leaseframe.operators.periods import MonthSpine
 from leaseframe.operators.schedule import Projection, amount_priority, with_billed_days
 from leaseframe.operators.spans import period_totals, resolve_overlaps
-from leaseframe.reports.base import Report
-from leaseframe.reports.revenue import numbered
+from leaseframe.reports.base import LineReport
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 Rules = Literal["budget", "projection"]
@@ -42,7 +41,7 @@ _IMPORT_COLUMNS = {
 
 
 @dataclass(frozen=True)
-class AnnualBudget(Report):
+class AnnualBudget(LineReport):
     """One row per property, lease and item. Leases need a tenant, a status and a month-to-month flag.
 
     The budget's own rules are simpler than the projection's: canceled and ended leases keep billing, a one-time
@@ -60,8 +59,8 @@ class AnnualBudget(Report):
         if self.rules not in get_args(Rules):
             raise ValueError(f"rules must be one of {get_args(Rules)}, not {self.rules!r}")
 
-    def detail(self) -> DataFrame:
-        """The budget lines with their accounting codes, their first billed date and twelve months rounded to cents."""
+    def lines(self) -> DataFrame:
+        """Accounting codes, the first billed date and twelve months rounded to cents."""
         runs = self._budget_runs() if self.rules == "budget" else self._projected_runs()
         return (
             runs.groupBy("property_id", "lease_id", "item_id")
@@ -79,7 +78,7 @@ class AnnualBudget(Report):
     def import_rows(self, lines: DataFrame) -> DataFrame:
         """Budget lines in the layout of the import file, after a column for the company."""
         leading = (f"{value} AS {heading}" for heading, value in _IMPORT_COLUMNS.items())
-        months = (f"{name} AS `Month Ended {add_months(self.start, offset):%B %Y}`" for offset, name in enumerate(MONTHS))
+        months = (f"{name} AS `Month Ended {day:%B %Y}`" for name, day in zip(MONTHS, self._spine.dates))
         return lines.selectExpr("company_relation_id", *leading, *months)
 
     def variance(self) -> DataFrame:
@@ -146,10 +145,11 @@ class AnnualBudget(Report):
         return pieces.withColumn("cents", (billed * 100).cast("long"))
 
     def _projected_runs(self) -> DataFrame:
-        """The projection's revenue as unrounded `cents`, moved back by its lead-in month onto the budget's positions."""
+        """Projected revenue as unrounded `cents`, moved back by the lead-in month onto the budget's positions."""
         choices = (self.scope, self.items, self.statuses, self.month_to_month)
         runs = Projection(self.portfolio, self.start, self._spine.last, *choices).revenue_runs()
-        return runs.withColumns({"start": F.col("start") - 1, "stop": F.col("stop") - 1, "cents": F.col("revenue") * 100})
+        moved = runs.withColumns({"start": F.col("start") - 1, "stop": F.col("stop") - 1})
+        return moved.withColumn("cents", F.col("revenue") * 100)
 
 
 def _dollars(in_cents: str) -> Column:

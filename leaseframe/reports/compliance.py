@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.functions.columns import ColumnOrName
 from leaseframe.functions.entries import live_entries
 from leaseframe.operators.estate import PROPERTY_NAME, leased_units, leases_in, with_own_property, with_tenant
 from leaseframe.operators.joins import splittable_join
-from leaseframe.operators.ranking import sorted_by
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport
 from leaseframe.selection import TextChoice, chosen
 
 _POLICY_FIELDS = (
@@ -20,29 +20,32 @@ _POLICY_FIELDS = (
 
 
 @dataclass(frozen=True)
-class ExpiringClauses(Report):
+class ExpiringClauses(LineReport):
     """Clauses that expire strictly between `start` and `end`, on leases with a property and a unit."""
 
     start: date
     end: date
     statuses: TextChoice = None
 
-    def detail(self) -> DataFrame:
-        """One line per clause, by property name and category. `unit_name` is the first of the lease's unit names."""
+    def lines(self) -> DataFrame:
+        """One line per clause. `unit_name` is the first of the lease's unit names."""
         portfolio = self.portfolio
         first_units = leased_units(portfolio).groupBy("lease_id").agg(F.min("unit_name").alias("unit_name"))
         selected = leases_in(portfolio, self.scope).where(chosen("status", self.statuses))
         leases = with_tenant(selected, portfolio, "left").join(first_units, "lease_id")
-        clauses = portfolio.clauses.where((F.col("expiration_date") > self.start) & (F.col("expiration_date") < self.end))
-        lines = splittable_join(clauses, leases, ["lease_id"]).selectExpr(
+        expires = F.col("expiration_date")
+        clauses = portfolio.clauses.where((expires > self.start) & (expires < self.end))
+        return splittable_join(clauses, leases, ["lease_id"]).selectExpr(
             *PROPERTY_NAME, "clause_id", "lease_id", "lease_category", "notification_date", "expiration_date", "sent",
             "description", "property_manager_email", "tenant_name", "unit_name", "status AS lease_status",
         )
-        return sorted_by(lines, "property_name", "lease_category", "clause_id")
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", "lease_category", "clause_id"]
 
 
 @dataclass(frozen=True)
-class ExpiringInsurance(Report):
+class ExpiringInsurance(LineReport):
     """Policies that expire from `start` through `end`, or all policies with `ignore_end_date`.
 
     Their leases need a tenant and a property.
@@ -54,7 +57,7 @@ class ExpiringInsurance(Report):
     insurance_types: TextChoice = None
     ignore_end_date: bool = False
 
-    def detail(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         """One line per policy and lease-unit row."""
         portfolio = self.portfolio
         expires = F.col("policy.expiration_date").between(self.start, self.end) | F.lit(self.ignore_end_date)

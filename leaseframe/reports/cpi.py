@@ -11,7 +11,7 @@ from leaseframe.functions.entries import live_entries
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.functions.text import json_text, number, utc_day
 from leaseframe.operators.estate import PROPERTY_NAME, units_in, with_tenant
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 _AMOUNT = "decimal(10,2)"
@@ -19,7 +19,7 @@ _TERMS = ("next_adjustment_date", "index_1", "area_1", "floor_percent")
 
 
 @dataclass(frozen=True)
-class CpiAdjustments(Report):
+class CpiAdjustments(LineReport):
     """One row per charge, index term and entry of the charge's latest adjustment, however late that was made.
 
     Charges without terms or history are absent. `month_to_month` widens the report instead of narrowing it: leases
@@ -31,8 +31,8 @@ class CpiAdjustments(Report):
     items: TextChoice = None
     month_to_month: FlagChoice = (True,)
 
-    def detail(self) -> DataFrame:
-        """The report's lines. Values that the history's JSON lacks or garbles are null."""
+    def lines(self) -> DataFrame:
+        """Amounts, rate and index dates. Values that the history's JSON lacks or garbles are null."""
         leases = with_tenant(self.portfolio.leases.where(chosen("status", self.statuses)), self.portfolio)
         return (
             self._adjustments()

@@ -1,25 +1,25 @@
 """The deposit register: what was billed, paid and refunded on each invoiced deposit."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true, named, yes_no
+from leaseframe.functions.columns import ColumnOrName, is_true, named, yes_no
 from leaseframe.functions.numbers import cents, or_zero, sum_or_zero
 from leaseframe.functions.tenure import is_binding
 from leaseframe.functions.text import natural_key
 from leaseframe.operators.deposits import typed_invoices, unit_deposits
 from leaseframe.operators.estate import PROPERTY_NAME, leases_in, with_tenant
 from leaseframe.operators.joins import splittable_join
-from leaseframe.operators.ranking import sorted_by
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
+_TOTALS = ("original_amount", "amount_paid", "refunded", "balance")
+
 
 @dataclass(frozen=True)
-class DepositRegister(Report):
+class DepositRegister(LineReport):
     """One row per invoiced deposit that has a unit, a tenant of its own and a binding lease with a property.
 
     Money is looked up by invoice number, so deposits that share an invoice all show its figures.
@@ -51,16 +51,19 @@ class DepositRegister(Report):
             "invoice_number",
         )
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by property name and natural unit name."""
-        return sorted_by(self._balances, "property_name", natural_key("unit_name"), "deposit_id")
+    def lines(self) -> DataFrame:
+        """The `register` with each invoice's state and money."""
+        return self._balances
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", natural_key("unit_name"), "deposit_id"]
 
     def property_totals(self) -> DataFrame:
         """The footer of each property name."""
-        sums = (cents(sum_or_zero(name)).alias(name) for name in ("original_amount", "amount_paid", "refunded", "balance"))
+        sums = (cents(sum_or_zero(name)).alias(name) for name in _TOTALS)
         return self._balances.groupBy(*PROPERTY_NAME).agg(F.count("*").alias("deposits"), *sums)
 
-    @cached_property
+    @shared_rows
     def _balances(self) -> DataFrame:
         """An invoice's refunds are those of its first deposit, less whatever the ledger has reversed."""
         refunds = (

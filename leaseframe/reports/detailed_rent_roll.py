@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import ColumnOrName, named
 from leaseframe.functions.frequency import billed_with, detailed_annual
 from leaseframe.functions.numbers import ratio_or_zero, sum_or_zero
 from leaseframe.functions.text import natural_key
 from leaseframe.operators import charges, space
-from leaseframe.operators.estate import HOLDING, PROPERTY_NAME, holdings_in_term, with_tenant
+from leaseframe.operators.estate import HOLDING, PROPERTY_NAME, holdings_in_term, with_property, with_tenant
 from leaseframe.operators.joins import padded, splittable_join
-from leaseframe.operators.ranking import sorted_by
 from leaseframe.operators.schedule import BILLING_LINE
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 NO_TENANT = "Vacant"
@@ -31,7 +30,7 @@ _BILLED_COLUMNS = {
 
 
 @dataclass(frozen=True)
-class DetailedRentRoll(Report):
+class DetailedRentRoll(LineReport):
     """One row per active unit, lease in term, current charge, future step of that item and deposit invoice.
 
     Charges that agree in item, amount, frequency and date count once. Every invoiced deposit on a unit, of whatever
@@ -47,20 +46,11 @@ class DetailedRentRoll(Report):
     month_to_month: FlagChoice = None
     with_invoices: bool = True
 
-    def detail(self) -> DataFrame:
-        """The report's lines. `amount_fix` spreads an amount over the steps of a charge, so that it adds up again."""
-        lines = _lines(self._billing)
-        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
-            *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount"
-        )
-        stepped_lines = lines.join(padded(steps, BILLING_LINE, lines.select(*BILLING_LINE).distinct()), BILLING_LINE)
-        lease_rows = padded(stepped_lines, HOLDING, self._held, present=lines).join(
-            with_tenant(self._held, self.portfolio, "left"), HOLDING
-        )
-        units = self._units.withColumn("unit_order", natural_key("unit_name")).join(
-            padded(self._invoices(), ["unit_id"], self.portfolio.units), "unit_id"
-        )
-        rows = space.unit_rows(self.portfolio, units, lease_rows, self._held).select(
+    def lines(self) -> DataFrame:
+        """`amount_fix` spreads an amount over the steps of a charge, so that it adds up again."""
+        invoices = padded(self._invoices(), ["unit_id"], self.portfolio.units)
+        units = splittable_join(space.with_lease_count(self._units, self._held), invoices, ["unit_id"])
+        rows = space.unit_rows(self.portfolio, units, self._lease_rows()).select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "unit_order", "area", "available", "lease_id",
             "lease_name", "move_in", "lease_end", "item_id", "amount", "frequency", "effective_date", "next_date",
             "next_amount", "invoice_number",
@@ -71,15 +61,17 @@ class DetailedRentRoll(Report):
                 annual_amount=detailed_annual(),
             ),
         )
-        ordered = sorted_by(rows, "unit_order", "item_id", "next_date", "unit_id", "lease_id").drop("unit_order")
-        return ordered.withColumn("annual_psf", detailed_annual("amount_psf"))
+        return rows.withColumn("annual_psf", detailed_annual("amount_psf"))
+
+    def order(self) -> list[ColumnOrName]:
+        return ["unit_order", "item_id", "next_date", "unit_id", "lease_id"]
 
     def charge_totals(self) -> DataFrame:
         """The number of `detail` rows and their summed `amount_fix`, plain and annualized, per unit and lease name.
 
         Steps and invoices only repeat rows, so they enter as counts and the rows are never multiplied out.
         """
-        lines = _lines(self._billing).groupBy(*BILLING_LINE).agg(
+        lines = _merged(self._billing).groupBy(*BILLING_LINE).agg(
             *named(lines=F.count("*"), amount=F.sum("amount"), annual=F.sum(detailed_annual()))
         )
         steps = self._stepped_charges().groupBy(*BILLING_LINE).agg(*named(steps=F.sum("steps"), stepped=F.count("*")))
@@ -93,9 +85,9 @@ class DetailedRentRoll(Report):
             )
         )
         invoices = self._invoices().groupBy("unit_id").agg(F.count("*").alias("invoices"))
-        units = self._units.join(invoices, "unit_id", "left")
+        units = space.with_lease_count(self._units, self._held).join(invoices, "unit_id", "left")
         return (
-            space.unit_rows(self.portfolio, units, self._held.join(per_holding, HOLDING, "left"), self._held)
+            space.unit_rows(self.portfolio, units, self._held.join(per_holding, HOLDING, "left"))
             .groupBy("unit_id", "lease_name")
             .agg(
                 F.expr("sum(coalesce(lines, 1) * coalesce(invoices, 1)) AS detail_rows"),
@@ -109,7 +101,7 @@ class DetailedRentRoll(Report):
 
         A unit is occupied if one of its leases has a named tenant and vacant if one has none, so it can be both.
         """
-        billed = _lines(self._current_charges(items=None)).groupBy(*HOLDING).agg(
+        billed = _merged(self._current_charges(items=None)).groupBy(*HOLDING).agg(
             F.sum("amount").alias("billed_total"),
             *(F.sum(billed_with(frequency)).alias(name) for name, frequency in _BILLED_COLUMNS.items()),
         )
@@ -148,10 +140,12 @@ class DetailedRentRoll(Report):
 
     @cached_property
     def _units(self) -> DataFrame:
+        """A unit has many lines, so the key of its natural order is worked out here, once."""
         selected = (F.col("unit_status") == space.ACTIVE) & chosen("floor_plan", self.floor_plans)
-        return space.measured_units(self.portfolio, self.as_of, self.scope).where(selected)
+        units = space.measured_units(self.portfolio, self.as_of).where(selected)
+        return with_property(units, self.portfolio, self.scope).withColumn("unit_order", natural_key("unit_name"))
 
-    @cached_property
+    @shared_rows
     def _held(self) -> DataFrame:
         return holdings_in_term(self.portfolio, self.as_of, self.scope, self.statuses, self.month_to_month)
 
@@ -164,6 +158,17 @@ class DetailedRentRoll(Report):
     def _future_amounts(self) -> DataFrame:
         return charges.future_amounts(self.portfolio, self.as_of).distinct()
 
+    def _lease_rows(self) -> DataFrame:
+        """Each holding with its charges, and each of those with the steps of its item. Nulls stand in for none."""
+        billed = _merged(self._billing)
+        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
+            *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount"
+        )
+        items = self._billing.select(*BILLING_LINE).distinct()
+        stepped = billed.join(padded(steps, BILLING_LINE, items), BILLING_LINE)
+        tenancies = with_tenant(self._held, self.portfolio, "left")
+        return padded(stepped, HOLDING, self._held, present=self._billing).join(tenancies, HOLDING)
+
     def _current_charges(self, items: TextChoice) -> DataFrame:
         running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)
         in_term = running.join(self._held.select(*HOLDING), HOLDING)
@@ -179,5 +184,6 @@ class DetailedRentRoll(Report):
         return self.portfolio.deposits.where(invoiced).select("unit_id", "invoice_number")
 
 
-def _lines(current_charges: DataFrame) -> DataFrame:
+def _merged(current_charges: DataFrame) -> DataFrame:
+    """Charges of one lease and unit that agree in item, amount, frequency and date, as one line."""
     return current_charges.drop("charge_id").distinct()

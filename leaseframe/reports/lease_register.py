@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,13 @@ from leaseframe.functions.numbers import round_half_even
 from leaseframe.functions.tenure import is_binding
 from leaseframe.operators.estate import PROPERTY_NAME, units_in, with_tenant
 from leaseframe.operators.space import with_property_share
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
 
-_SHOWN = [*PROPERTY_NAME, "property_id", "unit_id", "unit_name", "city", "lease_id", "lease_name", "status", "tenant_name"]
+_SHOWN = (
+    *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "city", "lease_id", "lease_name", "status", "tenant_name",
+)
 
 
 def _register(portfolio: Portfolio, units: DataFrame, condition: Column) -> DataFrame:
@@ -30,14 +31,14 @@ def _percent_of_property() -> Column:
 
 
 @dataclass(frozen=True)
-class LeaseList(Report):
+class LeaseList(LineReport):
     """Every lease that was not canceled, with its units, tenant and dates. The property is the unit's."""
 
     SECTIONS = ("detail", "counts")
 
     statuses: TextChoice = None
 
-    def detail(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         """One line per lease-unit row."""
         rows = _register(self.portfolio, units_in(self.portfolio, self.scope), chosen("status", self.statuses))
         return rows.selectExpr(*_SHOWN, "lease_start", "lease_end", "base_area AS total_square_footage")
@@ -46,12 +47,12 @@ class LeaseList(Report):
         """Distinct names, not ids, per company and status. The row with a null status covers the whole company."""
         company, status = F.col("company_relation_id"), F.col("status")
         names = ("property_name", "tenant_name", "unit_name", "lease_name")
-        grouped = self.detail().groupingSets([[company, status], [company]], company, status)
+        grouped = self.lines().groupingSets([[company, status], [company]], company, status)
         return grouped.agg(*(F.count_distinct(name).alias(f"{name}s") for name in names))
 
 
 @dataclass(frozen=True)
-class LeaseExpirations(Report):
+class LeaseExpirations(LineReport):
     """Leased space that expires from `start` through `end`, as a share of its property's base area."""
 
     SECTIONS = ("detail", "schedule")
@@ -60,19 +61,21 @@ class LeaseExpirations(Report):
     end: date
     statuses: TextChoice = None
 
-    def detail(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         """One line per lease-unit row."""
-        return self._lines.withColumn("pct_of_property", _percent_of_property())
+        return self._expiring.withColumn("pct_of_property", _percent_of_property())
 
     def schedule(self) -> DataFrame:
         """Subtotals per property name and year. Of namesakes, the one with the smallest id supplies the divisor."""
-        totals = named(report_rows=F.count("*"), area=F.sum("area"), property_area=F.min_by("property_area", "property_id"))
-        subtotals = self._lines.groupBy(*PROPERTY_NAME, "end_year").agg(*totals)
+        subtotals = self._expiring.groupBy(*PROPERTY_NAME, "end_year").agg(
+            *named(report_rows=F.count("*"), area=F.sum("area"), property_area=F.min_by("property_area", "property_id"))
+        )
         return subtotals.withColumn("pct_of_property", _percent_of_property()).drop("property_area")
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        units = with_property_share(units_in(self.portfolio, self.scope).withColumnRenamed("base_area", "area"))
+    @shared_rows
+    def _expiring(self) -> DataFrame:
+        sized = self.portfolio.units.withColumnRenamed("base_area", "area")
+        units = with_property_share(sized, self.portfolio, self.scope)
         expiring = F.col("lease_end").between(self.start, self.end) & chosen("status", self.statuses)
         rows = _register(self.portfolio, units, expiring)
         return rows.selectExpr(*_SHOWN, "lease_end", "year(lease_end) AS end_year", "area", "property_area")

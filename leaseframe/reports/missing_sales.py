@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leaseframe.functions.dates import add_months, month_label, months_since
 from leaseframe.functions.entries import live_entries
 from leaseframe.operators.estate import PROPERTY_NAME, leased_units, with_own_property, with_tenant
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport
 from leaseframe.selection import TextChoice, chosen
 
 MONTHS_BACK = range(13)
@@ -23,7 +23,7 @@ UNDECIDED = "Not_end"
 
 
 @dataclass(frozen=True)
-class MissingSales(Report):
+class MissingSales(LineReport):
     """One row per lease and percentage-rent term. Month 0 is that of `as_of`; the oldest month starts a year before it.
 
     A lease without any sales in that year is absent unless `include_silent`. Sales count once for each lease-unit row
@@ -35,8 +35,8 @@ class MissingSales(Report):
     include_silent: bool = False
     count_sales_once: bool = False
 
-    def detail(self) -> DataFrame:
-        """The report's lines, with `sales_<n>`, `status_<n>` and `month_<n>_name` for each month."""
+    def lines(self) -> DataFrame:
+        """The term and the premises, with `sales_<n>`, `status_<n>` and `month_<n>_name` for each month."""
         portfolio = self.portfolio
         premises = leased_units(portfolio).groupBy("lease_id").agg(
             F.expr("count(*) AS unit_rows"),

@@ -2,21 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.area import TOTAL
-from leaseframe.functions.columns import is_true, named
+from leaseframe.functions.columns import ColumnOrName, is_true, named
 from leaseframe.functions.tenure import occupancy_label, runs_past, taken_on
 from leaseframe.functions.text import natural_key
-from leaseframe.operators.estate import PROPERTY_NAME, leases_in, with_tenant
+from leaseframe.operators.estate import PROPERTY_NAME, leases_in, with_property, with_tenant
 from leaseframe.operators.joins import splittable_join
-from leaseframe.operators.ranking import sorted_by
 from leaseframe.operators.space import ACTIVE, measured_units
 from leaseframe.operators.spans import repeated
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import Scope, TextChoice, chosen
 
 # Vacancies are measured in average months.
@@ -24,11 +22,13 @@ DAYS_PER_MONTH = 30.44
 DAYS_PER_YEAR = 12 * DAYS_PER_MONTH
 
 _COMPANY_UNIT = ["company_relation_id", "unit_id"]
-_SHOWN = [*PROPERTY_NAME, "property_id", "unit_id", "unit_name", "area", "lease_id", "lease_name", "status", "tenant_name"]
+_SHOWN = (
+    *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "area", "lease_id", "lease_name", "status", "tenant_name",
+)
 
 
 @dataclass(frozen=True)
-class _MoveReport(Report):
+class _MoveReport(LineReport):
     """A lease needs a tenant and a property. Its unit must be active and belong to the same company."""
 
     SECTIONS = ("detail", "counts")
@@ -45,7 +45,8 @@ class _MoveReport(Report):
 
     def _moves(self, condition: Column) -> DataFrame:
         """One row per lease-unit row of the leases that meet `condition`, with the unit's area at the range's end."""
-        units = measured_units(self.portfolio, self.end, self.scope, self.area_type).where(F.col("unit_status") == ACTIVE)
+        active = measured_units(self.portfolio, self.end, self.area_type).where(F.col("unit_status") == ACTIVE)
+        units = with_property(active, self.portfolio, self.scope)
         moving = self._lease_units(self.scope, condition & chosen("status", self.statuses))
         return moving.join(units.select(*_COMPANY_UNIT, "unit_name", "area"), _COMPANY_UNIT)
 
@@ -64,8 +65,8 @@ class MoveIns(_MoveReport):
     for each of them. Without any, the unit reads as vacant since `start`, even under an open-ended lease.
     """
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by company and by property, unit and tenant name."""
+    def lines(self) -> DataFrame:
+        """The move, the previous lease's end, the unit's status at `start`, and the vacancy in months and years."""
         held = is_true(F.expr("previous_end IS NOT NULL AND has_open_lease"))
         waited = F.datediff("move_in", F.coalesce("previous_end", F.lit(self.start)))
         days = F.when(held, 0).otherwise(F.greatest(waited, F.lit(0)))
@@ -75,14 +76,16 @@ class MoveIns(_MoveReport):
             vacancy_months=F.when(~on_the_day, F.round(days / DAYS_PER_MONTH).cast("int")),
             vacancy_years=(days / DAYS_PER_YEAR).cast("decimal(10,2)"),
         )
-        lines = repeated(self._arrivals, "lines").select(*_SHOWN, "move_in", "previous_end", *vacancy)
-        return sorted_by(lines, *PROPERTY_NAME, "unit_name", "tenant_name", "lease_id")
+        return repeated(self._arrivals, "lines").select(*_SHOWN, "move_in", "previous_end", *vacancy)
+
+    def order(self) -> list[ColumnOrName]:
+        return [*PROPERTY_NAME, "unit_name", "tenant_name", "lease_id"]
 
     def counts(self) -> DataFrame:
         """Per company: distinct lease names, and the lines that move in during the year of `start`."""
         return self._counts(self._arrivals, F.col("move_in"), F.col("lines"))
 
-    @cached_property
+    @shared_rows
     def _arrivals(self) -> DataFrame:
         in_force = self._lease_units(Scope(self.scope.company_id), runs_past(self.start, self.ignore_end_date))
         predecessors = (
@@ -109,18 +112,20 @@ class MoveOuts(_MoveReport):
     listed if one of them is before `end` and one is on or after `start`. They need not be the same date.
     """
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by company, property name, natural unit name and tenant name."""
-        lines = self._departures.select(
+    def lines(self) -> DataFrame:
+        """The exit dates and the reason."""
+        return self._departures.select(
             *_SHOWN, "actual_move_out", "intended_move_out", "lease_end", "reason_for_termination"
         )
-        return sorted_by(lines, *PROPERTY_NAME, natural_key("unit_name"), "tenant_name", "lease_id")
+
+    def order(self) -> list[ColumnOrName]:
+        return [*PROPERTY_NAME, natural_key("unit_name"), "tenant_name", "lease_id"]
 
     def counts(self) -> DataFrame:
         """Per company: distinct lease names, and the lines whose later move-out date is in the year of `start`."""
         return self._counts(self._departures, F.greatest("actual_move_out", "intended_move_out"), F.lit(1))
 
-    @cached_property
+    @shared_rows
     def _departures(self) -> DataFrame:
         exits = ["actual_move_out", "intended_move_out"] + ([] if self.ignore_end_date else ["lease_end"])
         return self._moves((F.least(*exits) < self.end) & (F.greatest(*exits) >= self.start))

@@ -7,21 +7,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import named, yes_no
+from leaseframe.functions.columns import ColumnOrName, named, yes_no
 from leaseframe.functions.numbers import round_half_even
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.functions.text import natural_key
 from leaseframe.operators import space
 from leaseframe.operators.charges import unconverted_psf, with_charges
 from leaseframe.operators.deposits import with_deposit_flags
-from leaseframe.operators.estate import PROPERTY_NAME, holdings_in_force, with_tenant
-from leaseframe.operators.ranking import sorted_by
-from leaseframe.reports.base import Report
+from leaseframe.operators.estate import PROPERTY_NAME, holdings_in_force, with_property, with_tenant
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 
 @dataclass(frozen=True)
-class OccupiedArea(Report):
+class OccupiedArea(LineReport):
     """One row per unit and lease in force on it, and one for each vacant unit, with unconverted charges.
 
     Unit classes and feed statuses are selected after area shares are worked out. A lease with both a refundable
@@ -37,21 +36,23 @@ class OccupiedArea(Report):
     unit_statuses: TextChoice = (space.ACTIVE,)
     dedupe_deposits: bool = False
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by property name and natural unit name."""
-        lines = self._rows(with_tenant(self._charged, self.portfolio, "left")).select(
+    def lines(self) -> DataFrame:
+        """Tenant, dates, area shares, deposit flags and charges of each unit and lease."""
+        return self._rows(with_tenant(self._charged, self.portfolio, "left")).select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "unit_class", "lease_id", "lease_name",
             "tenant_name", "lease_created_at", "lease_start", "lease_end", "area", "allocated_area", "occupied_area",
             "vacant_area", "pct_of_property", "allocated_pct", "occupied_pct", "vacant_pct", "has_deposit",
             "refundable", "rent", "other",
             *named(occupancy=occupancy_label(shown_as_occupied()), **unconverted_psf()),
         )
-        return sorted_by(lines, "property_name", natural_key("unit_name"), "unit_id", "lease_id")
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", natural_key("unit_name"), "unit_id", "lease_id"]
 
     def summary(self) -> DataFrame:
         """Totals per property, unit name and class. Here only current leases occupy area."""
         return (
-            space.unit_totals(self._shown(self._units), self._charged, "rent", "other")
+            space.unit_totals(self._units, self._charged, "rent", "other")
             .groupBy("property_id", "unit_name", "unit_class")
             .agg(
                 F.count("*").alias("units"),
@@ -79,25 +80,29 @@ class OccupiedArea(Report):
         """Each company's units, area and occupancy per unit class, and over all classes where `is_total` is true."""
         company, unit_class = F.col("company_relation_id"), F.col("unit_class")
         return (
-            space.unit_totals(self._shown(self._units), self._held)
+            space.unit_totals(self._units, self._held)
             .groupingSets([[company, unit_class], [company]], company, unit_class)
             .agg((F.grouping(unit_class) == 1).alias("is_total"), *space.occupancy_figures())
         )
 
     def key_figures(self) -> DataFrame:
         """Each company's units, area and occupancy."""
-        units = space.unit_totals(self._shown(self._units), self._held)
+        units = space.unit_totals(self._units, self._held)
         return units.groupBy("company_relation_id").agg(*space.occupancy_figures())
 
     @cached_property
-    def _units(self) -> DataFrame:
-        return space.measured_units(self.portfolio, self.as_of, self.scope)
+    def _measured(self) -> DataFrame:
+        return space.measured_units(self.portfolio, self.as_of)
 
     @cached_property
+    def _units(self) -> DataFrame:
+        return self._shown(with_property(self._measured, self.portfolio, self.scope))
+
+    @shared_rows
     def _held(self) -> DataFrame:
         return holdings_in_force(self.portfolio, self.as_of, self.month_to_month, self.ignore_end_date)
 
-    @cached_property
+    @shared_rows
     def _charged(self) -> DataFrame:
         kinds = F.lit(1) if self.dedupe_deposits else F.expr("if(refundable_deposits BETWEEN 1 AND deposits - 1, 2, 1)")
         flagged = with_deposit_flags(self._held, self.portfolio)
@@ -114,10 +119,10 @@ class OccupiedArea(Report):
         return space.having_feed_status(of_class, self.portfolio, self.unit_statuses)
 
     def _rows(self, lease_rows: DataFrame) -> DataFrame:
-        units = self._shown(space.allocated_units(self._units, self._held))
+        shown = self._shown(space.with_property_share(self._measured, self.portfolio, self.scope))
         occupied = shown_as_occupied()
         share = F.expr("if(property_area IS NULL, 0, allocated_pct)")
-        return space.unit_rows(self.portfolio, units, lease_rows, self._held).withColumns(
+        return space.unit_rows(self.portfolio, space.with_allocation(shown, self._held), lease_rows).withColumns(
             {
                 "occupied_area": F.when(occupied, F.col("allocated_area")),
                 "vacant_area": F.when(~occupied, F.col("allocated_area")),

@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true, named, yes_no
+from leaseframe.functions.columns import ColumnOrName, as_column, named, yes_no
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.operators.estate import leased_units, leases_in, units_in, with_own_property, with_tenant
@@ -16,6 +16,7 @@ from leaseframe.sources.portfolio import Portfolio
 
 LEASE_STATUSES = ("current", "canceled", "terminated", "future")
 UNKNOWN_STATUS_LABEL = "null"
+_PER_PROPERTY = ["property_id"]
 
 # How the reports spell the month-to-month flag in their filters.
 _FLAG_SPELLINGS = {
@@ -39,8 +40,8 @@ def _options(rows: DataFrame, *columns: str, descending: bool = False) -> DataFr
     return rows.select(*columns).distinct().orderBy(*map(order, columns))
 
 
-def _entry(list_name: str, value: Column, included: Column | None = None) -> Column:
-    entry = F.struct(*named(list_name=F.lit(list_name), list_value=value))
+def _entry(list_name: str, value: ColumnOrName, included: Column | None = None) -> Column:
+    entry = F.struct(*named(list_name=F.lit(list_name), list_value=as_column(value)))
     return entry if included is None else F.when(included, entry)
 
 
@@ -80,7 +81,8 @@ class PickLists:
     def property_areas(self) -> DataFrame:
         """The names of the active properties on offer that have units, with the largest base area of that name."""
         sized = self._on_offer.where(_is_active()).join(self._base_areas(), "property_id")
-        return _options(sized.groupBy("property_name").agg(F.max("area").alias("total_area")), "property_name", "total_area")
+        largest = sized.groupBy("property_name").agg(F.max("area").alias("total_area"))
+        return _options(largest, "property_name", "total_area")
 
     def lease_statuses(self, with_end_only: bool = False, labels: bool = False) -> DataFrame:
         """The statuses of leases on units in scope: optionally only of those with an end date, or capitalized."""
@@ -89,7 +91,8 @@ class PickLists:
 
     def month_to_month(self, spelling: str = "True/False") -> DataFrame:
         """The flags of leases on units in scope, spelled `True/False`, `YES/NO`, `true/false` or as `boolean`."""
-        return _options(self._tenancies.withColumn("month_to_month", F.expr(_FLAG_SPELLINGS[spelling])), "month_to_month")
+        spelled = self._tenancies.withColumn("month_to_month", F.expr(_FLAG_SPELLINGS[spelling]))
+        return _options(spelled, "month_to_month")
 
     def lease_names(self) -> DataFrame:
         """The names of the leases whose own property is in scope."""
@@ -125,13 +128,12 @@ class PickLists:
 
     def property_lists(self) -> DataFrame:
         """Per company and entity: `property`, `property_type` and `active_property`, the last with its base area."""
-        name, active = F.col("property_name"), _is_active()
         entries = _listed(
             self._on_offer.join(self._base_areas(), "property_id", "left"),
             ["company_relation_id", "entity_id", "area"],
-            _entry("property", name),
-            _entry("active_property", name, active),
-            _entry("property_type", F.col("property_type"), active),
+            _entry("property", "property_name"),
+            _entry("active_property", "property_name", _is_active()),
+            _entry("property_type", "property_type", _is_active()),
         )
         return entries.groupBy("company_relation_id", "entity_id", "list_name", "list_value").agg(
             F.expr("max(area) FILTER (WHERE list_name = 'active_property') AS total_area")
@@ -139,35 +141,33 @@ class PickLists:
 
     def lease_lists(self) -> DataFrame:
         """Per property: three lists of statuses, the month-to-month flags and three lists of lease names."""
-        keys, name, status = ["property_id"], F.col("lease_name"), F.col("status")
         return _merged(
             _listed(
                 self._tenancies,
-                keys,
-                _entry("status", status),
-                _entry("status_with_end", status, F.col("lease_end").isNotNull()),
+                _PER_PROPERTY,
+                _entry("status", "status"),
+                _entry("status_with_end", "status", F.col("lease_end").isNotNull()),
                 _entry("status_label", _status_label()),
                 _entry("month_to_month", F.expr(_FLAG_SPELLINGS["True/False"])),
             ),
-            _listed(self._own_leases(), keys, _entry("name", name)),
-            _listed(self._leases_with(self.portfolio.charges), keys, _entry("name_with_charge", name)),
-            _listed(self._leases_with(self.portfolio.deposits), keys, _entry("name_with_deposit", name)),
+            _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name")),
+            _listed(self._leases_with(self.portfolio.charges), _PER_PROPERTY, _entry("name_with_charge", "lease_name")),
+            _listed(self._leases_with(self.portfolio.deposits), _PER_PROPERTY, _entry("name_with_deposit", "lease_name")),
         )
 
     def unit_and_item_lists(self, as_of: date) -> DataFrame:
         """Per property: `floor_plan`, `unit_class`, `area_type` and `item`."""
-        keys = ["property_id"]
         return _merged(
-            _listed(self._units, keys, _entry("floor_plan", F.col("floor_plan")), _entry("unit_class", F.col("unit_class"))),
-            _listed(self._measured_units(), keys, _entry("area_type", F.col("area_type"))),
-            _listed(self._running_charges(as_of), keys, _entry("item", F.col("item_id"))),
+            _listed(self._units, _PER_PROPERTY, _entry("floor_plan", "floor_plan"), _entry("unit_class", "unit_class")),
+            _listed(self._measured_units(), _PER_PROPERTY, _entry("area_type", "area_type")),
+            _listed(self._running_charges(as_of), _PER_PROPERTY, _entry("item", "item_id")),
         )
 
     def deposit_and_insurance_lists(self, start: date, end: date) -> DataFrame:
         """Per property: `deposit_type` with its refundability, and `insurance_type`."""
         return _merged(
-            _listed(self._expiring_policies(start, end), ["property_id"], _entry("insurance_type", F.col("insurance_type"))),
-            _listed(self._own_deposits(), ["property_id", "refundable"], _entry("deposit_type", F.col("deposit_type"))),
+            _listed(self._expiring_policies(start, end), _PER_PROPERTY, _entry("insurance_type", "insurance_type")),
+            _listed(self._own_deposits(), [*_PER_PROPERTY, "refundable"], _entry("deposit_type", "deposit_type")),
         )
 
     @cached_property
@@ -200,7 +200,7 @@ class PickLists:
         return self._units.withColumn("area_type", F.explode_outer(F.array_distinct(types)))
 
     def _own_deposits(self) -> DataFrame:
-        deposits = self.portfolio.deposits.withColumn("refundable", yes_no(is_true("refundable")))
+        deposits = self.portfolio.deposits.withColumn("refundable", yes_no("refundable"))
         located = deposits.join(leases_in(self.portfolio, self.scope), "lease_id")
         return located.where("deposit_company_id = company_relation_id")
 

@@ -6,16 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true
+from leaseframe.functions.columns import ColumnOrName, is_true
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.functions.text import natural_key
-from leaseframe.operators import space
+from leaseframe.operators import estate, space
 from leaseframe.operators.charges import future_rent_steps, step_counts, unconverted_psf, with_charges
 from leaseframe.operators.deposits import with_deposit_flags
-from leaseframe.operators.estate import HOLDING, PROPERTY_NAME, holdings_in_force, leases_of_named_properties, with_tenant
+from leaseframe.operators.estate import HOLDING, PROPERTY_NAME
 from leaseframe.operators.joins import matching, padded, splittable_join
-from leaseframe.operators.ranking import sorted_by
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 # A lease's figures repeat on each of its steps. These columns divide them by `step_count`, so that they can be summed.
@@ -30,7 +29,7 @@ _SPREAD_OVER_STEPS = {
 
 
 @dataclass(frozen=True)
-class RentIncreases(Report):
+class RentIncreases(LineReport):
     """One row per unit, lease in force and future base-rent step. Leases need a property of their own.
 
     Amounts are not converted by frequency. `step_count` is the largest number of steps that any lease in force has
@@ -42,30 +41,21 @@ class RentIncreases(Report):
     month_to_month: FlagChoice = None
     ignore_end_date: bool = False
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by property name, natural unit name and step date."""
+    def lines(self) -> DataFrame:
+        """Tenant, dates, area and current charges of each unit and lease, with one step."""
         portfolio = self.portfolio
-        leases = leases_of_named_properties(portfolio, self.scope)
-        held = holdings_in_force(portfolio, self.as_of, self.month_to_month, self.ignore_end_date, leases)
+        leases = estate.leases_of_named_properties(portfolio, self.scope)
+        held = estate.holdings_in_force(portfolio, self.as_of, self.month_to_month, self.ignore_end_date, leases)
         steps = future_rent_steps(portfolio, self.as_of, self.scope)
-        most_steps = matching(step_counts(steps), held, ["lease_id"]).groupBy("unit_id").agg(F.max("steps").alias("steps"))
-
-        selected = space.measured_units(portfolio, self.as_of, self.scope).where(chosen("floor_plan", self.floor_plans))
-        units = space.allocated_units(selected, held).join(most_steps, "unit_id", "left")
-        described = with_deposit_flags(with_tenant(held, portfolio, "left"), portfolio)
-        charged = with_charges(described, portfolio, self.as_of, self.scope)
-        lease_rows = splittable_join(padded(steps, HOLDING, held), charged, HOLDING)
-
-        lines = (
-            space.unit_rows(portfolio, units, lease_rows, held)
+        derived = {
+            "occupancy": occupancy_label(shown_as_occupied()),
+            "step_count": F.expr("if(step_date IS NULL, 1, most_steps)"),
+            **unconverted_psf(),
+        }
+        return (
+            space.unit_rows(portfolio, self._units(held, steps), self._lease_rows(held, steps))
             .where(chosen(is_true("month_to_month"), self.month_to_month))
-            .withColumns(
-                {
-                    "occupancy": occupancy_label(shown_as_occupied()),
-                    "step_count": F.expr("if(step_date IS NULL, 1, steps)"),
-                    **unconverted_psf(),
-                }
-            )
+            .withColumns(derived)
             .selectExpr(
                 *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "lease_id", "lease_name", "tenant_name",
                 "occupancy", "lease_start", "lease_end", "area", "leases", "pct_of_property", "has_deposit",
@@ -73,4 +63,17 @@ class RentIncreases(Report):
                 *(f"{whole} / step_count AS {part}" for part, whole in _SPREAD_OVER_STEPS.items()),
             )
         )
-        return sorted_by(lines, "property_name", natural_key("unit_name"), "step_date", "unit_id", "lease_id")
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", natural_key("unit_name"), "step_date", "unit_id", "lease_id"]
+
+    def _units(self, held: DataFrame, steps: DataFrame) -> DataFrame:
+        selected = space.measured_units(self.portfolio, self.as_of).where(chosen("floor_plan", self.floor_plans))
+        allocated = space.with_allocation(space.with_property_share(selected, self.portfolio, self.scope), held)
+        counts = matching(step_counts(steps), held, ["lease_id"])
+        return allocated.join(counts.groupBy("unit_id").agg(F.max("steps").alias("most_steps")), "unit_id", "left")
+
+    def _lease_rows(self, held: DataFrame, steps: DataFrame) -> DataFrame:
+        described = with_deposit_flags(estate.with_tenant(held, self.portfolio, "left"), self.portfolio)
+        charged = with_charges(described, self.portfolio, self.as_of, self.scope)
+        return splittable_join(padded(steps, HOLDING, held), charged, HOLDING)

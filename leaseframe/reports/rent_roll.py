@@ -7,29 +7,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import ColumnOrName, named
 from leaseframe.functions.numbers import ratio_or_zero
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.operators import space
 from leaseframe.operators.charges import BILLED_AMOUNTS, CONVERTED_AMOUNTS, with_charges
 from leaseframe.operators.deposits import with_deposit_flags, with_deposit_held
-from leaseframe.operators.estate import PROPERTY_NAME, holdings_in_force, with_tenant
-from leaseframe.operators.ranking import sorted_by
-from leaseframe.reports.base import Report
+from leaseframe.operators.estate import PROPERTY_NAME, holdings_in_force, with_property, with_tenant
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 _SUMMARY_AMOUNTS = ("monthly_rent", "monthly_other", *BILLED_AMOUNTS)
 
 
 @dataclass(frozen=True)
-class RentRoll(Report):
+class RentRoll(LineReport):
     """One row per unit and lease in force on it, and one for each vacant unit.
 
     Floor plans are selected before area shares are worked out, and statuses of the unit feed after. A unit whose
     leases are all deselected shows as vacant.
     """
 
-    SECTIONS = ("detail", "summary", "property_totals", "key_figures")
+    SECTIONS = ("detail", "summary", "property_totals", "key_figures", "unit_rents")
 
     as_of: date
     floor_plans: TextChoice = None
@@ -37,27 +36,17 @@ class RentRoll(Report):
     ignore_end_date: bool = False
     unit_statuses: TextChoice = (space.ACTIVE,)
 
-    def tenancies(self) -> DataFrame:
-        """Each selected unit and lease in force on it, with the columns of both and their charges."""
-        return self._charged.join(self._units, "unit_id")
-
-    def rows(self) -> DataFrame:
-        """`tenancies` plus the vacant units, whose lease and money columns are null."""
-        return space.unit_rows(self.portfolio, self._units, self._charged, self._held)
-
-    def rows_with_shares(self) -> DataFrame:
-        """`rows` with each unit's percentage of its property's selected area."""
-        return space.unit_rows(self.portfolio, space.with_property_share(self._units), self._charged, self._held)
-
-    def detail(self) -> DataFrame:
-        """The report's lines, by property and unit name."""
-        rows = with_deposit_held(self._shown_rows(with_deposit_flags(self._charged, self.portfolio)), self.portfolio, self.scope)
-        lines = rows.select(
+    def lines(self) -> DataFrame:
+        """Tenant, dates, area shares, charges and deposits of each unit and lease."""
+        rows = self._shown_rows(with_deposit_flags(self._charged, self.portfolio))
+        return with_deposit_held(rows, self.portfolio, self.scope).select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "floor_plan", "lease_id", "tenant_name", "occupancy",
             "lease_created_at", "lease_start", "lease_end", "area", "allocated_area", "pct_of_property",
             "allocated_pct", *CONVERTED_AMOUNTS, "rent_psf", "other_psf", "has_deposit", "refundable", "deposit_held",
         )
-        return sorted_by(lines, "property_name", "unit_name", "unit_id", "lease_id")
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", "unit_name", "unit_id", "lease_id"]
 
     def summary(self) -> DataFrame:
         """Totals per property, unit name and floor plan. Here only current leases occupy area."""
@@ -91,25 +80,50 @@ class RentRoll(Report):
             .withColumnRenamed("current_area", "occupied_area")
         )
 
+    def unit_rents(self) -> DataFrame:
+        """The plain roll, which needs neither feed: area, annual charges and share of the property's selected area."""
+        return self._rows_of(self._units_with_shares).select(
+            "company_relation_id", "property_id", "unit_id", "lease_id", "area", "annual_rent", "annual_other",
+            "pct_of_property",
+        )
+
+    def tenancies(self) -> DataFrame:
+        """Each selected unit and lease in force on it, with the columns of both and their charges."""
+        return self._charged.join(self._units, "unit_id")
+
+    def tenancies_and_vacancies(self) -> DataFrame:
+        """`tenancies` plus the vacant units, whose lease and money columns are null."""
+        return self._rows_of(self._units)
+
+    @cached_property
+    def _measured(self) -> DataFrame:
+        return space.measured_units(self.portfolio, self.as_of).where(chosen("floor_plan", self.floor_plans))
+
     @cached_property
     def _units(self) -> DataFrame:
-        return space.measured_units(self.portfolio, self.as_of, self.scope).where(chosen("floor_plan", self.floor_plans))
+        return with_property(self._measured, self.portfolio, self.scope)
 
     @cached_property
+    def _units_with_shares(self) -> DataFrame:
+        return space.with_property_share(self._measured, self.portfolio, self.scope)
+
+    @shared_rows
     def _held(self) -> DataFrame:
         return holdings_in_force(self.portfolio, self.as_of, self.month_to_month, self.ignore_end_date)
 
-    @cached_property
+    @shared_rows
     def _charged(self) -> DataFrame:
         return with_charges(self._held, self.portfolio, self.as_of, self.scope)
 
+    def _rows_of(self, units: DataFrame) -> DataFrame:
+        return space.unit_rows(self.portfolio, space.with_lease_count(units, self._held), self._charged)
+
     def _shown(self, units: DataFrame) -> DataFrame:
         return space.having_feed_status(units, self.portfolio, self.unit_statuses)
 
     def _shown_rows(self, lease_rows: DataFrame) -> DataFrame:
-        units = self._shown(space.allocated_units(self._units, self._held))
-        rows = space.unit_rows(self.portfolio, units, with_tenant(lease_rows, self.portfolio, "left"), self._held)
-        return rows.withColumns(
+        units = space.with_allocation(self._shown(self._units_with_shares), self._held)
+        return space.unit_rows(self.portfolio, units, with_tenant(lease_rows, self.portfolio, "left")).withColumns(
             {
                 "occupancy": occupancy_label(shown_as_occupied()),
                 "rent_psf": ratio_or_zero("annual_rent", "area"),

@@ -8,25 +8,20 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.functions.columns import ColumnOrName, numbered
 from leaseframe.functions.dates import add_months, month_label
 from leaseframe.operators.estate import PROPERTY_NAME, with_tenant
-from leaseframe.operators.ranking import sorted_by
 from leaseframe.operators.schedule import Projection
 from leaseframe.operators.spans import period_totals
-from leaseframe.reports.base import Report
+from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice
 
 # Names act as keys: leases that agree in all of these share a row.
 LEASE_NAME = [*PROPERTY_NAME, "lease_name", "lease_start", "lease_end", "tenant_name"]
 
 
-def numbered(prefix: str, count: int) -> list[str]:
-    """Column names like `month_1`, `month_2`."""
-    return [f"{prefix}_{number}" for number in range(1, count + 1)]
-
-
 @dataclass(frozen=True)
-class _RevenueReport(Report):
+class _RevenueReport(LineReport):
     """Revenue from `start` through `end` of leases that have a tenant. Periods without any hold 0."""
 
     start: date
@@ -41,13 +36,16 @@ class _RevenueReport(Report):
         choices = (self.scope, self.items, self.statuses, self.month_to_month, self.ignore_end_date)
         return Projection(self.portfolio, self.start, self.end, *choices)
 
-    def _pivoted(self, keys: list[str], periods: Mapping[str, range]) -> DataFrame:
+    def _pivoted(self, periods: Mapping[str, range], *keys: str) -> DataFrame:
+        """One column per period. Each lease is summed by its ids first, so the joins for the names move few rows."""
         return (
             self._projection.revenue_runs()
+            .groupBy("property_id", "lease_id", *keys)
+            .agg(*period_totals("revenue", periods))
             .join(with_tenant(self.portfolio.leases, self.portfolio), "lease_id")
             .join(self.portfolio.properties, "property_id")
-            .groupBy(*keys)
-            .agg(*period_totals("revenue", periods))
+            .groupBy(*LEASE_NAME, *keys)
+            .agg(*(F.sum(name).alias(name) for name in periods))
         )
 
     def _years(self, count: int) -> dict[str, range]:
@@ -61,14 +59,16 @@ class _RevenueReport(Report):
 class ProjectedRevenue(_RevenueReport):
     """Revenue per lease and item for the twelve months and the three calendar years from `start`."""
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by item, lease name and lease end. The `_name` columns label the periods."""
+    def lines(self) -> DataFrame:
+        """The `_name` columns label the periods."""
         months = dict(zip(numbered("month", 12), self._projection.spine.months(self.start, 12)))
-        lines = self._pivoted([*LEASE_NAME, "item_id"], months | self._years(3))
         labels = {
             f"{name}_name": month_label(add_months(self.start, offset), "MMM, yy") for offset, name in enumerate(months)
         }
-        return sorted_by(lines, "item_id", "lease_name", "lease_end").withColumns(labels | self._year_labels(3))
+        return self._pivoted(months | self._years(3), "item_id").withColumns(labels | self._year_labels(3))
+
+    def order(self) -> list[ColumnOrName]:
+        return ["item_id", "lease_name", "lease_end"]
 
 
 @dataclass(frozen=True)
@@ -77,19 +77,22 @@ class FiveYearRevenue(_RevenueReport):
 
     SECTIONS = ("detail", "property_totals")
 
-    def detail(self) -> DataFrame:
-        """The report's lines, by property name, lease name and lease end. The `_name` columns label the periods."""
+    def lines(self) -> DataFrame:
+        """The `_name` columns label the periods."""
         labels = {"first_month_name": month_label(self.start, "MMM, yyyy")} | self._year_labels(5)
-        return sorted_by(self._lines, "property_name", "lease_name", "lease_end").withColumns(labels)
+        return self._revenue.withColumns(labels)
+
+    def order(self) -> list[ColumnOrName]:
+        return ["property_name", "lease_name", "lease_end"]
 
     def property_totals(self) -> DataFrame:
         """The footer of each property name."""
         sums = (F.sum(name).alias(name) for name in ("first_month", *numbered("year", 5), "five_year_total"))
-        return self._lines.groupBy(*PROPERTY_NAME).agg(F.count("*").alias("report_rows"), *sums)
+        return self._revenue.groupBy(*PROPERTY_NAME).agg(F.count("*").alias("report_rows"), *sums)
 
-    @cached_property
-    def _lines(self) -> DataFrame:
+    @shared_rows
+    def _revenue(self) -> DataFrame:
         [first_month] = self._projection.spine.months(self.start, 1)
         years = self._years(5)
-        lines = self._pivoted(LEASE_NAME, {"first_month": first_month} | years)
-        return lines.withColumn("five_year_total", F.expr(" + ".join(years)))
+        pivoted = self._pivoted({"first_month": first_month} | years)
+        return pivoted.withColumn("five_year_total", F.expr(" + ".join(years)))

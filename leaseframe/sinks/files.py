@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from leaseframe.folders import Folder
+from leaseframe.functions.columns import ColumnOrName
+from leaseframe.operators.ranking import sorted_by
 
 # CSV as spreadsheets and accounting systems read it: a header, doubled quotes, and text kept exactly as it is.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -13,14 +15,23 @@ _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": "true"}}
 
 
-def write_rows(rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()) -> None:
+def write_rows(
+    rows: DataFrame,
+    folder: Folder,
+    file_format: str = "parquet",
+    split_by: Sequence[str] = (),
+    order: Sequence[ColumnOrName] = (),
+) -> None:
     """Write `rows` into a folder that must not exist yet. It appears only once it is complete.
 
-    `split_by` gives each value of those columns a subfolder. Rows are rebalanced first, so that a small value gets one
-    file and a large one is written by many tasks.
+    `split_by` gives each value of those columns a subfolder, whose rows follow `order`. Rows are sorted into ranges
+    or else rebalanced first, so that a small value gets few files and a large one is written by many tasks.
     """
-    arranged = rows.hint("rebalance", *split_by) if split_by else rows
-    writer = arranged.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).partitionBy(*split_by)
+    if order:
+        rows = sorted_by(rows, *order, within=split_by)
+    elif split_by:
+        rows = rows.hint("rebalance", *split_by)
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).partitionBy(*split_by)
     with folder.publishing() as path:
         writer.save(path)
 

@@ -10,7 +10,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+from leaseframe.functions.columns import flat_columns
 
 TableReader = Callable[[str], DataFrame]
 
@@ -142,8 +143,7 @@ def publish_views(read: TableReader) -> None:
     """Register every view in the session for SQL users, as a flat table. Earlier registrations are replaced."""
     for name in VIEWS:
         view = staging_view(read, name)
-        nested = [column.name for column in view.schema if isinstance(column.dataType, ArrayType | StructType)]
-        view.drop(*nested).createOrReplaceTempView(name)
+        view.select(*flat_columns(view)).createOrReplaceTempView(name)
 
 
 def staging_counts(read: TableReader) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the streaming jobs share: a file source, a checkpoint and a stored table that follows the stream."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ class TableStream(ABC):
     def __init__(self, spark: SparkSession, export: str, output: str, files_per_batch: int | None = None):
         self.spark = spark
         self.export = export
-        self._output = Folder(spark, output)
+        self.output = Folder(spark, output)
         self._files_per_batch = files_per_batch
-        self.table = KeyedTable(self._output / "table", self.SCHEMA, self.KEYS)
+        self.table = KeyedTable(self.output / "table", self.SCHEMA, self.KEYS)
 
     @abstractmethod
     def updates(self, arriving: Portfolio) -> DataFrame:
@@ -40,10 +41,10 @@ class TableStream(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every `interval`, such as "5 minutes", or without one until the files that are there now are done."""
-        checkpoint = self._output / "checkpoint"
+        checkpoint = self.output / "checkpoint"
         if self.table.versions() and not checkpoint.exists():
             raise FileNotFoundError(f"{self.table.folder.path} cannot be continued without {checkpoint.path}")
-        arriving = Portfolio(lambda table: stream_table(self.spark, self.export, table, files_per_batch=self._files_per_batch))
+        arriving = Portfolio(partial(stream_table, self.spark, self.export, files_per_batch=self._files_per_batch))
         writer = self.updates(arriving).writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.foreachBatch(self._apply).start()

@@ -21,6 +21,7 @@ class LatestAmountStream(TableStream):
 
     def __init__(self, spark: SparkSession, export: str, output: str, as_of: date, files_per_batch: int | None = None):
         super().__init__(spark, export, output, files_per_batch)
+        self.output.reserve_for(as_of)
         self.as_of = as_of
 
     def updates(self, arriving: Portfolio) -> DataFrame:

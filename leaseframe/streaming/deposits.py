@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.numbers import cents
+from leaseframe.functions.numbers import cents, sum_or_zero
 from leaseframe.sources.portfolio import Portfolio
 from leaseframe.streaming.base import TableStream
 
@@ -43,20 +43,26 @@ class DepositCollectionsStream(TableStream):
         )
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The new invoices added to the stored totals of their properties."""
-        leases = Portfolio.from_export(batch.sparkSession, self.export).leases
-        added = batch.join(leases, "lease_id", "left").selectExpr(
-            "lease_property_id AS property_id",
+        """The new invoices added to the stored totals of their properties.
+
+        A stream runs without adaptive execution, so invoices are summed per lease before they meet the leases.
+        """
+        invoices = batch.selectExpr(
+            "lease_id",
             "1L AS invoices",
             "bigint(is_reversed IS TRUE) AS reversed_invoices",
             *(f"CAST(if(is_reversed, 0, {amount}) AS {_RUNNING_TOTAL}) AS {name}" for name, amount in _TOTALS.items()),
-            "is_new",
         )
-        summed = ("invoices", "reversed_invoices", *_TOTALS)
+        sums = [sum_or_zero(name).alias(name) for name in ("invoices", "reversed_invoices", *_TOTALS)]
+        leases = Portfolio.from_export(batch.sparkSession, self.export).leases
         return (
-            added.unionByName(self.table.read(batch_id - 1), allowMissingColumns=True)
+            invoices.groupBy("lease_id")
+            .agg(*sums)
+            .join(leases.selectExpr("lease_id", "lease_property_id AS property_id"), "lease_id", "left")
+            .withColumn("is_new", F.lit(True))
+            .unionByName(self.table.read(batch_id - 1), allowMissingColumns=True)
             .groupBy("property_id")
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in summed), F.bool_or("is_new").alias("changed"))
+            .agg(*sums, F.bool_or("is_new").alias("changed"))
             .where("changed")
         )
 
