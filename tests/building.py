@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,12 @@ def arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares the start of Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def amount(value: float | None, since: str | None = None, frequency: str | None = "Monthly", **columns) -> dict:
     """An amount row for `Export.charge`."""
     return {"amount": value, "effective_date": day(since) if since else LONG_AGO, "frequency": frequency, **columns}

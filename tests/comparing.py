@@ -36,6 +36,19 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in frame.select(*columns).collect()]
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """Some columns, as in `values`, under a key that must be unique."""
+    rows = values(frame, key, *columns)
+    keyed = {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats in {rows}"
+    return keyed
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Both have the same columns and rows, in any order. Floats may differ by the noise of summing."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -23,8 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Small queries end before the JVM's optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,23 +1,30 @@
-"""Every standard query that has a statement returns exactly what the statement does."""
+"""Every standard query that has a statement returns exactly what the statement does, by a plan that scales."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from leaseframe import queries
+from leaseframe import Portfolio, queries, reports
+from leaseframe.analytics.audits import integrity_findings
+from leaseframe.plans.calendar import STANDARD
 from leaseframe.queries.statements import stated_queries
-from tests.comparing import assert_same_rows, rows_of, stated_rows
+from tests.comparing import assert_same_rows, plan_of, rows_of, stated_rows
 
 EXPORTS = ("sample_export", "odd_export")
 
+# Joins without keys, rows that pass through Python, and sorts of everything in one task.
+_UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected tests' queries, run a few at a time, because one small query keeps only one core busy."""
+    """The selected tests' rows and plans. Queries run a few at a time, as a small one keeps only one core busy."""
 
-    def run(query: Callable, export: str) -> list[dict]:
-        return rows_of(query(spark, export))
+    def run(query: Callable, export: str) -> tuple[list[dict], str]:
+        result = query(spark, export)
+        return rows_of(result), plan_of(result)
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -33,4 +40,16 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 def test_query_returns_what_its_statement_does(request, results, name, source):
     expected = stated_rows(request.getfixturevalue(source), name)
     assert expected, "the export gives this query nothing to return"
-    assert_same_rows(results[name, source].result(), expected)
+    rows, plan = results[name, source].result()
+    assert_same_rows(rows, expected)
+    assert not _UNSCALABLE.search(plan)
+
+
+def test_results_that_are_written_before_they_are_returned_scale_too(spark, odd_export):
+    portfolio = Portfolio.from_export(spark, odd_export)
+    written = [
+        reports.ExtendedLeaseAbstract(portfolio, STANDARD.as_of).documents(),
+        reports.AnnualBudget(portfolio, STANDARD.as_of).lines(),
+        integrity_findings(portfolio),
+    ]
+    assert not any(_UNSCALABLE.search(plan_of(rows)) for rows in written)
