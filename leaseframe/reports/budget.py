@@ -137,10 +137,11 @@ class AnnualBudget(LineReport):
         pieces = with_billed_days(resolve_overlaps(candidates, ["lease_id", "item_id"], amount_priority()), spine)
         amount = exact("amount")
         is_prorated = F.col("billed_days").isNotNull() & (F.month(spine.date_at("start")) != _FEBRUARY)
+        prorated = amount * F.expr("tinyint(billed_days)") / F.expr("tinyint(month_days)")
         billed = (
-            F.when(billed_annually(), (amount / 12).cast(MONEY))
-            .when(is_prorated, (amount * F.expr("tinyint(billed_days)") / F.expr("tinyint(month_days)")).cast(MONEY))
-            .otherwise(amount.cast(MONEY))
+            F.when(billed_annually(), (amount / 12).try_cast(MONEY))
+            .when(is_prorated, prorated.try_cast(MONEY))
+            .otherwise(amount.try_cast(MONEY))
         )
         return pieces.withColumn("cents", (billed * 100).cast("long"))
 
@@ -154,4 +155,4 @@ class AnnualBudget(LineReport):
 
 def _dollars(in_cents: str) -> Column:
     """Cents add up faster than decimals do, so they become decimal dollars only at the end."""
-    return F.expr(f"CAST(CAST({in_cents} AS decimal(18,0)) * 0.01 AS {MONEY})")
+    return F.expr(f"CAST(try_cast({in_cents} AS decimal(18,0)) * 0.01 AS {MONEY})")

@@ -20,6 +20,7 @@ from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 NO_TENANT = "Vacant"
+_STEPS_PER_BLOCK = 100
 
 _BILLED_COLUMNS = {
     "billed_weekly": "Weekly",
@@ -159,15 +160,27 @@ class DetailedRentRoll(LineReport):
         return charges.future_amounts(self.portfolio, self.as_of).distinct()
 
     def _lease_rows(self) -> DataFrame:
-        """Each holding with its charges, and each of those with the steps of its item. Nulls stand in for none."""
-        billed = _merged(self._billing)
-        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
-            *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount"
-        )
-        items = self._billing.select(*BILLING_LINE).distinct()
-        stepped = billed.join(padded(steps, BILLING_LINE, items), BILLING_LINE)
+        """Each holding with its charges and their steps, or with nulls if it has none."""
         tenancies = with_tenant(self._held, self.portfolio, "left")
-        return padded(stepped, HOLDING, self._held, present=self._billing).join(tenancies, HOLDING)
+        return padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing).join(tenancies, HOLDING)
+
+    def _charges_with_steps(self) -> DataFrame:
+        """Each charge once per step of its item, or once without any.
+
+        This multiplies rows, so a long list of steps is hashed into blocks that different tasks multiply out.
+        """
+        stepped = self._stepped_charges()
+        steps = splittable_join(self._future_amounts, stepped, ["charge_id"]).selectExpr(
+            *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount",
+            f"pmod(hash(effective_date, amount), steps div {_STEPS_PER_BLOCK} + 1) AS block",
+        )
+        blocks = stepped.groupBy(*BILLING_LINE).agg(F.expr(f"max(steps) div {_STEPS_PER_BLOCK} AS last_block"))
+        billed = splittable_join(_merged(self._billing), blocks, BILLING_LINE, "left")
+        return (
+            billed.withColumn("block", F.expr("explode(sequence(0, last_block))"))
+            .join(steps, [*BILLING_LINE, "block"])
+            .unionByName(billed.where("last_block IS NULL"), allowMissingColumns=True)
+        )
 
     def _current_charges(self, items: TextChoice) -> DataFrame:
         running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)

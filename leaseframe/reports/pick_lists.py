@@ -141,6 +141,7 @@ class PickLists:
 
     def lease_lists(self) -> DataFrame:
         """Per property: three lists of statuses, the month-to-month flags and three lists of lease names."""
+        portfolio = self.portfolio
         return _merged(
             _listed(
                 self._tenancies,
@@ -151,8 +152,8 @@ class PickLists:
                 _entry("month_to_month", F.expr(_FLAG_SPELLINGS["True/False"])),
             ),
             _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name")),
-            _listed(self._leases_with(self.portfolio.charges), _PER_PROPERTY, _entry("name_with_charge", "lease_name")),
-            _listed(self._leases_with(self.portfolio.deposits), _PER_PROPERTY, _entry("name_with_deposit", "lease_name")),
+            _listed(self._leases_with(portfolio.charges), _PER_PROPERTY, _entry("name_with_charge", "lease_name")),
+            _listed(self._leases_with(portfolio.deposits), _PER_PROPERTY, _entry("name_with_deposit", "lease_name")),
         )
 
     def unit_and_item_lists(self, as_of: date) -> DataFrame:

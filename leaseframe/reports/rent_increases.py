@@ -13,7 +13,7 @@ from leaseframe.operators import estate, space
 from leaseframe.operators.charges import future_rent_steps, step_counts, unconverted_psf, with_charges
 from leaseframe.operators.deposits import with_deposit_flags
 from leaseframe.operators.estate import HOLDING, PROPERTY_NAME
-from leaseframe.operators.joins import matching, padded, splittable_join
+from leaseframe.operators.joins import join_children, matching
 from leaseframe.reports.base import LineReport
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
@@ -76,4 +76,5 @@ class RentIncreases(LineReport):
     def _lease_rows(self, held: DataFrame, steps: DataFrame) -> DataFrame:
         described = with_deposit_flags(estate.with_tenant(held, self.portfolio, "left"), self.portfolio)
         charged = with_charges(described, self.portfolio, self.as_of, self.scope)
-        return splittable_join(padded(steps, HOLDING, held), charged, HOLDING)
+        counted = charged.join(step_counts(steps), HOLDING, "left")
+        return join_children(counted, steps, HOLDING, childless=F.isnull("steps"), all_keys=held)

@@ -4,11 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these, so any session works. They let Spark split hot join keys and keep timestamps in UTC.
+# No result depends on these, so any session works.
 SETTINGS = {
+    # Split hot join keys, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stage of the larger reports has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams never forget a key, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

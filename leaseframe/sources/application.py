@@ -45,14 +45,8 @@ _CHILDREN: Mapping[str, Mapping[str, _Child]] = {
     "lease_deposits": {"refunds": _Child("lease_deposit_refunds", "lease_deposit_id")},
 }
 
-# Columns that the export renames because they are SQL words or in mixed case: export name -> application name.
-_APPLICATION_NAMES: Mapping[str, Mapping[str, str]] = {
-    "leases": {"primary_tenant_id": "primaryTenantId", "lease_start": "start", "lease_end": "end"},
-    "lease_deposits": {"deposit_type": "type"},
-    "lease_options": {"lease_id": "leaseId"},
-    "property_square_footage_items": {"sq_ft": "value"},
-    "unit_square_footage_items": {"sq_ft": "value"},
-}
+# Columns that the export renames because they are SQL words: export name -> application name.
+_SQL_WORDS = {"lease_start": "start", "lease_end": "end", "deposit_type": "type", "sq_ft": "value"}
 
 
 def export_table(read_flat: TableReader, table: str) -> DataFrame:
@@ -79,7 +73,14 @@ def _conformed(read_flat: TableReader, table: str, schema: StructType) -> DataFr
             F.col("id").alias("recovery_control_id"), F.struct(*control.names).alias("recovery_control")
         )
         rows = rows.join(controls, "recovery_control_id", "left")
-    source_names = _APPLICATION_NAMES.get(table, {})
+    present = rows.columns
     return rows.withColumns(
-        {column.name: F.col(source_names.get(column.name, column.name)).cast(column.dataType) for column in schema}
+        {column.name: F.col(_source_name(column.name, present)).cast(column.dataType) for column in schema}
     )
+
+
+def _source_name(name: str, present: list[str]) -> str:
+    """What a source calls one of the export's columns. Both feeds, and a few tables, spell `lease_id` as `leaseId`."""
+    first, *rest = name.split("_")
+    spellings = (name, _SQL_WORDS.get(name), first + "".join(word.title() for word in rest))
+    return next((spelling for spelling in spellings if spelling in present), name)

@@ -37,7 +37,8 @@ def test_the_bridge_leads_from_opening_to_closing_rent(export):
     export.letting(3, amount(300.0), lease_end=day("2024-03-01"))
     export.letting(4, amount(400.0), lease_start=day("2024-03-01"))
     portfolio = export.portfolio()
-    [bridge] = rows_of(income.rent_bridge(RentRoll(portfolio, day("2024-01-01")), RentRoll(portfolio, day("2024-07-01"))))
+    opening, closing = RentRoll(portfolio, day("2024-01-01")), RentRoll(portfolio, day("2024-07-01"))
+    [bridge] = rows_of(income.rent_bridge(opening, closing))
     assert bridge == {
         "property_id": 1, "opening_rent": 7200, "new_rent": 4800, "ended_rent": 3600, "raised_rent": 120,
         "lowered_rent": 60, "closing_rent": 8460,
@@ -99,9 +100,9 @@ def test_percentiles_lie_close_to_their_ranks(spark, any_export, query, exact, r
 
 
 def test_distinct_counts_are_within_five_percent(spark, any_export):
-    exact = {row[:3]: row[3:] for row in map(tuple, map(dict.values, stated_rows(any_export, "exact_portfolio_counts")))}
+    exact = map(dict.values, stated_rows(any_export, "exact_portfolio_counts"))
     estimated = {row[:3]: row[3:] for row in leases.approx_portfolio_counts(spark, any_export).collect()}
     assert estimated == {
-        group: (rows, approx(tenants, rel=0.05, abs=2), approx(units, rel=0.05, abs=2))
-        for group, (rows, tenants, units) in exact.items()
+        tuple(group): (rows, approx(tenants, rel=0.05, abs=2), approx(units, rel=0.05, abs=2))
+        for *group, rows, tenants, units in exact
     }

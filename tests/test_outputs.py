@@ -85,8 +85,7 @@ def test_a_stopped_month_end_is_finished_without_redoing_reports(spark, export,
     folder, pack = export.write(), tmp_path / "pack"
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        lines = DepositRegister.lines
-        patch.setattr(DepositRegister, "lines", lambda report: lines(report).withColumn("balance", F.col("balance") / 0))
+        patch.setattr(DepositRegister, "order", lambda report: [F.col("balance") / 0])
         run_month_end(spark, folder, str(pack), AS_OF)
     finished = set(pack.glob("*_report/*/*.parquet"))
     assert not (pack / "manifest").exists() and not (pack / "deposit_report").exists()

@@ -85,6 +85,13 @@ def test_the_detailed_roll_repeats_a_charge_for_each_step_and_invoice(export):
     assert values(totals["property_totals"], "units", "unit_occupancy", "billed_total") == [(2, 0.5, 350)]
 
 
+def test_a_long_list_of_steps_meets_each_charge_exactly_once(export):
+    export.letting(1, amount(1.0), amount(2.0), *(amount(float(step), "2025-01-01") for step in range(350)))
+    export.charge(2, amount(3.0), amount(350.0, "2026-01-01"))
+    lines = DetailedRentRoll(export.portfolio(), AS_OF).lines()
+    assert sorted(values(lines, "amount", "next_amount")) == [(now, step) for now in (1, 2, 3) for step in range(351)]
+
+
 def test_increases_are_spread_by_the_units_largest_step_count(export):
     steps = [amount(600.0), amount(660.0, "2025-01-01"), amount(720.0, "2026-01-01")]
     export.letting(1, *steps, month_to_month=True)
@@ -108,7 +115,9 @@ def test_occupancy_keeps_shares_under_a_class_choice_and_doubles_charges_of_mixe
     portfolio = export.portfolio()
 
     lines = OccupiedArea(portfolio, AS_OF, unit_classes=["Shop"]).detail()
-    assert values(lines, "unit_name", "occupied_pct", "vacant_pct", "rent") == [("U2", 25, 0, 2000), ("U10", 0, 25, None)]
+    assert values(lines, "unit_name", "occupied_pct", "vacant_pct", "rent") == [
+        ("U2", 25, 0, 2000), ("U10", 0, 25, None),
+    ]
     counted_once = OccupiedArea(portfolio, AS_OF, dedupe_deposits=True).summary()
     assert by_key(counted_once, "unit_name", "rent") == {"U2": 1000, "U10": None, "U11": None}
 

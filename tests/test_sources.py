@@ -30,6 +30,7 @@ _APPLICATION_NAMES = {
     "leases": {"primary_tenant_id": "primaryTenantId", "lease_start": "start", "lease_end": "end"},
     "lease_deposits": {"deposit_type": "type"},
     "lease_options": {"lease_id": "leaseId"},
+    "invoice_ledger": {"invoice_number": "invoiceNumber", "full_payment_date": "fullPaymentDate"},
 }
 
 
