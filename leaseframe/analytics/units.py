@@ -53,9 +53,13 @@ def linked_space_groups(portfolio: Portfolio) -> DataFrame:
     """
     held = holdings(portfolio, portfolio.leases.where(is_binding())).join(portfolio.units, "unit_id").select(*HOLDING)
     anchors = held.groupBy("lease_id").agg(F.min("unit_id").alias("anchor"))
-    links = splittable_join(held, anchors, ["lease_id"]).where("unit_id <> anchor")
-    components = connected_components(links.selectExpr("unit_id AS node", "anchor AS neighbor"))
-    anchored = anchors.groupBy(F.col("anchor").alias("unit_id")).agg(F.count("*").alias("leases"))
+    links = materialize(
+        splittable_join(held, anchors, ["lease_id"]).groupBy("unit_id", "anchor").agg(F.count("*").alias("leases")),
+        "unit-links",
+    )
+    edges = links.where("unit_id <> anchor").selectExpr("unit_id AS node", "anchor AS neighbor")
+    components = connected_components(edges)
+    anchored = links.where("unit_id = anchor")
     units = materialize(
         portfolio.units.join(components.withColumnRenamed("node", "unit_id"), "unit_id", "left")
         .join(anchored, "unit_id", "left")

@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
@@ -27,6 +28,8 @@ from leaseframe.streaming.sales import MonthlySalesStream
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
+log = logging.getLogger(__name__)
+
 _STREAMS = {
     "monthly-sales": MonthlySalesStream,
     "latest-amounts": LatestAmountStream,
@@ -37,6 +40,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.job(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -86,7 +91,8 @@ def _month_end(spark: SparkSession, options: argparse.Namespace) -> None:
 def _roll_forward(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the rent roll that is stored in the output folder forward to a date."""
     roll = RentRoll(Portfolio.from_export(spark, options.export), options.as_of)
-    StoredRentRoll(Folder(spark, options.output)).merge(roll)
+    changes = StoredRentRoll(Folder(spark, options.output)).merge(roll)
+    log.info("tenancies: %s", dict(sorted(changes.groupBy("change").count().collect())))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

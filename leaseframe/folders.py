@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DATE_MARK = "_as-of-"
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -61,6 +64,7 @@ class Folder:
         # Renaming onto a folder that has appeared in the meantime moves the attempt inside it.
         if (self / attempt_name).exists():
             raise FileExistsError(f"another run published {self.path} first")
+        log.info("wrote %s", self.path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leaseframe-"))
     return spark.sparkContext.getCheckpointDir()

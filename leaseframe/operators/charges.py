@@ -36,6 +36,7 @@ def current_amounts(portfolio: Portfolio, as_of: date) -> DataFrame:
     """Each charge's distinct billable amounts of the latest date.
 
     Different amounts on that date all count, and an older recurring amount returns once a one-time amount lapses.
+    Copies are collapsed before the ranking, which keeps ties and would send all of them to one task.
     """
     recency = F.rank().over(Window.partitionBy("charge_id").orderBy(F.desc("effective_date")))
     billable = portfolio.amounts.where(billable_on(as_of)).distinct()

@@ -48,16 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the `component` that it merges into, and those of its neighbors.
 
-    A node follows the first of itself and its neighbors, and then that node's choice. The order is a fresh hash in
-    each pass, because in the order of the ids a long row of neighbors would shrink by only one node at a time.
+    A node joins its first neighbor or that one's first neighbor, whichever comes first, so a star merges at once.
+    The order is a fresh hash in each pass, because in the order of the ids a long row would hardly shrink.
     """
     both_ways = edges.selectExpr("inline(array(struct(node, neighbor), struct(neighbor AS node, node AS neighbor)))")
-    leaders = (
-        both_ways.groupBy("node")
-        .agg(F.expr(f"min_by(neighbor, xxhash64(neighbor, {seed})) AS first"))
-        .selectExpr("node", f"if(xxhash64(first, {seed}) < xxhash64(node, {seed}), first, node) AS leader")
+    firsts = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbor, xxhash64(neighbor, {seed})) AS first"))
+    merged = splittable_join(firsts, firsts.toDF("first", "second"), ["first"]).selectExpr(
+        "node", f"if(xxhash64(first, {seed}) < xxhash64(second, {seed}), first, second) AS component"
     )
-    merged = splittable_join(leaders, leaders.toDF("leader", "component"), ["leader"]).select("node", "component")
     beside = splittable_join(both_ways, merged.toDF("neighbor", "beside"), ["neighbor"])
     return splittable_join(beside.selectExpr("node", "beside AS neighbor").distinct(), merged, ["node"])
 

@@ -1,5 +1,6 @@
 """The month-end pack: six reports for all companies in one run that can be restarted."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -18,6 +19,8 @@ from leaseframe.sources.portfolio import Portfolio
 _COMPANY = "company_relation_id"
 _MANIFEST = f"report string, {_COMPANY} bigint, row_count bigint"
 
+log = logging.getLogger(__name__)
+
 
 def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, reports.LineReport]:
     """The pack's reports by name, each with its own dates."""
@@ -43,19 +46,25 @@ def run_month_end(spark: SparkSession, export: str, output: str, as_of: date) ->
     manifest = pack / "manifest"
     if not manifest.exists():
         contents = pack_contents(Portfolio.from_export(spark, export), as_of)
-
-        def write(name: str) -> None:
-            if not (pack / name).exists():
-                write_rows(contents[name].lines(), pack / name, split_by=[_COMPANY], order=contents[name].order())
-
         # The reports do not depend on each other, so one's narrow stages leave room for the others.
         with ThreadPoolExecutor(len(contents)) as pool:
-            for written in [pool.submit(inheritable_thread_target(spark)(write), name) for name in contents]:
-                written.result()
+            writes = [
+                pool.submit(inheritable_thread_target(spark)(_write_if_missing), report, pack / name)
+                for name, report in contents.items()
+            ]
+        for write in writes:
+            write.result()
         write_rows(_row_counts(pack, list(contents)), manifest)
     return read_rows(manifest, StructType.fromDDL(_MANIFEST))
 
 
+def _write_if_missing(report: reports.LineReport, folder: Folder) -> None:
+    if folder.exists():
+        log.info("kept %s from an earlier run", folder.path)
+    else:
+        write_rows(report.lines(), folder, split_by=[_COMPANY], order=report.order())
+
+
 def _row_counts(pack: Folder, names: list[str]) -> DataFrame:
     company_only = StructType.fromDDL(f"{_COMPANY} bigint")
     written = (read_rows(pack / name, company_only).withColumn("report", F.lit(name)) for name in names)

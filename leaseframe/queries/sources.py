@@ -10,14 +10,13 @@ from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.plans.exports import export_findings
 from leaseframe.reports.pick_lists import PickLists
 from leaseframe.sources.portfolio import Portfolio
-from leaseframe.sources.staging import publish_views, staging_counts
 
 
 def staging_layer(spark: SparkSession, export: str) -> DataFrame:
     """Publish the 23 staging views for SQL users, and count the rows that each one shows and hides."""
-    read = Portfolio.from_export(spark, export).raw
-    publish_views(read)
-    return staging_counts(read)
+    staging = Portfolio.from_export(spark, export).staging
+    staging.publish()
+    return staging.counts()
 
 
 def invoice_ledger_load(spark: SparkSession, export: str) -> DataFrame:

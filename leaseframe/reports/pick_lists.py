@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaseframe.functions.columns import ColumnOrName, as_column, named, yes_no
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.tenure import charge_runs_on
-from leaseframe.operators.estate import leased_units, leases_in, units_in, with_own_property, with_tenant
+from leaseframe.operators.estate import HOLDING, leased_units, leases_in, units_in, with_own_property, with_tenant
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
 
@@ -141,20 +141,18 @@ class PickLists:
 
     def lease_lists(self) -> DataFrame:
         """Per property: three lists of statuses, the month-to-month flags and three lists of lease names."""
-        portfolio = self.portfolio
-        return _merged(
-            _listed(
-                self._tenancies,
-                _PER_PROPERTY,
-                _entry("status", "status"),
-                _entry("status_with_end", "status", F.col("lease_end").isNotNull()),
-                _entry("status_label", _status_label()),
-                _entry("month_to_month", F.expr(_FLAG_SPELLINGS["True/False"])),
-            ),
-            _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name")),
-            _listed(self._leases_with(portfolio.charges), _PER_PROPERTY, _entry("name_with_charge", "lease_name")),
-            _listed(self._leases_with(portfolio.deposits), _PER_PROPERTY, _entry("name_with_deposit", "lease_name")),
+        holds, selected = F.col("holds"), chosen("status", self.statuses)
+        through_units = _listed(
+            self._lease_unit_links().join(self._units, "unit_id").join(self.portfolio.leases, "lease_id"),
+            _PER_PROPERTY,
+            _entry("status", "status", holds),
+            _entry("status_with_end", "status", holds & F.col("lease_end").isNotNull()),
+            _entry("status_label", _status_label(), holds),
+            _entry("month_to_month", F.expr(_FLAG_SPELLINGS["True/False"]), holds),
+            _entry("name_with_charge", "lease_name", selected & F.col("has_charge")),
+            _entry("name_with_deposit", "lease_name", selected & F.col("has_deposit")),
         )
+        return _merged(through_units, _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name")))
 
     def unit_and_item_lists(self, as_of: date) -> DataFrame:
         """Per property: `floor_plan`, `unit_class`, `area_type` and `item`."""
@@ -183,6 +181,14 @@ class PickLists:
     def _tenancies(self) -> DataFrame:
         return self.portfolio.lease_units.join(self._units, "unit_id").join(self.portfolio.leases, "lease_id")
 
+    def _lease_unit_links(self) -> DataFrame:
+        """Each lease and unit that some table pairs, with a flag per table, so that one join serves them all."""
+        portfolio = self.portfolio
+        tables = {"holds": portfolio.lease_units, "has_charge": portfolio.charges, "has_deposit": portfolio.deposits}
+        pairs = (rows.select(*HOLDING, F.lit(flag).alias("flag")) for flag, rows in tables.items())
+        flags = (F.bool_or(F.col("flag") == flag).alias(flag) for flag in tables)
+        return reduce(DataFrame.union, pairs).groupBy(*HOLDING).agg(*flags)
+
     def _base_areas(self) -> DataFrame:
         return self.portfolio.units.groupBy("property_id").agg(F.sum("base_area").alias("area"))
 

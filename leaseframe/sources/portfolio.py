@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.sources.application import export_table
 from leaseframe.sources.export import read_table
-from leaseframe.sources.staging import VIEWS, TableReader, staging_view
+from leaseframe.sources.staging import Staging, TableReader
 
 
 class Portfolio:
@@ -19,6 +19,7 @@ class Portfolio:
 
     def __init__(self, read: TableReader, keep_deleted: bool = False):
         self.raw: TableReader = cache(read)
+        self.staging = Staging(self.raw)
         self._keep_deleted = keep_deleted
 
     @classmethod
@@ -36,7 +37,7 @@ class Portfolio:
         return Portfolio(self.raw, keep_deleted=True)
 
     def _view(self, name: str, renames: Mapping[str, str]) -> DataFrame:
-        rows = VIEWS[name](self.raw) if self._keep_deleted else staging_view(self.raw, name).drop("deleted_at")
+        rows = self.staging.all_rows(name) if self._keep_deleted else self.staging.view(name).drop("deleted_at")
         return rows.withColumnsRenamed(dict(renames))
 
     @cached_property

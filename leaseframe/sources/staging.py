@@ -26,8 +26,8 @@ class _TableView:
     renames: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
 
-    def __call__(self, read: TableReader) -> DataFrame:
-        rows = read(self.table).withColumnsRenamed(dict(self.renames))
+    def __call__(self, staging: "Staging") -> DataFrame:
+        rows = staging.read(self.table).withColumnsRenamed(dict(self.renames))
         return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
 
@@ -40,15 +40,15 @@ class _EntryView:
     parent_keys: tuple[str, ...]
     renames: Mapping[str, str] = field(default_factory=dict)
 
-    def __call__(self, read: TableReader) -> DataFrame:
-        unnested = VIEWS[self.parent](read).select(*self.parent_keys, F.explode(self.entries).alias("entry"))
+    def __call__(self, staging: "Staging") -> DataFrame:
+        unnested = staging.all_rows(self.parent).select(*self.parent_keys, F.explode(self.entries).alias("entry"))
         return unnested.select(*self.parent_keys, "entry.*").withColumnsRenamed(dict(self.renames))
 
 
-def _recovery_controls(read: TableReader) -> DataFrame:
+def _recovery_controls(staging: "Staging") -> DataFrame:
     """Many charges carry a copy of the same recovery control; that of the charge with the smallest id counts."""
     return (
-        read("lease_recurring_charges")
+        staging.read("lease_recurring_charges")
         .where("recovery_control_id IS NOT NULL AND recovery_control IS NOT NULL")
         .groupBy("recovery_control_id")
         .agg(F.min_by("recovery_control", "id").alias("control"))
@@ -58,7 +58,7 @@ def _recovery_controls(read: TableReader) -> DataFrame:
 
 
 # Each view's rows under their staged names, before soft-deleted ones are hidden.
-VIEWS: Mapping[str, Callable[[TableReader], DataFrame]] = {
+VIEWS: Mapping[str, Callable[["Staging"], DataFrame]] = {
     "stg_properties": _TableView(
         "properties",
         {
@@ -134,27 +134,38 @@ VIEWS: Mapping[str, Callable[[TableReader], DataFrame]] = {
 }
 
 
-def staging_view(read: TableReader, name: str) -> DataFrame:
-    """One view. A parent keeps its nested lists, so that reports can read a row's entries without a join."""
-    return VIEWS[name](read).where("deleted_at IS NULL")
-
-
-def publish_views(read: TableReader) -> None:
-    """Register every view in the session for SQL users, as a flat table. Earlier registrations are replaced."""
-    for name in VIEWS:
-        view = staging_view(read, name)
-        view.select(*flat_columns(view)).createOrReplaceTempView(name)
-
-
-def staging_counts(read: TableReader) -> DataFrame:
-    """One row per view, empty ones too: the rows of its source, and how many of them it shows and hides."""
-    counts = [
-        rows(read).selectExpr(
-            f"'{name}' AS view_name",
-            "count(*) AS source_rows",
-            "count(*) - count(deleted_at) AS staged_rows",
-            "count(deleted_at) AS deleted_rows",
-        )
-        for name, rows in VIEWS.items()
-    ]
-    return reduce(DataFrame.union, counts)
+class Staging:
+    """The views over the tables that `read` fetches by name."""
+
+    def __init__(self, read: TableReader):
+        self.read = read
+        self._built: dict[str, DataFrame] = {}
+
+    def all_rows(self, name: str) -> DataFrame:
+        """A view's rows including the soft-deleted ones."""
+        if name not in self._built:
+            self._built[name] = VIEWS[name](self)
+        return self._built[name]
+
+    def view(self, name: str) -> DataFrame:
+        """One view. A parent keeps its nested lists, so that reports can read a row's entries without a join."""
+        return self.all_rows(name).where("deleted_at IS NULL")
+
+    def publish(self) -> None:
+        """Register every view in the session for SQL users, as a flat table. Earlier registrations are replaced."""
+        for name in VIEWS:
+            view = self.view(name)
+            view.select(*flat_columns(view)).createOrReplaceTempView(name)
+
+    def counts(self) -> DataFrame:
+        """One row per view, empty ones too: the rows of its source, and how many of them it shows and hides."""
+        counts = [
+            self.all_rows(name).selectExpr(
+                f"'{name}' AS view_name",
+                "count(*) AS source_rows",
+                "count(*) - count(deleted_at) AS staged_rows",
+                "count(deleted_at) AS deleted_rows",
+            )
+            for name in VIEWS
+        ]
+        return reduce(DataFrame.union, counts)

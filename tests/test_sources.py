@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from leaseframe import Portfolio
 from leaseframe.functions.columns import flat_columns
 from leaseframe.sources.schemas import SCHEMAS
-from leaseframe.sources.staging import VIEWS, publish_views, staging_counts
+from leaseframe.sources.staging import VIEWS
 from tests.building import DELETED
 from tests.comparing import plan_of, rows_of, values
 
@@ -37,19 +37,19 @@ _APPLICATION_NAMES = {
 def test_views_hide_deleted_rows_but_not_their_entries(spark, export):
     export.unit(1, floorplan=None, utilities=[{"name": "Gas"}, {"name": "Steam", "deleted_at": DELETED}])
     export.unit(2, deleted_at=DELETED, utilities=[{"name": "Water"}])
-    publish_views(export.portfolio().raw)
+    export.portfolio().staging.publish()
 
     assert values(spark.table("stg_units"), "unit_id", "unit_name", "floor_plan") == [(1, "U1", " ")]
     assert sorted(values(spark.table("stg_unit_utilities"), "unit_id", "utility_name")) == [(1, "Gas"), (2, "Water")]
 
     export.unit(3)
-    publish_views(export.portfolio().raw)
+    export.portfolio().staging.publish()
     assert sorted(values(spark.table("stg_units"), "unit_id")) == [1, 3]
 
 
 def test_empty_views_are_counted_too(export):
     export.tenant(2, deleted_at=DELETED)
-    counts = {name: tuple(rows) for name, *rows in staging_counts(export.portfolio().raw).collect()}
+    counts = {name: tuple(rows) for name, *rows in export.portfolio().staging.counts().collect()}
     filled = {"stg_properties": (1, 1, 0), "stg_property_charge_controls": (2, 2, 0), "stg_tenants": (2, 1, 1)}
     assert counts == dict.fromkeys(VIEWS, (0, 0, 0)) | filled
     assert len(counts) == 23

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +54,8 @@ def test_results_that_are_written_before_they_are_returned_scale_too(spark, odd_
         integrity_findings(portfolio),
     ]
     assert not any(_UNSCALABLE.search(plan_of(rows)) for rows in written)
+
+
+def test_the_catalog_lists_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE)) == sorted(queries.by_name())
