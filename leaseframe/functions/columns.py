@@ -17,6 +17,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def carried(*names: str) -> list[Column]:
+    """Aggregates for columns that are constant in each group. Unlike grouping keys, they cost nothing if unused."""
+    return [F.any_value(name).alias(name) for name in names]
+
+
 def numbered(prefix: str, count: int) -> list[str]:
     """Column names like `month_1`, `month_2`."""
     return [f"{prefix}_{number}" for number in range(1, count + 1)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.analytics import timelines, units
-from leaseframe.operators.estate import holding_activity
+from leaseframe.operators.estate import PROPERTY_NAME, holding_activity
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.reports import OccupiedArea
 from leaseframe.sources.portfolio import Portfolio
@@ -24,7 +24,7 @@ def occupied_area_summary(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:
     """Occupied area by unit name and class, counting only current leases as occupying."""
-    return OccupiedArea(Portfolio.from_export(spark, export), calendar.as_of, **choices).summary()
+    return OccupiedArea(Portfolio.from_export(spark, export), calendar.as_of, **choices).summary().drop(*PROPERTY_NAME)
 
 
 def occupancy_property_totals(

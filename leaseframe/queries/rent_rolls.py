@@ -54,7 +54,8 @@ def rent_roll(spark: SparkSession, export: str, calendar: ReportingCalendar = ST
 
 def rent_roll_summary(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """The roll of all units, whatever their feed status, by unit name and floor plan."""
-    return RentRoll(Portfolio.from_export(spark, export), calendar.as_of, unit_statuses=None).summary()
+    roll = RentRoll(Portfolio.from_export(spark, export), calendar.as_of, unit_statuses=None)
+    return roll.summary().drop(*estate.PROPERTY_NAME)
 
 
 def rent_roll_property_totals(
@@ -188,4 +189,5 @@ def lease_unit_charge_totals(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:
     """The detailed rent roll's subtotal for each unit and lease name."""
-    return DetailedRentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices).charge_totals()
+    report = DetailedRentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices)
+    return report.charge_totals().select("unit_id", "lease_name", "detail_rows", "amount_total", "annual_total")

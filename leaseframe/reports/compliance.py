@@ -38,6 +38,7 @@ class ExpiringClauses(LineReport):
         return splittable_join(clauses, leases, ["lease_id"]).selectExpr(
             *PROPERTY_NAME, "clause_id", "lease_id", "lease_category", "notification_date", "expiration_date", "sent",
             "description", "property_manager_email", "tenant_name", "unit_name", "status AS lease_status",
+            "clause_property_id", "unit_id AS clause_unit_id",
         )
 
     def order(self) -> list[ColumnOrName]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
-from leaseframe.functions.columns import ColumnOrName, named
+from leaseframe.functions.columns import ColumnOrName, carried, named
 from leaseframe.functions.frequency import billed_with, detailed_annual
 from leaseframe.functions.numbers import ratio_or_zero, sum_or_zero
 from leaseframe.functions.text import natural_key
@@ -91,6 +91,7 @@ class DetailedRentRoll(LineReport):
             space.unit_rows(self.portfolio, units, self._held.join(per_holding, HOLDING, "left"))
             .groupBy("unit_id", "lease_name")
             .agg(
+                *carried(*PROPERTY_NAME, "unit_name"),
                 F.expr("sum(coalesce(lines, 1) * coalesce(invoices, 1)) AS detail_rows"),
                 F.expr("sum(amount * coalesce(invoices, 1)) AS amount_total"),
                 F.expr("sum(annual * coalesce(invoices, 1)) AS annual_total"),
@@ -121,6 +122,7 @@ class DetailedRentRoll(LineReport):
             .fillna({"occupied": False, "vacant": True})
             .groupBy("property_id")
             .agg(
+                *carried(*PROPERTY_NAME),
                 F.expr("count(*) AS units"),
                 F.expr("count_if(occupied) AS occupied_units"),
                 F.expr("count_if(vacant) AS vacant_units"),

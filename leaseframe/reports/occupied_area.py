@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import ColumnOrName, named, yes_no
+from leaseframe.functions.columns import ColumnOrName, carried, named, yes_no
 from leaseframe.functions.numbers import round_half_even
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.functions.text import natural_key
@@ -55,6 +55,7 @@ class OccupiedArea(LineReport):
             space.unit_totals(self._units, self._charged, "rent", "other")
             .groupBy("property_id", "unit_name", "unit_class")
             .agg(
+                *carried(*PROPERTY_NAME),
                 F.count("*").alias("units"),
                 *(F.sum(name).alias(name) for name in ("area", "current_area", "rent", "other")),
             )

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import ColumnOrName, named
+from leaseframe.functions.columns import ColumnOrName, carried, named
 from leaseframe.functions.numbers import ratio_or_zero
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.operators import space
@@ -54,6 +54,7 @@ class RentRoll(LineReport):
             self._unit_totals()
             .groupBy("property_id", "unit_name", "floor_plan")
             .agg(
+                *carried(*PROPERTY_NAME),
                 *named(units=F.count("*"), area=F.sum("area"), occupied_area=F.sum("current_area")),
                 *(F.sum(name).alias(name) for name in _SUMMARY_AMOUNTS),
             )

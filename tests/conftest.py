@@ -1,6 +1,7 @@
 """The session and the exports that the tests share."""
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from leaseframe.folders import SHARED_FOLDER_SETTING
 from leaseframe.session import build_session
+from leaseframe.sources.schemas import SCHEMAS
 from tests.building import Export
 from tests.odd_rows import fill_with_odd_rows
 
@@ -23,7 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -44,11 +46,14 @@ def sample_export(sample_exports) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_export(spark, tmp_path_factory) -> str:
-    """A small export that is dense with nulls, repeats, ties, dangling ids and dates on the reports' bounds."""
-    export = Export(spark, tmp_path_factory.mktemp("odd"))
+def rough_export(spark, sample_export, tmp_path_factory) -> str:
+    """The sample plus rows that are dense with nulls, repeats, ties, dangling ids and dates on the reports' bounds."""
+    export = Export(spark, tmp_path_factory.mktemp("rough"))
     fill_with_odd_rows(export, seed=7)
-    return export.write()
+    folder = export.write()
+    for table in SCHEMAS:
+        shutil.copyfile(f"{sample_export}/{table}.parquet", f"{folder}/{table}.parquet/sample.parquet")
+    return folder
 
 
 @pytest.fixture

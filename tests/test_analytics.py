@@ -12,11 +12,6 @@ from tests.building import amount, day
 from tests.comparing import by_key, rows_of, stated_rows, values
 
 
-@pytest.fixture(params=["sample_export", "odd_export"])
-def any_export(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_clean_data_has_no_findings(export):
     export.letting(1, amount(100.0), amount(100.0))
     assert audits.integrity_findings(export.portfolio()).isEmpty()
@@ -85,9 +80,9 @@ def test_a_new_store_adds_no_growth(export):
         (month_end.approx_sales_percentiles, "exact_sales_figures", 0.005),
     ],
 )
-def test_percentiles_lie_close_to_their_ranks(spark, any_export, query, exact, rank_error):
-    groups = {(first, second): observed for first, second, observed in map(dict.values, stated_rows(any_export, exact))}
-    estimates = query(spark, any_export)
+def test_percentiles_lie_close_to_their_ranks(spark, rough_export, query, exact, rank_error):
+    groups = {tuple(group): observed for *group, observed in map(dict.values, stated_rows(rough_export, exact))}
+    estimates = query(spark, rough_export)
     quantiles = [int(name.removeprefix("p")) / 100 for name in estimates.columns[3:]]
     rows = estimates.collect()
     assert {tuple(row[:2]): row[2] for row in rows} == {group: len(observed) for group, observed in groups.items()}
@@ -99,9 +94,9 @@ def test_percentiles_lie_close_to_their_ranks(spark, any_export, query, exact, r
             assert lowest - 1e-9 <= estimate <= highest + 1e-9
 
 
-def test_distinct_counts_are_within_five_percent(spark, any_export):
-    exact = map(dict.values, stated_rows(any_export, "exact_portfolio_counts"))
-    estimated = {row[:3]: row[3:] for row in leases.approx_portfolio_counts(spark, any_export).collect()}
+def test_distinct_counts_are_within_five_percent(spark, rough_export):
+    exact = map(dict.values, stated_rows(rough_export, "exact_portfolio_counts"))
+    estimated = {row[:3]: row[3:] for row in leases.approx_portfolio_counts(spark, rough_export).collect()}
     assert estimated == {
         tuple(group): (rows, approx(tenants, rel=0.05, abs=2), approx(units, rel=0.05, abs=2))
         for *group, rows, tenants, units in exact

@@ -131,6 +131,6 @@ def test_only_sales_that_are_low_against_the_market_are_flagged(export):
     assert {row["lease_id"]: row["history_ratio"] for row in ranked[:2]} == approx({1: 0.5, 2: 1}, abs=0.01)
 
 
-def test_audit_scores_are_defined_on_odd_rows(spark, odd_export):
-    scores = by_key(estimates.sales_underreporting_flags(spark, odd_export), "lease_id", "score")
+def test_audit_scores_are_defined_on_odd_rows(spark, rough_export):
+    scores = by_key(estimates.sales_underreporting_flags(spark, rough_export), "lease_id", "score")
     assert scores and all(0 <= score < math.inf for score in scores.values())

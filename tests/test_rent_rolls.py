@@ -82,7 +82,7 @@ def test_the_detailed_roll_repeats_a_charge_for_each_step_and_invoice(export):
     ]
     totals = DetailedRentRoll(portfolio, AS_OF, **choices).sections(["charge_totals", "property_totals"])
     assert by_key(totals["charge_totals"], "unit_id", "detail_rows", "amount_total") == {2: (4, 600), 10: (1, None)}
-    assert values(totals["property_totals"], "units", "unit_occupancy", "billed_total") == [(2, 0.5, 350)]
+    assert values(totals["property_totals"], "property_name", "unit_occupancy", "billed_total") == [("P1", 0.5, 350)]
 
 
 def test_a_long_list_of_steps_meets_each_charge_exactly_once(export):

@@ -9,7 +9,7 @@ from leaseframe.functions.columns import flat_columns
 from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import VIEWS
 from tests.building import DELETED
-from tests.comparing import plan_of, rows_of, values
+from tests.comparing import assert_same_rows, plan_of, rows_of, values
 
 # The application's child tables, stated over its parent tables while those still hold their nested lists.
 _CHILD_TABLES = {
@@ -62,10 +62,10 @@ def test_filters_and_column_choices_reach_the_files(export):
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])
-def test_other_formats_give_the_same_rows(spark, odd_export, tmp_path, file_format):
-    original = Portfolio.from_export(spark, odd_export)
+def test_other_formats_give_the_same_rows(spark, rough_export, tmp_path, file_format):
+    original = Portfolio.from_export(spark, rough_export)
     original.raw("leases").write.format(file_format).save(f"{tmp_path}/leases.{file_format}")
-    assert rows_of(Portfolio.from_export(spark, str(tmp_path), file_format).leases) == rows_of(original.leases)
+    assert_same_rows(rows_of(Portfolio.from_export(spark, str(tmp_path), file_format).leases), rows_of(original.leases))
 
 
 def test_the_applications_flat_tables_nest_into_the_export(spark, sample_exports):

@@ -1,7 +1,7 @@
 """Every standard query that has a statement returns exactly what the statement does, by a plan that scales."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,41 +13,35 @@ from leaseframe.plans.calendar import STANDARD
 from leaseframe.queries.statements import stated_queries
 from tests.comparing import assert_same_rows, plan_of, rows_of, stated_rows
 
-EXPORTS = ("sample_export", "odd_export")
-
 # Joins without keys, rows that pass through Python, and sorts of everything in one task.
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, spark, rough_export) -> Iterator[dict[str, Future]]:
     """The selected tests' rows and plans. Queries run a few at a time, as a small one keeps only one core busy."""
 
-    def run(query: Callable, export: str) -> tuple[list[dict], str]:
-        result = query(spark, export)
+    def run(name: str) -> tuple[list[dict], str]:
+        result = queries.by_name()[name](spark, rough_export)
         return rows_of(result), plan_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, source): pool.submit(run, queries.by_name()[name], request.getfixturevalue(source))
-        for name, source in ((case["name"], case["source"]) for case in selected)
-    }
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("source", EXPORTS)
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_statement_does(request, results, name, source):
-    expected = stated_rows(request.getfixturevalue(source), name)
+def test_query_returns_what_its_statement_does(results, rough_export, name):
+    expected = stated_rows(rough_export, name)
     assert expected, "the export gives this query nothing to return"
-    rows, plan = results[name, source].result()
+    rows, plan = results[name].result()
     assert_same_rows(rows, expected)
     assert not _UNSCALABLE.search(plan)
 
 
-def test_results_that_are_written_before_they_are_returned_scale_too(spark, odd_export):
-    portfolio = Portfolio.from_export(spark, odd_export)
+def test_results_that_are_written_before_they_are_returned_scale_too(spark, rough_export):
+    portfolio = Portfolio.from_export(spark, rough_export)
     written = [
         reports.ExtendedLeaseAbstract(portfolio, STANDARD.as_of).documents(),
         reports.AnnualBudget(portfolio, STANDARD.as_of).lines(),

@@ -8,7 +8,7 @@ from leaseframe.streaming.charges import LatestAmountStream
 from leaseframe.streaming.deposits import DepositCollectionsStream
 from leaseframe.streaming.sales import MonthlySalesStream
 from tests.building import amount, day
-from tests.comparing import by_key
+from tests.comparing import assert_same_rows, by_key, rows_of, stated_rows
 
 AS_OF = day("2025-07-01")
 
@@ -19,6 +19,11 @@ def forget_that_batch_finished(output: Path, batch_id: int) -> None:
         record.unlink()
 
 
+def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_export, tmp_path):
+    totals = MonthlySalesStream(spark, sample_export, str(tmp_path)).catch_up()
+    assert_same_rows(rows_of(totals), stated_rows(sample_export, "stream_monthly_sales"))
+
+
 def test_a_late_sale_reopens_its_month_and_only_that_is_rewritten(spark, export, tmp_path):
     export.sale(1, "2023-01-20", 100.0)
     export.sale(1, "2025-06-10", 7.0)
