@@ -44,7 +44,7 @@ def taken_on() -> Column:
 
 
 def in_term(day: date) -> Column:
-    """The detailed rent roll's rule: within the contract's dates, or month-to-month and current.
+    """The detailed rent roll's rule: within the lease's dates, or month-to-month and current.
 
     Move-in and termination dates play no role, and canceled leases count.
     """

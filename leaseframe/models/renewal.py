@@ -62,7 +62,10 @@ class RenewalModel:
         """
         cells = past.groupBy("class_level", *_NUMERIC, F.expr("double(renewed) AS label")).count()
         prior = past.sparkSession.range(2, numPartitions=1).selectExpr(
-            "'class' AS class_level", *(f"0D AS {name}" for name in _NUMERIC), "double(id) AS label", "1L AS count"
+            "array('class') AS class_level",
+            *(f"0D AS {name}" for name in _NUMERIC),
+            "double(id) AS label",
+            "1L AS count",
         )
         regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION)
         training = materialize(cells.unionByName(prior), "renewal-cells")

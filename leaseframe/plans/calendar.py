@@ -45,6 +45,10 @@ class ReportingCalendar:
         """The months that end on the eve of the reporting date."""
         return Period(add_months(self.as_of, -count), self.as_of - ONE_DAY)
 
+    def closed_months(self, count: int) -> Period:
+        """The whole calendar months before that of the reporting date."""
+        return ReportingCalendar(self.as_of.replace(day=1)).past_months(count)
+
     def coming_months(self, count: int) -> Period:
         """The months that begin on the reporting date."""
         return Period(self.as_of, add_months(self.as_of, count) - ONE_DAY)

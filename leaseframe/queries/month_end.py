@@ -68,12 +68,12 @@ def missing_sales_report(
 
 def sales_reporting_gaps(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """The runs of months in the last three years for which a tenant owes sales figures."""
-    return obligations.sales_reporting_gaps(Portfolio.from_export(spark, export), *calendar.past_months(36))
+    return obligations.sales_reporting_gaps(Portfolio.from_export(spark, export), *calendar.closed_months(36))
 
 
 def comparable_sales(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Each property's sales growth in the last twelve months, among the tenants that also traded a year before."""
-    return trading.comparable_sales(Portfolio.from_export(spark, export), *calendar.past_months(12))
+    return trading.comparable_sales(Portfolio.from_export(spark, export), *calendar.closed_months(12))
 
 
 def approx_sales_percentiles(spark: SparkSession, export: str) -> DataFrame:
