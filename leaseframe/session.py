@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever each partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A stage of the larger reports has more generated classes than the default cache holds.
+    # Reports share most of their steps, so keep the code that Spark generates for them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams never forget a key, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
