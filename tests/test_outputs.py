@@ -84,8 +84,9 @@ def test_a_stopped_month_end_is_finished_without_redoing_reports(spark, export,
     export.deposit(1)
     folder, pack = export.write(), tmp_path / "pack"
 
+    unwritable = DepositRegister(export.portfolio()).lines().withColumn("balance", F.col("balance") / 0)
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(DepositRegister, "order", lambda report: [F.col("balance") / 0])
+        patch.setattr(DepositRegister, "lines", lambda report: unwritable)
         run_month_end(spark, folder, str(pack), AS_OF)
     finished = set(pack.glob("*_report/*/*.parquet"))
     assert not (pack / "manifest").exists() and not (pack / "deposit_report").exists()
