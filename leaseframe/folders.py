@@ -4,8 +4,9 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,23 @@ class Folder:
         listing = self._files.listStatus(self._location) if self.exists() else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a new file into the folder and return its full address."""
+        location = self._files.makeQualified((self / name)._location)
+        with closing(self._files.create(location, False)) as stream:
+            stream.write(content)
+        return location.toString()
+
+    def reserved_date(self) -> date | None:
+        """The reporting date that the folder is marked with, if any."""
+        marks = [name.removeprefix(_DATE_MARK) for name in self.names() if name.startswith(_DATE_MARK)]
+        return date.fromisoformat(marks[0]) if marks else None
+
     def reserve_for(self, as_of: date) -> None:
         """Mark the folder with a reporting date, so that a restart with another date cannot mix the two."""
-        mark = f"{_DATE_MARK}{as_of}"
-        if others := [name for name in self.names() if name.startswith(_DATE_MARK) and name != mark]:
-            raise ValueError(f"{self.path} holds results as of {others[0].removeprefix(_DATE_MARK)}, not {as_of}")
-        (self / mark).create()
+        if (reserved := self.reserved_date()) not in (None, as_of):
+            raise ValueError(f"{self.path} holds results as of {reserved}, not {as_of}")
+        (self / f"{_DATE_MARK}{as_of}").create()
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
@@ -74,8 +86,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leaseframe-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="leaseframe-")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
