@@ -26,7 +26,8 @@ CUES = (b"licen", b"copyright", b"reserved", b"permission", b"unencumbered", b"c
 _FILLER = {b"the", b"a", b"version", b"v", b"license", b"http", b"https"}
 _DECISIVE = {b"not", b"no", b"non", b"never", b"nor", b"only", b"without", b"except", b"later", b"noncommercial"}
 _NEGATIONS = {b"not", b"never", b"longer"}
-_WORD = re.compile(rb"(?m)^\W{0,8}\d[.)](?=\s)|([a-z]+|\d+(?:\.\d+)*)")
+# A word or a number, unless that number only counts the items of a list.
+_WORD = re.compile(rb"[.:;]\W{0,24}\d[.)](?=\s)|([a-z]+|\d+(?:\.\d+)*)")
 _NOTICE_BYTES = 120
 # The fast strategy with a target length stores literals as they are, so that sizes reflect matches and nothing else.
 _PARAMETERS = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=15)
