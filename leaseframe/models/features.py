@@ -1,30 +1,12 @@
-"""Feature preparation that the regression models share."""
+"""What the regression models share."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Estimates are rounded to this many decimals, which hides the noise of adding partial sums in varying order.
 ESTIMATE_DIGITS = 6
 
-# The most frequent unit classes get a coefficient each, which bounds a model's size. Any others share the intercept.
-_MOST_CLASSES = 1000
-
 
 def class_level() -> Column:
-    """The unit class as a list of one word that is never null."""
-    return F.array(F.concat_ws(":", F.lit("class"), "unit_class"))
-
-
-def regression_pipeline(numeric: Sequence[str], regression: Estimator) -> Pipeline:
-    """A regression on the numeric columns and on `class_level`. A class not seen in training gets no effect."""
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="class_level", outputCol="class_vector", vocabSize=_MOST_CLASSES),
-            VectorAssembler(inputCols=[*numeric, "class_vector"], outputCol="features"),
-            regression,
-        ]
-    )
+    """The unit class as a join key that is never null."""
+    return F.concat_ws(":", F.lit("class"), "unit_class")

@@ -1,21 +1,22 @@
 """Market rent per square foot, learned from the rents at which past leases started.
 
-The logarithm of rent is regressed on time, unit size and unit class. What that leaves unexplained becomes a premium
-for each city and, on top of it, for each property. Premiums are tables, so there can be any number of places.
+Within each unit class, the logarithm of rent is regressed on time and unit size. What that leaves unexplained becomes a
+general level, then a premium for each class, on top of it for each city, and last for each property. Premiums are
+tables, so there can be any number of classes and places.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder, materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import or_zero, stable_sum
-from leaseframe.models.features import ESTIMATE_DIGITS, class_level, regression_pipeline
+from leaseframe.models.features import ESTIMATE_DIGITS, class_level
 from leaseframe.operators.charges import RENT_ITEM
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import first_per_group
@@ -23,11 +24,15 @@ from leaseframe.sinks.files import read_rows
 from leaseframe.sources.portfolio import Portfolio
 
 _NUMERIC = ("years", "log_area")
+_GROUPS = ("class_level", "city", "property_id")
 _REGULARIZATION = 0.001
 
-# A place's premium is pulled towards 0 as if it had this many more lettings without any premium.
+# A group's premium is pulled towards 0 as if it had this many more lettings without any premium.
 _PRIOR_LETTINGS = 2
 
+# Dollars per square foot and year, for a portfolio without any past letting.
+PRIOR_PSF = 20.0
+
 
 def opening_rents(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
     """Each rent charge on a unit with an area, at its first positive monthly amount, with the model's features."""
@@ -39,7 +44,7 @@ def opening_rents(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
         *named(
             opened_on=F.col("effective_date"),
             actual_psf=F.expr("12 * amount / base_area"),
-            years=F.expr("unix_date(effective_date) / 365.25D"),
+            years=F.expr("datediff(effective_date, DATE '2020-01-01') / 365.25D"),
             log_area=F.log("base_area"),
             class_level=class_level(),
         ),
@@ -48,52 +53,43 @@ def opening_rents(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
 
 @dataclass(frozen=True)
 class MarketRentModel:
-    """A fitted regression, and the `lettings` and their summed `residual` for each city and property."""
+    """The `level` and slopes of the regression, and the `lettings` and their summed `residual` in each group."""
 
-    pipeline: PipelineModel
-    places: DataFrame
+    coefficients: dict[str, float]
+    groups: DataFrame
 
     @classmethod
     def fit(cls, past: DataFrame) -> "MarketRentModel":
-        """Learn from rows of `opening_rents`."""
-        if past.isEmpty():
-            raise ValueError("there are no past rents to learn from")
+        """Learn from rows of `opening_rents`. Without any, every estimate is `PRIOR_PSF`."""
         labeled = past.withColumn("label", F.log("actual_psf"))
-        pipeline = regression_pipeline(_NUMERIC, LinearRegression(regParam=_REGULARIZATION)).fit(labeled)
-        places = (
-            pipeline.transform(labeled)
-            .groupBy("city", "property_id")
-            .agg(*named(lettings=F.count("*"), residual=stable_sum(F.expr("label - prediction"))))
-        )
-        return cls(pipeline, places)
+        coefficients = _regression(labeled)
+        residual = stable_sum(F.col("label") - _trend(coefficients))
+        return cls(coefficients, labeled.groupBy(*_GROUPS).agg(*named(lettings=F.count("*"), residual=residual)))
 
     @classmethod
     def load(cls, folder: Folder) -> "MarketRentModel":
         """A model that was saved earlier."""
-        return cls(PipelineModel.load(f"{folder.path}/regression"), folder.spark.read.parquet(f"{folder.path}/places"))
+        read = folder.spark.read
+        return cls(read.parquet(f"{folder.path}/regression").first().asDict(), read.parquet(f"{folder.path}/groups"))
 
     def save(self, folder: Folder) -> "MarketRentModel":
-        """Store the model in a new folder, and return it with its places read from there."""
+        """Store the model in a new folder, and return it with its groups read from there."""
+        coefficients = (F.lit(value).alias(name) for name, value in self.coefficients.items())
         with folder.publishing() as path:
-            self.pipeline.save(f"{path}/regression")
-            self.places.write.parquet(f"{path}/places")
-        return MarketRentModel(self.pipeline, read_rows(folder / "places", self.places.schema))
+            folder.spark.range(1, numPartitions=1).select(*coefficients).write.parquet(f"{path}/regression")
+            self.groups.write.parquet(f"{path}/groups")
+        return MarketRentModel(self.coefficients, read_rows(folder / "groups", self.groups.schema))
 
     def score(self, lettings: DataFrame) -> DataFrame:
-        """Add `estimated_psf`. A place without past lettings gets no premium."""
-        cities = self.places.groupBy("city").agg(
-            F.expr(f"sum(residual) / (sum(lettings) + {_PRIOR_LETTINGS}) AS city_premium")
-        )
-        beyond_city = "residual - lettings * coalesce(city_premium, 0)"
-        properties = (
-            splittable_join(self.places, cities, ["city"], "left")
-            .groupBy("property_id")
-            .agg(F.expr(f"sum({beyond_city}) / (sum(lettings) + {_PRIOR_LETTINGS}) AS property_premium"))
-        )
-        in_cities = splittable_join(lettings, cities, ["city"], "left")
-        located = splittable_join(in_cities, properties, ["property_id"], "left")
-        log_rent = F.round(F.col("prediction") + or_zero("city_premium") + or_zero("property_premium"), ESTIMATE_DIGITS)
-        return self.pipeline.transform(located).select(*lettings.columns, F.exp(log_rent).alias("estimated_psf"))
+        """Add `estimated_psf`. A class or place without past lettings gets no premium."""
+        scored, groups = lettings.withColumn("log_rent", _trend(self.coefficients)), self.groups
+        premium = or_zero("premium")
+        for key in _GROUPS:
+            premiums = groups.groupBy(key).agg(F.expr(f"sum(residual) / (sum(lettings) + {_PRIOR_LETTINGS}) AS premium"))
+            scored, groups = (splittable_join(rows, premiums, [key], "left") for rows in (scored, groups))
+            scored = scored.withColumn("log_rent", F.col("log_rent") + premium).drop("premium")
+            groups = groups.withColumn("residual", F.col("residual") - F.col("lettings") * premium).drop("premium")
+        return scored.select(*lettings.columns, F.exp(F.round("log_rent", ESTIMATE_DIGITS)).alias("estimated_psf"))
 
 
 def market_rent_estimate(portfolio: Portfolio, cutoff: date, model_folder: Folder) -> DataFrame:
@@ -102,3 +98,25 @@ def market_rent_estimate(portfolio: Portfolio, cutoff: date, model_folder: Folde
     model = MarketRentModel.fit(lettings.where(F.col("opened_on") < cutoff)).save(model_folder)
     scored = model.score(lettings.where(F.col("opened_on") >= cutoff))
     return scored.select("charge_id", "unit_id", "actual_psf", "estimated_psf")
+
+
+def _trend(coefficients: dict[str, float]) -> Column:
+    return sum((F.col(name) * coefficients[name] for name in _NUMERIC), F.lit(coefficients["level"]))
+
+
+def _regression(labeled: DataFrame) -> dict[str, float]:
+    """Least squares on the deviations from each class's means, so that no class's level bends a slope."""
+    columns = (*_NUMERIC, "label")
+    pairs = {f"{first}_{second}": F.col(first) * F.col(second) for first in _NUMERIC for second in columns}
+    sums = [stable_sum(name).alias(name) for name in columns]
+    classes = labeled.groupBy("class_level").agg(
+        F.count("*").alias("lettings"), *sums, *(stable_sum(product).alias(name) for name, product in pairs.items())
+    )
+    scatter = (stable_sum(F.col(name) - product / F.col("lettings")) for name, product in pairs.items())
+    lettings, *totals = classes.agg(F.sum("lettings"), *sums, *scatter).first()
+    if not lettings:
+        return {"level": math.log(PRIOR_PSF), **dict.fromkeys(_NUMERIC, 0.0)}
+    means, equations = np.divide(totals[: len(columns)], lettings), np.reshape(totals[len(columns) :], (-1, len(columns)))
+    ridge = _REGULARIZATION * lettings * np.eye(len(_NUMERIC))
+    slopes = np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1])
+    return {"level": float(means[-1] - means[:-1] @ slopes), **dict(zip(_NUMERIC, slopes.tolist()))}

@@ -1,28 +1,34 @@
 """How likely a lease is to be renewed, learned from past expiries by logistic regression.
 
 The model sees only what is known while a lease runs: its length, its space, whether it is month-to-month and whether
-it is itself a renewal.
+it is itself a renewal. The effects of unit classes are a table, so there can be any number of them.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder, materialize
 from leaseframe.functions.columns import named
-from leaseframe.models.features import ESTIMATE_DIGITS, class_level, regression_pipeline
+from leaseframe.functions.numbers import or_zero, stable_sum
+from leaseframe.models.features import ESTIMATE_DIGITS, class_level
 from leaseframe.operators.estate import premises
+from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.renewals import predecessors, tenancies, with_renewed
 from leaseframe.sources.portfolio import Portfolio
 
 _NUMERIC = ("term_size", "area_size", "lacks_area", "lacks_unit", "rolls_monthly", "is_renewal")
 _REGULARIZATION = 0.01
 
+# A class's effect on the log-odds is pulled towards 0 by a prior with this standard deviation.
+_CLASS_SPREAD = 0.5
+
 
 def expiries(portfolio: Portfolio) -> DataFrame:
     """One row per lease with an end date: its features, and whether it has been `renewed` so far."""
@@ -49,9 +55,10 @@ def expiries(portfolio: Portfolio) -> DataFrame:
 
 @dataclass(frozen=True)
 class RenewalModel:
-    """A fitted model over the columns of `expiries`."""
+    """A fitted regression over the columns of `expiries`, and each class's `class_effect` on its log-odds."""
 
     pipeline: PipelineModel
+    classes: DataFrame
 
     @classmethod
     def fit(cls, past: DataFrame) -> "RenewalModel":
@@ -60,31 +67,35 @@ class RenewalModel:
         Features come in coarse steps, so the solver iterates over a few thousand weighted cells however many leases
         there are. One imagined renewal and one imagined lapse keep the fit defined for a portfolio without history.
         """
-        cells = past.groupBy("class_level", *_NUMERIC, F.expr("double(renewed) AS label")).count()
+        cells = past.groupBy(*_NUMERIC, F.expr("double(renewed) AS label")).count()
         prior = past.sparkSession.range(2, numPartitions=1).selectExpr(
-            "array('class') AS class_level",
-            *(f"0D AS {name}" for name in _NUMERIC),
-            "double(id) AS label",
-            "1L AS count",
+            *(f"0D AS {name}" for name in _NUMERIC), "double(id) AS label", "1L AS count"
         )
+        features = VectorAssembler(inputCols=list(_NUMERIC), outputCol="features")
         regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION)
-        training = materialize(cells.unionByName(prior), "renewal-cells")
-        return cls(regression_pipeline(_NUMERIC, regression).fit(training))
+        pipeline = Pipeline(stages=[features, regression]).fit(materialize(cells.unionByName(prior), "renewal-cells"))
+        # One Newton step from the regression's estimates.
+        expected = vector_to_array(F.col("probability"))[1]
+        surplus, variance = stable_sum(F.expr("double(renewed)") - expected), stable_sum(expected * (1 - expected))
+        effect = (surplus / (variance + _CLASS_SPREAD**-2)).alias("class_effect")
+        return cls(pipeline, pipeline.transform(past).groupBy("class_level").agg(effect))
 
     @classmethod
     def load(cls, folder: Folder) -> "RenewalModel":
         """A model that was saved earlier."""
-        return cls(PipelineModel.load(folder.path))
+        return cls(PipelineModel.load(f"{folder.path}/regression"), folder.spark.read.parquet(f"{folder.path}/classes"))
 
     def save(self, folder: Folder) -> None:
         """Store the model in a new folder."""
         with folder.publishing() as path:
-            self.pipeline.save(path)
+            self.pipeline.save(f"{path}/regression")
+            self.classes.write.parquet(f"{path}/classes")
 
     def score(self, leases: DataFrame) -> DataFrame:
-        """Add the `probability` of renewal."""
-        probability = F.round(vector_to_array(F.col("probability"))[1], ESTIMATE_DIGITS)
-        return self.pipeline.transform(leases).select(*leases.columns, probability.alias("probability"))
+        """Add the `probability` of renewal. A class without past expiries has no effect."""
+        scored = self.pipeline.transform(splittable_join(leases, self.classes, ["class_level"], "left"))
+        log_odds = vector_to_array(F.col("rawPrediction"))[1] + or_zero("class_effect")
+        return scored.select(*leases.columns, F.round(1 / (1 + F.exp(-log_odds)), ESTIMATE_DIGITS).alias("probability"))
 
 
 def renewal_likelihood(portfolio: Portfolio, cutoff: date, last: date, as_of: date, model_folder: Folder) -> DataFrame:

@@ -1,7 +1,8 @@
 """Which tenants on percentage rent report sales that look too low, as a list to start audits from.
 
-Monthly sales are first freed of what all tenants did in that month, such as the season. A lease's recent level is
-then held against its own earlier level, and its sales per square foot against those of its unit class.
+Only months that both a term and the tenancy wholly cover count. They are first freed of what all tenants did in that
+month, such as the season. A lease's change against its own earlier level, and its sales per square foot, are then each
+held against what is usual in its unit class.
 """
 
 from datetime import date
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import is_true, named
 from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.numbers import cents, median_log
-from leaseframe.functions.tenure import is_binding
+from leaseframe.functions.numbers import cents, median_log, or_zero
+from leaseframe.functions.tenure import is_binding, over_on
 from leaseframe.operators.estate import premises
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import numbered_within
@@ -25,10 +26,12 @@ from leaseframe.sources.portfolio import Portfolio
 FLAG_SCORE = 3.0
 
 _MIN_MONTHS = 3
-_MIN_PEERS = 5
 
-# Keeps a class of nearly identical tenants from turning a tiny difference into a large score.
-_MIN_SPREAD = 0.05
+# A class's norm is blended with the portfolio's, which weighs as much as this many of its leases.
+_PRIOR_LEASES = 16
+
+# Noise that every lease has. It keeps nearly identical tenants from turning a tiny difference into a large score.
+_BASE_SPREAD = 0.06
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -40,13 +43,15 @@ def underreporting_flags(
     """One row per percentage-rent lease that reported in the last `recent_months` full months before `as_of`.
 
     `history_ratio` and `peer_ratio` are 1 for an ordinary lease and null where there is too little to compare.
-    `score` combines by how many standard deviations each falls short, and `audit_rank` orders a company's leases by it.
+    One fall lowers both, so `score` is the larger shortfall, in standard deviations, discounted for missing months.
+    `audit_rank` orders a company's leases by it.
     """
     recent_from = add_months(as_of.replace(day=1), -recent_months)
     period = F.col("transaction_date").between(add_months(recent_from, -earlier_months), as_of.replace(day=1) - ONE_DAY)
-    leases = portfolio.leases.where(is_binding() & (F.size(live_entries("rent_percentages")) > 0))
+    leases = portfolio.leases.where(is_binding())
+    totals = monthly_sales(reported_sales(portfolio).where(period)).join(leases, "lease_id").where(_is_whole_month())
     levels = materialize(
-        _sales_levels(monthly_sales(reported_sales(portfolio).where(period)), recent_from)
+        _sales_levels(totals, recent_from)
         .join(leases.selectExpr("lease_id", "lease_company_id AS company_relation_id"), "lease_id")
         .join(premises(portfolio), "lease_id", "left")
         .withColumns(
@@ -58,18 +63,15 @@ def underreporting_flags(
         ),
         "sales-levels",
     )
-    norms = levels.groupBy("peer_group").agg(
-        *named(usual_change=_quartiles("change"), usual_density=_quartiles("density"))
-    )
-    history_gap = _shortfall(F.col("change"), F.col("usual_change"))
-    peer_difference = F.expr("density - usual_density[1]")
-    score = F.round(F.hypot(history_gap, _shortfall(peer_difference, F.col("usual_density"))), 3)
+    norms = levels.groupBy("peer_group").agg(*_norm(levels, "change"), *_norm(levels, "density"))
+    evidence = F.sqrt(F.col("months_reported") / recent_months)
+    score = F.round(F.greatest(_shortfall("change"), _shortfall("density")) * evidence, 3)
     scored = splittable_join(levels, norms, ["peer_group"]).select(
         "lease_id", "company_relation_id", "unit_class", "area", "months_reported",
         *named(
             monthly_sales=cents(F.exp("recent")),
-            history_ratio=F.round(F.exp("change"), 3),
-            peer_ratio=F.round(F.exp(peer_difference), 3),
+            history_ratio=F.expr("round(exp(change - usual_change), 3)"),
+            peer_ratio=F.expr("round(exp(density - usual_density), 3)"),
             score=score,
             flagged=score >= FLAG_SCORE,
         ),
@@ -77,6 +79,18 @@ def underreporting_flags(
     return numbered_within(scored, "company_relation_id", [F.desc("score"), F.asc("lease_id")], "audit_rank")
 
 
+def _is_whole_month() -> Column:
+    """True where one term and the tenancy both cover all of `month`. A missing date sets no bound."""
+    first, last = F.col("month"), F.last_day("month")
+
+    def covers(start: Column, end: Column) -> Column:
+        return ~is_true((start > first) | (end < last))
+
+    terms = live_entries("rent_percentages", "overage_start_date", "overage_end_date")
+    in_place = covers(F.greatest("lease_start", "move_in"), F.least(over_on(), "lease_termination", "actual_move_out"))
+    return in_place & F.exists(terms, lambda term: covers(term.overage_start_date, term.overage_end_date))
+
+
 def _sales_levels(totals: DataFrame, recent_from: date) -> DataFrame:
     """Per lease with recent sales, the logarithms of its typical `recent` and `earlier` month, market moves removed."""
     logs = totals.select("lease_id", "month", F.expr("ln(greatest(sales_total, 1)) AS log_sales"))
@@ -98,12 +112,20 @@ def _sales_levels(totals: DataFrame, recent_from: date) -> DataFrame:
     )
 
 
-def _quartiles(logarithm: str) -> Column:
-    """Exact quartiles, or null among too few peers. Rounding bounds the aggregate's size, as in `median_log`."""
-    return F.when(F.count(logarithm) >= _MIN_PEERS, F.percentile(F.round(logarithm, 3), [0.25, 0.5, 0.75]))
+def _norm(levels: DataFrame, logarithm: str) -> list[Column]:
+    """Aggregates for a class's usual value and spread: those of a mixture of its own leases and the portfolio's.
 
-
-def _shortfall(difference: Column, quartiles: Column) -> Column:
-    """By how many robust standard deviations a difference lies below 0, or 0 if it does not or is unknown."""
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
-    return F.greatest(-difference / spread, F.lit(0))
+    The gap between the two centres widens the spread, so a small class that moves together is not flagged.
+    """
+    # Rounding bounds the aggregate's size, as in `median_log`.
+    quartiles = F.percentile(F.round(logarithm, 3), [0.25, 0.5, 0.75])
+    centre, spread = or_zero(quartiles[1]), or_zero((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE)
+    overall_centre, overall_spread = levels.agg(centre, spread).first()
+    own, gap = F.count(logarithm) / (F.count(logarithm) + _PRIOR_LEASES), centre - overall_centre
+    variance = own * spread**2 + (1 - own) * (overall_spread**2 + own * gap**2) + _BASE_SPREAD**2
+    return [(overall_centre + own * gap).alias(f"usual_{logarithm}"), F.sqrt(variance).alias(f"{logarithm}_spread")]
+
+
+def _shortfall(logarithm: str) -> Column:
+    """By how many standard deviations a value lies below the usual one, or 0 if it does not or is unknown."""
+    return F.expr(f"greatest((usual_{logarithm} - {logarithm}) / {logarithm}_spread, 0)")

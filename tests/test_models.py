@@ -9,7 +9,7 @@ from pytest import approx
 from leaseframe import Portfolio
 from leaseframe.folders import Folder
 from leaseframe.functions.dates import add_months
-from leaseframe.models.market_rent import MarketRentModel, market_rent_estimate, opening_rents
+from leaseframe.models.market_rent import PRIOR_PSF, MarketRentModel, market_rent_estimate, opening_rents
 from leaseframe.models.renewal import RenewalModel, expiries
 from leaseframe.models.sales_forecast import sales_forecast
 from leaseframe.models.underreporting import underreporting_flags
@@ -75,9 +75,27 @@ def test_market_rent_ignores_recent_amounts_and_serves_unseen_places(spark, expo
     assert estimated.items() <= again.items()
 
 
-def test_market_rent_needs_a_past(export):
-    with pytest.raises(ValueError, match="no past rents"):
-        MarketRentModel.fit(opening_rents(export.portfolio()))
+def test_without_a_past_market_rent_is_the_prior(spark, export, tmp_path):
+    assert market_rent_estimate(export.portfolio(), CUTOFF, Folder(spark, tmp_path / "empty")).isEmpty()
+    export.letting(1, amount(9e6, "2024-01-01"))
+    estimated = market_rent_estimate(export.portfolio(), CUTOFF, Folder(spark, tmp_path / "new"))
+    assert by_key(estimated, "charge_id", "estimated_psf") == approx({1: PRIOR_PSF})
+
+
+@pytest.mark.parametrize(("model", "estimate"), [(MarketRentModel, "estimated_psf"), (RenewalModel, "probability")])
+def test_the_rarest_of_many_classes_keeps_its_effect_in_any_partitioning(spark, model, estimate):
+    def estimates_from(partitions: int) -> dict:
+        same = ("years", "log_area", "term_size", "area_size", "lacks_area", "lacks_unit", "rolls_monthly", "is_renewal")
+        past = spark.range(0, 5999, 1, partitions).selectExpr(
+            "id", "string(id % 1500) AS class_level", "id % 1500 = 1499 OR id % 1500 < 700 AS renewed",
+            "if(renewed, 80D, 10D) AS actual_psf", "'Town' AS city", "1L AS property_id",
+            *(f"1D AS {name}" for name in same),
+        )
+        return by_key(model.fit(past).score(past.where("id < 1500")), "id", estimate)
+
+    first = estimates_from(1)
+    assert first[1499] > 1.3 * first[1498]
+    assert first == estimates_from(7)
 
 
 def test_the_forecast_beats_last_years_mean(spark, sample_export):
@@ -131,6 +149,26 @@ def test_only_sales_that_are_low_against_the_market_are_flagged(export):
     assert {row["lease_id"]: row["history_ratio"] for row in ranked[:2]} == approx({1: 0.5, 2: 1}, abs=0.01)
 
 
+def test_innocent_falls_are_not_flagged_and_halved_sales_rank_first(export):
+    def store(lease: int, unit_class: str, recent: list[float], term: dict | None = None, **columns) -> None:
+        export.unit(lease, unit_class=unit_class)
+        export.lease(lease, [lease], rent_percentages=[term or {"item_id": "PCT"}], **columns)
+        report_monthly(export, lease, "2022-01-15", [10_000.0 * share for share in (*[1] * 18, *recent)])
+
+    halved, part_month, expired, dip, one_month = range(1, 6)
+    store(halved, "Shop", [0.5] * 6)
+    store(part_month, "Shop", [1, 0.1], actual_move_out=day("2023-08-03"))
+    store(expired, "Shop", [0.1] * 6, {"overage_end_date": day("2023-06-30")})
+    store(dip, "Cinema", [0.85] * 6)
+    store(one_month, "Shop", [0.75])
+    for lease in range(10, 60):
+        store(lease, *(("Kiosk", [0.8] * 6) if lease < 20 else ("Shop", [1] * 6)))
+
+    ranked = rows_of(underreporting_flags(export.portfolio(), CUTOFF).orderBy("audit_rank"))
+    assert [row["lease_id"] for row in ranked if row["flagged"]] == [ranked[0]["lease_id"]] == [halved]
+    assert expired not in {row["lease_id"] for row in ranked}
+
+
 def test_audit_scores_are_defined_on_odd_rows(spark, rough_export):
     scores = by_key(estimates.sales_underreporting_flags(spark, rough_export), "lease_id", "score")
     assert scores and all(0 <= score < math.inf for score in scores.values())
