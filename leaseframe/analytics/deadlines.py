@@ -11,7 +11,7 @@ from leaseframe.functions.dates import ONE_DAY
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.frequency import recurs
 from leaseframe.functions.numbers import cents, sum_or_zero
-from leaseframe.functions.tenure import charge_runs_on, runs_past
+from leaseframe.functions.tenure import over_on, runs_past
 from leaseframe.operators.deposits import typed_invoices
 from leaseframe.operators.estate import with_own_property, with_tenant
 from leaseframe.selection import EVERYTHING, Scope
@@ -32,7 +32,8 @@ def critical_dates(portfolio: Portfolio, first: date, last: date, scope: Scope =
     """A property manager's diary from `first` through `last`, which otherwise takes six reports to put together.
 
     One row per lease, day, `event` and `subject`, for binding leases that were not over on the eve of `first`. The
-    subject is the type of insurance or clause, the bank of a letter of credit, or the item of a charge.
+    subject is the type of insurance or clause, the bank of a letter of credit, or the item of a charge. A price
+    change after the end of its lease or charge is never billed, and so is not listed.
     """
     leases = portfolio.leases.where(runs_past(first - ONE_DAY))
     policies = leases.select("lease_id", F.inline(live_entries("insurances", "insurance_type", "expiration_date")))
@@ -43,7 +44,7 @@ def critical_dates(portfolio: Portfolio, first: date, last: date, scope: Scope =
             portfolio.clauses, "lease_category", clause_notice="notification_date", clause_expiry="expiration_date"
         ),
         _events(portfolio.deposits, "letter_of_credit_bank", credit_letter_expiry="letter_of_credit_expiration_date"),
-        *_price_events(portfolio, first, last),
+        *_price_events(portfolio, leases, first, last),
     ]
     due = reduce(DataFrame.union, events).where(F.col("due_on").between(first, last)).distinct()
     return due.join(with_tenant(with_own_property(leases, portfolio, scope), portfolio, "left"), "lease_id").select(
@@ -52,15 +53,18 @@ def critical_dates(portfolio: Portfolio, first: date, last: date, scope: Scope =
 
 
 def deposit_aging(portfolio: Portfolio, as_of: date) -> DataFrame:
-    """Per property, the money still due on deposit invoices that were not reversed, by days past due on `as_of`.
+    """Per property, the money due on `as_of` on deposit invoices that were not reversed, by days past due.
 
+    The ledger dates an invoice and its full payment, but no part payment. So an invoice that was settled after `as_of`
+    counts in full, and on one that is still open, part payments count as made. An undated invoice counts as issued.
     An invoice belongs to its lease's property id, or to the null property if it has no lease.
     """
-    due = F.col("amount_due")
+    settled_on = F.col("full_payment_date")
+    due = F.when(settled_on > as_of, F.col("original_amount")).when(settled_on.isNull(), F.col("amount_due"))
     buckets = (cents(sum_or_zero(F.when(F.expr(days), due))).alias(name) for name, days in _AGING_BUCKETS.items())
     return (
         typed_invoices(portfolio)
-        .where((due > 0) & ~is_true("is_reversed"))
+        .where((due > 0) & ~is_true("is_reversed") & ~is_true(F.col("invoice_date") > as_of))
         .withColumn("days_overdue", F.datediff(F.lit(as_of), "due_date"))
         .join(portfolio.leases.selectExpr("lease_id", "lease_property_id AS property_id"), "lease_id", "left")
         .groupBy("property_id")
@@ -74,13 +78,15 @@ def _events(rows: DataFrame, subject: ColumnOrName, **days: str) -> DataFrame:
     return rows.select("lease_id", as_column(subject).cast("string").alias("subject"), F.inline(F.array(*events)))
 
 
-def _price_events(portfolio: Portfolio, first: date, last: date) -> list[DataFrame]:
-    """Agreed steps and index adjustments of charges that still run on the day."""
+def _price_events(portfolio: Portfolio, leases: DataFrame, first: date, last: date) -> list[DataFrame]:
+    """Agreed steps and index adjustments of charges that still run on the day, as do their leases."""
+    last_day = F.least("terminate_date", over_on(), F.lit(last))
+    charges = portfolio.charges.join(leases, "lease_id").withColumn("last_day", last_day)
     agreed = portfolio.amounts.where(recurs() & F.col("effective_date").between(first, last))
-    steps = agreed.join(portfolio.charges, "charge_id").where(charge_runs_on(F.col("effective_date")))
+    steps = agreed.select("charge_id", "effective_date").distinct().join(charges, "charge_id")
     adjustments = live_entries("cpi_controls", "next_adjustment_date").next_adjustment_date
-    indexed = portfolio.charges.withColumn("adjusts_on", F.explode(adjustments))
+    indexed = charges.withColumn("adjusts_on", F.explode(adjustments))
     return [
-        _events(steps, "item_id", price_step="effective_date"),
-        _events(indexed.where(charge_runs_on(F.col("adjusts_on"))), "item_id", index_adjustment="adjusts_on"),
+        _events(steps.where("effective_date <= last_day"), "item_id", price_step="effective_date"),
+        _events(indexed.where("adjusts_on <= last_day"), "item_id", index_adjustment="adjusts_on"),
     ]

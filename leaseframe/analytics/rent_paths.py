@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import named
-from leaseframe.functions.dates import DAYS_PER_YEAR, ONE_DAY
+from leaseframe.functions.dates import DAYS_PER_YEAR
 from leaseframe.functions.entries import live_entries
-from leaseframe.functions.frequency import recurs, roll_annual
+from leaseframe.functions.frequency import recurs
 from leaseframe.functions.numbers import MONEY
-from leaseframe.functions.tenure import charge_runs_on, is_binding, is_current
-from leaseframe.operators.charges import classified
-from leaseframe.operators.joins import splittable_join
+from leaseframe.functions.recurrence import occurrences_before
+from leaseframe.functions.tenure import charge_runs_on, is_binding, is_current, left_before
+from leaseframe.operators.bills import billing_runs
+from leaseframe.operators.charges import amounts_in, classified
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
@@ -47,21 +48,22 @@ def step_history(portfolio: Portfolio, charges: DataFrame) -> DataFrame:
 def straight_line_rent(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Per binding lease whose fixed term includes `as_of`, its base rent spread evenly over that term.
 
-    Accounts recognize rent evenly although steps and free months bill it unevenly. `deferred_rent` is what has been
-    recognized before `as_of` but not yet billed. Amounts accrue by the day, at their annual rate.
+    Accounts recognize rent evenly although steps, free months and one-time concessions bill it unevenly. Each period is
+    billed in full on its first day. `deferred_rent` is what has been recognized before `as_of` but not yet billed.
+    Leases that were terminated or vacated before that day have no balance left and are absent.
     """
-    in_term = portfolio.leases.where(is_binding() & F.lit(as_of).between(F.col("lease_start"), F.col("lease_end")))
-    charges = classified(portfolio.charges.join(in_term, "lease_id"), portfolio, scope).where("is_rent")
+    in_term = is_binding() & F.lit(as_of).between(F.col("lease_start"), F.col("lease_end")) & ~left_before(as_of)
+    charges = classified(portfolio.charges.join(portfolio.leases.where(in_term), "lease_id"), portfolio, scope)
 
-    def billed_through(day: Column) -> Column:
-        days = F.datediff(F.least("valid_to", day), F.greatest("valid_from", "lease_start")) + 1
-        return F.sum(roll_annual() * F.greatest(days, F.lit(0))) / DAYS_PER_YEAR
+    def billed_before(day: Column) -> Column:
+        bills = occurrences_before(F.least("stop", day)) - occurrences_before(F.col("lease_start"))
+        return F.sum(F.col("amount") * F.greatest(bills, F.lit(0))).cast("double")
 
     daily_rent = F.col("total_rent") / (F.datediff("lease_end", "lease_start") + 1)
     return (
-        step_history(portfolio, charges)
+        billing_runs(amounts_in(portfolio, scope), charges.where("is_rent"))
         .groupBy("lease_id", "lease_start", "lease_end")
-        .agg(*named(total_rent=billed_through(F.col("lease_end")), billed=billed_through(F.lit(as_of - ONE_DAY))))
+        .agg(*named(total_rent=billed_before(F.date_add("lease_end", 1)), billed=billed_before(F.lit(as_of))))
         .withColumn("annual_average", daily_rent * DAYS_PER_YEAR)
         .withColumn("recognized", daily_rent * F.datediff(F.lit(as_of), "lease_start"))
         .withColumn("deferred_rent", F.expr("recognized - billed"))
@@ -88,9 +90,9 @@ def floor_projection(portfolio: Portfolio, as_of: date, last: date) -> DataFrame
     in_effect = portfolio.amounts.where(recurs() & F.col("amount").isNotNull() & (F.col("effective_date") <= as_of))
     compounded = F.aggregate(F.expr("sequence(year(first_date), year(last_date))"), F.array("amount"), _raised)
     return (
-        splittable_join(in_effect, indexed, ["charge_id"])
-        .groupBy(*indexed.columns)
+        in_effect.groupBy("charge_id")
         .agg(F.expr(f"try_cast(max(struct(effective_date, amount)).amount AS {MONEY}) AS amount"))
+        .join(indexed, "charge_id")
         .select(*indexed.columns, F.posexplode(compounded).alias("step", "amount"))
         .withColumn("adjustment_date", F.expr("add_months(first_date, 12 * (step - 1))"))
         .where("step > 0 AND adjustment_date <= last_date")

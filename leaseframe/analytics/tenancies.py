@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.analytics.audits import duplicate_leases
 from leaseframe.folders import materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.frequency import recurs, roll_annual
 from leaseframe.functions.numbers import cents, sum_or_zero
-from leaseframe.functions.tenure import charge_runs_on
-from leaseframe.operators.charges import RENT_ITEM
+from leaseframe.functions.tenure import charge_runs_on, left_before, runs_past
+from leaseframe.operators.charges import RENT_ITEM, largest_amounts
 from leaseframe.operators.estate import HOLDING, premises
 from leaseframe.operators.graphs import chain_roots
 from leaseframe.operators.joins import splittable_join
@@ -36,11 +37,16 @@ def renewal_chains(portfolio: Portfolio) -> DataFrame:
 
 
 def tenant_retention(portfolio: Portfolio, first: date, last: date) -> DataFrame:
-    """Per property id and year, the leases and area that ended from `first` through `last`, and the part renewed."""
+    """Per property id and year, the leases and area that ended from `first` through `last`, and the part renewed.
+
+    Second entries of a lease are left out. `holdover_leases` were not renewed but still run month to month on `last`.
+    """
     ended = tenancies(portfolio).where(F.col("lease_end").between(first, last))
+    ended = ended.join(duplicate_leases(portfolio), "lease_id", "anti")
     totals = named(
         expired_leases=F.count("*"),
         renewed_leases=F.count_if("renewed"),
+        holdover_leases=F.count_if(~F.col("renewed") & runs_past(last) & ~left_before(last)),
         expired_area=sum_or_zero("area"),
         renewed_area=sum_or_zero(F.when(F.col("renewed"), F.col("area"))),
     )
@@ -74,9 +80,9 @@ def renewal_spreads(portfolio: Portfolio, item: str = RENT_ITEM) -> DataFrame:
 def _first_and_last_rents(portfolio: Portfolio, item: str) -> DataFrame:
     """Per lease and unit, the annual rent on each of the `_RENT_DAYS`. It is read twice, so it is stored."""
     charges = portfolio.charges.where(F.col("item_id") == item).join(tenancies(portfolio), "lease_id")
-    amounts = portfolio.amounts.where(recurs() & F.col("amount").isNotNull()).withColumn("annual", roll_annual())
+    amounts = largest_amounts(portfolio.amounts.where(recurs() & F.col("amount").isNotNull()))
     rents = (
-        splittable_join(amounts, charges, ["charge_id"])
+        splittable_join(amounts.withColumn("annual", roll_annual()), charges, ["charge_id"])
         .groupBy(*HOLDING, "charge_id")
         .agg(*(_annual_amount_on(day).alias(name) for name, day in _RENT_DAYS.items()))
         .groupBy(*HOLDING)

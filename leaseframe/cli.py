@@ -14,13 +14,15 @@ from leaseframe import queries
 from leaseframe.folders import Folder
 from leaseframe.plans.calendar import ReportingCalendar
 from leaseframe.plans.exports import export_budget
+from leaseframe.plans.intake import stage_and_report
 from leaseframe.plans.month_end import run_month_end
 from leaseframe.plans.report_run import run_report
 from leaseframe.plans.snapshots import StoredRentRoll
 from leaseframe.reports import REPORTS, AnnualBudget, RentRoll, Report
+from leaseframe.reports.pick_lists import PickLists
 from leaseframe.selection import FlagChoice, Scope, TextChoice
 from leaseframe.session import build_session
-from leaseframe.sinks.files import write_rows
+from leaseframe.sinks.files import write_missing, write_rows
 from leaseframe.sources.portfolio import Portfolio
 from leaseframe.streaming.charges import LatestAmountStream
 from leaseframe.streaming.deposits import DepositCollectionsStream
@@ -42,7 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.job(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if "as_of" in options and options.as_of is None:
+        options.as_of = Folder(spark, options.output).reserved_date() or date.today()
+    options.job(spark, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -60,13 +65,20 @@ def build_parser() -> argparse.ArgumentParser:
     _add_report_options(_add_command(commands, "budget-import", _budget_import), AnnualBudget, needs_company=False)
     _add_as_of(_add_command(commands, "month-end", _month_end))
     _add_as_of(_add_command(commands, "roll-forward", _roll_forward))
+    _add_as_of(_add_command(commands, "intake", _intake))
 
-    stream = _add_command(commands, "stream", _stream)
+    pick_lists = _add_command(commands, "pick-lists", _pick_lists)
+    _add_report_options(pick_lists, PickLists, needs_company=True)
+    _add_as_of(pick_lists)
+    _add_format(pick_lists)
+
+    stream = _add_command(commands, "stream", _stream, reads_flat=False)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
     _add_as_of(stream)
 
-    query = _add_command(commands, "query", _query)
+    query = _add_command(commands, "query", _query, reads_flat=False)
     query.add_argument("name", choices=queries.by_name(), metavar="NAME", help="one of: %(choices)s")
     _add_as_of(query)
     _add_format(query)
@@ -85,21 +97,33 @@ def _budget_import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _month_end(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the month-end pack of all companies, or finish one that was stopped."""
-    run_month_end(spark, options.export, options.output, options.as_of)
+    run_month_end(spark, _portfolio(spark, options), options.output, options.as_of)
 
 
 def _roll_forward(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the rent roll that is stored in the output folder forward to a date."""
-    roll = RentRoll(Portfolio.from_export(spark, options.export), options.as_of)
+    roll = RentRoll(_portfolio(spark, options), options.as_of)
     changes = StoredRentRoll(Folder(spark, options.output)).merge(roll)
     log.info("tenancies: %s", dict(sorted(changes.groupBy("change").count().collect())))
 
 
+def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a delivery of tables: write the plain rent roll, and each staging view's numbers of rows and orphans."""
+    output = Folder(spark, options.output)
+    write_missing(stage_and_report(_portfolio(spark, options), options.as_of, output), output / "view_counts")
+
+
+def _pick_lists(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the values on offer for one company's report filters, given the choices made so far."""
+    lists = _chosen_report(spark, options).cascade(options.as_of)
+    write_rows(lists, Folder(spark, options.output) / "pick_lists", options.format, order=["list_name", "position"])
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current with the files that arrive in the export."""
     stream_class = _STREAMS[options.name]
-    stream = stream_class(spark, options.export, options.output, **_accepted_by(stream_class, as_of=options.as_of))
-    stream.start(options.every).awaitTermination()
+    settings = _accepted_by(stream_class, as_of=options.as_of, files_per_batch=options.files_per_batch)
+    stream_class(spark, options.export, options.output, **settings).start(options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,29 +137,38 @@ def _accepted_by(function: Callable, **offered) -> dict:
     return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
 
 
-def _chosen_report(spark: SparkSession, options: argparse.Namespace) -> Report:
+def _portfolio(spark: SparkSession, options: argparse.Namespace) -> Portfolio:
+    return (Portfolio.from_flat_files if options.flat else Portfolio.from_export)(spark, options.export)
+
+
+def _chosen_report(spark: SparkSession, options: argparse.Namespace) -> Report | PickLists:
     def given(fields: Sequence[dataclasses.Field]) -> dict:
         return {field.name: getattr(options, field.name) for field in fields}
 
-    portfolio = Portfolio.from_export(spark, options.export)
+    portfolio = _portfolio(spark, options)
     scope = Scope(**given(dataclasses.fields(Scope)))
     return options.report_class(portfolio, scope=scope, **given(_parameters(options.report_class)))
 
 
-def _parameters(report_class: type[Report]) -> list[dataclasses.Field]:
-    return [field for field in dataclasses.fields(report_class) if field not in dataclasses.fields(Report)]
+def _parameters(report_class: type) -> list[dataclasses.Field]:
+    common = {field.name for field in dataclasses.fields(Report)}
+    return [field for field in dataclasses.fields(report_class) if field.name not in common]
 
 
-def _add_command(commands, name: str, job: Job, described_by: type | None = None) -> argparse.ArgumentParser:
+def _add_command(
+    commands, name: str, job: Job, described_by: type | None = None, reads_flat: bool = True
+) -> argparse.ArgumentParser:
     described = described_by or job
     command = commands.add_parser(name, help=_summary(described), description=inspect.getdoc(described))
     command.add_argument("--export", required=True, metavar="FOLDER", help="where the tables are")
     command.add_argument("--output", required=True, metavar="FOLDER", help="where to write; nothing is overwritten")
+    if reads_flat:
+        command.add_argument("--flat", action="store_true", help="the folder holds the application's 23 flat tables")
     command.set_defaults(job=job)
     return command
 
 
-def _add_report_options(command: argparse.ArgumentParser, report_class: type[Report], needs_company: bool) -> None:
+def _add_report_options(command: argparse.ArgumentParser, report_class: type, needs_company: bool) -> None:
     command.set_defaults(report_class=report_class)
     command.epilog = "A list that is left out filters nothing. A list without values matches nothing."
     command.add_argument("--company", dest="company_id", type=int, required=needs_company)
@@ -160,7 +193,7 @@ def _syntax(field_type: type) -> dict:
 
 
 def _add_as_of(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--as-of", default=date.today(), help="default: today", **_syntax(date))
+    command.add_argument("--as-of", help="default: the date of the run that is being finished, or today", **_syntax(date))
 
 
 def _add_format(command: argparse.ArgumentParser) -> None:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DATE_MARK = "_as-of-"
+_CHOICES_MARK = "_choices-"
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,13 @@ class Folder:
             raise ValueError(f"{self.path} holds results as of {reserved}, not {as_of}")
         (self / f"{_DATE_MARK}{as_of}").create()
 
+    def reserve_for_choices(self, choices: str) -> None:
+        """Mark the folder with a digest of a run's choices, so that only the same run can finish it."""
+        mark = _CHOICES_MARK + hashlib.sha256(choices.encode()).hexdigest()[:16]
+        if any(name.startswith(_CHOICES_MARK) and name != mark for name in self.names()):
+            raise ValueError(f"{self.path} holds the results of other choices than {choices}")
+        (self / mark).create()
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Give a path to write to, and turn it into this folder in one rename once the block has succeeded.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from leaseframe.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
-_MILLIONTHS = 1e6
 _NOISE_DIGITS = 9
 
 
@@ -15,6 +14,11 @@ def cents(amount: ColumnOrName) -> Column:
     return F.round(amount, 2)
 
 
+def money(amount: ColumnOrName) -> Column:
+    """An amount as exact cents, rounded half away from zero. One that is not finite or does not fit is null."""
+    return as_column(amount).try_cast(MONEY)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value with null read as 0."""
     return F.coalesce(value, F.lit(0))
@@ -26,8 +30,8 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 
 
 def stable_sum(value: ColumnOrName) -> Column:
-    """A sum of whole millionths. Those add up exactly, so the order of the rows cannot change it."""
-    return F.sum(F.rint(as_column(value) * _MILLIONTHS)) / _MILLIONTHS
+    """A sum of whole millionths, added as decimals. Neither its size nor the order of the rows can change it."""
+    return F.sum(as_column(value).try_cast("decimal(28,6)")).cast("double")
 
 
 def median_log(logarithm: ColumnOrName) -> Column:

@@ -38,6 +38,11 @@ def over_on() -> Column:
     )
 
 
+def left_before(day: date) -> Column:
+    """True for a lease that was terminated, or whose tenant moved out, before `day`. Never null."""
+    return F.coalesce(F.least("lease_termination", "actual_move_out") < day, F.lit(False))
+
+
 def taken_on() -> Column:
     """The day on which a lease takes a unit: the unit's own move-in date, or else the lease's start."""
     return F.coalesce("unit_move_in", "lease_start")

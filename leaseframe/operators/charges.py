@@ -11,7 +11,7 @@ from leaseframe.functions.entries import live_entries
 from leaseframe.functions.frequency import billed_with, recurs, roll_annual, roll_monthly
 from leaseframe.functions.numbers import or_zero, ratio_or_zero
 from leaseframe.functions.tenure import charge_runs_on
-from leaseframe.operators.estate import HOLDING, units_in
+from leaseframe.operators.estate import HOLDING, on_units_in, units_in
 from leaseframe.operators.joins import splittable_join
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
@@ -32,20 +32,34 @@ def billable_on(day: date) -> Column:
     return F.col("frequency").isNotNull() & (effective <= day) & (recurs() | lately)
 
 
-def current_amounts(portfolio: Portfolio, as_of: date) -> DataFrame:
+def amounts_in(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
+    """The amounts, narrowed to the charges on units in scope."""
+    return scope.narrow(portfolio.amounts, "charge_id", on_units_in(portfolio.charges, portfolio, scope))
+
+
+def largest_amounts(amounts: DataFrame) -> DataFrame:
+    """The largest amount per charge, date and frequency, for rules under which no other one can win.
+
+    The rows are combined before the shuffle, so the calendar bounds what a charge brings to a join, however often its
+    amounts were entered.
+    """
+    return amounts.groupBy("charge_id", "effective_date", "frequency").agg(F.max("amount").alias("amount"))
+
+
+def current_amounts(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Each charge's distinct billable amounts of the latest date.
 
     Different amounts on that date all count, and an older recurring amount returns once a one-time amount lapses.
     Copies are collapsed before the ranking, which keeps ties and would send all of them to one task.
     """
     recency = F.rank().over(Window.partitionBy("charge_id").orderBy(F.desc("effective_date")))
-    billable = portfolio.amounts.where(billable_on(as_of)).distinct()
+    billable = amounts_in(portfolio, scope).where(billable_on(as_of)).distinct()
     return billable.withColumn("recency", recency).where("recency = 1").drop("recency")
 
 
-def future_amounts(portfolio: Portfolio, as_of: date) -> DataFrame:
-    """The recurring amounts that take effect after a date."""
-    return portfolio.amounts.where(recurs() & (F.col("effective_date") > as_of))
+def future_amounts(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
+    """The distinct recurring amounts that take effect after a date."""
+    return amounts_in(portfolio, scope).where(recurs() & (F.col("effective_date") > as_of)).distinct()
 
 
 def running_charges(
@@ -60,7 +74,7 @@ def current_charges(
     portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING, items: TextChoice = None
 ) -> DataFrame:
     """The running charges with the amounts that they bill on a date."""
-    return running_charges(portfolio, as_of, scope, items).join(current_amounts(portfolio, as_of), "charge_id")
+    return running_charges(portfolio, as_of, scope, items).join(current_amounts(portfolio, as_of, scope), "charge_id")
 
 
 def classified(charges: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
@@ -89,7 +103,7 @@ def holding_charges(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING
     convert by frequency. The `billed_` columns hold rent plus other charges of one frequency, unconverted.
     """
     per_charge = (
-        current_amounts(portfolio, as_of)
+        current_amounts(portfolio, as_of, scope)
         .groupBy("charge_id")
         .agg(
             *named(
@@ -140,7 +154,7 @@ def future_rent_steps(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHI
     return (
         classified(continuing, portfolio, scope)
         .where("is_rent")
-        .join(future_amounts(portfolio, as_of), "charge_id")
+        .join(future_amounts(portfolio, as_of, scope), "charge_id")
         .selectExpr(*HOLDING, "effective_date AS step_date", "amount AS step_amount")
         .distinct()
     )

@@ -7,7 +7,7 @@ from leaseframe.functions.columns import named, yes_no
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import cents, or_zero, sum_or_zero
 from leaseframe.functions.text import ledger_day, unless_placeholder
-from leaseframe.operators.estate import units_in
+from leaseframe.operators.estate import on_units_in, units_in
 from leaseframe.operators.joins import splittable_join
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
@@ -69,43 +69,61 @@ def deposit_terms(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
 
 def deposits_held(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """Per lease, what was paid in less what was refunded, and the unit of its first deposit, where rolls show it."""
-    per_lease = (
-        unit_deposits(portfolio, scope)
-        .where("lease_id IS NOT NULL")
-        .groupBy("lease_id")
-        .agg(
-            *named(
-                first_deposit_id=F.min("deposit_id"),
-                deposit_unit_name=F.min_by("unit_name", "deposit_id"),
-                refunded=sum_or_zero("refunded"),
-            )
-        )
-    )
-    paid = portfolio.invoices.groupBy("lease_id").agg(F.sum("amount_paid").alias("paid"))
-    return per_lease.join(paid, "lease_id", "left").withColumns(
-        {"paid": cents("paid"), "refunded": cents("refunded"), "held": cents(or_zero("paid") - F.col("refunded"))}
-    )
+    deposits = unit_deposits(portfolio, scope).where("lease_id IS NOT NULL")
+    return _with_held(deposits.groupBy("lease_id").agg(*_holding(F.lit(True))), portfolio, scope, deposits)
 
 
-def with_deposit_held(rows: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
-    """Add `deposit_held` on the rows that name the unit of their lease's first deposit, and null on the others."""
-    held = deposits_held(portfolio, scope).selectExpr(
-        "lease_id", "deposit_unit_name AS unit_name", "held AS deposit_held"
-    )
-    return rows.join(held, ["lease_id", "unit_name"], "left")
+def held_on_unit() -> Column:
+    """The lease's deposit on the rows that name the unit of its first deposit, and null on the others."""
+    return F.when(F.col("unit_name") == F.col("deposit_unit_name"), F.col("held"))
 
 
-def with_deposit_flags(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
+def with_deposit_flags(rows: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """Add the lease's number of `deposits` and of `refundable_deposits`, and the labels `has_deposit` and `refundable`.
 
-    `refundable` is MANY if the deposits' flags include both true and false. A null flag counts as neither.
+    `refundable` is MANY if the deposits' flags include both true and false. A null flag counts as neither. With a
+    scope, the rows must be about leases on its units.
     """
-    counts = portfolio.deposits.groupBy("lease_id").agg(
+    deposits = scope.narrow(portfolio.deposits, "lease_id", on_units_in(portfolio.lease_units, portfolio, scope))
+    return _labelled(rows, deposits.groupBy("lease_id").agg(*_counts()))
+
+
+def with_deposits(rows: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
+    """Add the columns of both `with_deposit_flags` and `deposits_held`, from one pass over the deposits."""
+    leases = on_units_in(portfolio.lease_units, portfolio, scope)
+    units = units_in(portfolio, scope).selectExpr("unit_id", "unit_name", "true AS placed")
+    deposits = scope.narrow(portfolio.deposits, "lease_id", leases).withColumn("refunded", refund_total())
+    per_lease = deposits.join(units, "unit_id", "left").groupBy("lease_id").agg(*_counts(), *_holding(F.col("placed")))
+    return _labelled(rows, _with_held(per_lease, portfolio, scope, leases))
+
+
+def _holding(counts: Column) -> list[Column]:
+    deposit_id = F.when(counts, F.col("deposit_id"))
+    return named(
+        first_deposit_id=F.min(deposit_id),
+        deposit_unit_name=F.min_by("unit_name", deposit_id),
+        refunded=sum_or_zero(F.when(counts, F.col("refunded"))),
+    )
+
+
+def _with_held(per_lease: DataFrame, portfolio: Portfolio, scope: Scope, leases: DataFrame) -> DataFrame:
+    invoices = scope.narrow(portfolio.invoices, "lease_id", leases)
+    paid = invoices.groupBy("lease_id").agg(F.sum("amount_paid").alias("paid"))
+    return per_lease.join(paid, "lease_id", "left").withColumns(
+        {"paid": cents("paid"), "refunded": cents("refunded"), "held": cents(or_zero("paid") - F.col("refunded"))}
+    )
+
+
+def _counts() -> list[Column]:
+    return [
         F.expr("count(*) AS deposits"),
         F.expr("count_if(refundable) AS refundable_deposits"),
         F.expr("CASE WHEN NOT bool_and(refundable) AND bool_or(refundable) THEN 'MANY' END AS refundable"),
-    )
-    return splittable_join(rows, counts, ["lease_id"], "left").withColumns(
+    ]
+
+
+def _labelled(rows: DataFrame, per_lease: DataFrame) -> DataFrame:
+    return splittable_join(rows, per_lease, ["lease_id"], "left").withColumns(
         {
             "deposits": or_zero("deposits"),
             "refundable_deposits": or_zero("refundable_deposits"),

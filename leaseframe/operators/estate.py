@@ -53,16 +53,35 @@ def leased_units(portfolio: Portfolio) -> DataFrame:
     return portfolio.lease_units.join(portfolio.units.drop("property_id"), "unit_id")
 
 
-def holdings(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
-    """One row per lease and unit id, with the lease's columns and `held_since`, the pair's earliest move-in.
+def on_units_in(rows: DataFrame, portfolio: Portfolio, scope: Scope) -> DataFrame:
+    """A large table narrowed by its `unit_id` to the scope, ahead of its first aggregate."""
+    return scope.narrow(rows, "unit_id", units_in(portfolio, scope))
+
+
+def holdings(portfolio: Portfolio, leases: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """One row per lease and unit id, with the lease's columns, its distinct `move_ins` and the earliest, `held_since`.
 
     A lease-unit row without a move-in date counts from the lease's start.
     """
-    pairs = portfolio.lease_units.groupBy(*HOLDING).agg(
-        F.expr("min(unit_move_in) AS first_move_in"), F.expr("bool_or(unit_move_in IS NULL) AS from_lease_start")
+    pairs = (
+        on_units_in(portfolio.lease_units, portfolio, scope)
+        .groupBy(*HOLDING)
+        .agg(
+            F.expr("min(unit_move_in) AS held_since"),
+            F.expr("collect_set(unit_move_in) AS move_ins"),
+            F.expr("bool_or(unit_move_in IS NULL) AS from_lease_start"),
+        )
     )
-    held_since = F.expr("least(first_move_in, CASE WHEN from_lease_start THEN lease_start END)")
-    return pairs.join(leases, "lease_id").withColumn("held_since", held_since).drop("first_move_in", "from_lease_start")
+    start = F.when(F.col("from_lease_start"), F.col("lease_start"))
+    dates = {"held_since": F.least("held_since", start), "move_ins": F.array_union("move_ins", F.array(start))}
+    return pairs.join(leases, "lease_id").withColumns(dates).drop("from_lease_start")
+
+
+def running_leases(
+    leases: DataFrame, as_of: date, month_to_month: FlagChoice = None, ignore_end_date: bool = False
+) -> DataFrame:
+    """The selected leases that are not over on `as_of`. A null month-to-month flag counts as false."""
+    return leases.where(runs_past(as_of, ignore_end_date) & chosen(is_true("month_to_month"), month_to_month))
 
 
 def holdings_in_force(
@@ -71,11 +90,12 @@ def holdings_in_force(
     month_to_month: FlagChoice = None,
     ignore_end_date: bool = False,
     leases: DataFrame | None = None,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
-    """The holdings that have begun by `as_of` and are not over. A null month-to-month flag counts as false."""
-    leases = portfolio.leases if leases is None else leases
-    running = leases.where(runs_past(as_of, ignore_end_date) & chosen(is_true("month_to_month"), month_to_month))
-    return holdings(portfolio, running).where(F.col("held_since") <= as_of)
+    """The holdings of `running_leases` that have begun by `as_of`, with their number of `move_ins` until then."""
+    running = running_leases(portfolio.leases if leases is None else leases, as_of, month_to_month, ignore_end_date)
+    begun = holdings(portfolio, running, scope).where(F.col("held_since") <= as_of)
+    return begun.withColumn("move_ins", F.size(F.filter("move_ins", lambda day: day <= as_of)))
 
 
 def holdings_in_term(
@@ -88,7 +108,7 @@ def holdings_in_term(
     """The holdings of leases that are in term on `as_of`, which is the detailed rent roll's own rule."""
     selected = in_term(as_of) & chosen("status", statuses) & chosen(is_true("month_to_month"), month_to_month)
     leases = leases_of_named_properties(portfolio, scope).where(selected)
-    return holdings(portfolio, leases).where("unit_id IS NOT NULL")
+    return holdings(portfolio, leases, scope).where("unit_id IS NOT NULL")
 
 
 def holding_activity(portfolio: Portfolio, as_of: date) -> DataFrame:

@@ -1,30 +1,38 @@
 """Turning child rows into sorted lists inside one row per parent."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lists_by(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
-    """Per key, the column `name`: its children as structs of `fields`, ascending with nulls last. Repeats stay."""
-    # Structs sort with nulls first, so each field is preceded by a flag that sends its nulls to the end.
-    sortable = ", ".join(f"{field} IS NULL AS {field}_is_null, {field}" for field in fields)
+def lists_by(key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per key, one list for each kind of children: structs of its `fields`, ascending with nulls last. Repeats stay.
+
+    All kinds are stacked and gathered in one shuffle, so lists never multiply each other.
+    """
+
+    def sortable(name: str) -> str:
+        # Structs sort with nulls first, so each field is preceded by a flag that sends its nulls to the end.
+        return f"struct({', '.join(f'{field} IS NULL AS {field}_is_null, {field}' for field in fields[name])})"
+
+    entries = [rows.selectExpr(key, f"{sortable(name)} AS {name}") for name, rows in children.items()]
     return (
-        children.where(F.col(key).isNotNull())
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.expr(f"sort_array(collect_list(struct({sortable}))) AS {name}"))
-        .withColumn(name, only_fields(name, fields))
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in children))
+        .withColumns({name: only_fields(name, fields[name]) for name in children})
     )
 
 
-def with_list(parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
-    """Add each parent's list of children, which is empty without any.
-
-    Each list is gathered on its own and joined one to one, so lists never multiply each other.
-    """
-    listed = parents.join(lists_by(children, key, name, fields), key, "left")
-    return listed.withColumn(name, F.coalesce(name, F.array()))
+def with_lists(
+    parents: DataFrame, key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Add each parent's lists of children, which are empty without any."""
+    listed = parents.join(lists_by(key, children, fields), key, "left")
+    return listed.withColumns({name: F.coalesce(name, F.array()) for name in children})
 
 
 def with_value_set(parents: DataFrame, children: DataFrame, key: str, name: str, value: str) -> DataFrame:

@@ -15,6 +15,7 @@ from leaseframe.functions.dates import add_months, days_in_month
 from leaseframe.functions.frequency import billed_annually, projected_rate, recurs
 from leaseframe.functions.numbers import or_zero
 from leaseframe.functions.tenure import agreed_within_term, charge_runs_on, over_on, runs_past
+from leaseframe.operators.charges import amounts_in, largest_amounts
 from leaseframe.operators.estate import HOLDING, holdings, units_in
 from leaseframe.operators.periods import MonthSpine
 from leaseframe.operators.spans import expand, resolve_overlaps, split_at
@@ -80,7 +81,8 @@ class Projection:
         Amounts compete only in the months in which they could be billed, so an older amount returns after a one-time
         amount or a terminated charge.
         """
-        amounts = self.portfolio.amounts.where(F.col("frequency").isNotNull() & (F.col("effective_date") <= self.end))
+        in_time = F.col("frequency").isNotNull() & (F.col("effective_date") <= self.end)
+        amounts = largest_amounts(amounts_in(self.portfolio, self.scope).where(in_time))
         effective_month = self.spine.month_of("effective_date")
         candidates = (
             amounts.join(self._billable_charges(), "charge_id")
@@ -137,7 +139,7 @@ class Projection:
             & chosen(is_true("month_to_month"), self.month_to_month)
         )
         held = (
-            holdings(self.portfolio, leases)
+            holdings(self.portfolio, leases, self.scope)
             .where(F.col("held_since") <= spine.last)
             .select(
                 *HOLDING,

@@ -28,9 +28,10 @@ def with_property_share(units: DataFrame, portfolio: Portfolio, scope: Scope = E
 
     That is a percentage of `property_area`, the summed `area` of the given units of the same property.
     """
+    properties = scope.select(portfolio.properties)
+    units = scope.narrow(units, "property_id", properties)
     totals = units.groupBy("property_id").agg(F.sum("area").alias("property_area"))
-    properties = scope.select(portfolio.properties).join(totals, "property_id")
-    located = splittable_join(units, properties, ["property_id"])
+    located = splittable_join(units, properties.join(totals, "property_id"), ["property_id"])
     return located.withColumn("pct_of_property", _percent_of_property("area"))
 
 
@@ -79,16 +80,18 @@ def occupancy_figures() -> list[Column]:
     )
 
 
-def with_feed_status(units: DataFrame, portfolio: Portfolio) -> DataFrame:
+def with_feed_status(units: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """Add the status feed's first row for the unit's company and name, so namesakes share one. Null without one."""
     order = [F.asc_nulls_last("feed_location_id"), F.asc_nulls_last("feed_status")]
-    feed = portfolio.status_feed.select(*_FEED_KEY, "feed_location_id", "feed_status")
+    feed = portfolio.status_feed.where(scope.owned()).select(*_FEED_KEY, "feed_location_id", "feed_status")
     return splittable_join(units, first_per_group(feed, _FEED_KEY, order), _FEED_KEY, "left")
 
 
-def having_feed_status(units: DataFrame, portfolio: Portfolio, statuses: TextChoice) -> DataFrame:
+def having_feed_status(units: DataFrame, portfolio: Portfolio, statuses: TextChoice, scope: Scope) -> DataFrame:
     """The units whose status in the feed is selected. Without a choice the feed is not read."""
-    return units if statuses is None else with_feed_status(units, portfolio).where(chosen("feed_status", statuses))
+    if statuses is None:
+        return units
+    return with_feed_status(units, portfolio, scope).where(chosen("feed_status", statuses))
 
 
 def _percent_of_property(area: str) -> Column:

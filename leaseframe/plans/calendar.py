@@ -28,6 +28,11 @@ class ReportingCalendar:
         """The day of the reporting month on which missing sales figures are chased."""
         return self.as_of.replace(day=_SALES_DUE_DAY)
 
+    @property
+    def this_month(self) -> Period:
+        """The calendar month of the reporting date."""
+        return ReportingCalendar(self.as_of.replace(day=1)).coming_months(1)
+
     @property
     def this_year(self) -> Period:
         """The calendar year of the reporting date."""

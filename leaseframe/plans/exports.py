@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame
 from leaseframe.analytics.audits import integrity_findings
 from leaseframe.folders import Folder
 from leaseframe.reports import AnnualBudget, LeaseAbstract
-from leaseframe.sinks.files import stored, write_rows
+from leaseframe.sinks.files import stored, write_missing
 from leaseframe.sources.portfolio import Portfolio
 
 
 def export_budget(budget: AnnualBudget, output: Folder) -> DataFrame:
-    """Store the lines in `<output>/lines`, write each company's CSV under `<output>/import`, and return the lines."""
-    lines = stored(budget.lines(), output / "lines")
-    write_rows(budget.import_rows(lines), output / "import", "csv", split_by=["company_relation_id"])
+    """Store the lines in `<output>/lines`, write each company's CSV under `<output>/import`, and return the lines.
+
+    Running the same budget into the same folder again finishes an export that was stopped.
+    """
+    output.reserve_for_choices(budget.choices())
+    lines = write_missing(budget.lines(), output / "lines")
+    write_missing(budget.import_rows(lines), output / "import", "csv", split_by=["company_relation_id"])
     return lines
 
 

@@ -35,9 +35,11 @@ def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, reports.LineRe
     }
 
 
-def run_month_end(spark: SparkSession, export: str, output: str, as_of: date) -> DataFrame:
+def run_month_end(spark: SparkSession, export: str | Portfolio, output: str, as_of: date) -> DataFrame:
     """Write each report to `<output>/<report>` with a subfolder per company, then the manifest, and return that.
 
+    `export` is the folder of an export, or a portfolio from any source.
+
     A report's folder appears only when the report is complete. So a restart skips the folders that exist and writes
     the others, and a manifest means that the pack is whole. It counts the rows that are found in the written files.
     """
@@ -45,7 +47,8 @@ def run_month_end(spark: SparkSession, export: str, output: str, as_of: date) ->
     pack.reserve_for(as_of)
     manifest = pack / "manifest"
     if not manifest.exists():
-        contents = pack_contents(Portfolio.from_export(spark, export), as_of)
+        portfolio = export if isinstance(export, Portfolio) else Portfolio.from_export(spark, export)
+        contents = pack_contents(portfolio, as_of)
         # The reports do not depend on each other, so one's narrow stages leave room for the others.
         with ThreadPoolExecutor(len(contents)) as pool:
             writes = [

@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder
 from leaseframe.reports import Report
-from leaseframe.sinks.files import stored
+from leaseframe.sinks.files import write_missing
 from leaseframe.sources.portfolio import Portfolio
 
 
 def run_report(
     report: Report, output: Folder, file_format: str = "parquet", sections: Sequence[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Write the named sections, or all of them, each into a new subfolder of `output`, and return what was written."""
+    """Write the named sections, or all of them, each into a subfolder of `output`, and return what was written.
+
+    Running the same report into the same folder again writes only the sections that are missing.
+    """
     if report.scope.company_id is None:
         raise ValueError("a report run needs a company, so that nobody is sent another company's figures")
-    return {name: stored(rows, output / name, file_format) for name, rows in report.sections(sections).items()}
+    tables = report.sections(sections)
+    output.reserve_for_choices(f"{report.choices()} as {file_format}")
+    if as_of := getattr(report, "as_of", None):
+        output.reserve_for(as_of)
+    return {name: write_missing(rows, output / name, file_format) for name, rows in tables.items()}
 
 
 def largest_company(portfolio: Portfolio) -> int | None:
     """The company with the most properties, of several the one with the smallest id, or None if there is none."""
-    sizes = portfolio.properties.where("company_relation_id IS NOT NULL").groupBy("company_relation_id").count()
-    largest = sizes.orderBy(F.desc("count"), "company_relation_id").first()
-    return largest.company_relation_id if largest else None
+    return commonest(portfolio.properties, "company_relation_id")
+
+
+def commonest(rows: DataFrame, column: str) -> int | str | None:
+    """The column's most frequent value other than null, of several the smallest, or None if there is none."""
+    top = rows.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).first()
+    return top[column] if top else None

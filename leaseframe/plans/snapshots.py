@@ -31,6 +31,10 @@ class StoredRentRoll:
         )
         return _compared(before, self.table.read())
 
+    def changes_since(self, version: int) -> DataFrame:
+        """What has happened to each tenancy since a stored version."""
+        return _compared(self.table.read(version), self.table.read())
+
 
 def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
     old, new = old.withColumnRenamed("annual_rent", "old_rent"), new.withColumnRenamed("annual_rent", "new_rent")

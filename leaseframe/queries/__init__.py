@@ -12,9 +12,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from leaseframe.queries import abstracts, estimates, leases, month_end, occupancy, rent_rolls, revenue, sources, streams
-
-_MODULES = (sources, rent_rolls, occupancy, revenue, leases, abstracts, month_end, streams, estimates)
+from leaseframe.queries import (
+    abstracts,
+    billing,
+    estimates,
+    leases,
+    month_end,
+    occupancy,
+    rent_rolls,
+    revenue,
+    sources,
+    streams,
+)
+
+_MODULES = (sources, rent_rolls, occupancy, revenue, leases, abstracts, month_end, billing, streams, estimates)
 
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:

@@ -48,8 +48,7 @@ def scoped_report_run(
 
 def rent_roll(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices) -> DataFrame:
     """Every unit with its leases in force, its area, and their annual rent and other charges."""
-    rows = RentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices).tenancies_and_vacancies()
-    return rows.select("property_id", "unit_id", "lease_id", "area", "annual_rent", "annual_other")
+    return RentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices).annual_charges()
 
 
 def rent_roll_summary(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
@@ -73,11 +72,16 @@ def rent_roll_kpis(spark: SparkSession, export: str, calendar: ReportingCalendar
 def rent_roll_snapshot_merge(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, output: str | None = None
 ) -> DataFrame:
-    """Store the roll of New Year's Day, bring it forward to the reporting date, and return what changed."""
+    """Store the roll of New Year's Day, bring it forward to the reporting date, and return what changed.
+
+    Only an empty table is seeded, so running this again into the same `output` changes no stored row.
+    """
     portfolio = Portfolio.from_export(spark, export)
-    table = StoredRentRoll(output_folder(spark, output, "rent-roll-table"))
-    table.merge(RentRoll(portfolio, calendar.this_year.first))
-    return table.merge(RentRoll(portfolio, calendar.as_of))
+    stored = StoredRentRoll(output_folder(spark, output, "rent-roll-table"))
+    if not stored.table.versions():
+        stored.merge(RentRoll(portfolio, calendar.this_year.first))
+    stored.merge(RentRoll(portfolio, calendar.as_of))
+    return stored.changes_since(stored.table.versions()[0])
 
 
 def rent_bridge(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
@@ -117,6 +121,14 @@ def detailed_rent_roll_report(
     )
 
 
+def detailed_rent_roll_deposits(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
+) -> DataFrame:
+    """The detailed rent roll's heading for each unit and lease: tenant, dates and the deposit held."""
+    report = DetailedRentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices)
+    return report.headings().drop(*estate.PROPERTY_NAME)
+
+
 def rent_roll_increases_report(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from leaseframe.operators import deposits, space
 from leaseframe.operators.estate import units_in
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.plans.exports import export_findings
+from leaseframe.plans.report_run import commonest, largest_company
 from leaseframe.reports.pick_lists import PickLists
+from leaseframe.selection import Scope
 from leaseframe.sources.portfolio import Portfolio
 
 
@@ -55,6 +57,16 @@ def natural_unit_order(spark: SparkSession, export: str) -> DataFrame:
     return units.natural_unit_order(Portfolio.from_export(spark, export))
 
 
+def scoped_pick_lists(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """The largest company's pick lists, for its largest entity's active retail and office space and current leases."""
+    portfolio = Portfolio.from_export(spark, export)
+    company = largest_company(portfolio)
+    entity = commonest(Scope(company).select(portfolio.properties), "entity_id")
+    entities = [] if entity is None else [entity]
+    scope = Scope(company, entities=entities, property_types=["Retail", "Office"], active_only=True)
+    return PickLists(portfolio, scope, statuses=["current"]).cascade(calendar.as_of)
+
+
 def property_filter_values(spark: SparkSession, export: str) -> DataFrame:
     """The entity, property and property-type pick lists of every company."""
     return PickLists(Portfolio.from_export(spark, export)).property_lists()

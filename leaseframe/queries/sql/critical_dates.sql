@@ -22,3 +22,8 @@ WHERE due_on BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' AND l.status <> 'ca
         (l.lease_end < DATE '2025-07-01') IS NOT TRUE
         OR l.month_to_month AND (l.lease_termination < DATE '2025-07-01') IS NOT TRUE
     )
+    AND (
+        event NOT IN ('price_step', 'index_adjustment')
+        OR (l.lease_end < due_on) IS NOT TRUE
+        OR l.month_to_month AND (l.lease_termination < due_on) IS NOT TRUE
+    )

@@ -16,4 +16,4 @@ JOIN placed_units u ON u.id = a.unit_id
 JOIN unit_status_filter f ON f.unit_id = a.unit_id
 LEFT JOIN live_leases l ON l.id = a.lease_id
 LEFT JOIN live_tenants t ON t.id = l.primary_tenant_id
-LEFT JOIN charge_sums s ON s.lease_id = a.lease_id AND s.unit_id = a.unit_id AND s.day = DATE '2025-07-01'
+LEFT JOIN roll_sums s ON s.lease_id = a.lease_id AND s.unit_id = a.unit_id AND s.day = DATE '2025-07-01'

@@ -3,7 +3,7 @@ WITH rolls AS (
     FROM lettings h
     JOIN placed_units u ON u.id = h.unit_id
     JOIN (VALUES (DATE '2025-01-01'), (DATE '2025-07-01')) d(day) ON d.day >= h.since AND d.day < h.over_on
-    LEFT JOIN charge_sums s ON s.lease_id = h.lease_id AND s.unit_id = h.unit_id AND s.day = d.day
+    LEFT JOIN roll_sums s ON s.lease_id = h.lease_id AND s.unit_id = h.unit_id AND s.day = d.day
 )
 SELECT unit_id, lease_id, max(rent) FILTER (NOT is_new) AS old_rent, max(rent) FILTER (is_new) AS new_rent,
     CASE

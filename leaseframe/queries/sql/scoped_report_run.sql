@@ -18,7 +18,7 @@ held AS (
     SELECT DISTINCT h.lease_id, h.unit_id, coalesce(s.annual_rent, 0) AS annual_rent,
         coalesce(s.annual_other, 0) AS annual_other
     FROM lettings h
-    LEFT JOIN charge_sums s ON s.lease_id = h.lease_id AND s.unit_id = h.unit_id AND s.day = DATE '2025-07-01'
+    LEFT JOIN roll_sums s ON s.lease_id = h.lease_id AND s.unit_id = h.unit_id AND s.day = DATE '2025-07-01'
     WHERE h.status = 'current' AND h.month_to_month IS NOT TRUE AND h.since <= DATE '2025-07-01'
 )
 SELECT company_relation_id, property_id, unit_id, lease_id, area, annual_rent, annual_other,

@@ -1,19 +1,16 @@
-WITH daily AS (
-    SELECT l.id AS lease_id, l.lease_start, l.lease_end, s.amount * coalesce(f.per_year, 0) / 365.25 AS rate,
-        generate_series(greatest(s.valid_from, l.lease_start), least(s.valid_to, l.lease_end), INTERVAL 1 DAY) AS days
-    FROM live_leases l
-    JOIN live_charges c ON c.lease_id = l.id
-    JOIN placed_units u ON u.id = c.unit_id
-    JOIN item_kinds k ON k.property_id = u.property_id AND k.item_id = c.item_id AND k.is_rent
-    JOIN rent_step_history s ON s.charge_id = c.id
-    LEFT JOIN recurring_frequencies f USING (frequency)
-    WHERE l.status <> 'canceled' AND DATE '2025-07-01' BETWEEN l.lease_start AND l.lease_end
-)
-SELECT lease_id, lease_start, lease_end,
-    sum(rate * len(days)) AS total_rent,
-    sum(rate * len([day FOR day IN days IF day < DATE '2025-07-01'])) AS billed,
+SELECT l.id AS lease_id, lease_start, lease_end,
+    coalesce(sum(b.amount), 0)::DOUBLE AS total_rent,
+    coalesce(sum(b.amount) FILTER (b.day < DATE '2025-07-01'), 0)::DOUBLE AS billed,
     total_rent * 365.25 / (lease_end - lease_start + 1) AS annual_average,
     total_rent * (DATE '2025-07-01' - lease_start) / (lease_end - lease_start + 1) AS recognized,
     recognized - billed AS deferred_rent
-FROM daily
-GROUP BY lease_id, lease_start, lease_end
+FROM live_leases l
+JOIN live_charges c ON c.lease_id = l.id
+JOIN placed_units u ON u.id = c.unit_id
+JOIN item_kinds k ON k.property_id = u.property_id AND k.item_id = c.item_id AND k.is_rent
+SEMI JOIN live_amounts a
+    ON a.charge_id = c.id AND a.amount IS NOT NULL AND a.frequency IS NOT NULL AND a.effective_date IS NOT NULL
+LEFT JOIN bills b ON b.charge_id = c.id AND b.day BETWEEN lease_start AND lease_end
+WHERE l.status <> 'canceled' AND DATE '2025-07-01' BETWEEN lease_start AND lease_end
+    AND (lease_termination < DATE '2025-07-01' OR actual_move_out < DATE '2025-07-01') IS NOT TRUE
+GROUP BY l.id, lease_start, lease_end

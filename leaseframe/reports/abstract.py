@@ -8,15 +8,17 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import carried, named
 from leaseframe.functions.entries import entries_visible_on, visible_on
 from leaseframe.functions.frequency import abstract_annual, abstract_monthly
 from leaseframe.functions.tenure import charge_runs_on, runs_past, taken_on
 from leaseframe.operators import terms
+from leaseframe.operators.charges import amounts_in
 from leaseframe.operators.deposits import deposit_terms, lease_ledger
-from leaseframe.operators.estate import HOLDING, holdings_in_force, units_in, with_own_property
+from leaseframe.operators.estate import HOLDING, holdings_in_force, on_units_in, units_in, with_own_property
 from leaseframe.operators.joins import join_children, not_matching, splittable_join
-from leaseframe.operators.nesting import lists_by, value_set, with_list, with_value_set
+from leaseframe.operators.nesting import lists_by, value_set, with_lists, with_value_set
+from leaseframe.operators.spans import repeated
 from leaseframe.reports.base import Report
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
@@ -86,18 +88,16 @@ class LeaseAbstract(_Abstract):
     def documents(self) -> DataFrame:
         """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
         headers = terms.lease_headers(self.portfolio, self._placed_leases)
-        ledger = lease_ledger(self.portfolio).selectExpr(
+        ledger = self._in_scope(lease_ledger(self.portfolio)).selectExpr(
             "lease_id", "amount_paid AS ledger_paid", "balance AS ledger_balance"
         )
         documents = (
-            lists_by(self.charges(), "lease_id", "charges", LIST_FIELDS["charges"])
+            lists_by("lease_id", {"charges": self.charges()}, LIST_FIELDS)
             .join(headers, "lease_id", "left")
             .join(ledger, "lease_id", "left")
             .select(*headers.columns, "ledger_paid", "ledger_balance", "charges")
         )
-        for name, rows in self._other_lists().items():
-            documents = with_list(documents, rows, "lease_id", name, LIST_FIELDS[name])
-        return documents
+        return with_lists(documents, "lease_id", self._other_lists(), LIST_FIELDS)
 
     @cached_property
     def _leases(self) -> DataFrame:
@@ -109,35 +109,41 @@ class LeaseAbstract(_Abstract):
 
     @cached_property
     def _lease_units(self) -> DataFrame:
-        in_force = self.portfolio.lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
-        located = in_force.join(units_in(self.portfolio, self.scope), "unit_id")
-        return located.select(*HOLDING, "property_name", "unit_name", "base_area")
+        """The pairs in force, each once, with the number of lease-unit rows that state it."""
+        lease_units = on_units_in(self.portfolio.lease_units, self.portfolio, self.scope)
+        in_force = lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
+        located = in_force.join(units_in(self.portfolio, self.scope), "unit_id").groupBy(*HOLDING)
+        return located.agg(*carried("property_name", "unit_name", "base_area"), F.count("*").alias("unit_rows"))
 
     def _charge_history(self) -> DataFrame:
-        """The lease-unit rows with their charges and amounts. `current_since` dates a charge's amount in effect."""
-        portfolio = self.portfolio
-        latest = portfolio.amounts.groupBy("charge_id").agg(
+        """The lease-unit rows with their charges and amounts. `current_since` dates a charge's amount in effect.
+
+        Repeated lease-unit rows and amounts pass through the joins as counts, and are written out last.
+        """
+        charges = on_units_in(self.portfolio.charges, self.portfolio, self.scope)
+        amounts = amounts_in(self.portfolio, self.scope)
+        amounts = amounts.groupBy(*amounts.columns).agg(F.count("*").alias("copies"))
+        latest = amounts.groupBy("charge_id").agg(
             F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
-            F.expr("count(*) AS amounts"),
-        )
-        charges = splittable_join(portfolio.charges.join(self._lease_units, HOLDING), latest, ["charge_id"], "left")
-        rows = join_children(
-            charges, portfolio.amounts, ["charge_id"], childless=F.col("amounts").isNull(), all_keys=portfolio.charges
+            F.expr("sum(copies) AS amounts"),
         )
-        if not self.LISTS_UNCHARGED_UNITS:
-            return rows
-        return rows.unionByName(not_matching(self._lease_units, portfolio.charges, HOLDING), allowMissingColumns=True)
+        in_force = splittable_join(charges, self._lease_units, HOLDING)
+        dated = splittable_join(in_force, latest, ["charge_id"], "left")
+        rows = join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
+        if self.LISTS_UNCHARGED_UNITS:
+            rows = rows.unionByName(not_matching(self._lease_units, charges, HOLDING), allowMissingColumns=True)
+        return repeated(rows.withColumn("copies", F.expr("coalesce(copies, 1) * unit_rows")), "copies")
 
     def _other_lists(self) -> dict[str, DataFrame]:
         return {
             "late_charges": terms.late_charge_terms(self._placed_leases),
-            "deposits": self._of_selected_leases(deposit_terms(self.portfolio, self.scope)),
-            "clauses": self._of_selected_leases(terms.unit_clauses(self.portfolio, self.scope)),
-            "invoices": self._of_selected_leases(self.portfolio.invoices),
+            "deposits": deposit_terms(self.portfolio, self.scope),
+            "clauses": terms.unit_clauses(self.portfolio, self.scope),
+            "invoices": self._in_scope(self.portfolio.invoices),
         }
 
-    def _of_selected_leases(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._leases.select("lease_id"), "lease_id", "semi")
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return self.scope.narrow(rows, "lease_id", on_units_in(self.portfolio.lease_units, self.portfolio, self.scope))
 
 
 @dataclass(frozen=True)
@@ -167,7 +173,7 @@ class HistoricalLeaseAbstract(_Abstract):
         raw = self.portfolio.with_deleted_rows()
         units = raw.units.join(self.scope.select(raw.properties), "property_id").select("unit_id")
         leases = raw.leases.where(F.col("deleted_at").isNull() & self._selected())
-        held = holdings_in_force(raw, self.as_of, ignore_end_date=self.ignore_end_date, leases=leases)
+        held = holdings_in_force(raw, self.as_of, ignore_end_date=self.ignore_end_date, leases=leases, scope=self.scope)
         in_force = held.join(units, "unit_id").select("lease_id").distinct()
 
         all_steps = F.flatten(F.array_compact("policies.steps"))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from functools import cached_property, wraps
 from typing import ClassVar
 
@@ -25,6 +25,11 @@ class Report:
     scope: Scope = field(default=EVERYTHING, kw_only=True)
     stores_shared_rows: bool = field(default=False, kw_only=True)
 
+    def choices(self) -> str:
+        """The report's name and parameters as text."""
+        names = [each.name for each in fields(self) if each.name not in ("portfolio", "stores_shared_rows")]
+        return f"{type(self).__name__}({', '.join(f'{name}={getattr(self, name)!r}' for name in names)})"
+
     def sections(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them. The rows that several start from are computed and stored once."""
         names = self.SECTIONS if names is None else names

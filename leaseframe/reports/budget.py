@@ -13,6 +13,7 @@ from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.frequency import billed_annually
 from leaseframe.functions.numbers import MONEY, cents, exact
 from leaseframe.functions.tenure import agreed_within_term, charge_runs_on
+from leaseframe.operators.charges import amounts_in, largest_amounts
 from leaseframe.operators.estate import units_in, with_tenant
 from leaseframe.operators.periods import MonthSpine
 from leaseframe.operators.schedule import Projection, amount_priority, with_billed_days
@@ -128,7 +129,7 @@ class AnnualBudget(LineReport):
             .select("charge_id", "property_id", "lease_id", "item_id", "lease_end", "terminate_date")
         )
         candidates = (
-            self.portfolio.amounts.where(F.col("effective_date") <= spine.dates[-1])
+            largest_amounts(amounts_in(self.portfolio, self.scope).where(F.col("effective_date") <= spine.dates[-1]))
             .join(charges, "charge_id")
             .where(agreed_within_term())
             .withColumn("start", spine.first_from("effective_date"))

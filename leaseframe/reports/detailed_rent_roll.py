@@ -4,16 +4,24 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
 from leaseframe.functions.columns import ColumnOrName, carried, named
 from leaseframe.functions.frequency import billed_with, detailed_annual
-from leaseframe.functions.numbers import ratio_or_zero, sum_or_zero
+from leaseframe.functions.numbers import or_zero, ratio_or_zero, sum_or_zero
 from leaseframe.functions.text import natural_key
 from leaseframe.operators import charges, space
-from leaseframe.operators.estate import HOLDING, PROPERTY_NAME, holdings_in_term, with_property, with_tenant
+from leaseframe.operators.deposits import deposits_held, held_on_unit
+from leaseframe.operators.estate import (
+    HOLDING,
+    PROPERTY_NAME,
+    holdings_in_term,
+    on_units_in,
+    with_property,
+    with_tenant,
+)
 from leaseframe.operators.joins import padded, splittable_join
 from leaseframe.operators.schedule import BILLING_LINE
 from leaseframe.reports.base import LineReport, shared_rows
@@ -38,7 +46,7 @@ class DetailedRentRoll(LineReport):
     lease, repeats the unit's rows and so its totals; `with_invoices=False` leaves the deposits out.
     """
 
-    SECTIONS = ("detail", "charge_totals", "property_totals")
+    SECTIONS = ("detail", "headings", "charge_totals", "property_totals")
 
     as_of: date
     statuses: TextChoice = None
@@ -48,7 +56,10 @@ class DetailedRentRoll(LineReport):
     with_invoices: bool = True
 
     def lines(self) -> DataFrame:
-        """`amount_fix` spreads an amount over the steps of a charge, so that it adds up again."""
+        """`amount_fix` spreads an amount over the steps of a charge, so that it adds up again.
+
+        `deposit_held` repeats on all lines of its unit and lease, so it is summed from `headings`.
+        """
         invoices = padded(self._invoices(), ["unit_id"], self.portfolio.units)
         units = splittable_join(space.with_lease_count(self._units, self._held), invoices, ["unit_id"])
         rows = space.unit_rows(self.portfolio, units, self._lease_rows()).select(
@@ -56,7 +67,7 @@ class DetailedRentRoll(LineReport):
             "lease_name", "move_in", "lease_end", "item_id", "amount", "frequency", "effective_date", "next_date",
             "next_amount", "invoice_number",
             *named(
-                tenant_name=F.coalesce("tenant_name", F.lit(NO_TENANT)),
+                **_heading_columns(),
                 amount_psf=ratio_or_zero("amount", "area"),
                 amount_fix=F.expr("amount / coalesce(steps, 1)"),
                 annual_amount=detailed_annual(),
@@ -67,6 +78,14 @@ class DetailedRentRoll(LineReport):
     def order(self) -> list[ColumnOrName]:
         return ["unit_order", "item_id", "next_date", "unit_id", "lease_id"]
 
+    def headings(self) -> DataFrame:
+        """One row per unit and lease, or vacant unit: tenant, dates, and the deposit held, which is 0 on other units."""
+        rows = space.unit_rows(self.portfolio, space.with_lease_count(self._units, self._held), self._tenancies())
+        return rows.withColumns(_heading_columns()).select(
+            *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "area", "available", "lease_id", "lease_name",
+            "tenant_name", "move_in", "lease_end", "deposit_held",
+        )
+
     def charge_totals(self) -> DataFrame:
         """The number of `detail` rows and their summed `amount_fix`, plain and annualized, per unit and lease name.
 
@@ -154,29 +173,35 @@ class DetailedRentRoll(LineReport):
 
     @cached_property
     def _billing(self) -> DataFrame:
-        """The selected items' current charges. Lines and steps both start from them, so they are stored once."""
-        return materialize(self._current_charges(self.items).where("item_id IS NOT NULL"), "current-charges")
+        """The selected items' current charges with their number of `steps`, stored once for lines and steps alike."""
+        counts = self._future_amounts.groupBy("charge_id").agg(F.count("*").alias("steps"))
+        current = self._current_charges(self.items).where("item_id IS NOT NULL")
+        return materialize(splittable_join(current, counts, ["charge_id"], "left"), "current-charges")
 
     @cached_property
     def _future_amounts(self) -> DataFrame:
-        return charges.future_amounts(self.portfolio, self.as_of).distinct()
+        return charges.future_amounts(self.portfolio, self.as_of, self.scope)
+
+    def _tenancies(self) -> DataFrame:
+        """The holdings with tenant and deposit. Spark drops the second join wherever its columns go unused."""
+        deposits = deposits_held(self.portfolio, self.scope).select("lease_id", "deposit_unit_name", "held")
+        return with_tenant(self._held, self.portfolio, "left").join(deposits, "lease_id", "left")
 
     def _lease_rows(self) -> DataFrame:
         """Each holding with its charges and their steps, or with nulls if it has none."""
-        tenancies = with_tenant(self._held, self.portfolio, "left")
-        return padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing).join(tenancies, HOLDING)
+        lines = padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing)
+        return lines.join(self._tenancies(), HOLDING)
 
     def _charges_with_steps(self) -> DataFrame:
         """Each charge once per step of its item, or once without any.
 
         This multiplies rows, so a long list of steps is hashed into blocks that different tasks multiply out.
         """
-        stepped = self._stepped_charges()
-        steps = splittable_join(self._future_amounts, stepped, ["charge_id"]).selectExpr(
+        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
             *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount",
             f"pmod(hash(effective_date, amount), steps div {_STEPS_PER_BLOCK} + 1) AS block",
         )
-        blocks = stepped.groupBy(*BILLING_LINE).agg(F.expr(f"max(steps) div {_STEPS_PER_BLOCK} AS last_block"))
+        blocks = self._billing.groupBy(*BILLING_LINE).agg(F.expr(f"max(steps) div {_STEPS_PER_BLOCK} AS last_block"))
         billed = splittable_join(_merged(self._billing), blocks, BILLING_LINE, "left")
         return (
             billed.withColumn("block", F.expr("explode(sequence(0, last_block))"))
@@ -187,18 +212,22 @@ class DetailedRentRoll(LineReport):
     def _current_charges(self, items: TextChoice) -> DataFrame:
         running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)
         in_term = running.join(self._held.select(*HOLDING), HOLDING)
-        return in_term.join(charges.current_amounts(self.portfolio, self.as_of), "charge_id")
+        return in_term.join(charges.current_amounts(self.portfolio, self.as_of, self.scope), "charge_id")
 
     def _stepped_charges(self) -> DataFrame:
         """The charges that bill now and have future steps, with the number of those."""
-        counts = self._future_amounts.groupBy("charge_id").agg(F.count("*").alias("steps"))
-        return self._billing.select("charge_id", *BILLING_LINE).distinct().join(counts, "charge_id")
+        return self._billing.where("steps > 0").select("charge_id", *BILLING_LINE, "steps").distinct()
 
     def _invoices(self) -> DataFrame:
         invoiced = F.col("invoice_number").isNotNull() & F.lit(self.with_invoices)
-        return self.portfolio.deposits.where(invoiced).select("unit_id", "invoice_number")
+        deposits = on_units_in(self.portfolio.deposits.where(invoiced), self.portfolio, self.scope)
+        return deposits.select("unit_id", "invoice_number")
+
+
+def _heading_columns() -> dict[str, Column]:
+    return {"tenant_name": F.coalesce("tenant_name", F.lit(NO_TENANT)), "deposit_held": or_zero(held_on_unit())}
 
 
 def _merged(current_charges: DataFrame) -> DataFrame:
     """Charges of one lease and unit that agree in item, amount, frequency and date, as one line."""
-    return current_charges.drop("charge_id").distinct()
+    return current_charges.drop("charge_id", "steps").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leaseframe.functions.dates import add_months, month_label, months_since
 from leaseframe.functions.entries import live_entries
-from leaseframe.operators.estate import PROPERTY_NAME, leased_units, with_own_property, with_tenant
+from leaseframe.operators.estate import PROPERTY_NAME, leased_units, leases_in, with_own_property, with_tenant
 from leaseframe.reports.base import LineReport
 from leaseframe.selection import TextChoice, chosen
 
@@ -38,7 +38,7 @@ class MissingSales(LineReport):
     def lines(self) -> DataFrame:
         """The term and the premises, with `sales_<n>`, `status_<n>` and `month_<n>_name` for each month."""
         portfolio = self.portfolio
-        premises = leased_units(portfolio).groupBy("lease_id").agg(
+        premises = self._in_scope(leased_units(portfolio)).groupBy("lease_id").agg(
             F.expr("count(*) AS unit_rows"),
             F.expr("max(base_area) AS area"),
             F.expr("if(count(unit_name) > 0, array_join(sort_array(collect_set(unit_name)), '/'), NULL) AS unit_names"),
@@ -64,11 +64,14 @@ class MissingSales(LineReport):
         labels = {f"month_{back}_name": month_label(add_months(self.as_of, -back), "MMM") for back in MONTHS_BACK}
         return lines.withColumns(marks | labels)
 
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return self.scope.narrow(rows, "lease_id", leases_in(self.portfolio, self.scope))
+
     def _monthly_sales(self) -> DataFrame:
         """One row per lease, reduced before any join, so a tenant that reports every receipt costs only the scan."""
         oldest = add_months(self.as_of, -MONTHS_BACK[-1])
         return (
-            self.portfolio.sales.where(F.col("transaction_date").between(oldest, self.as_of))
+            self._in_scope(self.portfolio.sales.where(F.col("transaction_date").between(oldest, self.as_of)))
             .withColumn("back", -months_since(self.as_of, "transaction_date"))
             .groupBy("lease_id")
             .agg(*(F.expr(f"sum(sales_volume) FILTER (WHERE back = {back}) AS sales_{back}") for back in MONTHS_BACK))

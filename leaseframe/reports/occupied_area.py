@@ -101,12 +101,13 @@ class OccupiedArea(LineReport):
 
     @shared_rows
     def _held(self) -> DataFrame:
-        return holdings_in_force(self.portfolio, self.as_of, self.month_to_month, self.ignore_end_date)
+        choices = (self.month_to_month, self.ignore_end_date)
+        return holdings_in_force(self.portfolio, self.as_of, *choices, scope=self.scope)
 
     @shared_rows
     def _charged(self) -> DataFrame:
         kinds = F.lit(1) if self.dedupe_deposits else F.expr("if(refundable_deposits BETWEEN 1 AND deposits - 1, 2, 1)")
-        flagged = with_deposit_flags(self._held, self.portfolio)
+        flagged = with_deposit_flags(self._held, self.portfolio, self.scope)
         return with_charges(flagged, self.portfolio, self.as_of, self.scope).withColumns(
             {
                 "rent": F.col("rent") * kinds,
@@ -117,7 +118,7 @@ class OccupiedArea(LineReport):
 
     def _shown(self, units: DataFrame) -> DataFrame:
         of_class = units.where(chosen("unit_class", self.unit_classes))
-        return space.having_feed_status(of_class, self.portfolio, self.unit_statuses)
+        return space.having_feed_status(of_class, self.portfolio, self.unit_statuses, self.scope)
 
     def _rows(self, lease_rows: DataFrame) -> DataFrame:
         shown = self._shown(space.with_property_share(self._measured, self.portfolio, self.scope))

@@ -1,6 +1,6 @@
 """The values on offer for each report filter, given the choices made so far."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, reduce
 
@@ -11,6 +11,7 @@ from leaseframe.functions.columns import ColumnOrName, as_column, named, yes_no
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.operators.estate import HOLDING, leased_units, leases_in, units_in, with_own_property, with_tenant
+from leaseframe.operators.ranking import numbered_within
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
 
@@ -126,6 +127,28 @@ class PickLists:
         """The types of the policies that expire from `start` through `end`."""
         return _options(self._expiring_policies(start, end), "insurance_type")
 
+    def cascade(self, as_of: date) -> DataFrame:
+        """One company's lists, each narrowed by the choices before it: `list_name`, `list_value` and `position`.
+
+        The choices come in the order entity, property type, property, status. Here `statuses` narrows only the lease
+        names with a charge or a deposit, which are listed in descending order.
+        """
+        if self.scope.company_id is None:
+            raise ValueError("pick lists need a company, so that nobody is shown another company's names")
+        properties, any_type = self.portfolio.properties, replace(self.scope, property_types=None)
+        lists = _merged(
+            _listed(properties.where(self.scope.owned()), [], _entry("entity", "entity_id")),
+            _listed(properties.where(any_type.on_offer() & _is_active()), [], _entry("property_type", "property_type")),
+            _listed(self._on_offer, [], _entry("property", "property_name")),
+            _listed(leases_in(self.portfolio, self.scope), [], _entry("name", "lease_name")),
+            self._lists_through_units().drop(*_PER_PROPERTY),
+            self.unit_and_item_lists(as_of).drop(*_PER_PROPERTY),
+        )
+        descending = F.when(F.col("list_name").isin("name_with_charge", "name_with_deposit"), F.col("list_value"))
+        order = [F.desc_nulls_first(descending), F.asc_nulls_last("list_value")]
+        company = F.lit(self.scope.company_id).cast("long").alias("company_relation_id")
+        return numbered_within(lists.select(company, "*"), "list_name", order, "position")
+
     def property_lists(self) -> DataFrame:
         """Per company and entity: `property`, `property_type` and `active_property`, the last with its base area."""
         entries = _listed(
@@ -141,8 +164,12 @@ class PickLists:
 
     def lease_lists(self) -> DataFrame:
         """Per property: three lists of statuses, the month-to-month flags and three lists of lease names."""
+        names = _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name"))
+        return _merged(self._lists_through_units(), names)
+
+    def _lists_through_units(self) -> DataFrame:
         holds, selected = F.col("holds"), chosen("status", self.statuses)
-        through_units = _listed(
+        return _listed(
             self._lease_unit_links().join(self._units, "unit_id").join(self.portfolio.leases, "lease_id"),
             _PER_PROPERTY,
             _entry("status", "status", holds),
@@ -152,7 +179,6 @@ class PickLists:
             _entry("name_with_charge", "lease_name", selected & F.col("has_charge")),
             _entry("name_with_deposit", "lease_name", selected & F.col("has_deposit")),
         )
-        return _merged(through_units, _listed(self._own_leases(), _PER_PROPERTY, _entry("name", "lease_name")))
 
     def unit_and_item_lists(self, as_of: date) -> DataFrame:
         """Per property: `floor_plan`, `unit_class`, `area_type` and `item`."""
@@ -187,7 +213,7 @@ class PickLists:
         tables = {"holds": portfolio.lease_units, "has_charge": portfolio.charges, "has_deposit": portfolio.deposits}
         pairs = (rows.select(*HOLDING, F.lit(flag).alias("flag")) for flag, rows in tables.items())
         flags = (F.bool_or(F.col("flag") == flag).alias(flag) for flag in tables)
-        return reduce(DataFrame.union, pairs).groupBy(*HOLDING).agg(*flags)
+        return self.scope.narrow(reduce(DataFrame.union, pairs), "unit_id", self._units).groupBy(*HOLDING).agg(*flags)
 
     def _base_areas(self) -> DataFrame:
         return self.portfolio.units.groupBy("property_id").agg(F.sum("base_area").alias("area"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import ColumnOrName, is_true
-from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
+from leaseframe.functions.tenure import occupancy_label, shown_as_occupied, taken_on
 from leaseframe.functions.text import natural_key
 from leaseframe.operators import estate, space
 from leaseframe.operators.charges import future_rent_steps, step_counts, unconverted_psf, with_charges
@@ -44,8 +44,9 @@ class RentIncreases(LineReport):
     def lines(self) -> DataFrame:
         """Tenant, dates, area and current charges of each unit and lease, with one step."""
         portfolio = self.portfolio
-        leases = estate.leases_of_named_properties(portfolio, self.scope)
-        held = estate.holdings_in_force(portfolio, self.as_of, self.month_to_month, self.ignore_end_date, leases)
+        choices = (self.as_of, self.month_to_month, self.ignore_end_date)
+        leases = estate.running_leases(estate.leases_of_named_properties(portfolio, self.scope), *choices)
+        held = estate.holdings_in_force(portfolio, *choices, leases, self.scope)
         steps = future_rent_steps(portfolio, self.as_of, self.scope)
         derived = {
             "occupancy": occupancy_label(shown_as_occupied()),
@@ -53,7 +54,7 @@ class RentIncreases(LineReport):
             **unconverted_psf(),
         }
         return (
-            space.unit_rows(portfolio, self._units(held, steps), self._lease_rows(held, steps))
+            space.unit_rows(portfolio, self._units(leases, held, steps), self._lease_rows(held, steps))
             .where(chosen(is_true("month_to_month"), self.month_to_month))
             .withColumns(derived)
             .selectExpr(
@@ -67,10 +68,13 @@ class RentIncreases(LineReport):
     def order(self) -> list[ColumnOrName]:
         return ["property_name", natural_key("unit_name"), "step_date", "unit_id", "lease_id"]
 
-    def _units(self, held: DataFrame, steps: DataFrame) -> DataFrame:
+    def _units(self, leases: DataFrame, held: DataFrame, steps: DataFrame) -> DataFrame:
         selected = space.measured_units(self.portfolio, self.as_of).where(chosen("floor_plan", self.floor_plans))
         allocated = space.with_allocation(space.with_property_share(selected, self.portfolio, self.scope), held)
-        counts = matching(step_counts(steps), held, ["lease_id"])
+        # A lease's steps count if it is in force on any unit, even one outside the scope.
+        lease_units = self.scope.narrow(self.portfolio.lease_units, "lease_id", steps)
+        in_force = lease_units.join(leases, "lease_id").where(taken_on() <= self.as_of)
+        counts = matching(step_counts(steps), in_force, ["lease_id"])
         return allocated.join(counts.groupBy("unit_id").agg(F.max("steps").alias("most_steps")), "unit_id", "left")
 
     def _lease_rows(self, held: DataFrame, steps: DataFrame) -> DataFrame:

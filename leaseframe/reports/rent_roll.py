@@ -12,7 +12,7 @@ from leaseframe.functions.numbers import ratio_or_zero
 from leaseframe.functions.tenure import occupancy_label, shown_as_occupied
 from leaseframe.operators import space
 from leaseframe.operators.charges import BILLED_AMOUNTS, CONVERTED_AMOUNTS, with_charges
-from leaseframe.operators.deposits import with_deposit_flags, with_deposit_held
+from leaseframe.operators.deposits import held_on_unit, with_deposits
 from leaseframe.operators.estate import PROPERTY_NAME, holdings_in_force, with_property, with_tenant
 from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
@@ -25,7 +25,8 @@ class RentRoll(LineReport):
     """One row per unit and lease in force on it, and one for each vacant unit.
 
     Floor plans are selected before area shares are worked out, and statuses of the unit feed after. A unit whose
-    leases are all deselected shows as vacant.
+    leases are all deselected shows as vacant. A lease's charges count once for each distinct date on which it has moved
+    into the unit, unless `count_charges_once`.
     """
 
     SECTIONS = ("detail", "summary", "property_totals", "key_figures", "unit_rents")
@@ -35,11 +36,12 @@ class RentRoll(LineReport):
     month_to_month: FlagChoice = None
     ignore_end_date: bool = False
     unit_statuses: TextChoice = (space.ACTIVE,)
+    count_charges_once: bool = False
 
     def lines(self) -> DataFrame:
         """Tenant, dates, area shares, charges and deposits of each unit and lease."""
-        rows = self._shown_rows(with_deposit_flags(self._charged, self.portfolio))
-        return with_deposit_held(rows, self.portfolio, self.scope).select(
+        rows = self._shown_rows(with_deposits(self._charged, self.portfolio, self.scope))
+        return rows.withColumn("deposit_held", held_on_unit()).select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "floor_plan", "lease_id", "tenant_name", "occupancy",
             "lease_created_at", "lease_start", "lease_end", "area", "allocated_area", "pct_of_property",
             "allocated_pct", *CONVERTED_AMOUNTS, "rent_psf", "other_psf", "has_deposit", "refundable", "deposit_held",
@@ -96,6 +98,11 @@ class RentRoll(LineReport):
         """`tenancies` plus the vacant units, whose lease and money columns are null."""
         return self._rows_of(self._units)
 
+    def annual_charges(self) -> DataFrame:
+        """Every selected unit's area, with the annual charges of each lease in force, or nulls if it is vacant."""
+        rows = self.tenancies_and_vacancies()
+        return rows.select("property_id", "unit_id", "lease_id", "area", "annual_rent", "annual_other")
+
     @cached_property
     def _measured(self) -> DataFrame:
         return space.measured_units(self.portfolio, self.as_of).where(chosen("floor_plan", self.floor_plans))
@@ -110,17 +117,20 @@ class RentRoll(LineReport):
 
     @shared_rows
     def _held(self) -> DataFrame:
-        return holdings_in_force(self.portfolio, self.as_of, self.month_to_month, self.ignore_end_date)
+        choices = (self.month_to_month, self.ignore_end_date)
+        return holdings_in_force(self.portfolio, self.as_of, *choices, scope=self.scope)
 
     @shared_rows
     def _charged(self) -> DataFrame:
-        return with_charges(self._held, self.portfolio, self.as_of, self.scope)
+        times = F.lit(1) if self.count_charges_once else F.col("move_ins")
+        charged = with_charges(self._held, self.portfolio, self.as_of, self.scope)
+        return charged.withColumns({name: F.col(name) * times for name in (*CONVERTED_AMOUNTS, *BILLED_AMOUNTS)})
 
     def _rows_of(self, units: DataFrame) -> DataFrame:
         return space.unit_rows(self.portfolio, space.with_lease_count(units, self._held), self._charged)
 
     def _shown(self, units: DataFrame) -> DataFrame:
-        return space.having_feed_status(units, self.portfolio, self.unit_statuses)
+        return space.having_feed_status(units, self.portfolio, self.unit_statuses, self.scope)
 
     def _shown_rows(self, lease_rows: DataFrame) -> DataFrame:
         units = space.with_allocation(self._shown(self._units_with_shares), self._held)

@@ -49,6 +49,13 @@ class Scope:
         """The properties of any company that bear a selected name."""
         return self._named(properties, ["property_name"])
 
+    def narrow(self, rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+        """Cut a large table down to the keys of `wanted`, which is in scope, so that one company pays for its own rows.
+
+        It only saves work, so it must not be what makes a result right. Without any selection it does nothing.
+        """
+        return rows if self == EVERYTHING else rows.join(wanted.select(key).distinct(), key, "semi")
+
     def owned(self) -> Column:
         """True for the company's properties."""
         return F.lit(True) if self.company_id is None else F.col("company_relation_id") == self.company_id

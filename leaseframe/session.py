@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # No result depends on these, so any session works.
 SETTINGS = {
     # Split hot join keys, even where that costs another shuffle.
@@ -15,9 +17,7 @@ SETTINGS = {
     # Reports share most of their steps, so keep the code that Spark generates for them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams never forget a key, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,12 +1,14 @@
 """Writing one result into one new folder."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaseframe.folders import Folder
-from leaseframe.functions.columns import ColumnOrName
+from leaseframe.functions.columns import ColumnOrName, flat_columns
 from leaseframe.operators.ranking import sorted_by
 
 # CSV as spreadsheets and accounting systems read it: a header, doubled quotes, and text kept exactly as it is.
@@ -14,6 +16,8 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": "true"}}
 
+log = logging.getLogger(__name__)
+
 
 def write_rows(
     rows: DataFrame,
@@ -25,8 +29,10 @@ def write_rows(
     """Write `rows` into a folder that must not exist yet. It appears only once it is complete.
 
     `split_by` gives each value of those columns a subfolder, whose rows follow `order`. Rows are sorted into ranges
-    or else rebalanced first, so that a small value gets few files and a large one is written by many tasks.
+    or else rebalanced first, so that a small value gets few files and a large one is written by many tasks. In CSV,
+    lists and structs become JSON text.
     """
+    rows = _writable(rows, file_format)
     if order:
         rows = sorted_by(rows, *order, within=split_by)
     elif split_by:
@@ -36,6 +42,14 @@ def write_rows(
         writer.save(path)
 
 
+def write_missing(rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()) -> DataFrame:
+    """Like `stored`, but keep the folder if an earlier attempt of the same job has completed it."""
+    if not folder.exists():
+        return stored(rows, folder, file_format, split_by)
+    log.info("kept %s from an earlier run", folder.path)
+    return read_rows(folder, _writable(rows, file_format).schema, file_format)
+
+
 def read_rows(folder: Folder, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The columns of `schema`, in its order, from a folder that `write_rows` made."""
     reader = folder.spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
@@ -45,4 +59,9 @@ def read_rows(folder: Folder, schema: StructType, file_format: str = "parquet")
 def stored(rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` and return what was written, so that later steps do not compute it again."""
     write_rows(rows, folder, file_format, split_by)
-    return read_rows(folder, rows.schema, file_format)
+    return read_rows(folder, _writable(rows, file_format).schema, file_format)
+
+
+def _writable(rows: DataFrame, file_format: str) -> DataFrame:
+    nested = set(rows.columns) - set(flat_columns(rows)) if file_format == "csv" else ()
+    return rows.withColumns({name: F.to_json(name) for name in nested})

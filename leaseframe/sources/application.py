@@ -1,48 +1,52 @@
 """The application's own 23 flat tables, brought into the nested layout of the export.
 
-Use this to report straight from a catalog or a database connection, or to produce the export from them.
+Use this to report straight from a catalog or a database connection, or to produce the export from them. Staging views
+read their own table, so they keep rows whose parent is gone. A parent's lists are gathered only for a report that reads
+them, since Spark drops a join whose columns go unused.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import TableReader
 
 
-class _Child(NamedTuple):
+class Child(NamedTuple):
+    """A table of entries, and its column that holds their parent's id."""
+
     table: str
     parent_key: str
 
 
 # For each parent table, its nested lists and the tables that fill them.
-_CHILDREN: Mapping[str, Mapping[str, _Child]] = {
+CHILDREN: Mapping[str, Mapping[str, Child]] = {
     "properties": {
-        "charge_controls": _Child("property_charge_controls", "property_id"),
-        "square_footage_items": _Child("property_square_footage_items", "property_id"),
+        "charge_controls": Child("property_charge_controls", "property_id"),
+        "square_footage_items": Child("property_square_footage_items", "property_id"),
     },
     "units": {
-        "square_footage_items": _Child("unit_square_footage_items", "unit_id"),
-        "utilities": _Child("unit_utilities", "unit_id"),
+        "square_footage_items": Child("unit_square_footage_items", "unit_id"),
+        "utilities": Child("unit_utilities", "unit_id"),
     },
     "leases": {
-        "rent_percentages": _Child("rent_percentages", "lease_id"),
-        "insurances": _Child("insurances", "lease_id"),
-        "late_charges": _Child("lease_late_charges", "lease_id"),
+        "rent_percentages": Child("rent_percentages", "lease_id"),
+        "insurances": Child("insurances", "lease_id"),
+        "late_charges": Child("lease_late_charges", "lease_id"),
     },
-    "lease_late_charges": {"steps": _Child("lease_late_charge_steps", "lease_late_charge_id")},
+    "lease_late_charges": {"steps": Child("lease_late_charge_steps", "lease_late_charge_id")},
     "lease_recurring_charges": {
-        "cpi_controls": _Child("lease_recurring_charge_cpi_controls", "lease_recurring_charge_id"),
-        "cpi_history": _Child("cpi_history", "recurring_charge_id"),
+        "cpi_controls": Child("lease_recurring_charge_cpi_controls", "lease_recurring_charge_id"),
+        "cpi_history": Child("cpi_history", "recurring_charge_id"),
     },
     "lease_recovery_control": {
-        "expense_categories": _Child("recovery_control_expense_category", "lease_recovery_control_id")
+        "expense_categories": Child("recovery_control_expense_category", "lease_recovery_control_id")
     },
-    "lease_deposits": {"refunds": _Child("lease_deposit_refunds", "lease_deposit_id")},
+    "lease_deposits": {"refunds": Child("lease_deposit_refunds", "lease_deposit_id")},
 }
 
 # Columns that the export renames because they are SQL words: export name -> application name.
@@ -55,10 +59,39 @@ def export_table(read_flat: TableReader, table: str) -> DataFrame:
     return _conformed(read_flat, table, schema).select(*schema.names)
 
 
+def entry_rows(read_flat: TableReader, table: str) -> DataFrame:
+    """One of the 13 tables that the export nests, as it is, but with the export's column names and types."""
+    rows, schema = read_flat(table), _entry_schema(table)
+    fields = [field for field in schema if not isinstance(field.dataType, ArrayType)]
+    return rows.select(*(_typed(field, rows.columns).alias(field.name) for field in fields))
+
+
+def _entry_schema(table: str) -> StructType:
+    """A table's keys and the fields that the export has for it."""
+    if table in SCHEMAS:
+        return StructType.fromDDL(SCHEMAS[table])
+    if table == "lease_recovery_control":
+        keys, entry = ["id"], _entry_schema("lease_recurring_charges")["recovery_control"].dataType
+    else:
+        parent, column, key = next(
+            (parent, column, child.parent_key)
+            for parent, children in CHILDREN.items()
+            for column, child in children.items()
+            if child.table == table
+        )
+        keys = [key, "property_id"] if table == "insurances" else [key]
+        entry = _entry_schema(parent)[column].dataType.elementType
+    return StructType([*(StructField(key, LongType()) for key in keys), *entry])
+
+
+def _typed(field: StructField, present: list[str]) -> Column:
+    return F.col(_source_name(field.name, present)).cast(field.dataType)
+
+
 def _conformed(read_flat: TableReader, table: str, schema: StructType) -> DataFrame:
     """The table with every column of `schema` in place and typed. Its other columns, such as keys, stay."""
     rows = read_flat(table)
-    for column, child in _CHILDREN.get(table, {}).items():
+    for column, child in CHILDREN.get(table, {}).items():
         entry = schema[column].dataType.elementType
         lists = (
             _conformed(read_flat, child.table, entry)
@@ -73,10 +106,7 @@ def _conformed(read_flat: TableReader, table: str, schema: StructType) -> DataFr
             F.col("id").alias("recovery_control_id"), F.struct(*control.names).alias("recovery_control")
         )
         rows = rows.join(controls, "recovery_control_id", "left")
-    present = rows.columns
-    return rows.withColumns(
-        {column.name: F.col(_source_name(column.name, present)).cast(column.dataType) for column in schema}
-    )
+    return rows.withColumns({column.name: _typed(column, rows.columns) for column in schema})
 
 
 def _source_name(name: str, present: list[str]) -> str:

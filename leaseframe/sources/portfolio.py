@@ -5,21 +5,21 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseframe.sources.application import export_table
+from leaseframe.sources.application import entry_rows, export_table
 from leaseframe.sources.export import read_table
 from leaseframe.sources.staging import Staging, TableReader
 
 
 class Portfolio:
-    """The staging views and the two feeds, under the column names that reports show.
+    """The staging views, the two feeds and the billing books, under the column names that reports show.
 
     A name means the same thing in every table, so tables join on their shared keys and their other columns stay
     apart. Nothing is read until a table is used. With `keep_deleted`, soft-deleted rows stay, with their `deleted_at`.
     """
 
-    def __init__(self, read: TableReader, keep_deleted: bool = False):
+    def __init__(self, read: TableReader, keep_deleted: bool = False, read_entries: TableReader | None = None):
         self.raw: TableReader = cache(read)
-        self.staging = Staging(self.raw)
+        self.staging = Staging(self.raw, read_entries)
         self._keep_deleted = keep_deleted
 
     @classmethod
@@ -30,11 +30,17 @@ class Portfolio:
     @classmethod
     def from_application(cls, read_flat: TableReader) -> "Portfolio":
         """The portfolio in the application's flat tables and the feeds, fetched by name, as with `spark.table`."""
-        return cls(partial(export_table, read_flat))
+        read_flat = cache(read_flat)
+        return cls(partial(export_table, read_flat), read_entries=partial(entry_rows, read_flat))
+
+    @classmethod
+    def from_flat_files(cls, spark: SparkSession, folder: str) -> "Portfolio":
+        """The portfolio in a folder that holds the application's flat tables and the feeds as `<table>.parquet`."""
+        return cls.from_application(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
 
     def with_deleted_rows(self) -> "Portfolio":
         """The raw tables of the same portfolio, in which no row is hidden."""
-        return Portfolio(self.raw, keep_deleted=True)
+        return Portfolio(self.raw, keep_deleted=True, read_entries=self.staging.read_entries)
 
     def _view(self, name: str, renames: Mapping[str, str]) -> DataFrame:
         rows = self.staging.all_rows(name) if self._keep_deleted else self.staging.view(name).drop("deleted_at")
@@ -120,3 +126,27 @@ class Portfolio:
         return self.raw("unit_status_feed").withColumnsRenamed(
             {"name": "unit_name", "unit_location_id": "feed_location_id", "status": "feed_status"}
         )
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        """The breakpoints and percentages of percentage-rent terms."""
+        return self._booked("percentage_rent_tiers")
+
+    @cached_property
+    def rent_invoices(self) -> DataFrame:
+        """Invoices for recurring charges, with their lines. A negative one is a credit."""
+        return self._booked("rent_invoices").withColumnRenamed("id", "invoice_id")
+
+    @cached_property
+    def rent_payments(self) -> DataFrame:
+        """Receipts, with repeated deliveries of a payment collapsed. One without an invoice is paid on account."""
+        return self._booked("rent_payments").distinct().withColumnRenamed("id", "payment_id")
+
+    @cached_property
+    def expenses(self) -> DataFrame:
+        """Postings of operating expenses, by property, category and year."""
+        return self._booked("operating_expenses").withColumnRenamed("id", "expense_id")
+
+    def _booked(self, table: str) -> DataFrame:
+        rows = self.raw(table)
+        return rows if self._keep_deleted else rows.where("deleted_at IS NULL").drop("deleted_at")

@@ -1,4 +1,4 @@
-"""Declared schemas of the application's export and of the two accounting feeds.
+"""Declared schemas of the application's export, of the two accounting feeds and of the owners' billing books.
 
 The application has 23 tables. The export keeps ten of them as tables and nests the other 13 inside their parent
 rows as lists of entries. Every row and entry has a `deleted_at` time, which is set once it is soft-deleted.
@@ -95,4 +95,14 @@ FEED_SCHEMAS = {
     ),
 }
 
-SCHEMAS = APPLICATION_SCHEMAS | FEED_SCHEMAS
+BILLING_SCHEMAS = {
+    "percentage_rent_tiers": _record("lease_id bigint, item_id string, breakpoint double, percentage double"),
+    "rent_invoices": _record(
+        "id bigint, lease_id bigint, invoice_date date, due_date date, amount double, "
+        "lines array<struct<item_id string, amount double>>"
+    ),
+    "rent_payments": _record("id bigint, lease_id bigint, invoice_id bigint, paid_date date, amount double"),
+    "operating_expenses": _record("id bigint, property_id bigint, category string, expense_year int, amount double"),
+}
+
+SCHEMAS = APPLICATION_SCHEMAS | FEED_SCHEMAS | BILLING_SCHEMAS

@@ -26,7 +26,7 @@ class _TableView:
     renames: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
 
-    def __call__(self, staging: "Staging") -> DataFrame:
+    def __call__(self, staging: "Staging", name: str) -> DataFrame:
         rows = staging.read(self.table).withColumnsRenamed(dict(self.renames))
         return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
@@ -40,25 +40,30 @@ class _EntryView:
     parent_keys: tuple[str, ...]
     renames: Mapping[str, str] = field(default_factory=dict)
 
-    def __call__(self, staging: "Staging") -> DataFrame:
+    def __call__(self, staging: "Staging", name: str) -> DataFrame:
+        if staging.read_entries:
+            return staging.read_entries(name.removeprefix("stg_")).withColumnsRenamed(dict(self.renames))
         unnested = staging.all_rows(self.parent).select(*self.parent_keys, F.explode(self.entries).alias("entry"))
         return unnested.select(*self.parent_keys, "entry.*").withColumnsRenamed(dict(self.renames))
 
 
-def _recovery_controls(staging: "Staging") -> DataFrame:
+def _recovery_controls(staging: "Staging", name: str) -> DataFrame:
     """Many charges carry a copy of the same recovery control; that of the charge with the smallest id counts."""
+    renames = {"id": "lease_recovery_control_id", "name": "recovery_control_name"}
+    if staging.read_entries:
+        return staging.read_entries(name.removeprefix("stg_")).withColumnsRenamed(renames)
     return (
         staging.read("lease_recurring_charges")
         .where("recovery_control_id IS NOT NULL AND recovery_control IS NOT NULL")
         .groupBy("recovery_control_id")
         .agg(F.min_by("recovery_control", "id").alias("control"))
-        .select("recovery_control_id", "control.*")
-        .withColumnsRenamed({"recovery_control_id": "lease_recovery_control_id", "name": "recovery_control_name"})
+        .selectExpr("recovery_control_id AS id", "control.*")
+        .withColumnsRenamed(renames)
     )
 
 
 # Each view's rows under their staged names, before soft-deleted ones are hidden.
-VIEWS: Mapping[str, Callable[["Staging"], DataFrame]] = {
+VIEWS: Mapping[str, Callable[["Staging", str], DataFrame]] = {
     "stg_properties": _TableView(
         "properties",
         {
@@ -135,16 +140,17 @@ VIEWS: Mapping[str, Callable[["Staging"], DataFrame]] = {
 
 
 class Staging:
-    """The views over the tables that `read` fetches by name."""
+    """The views over the tables that `read` fetches by name. `read_entries` fetches those of nested lists, if any."""
 
-    def __init__(self, read: TableReader):
+    def __init__(self, read: TableReader, read_entries: TableReader | None = None):
         self.read = read
+        self.read_entries = read_entries
         self._built: dict[str, DataFrame] = {}
 
     def all_rows(self, name: str) -> DataFrame:
         """A view's rows including the soft-deleted ones."""
         if name not in self._built:
-            self._built[name] = VIEWS[name](self)
+            self._built[name] = VIEWS[name](self, name)
         return self._built[name]
 
     def view(self, name: str) -> DataFrame:
@@ -169,3 +175,14 @@ class Staging:
             for name in VIEWS
         ]
         return reduce(DataFrame.union, counts)
+
+    def orphan_counts(self) -> DataFrame:
+        """For each view of a table's own entries, the `orphan_rows` that it shows although their parent row is gone."""
+        counts = [
+            self.view(name)
+            .join(self.all_rows(view.parent), view.parent_keys[0], "anti")
+            .selectExpr(f"'{name}' AS view_name", "count(*) AS orphan_rows")
+            for name, view in VIEWS.items()
+            if isinstance(view, _EntryView) and isinstance(VIEWS[view.parent], _TableView)
+        ]
+        return reduce(DataFrame.union, counts)

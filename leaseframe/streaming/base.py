@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leaseframe.folders import Folder
+from leaseframe.session import SETTINGS, STATE_STORE_SETTING
 from leaseframe.sinks.keyed_table import KeyedTable
 from leaseframe.sources.export import stream_table
 from leaseframe.sources.portfolio import Portfolio
@@ -18,7 +19,7 @@ class TableStream(ABC):
 
     Offsets and state live in `<output>/checkpoint`, so a job that is started again goes on where it stopped. A batch
     is committed under its own number, so replaying it changes nothing. There is no watermark, because a row counts
-    however late it arrives.
+    however late it arrives. State therefore grows with the keys, and is kept in RocksDB unless the session names a store.
     """
 
     SCHEMA: ClassVar[str]
@@ -44,7 +45,8 @@ class TableStream(ABC):
         checkpoint = self.output / "checkpoint"
         if self.table.versions() and not checkpoint.exists():
             raise FileNotFoundError(f"{self.table.folder.path} cannot be continued without {checkpoint.path}")
-        arriving = Portfolio(partial(stream_table, self.spark, self.export, files_per_batch=self._files_per_batch))
+        session = _with_state_on_disk(self.spark)
+        arriving = Portfolio(partial(stream_table, session, self.export, files_per_batch=self._files_per_batch))
         writer = self.updates(arriving).writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.foreachBatch(self._apply).start()
@@ -58,3 +60,14 @@ class TableStream(ABC):
         if not self.table.commit(self.changes(batch, batch_id), batch_id):
             # Spark saves a batch's state only while its rows are read, so a replayed batch is read and discarded.
             batch.write.format("noop").mode("append").save()
+
+
+def _with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """The session if it names a state store, or else a copy that does, so that the caller's other streams keep theirs."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        return spark
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {STATE_STORE_SETTING: SETTINGS[STATE_STORE_SETTING]}).items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy

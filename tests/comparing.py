@@ -49,6 +49,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(frame: DataFrame) -> int:
+    """The most rows that any one shuffle of a collected DataFrame wrote."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return max([written, *(below(children.apply(place)) for place in range(children.size()))])
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Both have the same columns and rows, in any order. Floats may differ by the noise of summing."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -26,6 +26,10 @@ _SIZES = {
     "sales_entry": 2500,
     "invoice_ledger": 120,
     "unit_status_feed": 50,
+    "percentage_rent_tiers": 500,
+    "rent_invoices": 700,
+    "rent_payments": 900,
+    "operating_expenses": 300,
 }
 _REFERENCES = {
     "property_id": "properties",
@@ -34,6 +38,7 @@ _REFERENCES = {
     "primary_tenant_id": "tenants",
     "lease_id": "leases",
     "recurring_charge_id": "lease_recurring_charges",
+    "invoice_id": "rent_invoices",
 }
 
 # The days on which the standard queries' ranges begin and end, and some awkward ones.
@@ -67,8 +72,13 @@ _VALUES = {
     "floor_percent": [0.0, 2.0, 2.5, 3.25, -1.0],
     "insurance_type": ["General Liability", "General Liability", "Property"],
     "invoice_number": ["", *(f"I{number}" for number in range(130))],
-    "invoice_date": _LEDGER_DATES,
-    "due_date": _LEDGER_DATES,
+    "category": _ITEMS,
+    "expense_year": [2023, 2024, 2024],
+    "calculation_control_base_year": ["2023", "2023", "2024", "2019", "FY23", "2023\n", ""],
+    "process_by": ["Lease", "Invoice"],
+    "late_charge_type": ["Recurring", "Recurring", "One Time"],
+    "invoice_ledger.invoice_date": _LEDGER_DATES,
+    "invoice_ledger.due_date": _LEDGER_DATES,
     "full_payment_date": _LEDGER_DATES,
     "charges_detail": [
         '{"newChargeAmount": 1030.005, "previousChargeAmount": "1000", "finalAdjustmentAmount": 30.005}',
@@ -88,7 +98,7 @@ _TIMES = [datetime(2024, 5, 5), datetime(2025, 6, 30, 23, 59, 59), datetime(2025
 
 
 def fill_with_odd_rows(export: Export, seed: int) -> None:
-    """Fill every table. Only ids are unique, and ledger rows with one invoice number are copies of each other."""
+    """Fill every table. Only ids are unique, and payments with one id, like ledger rows with one number, are copies."""
     draw = _Draw(seed)
     for table, size in _SIZES.items():
         schema = arrow_schema(table)
@@ -99,10 +109,15 @@ def fill_with_odd_rows(export: Export, seed: int) -> None:
             for row in draw.sample(rows, size * 9 // 10):
                 held = draw.choice(export.rows["lease_units"])
                 row.update(lease_id=held["lease_id"], unit_id=held["unit_id"])
+        if table == "rent_payments":
+            for row in draw.sample(rows, size * 3 // 4):
+                invoice = draw.choice(export.rows["rent_invoices"])
+                row.update(lease_id=invoice["lease_id"], invoice_id=invoice["id"])
         if "id" in schema.names:
-            export.rows[table] = [row | {"id": _FIRST_ID + number} for number, row in enumerate(rows)]
-        else:
-            export.rows[table] = rows + draw.sample(rows, len(rows) // 8)
+            rows = [row | {"id": _FIRST_ID + number} for number, row in enumerate(rows)]
+        if "id" not in schema.names or table == "rent_payments":
+            rows += draw.sample(rows, len(rows) // 8)
+        export.rows[table] = rows
 
 
 class _Draw(Random):

@@ -40,11 +40,29 @@ def test_the_bridge_leads_from_opening_to_closing_rent(export):
     }
 
 
-def test_free_days_at_the_start_build_up_deferred_rent(export):
-    ten_a_day = amount(3652.5, "2024-01-11", "Annually")
-    export.letting(1, amount(0.0), ten_a_day, lease_start=day("2024-01-01"), lease_end=day("2024-02-09"))
-    spread = rent_paths.straight_line_rent(export.portfolio(), day("2024-01-21"))
-    assert values(spread, "total_rent", "billed", "recognized", "deferred_rent") == [approx((300, 100, 150, 50))]
+def test_free_weeks_at_the_start_build_up_deferred_rent(export):
+    weekly = amount(100.0, "2024-01-15", "Weekly")
+    export.letting(1, amount(0.0), weekly, lease_start=day("2024-01-01"), lease_end=day("2024-02-11"))
+    spread = rent_paths.straight_line_rent(export.portfolio(), day("2024-01-22"))
+    assert values(spread, "total_rent", "billed", "recognized", "deferred_rent") == [approx((400, 100, 200, 100))]
+
+
+def test_a_concession_is_spread_and_a_lease_that_ended_early_is_absent(export):
+    term = {"lease_start": day("2025-01-01"), "lease_end": day("2025-12-31")}
+    export.letting(1, amount(1000.0, "2025-01-01"), amount(-3000.0, "2025-01-01", "One Time"), **term)
+    export.letting(2, amount(1000.0), lease_termination=day("2025-06-30"), **term)
+    export.letting(3, amount(1000.0), actual_move_out=day("2025-03-31"), **term)
+    spread = rent_paths.straight_line_rent(export.portfolio(), day("2025-07-01"))
+    expected = (9000, 3000, 9000 * 181 / 365 - 3000)
+    assert by_key(spread, "lease_id", "total_rent", "billed", "deferred_rent") == {1: approx(expected)}
+
+
+def test_retention_skips_double_entries_and_counts_holdovers(export):
+    for number in (1, 2):
+        export.lease(number, [1], lease_end=day("2023-06-30"))
+    export.letting(3, lease_end=day("2023-06-30"), month_to_month=True)
+    retention = tenancies.tenant_retention(export.portfolio(), day("2023-01-01"), day("2023-12-31"))
+    assert values(retention, "expired_leases", "renewed_leases", "holdover_leases") == [(2, 0, 1)]
 
 
 def test_a_renewals_spread_covers_only_the_units_that_were_kept(export):

@@ -1,13 +1,17 @@
 """The command line, and the report run behind it."""
 
+import csv
+import json
+
 import pytest
+from pyspark.errors import PySparkException
 
 from leaseframe import Scope
 from leaseframe.cli import build_parser, main
 from leaseframe.folders import Folder
 from leaseframe.plans.report_run import run_report
 from leaseframe.plans.snapshots import StoredRentRoll
-from leaseframe.reports import REPORTS, LeaseList
+from leaseframe.reports import REPORTS, AnnualBudget, LeaseList
 from tests.building import Export, amount
 from tests.comparing import by_key, values
 
@@ -23,7 +27,7 @@ def folders(export: Export, tmp_path) -> list[str]:
 
 def test_a_report_is_written_with_all_its_sections(spark, folders, tmp_path):
     main(["report", "rent-roll", *folders, "--company", "1", "--as-of", "2025-07-01", "--month-to-month", "false"])
-    written = {path.name: spark.read.parquet(str(path)) for path in (tmp_path / "out").iterdir()}
+    written = {path.name: spark.read.parquet(str(path)) for path in (tmp_path / "out").glob("[!_]*")}
     assert set(written) == {"detail", "summary", "property_totals", "key_figures", "unit_rents"}
     assert by_key(written["detail"], "unit_id", "annual_rent") == {1: 1200, 2: None}
     assert values(written["key_figures"], "company_relation_id", "occupancy", "monthly_rent") == [(1, 0.5, 100)]
@@ -60,7 +64,41 @@ def test_a_report_run_needs_a_company_and_known_sections(spark, export, folders,
     assert not output.exists()
 
 
-@pytest.mark.parametrize("command", [*(f"report {name}" for name in REPORTS), "budget-import", "month-end", "stream"])
+def test_lists_are_json_in_a_csv_file(folders, tmp_path):
+    main(["report", "historical-lease-abstract", *folders, "--company", "1", "--format", "csv"])
+    rows = [row for file in (tmp_path / "out").glob("*/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert [json.loads(row["item_ids"]) for row in rows] == [["RENT"], ["RENT"]]
+
+
+def test_one_companys_pick_lists_follow_its_choices(spark, folders, tmp_path):
+    main(["pick-lists", *folders, "--company", "1", "--property-names"])
+    lists = spark.read.parquet(f"{tmp_path}/out/pick_lists")
+    assert by_key(lists, "list_name", "list_value") == {"entity": None, "property_type": None, "property": "P1"}
+
+
+def test_a_stopped_report_is_finished_on_its_own_date_and_with_no_other_choices(spark, folders, tmp_path):
+    command = ["report", "rent-roll", *folders, "--company", "1", "--sections"]
+    main([*command, "unit_rents", "--as-of", "2019-06-30"])
+    written = set((tmp_path / "out" / "unit_rents").iterdir())
+    main([*command, "unit_rents", "key_figures"])
+    assert set((tmp_path / "out" / "unit_rents").iterdir()) == written
+    assert values(spark.read.parquet(f"{tmp_path}/out/key_figures"), "occupancy") == [0]
+    with pytest.raises(ValueError, match="other choices"):
+        main([*command, "summary", "--ignore-end-date"])
+
+
+def test_a_stopped_budget_export_is_finished(folders, tmp_path, monkeypatch):
+    command = ["budget-import", *folders, "--start", "2025-01-01"]
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(AnnualBudget, "import_rows", lambda _, lines: lines.selectExpr("company_relation_id", "lease_id / 0"))
+        main(command)
+    main(command)
+    assert len(list((tmp_path / "out").glob("import/company_relation_id=1/*.csv"))) == 1
+
+
+@pytest.mark.parametrize(
+    "command", [*(f"report {name}" for name in REPORTS), "budget-import", "month-end", "intake", "pick-lists", "stream"]
+)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:
         build_parser().parse_args([*command.split(), "--help"])

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseframe import Portfolio, reports
 from leaseframe.operators.joins import join_children, padded, splittable_join
 from leaseframe.operators.ranking import numbered_within
-from tests.comparing import values
+from leaseframe.operators.schedule import Projection
+from tests.building import amount, day
+from tests.comparing import largest_shuffle, values
 
 ROWS = 90_000
 HOT_ROWS = ROWS // 3
@@ -64,3 +67,19 @@ def test_a_large_group_is_numbered_without_gaps_across_ranges(cluster):
     rows = cluster.range(0, 30_000, 1, 6).selectExpr("id", "nullif(id % 3, 0) AS company")
     numbered = values(numbered_within(rows, "company", [F.desc("id")], "place"), "id", "place")
     assert dict(numbered) == {number: 10_000 - number // 3 for number in range(30_000)}
+
+
+def test_copies_of_one_amount_are_combined_before_any_shuffle(cluster, export):
+    start, others = day("2025-01-01"), 2 * KEYS
+    export.letting(0, *[amount(100.0)] * KEYS)
+    for number in range(1, 101):
+        export.letting(number, *[amount(50.0)] * (others // 100))
+    portfolio = Portfolio.from_export(cluster, export.write())
+    totals = {
+        "revenue": (Projection(portfolio, start, start).monthly_revenue(), 5100),
+        "month_1": (reports.AnnualBudget(portfolio, start).lines(), 5100),
+        "amount": (reports.LeaseAbstract(portfolio, start).charges(), 100 * KEYS + 50 * others),
+    }
+    for column, (rows, total) in totals.items():
+        assert sum(row[column] for row in rows.collect()) == total
+        assert 0 < largest_shuffle(rows) < KEYS / 3

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leaseframe.folders import SHARED_FOLDER_SETTING, Folder, materialize, shared_folder
 from leaseframe.plans.month_end import run_month_end
 from leaseframe.plans.snapshots import StoredRentRoll
+from leaseframe.queries.rent_rolls import rent_roll_snapshot_merge
 from leaseframe.reports import DepositRegister, RentRoll
 from leaseframe.sinks.files import write_rows
 from leaseframe.sinks.keyed_table import KeyedTable
@@ -107,3 +108,12 @@ def test_a_stopped_month_end_is_finished_without_redoing_reports(spark, export,
     assert [name for file in files for name in pq.read_table(file)["unit_name"].to_pylist()] == ["U1", "U9", "U10"]
     with pytest.raises(ValueError, match="as of 2025-07-01"):
         run_month_end(spark, folder, str(pack), day("2025-08-01"))
+
+
+def test_running_the_snapshot_query_again_changes_no_stored_row(spark, export, tmp_path):
+    export.letting(1, amount(100.0), amount(110.0, "2025-03-01"))
+    folder, table = export.write(), tmp_path / "roll"
+    for _ in range(2):
+        changes = rent_roll_snapshot_merge(spark, folder, output=str(table))
+        assert by_key(changes, "lease_id", "old_rent", "new_rent") == {1: (1200, 1320)}
+        assert sum(pq.read_metadata(file).num_rows for file in table.glob("*/*.parquet")) == 2

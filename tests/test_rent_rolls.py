@@ -5,7 +5,7 @@ from pytest import approx
 from leaseframe import Scope
 from leaseframe.reports import DetailedRentRoll, OccupiedArea, RentIncreases, RentRoll
 from tests.building import Export, amount, day
-from tests.comparing import by_key, values
+from tests.comparing import by_key, plan_of, values
 
 AS_OF = day("2024-07-01")
 
@@ -131,3 +131,25 @@ def test_a_scoped_roll_needs_the_leases_own_property_name_only_in_the_detailed_r
     portfolio, scope = export.portfolio(), Scope(1, ["P1"])
     assert by_key(RentRoll(portfolio, AS_OF, scope=scope).unit_rents(), "unit_id", "lease_id") == {1: 1, 2: 2}
     assert by_key(RentIncreases(portfolio, AS_OF, scope=scope).lines(), "unit_id", "lease_id") == {1: None, 2: 2}
+
+
+def test_charges_count_once_per_distinct_move_in_so_far(export):
+    export.letting(1, amount(100.0))
+    for move_in in ("2020-01-01", "2021-05-01", "2021-05-01", "2024-07-02"):
+        export.add("lease_units", lease_id=1, unit_id=1, move_in=day(move_in))
+    portfolio = export.portfolio()
+    assert values(RentRoll(portfolio, AS_OF).annual_charges(), "annual_rent") == [2400]
+    assert values(RentRoll(portfolio, AS_OF, count_charges_once=True).annual_charges(), "annual_rent") == [1200]
+
+
+def test_the_detailed_roll_shows_a_deposit_on_the_unit_of_the_first_one(export):
+    export.unit(1)
+    export.unit(2)
+    export.lease(1, [1, 2])
+    export.deposit(1, refunds=[100.0], unit_id=2)
+    export.deposit(2, unit_id=1)
+    export.invoice(1, amount_paid=500.0)
+    roll = DetailedRentRoll(export.portfolio(), AS_OF)
+    lines = roll.lines()
+    assert by_key(lines, "unit_id", "deposit_held") == by_key(roll.headings(), "unit_id", "deposit_held") == {1: 0, 2: 400}
+    assert "amount_paid" not in plan_of(lines.drop("deposit_held"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from leaseframe import Portfolio
 from leaseframe.functions.columns import flat_columns
-from leaseframe.sources.schemas import SCHEMAS
+from leaseframe.sources.schemas import BILLING_SCHEMAS, SCHEMAS
 from leaseframe.sources.staging import VIEWS
-from tests.building import DELETED
+from tests.building import DELETED, frame
 from tests.comparing import assert_same_rows, plan_of, rows_of, values
 
 # The application's child tables, stated over its parent tables while those still hold their nested lists.
@@ -81,6 +81,8 @@ def test_the_applications_flat_tables_nest_into_the_export(spark, sample_exports
         return exported.raw(table)
 
     def flat(table: str) -> DataFrame:
+        if table in BILLING_SCHEMAS:
+            return exported.raw(table)
         rows = unnested(table)
         return rows.select(*flat_columns(rows)).withColumnsRenamed(_APPLICATION_NAMES.get(table, {"sq_ft": "value"}))
 
@@ -92,3 +94,10 @@ def test_the_applications_flat_tables_nest_into_the_export(spark, sample_exports
     nested = Portfolio.from_application(flat)
     for table in SCHEMAS:
         assert unordered(rows_of(nested.raw(table))) == unordered(rows_of(exported.raw(table))), table
+
+
+def test_flat_tables_keep_entries_whose_parent_is_gone(spark):
+    rows = [(1, "Gas", None, None), (404, "Water", None, None), (None, "Steam", None, None), (1, "Oil", None, DELETED)]
+    utilities = frame(spark, "unitId int, name string, description string, deleted_at timestamp_ntz", rows)
+    view = Portfolio.from_application({"unit_utilities": utilities}.get).staging.view("stg_unit_utilities")
+    assert by_key(view, "utility_name", "unit_id") == {"Gas": 1, "Water": 404, "Steam": None}

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from leaseframe.session import STATE_STORE_SETTING
 from leaseframe.streaming.charges import LatestAmountStream
 from leaseframe.streaming.deposits import DepositCollectionsStream
 from leaseframe.streaming.sales import MonthlySalesStream
@@ -77,3 +78,14 @@ def test_a_table_is_not_continued_without_its_checkpoint(spark, export, tmp_path
     stream.table.commit(stream.table.read(), version=0)
     with pytest.raises(FileNotFoundError, match="cannot be continued"):
         stream.start()
+
+
+def test_state_is_on_disk_in_any_session_and_large_totals_keep_their_cents(spark, export, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_SETTING)
+    for volume in (4e14, 0.01, -4e14):
+        export.sale(1, "2025-01-20", volume)
+    totals = MonthlySalesStream(session, export.write(), str(tmp_path / "sales")).catch_up()
+    assert by_key(totals, "lease_id", "sales_total") == {1: 0.01}
+    assert "RocksDB" in (tmp_path / "sales" / "checkpoint" / "offsets" / "0").read_text()
+    assert session.conf.get(STATE_STORE_SETTING, None) is None
