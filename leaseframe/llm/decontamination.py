@@ -79,7 +79,8 @@ class Decontaminator:
         passes = []
         for shard in range(shards):
             in_shard = F.pmod("item", F.lit(shards)) == shard
-            passes.append(_search(docs, _Shard(items.where(in_shard).toArrow(), postings.where(in_shard).toArrow(), rules)))
+            tables = (rows.where(in_shard).toArrow() for rows in (items, postings))
+            passes.append(_search(docs, _Shard(*tables, rules)))
         leaks = reduce(DataFrame.union, passes).distinct()
         return leaks.withColumn("item_id", F.col("item_id").cast(self.items.schema["item_id"].dataType))
 

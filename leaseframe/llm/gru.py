@@ -59,7 +59,8 @@ class Pass:
         steps, units = len(hidden), weights["recurrent"].shape[2]
         of_values = self._attention * of_logits
         of_attention = of_values * (self._values - self.logits + weights["offset"])
-        of_hidden = weights["output"][:, None] * of_values[:, None] + weights["attention"][:, None] * of_attention[:, None]
+        of_hidden = weights["output"][:, None] * of_values[:, None]
+        of_hidden += weights["attention"][:, None] * of_attention[:, None]
         of_states = np.stack([of_hidden[:, :units], of_hidden[::-1, units:]], axis=1)
 
         update, reset, memory, candidate = map(np.stack, zip(*self._trace))

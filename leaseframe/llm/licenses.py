@@ -62,7 +62,8 @@ def scan_licenses(
     that differ, fillers aside, are at most `tolerance` of its own; a one-line notice allows none. Case, punctuation,
     line breaks and list numbers never count. A finding is not `confirmed` if a number or a word such as "not" differs,
     or a negation precedes it. Of overlapping findings the one that explains most words stays, and on a tie the license
-    that sorts first. Null and empty texts have none. Repeated rows, no rows and extra columns follow the package's rules.
+    that sorts first. Null and empty texts have none. Repeated rows, no rows and extra columns follow the package's
+    rules.
     """
     templates = tuple(templates)
     if cueless := [template.license for template in templates if not list(_cues(template.text.encode().lower()))]:

@@ -52,7 +52,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, counter_slots: int = 1 << 22, frequent_words: int = 200_000) -> "LanguageModel":
-        """Learn from every row of `docs`, a repeated one as often as it occurs. No rows give a model that knows nothing.
+        """Learn from every row of `docs`, a repeated one as often as it occurs. Without rows, all bytes are alike.
 
         A slot takes 8 bytes on each executor core. `frequent_words` changes the size of a join and no result.
         """
@@ -73,7 +73,8 @@ class LanguageModel:
         top = words.where("length(word) <= 64").orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
         frequent = context.broadcast((Texts.of(top["word"]), top["count"].to_numpy()))
         documents, (total, different) = int(byte_counts[END]), words.select(F.sum("count"), F.count("*")).first()
-        return cls(predictors, parameters, words, frequent, documents, (total or 0) + documents, different + (documents > 0))
+        tokens, different_tokens = (total or 0) + documents, different + (documents > 0)
+        return cls(predictors, parameters, words, frequent, documents, tokens, different_tokens)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Each document's `doc_id` with these figures.
@@ -85,7 +86,8 @@ class LanguageModel:
 
         A null or blank text is just its end. Repeated rows, no rows and extra columns follow the package's rules.
         """
-        predictors, parameters, frequent, documents = self.predictors, self.parameters, self.frequent_words, self.documents
+        predictors, parameters = self.predictors, self.parameters
+        frequent, documents = self.frequent_words, self.documents
         mass = self.tokens + smoothing * (self.different_tokens + 1)
 
         def compute(texts: Texts) -> Columns:
@@ -100,7 +102,8 @@ class LanguageModel:
             rare_counts = np.diff(offsets_of(is_rare)[words.offsets])
             known = words.counts - rare_counts + (documents > 0)
             rare = list_column(different.take(sequence[is_rare]).cast(pa.binary()), rare_counts)
-            return words.counts + 1, known, base + math.log10((documents + smoothing) / mass), bits, streams.lengths, rare
+            base += math.log10((documents + smoothing) / mass)
+            return words.counts + 1, known, base, bits, streams.lengths, rare
 
         schema = "n_tokens long, n_known long, base_score double, bits double, n_bytes long, rare array<binary>"
         rows = annotate(docs, identity(), schema, compute, 2 * MB).withColumn("row", F.monotonically_increasing_id())

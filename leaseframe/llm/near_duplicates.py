@@ -115,7 +115,8 @@ class NearDuplicates:
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Each `node` in each `bucket` of `size` two or more, with the `hub`: the member with most company in all."""
         width = self.band_registers * setsketch.REGISTER.itemsize
-        bands = [F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width)) for band in range(self.bands)]
+        slices = (F.substring("registers", 1 + band * width, width) for band in range(self.bands))
+        bands = [F.xxhash64(F.lit(band), registers) for band, registers in enumerate(slices)]
         placed = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
         sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize(splittable_join(placed, sizes, ["bucket"]), "members")
@@ -175,7 +176,8 @@ class NearDuplicates:
         for start in range(0, len(shingles), _SHINGLES_PER_SKETCH):
             part = slice(start, start + _SHINGLES_PER_SKETCH)
             registers = setsketch.merge(registers, setsketch.sketch(shingles[part], owners[part], *registers.shape))
-        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in np.split(shingles, np.cumsum(sizes)[:-1])]
+        sets = np.split(shingles, np.cumsum(sizes)[:-1])
+        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
         return sizes, [row.tobytes() for row in registers], digests
 
     def _likely(self, batches: Batches) -> Iterator[Columns]:

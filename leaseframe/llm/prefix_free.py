@@ -73,7 +73,9 @@ class Parser:
         classes = np.cumsum(common < self.depth - np.arange(self.gap)[:, None], axis=1, dtype=np.int32)[ahead, in_parse]
         return order, np.append(True, (np.diff(in_dictionary) != 0) | (np.diff(classes) != 0))
 
-    def _dictionary_ranks(self, data: np.ndarray, starts: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _dictionary_ranks(
+        self, data: np.ndarray, starts: np.ndarray, leads: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The inverse suffix array of the different phrases, and where each given phrase's suffixes begin in it."""
         longest = self.gap - 1 + self.width
         phrases = _strings(cut(data, starts, leads + self.width, longest))

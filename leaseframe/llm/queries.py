@@ -88,7 +88,8 @@ def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score",
+        "bits_per_byte",
     )
 
 

@@ -6,7 +6,7 @@ Documents are dealt once into blocks of a few megabytes. The blocks then exchang
    a second document. No other trigger can lie inside a repeat, so most of the corpus takes no further part.
 2. It sends each different phrase among shared triggers, with what follows it, to the shard of the phrase's trigger.
    The suffixes of a very frequent trigger are dealt out one by one, by their own content.
-3. Each shard sorts its suffixes, finds the runs that agree, and tells the blocks which suffixes an earlier document has.
+3. Each shard sorts its suffixes, finds the runs that agree, and tells the blocks which ones an earlier document has.
 
 Fingerprints only rule places out. Whatever is removed has been compared byte for byte.
 """
@@ -119,7 +119,8 @@ class _Block:
 
     def __init__(self, rows: pa.Table):
         ids = pc.struct_field(rows["carried"], "doc_id")
-        order = pc.sort_indices(pa.table({"id": ids, "text": rows["text"]}), [("id", "ascending"), ("text", "ascending")])
+        keys = pa.table({"id": ids, "text": rows["text"]})
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
         self.carried = rows["carried"].take(order).combine_chunks()
         self.texts = Texts.of(rows["text"].take(order))
         self.ids = ids.take(order).drop_null().to_numpy()
@@ -227,7 +228,7 @@ class _Job:
             chosen = wanted[part]
             is_hot = documents[chosen] >= min(self.hot_documents, 0xFFFF)
             pieces = np.where(is_hot, suffixes[chosen], 1)
-            starts, chosen, is_hot = ranges(firsts[chosen], pieces), np.repeat(chosen, pieces), np.repeat(is_hot, pieces)
+            starts, chosen, is_hot = ranges(firsts[chosen], pieces), chosen.repeat(pieces), is_hot.repeat(pieces)
             counts, keys = np.where(is_hot, 1, suffixes[chosen]), fingerprints[chosen]
             keys[is_hot] = _fingerprints(block.texts.data, starts[is_hot], depth)
             text = cut(block.texts.data, starts, counts + depth - 1, depth + self.parser.gap)

@@ -4,7 +4,8 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sized AS (

@@ -1,6 +1,5 @@
 """Running NumPy code in Spark tasks, over Arrow batches that are cut to a bounded number of bytes."""
 
-import hashlib
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -52,7 +51,8 @@ def map_batches(rows: DataFrame, schema: str | StructType, work: Callable[[Batch
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """The columns, converted to the types of the schema."""
-    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema)
+    arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    return pa.record_batch(arrays, schema)
 
 
 def list_column(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -118,10 +118,9 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
 
 def share_file(spark: SparkSession, purpose: str, content: bytes) -> str:
     """Give every executor, also a later one, a file from the shared folder. Returns its name for `SparkFiles.get`."""
-    folder = new_work_folder(spark, purpose)
-    name = folder.rpartition("/")[2]
-    spark.sparkContext.addFile(Folder(spark, folder).write_file(name, content))
-    return name
+    address = _store(spark, purpose, content)
+    spark.sparkContext.addFile(address)
+    return address.rpartition("/")[2]
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -136,9 +135,13 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files(package), package):
             archive.writestr(name, source)
-    spark = SparkSession.active()
-    name = f"{package}-{hashlib.sha256(content.getvalue()).hexdigest()[:16]}.zip"
-    context.addPyFile(Folder(spark, new_work_folder(spark, "code")).write_file(name, content.getvalue()))
+    context.addPyFile(_store(SparkSession.active(), package, content.getvalue(), ".zip"))
+
+
+def _store(spark: SparkSession, purpose: str, content: bytes, suffix: str = "") -> str:
+    """Write a file whose name no other has, since executors keep all added files in one folder."""
+    folder = new_work_folder(spark, purpose)
+    return Folder(spark, folder).write_file(folder.rpartition("/")[2] + suffix, content)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -59,7 +59,8 @@ class Tokenizer:
         words = Texts.of(counts.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"])
         ids, lengths = vocabulary.merge(words)
         outputs = (tuple(ids[start:stop].tolist()) for start, stop in pairwise(offsets_of(lengths).tolist()))
-        return cls(vocabulary_file, share_file(docs.sparkSession, "lexicon", compile_lexicon(dict(zip(words, outputs)))))
+        lexicon = compile_lexicon(dict(zip(words, outputs)))
+        return cls(vocabulary_file, share_file(docs.sparkSession, "lexicon", lexicon))
 
     def encode(self, docs: DataFrame, packed: bool = False, keep_rows: bool = False) -> DataFrame:
         """Each document's `doc_id`, `n_tokens` and `token_ids`, as `tokenizers` gives them without adding any.

@@ -130,7 +130,8 @@ class ToxicityModel:
         self._evidence = _evidence(toxic_holders, clean_holders, toxic.mean())
         # A training document sees evidence from the other documents only, as an unseen one will.
         inputs = [
-            self._inputs(words, _evidence(toxic_holders - own, clean_holders - (1 - own), toxic.mean())) for own in (0, 1)
+            self._inputs(words, _evidence(toxic_holders, clean_holders - 1, toxic.mean())),
+            self._inputs(words, _evidence(toxic_holders - 1, clean_holders, toxic.mean())),
         ]
         classes = [np.flatnonzero((toxic == own) & (np.diff(windows.offsets) > 0)) for own in (0, 1)]
         if not all(map(len, classes)):

@@ -84,7 +84,7 @@ class Vocabulary:
         return symbols[ranges(words.offsets[:-1], counts)].astype(np.int32), counts
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Each sequence's tokens with spaces between them, as a file without a decoder asks. Unknown ids are skipped."""
+        """Each sequence's tokens joined by spaces, as a file without a decoder asks. Unknown ids are skipped."""
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
         if tokens.null_count:
             offsets, tokens = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets], tokens.drop_null()
@@ -104,7 +104,9 @@ class Vocabulary:
         places = find(self._pairs, left << 32 | right)
         return np.where(places >= 0, self._pair_ranks[places], _NO_RANK)
 
-    def _merge_in_lockstep(self, results: np.ndarray, starts: np.ndarray, counts: np.ndarray, words: np.ndarray) -> None:
+    def _merge_in_lockstep(
+        self, results: np.ndarray, starts: np.ndarray, counts: np.ndarray, words: np.ndarray
+    ) -> None:
         """Merge one pair in every unfinished word per step, and write finished words back to `results` and `counts`."""
         # Each word is followed by a symbol that merges with nothing.
         lengths = counts[words] + 1
@@ -156,7 +158,7 @@ def _byte_letters() -> list[str]:
 
 def _check_kind(spec: dict) -> None:
     model = spec["model"]
-    steps = [*(spec["normalizer"] or {}).get("normalizers", []), *(spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    steps = (spec["normalizer"] or {}).get("normalizers", []) + (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "normalized")]
     expected = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]

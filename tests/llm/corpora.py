@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leaseframe.llm.statements import statement
 
 # Names that the operators use for their own columns.
-CLASHING = ("score", "key", "document", "carried", "block", "node", "word", "count", "kept", "label", "token_ids", "row")
+CLASHING = tuple("score key document carried block node word count kept label token_ids row".split())
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
 
@@ -46,7 +46,10 @@ ODD_IDS = Counter(doc_id for doc_id, _ in ODD_ROWS)
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Rows (doc_id, text) in a few partitions, with extra columns whose names clash."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    columns = {
+        "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
+        "text": pa.array([text for _, text in rows], pa.string()),
+    }
     return spark.createDataFrame(pa.table(columns)).repartition(2).withColumns({name: F.lit(name) for name in CLASHING})
 
 

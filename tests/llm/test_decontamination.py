@@ -72,7 +72,8 @@ def test_odd_documents_and_items(spark, odd_docs):
     checker = Decontaminator(spark.createDataFrame(rows, "item_id long, text string"))
     flags = checker.flag(odd_docs).collect()
     assert ids_of(flags) == ODD_IDS
-    assert sorted((row.doc_id, row.n_items, row.item_id) for row in flags if row.contaminated) == [(5, 1, None), (1 << 40, 2, 1)]
+    found = sorted((row.doc_id, row.n_items, row.item_id) for row in flags if row.contaminated)
+    assert found == [(5, 1, None), (1 << 40, 2, 1)]
     leaking = documents(spark, [(5, prose(30, seed=5)), (1 << 40, LONG_TEXT)])
     assert bag(checker.remove(odd_docs)) == bag(odd_docs) - bag(leaking)
 

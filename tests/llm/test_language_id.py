@@ -49,7 +49,8 @@ def test_held_out_documents_get_their_language(spark, corpus):
 
 
 def test_odd_documents_and_tied_languages(spark, odd_docs, no_docs):
-    twins = LanguageProfiles.fit(spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string"))
+    same = spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string")
+    twins = LanguageProfiles.fit(same)
     rows = twins.identify(odd_docs).collect()
     assert ids_of(rows) == ODD_IDS and {row.score for row in rows} == {0}
     assert ids_of(row for row in rows if row.lang_pred == "und") == Counter([1, 2, 3, 6, None])

@@ -57,7 +57,10 @@ def test_the_query_finds_every_notice_in_the_sample(spark, corpus, sample_texts)
         ALL_RIGHTS_RESERVED: "all rights reserved",
         "MIT": "mit license",
     }
-    expected = {doc_id: [name for name, notice in notices.items() if notice in text.lower()] for doc_id, text in sample_texts.items()}
+    expected = {
+        doc_id: [name for name, notice in notices.items() if notice in text.lower()]
+        for doc_id, text in sample_texts.items()
+    }
     assert {row.doc_id: row.licenses for row in queries.license_findings(spark, corpus).collect()} == expected
 
 

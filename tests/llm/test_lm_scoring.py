@@ -23,7 +23,8 @@ def tokens(text: str | None) -> list[bytes]:
 
 def baseline(text: str | None, counts: Counter, total: int) -> tuple:
     own, mass = tokens(text), total + 0.1 * (len(counts) + 1)
-    return len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+    score = sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+    return len(own), sum(token in counts for token in own), score
 
 
 @pytest.fixture(scope="module")
@@ -62,16 +63,19 @@ def test_the_query_counts_as_plain_python_does(spark, corpus, sample_texts):
     assert len(rows) == 1000
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, total)
-        assert (row.n_tokens, row.n_known, row.base_score) == approx(baseline(sample_texts[row.doc_id], counts, total), rel=1e-10)
+        expected = baseline(sample_texts[row.doc_id], counts, total)
+        assert (row.n_tokens, row.n_known, row.base_score) == approx(expected, rel=1e-10)
     bits = sum(-row.score / math.log10(2) for row in rows if row.held_out)
-    assert bits < 0.8 * 8 * len(zlib.compress(" ".join(sample_texts[doc_id] for doc_id in held_out).encode().lower(), 9))
+    deflated = zlib.compress(" ".join(sample_texts[doc_id] for doc_id in held_out).encode().lower(), 9)
+    assert bits < 0.8 * 8 * len(deflated)
 
 
 def test_odd_documents(model, odd_docs, no_docs):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     expected = [(doc_id, *baseline(text, counts, counts.total())) for doc_id, text in ODD_ROWS]
     rows = model.score(odd_docs).collect()
-    assert Counter((*row[:3], round(row.base_score, 3)) for row in rows) == Counter((*row[:3], round(row[3], 3)) for row in expected)
+    got, wanted = (Counter((*row[:3], round(row[3], 3)) for row in table) for table in (rows, expected))
+    assert got == wanted
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in rows)
     assert model.score(no_docs).collect() == []
 

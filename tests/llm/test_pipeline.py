@@ -12,7 +12,8 @@ PASSAGE, ITEM = prose(60, seed=900), prose(30, seed=901)
 
 
 def write_corpus(spark, folder, rows, labels, items) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -22,7 +22,7 @@ def test_isotonic_fit_pools_violators_by_weight():
 
 def test_statistics_of_a_hand_worked_text(spark):
     row = document_statistics(documents(spark, [(1, "Go go go\nGo go go\n12.")])).first()
-    squares = [row[name] ** 2 for name in ("digit_share", "top_word_share", "repeated_line_share", "unfinished_line_share")]
+    squares = [row[f"{name}_share"] ** 2 for name in ("digit", "top_word", "repeated_line", "unfinished_line")]
     assert squares == approx([2 / 21, 4 / 7, 1 / 3, 2 / 3])
 
 
@@ -33,7 +33,8 @@ def test_held_out_documents_are_classified_well(spark, corpus):
 
 
 def test_odd_documents_and_labels_get_scores(spark, odd_docs):
-    labels = spark.createDataFrame([(4, 1), (4, 1), (6, 0), (6, 1), (2, 0), (7, None), (None, 1), (99, 0)], "doc_id long, label int")
+    odd_labels = [(4, 1), (4, 1), (6, 0), (6, 1), (2, 0), (7, None), (None, 1), (99, 0)]
+    labels = spark.createDataFrame(odd_labels, "doc_id long, label int")
     rows = score_quality(odd_docs, labels, feature_count=64).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert ids_of(rows) == ODD_IDS and all(0 <= row.score <= 1 for row in rows)

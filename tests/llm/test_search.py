@@ -52,9 +52,9 @@ def test_many_shards_and_blocks_with_a_hot_vector(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [3e38, 0.0]]
-    rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [2.0]), (1, [2.0]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [9.0])]
+    rows = [(0, [1.0, -0.0001]), (1, [2.0])] * 2 + [(2, []), (3, [0.0, 1.0, 9.0]), (None, [9.0])]
     embeddings = spark.createDataFrame([*rows, *enumerate(unusable, 10)], "vec_id long, embedding array<float>")
-    vectors = embeddings.select("vec_id", quantized("embedding").alias("vector")).selectExpr("*", "1 AS score", "2 AS shard")
+    vectors = embeddings.withColumn("vector", quantized("embedding")).selectExpr("*", "1 AS score", "2 AS shard")
     asked = vectors.where("vec_id = 0 OR vec_id >= 10").withColumnRenamed("vec_id", "query_id")
     assert sorted(map(tuple, top_inner_products(vectors, asked).collect())) == [
         (0, 1, 1, 2 << 20),

@@ -42,7 +42,8 @@ def test_the_lexicon_knows_exactly_its_words(tmp_path):
     draw = random.Random(0)
     words = [bytes(draw.choices(b"ab\0\xff", k=draw.randint(1, 6))) for _ in range(900)]
     entries = {word: tuple(draw.choices(range(3), k=draw.randint(1, 4))) for word in words[:400]}
-    assert by_text(*mapped(tmp_path, entries).look_up(Texts.of(words))) == [list(entries.get(word, ())) for word in words]
+    found = by_text(*mapped(tmp_path, entries).look_up(Texts.of(words)))
+    assert found == [list(entries.get(word, ())) for word in words]
 
 
 def test_words_share_their_suffixes(tmp_path):
@@ -53,12 +54,15 @@ def test_words_share_their_suffixes(tmp_path):
 
 def test_hard_texts_are_encoded_as_the_library_does(tmp_path, library):
     draw = random.Random(1)
-    pieces = [*"aaeEn'sStTrl 1²½.!\n\x1c\x85\xa0 İΣßǅ̣́漢🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "가"]
+    pieces = [*"aaeEn'sStTrl 1²½.!\n\x1c\x85\xa0 İΣßǅ̣́漢🙂"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "가"]
     points = [*range(0x300), *draw.sample(range(0x300, 0xD800), 1500), *draw.sample(range(0xE000, 0x20000), 1500)]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(1500)]
     texts += [f"a{chr(point)}b {chr(point)}. {chr(point) * 2}" for point in points]
-    texts += ["", *("".join(draw.choices(letters, k=size)) for letters in ("a", "ha", "therin") for size in (63, 64, 65, 900))]
-    encoded = encode_texts(Texts.of(texts), Vocabulary(Path(queries.vocabulary_path()).read_bytes()), mapped(tmp_path, {}))
+    for letters in ("a", "ha", "therin"):
+        texts += ["".join(draw.choices(letters, k=size)) for size in (0, 63, 64, 65, 900)]
+    vocabulary = Vocabulary(Path(queries.vocabulary_path()).read_bytes())
+    encoded = encode_texts(Texts.of(texts), vocabulary, mapped(tmp_path, {}))
     assert by_text(*encoded) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -66,7 +70,8 @@ def test_the_query_digests_the_librarys_results(spark, corpus, sample_texts, lib
     expected = Counter()
     for doc_id, text in sample_texts.items():
         ids, decoded = round_trip(library, text)
-        digests = (hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), decoded.encode()))
+        contents = (struct.pack(f"<{len(ids)}I", *ids), decoded.encode())
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
         expected[doc_id, len(ids), *digests] += 1
     assert bag(queries.token_digests(spark, corpus)) == expected
 
