@@ -26,8 +26,10 @@ def arrears_aging(portfolio: Portfolio, as_of: date) -> DataFrame:
     A payment goes to the invoice of its own lease that it names. All others, overpayments and credit notes settle the
     oldest invoices first. Only sums per due date are brought together, so the calendar bounds a lease's window.
     """
-    invoices = debits(portfolio).where(F.col("invoice_date") <= as_of).select("lease_id", "invoice_id", "due_date", "amount")
-    payments = receipts(portfolio).where(F.col("paid_date") <= as_of).selectExpr("lease_id", "invoice_id", "NULL", "-amount")
+    issued = debits(portfolio).where(F.col("invoice_date") <= as_of)
+    paid = receipts(portfolio).where(F.col("paid_date") <= as_of)
+    invoices = issued.select("lease_id", "invoice_id", "due_date", "amount")
+    payments = paid.selectExpr("lease_id", "invoice_id", "NULL AS due_date", "-amount AS amount")
     lease = Window.partitionBy("lease_id")
     credit = F.greatest(F.sum(F.col("unpaid") - F.col("net")).over(lease), F.lit(0))
     uncovered = F.greatest(F.sum("unpaid").over(lease.orderBy("due_date")) - credit, F.lit(0))

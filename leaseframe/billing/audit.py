@@ -26,14 +26,16 @@ def billing_differences(portfolio: Portfolio, first: date, last: date) -> DataFr
     A binding lease is billed from its start through its termination and, unless it is month-to-month, its end.
     """
     leases = portfolio.leases.where(is_binding() & F.col("lease_start").isNotNull())
-    runs = billing_runs(portfolio.amounts.where(F.col("effective_date") <= last), portfolio.charges.join(leases, "lease_id"))
+    amounts = portfolio.amounts.where(F.col("effective_date") <= last)
+    runs = billing_runs(amounts, portfolio.charges.join(leases, "lease_id"))
     last_day = F.least(F.lit(last), "lease_termination", F.when(~is_true("month_to_month"), F.col("lease_end")))
     start, stop = F.greatest("lease_start", F.lit(first)), F.least("stop", F.date_add(last_day, 1))
     keys = ["lease_id", "item_id", F.trunc("due_date", "month").alias("month")]
     bills = with_occurrences(runs, "due_date", start, stop).select(*keys, F.col("amount").alias("expected"))
     lines = invoice_lines(portfolio, first, last).select(*keys, money("amount").alias("invoiced"))
     expected, invoiced = money(or_zero("expected")), money(or_zero("invoiced"))
-    figures = named(expected=expected, invoiced=invoiced, difference=money(invoiced - expected), finding=F.expr(_FINDING))
+    difference = money(invoiced - expected)
+    figures = named(expected=expected, invoiced=invoiced, difference=difference, finding=F.expr(_FINDING))
     return (
         bills.unionByName(lines, allowMissingColumns=True)
         .groupBy("lease_id", "item_id", "month")

@@ -21,7 +21,8 @@ def percentage_rent_due(portfolio: Portfolio) -> DataFrame:
     period adds to the rent earned that year, so returns can make it negative. Sales are summed by day before any join,
     so a tenant that reports every receipt costs only the scan.
     """
-    daily = reported_sales(portfolio).groupBy("lease_id", "transaction_date").agg(F.sum(money("sales_volume")).alias("sales"))
+    volume = F.sum(money("sales_volume")).alias("sales")
+    daily = reported_sales(portfolio).groupBy("lease_id", "transaction_date").agg(volume)
     first_month = F.expr("month(transaction_date) - (month(transaction_date) - 1) % period_months")
     year_so_far = Window.partitionBy(*_TERM, F.year("period_start")).orderBy("period_start")
     periods = (
@@ -54,5 +55,7 @@ def _tiers(portfolio: Portfolio) -> DataFrame:
         breakpoint=F.expr("try_cast(breakpoint AS decimal(20,4))"),
         rate=F.expr("try_cast(percentage AS decimal(13,7)) * 0.01"),
     )
-    tiers = portfolio.tiers.select(*_TERM, *exact).dropna().groupBy(*_TERM, "breakpoint").agg(F.max("rate").alias("rate"))
-    return tiers.withColumn("next_breakpoint", F.lead("breakpoint").over(Window.partitionBy(*_TERM).orderBy("breakpoint")))
+    priced = portfolio.tiers.select(*_TERM, *exact).dropna()
+    tiers = priced.groupBy(*_TERM, "breakpoint").agg(F.max("rate").alias("rate"))
+    rising = Window.partitionBy(*_TERM).orderBy("breakpoint")
+    return tiers.withColumn("next_breakpoint", F.lead("breakpoint").over(rising))

@@ -38,7 +38,8 @@ def operating_statement(portfolio: Portfolio, year: int) -> DataFrame:
     ]
     owners = portfolio.leases.selectExpr("lease_id", "lease_property_id AS property_id")
     placed = splittable_join(reduce(DataFrame.union, of_leases), owners, ["lease_id"])
-    controls = portfolio.properties.select("property_id", F.inline(live_entries("charge_controls", "item_id", "base_rent")))
+    entries = live_entries("charge_controls", "item_id", "base_rent")
+    controls = portfolio.properties.select("property_id", F.inline(entries))
     rent_items = controls.where("base_rent").select("property_id", "item_id", "base_rent").distinct()
     of_properties = [
         placed.join(rent_items, ["property_id", "item_id"], "left").selectExpr(

@@ -193,7 +193,7 @@ def _syntax(field_type: type) -> dict:
 
 
 def _add_as_of(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--as-of", help="default: the date of the run that is being finished, or today", **_syntax(date))
+    command.add_argument("--as-of", help="default: the date of the run being finished, or today", **_syntax(date))
 
 
 def _add_format(command: argparse.ArgumentParser) -> None:

@@ -85,7 +85,8 @@ class MarketRentModel:
         scored, groups = lettings.withColumn("log_rent", _trend(self.coefficients)), self.groups
         premium = or_zero("premium")
         for key in _GROUPS:
-            premiums = groups.groupBy(key).agg(F.expr(f"sum(residual) / (sum(lettings) + {_PRIOR_LETTINGS}) AS premium"))
+            shrunk = F.sum("residual") / (F.sum("lettings") + _PRIOR_LETTINGS)
+            premiums = groups.groupBy(key).agg(shrunk.alias("premium"))
             scored, groups = (splittable_join(rows, premiums, [key], "left") for rows in (scored, groups))
             scored = scored.withColumn("log_rent", F.col("log_rent") + premium).drop("premium")
             groups = groups.withColumn("residual", F.col("residual") - F.col("lettings") * premium).drop("premium")
@@ -116,7 +117,8 @@ def _regression(labeled: DataFrame) -> dict[str, float]:
     lettings, *totals = classes.agg(F.sum("lettings"), *sums, *scatter).first()
     if not lettings:
         return {"level": math.log(PRIOR_PSF), **dict.fromkeys(_NUMERIC, 0.0)}
-    means, equations = np.divide(totals[: len(columns)], lettings), np.reshape(totals[len(columns) :], (-1, len(columns)))
+    means = np.divide(totals[: len(columns)], lettings)
+    equations = np.reshape(totals[len(columns) :], (-1, len(columns)))
     ridge = _REGULARIZATION * lettings * np.eye(len(_NUMERIC))
     slopes = np.linalg.solve(equations[:, :-1] + ridge, equations[:, -1])
     return {"level": float(means[-1] - means[:-1] @ slopes), **dict(zip(_NUMERIC, slopes.tolist()))}

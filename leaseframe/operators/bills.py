@@ -32,7 +32,8 @@ def billing_runs(amounts: DataFrame, charges: DataFrame) -> DataFrame:
         F.expr("if(per_year <= 12, 12 div per_year, NULL) AS every_months"),
         F.expr("if(per_year IS NULL, first_day, replaced_on) AS stop"),
     )
-    once = F.struct(money("once").alias("amount"), *(F.lit(None).alias(name) for name in ("every_days", "every_months", "stop")))
+    never_again = (F.lit(None).alias(name) for name in ("every_days", "every_months", "stop"))
+    once = F.struct(money("once").alias("amount"), *never_again)
     return (
         dates.withColumns({"replaced_on": replaced_on, "per_year": per_year})
         .select("charge_id", "first_day", F.inline(F.array(recurring, once)))

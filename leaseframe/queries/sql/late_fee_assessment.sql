@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT * FROM (SELECT *, unnest(p.steps) AS s FROM (SELECT id AS lease_id, unnest(late_charges) AS p FROM live_leases))
+    SELECT *
+    FROM (SELECT *, unnest(p.steps) AS s FROM (SELECT id AS lease_id, unnest(late_charges) AS p FROM live_leases))
     WHERE p.deleted_at IS NULL AND s.deleted_at IS NULL
 ),
 debts AS (

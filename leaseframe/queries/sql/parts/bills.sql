@@ -1,6 +1,7 @@
 -- Every bill of every charge through the end of its lease, or of the reporting year if that is later.
 WITH known AS (
-    SELECT DISTINCT * FROM live_amounts WHERE amount IS NOT NULL AND frequency IS NOT NULL AND effective_date IS NOT NULL
+    SELECT DISTINCT * FROM live_amounts
+    WHERE amount IS NOT NULL AND frequency IS NOT NULL AND effective_date IS NOT NULL
 ),
 prices AS (
     SELECT *, lead(effective_date) OVER (PARTITION BY charge_id ORDER BY effective_date) AS replaced_on

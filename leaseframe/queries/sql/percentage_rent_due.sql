@@ -23,7 +23,8 @@ periods AS (
 )
 SELECT lease_id, item_id, period_start, sales, year_sales,
     round(sum(greatest(year_sales - breakpoint, 0) * rise), 2) AS earned,
-    earned - lag(earned, 1, 0) OVER (PARTITION BY lease_id, item_id, year(period_start) ORDER BY period_start) AS rent_due
+    earned - lag(earned, 1, 0) OVER (PARTITION BY lease_id, item_id, year(period_start) ORDER BY period_start)
+        AS rent_due
 FROM periods
 JOIN tiers USING (lease_id, item_id)
 GROUP BY lease_id, item_id, period_start, sales, year_sales

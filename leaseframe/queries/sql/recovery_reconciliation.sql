@@ -23,7 +23,9 @@ shares AS (
 SELECT c.lease_id, c.item_id,
     sum(
         greatest(e.total - coalesce(control.calculation_control_base_amount, b.total, 0), 0)
-        * coalesce(list_max([x.manual_percent FOR x IN control.expense_categories IF x.deleted_at IS NULL]) / 100, fraction, 0)
+        * coalesce(
+            list_max([x.manual_percent FOR x IN control.expense_categories IF x.deleted_at IS NULL]) / 100, fraction, 0
+        )
         * days / 366
     ) AS owed,
     coalesce(any_value(i.total), 0) AS billed,

@@ -7,7 +7,8 @@ WITH agreed AS (
     GROUP BY ALL
 ),
 sent AS (
-    SELECT lease_id, item_id, date_trunc('month', due_date)::DATE AS month, sum(amount::VARCHAR::DECIMAL(18, 2)) AS asked
+    SELECT lease_id, item_id, date_trunc('month', due_date)::DATE AS month,
+        sum(amount::VARCHAR::DECIMAL(18, 2)) AS asked
     FROM invoice_lines
     WHERE lease_id IN (SELECT id FROM live_leases)
     GROUP BY ALL

@@ -25,7 +25,8 @@ entries(list_name, list_value) AS (
     SELECT 'entity', entity_id FROM owned
     UNION SELECT 'property_type', property_type FROM active
     UNION SELECT 'property', name FROM offered
-    UNION SELECT list_name, list_value FROM further WHERE property_id IN (SELECT id FROM owned JOIN offered USING (name))
+    UNION SELECT list_name, list_value FROM further
+    WHERE property_id IN (SELECT id FROM owned JOIN offered USING (name))
 )
 SELECT (SELECT any_value(company_relation_id) FROM owned) AS company_relation_id, *,
     if(

@@ -2,7 +2,8 @@ WITH ended AS (
     SELECT l.property_id, year(l.lease_end)::INT AS end_year,
         l.id IN (SELECT previous_lease_id FROM successions) AS renewed,
         l.month_to_month
-            AND (l.lease_termination <= DATE '2025-06-30' OR l.actual_move_out < DATE '2025-06-30') IS NOT TRUE AS stays,
+            AND (l.lease_termination <= DATE '2025-06-30' OR l.actual_move_out < DATE '2025-06-30') IS NOT TRUE
+            AS stays,
         (
             SELECT coalesce(sum(u.total_square_footage), 0) FROM live_units u
             WHERE u.id IN (SELECT unit_id FROM live_lease_units WHERE lease_id = l.id)

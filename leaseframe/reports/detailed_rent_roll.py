@@ -79,7 +79,7 @@ class DetailedRentRoll(LineReport):
         return ["unit_order", "item_id", "next_date", "unit_id", "lease_id"]
 
     def headings(self) -> DataFrame:
-        """One row per unit and lease, or vacant unit: tenant, dates, and the deposit held, which is 0 on other units."""
+        """One row per unit and lease, or vacant unit: tenant, dates, and the deposit held, or 0 on other units."""
         rows = space.unit_rows(self.portfolio, space.with_lease_count(self._units, self._held), self._tenancies())
         return rows.withColumns(_heading_columns()).select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "area", "available", "lease_id", "lease_name",

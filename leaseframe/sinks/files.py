@@ -42,7 +42,9 @@ def write_rows(
         writer.save(path)
 
 
-def write_missing(rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()) -> DataFrame:
+def write_missing(
+    rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()
+) -> DataFrame:
     """Like `stored`, but keep the folder if an earlier attempt of the same job has completed it."""
     if not folder.exists():
         return stored(rows, folder, file_format, split_by)

@@ -19,7 +19,7 @@ class TableStream(ABC):
 
     Offsets and state live in `<output>/checkpoint`, so a job that is started again goes on where it stopped. A batch
     is committed under its own number, so replaying it changes nothing. There is no watermark, because a row counts
-    however late it arrives. State therefore grows with the keys, and is kept in RocksDB unless the session names a store.
+    however late it arrives. So state grows with the keys, and is kept in RocksDB unless the session names a store.
     """
 
     SCHEMA: ClassVar[str]
@@ -63,7 +63,7 @@ class TableStream(ABC):
 
 
 def _with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """The session if it names a state store, or else a copy that does, so that the caller's other streams keep theirs."""
+    """The session if it names a state store, or else a copy that does, which leaves its other streams alone."""
     if spark.conf.get(STATE_STORE_SETTING, None):
         return spark
     copy = spark.newSession()

@@ -28,14 +28,16 @@ def spend(export: Export, year: int, **categories: float) -> None:
 
 
 def test_percentage_rent_climbs_the_tiers_and_starts_anew_each_year(export):
-    export.lease(1, rent_percentages=[{"item_id": "PCT", "overage_start_date": day("2024-02-01"), "months_frequency": 3}])
+    quarterly = {"item_id": "PCT", "overage_start_date": day("2024-02-01"), "months_frequency": 3}
+    export.lease(1, rent_percentages=[quarterly])
     for breakpoint, percentage in ((1000.0, 4.0), (1000.0, 10.0), (2000.0, 5.0)):
         export.add("percentage_rent_tiers", lease_id=1, item_id="PCT", breakpoint=breakpoint, percentage=percentage)
     sales = {"2024-01-31": 9e6, "2024-02-01": 1500.0, "2024-06-30": 1500.0, "2024-11-05": -600.0, "2025-01-01": 900.0}
     for on, volume in sales.items():
         export.sale(1, on, volume)
     due = percentage_rent_due(export.portfolio()).orderBy("period_start")
-    assert values(due, "year_sales", "earned", "rent_due") == [(1500, 50, 50), (3000, 150, 100), (2400, 120, -30), (900, 0, 0)]
+    expected = [(1500, 50, 50), (3000, 150, 100), (2400, 120, -30), (900, 0, 0)]
+    assert values(due, "year_sales", "earned", "rent_due") == expected
 
 
 def test_late_fees_recur_on_what_is_overdue_until_the_lease_owes_little(export):
@@ -75,7 +77,8 @@ def test_the_audit_finds_a_missed_step_a_missed_bill_and_a_bill_after_the_end(ex
     for month in (1, 2, 4):
         bill(export, month, f"2024-0{month}-05", RENT=100.0)
     found = billing_differences(export.portfolio(), day("2024-01-01"), day("2024-12-31")).orderBy("month")
-    assert values(found, "difference", "finding") == [(-10, "under_billed"), (-110, "not_invoiced"), (100, "not_agreed")]
+    expected = [(-10, "under_billed"), (-110, "not_invoiced"), (100, "not_agreed")]
+    assert values(found, "difference", "finding") == expected
 
 
 def test_recoveries_and_the_statement_of_a_year(export):

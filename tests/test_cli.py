@@ -90,7 +90,8 @@ def test_a_stopped_report_is_finished_on_its_own_date_and_with_no_other_choices(
 def test_a_stopped_budget_export_is_finished(folders, tmp_path, monkeypatch):
     command = ["budget-import", *folders, "--start", "2025-01-01"]
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(AnnualBudget, "import_rows", lambda _, lines: lines.selectExpr("company_relation_id", "lease_id / 0"))
+        failing = ("company_relation_id", "lease_id / 0")
+        patch.setattr(AnnualBudget, "import_rows", lambda _, lines: lines.selectExpr(*failing))
         main(command)
     main(command)
     assert len(list((tmp_path / "out").glob("import/company_relation_id=1/*.csv"))) == 1

@@ -85,7 +85,7 @@ def test_without_a_past_market_rent_is_the_prior(spark, export, tmp_path):
 @pytest.mark.parametrize(("model", "estimate"), [(MarketRentModel, "estimated_psf"), (RenewalModel, "probability")])
 def test_the_rarest_of_many_classes_keeps_its_effect_in_any_partitioning(spark, model, estimate):
     def estimates_from(partitions: int) -> dict:
-        same = ("years", "log_area", "term_size", "area_size", "lacks_area", "lacks_unit", "rolls_monthly", "is_renewal")
+        same = "years log_area term_size area_size lacks_area lacks_unit rolls_monthly is_renewal".split()
         past = spark.range(0, 5999, 1, partitions).selectExpr(
             "id", "string(id % 1500) AS class_level", "id % 1500 = 1499 OR id % 1500 < 700 AS renewed",
             "if(renewed, 80D, 10D) AS actual_psf", "'Town' AS city", "1L AS property_id",

@@ -151,5 +151,6 @@ def test_the_detailed_roll_shows_a_deposit_on_the_unit_of_the_first_one(export):
     export.invoice(1, amount_paid=500.0)
     roll = DetailedRentRoll(export.portfolio(), AS_OF)
     lines = roll.lines()
-    assert by_key(lines, "unit_id", "deposit_held") == by_key(roll.headings(), "unit_id", "deposit_held") == {1: 0, 2: 400}
+    for rows in (lines, roll.headings()):
+        assert by_key(rows, "unit_id", "deposit_held") == {1: 0, 2: 400}
     assert "amount_paid" not in plan_of(lines.drop("deposit_held"))

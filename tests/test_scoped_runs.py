@@ -32,7 +32,9 @@ def exports(spark, tmp_path_factory) -> list[str]:
     return folders
 
 
-@pytest.mark.parametrize("report", [reports.RentRoll, reports.OccupiedArea, reports.MissingSales, reports.LeaseAbstract])
+@pytest.mark.parametrize(
+    "report", [reports.RentRoll, reports.OccupiedArea, reports.MissingSales, reports.LeaseAbstract]
+)
 def test_other_companies_rows_enter_no_aggregate(spark, exports, report):
     scoped = report(Portfolio.from_export(spark, exports[1]), AS_OF, scope=Scope(1))
     rows = scoped.charges() if report is reports.LeaseAbstract else scoped.lines()

@@ -61,7 +61,8 @@ def test_a_gap_between_leases_is_a_vacancy_and_a_dip_in_the_trend(spark, export)
     export.unit(3, area=3000.0)
     export.lease(3, [3])
     folder = export.write()
-    assert values(occupancy.vacancy_spells(spark, folder), "unit_id", "first_day", "days") == [(1, day("2024-02-11"), 50)]
+    spells = occupancy.vacancy_spells(spark, folder)
+    assert values(spells, "unit_id", "first_day", "days") == [(1, day("2024-02-11"), 50)]
     assert by_key(occupancy.occupancy_trend(spark, folder).where("occupancy < 1"), "month", "occupancy") == {
         day("2024-03-01"): 0.75
     }
@@ -108,4 +109,5 @@ def test_concentration_remaining_term_and_occupancy_cost(spark, export):
     assert shares == {2: (1, 0.75), 1: (2, 0.25)}
     term = values(rent_rolls.weighted_lease_term(spark, folder), "weighted_years", "rent_at_risk")
     assert term == [approx((0.25 * 364 / 365.25 + 0.75 * 4, 1200))]
-    assert by_key(rent_rolls.occupancy_cost_ratio(spark, folder), "lease_id", "cost_ratio", "sales_psf") == {1: (0.1, 18)}
+    costs = rent_rolls.occupancy_cost_ratio(spark, folder)
+    assert by_key(costs, "lease_id", "cost_ratio", "sales_psf") == {1: (0.1, 18)}
