@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.billing.books import invoice_lines
-from leaseframe.functions.columns import named
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import cents, or_zero, stable_sum
 from leaseframe.functions.tenure import is_binding, over_on

@@ -94,8 +94,8 @@ def holdings_in_force(
 ) -> DataFrame:
     """The holdings of `running_leases` that have begun by `as_of`, with their number of `move_ins` until then."""
     running = running_leases(portfolio.leases if leases is None else leases, as_of, month_to_month, ignore_end_date)
-    begun = holdings(portfolio, running, scope).where(F.col("held_since") <= as_of)
-    return begun.withColumn("move_ins", F.size(F.filter("move_ins", lambda day: day <= as_of)))
+    so_far = F.size(F.filter("move_ins", lambda day: day <= as_of))
+    return holdings(portfolio, running, scope).withColumn("move_ins", so_far).where("move_ins > 0")
 
 
 def holdings_in_term(

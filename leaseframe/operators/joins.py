@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 _IS_CHILD = "_is_child"
+_ROWS_PER_BLOCK = 100
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -53,3 +54,21 @@ def join_children(
     marked = children.withColumn(_IS_CHILD, F.lit(True))
     with_blanks = marked.unionByName(all_keys.select(*keys), allowMissingColumns=True)
     return splittable_join(with_blanks, parents, keys).where(F.col(_IS_CHILD) | childless).drop(_IS_CHILD)
+
+
+def block_of(row_hash: Column, rows: Column) -> Column:
+    """The block that one of a key's `rows` falls into, for a join that multiplies rows.
+
+    Such a join can be huge although its input is small, which adaptive execution cannot see. So one side is hashed
+    into blocks, the other is repeated for `every_block`, and the block becomes part of the key.
+    """
+    return F.pmod(row_hash, _last_block(rows) + 1)
+
+
+def every_block(rows: Column) -> Column:
+    """One row for each block of a key with this many `rows` on the other side. None or null make one block."""
+    return F.explode(F.sequence(F.lit(0), _last_block(rows)))
+
+
+def _last_block(rows: Column) -> Column:
+    return F.floor(F.coalesce(rows, F.lit(0)) / _ROWS_PER_BLOCK)

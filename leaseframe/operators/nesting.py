@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 def lists_by(key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per key, one list for each kind of children: structs of its `fields`, ascending with nulls last. Repeats stay.
 
-    All kinds are stacked and gathered in one shuffle, so lists never multiply each other.
+    All kinds are stacked and gathered in one shuffle, so lists never multiply each other. Kinds that are given the
+    same DataFrame share its rows.
     """
 
     def sortable(name: str) -> str:
         # Structs sort with nulls first, so each field is preceded by a flag that sends its nulls to the end.
         return f"struct({', '.join(f'{field} IS NULL AS {field}_is_null, {field}' for field in fields[name])})"
 
-    entries = [rows.selectExpr(key, f"{sortable(name)} AS {name}") for name, rows in children.items()]
+    entries = [
+        rows.selectExpr(key, *(f"{sortable(name)} AS {name}" for name in children if children[name] is rows))
+        for rows in dict.fromkeys(children.values())
+    ]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
         .where(F.col(key).isNotNull())

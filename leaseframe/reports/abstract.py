@@ -127,7 +127,7 @@ class LeaseAbstract(_Abstract):
             F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
             F.expr("sum(copies) AS amounts"),
         )
-        in_force = splittable_join(charges, self._lease_units, HOLDING)
+        in_force = charges.join(self._lease_units, HOLDING)
         dated = splittable_join(in_force, latest, ["charge_id"], "left")
         rows = join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
         if self.LISTS_UNCHARGED_UNITS:

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import ColumnOrName
 from leaseframe.functions.entries import live_entries
 from leaseframe.operators.estate import PROPERTY_NAME, leased_units, leases_in, with_own_property, with_tenant
-from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.joins import block_of, every_block, splittable_join
 from leaseframe.reports.base import LineReport
 from leaseframe.selection import TextChoice, chosen
 
@@ -61,15 +61,19 @@ class ExpiringInsurance(LineReport):
     def lines(self) -> DataFrame:
         """One line per policy and lease-unit row."""
         portfolio = self.portfolio
-        expires = F.col("policy.expiration_date").between(self.start, self.end) | F.lit(self.ignore_end_date)
-        policies = (
-            portfolio.leases.where(chosen("status", self.statuses))
-            .withColumn("policy", F.explode(live_entries("insurances", "id", "company", *_POLICY_FIELDS)))
-            .where(expires & chosen("policy.insurance_type", self.insurance_types))
-        )
+
+        def is_listed(policy: Column) -> Column:
+            expires = policy.expiration_date.between(self.start, self.end) | F.lit(self.ignore_end_date)
+            return expires & chosen(policy.insurance_type, self.insurance_types)
+
+        listed = F.filter(live_entries("insurances", "id", "company", *_POLICY_FIELDS), is_listed)
+        leases = portfolio.leases.where(chosen("status", self.statuses)).withColumn("policies", F.size(listed))
+        policies = leases.select("*", F.posexplode(listed).alias("position", "policy"))
+        units = leased_units(portfolio).join(leases.where("policies > 0").select("lease_id", "policies"), "lease_id")
         return (
             with_tenant(with_own_property(policies, portfolio, self.scope), portfolio)
-            .join(leased_units(portfolio), "lease_id")
+            .withColumn("block", block_of(F.col("position"), F.col("policies")))
+            .join(units.withColumn("block", every_block(F.col("policies"))), ["lease_id", "block"])
             .selectExpr(
                 *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "lease_id", "lease_name", "status",
                 "tenant_name", "policy.id AS insurance_id", "policy.company AS insurer",

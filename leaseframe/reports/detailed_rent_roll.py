@@ -22,13 +22,12 @@ from leaseframe.operators.estate import (
     with_property,
     with_tenant,
 )
-from leaseframe.operators.joins import padded, splittable_join
+from leaseframe.operators.joins import block_of, every_block, join_children, padded, splittable_join
 from leaseframe.operators.schedule import BILLING_LINE
 from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 NO_TENANT = "Vacant"
-_STEPS_PER_BLOCK = 100
 
 _BILLED_COLUMNS = {
     "billed_weekly": "Weekly",
@@ -60,9 +59,7 @@ class DetailedRentRoll(LineReport):
 
         `deposit_held` repeats on all lines of its unit and lease, so it is summed from `headings`.
         """
-        invoices = padded(self._invoices(), ["unit_id"], self.portfolio.units)
-        units = splittable_join(space.with_lease_count(self._units, self._held), invoices, ["unit_id"])
-        rows = space.unit_rows(self.portfolio, units, self._lease_rows()).select(
+        rows = self._invoiced_lines().select(
             *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "unit_order", "area", "available", "lease_id",
             "lease_name", "move_in", "lease_end", "item_id", "amount", "frequency", "effective_date", "next_date",
             "next_amount", "invoice_number",
@@ -187,27 +184,35 @@ class DetailedRentRoll(LineReport):
         deposits = deposits_held(self.portfolio, self.scope).select("lease_id", "deposit_unit_name", "held")
         return with_tenant(self._held, self.portfolio, "left").join(deposits, "lease_id", "left")
 
-    def _lease_rows(self) -> DataFrame:
-        """Each holding with its charges and their steps, or with nulls if it has none."""
-        lines = padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing)
-        return lines.join(self._tenancies(), HOLDING)
+    def _invoiced_lines(self) -> DataFrame:
+        """Each unit's leases, charges and steps, once per invoice on the unit, with nulls wherever there are none."""
+        invoices, all_units = self._invoices(), self.portfolio.units.withColumn("block", F.lit(0).cast("long"))
+        counts = invoices.groupBy("unit_id").agg(F.count("*").alias("invoices"))
+        units = space.with_lease_count(self._units, self._held).join(counts, "unit_id", "left")
+        vacant, uninvoiced = F.col("leases") == 0, F.isnull("invoices")
+        block = F.when(vacant, 0).otherwise(block_of(F.hash("deposit_id"), F.col("invoices")))
+        invoiced = join_children(units, invoices, ["unit_id"], uninvoiced, all_units).withColumn("block", block)
+        lines = (
+            padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing)
+            .join(self._tenancies().join(counts, "unit_id", "left"), HOLDING)
+            .withColumn("block", every_block(F.col("invoices")))
+        )
+        return join_children(invoiced, lines.drop("invoices"), ["unit_id", "block"], vacant, all_units)
 
     def _charges_with_steps(self) -> DataFrame:
         """Each charge once per step of its item, or once without any.
 
         This multiplies rows, so a long list of steps is hashed into blocks that different tasks multiply out.
         """
-        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).selectExpr(
-            *BILLING_LINE, "steps", "effective_date AS next_date", "amount AS next_amount",
-            f"pmod(hash(effective_date, amount), steps div {_STEPS_PER_BLOCK} + 1) AS block",
-        )
-        blocks = self._billing.groupBy(*BILLING_LINE).agg(F.expr(f"max(steps) div {_STEPS_PER_BLOCK} AS last_block"))
-        billed = splittable_join(_merged(self._billing), blocks, BILLING_LINE, "left")
-        return (
-            billed.withColumn("block", F.expr("explode(sequence(0, last_block))"))
-            .join(steps, [*BILLING_LINE, "block"])
-            .unionByName(billed.where("last_block IS NULL"), allowMissingColumns=True)
+        block = block_of(F.hash("effective_date", "amount"), F.col("steps"))
+        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).select(
+            *BILLING_LINE, "steps", *named(next_date=F.col("effective_date"), next_amount=F.col("amount"), block=block)
         )
+        most = self._billing.groupBy(*BILLING_LINE).agg(F.max("steps").alias("most_steps"))
+        billed = splittable_join(_merged(self._billing), most, BILLING_LINE)
+        blocks = billed.withColumn("block", every_block(F.col("most_steps")))
+        stepped = blocks.join(steps, [*BILLING_LINE, "block"], "left")
+        return stepped.where("steps IS NOT NULL OR most_steps IS NULL").drop("block")
 
     def _current_charges(self, items: TextChoice) -> DataFrame:
         running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)
@@ -221,7 +226,7 @@ class DetailedRentRoll(LineReport):
     def _invoices(self) -> DataFrame:
         invoiced = F.col("invoice_number").isNotNull() & F.lit(self.with_invoices)
         deposits = on_units_in(self.portfolio.deposits.where(invoiced), self.portfolio, self.scope)
-        return deposits.select("unit_id", "invoice_number")
+        return deposits.select("unit_id", "deposit_id", "invoice_number")
 
 
 def _heading_columns() -> dict[str, Column]:

@@ -44,7 +44,7 @@ class MissingSales(LineReport):
             F.expr("if(count(unit_name) > 0, array_join(sort_array(collect_set(unit_name)), '/'), NULL) AS unit_names"),
         )
         leases = (
-            portfolio.leases.where(chosen("lease_name", self.lease_names))
+            self._in_scope(portfolio.leases.where(chosen("lease_name", self.lease_names)))
             .join(self._monthly_sales(), "lease_id", "left" if self.include_silent else "inner")
             .join(premises, "lease_id")
         )

@@ -83,3 +83,18 @@ def test_copies_of_one_amount_are_combined_before_any_shuffle(cluster, export):
     for column, (rows, total) in totals.items():
         assert sum(row[column] for row in rows.collect()) == total
         assert 0 < largest_shuffle(rows) < KEYS / 3
+
+
+def test_joins_that_multiply_rows_are_spread_over_tasks(cluster, export):
+    as_of, many, few = day("2025-01-01"), 1500, 20
+    export.letting(1, *(amount(float(price)) for price in range(few)), insurances=[{"id": n} for n in range(many)])
+    for number in range(many):
+        export.deposit(number)
+    for _ in range(few - 1):
+        export.add("lease_units", lease_id=1, unit_id=1)
+    session = cluster.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    portfolio = Portfolio.from_export(session, export.write())
+    assert_spread(reports.DetailedRentRoll(portfolio, as_of).lines().select("amount"), many * few)
+    assert_spread(reports.ExpiringInsurance(portfolio, as_of, as_of, ignore_end_date=True).lines(), many * few)

@@ -9,7 +9,7 @@ from leaseframe.functions.columns import flat_columns
 from leaseframe.sources.schemas import BILLING_SCHEMAS, SCHEMAS
 from leaseframe.sources.staging import VIEWS
 from tests.building import DELETED, frame
-from tests.comparing import assert_same_rows, plan_of, rows_of, values
+from tests.comparing import assert_same_rows, by_key, plan_of, rows_of, values
 
 # The application's child tables, stated over its parent tables while those still hold their nested lists.
 _CHILD_TABLES = {
