@@ -17,9 +17,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     edges = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        jumped = splittable_join(parents, parents.toDF("parent", "above"), ["parent"], "left")
-        handed = splittable_join(edges, parents, ["node"]).where("root <> parent")
-        edges = jumped.selectExpr("node", "coalesce(above, parent) AS root", "above IS NOT NULL AS moved")
-        edges = materialize(edges.union(handed.selectExpr("root", "parent", "true")), "groups")
+        questions = parents.selectExpr("parent AS node", "node AS asker", "true AS is_child")
+        questions = questions.union(edges.selectExpr("node", "root", "false"))
+        answers = splittable_join(questions, parents, ["node"], "left").where("is_child OR asker <> parent")
+        edges = answers.selectExpr("asker AS node", "coalesce(parent, node) AS root", "parent IS NOT NULL AS moved")
+        edges = materialize(edges, "groups")
         if edges.where("moved").isEmpty():
             return edges.drop("moved")

@@ -2,8 +2,8 @@
 
 1. Documents whose shingle sets have one 128-bit digest become one node, so exact copies cost nothing further.
 2. Bands of registers put nodes into buckets. Each member is compared with its bucket's most central member only,
-   which links a large group of near copies with one comparison per member.
-3. Where a bucket still holds several groups, members of different groups are compared. In a crowded bucket only those
+   which links a large group of near copies into a *star* with one comparison per member.
+3. Where a bucket still holds several stars, members of different stars are compared. In a crowded bucket only those
    that share one of their rarest shingles are, which every pair at the threshold does (Xiao et al., 2008).
 
 To compare is to test the joint likelihood of the two sketches, and if that passes, to count on the full shingle sets.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
+from leaseframe.functions.columns import carried
 from leaseframe.llm import setsketch
 from leaseframe.llm.arrays import GOLDEN, mix, offsets_of, owners_of, runs
 from leaseframe.llm.components import smallest_reachable
@@ -85,64 +86,63 @@ class NearDuplicates:
     def _with_firsts(self, docs: DataFrame) -> DataFrame:
         """Each row's `key` and `n_shingles`, and the key of the `first` row of its group."""
         rows = materialize(self.sketches(docs).withColumn("node", F.monotonically_increasing_id()), "sketches")
-        earliest = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("earliest")
-        sets = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), earliest)
-        sets = materialize(sets, "sets")
-        roots = self._roots(docs, rows.join(sets, "node", "semi"))
-        grouped = _with_roots(sets, roots)
-        firsts = grouped.groupBy("root").agg(F.min("earliest")["key"].alias("first"))
-        by_digest = splittable_join(grouped.select("digest", "root"), firsts, ["root"])
-        judged = splittable_join(rows.select("digest", "key", "n_shingles"), by_digest, ["digest"], "left")
-        return judged.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
-
-    def _roots(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        members = materialize(self._shared_buckets(nodes), "buckets")
-        suspects = materialize(nodes.join(members.select("node").distinct(), "node").drop("digest"), "suspects")
+        # Rows are ordered by `place`: by their ids, with null ids last.
+        place = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("place")
+        sets = rows.where("n_shingles > 0").groupBy("digest")
+        nodes = materialize(sets.agg(F.min("node").alias("node"), place, *carried("n_shingles", "registers")), "nodes")
+        roots = smallest_reachable(self._links(docs, nodes).selectExpr("place AS node", "other_place AS other"))
+        firsts = nodes.join(roots.toDF("place", "root"), "place", "left").select("digest", "root", "place")
+        judged = splittable_join(rows.select("digest", "key", "n_shingles"), firsts, ["digest"], "left")
+        return judged.select("key", "n_shingles", F.coalesce("root.key", "place.key", "key").alias("first"))
+
+    def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Confirmed links that connect the same nodes as all links would."""
+        members = self._shared_buckets(nodes)
+        suspects = materialize(nodes.join(members, "node", "semi").withColumn("key", F.col("place.key")), "suspects")
         found = split_by_keys(docs.select("doc_id", "text"), suspects)[0].select("key", "document.text")
-        texts = found.dropDuplicates(["key"]).join(suspects, "key").select("node", text_column())
+        texts = found.dropDuplicates(["key"]).join(suspects, "key").select("node", "place", text_column())
         texts = materialize(texts, "texts")
 
-        spokes = members.where("node <> hub").selectExpr("node", "hub AS other")
-        roots = smallest_reachable(self._confirmed(spokes, suspects, texts))
-        # A bucket of two is settled, as its members have just been compared.
-        unsettled = materialize(_mixed(_with_roots(members.where("size > 2"), roots), "bucket"), "unsettled")
+        spokes = self._confirmed(members.where("node <> hub").selectExpr("node", "hub AS other"), suspects, texts)
+        unsettled = _unsettled(members, spokes)
         is_crowded = F.col("size") > self.crowded_bucket
-        crowded = texts.join(unsettled.where(is_crowded).select("node", "root").distinct(), "node")
-        pairs = _pairs_across_groups(unsettled.where(~is_crowded), "bucket").select("node", "other")
-        links = self._confirmed(pairs.union(self._sharing_rare_shingles(crowded)), suspects, texts)
-        return roots if links.isEmpty() else smallest_reachable(links.union(roots))
+        crowded = unsettled.where(is_crowded).groupBy("node").agg(F.max("star").alias("star")).join(texts, "node")
+        roomy = unsettled.where(~is_crowded)
+        pairs = _pairs_across_stars(roomy, roomy, "bucket").select("node", "other")
+        return spokes.union(self._confirmed(pairs.union(self._sharing_rare_shingles(crowded)), suspects, texts))
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Each `node` in each `bucket` of `size` two or more, with the `hub`: the member with most company in all."""
+        """Each `node` in each `bucket` of `size` two or more, with the `hub`: the member with most `company` in all."""
         width = self.band_registers * setsketch.REGISTER.itemsize
         slices = (F.substring("registers", 1 + band * width, width) for band in range(self.bands))
         bands = [F.xxhash64(F.lit(band), registers) for band, registers in enumerate(slices)]
         placed = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
         sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(splittable_join(placed, sizes, ["bucket"]), "members")
-        company = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
-        hubs = company.groupBy("bucket").agg(F.expr("max_by(node, struct(company, -node)) AS hub"))
-        return splittable_join(members, hubs, ["bucket"])
+        company = F.sum("size").over(Window.partitionBy("node"))
+        members = splittable_join(placed, sizes, ["bucket"])
+        central = F.max(F.struct("company", F.col("node").alias("hub"))).alias("central")
+        hubs = members.withColumn("company", company).groupBy("bucket").agg(central).select("bucket", "central.*")
+        return materialize(splittable_join(members, hubs, ["bucket"]), "buckets")
 
     def _sharing_rare_shingles(self, crowded: DataFrame) -> DataFrame:
-        """Pairs from different groups whose rarest common shingle leaves both enough commoner ones for a link."""
-        listed = annotate(crowded, [F.col("node"), F.col("root")], "shingles array<long>", self._shingle_lists)
+        """Pairs from different stars whose rarest common shingle leaves both enough commoner ones for a link."""
+        listed = annotate(crowded, [F.col("node"), F.col("star")], "shingles array<long>", self._shingle_lists)
         listed = materialize(listed, "shingles").withColumn("size", F.array_size("shingles").cast("long"))
-        held = listed.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+        held = listed.select("node", "star", "size", F.explode("shingles").alias("shingle"))
         shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
         ranked = splittable_join(held, shared, ["shingle"]).withColumn("rest", F.row_number().over(commonest_first))
         rare = ranked.where(self._similar(F.col("rest"), F.col("size"), F.col("rest"))).drop("holders")
-        pairs = _pairs_across_groups(_mixed(materialize(rare, "rare-shingles"), "shingle"), "shingle")
+        rare = materialize(rare, "rare-shingles")
+        pairs = _pairs_across_stars(_mixed(rare, "shingle"), rare, "shingle")
         possible = self._similar(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
         return pairs.where(possible).select("node", "other")
 
     def _confirmed(self, pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs (`node`, `other`) that pass the likelihood test and then the exact one."""
-        pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
-        sketched = _with_both(pairs, sketches.select("node", "n_shingles", "registers"))
-        likely = map_batches(sketched, "node long, other long", self._likely)
-        return materialize(map_batches(_with_both(likely, texts), "node long, other long", self._linked), "links")
+        """The pairs (`node`, `other`) that pass the likelihood test and then the exact one, with their places."""
+        sketched = _with_both(pairs.distinct(), sketches.select("node", "n_shingles", "registers"))
+        likely = _with_both(map_batches(sketched, "node long, other long", self._likely), texts)
+        return materialize(map_batches(likely, likely.drop("text", "other_text").schema, self._linked), "links")
 
     def _similar(self, common: Column | int, size: Column | int, other_size: Column | int) -> Column | bool:
         ratio = Fraction(self.threshold).limit_denominator(10_000)
@@ -199,25 +199,34 @@ class NearDuplicates:
         for batch in batches:
             pairs = zip(map(shingles, Texts.of(batch["text"])), map(shingles, Texts.of(batch["other_text"])))
             linked = [self._similar(len(first & second), len(first), len(second)) for first, second in pairs]
-            yield batch.select(["node", "other"]).filter(linked).columns
+            yield batch.drop_columns(["text", "other_text"]).filter(linked).columns
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several stars. A node's `star` is its most central linked hub, or itself.
+
+    A bucket of two is settled, as its members have been compared.
+    """
+    rows = members.unionByName(spokes.select("node", "other"), allowMissingColumns=True)
+    node = Window.partitionBy("node")
+    is_linked = F.array_contains(F.collect_list("other").over(node), F.col("hub")) | (F.col("hub") == F.col("node"))
+    star = F.when(F.col("linked"), F.struct("company", "hub")).otherwise(F.expr("struct(0L AS company, node AS hub)"))
+    starred = rows.withColumn("linked", is_linked).withColumn("star", F.max(star).over(node))
+    in_question = starred.where("size > 2").select("bucket", "size", "node", "star")
+    return materialize(_mixed(in_question, "bucket"), "unsettled")
 
 
 def _mixed(members: DataFrame, key: str) -> DataFrame:
-    """The members of keys that hold several groups, with the `largest` of these groups."""
-    sizes = members.groupBy(key, "root").count().groupBy(key)
-    mixed = sizes.agg(F.count("*").alias("groups"), F.expr("max_by(root, struct(count, root)) AS largest"))
-    return splittable_join(members, mixed.where("groups > 1").drop("groups"), [key])
+    """The members of keys that hold several stars, with the most central of these as `main_star`."""
+    stars = members.groupBy(key).agg(F.min("star").alias("least"), F.max("star").alias("main_star"))
+    return splittable_join(members, stars.where("least <> main_star").drop("least"), [key])
 
 
-def _pairs_across_groups(members: DataFrame, key: str) -> DataFrame:
-    """Members of one key in different groups. Those of its largest group are never paired with each other."""
-    others = _as_other(members.drop("largest")).withColumnRenamed(f"other_{key}", key)
-    pairs = splittable_join(members.where("root <> largest"), others, [key])
-    return pairs.where("other_root = largest OR root < other_root")
+def _pairs_across_stars(mixed: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Members of one key in different stars. Those of its main star are never paired with each other."""
+    others = _as_other(members).withColumnRenamed(f"other_{key}", key)
+    pairs = splittable_join(mixed.where("star <> main_star"), others, [key])
+    return pairs.where("star < other_star")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
