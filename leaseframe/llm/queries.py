@@ -72,8 +72,8 @@ def token_digests(spark: SparkSession, corpus: str, tokenizer_folder: str | None
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, corpus, "documents")
     tokenizer = Tokenizer.for_corpus(docs, vocabulary_path(tokenizer_folder))
-    return tokenizer.decode(tokenizer.encode(docs, packed=True)).selectExpr(
-        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return tokenizer.round_trip(docs).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

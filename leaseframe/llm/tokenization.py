@@ -62,25 +62,21 @@ class Tokenizer:
         lexicon = compile_lexicon(dict(zip(words, outputs)))
         return cls(vocabulary_file, share_file(docs.sparkSession, "lexicon", lexicon))
 
-    def encode(self, docs: DataFrame, packed: bool = False, keep_rows: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, keep_rows: bool = False) -> DataFrame:
         """Each document's `doc_id`, `n_tokens` and `token_ids`, as `tokenizers` gives them without adding any.
 
-        The ids are a list, or if `packed`, little-endian 32-bit integers in one binary. A special token's string
-        becomes its id. Null and blank texts have no ids. Repeated rows, no rows and extra columns follow the package's
-        rules.
+        A special token's string becomes its id. Null and blank texts have no ids. Repeated rows, no rows and extra
+        columns follow the package's rules.
         """
 
         def compute(texts: Texts) -> Columns:
-            ids, counts = encode_texts(texts, _vocabulary(self.vocabulary_file), _lexicon(self.lexicon_file))
-            if packed:
-                return counts, Texts(ids.astype("<u4").view(np.uint8), 4 * offsets_of(counts)).to_arrow()
+            ids, counts = self._encode(texts)
             return counts, list_column(ids, counts)
 
-        schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-        return annotate(docs, identity(keep_rows), schema, compute, _CHUNK_BYTES)
+        return annotate(docs, identity(keep_rows), "n_tokens long, token_ids array<int>", compute, _CHUNK_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """The rows with `decoded`, the text of their `token_ids` in either form, in place of any column of that name.
+        """The rows with `decoded`, the text of their `token_ids`, in place of any column of that name.
 
         Special tokens are kept, null and unknown ids are skipped, and a null list gives an empty text.
         """
@@ -88,15 +84,31 @@ class Tokenizer:
 
         def work(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
-                ids, offsets = _flattened(batch["carried"].field("token_ids"))
-                for part in slices(offsets, MB):
-                    bounds = offsets[part.start : part.stop + 1]
-                    decoded = _vocabulary(self.vocabulary_file).decode(ids[bounds[0] : bounds[-1]], bounds - bounds[0])
-                    yield batch["carried"][part], decoded
+                token_ids = batch["carried"].field("token_ids")
+                counts = pc.list_value_length(token_ids).fill_null(0).to_numpy()
+                for part in slices(offsets_of(counts), MB):
+                    ids = token_ids[part].flatten().fill_null(-1).to_numpy()
+                    yield batch["carried"][part], self._decode(ids, counts[part])
 
         schema = StructType([*rows.schema, StructField("decoded", StringType())])
         return map_batches(rows, schema, work).select("carried.*", "decoded")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and then `decode` in one worker, with the ids as `packed_ids`: little-endian 32-bit integers."""
+
+        def compute(texts: Texts) -> Columns:
+            ids, counts = self._encode(texts)
+            packed = Texts(ids.astype("<u4").view(np.uint8), 4 * offsets_of(counts))
+            return counts, packed.to_arrow(), self._decode(ids, counts)
+
+        return annotate(docs, identity(), "n_tokens long, packed_ids binary, decoded string", compute, _CHUNK_BYTES)
+
+    def _encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        return encode_texts(texts, _vocabulary(self.vocabulary_file), _lexicon(self.lexicon_file))
+
+    def _decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return _vocabulary(self.vocabulary_file).decode(ids, offsets_of(counts))
+
 
 def encode_texts(texts: Texts, vocabulary: Vocabulary, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after the other, and how many each has. Each different word is encoded once."""
@@ -123,14 +135,6 @@ def _word_counts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _flattened(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    if pa.types.is_list(token_ids.type):
-        lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
-        return token_ids.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
-    packed = Texts.of(token_ids)
-    return packed.data.view("<i4"), packed.offsets // 4
-
-
 @lru_cache(maxsize=1)
 def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(Path(SparkFiles.get(name)).read_bytes())
