@@ -74,9 +74,10 @@ class ToxicityModel:
         """
         classes = label_shares(labels).select(*identity(), (F.col("label") >= 0.5).alias("toxic"))
         total, toxic = classes.select(F.count("*"), F.count_if("toxic")).first()
-        drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
-        chosen = classes.withColumn("draw", F.row_number().over(drawn))
-        chosen = F.broadcast(chosen.where(F.col("draw") <= settings.sample_documents // 2))
+        drawn = classes.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
+        per_class = settings.sample_documents // 2
+        halves = [drawn.where(own).orderBy("draw").limit(per_class) for own in ("toxic", "NOT toxic")]
+        chosen = F.broadcast(halves[0].union(halves[1]))
         fitting = F.coalesce(F.octet_length("text"), F.lit(0)) <= settings.sample_bytes // 8
         texts = docs.select(*identity(), "text").join(chosen, "doc_id").where(fitting)
         texts = texts.groupBy("toxic", "draw").agg(F.coalesce(F.min(text_column()), F.lit("")).alias("text"))
