@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
-from leaseframe.llm.arrays import mix, octets, offsets_of, ranges, reduce_pieces, sigmoid
+from leaseframe.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges, reduce_pieces, runs, sigmoid
 from leaseframe.llm.texts import Texts
 
 # Ends a text and fills the context before its start. No UTF-8 text holds this byte.
@@ -35,7 +34,10 @@ _GRAMS_AT_ONCE = 4096
 _GRAMS_PER_STEP = 512
 _FEWEST_STEPS = 64
 _LEARNING_RATE = 0.03
-_SEGMENT_BYTES = 512
+_REMEMBERED_GRAMS = 400_000
+# The last mixer weighs the refined prediction and those of these orders.
+_DOCUMENT_ORDERS = [0, 2, 4]
+_SEGMENT_BYTES = 1024
 _DOCUMENT_RATE = 0.3
 
 
@@ -127,12 +129,16 @@ class _Mixture:
         return np.concatenate([*of_weights, of_map + np.bincount(self._knots + 1, errors * self._along, knots)])
 
 
-@dataclass(frozen=True)
 class ContextMixer:
-    """Counters with the mixing parameters that were learned for them."""
+    """Counters with the mixing parameters that were learned for them.
+
+    It remembers its results for the first grams that it meets, among which are all frequent ones.
+    """
 
-    predictors: Predictors
-    parameters: np.ndarray
+    def __init__(self, predictors: Predictors, parameters: np.ndarray):
+        self.predictors, self.parameters = predictors, parameters
+        self._known_grams = np.zeros(0, np.int64)
+        self._known_evidence = np.zeros((0, 1 + len(_DOCUMENT_ORDERS)), np.float32)
 
     def bits(self, texts: Texts, bytes_at_once: int = 1 << 21) -> np.ndarray:
         """The code length of each text, which should end with `END`.
@@ -151,7 +157,7 @@ class ContextMixer:
             shifts = firsts - offsets[:-1]
             for (start, stop), place in zip(pairwise((part - part[0]).tolist()), within[first:].tolist()):
                 if place == 0:
-                    weights = np.eye(1, _INPUTS + 1, dtype=np.float32)[0]
+                    weights = np.eye(1, evidence.shape[1], dtype=np.float32)[0]
                 rows = shifts[start:stop].repeat(lengths[start:stop]) + np.arange(offsets[start], offsets[stop])
                 inputs = evidence.take(rows, axis=0)
                 right = sigmoid(inputs @ weights)
@@ -161,12 +167,32 @@ class ContextMixer:
 
     def _evidence(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The last mixer's inputs, signed towards the true bit, and each gram's first row and number of rows."""
-        encoded = pa.array(grams).dictionary_encode()
-        different, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        known, (different, places) = len(self._known_grams), _extended(self._known_grams, grams)
         firsts = offsets_of(self.predictors.code.lengths[different >> CONTEXT_BITS])
-        evidence = np.empty((firsts[-1], _INPUTS + 1), np.float32)
-        for start in range(0, len(different), _GRAMS_AT_ONCE):
+        if len(self._known_evidence) < firsts[-1]:
+            self._known_evidence = np.pad(self._known_evidence, ((0, firsts[-1]), (0, 0)))
+        evidence = self._known_evidence
+        for start in range(known, len(different), _GRAMS_AT_ONCE):
             mixture = _Mixture(self.predictors, self.parameters, different[start : start + _GRAMS_AT_ONCE])
-            signed = np.vstack([mixture.logits, mixture.inputs]) * (2 * mixture.bits - 1).astype(np.float32)
-            evidence[firsts[start] : firsts[start] + len(mixture.bits)] = signed.T
+            inputs = np.vstack([mixture.logits, mixture.inputs[_DOCUMENT_ORDERS]])
+            evidence[firsts[start] : firsts[start] + len(mixture.bits)] = np.where(mixture.bits, inputs, -inputs).T
+        self._known_grams = different[:_REMEMBERED_GRAMS]
         return evidence, firsts.take(places), self.predictors.code.lengths.take(grams >> CONTEXT_BITS)
+
+
+def _extended(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The known grams followed by the new ones among `grams`, and each gram's place there.
+
+    Sorting hashes with the positions in their low bits is faster than a hash table. A clash only lists a gram twice.
+    """
+    both = np.append(known, grams)
+    bits = len(both).bit_length()
+    keys = both.view(np.uint64) * GOLDEN >> bits << bits | np.arange(len(both), dtype=np.uint64)
+    keys.sort()
+    order = keys.view(np.int64) & (1 << bits) - 1
+    starts, lengths = runs(both.take(order))
+    is_first = np.zeros(len(both), bool)
+    is_first[: len(known)] = is_first[order[starts]] = True
+    places = np.empty(len(both), np.int32)
+    places[order] = np.repeat(np.cumsum(is_first, dtype=np.int32)[order[starts]] - 1, lengths)
+    return both[is_first], places[len(known) :]

@@ -42,8 +42,7 @@ _PARAMETER_GRID = 1 << 20
 class LanguageModel:
     """A model of texts as their words, split at ASCII white space with A to Z in lower case, and then an end."""
 
-    predictors: Broadcast
-    parameters: np.ndarray
+    mixer: Broadcast
     words: DataFrame
     frequent_words: Broadcast
     documents: int
@@ -69,12 +68,14 @@ class LanguageModel:
             different_grams += different
         predictors = context.broadcast(_predictors(grams, BitCode(byte_counts), counter_slots))
         parameters = _mixing_parameters(grams, predictors, math.ceil(different_grams / _GRAMS_PER_SHARD) or 1)
+        mixer = context.broadcast(ContextMixer(predictors.value, parameters))
+        predictors.destroy()
 
         top = words.where("length(word) <= 64").orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
         frequent = context.broadcast((Texts.of(top["word"]), top["count"].to_numpy()))
         documents, (total, different) = int(byte_counts[END]), words.select(F.sum("count"), F.count("*")).first()
         tokens, different_tokens = (total or 0) + documents, different + (documents > 0)
-        return cls(predictors, parameters, words, frequent, documents, tokens, different_tokens)
+        return cls(mixer, words, frequent, documents, tokens, different_tokens)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Each document's `doc_id` with these figures.
@@ -86,14 +87,13 @@ class LanguageModel:
 
         A null or blank text is just its end. Repeated rows, no rows and extra columns follow the package's rules.
         """
-        predictors, parameters = self.predictors, self.parameters
-        frequent, documents = self.frequent_words, self.documents
+        mixer, frequent, documents = self.mixer, self.frequent_words, self.documents
         mass = self.tokens + smoothing * (self.different_tokens + 1)
 
         def compute(texts: Texts) -> Columns:
             words = texts.ascii_lower().words()
             streams = _streams(words)
-            bits = ContextMixer(predictors.value, parameters).bits(streams)
+            bits = mixer.value.bits(streams)
             different, sequence = words.distinct()
             places = pc.index_in(different, frequent.value[0].to_arrow()).fill_null(-1).to_numpy()
             counts = np.append(frequent.value[1], 0)[places]

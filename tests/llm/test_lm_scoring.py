@@ -34,7 +34,7 @@ def model(spark) -> LanguageModel:
 
 @pytest.fixture(scope="module")
 def mixer(model) -> ContextMixer:
-    return ContextMixer(model.predictors.value, model.parameters)
+    return model.mixer.value
 
 
 @pytest.mark.parametrize("length", [0, 3, 1024])
