@@ -178,11 +178,12 @@ class Staging:
 
     def orphan_counts(self) -> DataFrame:
         """For each view of a table's own entries, the `orphan_rows` that it shows although their parent row is gone."""
-        counts = [
-            self.view(name)
-            .join(self.all_rows(view.parent), view.parent_keys[0], "anti")
-            .selectExpr(f"'{name}' AS view_name", "count(*) AS orphan_rows")
-            for name, view in VIEWS.items()
-            if isinstance(view, _EntryView) and isinstance(VIEWS[view.parent], _TableView)
-        ]
+
+        def orphans(name: str, view: _EntryView) -> DataFrame:
+            parents = self.all_rows(view.parent).select(view.parent_keys[0]).withColumnsRenamed(dict(view.renames))
+            without_parent = self.view(name).join(parents, parents.columns, "anti")
+            return without_parent.selectExpr(f"'{name}' AS view_name", "count(*) AS orphan_rows")
+
+        entries = {name: view for name, view in VIEWS.items() if isinstance(view, _EntryView)}
+        counts = [orphans(name, view) for name, view in entries.items() if isinstance(VIEWS[view.parent], _TableView)]
         return reduce(DataFrame.union, counts)
