@@ -33,7 +33,7 @@ class Settings:
     """The network's shape and its training.
 
     It learns from a sample, drawn by a hash of the ids, of at most `sample_documents` documents and `sample_bytes`
-    bytes, of which each class may fill half. Sampled texts are taken whole.
+    bytes, of which each class may fill half. Texts are sampled whole, so none over an eighth of those bytes is.
     """
 
     window_words: int = 192
