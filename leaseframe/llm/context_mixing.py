@@ -5,16 +5,17 @@ bytes give six predictions. They are mixed in the logistic domain, by weights th
 refined by an adaptive probability map. A last mixer goes on learning while it reads a document.
 
 A *gram* is a byte with the five before it, as a little-endian integer. All but the last mixer depend on the gram alone,
-so they are computed once for each different one.
+so their results are cached.
 """
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from leaseframe.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges, reduce_pieces, runs, sigmoid
+from leaseframe.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges, reduce_pieces, sigmoid
 from leaseframe.llm.texts import Texts
 
 # Ends a text and fills the context before its start. No UTF-8 text holds this byte.
@@ -34,7 +35,8 @@ _GRAMS_AT_ONCE = 4096
 _GRAMS_PER_STEP = 512
 _FEWEST_STEPS = 64
 _LEARNING_RATE = 0.03
-_REMEMBERED_GRAMS = 400_000
+_CACHE_BITS = 21
+_CACHE_ROWS = 6_000_000
 # The last mixer weighs the refined prediction and those of these orders.
 _DOCUMENT_ORDERS = [0, 2, 4]
 _SEGMENT_BYTES = 1024
@@ -129,18 +131,14 @@ class _Mixture:
         return np.concatenate([*of_weights, of_map + np.bincount(self._knots + 1, errors * self._along, knots)])
 
 
+@dataclass(frozen=True)
 class ContextMixer:
-    """Counters with the mixing parameters that were learned for them.
-
-    It remembers its results for the first grams that it meets, among which are all frequent ones.
-    """
+    """Counters with the mixing parameters that were learned for them."""
 
-    def __init__(self, predictors: Predictors, parameters: np.ndarray):
-        self.predictors, self.parameters = predictors, parameters
-        self._known_grams = np.zeros(0, np.int64)
-        self._known_evidence = np.zeros((0, 1 + len(_DOCUMENT_ORDERS)), np.float32)
+    predictors: Predictors
+    parameters: np.ndarray
 
-    def bits(self, texts: Texts, bytes_at_once: int = 1 << 21) -> np.ndarray:
+    def bits(self, texts: Texts, bytes_at_once: int = 1 << 17) -> np.ndarray:
         """The code length of each text, which should end with `END`.
 
         The last mixer starts afresh for each text and learns after every segment, from what it has just predicted. So
@@ -149,50 +147,59 @@ class ContextMixer:
         segments = -(-texts.lengths // _SEGMENT_BYTES)
         within = ranges(0, segments) * _SEGMENT_BYTES
         bounds = np.append(np.repeat(texts.offsets[:-1], segments) + within, len(texts.data))
-        grams, losses = grams_of(texts), []
+        grams, losses, cache = grams_of(texts), [], self._cache
         for first in range(0, len(within), bytes_at_once // _SEGMENT_BYTES):
             part = bounds[first : first + bytes_at_once // _SEGMENT_BYTES + 1]
-            evidence, firsts, lengths = self._evidence(grams[part[0] : part[-1]])
+            lengths = self.predictors.code.lengths.take(texts.data[part[0] : part[-1]])
             offsets = offsets_of(lengths)
-            shifts = firsts - offsets[:-1]
-            for (start, stop), place in zip(pairwise((part - part[0]).tolist()), within[first:].tolist()):
+            shifts = cache.first_rows(grams[part[0] : part[-1]]) - offsets[:-1]
+            for (start, stop), place in zip(pairwise((part - part[0]).tolist()), within[first:]):
                 if place == 0:
-                    weights = np.eye(1, evidence.shape[1], dtype=np.float32)[0]
+                    weights = np.eye(1, 1 + len(_DOCUMENT_ORDERS), dtype=np.float32)[0]
                 rows = shifts[start:stop].repeat(lengths[start:stop]) + np.arange(offsets[start], offsets[stop])
-                inputs = evidence.take(rows, axis=0)
-                right = sigmoid(inputs @ weights)
-                losses.append(-np.log2(right).sum())
-                weights += (1 - right) @ inputs * (_DOCUMENT_RATE / len(rows))
+                inputs = cache.rows.take(rows, axis=0).T.copy()
+                odds_against = np.exp(np.minimum(-weights @ inputs, 60))
+                surprise = odds_against + 1
+                # Logarithms are dear, and eight factors at a time cannot overflow.
+                losses.append(np.log2(np.multiply.reduceat(surprise, np.arange(0, len(rows), 8), dtype=float)).sum())
+                weights += inputs @ (odds_against / surprise) * (_DOCUMENT_RATE / len(rows))
         return reduce_pieces(np.add, np.array(losses, np.float64), offsets_of(segments))
 
-    def _evidence(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The last mixer's inputs, signed towards the true bit, and each gram's first row and number of rows."""
-        known, (different, places) = len(self._known_grams), _extended(self._known_grams, grams)
-        firsts = offsets_of(self.predictors.code.lengths[different >> CONTEXT_BITS])
-        if len(self._known_evidence) < firsts[-1]:
-            self._known_evidence = np.pad(self._known_evidence, ((0, firsts[-1]), (0, 0)))
-        evidence = self._known_evidence
-        for start in range(known, len(different), _GRAMS_AT_ONCE):
-            mixture = _Mixture(self.predictors, self.parameters, different[start : start + _GRAMS_AT_ONCE])
+    @cached_property
+    def _cache(self) -> "_InputCache":
+        return _InputCache(self.predictors, self.parameters)
+
+
+class _InputCache:
+    """The last mixer's inputs for recent grams: one of the `rows` per decision, signed towards the true bit."""
+
+    def __init__(self, predictors: Predictors, parameters: np.ndarray):
+        self._predictors, self._parameters, self._used = predictors, parameters, 0
+        # Each slot holds the latest gram that hashed to it, and that gram's first row.
+        self._slots = np.full((1 << _CACHE_BITS, 2), -1)
+        self.rows = np.empty((_CACHE_ROWS, 1 + len(_DOCUMENT_ORDERS)), np.float32)
+
+    def first_rows(self, grams: np.ndarray) -> np.ndarray:
+        """Where each gram's rows begin, until the next call."""
+        held, firsts = self._slots.take(_slot_of(grams), axis=0).T
+        missed = np.flatnonzero(held != grams)
+        new, places = np.unique(grams[missed], return_inverse=True)
+        offsets = self._used + offsets_of(self._predictors.code.lengths[new >> CONTEXT_BITS])
+        if offsets[-1] > len(self.rows):
+            if not self._used:
+                self.rows = np.empty((offsets[-1], self.rows.shape[1]), np.float32)
+            self._slots[:], self._used = -1, 0
+            return self.first_rows(grams)
+        for start in range(0, len(new), _GRAMS_AT_ONCE):
+            mixture = _Mixture(self._predictors, self._parameters, new[start : start + _GRAMS_AT_ONCE])
             inputs = np.vstack([mixture.logits, mixture.inputs[_DOCUMENT_ORDERS]])
-            evidence[firsts[start] : firsts[start] + len(mixture.bits)] = np.where(mixture.bits, inputs, -inputs).T
-        self._known_grams = different[:_REMEMBERED_GRAMS]
-        return evidence, firsts.take(places), self.predictors.code.lengths.take(grams >> CONTEXT_BITS)
-
-
-def _extended(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The known grams followed by the new ones among `grams`, and each gram's place there.
-
-    Sorting hashes with the positions in their low bits is faster than a hash table. A clash only lists a gram twice.
-    """
-    both = np.append(known, grams)
-    bits = len(both).bit_length()
-    keys = both.view(np.uint64) * GOLDEN >> bits << bits | np.arange(len(both), dtype=np.uint64)
-    keys.sort()
-    order = keys.view(np.int64) & (1 << bits) - 1
-    starts, lengths = runs(both.take(order))
-    is_first = np.zeros(len(both), bool)
-    is_first[: len(known)] = is_first[order[starts]] = True
-    places = np.empty(len(both), np.int32)
-    places[order] = np.repeat(np.cumsum(is_first, dtype=np.int32)[order[starts]] - 1, lengths)
-    return both[is_first], places[len(known) :]
+            inputs *= (2 * mixture.bits - 1).astype(np.float32)
+            self.rows[offsets[start] : offsets[start] + len(mixture.bits)] = inputs.T
+        slots, winners = np.unique(_slot_of(new), return_index=True)
+        self._slots[slots], self._used = np.column_stack([new[winners], offsets[winners]]), offsets[-1]
+        firsts[missed] = offsets[places]
+        return firsts
+
+
+def _slot_of(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * GOLDEN >> 64 - _CACHE_BITS).view(np.int64)

@@ -34,8 +34,10 @@ from leaseframe.llm.tasks import (
 from leaseframe.llm.texts import Spans, Texts
 from leaseframe.operators.joins import splittable_join
 
+_GRAMS_HELD = 1 << 20
 _GRAMS_PER_SHARD = 1 << 17
 _PARAMETER_GRID = 1 << 20
+_GAIN_GRID = 1 << 34
 
 
 @dataclass(frozen=True)
@@ -108,10 +110,10 @@ class LanguageModel:
         schema = "n_tokens long, n_known long, base_score double, bits double, n_bytes long, rare array<binary>"
         rows = annotate(docs, identity(), schema, compute, 2 * MB).withColumn("row", F.monotonically_increasing_id())
         rows = materialize(rows, "scores")
-        # Rare words were scored as unknown. Their gains are summed as decimals, which no order of rows can change.
+        # Rare words were scored as unknown. Their gains lie on a grid, so that they sum alike in any order.
         known = splittable_join(rows.select("row", F.explode("rare").alias("word")), self.words, ["word"])
-        gain = F.log10(F.col("count") / smoothing + 1).cast("decimal(18, 14)")
-        gains = known.groupBy("row").agg(F.count("*").alias("found"), F.sum(gain).cast("double").alias("gain"))
+        gain = F.rint(F.log10(F.col("count") / smoothing + 1) * _GAIN_GRID) / _GAIN_GRID
+        gains = known.groupBy("row").agg(F.count("*").alias("found"), F.sum(gain).alias("gain"))
         return rows.join(gains, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
@@ -130,14 +132,26 @@ def _streams(words: Spans) -> Texts:
 
 
 def _count(batches: Batches) -> Iterator[Columns]:
+    """Count grams and words. Grams are far more numerous, so their counts are merged over several chunks."""
+    grams = counts = nothing = np.zeros(0, np.int64)
     for _, texts in chunks(batches, 8 * MB):
         words = texts.ascii_lower().words()
-        grams = grams_of(_streams(words))
-        grams.sort()
-        firsts, counts = runs(grams)
-        yield grams[firsts], pa.nulls(len(counts), pa.binary()), counts
+        grams, counts = _added(grams, counts, grams_of(_streams(words)))
+        if len(grams) >= _GRAMS_HELD:
+            yield grams, pa.nulls(len(grams), pa.binary()), counts
+            grams = counts = nothing
         different, sequence = words.distinct()
         yield pa.nulls(len(different), pa.int64()), different, np.bincount(sequence)
+    yield grams, pa.nulls(len(grams), pa.binary()), counts
+
+
+def _added(grams: np.ndarray, counts: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    occurrences.sort()
+    firsts, lengths = runs(occurrences)
+    grams, counts = np.append(grams, occurrences[firsts]), np.append(counts, lengths)
+    order = np.argsort(grams, kind="stable")
+    firsts, _ = runs(grams[order])
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _predictors(grams: DataFrame, code: BitCode, slots: int) -> Predictors:

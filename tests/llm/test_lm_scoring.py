@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from leaseframe.llm import queries
+from leaseframe.llm import context_mixing, queries
 from leaseframe.llm.context_mixing import ContextMixer
 from leaseframe.llm.lm_scoring import LanguageModel
 from leaseframe.llm.texts import Texts
@@ -83,3 +83,10 @@ def test_odd_documents(model, odd_docs, no_docs):
 def test_a_model_of_nothing_spends_eight_bits_on_each_byte(spark, no_docs):
     row = LanguageModel.fit(no_docs, counter_slots=1024).score(documents(spark, [(1, "Two  words")])).first()
     assert (row.n_tokens, row.n_known, row.n_bytes, row.bits_per_byte) == (3, 0, 11, 8)
+
+
+def test_a_full_cache_changes_no_result(mixer, monkeypatch):
+    texts = Texts.of([prose(600, seed) for seed in range(3)])
+    expected = mixer.bits(texts)
+    monkeypatch.setattr(context_mixing, "_CACHE_ROWS", 100)
+    assert ContextMixer(mixer.predictors, mixer.parameters).bits(texts, bytes_at_once=2048) == approx(expected)
