@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.llm.arrays import find, offsets_of, ranges, reduce_pieces, runs
-from leaseframe.llm.tasks import Batches, Columns, annotate, chunks, identity, map_batches, text_column
+from leaseframe.llm.tasks import MB, Batches, Columns, annotate, chunks, identity, map_batches, text_column
 from leaseframe.llm.texts import Texts, code_points
 
 UNDETERMINED = "und"
@@ -23,6 +23,8 @@ _LETTER_OR_MARK = regex.compile(r"[\p{L}\p{M}]")
 # An n-gram is three code points of 21 bits. The code 0 fills unused places and 1 is the edge of a word.
 _POINT_BITS = 21
 _EDGE = 1
+# Ranking makes several arrays with an entry per character. For this much text they stay in the processor's cache.
+_RANKED_BYTES = MB // 8
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ class LanguageProfiles:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, distance double"
-        return annotate(docs, identity(keep_rows), schema, lambda texts: shared.value._nearest(texts, document_size))
+        return annotate(
+            docs, identity(keep_rows), schema, lambda texts: shared.value._nearest(texts, document_size), _RANKED_BYTES
+        )
 
     def distances(self, texts: Texts, document_size: int) -> tuple[np.ndarray, np.ndarray]:
         """The distance of each text from each language, and whether the text has a letter."""
