@@ -60,9 +60,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the corpus's documents and return the last result.
 
     Each stage gets a folder in `output`, by default a new one in the shared folder. A run into the same `output` skips
-    the stages that are complete.
+    the stages that are complete, and is refused if it names another corpus.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output, "corpus")
+    folder.reserve_for_choices(f"corpus {str(sf_dir).rstrip('/')}")
     for number, (name, stage) in enumerate(STAGES, 1):
         result = folder / f"{number}-{name}"
         if not result.exists():

@@ -41,5 +41,14 @@ def test_each_stage_removes_its_cases_and_a_rerun_repeats_nothing(spark, tmp_pat
     assert corpus_pipeline.run(spark, corpus, str(tmp_path / "out")).count() == len(tokens)
 
 
+def test_an_output_folder_refuses_another_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, corpus: docs)])
+    first, second = (write_corpus(spark, tmp_path / name, [(1, name)], [], []) for name in ("first", "second"))
+    for same in (first, f"{first}/"):
+        assert corpus_pipeline.run(spark, same, str(tmp_path / "out")).first().text == "first"
+    with pytest.raises(ValueError, match="other choices"):
+        corpus_pipeline.run(spark, second, str(tmp_path / "out"))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
