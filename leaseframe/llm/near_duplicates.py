@@ -114,9 +114,8 @@ class NearDuplicates:
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Each `node` in each `bucket` of `size` two or more, with the `hub`: the member with most `company` in all."""
         width = self.band_registers * setsketch.REGISTER.itemsize
-        slices = (F.substring("registers", 1 + band * width, width) for band in range(self.bands))
-        bands = [F.xxhash64(F.lit(band), registers) for band, registers in enumerate(slices)]
-        placed = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+        banded = nodes.withColumn("band", F.expr(f"explode(sequence(0, {self.bands - 1}))"))
+        placed = banded.selectExpr("node", f"xxhash64(band, substr(registers, 1 + band * {width}, {width})) AS bucket")
         sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         company = F.sum("size").over(Window.partitionBy("node"))
         members = splittable_join(placed, sizes, ["bucket"])

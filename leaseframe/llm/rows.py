@@ -1,5 +1,7 @@
 """Telling rows apart, splitting them into folds, and finding a few of them again without shuffling all texts."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,14 @@ def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     probed = keyed.join(F.broadcast(marked), "word", "left")
     possible = F.expr("marked & bits <=> bits")
     return probed.where(possible).select("key", "document"), probed.where(~possible).select("key", "document")
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest `count`: at most `limit`, and of rows that tie either all or none.
+
+    The cut-off comes from a histogram of the counts, so the rows are filtered where they lie and never ranked.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows")).orderBy(F.desc("count")).limit(limit).collect()
+    totals = accumulate(rows for _, rows in histogram)
+    fitting = [count for (count, _), total in zip(histogram, totals) if total <= limit]
+    return counts.where(F.col("count") >= fitting[-1] if fitting else F.lit(False))

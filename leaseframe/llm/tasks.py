@@ -44,11 +44,18 @@ def map_batches(rows: DataFrame, schema: str | StructType, work: Callable[[Batch
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        return (record_batch(columns, arrow_schema) for columns in work(batches))
+        yield from (record_batch(columns, arrow_schema) for columns in work(batches))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep the peak of every task they ever ran."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """The columns, converted to the types of the schema."""
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]

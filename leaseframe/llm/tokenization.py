@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from leaseframe.folders import materialize
 from leaseframe.llm.arrays import offsets_of, ranges, slices
+from leaseframe.llm.rows import most_frequent
 from leaseframe.llm.tasks import (
     MB,
     Batches,
@@ -48,18 +50,22 @@ class Tokenizer:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, vocabulary_path: str, lexicon_words: int = 100_000) -> "Tokenizer":
-        """Count the words of all documents and compile the `lexicon_words` most frequent, of up to 48 bytes.
+        """Count the words of all documents and compile the most frequent: up to `lexicon_words`, of up to 48 bytes.
 
         Only the machine that submits the job needs the file at `vocabulary_path`.
         """
-        content = Path(vocabulary_path).read_bytes()
-        vocabulary = Vocabulary(content)
-        vocabulary_file = share_file(docs.sparkSession, "vocabulary", content)
-        counts = _word_counts(docs, vocabulary_file).where(F.length("word") <= _LONGEST_LEXICON_WORD)
-        words = Texts.of(counts.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"])
-        ids, lengths = vocabulary.merge(words)
-        outputs = (tuple(ids[start:stop].tolist()) for start, stop in pairwise(offsets_of(lengths).tolist()))
-        lexicon = compile_lexicon(dict(zip(words, outputs)))
+        vocabulary_file = share_file(docs.sparkSession, "vocabulary", Path(vocabulary_path).read_bytes())
+        counts = _word_counts(docs, vocabulary_file).where(f"count > 1 AND length(word) <= {_LONGEST_LEXICON_WORD}")
+        frequent = most_frequent(materialize(counts, "word-counts"), lexicon_words)
+
+        def compile_words(batches: Batches) -> Iterator[Columns]:
+            words = Texts.of(pa.chunked_array([batch["word"] for batch in batches], pa.binary()))
+            ids, lengths = _vocabulary(vocabulary_file).merge(words)
+            outputs = (tuple(ids[start:stop].tolist()) for start, stop in pairwise(offsets_of(lengths).tolist()))
+            yield [[compile_lexicon(dict(zip(words, outputs)))]]
+
+        compiled = map_batches(frequent.repartition(1), "lexicon binary", compile_words).collect()
+        lexicon = compiled[0].lexicon if compiled else compile_lexicon({})
         return cls(vocabulary_file, share_file(docs.sparkSession, "lexicon", lexicon))
 
     def encode(self, docs: DataFrame, keep_rows: bool = False) -> DataFrame:

@@ -6,17 +6,20 @@ that hold them (Wang and Manning, 2012). A document scores as its worst window,
 Learning follows the same rule: a document's label trains the window that currently scores highest.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leaseframe.llm import gru
 from leaseframe.llm.arrays import hash_spans, offsets_of, owners_of, ranges, reduce_pieces, sigmoid
 from leaseframe.llm.rows import label_shares
-from leaseframe.llm.tasks import MB, annotate, identity, text_column
+from leaseframe.llm.shared import Shared, packed, unpacked
+from leaseframe.llm.tasks import MB, Batches, Columns, annotate, identity, map_batches, text_column
 from leaseframe.llm.texts import SPACE, Texts
 
 _SLOTS = 1 << 20
@@ -70,7 +73,8 @@ class ToxicityModel:
         """Learn from a bounded sample of the documents that have `labels` (`doc_id`, `label`), where 1 is toxic.
 
         Null labels are ignored. Among conflicting labels the majority decides, and a tie is toxic. If the sample lacks
-        a class, every text gets the smoothed share of toxic labels, which is 0.1 without any.
+        a class, every text gets the smoothed share of toxic labels, which is 0.1 without any. The sample stays on the
+        executors, and only the finished model comes back.
         """
         classes = label_shares(labels).select(*identity(), (F.col("label") >= 0.5).alias("toxic"))
         total, toxic = classes.select(F.count("*"), F.count_if("toxic")).first()
@@ -82,9 +86,16 @@ class ToxicityModel:
         texts = docs.select(*identity(), "text").join(chosen, "doc_id").where(fitting)
         texts = texts.groupBy("toxic", "draw").agg(F.coalesce(F.min(text_column()), F.lit("")).alias("text"))
         used = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-        sample = texts.withColumn("used", used).where(F.col("used") <= settings.sample_bytes // 2).toArrow()
-        sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-        return cls(Texts.of(sample["text"]), sample["toxic"].to_numpy(), (toxic + 0.1) / (total + 1), settings)
+        sample = texts.withColumn("used", used).where(F.col("used") <= settings.sample_bytes // 2)
+        schema, toxic_share = to_arrow_schema(sample.schema), (toxic + 0.1) / (total + 1)
+
+        def learn(batches: Batches) -> Iterator[Columns]:
+            rows = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
+            rows = rows.sort_by([("draw", "ascending"), ("toxic", "ascending")])
+            yield [[packed(cls(Texts.of(rows["text"]), rows["toxic"].to_numpy(), toxic_share, settings))]]
+
+        learned = map_batches(sample.repartition(1), "model binary", learn).collect()
+        return unpacked(learned[0].model) if learned else cls(Texts.of([]), np.zeros(0, bool), toxic_share, settings)
 
     def score(self, docs: DataFrame, keep_rows: bool = False) -> DataFrame:
         """Each document's `doc_id` and `score`, the probability that it is toxic.
@@ -92,7 +103,7 @@ class ToxicityModel:
         A text without words, also a null one, scores 0. Repeated rows, no rows and extra columns follow the package's
         rules.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared.of(docs.sparkSession, "toxicity", self)
         return annotate(docs, identity(keep_rows), "score double", lambda texts: [shared.value.scores(texts)], 2 * MB)
 
     def scores(self, texts: Texts) -> np.ndarray:
