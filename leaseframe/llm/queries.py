@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseframe.llm import filter_audit
 from leaseframe.llm.decontamination import Decontaminator
 from leaseframe.llm.language_id import LanguageProfiles
 from leaseframe.llm.licenses import scan_licenses
@@ -17,13 +18,17 @@ from leaseframe.llm.near_duplicates import NearDuplicates
 from leaseframe.llm.quality import score_quality
 from leaseframe.llm.repeats import RepeatedPassages
 from leaseframe.llm.rows import fold
-from leaseframe.llm.search import quantized, top_inner_products
+from leaseframe.llm.search import top_inner_products
+from leaseframe.llm.substrings import RepeatedSubstrings
 from leaseframe.llm.tokenization import Tokenizer
 from leaseframe.llm.toxicity import ToxicityModel
+from leaseframe.llm.vectors import quantized
+from leaseframe.llm.whitening import Whitening, squared_deviation
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 VOCABULARY_FILE = "word_bpe_49k.json"
+ZERO_LEVEL = 1_000_000
 
 
 def read_table(spark: SparkSession, corpus: str, table: str) -> DataFrame:
@@ -115,6 +120,50 @@ def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def filter_order_steps(spark: SparkSession, corpus: str) -> DataFrame:
+    """What five cleaning filters remove from each language, step by step, in each of their 120 orders.
+
+    A fails texts under 200 words, B those with under half of their words different, C those with over 3% capitals,
+    D those with one of #$%&*| and E copies of an earlier text.
+    """
+    filters = {
+        "A": filter_audit.too_short(min_words=200),
+        "B": filter_audit.too_repetitive(min_percent=50),
+        "C": filter_audit.too_many_capitals(max_percent=3),
+        "D": filter_audit.holds_any("#$%&*|"),
+        "E": filter_audit.LaterCopy(),
+    }
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    audit = filter_audit.FilterAudit(filters, "lang", losses)
+    return audit.steps(read_table(spark, corpus, "documents"), read_table(spark, corpus, "labels")).drop("filter")
+
+
+def repeated_substrings(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many words of each document lie in 50 that an earlier one has too, with a digest of the other words."""
+    found = RepeatedSubstrings(min_words=50).find(read_table(spark, corpus, "documents"), single_spaced=True)
+    return found.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each embedding's whitened value on up to 32 principal components, with figures to audit the fit by.
+
+    Entries are whole numbers of 1/64 steps around `ZERO_LEVEL`, and one that a shorter embedding lacks counts as zero.
+    """
+    levels = quantized("embedding", scale=64, offset=ZERO_LEVEL).alias("vector")
+    vectors = read_table(spark, corpus, "embeddings").select("vec_id", levels)
+    model = Whitening.fit(vectors, components=32, fill=ZERO_LEVEL)
+    whitened = model.transform(vectors.withColumn("deviation", squared_deviation(vectors, ZERO_LEVEL)))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _label_held_out() -> Column:
     return fold(5) == 0
 

@@ -66,7 +66,7 @@ def ids_of(rows: Iterable) -> Counter:
 def stated(corpus: str, query: str) -> Counter:
     """The rows of a query's SQL statement."""
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels"):
             database.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
         return Counter(database.execute(statement(query)).fetchall())
 
