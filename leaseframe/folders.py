@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Folders on any file system that Spark can reach. Nothing here overwrites, or deletes what it did not make."""
 
 import hashlib
 import logging
@@ -12,8 +12,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "leaseframe.run.folder"
 _DATE_MARK = "_as-of-"
 _CHOICES_MARK = "_choices-"
+# Bytes reach the JVM as text and are copied several times on the way, so they go in pieces.
+_BYTES_PER_CALL = 1 << 17
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +50,15 @@ class Folder:
         """Write a new file into the folder and return its full address."""
         location = self._files.makeQualified((self / name)._location)
         with closing(self._files.create(location, False)) as stream:
-            stream.write(content)
+            for start in range(0, len(content), _BYTES_PER_CALL):
+                stream.write(content[start : start + _BYTES_PER_CALL])
         return location.toString()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def reserved_date(self) -> date | None:
         """The reporting date that the folder is marked with, if any."""
         marks = [name.removeprefix(_DATE_MARK) for name in self.names() if name.startswith(_DATE_MARK)]
@@ -113,12 +122,28 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, new_work_folder(spark, purpose) if path is None else path)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that the session materializes during the block in one new folder, and remove that afterwards.
+
+    So the block must write its results, and leave no DataFrame to be read later.
+    """
+    own, outer = Folder(spark, new_work_folder(spark, "run")), spark.conf.get(_RUN_FOLDER_SETTING, "")
+    spark.conf.set(_RUN_FOLDER_SETTING, own.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RUN_FOLDER_SETTING, outer)
+        own._files.delete(own._location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage and fixes the rows for all later readers, in a way that survives the loss of executors.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, purpose)
+    run_folder = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    path = f"{run_folder}/{purpose}-{uuid.uuid4().hex}" if run_folder else new_work_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,6 +12,16 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).where("false").select(*(F.lit(None).cast(own.dataType).alias(own.name) for own in schema))
+
+
 def named(**columns: Column) -> list[Column]:
     """The expressions, each aliased with its keyword."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,10 +1,15 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_JOBS_AT_ONCE = 6
 
 # No result depends on these, so any session works.
 SETTINGS = {
@@ -23,8 +28,38 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("leaseframe").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """The results of a job for each item. A few run at once, so that one's narrow stages leave room for the others.
+
+    If one fails, the others are still finished before its error is raised.
+    """
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in running]
+
+
+def return_freed_memory(spark: SparkSession) -> None:
+    """Have the JVM of Spark's driver give the native memory that it has freed back to the system, if it can.
+
+    Its compiler leaves hundreds of megabytes behind as more and more plans run. They lie outside the heap, so no
+    setting of Spark bounds them, but a container's limit counts them.
+    """
+    jvm, arguments = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # Py4J looks for methods in an object's own class, but only this interface is public.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        log.debug(invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments))
+    except Py4JJavaError:
+        log.debug("this JVM cannot trim its native memory")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,14 +32,24 @@ def write_rows(
     or else rebalanced first, so that a small value gets few files and a large one is written by many tasks. In CSV,
     lists and structs become JSON text.
     """
-    rows = _writable(rows, file_format)
+    with folder.publishing() as path:
+        writer_of(writable(rows, file_format), file_format, split_by, order).save(path)
+
+
+def writer_of(
+    rows: DataFrame, file_format: str, split_by: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrameWriter:
+    """A writer that lays the rows out as `write_rows` describes."""
     if order:
         rows = sorted_by(rows, *order, within=split_by)
     elif split_by:
         rows = rows.hint("rebalance", *split_by)
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).partitionBy(*split_by)
-    with folder.publishing() as path:
-        writer.save(path)
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).partitionBy(*split_by)
+
+
+def reader_of(spark: SparkSession, schema: StructType, file_format: str) -> DataFrameReader:
+    """A reader for what `writer_of` writes."""
+    return spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
 
 
 def write_missing(
@@ -49,21 +59,22 @@ def write_missing(
     if not folder.exists():
         return stored(rows, folder, file_format, split_by)
     log.info("kept %s from an earlier run", folder.path)
-    return read_rows(folder, _writable(rows, file_format).schema, file_format)
+    return read_rows(folder, writable(rows, file_format).schema, file_format)
 
 
 def read_rows(folder: Folder, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The columns of `schema`, in its order, from a folder that `write_rows` made."""
-    reader = folder.spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
+    reader = reader_of(folder.spark, schema, file_format)
     return reader.load(folder.path).select(*(f"`{name}`" for name in schema.names))
 
 
 def stored(rows: DataFrame, folder: Folder, file_format: str = "parquet", split_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` and return what was written, so that later steps do not compute it again."""
     write_rows(rows, folder, file_format, split_by)
-    return read_rows(folder, _writable(rows, file_format).schema, file_format)
+    return read_rows(folder, writable(rows, file_format).schema, file_format)
 
 
-def _writable(rows: DataFrame, file_format: str) -> DataFrame:
+def writable(rows: DataFrame, file_format: str) -> DataFrame:
+    """The rows with only such types as the format can hold."""
     nested = set(rows.columns) - set(flat_columns(rows)) if file_format == "csv" else ()
     return rows.withColumns({name: F.to_json(name) for name in nested})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaseframe.folders import Folder
+from leaseframe.functions.columns import no_rows
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.sinks.files import write_rows
 
@@ -37,7 +38,7 @@ class KeyedTable:
         spark = self.folder.spark
         paths = self._paths(version)
         if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+            return no_rows(spark, self.schema)
         stored_schema = StructType(list(self.schema)).add(IS_REMOVED, "boolean").add(_VERSION, "long")
         rows = spark.read.schema(stored_schema).parquet(*paths)
         newest = rows if len(paths) == 1 else first_per_group(rows, self.keys, [F.desc(_VERSION)])
