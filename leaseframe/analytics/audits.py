@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import cents, or_zero
-from leaseframe.operators.charges import classified
-from leaseframe.operators.deposits import refund_total
 from leaseframe.operators.estate import HOLDING, holdings, leased_units
 from leaseframe.operators.joins import not_matching, splittable_join
+from leaseframe.operators.lookups import classified, with_refunds
 from leaseframe.operators.renewals import tenancies
 from leaseframe.sources.portfolio import Portfolio
 
@@ -69,8 +68,7 @@ def duplicate_leases(portfolio: Portfolio) -> DataFrame:
 def deposit_reconciliation(portfolio: Portfolio) -> DataFrame:
     """One row per invoice number in the deposits or the ledger, with the first `finding` that applies to it."""
     recorded = (
-        portfolio.deposits.where("invoice_number <> ''")
-        .withColumn("refunded", refund_total())
+        with_refunds(portfolio.deposits.where("invoice_number <> ''"), portfolio)
         .groupBy("invoice_number")
         .agg(*named(deposits=F.count("*"), refunded=F.sum("refunded"), deposit_lease_id=F.min("lease_id")))
     )

@@ -63,7 +63,7 @@ def deposit_aging(portfolio: Portfolio, as_of: date) -> DataFrame:
     due = F.when(settled_on > as_of, F.col("original_amount")).when(settled_on.isNull(), F.col("amount_due"))
     buckets = (cents(sum_or_zero(F.when(F.expr(days), due))).alias(name) for name, days in _AGING_BUCKETS.items())
     return (
-        typed_invoices(portfolio)
+        typed_invoices(portfolio.invoices)
         .where((due > 0) & ~is_true("is_reversed") & ~is_true(F.col("invoice_date") > as_of))
         .withColumn("days_overdue", F.datediff(F.lit(as_of), "due_date"))
         .join(portfolio.leases.selectExpr("lease_id", "lease_property_id AS property_id"), "lease_id", "left")

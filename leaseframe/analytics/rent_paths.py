@@ -13,7 +13,8 @@ from leaseframe.functions.numbers import MONEY
 from leaseframe.functions.recurrence import occurrences_before
 from leaseframe.functions.tenure import charge_runs_on, is_binding, is_current, left_before
 from leaseframe.operators.bills import billing_runs
-from leaseframe.operators.charges import amounts_in, classified
+from leaseframe.operators.charges import amounts_in
+from leaseframe.operators.lookups import classified
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio

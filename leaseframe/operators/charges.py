@@ -1,18 +1,18 @@
 """What charges bill on a date, how that splits into rent and other charges, and which steps lie ahead."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true, named
-from leaseframe.functions.dates import ONE_DAY
-from leaseframe.functions.entries import live_entries
+from leaseframe.functions.columns import carried, named
 from leaseframe.functions.frequency import billed_with, recurs, roll_annual, roll_monthly
 from leaseframe.functions.numbers import or_zero, ratio_or_zero
-from leaseframe.functions.tenure import charge_runs_on
-from leaseframe.operators.estate import HOLDING, on_units_in, units_in
+from leaseframe.functions.tenure import charge_runs_on, is_binding, over_on
+from leaseframe.operators.estate import HOLDING, holdings, on_units_in, units_in
 from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.lookups import classified
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
 
@@ -25,10 +25,10 @@ CONVERTED_AMOUNTS = ("monthly_rent", "monthly_other", "annual_rent", "annual_oth
 BILLED_AMOUNTS = ("billed_monthly", "billed_quarterly", "billed_annually")
 
 
-def billable_on(day: date) -> Column:
+def billable_on(day: date | Column) -> Column:
     """True for an amount that has taken effect. A one-time amount counts on the 30 days after its date only."""
     effective = F.col("effective_date")
-    lately = effective.between(day - ONE_TIME_DAYS * ONE_DAY, day - ONE_DAY)
+    lately = effective.between(F.date_sub(F.lit(day), ONE_TIME_DAYS), F.date_sub(F.lit(day), 1))
     return F.col("frequency").isNotNull() & (effective <= day) & (recurs() | lately)
 
 
@@ -77,25 +77,6 @@ def current_charges(
     return running_charges(portfolio, as_of, scope, items).join(current_amounts(portfolio, as_of, scope), "charge_id")
 
 
-def classified(charges: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
-    """The charges on units in scope, with `is_rent` and `is_other` from the controls of the unit's property.
-
-    A control without a flag means other. An item with controls of both kinds is both, and one without any is neither.
-    """
-    controls = live_entries("charge_controls", "item_id", "base_rent")
-    items = scope.select(portfolio.properties).select(
-        "property_id",
-        F.filter(controls, lambda control: control.base_rent).item_id.alias("rent_items"),
-        F.filter(controls, lambda control: ~is_true(control.base_rent)).item_id.alias("other_items"),
-    )
-    flags = {
-        "is_rent": F.expr("array_contains(rent_items, item_id) IS TRUE"),
-        "is_other": F.expr("array_contains(other_items, item_id) IS TRUE"),
-    }
-    units = portfolio.units.select("unit_id", "property_id").join(items, "property_id")
-    return charges.join(units, "unit_id").withColumns(flags).drop("rent_items", "other_items")
-
-
 def holding_charges(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Current rent and other charges of each lease and unit that has any. Items without a control are left out.
 
@@ -141,6 +122,34 @@ def with_charges(held: DataFrame, portfolio: Portfolio, as_of: date, scope: Scop
     return charged.withColumns({name: or_zero(name) for name in (*CONVERTED_AMOUNTS, *BILLED_AMOUNTS)})
 
 
+def annual_rents_on(portfolio: Portfolio, days: Sequence[date]) -> DataFrame:
+    """The rent roll's annual rent on many days in one pass.
+
+    One row per charge and day on which its lease holds its unit: `lease_id`, `unit_id`, `lease_start`, the day's
+    `position` in the list, and the `rent`. Amounts are summed per date first, so the calendar bounds a charge's rows.
+    """
+    day = F.col("day")
+    held = (
+        holdings(portfolio, portfolio.leases.where(is_binding()))
+        .join(classified(portfolio.charges, portfolio).where("is_rent"), HOLDING)
+        .select("charge_id", *HOLDING, "lease_start", "move_ins", "terminate_date", over_on().alias("over_on"))
+    )
+    prices = portfolio.amounts.where(F.col("effective_date") <= max(days)).distinct()
+    prices = prices.groupBy("charge_id", "effective_date", "frequency").agg(F.sum(roll_annual()).alias("annual"))
+    kept = carried(*HOLDING, "lease_start")
+    return (
+        prices.join(held, "charge_id")
+        .select("*", F.posexplode(F.lit(list(days))).alias("position", "day"))
+        .where(billable_on(day) & charge_runs_on(day) & (F.isnull("over_on") | (F.col("over_on") > day)))
+        .withColumn("times", F.size(F.filter("move_ins", lambda move_in: move_in <= day)))
+        .where("times > 0")
+        .groupBy("charge_id", "position", "effective_date")
+        .agg(*kept, F.expr("sum(annual * times) AS rent"))
+        .groupBy("charge_id", "position")
+        .agg(*kept, F.max_by("rent", "effective_date").alias("rent"))
+    )
+
+
 def unconverted_psf() -> dict[str, Column]:
     """Annual rates per square foot from `rent` and `other`, which are read as monthly whatever their frequency."""
     return {f"{name}_psf": ratio_or_zero(F.col(name) * 12, "area") for name in ("rent", "other")}

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.columns import named, yes_no
-from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import cents, or_zero, sum_or_zero
 from leaseframe.functions.text import ledger_day, unless_placeholder
 from leaseframe.operators.estate import on_units_in, units_in
 from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.lookups import with_refunds
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
@@ -16,9 +16,9 @@ LEDGER_DATES = ("invoice_date", "due_date", "full_payment_date")
 LEDGER_AMOUNTS = ("original_amount", "amount_due", "amount_paid", "amount_refunded", "balance")
 
 
-def typed_invoices(portfolio: Portfolio) -> DataFrame:
-    """One row per invoice with its three dates read. `bad_dates` counts those that are filled in but unreadable."""
-    read = portfolio.invoices.withColumns({f"_{name}": ledger_day(name) for name in LEDGER_DATES})
+def typed_invoices(invoices: DataFrame) -> DataFrame:
+    """The invoices with their three dates read. `bad_dates` counts those that are filled in but unreadable."""
+    read = invoices.withColumns({f"_{name}": ledger_day(name) for name in LEDGER_DATES})
     unreadable = " + ".join(f"if({name} <> '' AND coalesce(year(_{name}), 0) < 1, 1, 0)" for name in LEDGER_DATES)
     typed = read.withColumns(
         {"bad_dates": F.expr(unreadable), **{name: unless_placeholder(f"_{name}") for name in LEDGER_DATES}}
@@ -26,26 +26,34 @@ def typed_invoices(portfolio: Portfolio) -> DataFrame:
     return typed.drop(*(f"_{name}" for name in LEDGER_DATES))
 
 
-def lease_ledger(portfolio: Portfolio) -> DataFrame:
-    """The ledger's invoices, reversed ones too, counted and summed per lease."""
-    return (
-        portfolio.invoices.where("lease_id IS NOT NULL")
-        .groupBy("lease_id")
-        .agg(F.count("*").alias("invoices"), *(cents(F.sum(name)).alias(name) for name in LEDGER_AMOUNTS))
-    )
+def invoices_of(portfolio: Portfolio, scope: Scope, key: str, wanted: DataFrame) -> DataFrame:
+    """The invoices, narrowed to a `key` of `wanted` before their copies are collapsed."""
+    return scope.narrow(portfolio.raw("invoice_ledger"), key, wanted).dropDuplicates(["invoice_number"])
+
+
+def lease_ledger(portfolio: Portfolio, scope: Scope = EVERYTHING, leases: DataFrame | None = None) -> DataFrame:
+    """The ledger's invoices, reversed ones too, counted and summed per lease. A scope narrows it to some `leases`.
+
+    Where the accounting service supplies these sums, they count instead. Of several rows for one lease, that with the
+    most invoices does, and then the one with the largest amounts.
+    """
+    return _lease_sums(portfolio, scope, leases).withColumns({name: cents(name) for name in LEDGER_AMOUNTS})
 
 
-def refund_total() -> Column:
-    """The sum of a deposit's refunds, or null if none has an amount."""
-    nothing = F.lit(None).cast("double")
-    amounts = live_entries("refunds", "amount").amount
-    return F.aggregate(amounts, nothing, lambda total, amount: F.coalesce(total + amount, total, amount))
+def _lease_sums(portfolio: Portfolio, scope: Scope, leases: DataFrame | None) -> DataFrame:
+    if portfolio.supplied_ledger is not None:
+        supplied = scope.narrow(portfolio.supplied_ledger.where("lease_id IS NOT NULL"), "lease_id", leases)
+        fullest = F.max(F.struct("invoices", *LEDGER_AMOUNTS)).alias("sums")
+        return supplied.groupBy("lease_id").agg(fullest).select("lease_id", "sums.*")
+    invoices = invoices_of(portfolio, scope, "lease_id", leases).where("lease_id IS NOT NULL")
+    sums = (F.sum(name).alias(name) for name in LEDGER_AMOUNTS)
+    return invoices.groupBy("lease_id").agg(F.count("*").alias("invoices"), *sums)
 
 
 def unit_deposits(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """The deposits on units in scope, with `unit_name` and the unrounded sum `refunded`."""
     units = units_in(portfolio, scope).select("unit_id", "unit_name")
-    return portfolio.deposits.withColumn("refunded", refund_total()).join(units, "unit_id")
+    return with_refunds(portfolio.deposits, portfolio).join(units, "unit_id")
 
 
 def deposit_terms(portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
@@ -92,7 +100,7 @@ def with_deposits(rows: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHI
     """Add the columns of both `with_deposit_flags` and `deposits_held`, from one pass over the deposits."""
     leases = on_units_in(portfolio.lease_units, portfolio, scope)
     units = units_in(portfolio, scope).selectExpr("unit_id", "unit_name", "true AS placed")
-    deposits = scope.narrow(portfolio.deposits, "lease_id", leases).withColumn("refunded", refund_total())
+    deposits = with_refunds(scope.narrow(portfolio.deposits, "lease_id", leases), portfolio)
     per_lease = deposits.join(units, "unit_id", "left").groupBy("lease_id").agg(*_counts(), *_holding(F.col("placed")))
     return _labelled(rows, _with_held(per_lease, portfolio, scope, leases))
 
@@ -107,8 +115,7 @@ def _holding(counts: Column) -> list[Column]:
 
 
 def _with_held(per_lease: DataFrame, portfolio: Portfolio, scope: Scope, leases: DataFrame) -> DataFrame:
-    invoices = scope.narrow(portfolio.invoices, "lease_id", leases)
-    paid = invoices.groupBy("lease_id").agg(F.sum("amount_paid").alias("paid"))
+    paid = _lease_sums(portfolio, scope, leases).selectExpr("lease_id", "amount_paid AS paid")
     return per_lease.join(paid, "lease_id", "left").withColumns(
         {"paid": cents("paid"), "refunded": cents("refunded"), "held": cents(or_zero("paid") - F.col("refunded"))}
     )

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.area import TOTAL, area_on
+from leaseframe.functions.area import TOTAL
 from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import or_zero, ratio_or_zero
 from leaseframe.functions.tenure import is_current
 from leaseframe.operators.joins import join_children, splittable_join
+from leaseframe.operators.lookups import with_area
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
@@ -20,7 +21,7 @@ _FEED_KEY = ["company_relation_id", "unit_name"]
 
 def measured_units(portfolio: Portfolio, as_of: date, area_type: str = TOTAL) -> DataFrame:
     """All units with their `area` on a date."""
-    return portfolio.units.withColumn("area", area_on(as_of, area_type))
+    return with_area(portfolio.units, portfolio, as_of, area_type)
 
 
 def with_property_share(units: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:

@@ -28,13 +28,14 @@ def summarized_rent_roll_report(
 
 
 def scoped_report_run(
-    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, output: str | None = None
+    spark: SparkSession, export: str | Portfolio, calendar: ReportingCalendar = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Write the rent roll of the largest company's active retail and office properties.
 
     It covers open, corner and unplanned units and the fixed-term leases that are marked current, whatever their ends.
+    In place of a folder it takes any portfolio, such as that company's share of a company store.
     """
-    portfolio = Portfolio.from_export(spark, export)
+    portfolio = Portfolio.of(spark, export)
     roll = RentRoll(
         portfolio,
         calendar.as_of,

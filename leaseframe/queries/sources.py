@@ -11,6 +11,7 @@ from leaseframe.plans.exports import export_findings
 from leaseframe.plans.report_run import commonest, largest_company
 from leaseframe.reports.pick_lists import PickLists
 from leaseframe.selection import Scope
+from leaseframe.sources.company_store import CompanyStore
 from leaseframe.sources.portfolio import Portfolio
 
 
@@ -21,9 +22,16 @@ def staging_layer(spark: SparkSession, export: str) -> DataFrame:
     return staging.counts()
 
 
+def company_store_build(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
+    """Publish the export split into one share per company, and count each share's stored rows by table."""
+    store = CompanyStore(output_folder(spark, output, "company-store"))
+    store.build(Portfolio.from_export(spark, export))
+    return store.row_counts()
+
+
 def invoice_ledger_load(spark: SparkSession, export: str) -> DataFrame:
     """The deposit ledger as one typed row per invoice, with unreadable dates counted instead of failing the load."""
-    return deposits.typed_invoices(Portfolio.from_export(spark, export)).select(
+    return deposits.typed_invoices(Portfolio.from_export(spark, export).invoices).select(
         "invoice_number", "lease_id", "state", "original_amount", "amount_paid", "amount_refunded", "is_reversed",
         "reversed_amount", *deposits.LEDGER_DATES, "bad_dates",
     )

@@ -30,8 +30,9 @@ class ExpiringClauses(LineReport):
     def lines(self) -> DataFrame:
         """One line per clause. `unit_name` is the first of the lease's unit names."""
         portfolio = self.portfolio
-        first_units = leased_units(portfolio).groupBy("lease_id").agg(F.min("unit_name").alias("unit_name"))
         selected = leases_in(portfolio, self.scope).where(chosen("status", self.statuses))
+        units = self.scope.narrow(leased_units(portfolio), "lease_id", selected)
+        first_units = units.groupBy("lease_id").agg(F.min("unit_name").alias("unit_name"))
         leases = with_tenant(selected, portfolio, "left").join(first_units, "lease_id")
         expires = F.col("expiration_date")
         clauses = portfolio.clauses.where((expires > self.start) & (expires < self.end))

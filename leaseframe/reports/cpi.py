@@ -6,16 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import is_true, named
-from leaseframe.functions.entries import live_entries
+from leaseframe.functions.columns import is_true
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.functions.text import json_text, number, utc_day
 from leaseframe.operators.estate import PROPERTY_NAME, units_in, with_tenant
+from leaseframe.operators.lookups import INDEX_TERMS, with_index_terms, with_latest_adjustments
 from leaseframe.reports.base import LineReport
 from leaseframe.selection import FlagChoice, TextChoice, chosen
 
 _AMOUNT = "decimal(10,2)"
-_TERMS = ("next_adjustment_date", "index_1", "area_1", "floor_percent")
 
 
 @dataclass(frozen=True)
@@ -43,27 +42,20 @@ class CpiAdjustments(LineReport):
                 *PROPERTY_NAME, "property_id", "unit_id", "unit_name", "lease_id", "lease_name", "tenant_name",
                 "charge_id", "item_id", "adjusted_at", "new_amount", "previous_amount", "adjustment",
                 F.try_divide("adjustment", "previous_amount").alias("rate"), "current_cpi_date", "previous_cpi_date",
-                F.inline("terms"),
+                *INDEX_TERMS,
             )
-            .drop("deleted_at")
         )
 
     def _adjustments(self) -> DataFrame:
-        charge = ["charge_id", "lease_id", "unit_id", "item_id", "terminate_date"]
-        history = live_entries("cpi_history", "created_at", "charges_detail", "calculation_details")
-        latest = (
-            self.portfolio.charges.where(chosen("item_id", self.items))
-            .select(*charge, *named(terms=live_entries("cpi_controls", *_TERMS), history=history))
-            .withColumn("adjusted_at", F.array_max("history.created_at"))
-            .withColumn("entry", F.explode(F.filter("history", lambda entry: entry.created_at == F.col("adjusted_at"))))
-            .withColumn("amounts", F.try_parse_json("entry.charges_detail"))
-            .withColumn("index_dates", F.try_parse_json("entry.calculation_details"))
+        charges = self.portfolio.charges.where(chosen("item_id", self.items))
+        parsed = with_latest_adjustments(charges, self.portfolio).withColumns(
+            {"amounts": F.try_parse_json("charges_detail"), "index_dates": F.try_parse_json("calculation_details")}
         )
-        values = named(
-            new_amount=number(json_text("amounts", "newChargeAmount"), _AMOUNT),
-            previous_amount=number(json_text("amounts", "previousChargeAmount"), _AMOUNT),
-            adjustment=number(json_text("amounts", "finalAdjustmentAmount"), "double"),
-            current_cpi_date=utc_day(json_text("index_dates", "currentCPIDate")),
-            previous_cpi_date=utc_day(json_text("index_dates", "previousCPIDate")),
-        )
-        return latest.select(*charge, "terms", "adjusted_at", *values)
+        values = {
+            "new_amount": number(json_text("amounts", "newChargeAmount"), _AMOUNT),
+            "previous_amount": number(json_text("amounts", "previousChargeAmount"), _AMOUNT),
+            "adjustment": number(json_text("amounts", "finalAdjustmentAmount"), "double"),
+            "current_cpi_date": utc_day(json_text("index_dates", "currentCPIDate")),
+            "previous_cpi_date": utc_day(json_text("index_dates", "previousCPIDate")),
+        }
+        return with_index_terms(parsed.withColumns(values), self.portfolio)

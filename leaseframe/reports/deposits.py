@@ -9,7 +9,7 @@ from leaseframe.functions.columns import ColumnOrName, is_true, named, yes_no
 from leaseframe.functions.numbers import cents, or_zero, sum_or_zero
 from leaseframe.functions.tenure import is_binding
 from leaseframe.functions.text import natural_key
-from leaseframe.operators.deposits import typed_invoices, unit_deposits
+from leaseframe.operators.deposits import invoices_of, typed_invoices, unit_deposits
 from leaseframe.operators.estate import PROPERTY_NAME, leases_in, with_tenant
 from leaseframe.operators.joins import splittable_join
 from leaseframe.reports.base import LineReport, shared_rows
@@ -71,10 +71,11 @@ class DepositRegister(LineReport):
             .groupBy("invoice_number")
             .agg(F.min_by("refunded", "deposit_id").alias("refunded"))
         )
-        invoices = typed_invoices(self.portfolio).drop("lease_id", "lease_name", "customer_id")
+        register = self.register()
+        ledger = invoices_of(self.portfolio, self.scope, "invoice_number", register)
+        invoices = typed_invoices(ledger).drop("lease_id", "lease_name", "customer_id")
         money = invoices.join(refunds, "invoice_number", "full")
         refunded = or_zero("refunded") - or_zero(F.when(F.col("is_reversed"), F.col("reversed_amount")))
-        register = self.register()
         return splittable_join(register, money, ["invoice_number"], "left").select(
             *register.columns, "state", "original_amount", "amount_paid",
             *named(

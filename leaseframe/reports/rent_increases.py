@@ -78,7 +78,7 @@ class RentIncreases(LineReport):
         return allocated.join(counts.groupBy("unit_id").agg(F.max("steps").alias("most_steps")), "unit_id", "left")
 
     def _lease_rows(self, held: DataFrame, steps: DataFrame) -> DataFrame:
-        described = with_deposit_flags(estate.with_tenant(held, self.portfolio, "left"), self.portfolio)
+        described = with_deposit_flags(estate.with_tenant(held, self.portfolio, "left"), self.portfolio, self.scope)
         charged = with_charges(described, self.portfolio, self.as_of, self.scope)
         counted = charged.join(step_counts(steps), HOLDING, "left")
         return join_children(counted, steps, HOLDING, childless=F.isnull("steps"), all_keys=held)

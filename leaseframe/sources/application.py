@@ -2,7 +2,8 @@
 
 Use this to report straight from a catalog or a database connection, or to produce the export from them. Staging views
 read their own table, so they keep rows whose parent is gone. A parent's lists are gathered only for a report that reads
-them, since Spark drops a join whose columns go unused.
+them, since Spark drops a join whose columns go unused. Areas, charge controls, price-index history and refunds are
+looked up in their tables instead (see `operators.lookups`).
 """
 
 from collections.abc import Mapping
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from leaseframe.functions.columns import quoted
 from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import TableReader
 
@@ -61,9 +63,17 @@ def export_table(read_flat: TableReader, table: str) -> DataFrame:
 
 def entry_rows(read_flat: TableReader, table: str) -> DataFrame:
     """One of the 13 tables that the export nests, as it is, but with the export's column names and types."""
-    rows, schema = read_flat(table), _entry_schema(table)
-    fields = [field for field in schema if not isinstance(field.dataType, ArrayType)]
-    return rows.select(*(_typed(field, rows.columns).alias(field.name) for field in fields))
+    rows = read_flat(table)
+    return rows.selectExpr(*typed_columns(table, rows.columns))
+
+
+def typed_columns(table: str, present: list[str]) -> list[str]:
+    """SQL for each column that the export has of a flat table, given the columns that are `present` in it."""
+    fields = [field for field in _entry_schema(table) if not isinstance(field.dataType, ArrayType | StructType)]
+    return [
+        f"CAST({quoted(_source_name(field.name, present))} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in fields
+    ]
 
 
 def _entry_schema(table: str) -> StructType:

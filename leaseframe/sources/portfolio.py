@@ -1,6 +1,7 @@
 """The staged tables that every report starts from."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +11,34 @@ from leaseframe.sources.export import read_table
 from leaseframe.sources.staging import Staging, TableReader
 
 
+@dataclass(frozen=True, eq=False)
 class Portfolio:
     """The staging views, the two feeds and the billing books, under the column names that reports show.
 
     A name means the same thing in every table, so tables join on their shared keys and their other columns stay
     apart. Nothing is read until a table is used. With `keep_deleted`, soft-deleted rows stay, with their `deleted_at`.
+
+    `read` fetches the export's tables, and `read_entries` those of nested lists where a source has them on their own.
+    A `supplied_ledger` takes the place of the invoices' sums per lease. `bucketed` names the tables that are stored by
+    the key of their first join, and have no hot key.
     """
 
-    def __init__(self, read: TableReader, keep_deleted: bool = False, read_entries: TableReader | None = None):
-        self.raw: TableReader = cache(read)
-        self.staging = Staging(self.raw, read_entries)
-        self._keep_deleted = keep_deleted
+    read: TableReader
+    keep_deleted: bool = False
+    read_entries: TableReader | None = None
+    supplied_ledger: DataFrame | None = None
+    bucketed: frozenset[str] = frozenset()
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Portfolio":
         """The portfolio in an export folder."""
         return cls(partial(read_table, spark, folder, file_format=file_format))
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Portfolio") -> "Portfolio":
+        """A portfolio from any source as it is, or else the one in an export folder."""
+        return source if isinstance(source, cls) else cls.from_export(spark, source)
+
     @classmethod
     def from_application(cls, read_flat: TableReader) -> "Portfolio":
         """The portfolio in the application's flat tables and the feeds, fetched by name, as with `spark.table`."""
@@ -40,10 +52,29 @@ class Portfolio:
 
     def with_deleted_rows(self) -> "Portfolio":
         """The raw tables of the same portfolio, in which no row is hidden."""
-        return Portfolio(self.raw, keep_deleted=True, read_entries=self.staging.read_entries)
+        return self.replace(keep_deleted=True)
+
+    def replace(self, **changes) -> "Portfolio":
+        """The same portfolio with some fields changed."""
+        return replace(self, **{"read": self.raw} | changes)
+
+    @cached_property
+    def raw(self) -> TableReader:
+        """Fetches a table of the export as it is, once."""
+        return cache(self.read)
+
+    @cached_property
+    def staging(self) -> Staging:
+        """The 23 views."""
+        return Staging(self.raw, self.read_entries)
+
+    @property
+    def is_flat(self) -> bool:
+        """Whether entries are rows of their own tables, which a list would first have to be gathered from."""
+        return self.read_entries is not None
 
     def _view(self, name: str, renames: Mapping[str, str]) -> DataFrame:
-        rows = self.staging.all_rows(name) if self._keep_deleted else self.staging.view(name).drop("deleted_at")
+        rows = self.staging.all_rows(name) if self.keep_deleted else self.staging.view(name).drop("deleted_at")
         return rows.withColumnsRenamed(dict(renames))
 
     @cached_property
@@ -149,4 +180,4 @@ class Portfolio:
 
     def _booked(self, table: str) -> DataFrame:
         rows = self.raw(table)
-        return rows if self._keep_deleted else rows.where("deleted_at IS NULL").drop("deleted_at")
+        return rows if self.keep_deleted else rows.where("deleted_at IS NULL").drop("deleted_at")

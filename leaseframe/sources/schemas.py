@@ -95,6 +95,13 @@ FEED_SCHEMAS = {
     ),
 }
 
+# The accounting service can also supply the ledger summed per lease. It is not part of the export.
+LEASE_LEDGER = "lease_ledger"
+LEASE_LEDGER_SCHEMA = (
+    "lease_id bigint, invoices bigint, original_amount double, amount_due double, amount_paid double, "
+    "amount_refunded double, balance double"
+)
+
 BILLING_SCHEMAS = {
     "percentage_rent_tiers": _record("lease_id bigint, item_id string, breakpoint double, percentage double"),
     "rent_invoices": _record(

@@ -11,11 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import flat_columns
+from leaseframe.functions.columns import flat_columns, quoted
 
 TableReader = Callable[[str], DataFrame]
+TableStatement = Callable[[str], str]
 
 NO_FLOOR_PLAN = " "
+_CARRIES_CONTROL = "recovery_control_id IS NOT NULL AND recovery_control IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,9 @@ class _TableView:
         rows = staging.read(self.table).withColumnsRenamed(dict(self.renames))
         return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
+    def statement(self, staging: "Staging", name: str, source: TableStatement) -> str:
+        return _renaming(source(self.table), staging, name, self.defaults)
+
 
 @dataclass(frozen=True)
 class _EntryView:
@@ -46,24 +51,45 @@ class _EntryView:
         unnested = staging.all_rows(self.parent).select(*self.parent_keys, F.explode(self.entries).alias("entry"))
         return unnested.select(*self.parent_keys, "entry.*").withColumnsRenamed(dict(self.renames))
 
+    def statement(self, staging: "Staging", name: str, source: TableStatement) -> str:
+        if staging.read_entries:
+            rows = source(name.removeprefix("stg_"))
+        else:
+            parents = VIEWS[self.parent].statement(staging, self.parent, source)
+            rows = f"SELECT {', '.join(self.parent_keys)}, inline({self.entries}) FROM ({parents})"
+        return _renaming(rows, staging, name, {})
+
 
-def _recovery_controls(staging: "Staging", name: str) -> DataFrame:
+@dataclass(frozen=True)
+class _ControlView:
     """Many charges carry a copy of the same recovery control; that of the charge with the smallest id counts."""
-    renames = {"id": "lease_recovery_control_id", "name": "recovery_control_name"}
-    if staging.read_entries:
-        return staging.read_entries(name.removeprefix("stg_")).withColumnsRenamed(renames)
-    return (
-        staging.read("lease_recurring_charges")
-        .where("recovery_control_id IS NOT NULL AND recovery_control IS NOT NULL")
-        .groupBy("recovery_control_id")
-        .agg(F.min_by("recovery_control", "id").alias("control"))
-        .selectExpr("recovery_control_id AS id", "control.*")
-        .withColumnsRenamed(renames)
-    )
+
+    renames: Mapping[str, str]
+
+    def __call__(self, staging: "Staging", name: str) -> DataFrame:
+        if staging.read_entries:
+            return staging.read_entries(name.removeprefix("stg_")).withColumnsRenamed(dict(self.renames))
+        return (
+            staging.read("lease_recurring_charges")
+            .where(_CARRIES_CONTROL)
+            .groupBy("recovery_control_id")
+            .agg(F.min_by("recovery_control", "id").alias("control"))
+            .selectExpr("recovery_control_id AS id", "control.*")
+            .withColumnsRenamed(dict(self.renames))
+        )
+
+    def statement(self, staging: "Staging", name: str, source: TableStatement) -> str:
+        if staging.read_entries:
+            return _renaming(source(name.removeprefix("stg_")), staging, name, {})
+        controls = (
+            "SELECT recovery_control_id, min_by(recovery_control, id) AS control "
+            f"FROM ({source('lease_recurring_charges')}) WHERE {_CARRIES_CONTROL} GROUP BY recovery_control_id"
+        )
+        return _renaming(f"SELECT recovery_control_id AS id, control.* FROM ({controls})", staging, name, {})
 
 
 # Each view's rows under their staged names, before soft-deleted ones are hidden.
-VIEWS: Mapping[str, Callable[["Staging", str], DataFrame]] = {
+VIEWS: Mapping[str, _TableView | _EntryView | _ControlView] = {
     "stg_properties": _TableView(
         "properties",
         {
@@ -125,7 +151,7 @@ VIEWS: Mapping[str, Callable[["Staging", str], DataFrame]] = {
     "stg_cpi_history": _EntryView(
         "stg_lease_recurring_charges", "cpi_history", ("recurring_charge_id",), {"created_at": "cpi_history_created_at"}
     ),
-    "stg_lease_recovery_control": _recovery_controls,
+    "stg_lease_recovery_control": _ControlView({"id": "lease_recovery_control_id", "name": "recovery_control_name"}),
     "stg_recovery_control_expense_category": _EntryView(
         "stg_lease_recovery_control", "expense_categories", ("lease_recovery_control_id",)
     ),
@@ -139,6 +165,28 @@ VIEWS: Mapping[str, Callable[["Staging", str], DataFrame]] = {
 }
 
 
+def source_names(view: str, columns: list[str], flat: bool = True) -> list[str]:
+    """What a view's columns are called in its source. A flat table of entries has its parent's key under that name."""
+    own_keys = getattr(VIEWS[view], "parent_keys", ()) if flat else ()
+    original = {staged: name for name, staged in VIEWS[view].renames.items() if name not in own_keys}
+    return [original.get(column, column) for column in columns]
+
+
+def view_statement(staging: "Staging", name: str, source: TableStatement) -> str:
+    """A view as a flat table in SQL, for a catalog to keep. `source` gives the SQL of each table of `staging`."""
+    columns = ", ".join(map(quoted, flat_columns(staging.all_rows(name))))
+    return f"SELECT {columns} FROM ({VIEWS[name].statement(staging, name, source)}) WHERE deleted_at IS NULL"
+
+
+def _renaming(rows: str, staging: "Staging", name: str, defaults: Mapping[str, str]) -> str:
+    """SQL that gives the rows of a statement the columns of a view."""
+    flat = staging.read_entries is not None
+    staged = flat_columns(staging.all_rows(name)) if flat else staging.all_rows(name).columns
+    values = dict(zip(staged, map(quoted, source_names(name, staged, flat))))
+    values |= {column: f"coalesce({values[column]}, '{default}')" for column, default in defaults.items()}
+    return f"SELECT {', '.join(f'{value} AS {quoted(column)}' for column, value in values.items())} FROM ({rows})"
+
+
 class Staging:
     """The views over the tables that `read` fetches by name. `read_entries` fetches those of nested lists, if any."""
 

@@ -1,11 +1,11 @@
 """Comparing Spark results with DuckDB's, or with each other, as bags of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from leaseframe.queries.statements import statement
 from leaseframe.sources.schemas import SCHEMAS
@@ -49,6 +49,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_costs(spark: SparkSession, build: Callable[[SparkSession], DataFrame], monkeypatch) -> tuple[int, int]:
+    """The shuffles and table scans of a result and of all that it stores on the way, if no table can be broadcast."""
+    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda own, path: plans.append(plan_of(own._df)) or write(own, path))
+        plans.append(plan_of(build(session)))
+    return sum(plan.count("- Exchange ") for plan in plans), sum(plan.count("FileScan ") for plan in plans)
+
+
 def largest_shuffle(frame: DataFrame) -> int:
     """The most rows that any one shuffle of a collected DataFrame wrote."""
 

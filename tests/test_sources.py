@@ -1,37 +1,15 @@
 """Reading the tables and staging them."""
 
+from functools import partial
+
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leaseframe import Portfolio
-from leaseframe.functions.columns import flat_columns
-from leaseframe.sources.schemas import BILLING_SCHEMAS, SCHEMAS
+from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import VIEWS
 from tests.building import DELETED, frame
 from tests.comparing import assert_same_rows, by_key, plan_of, rows_of, values
-
-# The application's child tables, stated over its parent tables while those still hold their nested lists.
-_CHILD_TABLES = {
-    "property_charge_controls": ("properties", "property_id", "charge_controls"),
-    "property_square_footage_items": ("properties", "property_id", "square_footage_items"),
-    "unit_square_footage_items": ("units", "unit_id", "square_footage_items"),
-    "unit_utilities": ("units", "unit_id", "utilities"),
-    "rent_percentages": ("leases", "lease_id", "rent_percentages"),
-    "insurances": ("leases", "lease_id", "insurances"),
-    "lease_late_charges": ("leases", "lease_id", "late_charges"),
-    "lease_late_charge_steps": ("lease_late_charges", "lease_late_charge_id", "steps"),
-    "lease_recurring_charge_cpi_controls": ("lease_recurring_charges", "lease_recurring_charge_id", "cpi_controls"),
-    "cpi_history": ("lease_recurring_charges", "recurring_charge_id", "cpi_history"),
-    "recovery_control_expense_category": ("lease_recovery_control", "lease_recovery_control_id", "expense_categories"),
-    "lease_deposit_refunds": ("lease_deposits", "lease_deposit_id", "refunds"),
-}
-_APPLICATION_NAMES = {
-    "leases": {"primary_tenant_id": "primaryTenantId", "lease_start": "start", "lease_end": "end"},
-    "lease_deposits": {"deposit_type": "type"},
-    "lease_options": {"lease_id": "leaseId"},
-    "invoice_ledger": {"invoice_number": "invoiceNumber", "full_payment_date": "fullPaymentDate"},
-}
+from tests.flattening import flat_table
 
 
 def test_views_hide_deleted_rows_but_not_their_entries(spark, export):
@@ -71,27 +49,12 @@ def test_other_formats_give_the_same_rows(spark, rough_export, tmp_path, file_fo
 def test_the_applications_flat_tables_nest_into_the_export(spark, sample_exports):
     exported = Portfolio.from_export(spark, str(sample_exports / "sf0.001"))
 
-    def unnested(table: str) -> DataFrame:
-        if table == "lease_recovery_control":
-            carriers = exported.raw("lease_recurring_charges").where("recovery_control IS NOT NULL")
-            return carriers.selectExpr("recovery_control_id AS id", "recovery_control.*").distinct()
-        if table in _CHILD_TABLES:
-            parent, key, entries = _CHILD_TABLES[table]
-            return unnested(parent).select(F.col("id").alias(key), F.inline(entries))
-        return exported.raw(table)
-
-    def flat(table: str) -> DataFrame:
-        if table in BILLING_SCHEMAS:
-            return exported.raw(table)
-        rows = unnested(table)
-        return rows.select(*flat_columns(rows)).withColumnsRenamed(_APPLICATION_NAMES.get(table, {"sq_ft": "value"}))
-
     def unordered(value):
         if isinstance(value, list):
             return sorted(map(unordered, value), key=repr) or None
         return {name: unordered(each) for name, each in value.items()} if isinstance(value, dict) else value
 
-    nested = Portfolio.from_application(flat)
+    nested = Portfolio.from_application(partial(flat_table, exported))
     for table in SCHEMAS:
         assert unordered(rows_of(nested.raw(table))) == unordered(rows_of(exported.raw(table))), table
 
