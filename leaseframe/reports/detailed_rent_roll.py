@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
 from leaseframe.functions.columns import ColumnOrName, carried, named
-from leaseframe.functions.frequency import billed_with, detailed_annual
+from leaseframe.functions.frequency import billed_with, detailed_annual, recurs
 from leaseframe.functions.numbers import or_zero, ratio_or_zero, sum_or_zero
+from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.functions.text import natural_key
 from leaseframe.operators import charges, space
 from leaseframe.operators.deposits import deposits_held, held_on_unit
@@ -22,7 +23,7 @@ from leaseframe.operators.estate import (
     with_property,
     with_tenant,
 )
-from leaseframe.operators.joins import block_of, every_block, join_children, padded, splittable_join
+from leaseframe.operators.joins import block_of, every_block, join_children, splittable_join
 from leaseframe.operators.schedule import BILLING_LINE
 from leaseframe.reports.base import LineReport, shared_rows
 from leaseframe.selection import FlagChoice, TextChoice, chosen
@@ -119,13 +120,12 @@ class DetailedRentRoll(LineReport):
 
         A unit is occupied if one of its leases has a named tenant and vacant if one has none, so it can be both.
         """
-        billed = _merged(self._current_charges(items=None)).groupBy(*HOLDING).agg(
+        billed = _merged(self._current_charges()).groupBy(*HOLDING).agg(
             F.sum("amount").alias("billed_total"),
             *(F.sum(billed_with(frequency)).alias(name) for name, frequency in _BILLED_COLUMNS.items()),
         )
         per_unit = (
-            with_tenant(self._held, self.portfolio, "left")
-            .join(billed, HOLDING, "left")
+            self._held.join(billed, HOLDING, "left")
             .groupBy("unit_id")
             .agg(
                 F.expr("bool_or(tenant_name IS NOT NULL) AS occupied"),
@@ -166,56 +166,89 @@ class DetailedRentRoll(LineReport):
 
     @shared_rows
     def _held(self) -> DataFrame:
-        return holdings_in_term(self.portfolio, self.as_of, self.scope, self.statuses, self.month_to_month)
+        """The holdings with their tenant. All their users read the one shuffle of the closing `distinct`."""
+        held = holdings_in_term(self.portfolio, self.as_of, self.scope, self.statuses, self.month_to_month)
+        described = with_tenant(held, self.portfolio, "left")
+        return described.select(*HOLDING, "lease_name", "move_in", "lease_end", "tenant_name").distinct()
 
     @cached_property
-    def _billing(self) -> DataFrame:
-        """The selected items' current charges with their number of `steps`, stored once for lines and steps alike."""
-        counts = self._future_amounts.groupBy("charge_id").agg(F.count("*").alias("steps"))
-        current = self._current_charges(self.items).where("item_id IS NOT NULL")
-        return materialize(splittable_join(current, counts, ["charge_id"], "left"), "current-charges")
+    def _amounts(self) -> DataFrame:
+        """The current and future amounts of the selected charges that bill now, with each charge's number of `steps`.
+
+        They are stored, so that the largest table is read once. If it is bucketed by charge, that takes no shuffle.
+        """
+        portfolio, billable = self.portfolio, charges.billable_on(self.as_of)
+        is_step = recurs() & (F.col("effective_date") > self.as_of)
+        amounts = charges.amounts_in(portfolio, self.scope).where("effective_date IS NOT NULL")
+        amounts = amounts.where(billable | is_step).distinct()
+        facts = {"since": F.max(F.when(billable, F.col("effective_date"))), "steps": F.sum(F.when(is_step, 1))}
+        running = portfolio.charges.where(charge_runs_on(self.as_of) & chosen("item_id", self.items))
+        running = running.select("charge_id", *BILLING_LINE).dropna()
+        if "lease_recurring_charge_amounts" in portfolio.bucketed:
+            in_place = {name: fact.over(Window.partitionBy("charge_id")) for name, fact in facts.items()}
+            rows = amounts.withColumns(in_place).join(running, "charge_id")
+        else:
+            described = running.join(amounts.groupBy("charge_id").agg(*named(**facts)), "charge_id")
+            rows = splittable_join(amounts, described, ["charge_id"])
+        return materialize(rows.where("effective_date >= since").drop("since"), "current-charges")
 
     @cached_property
-    def _future_amounts(self) -> DataFrame:
-        return charges.future_amounts(self.portfolio, self.as_of, self.scope)
+    def _billing(self) -> DataFrame:
+        # Joins would add the second condition to some readers only, which then could not share their shuffle.
+        current = self._amounts.where(F.col("effective_date") <= self.as_of)
+        return current.where("lease_id IS NOT NULL AND unit_id IS NOT NULL")
 
     def _tenancies(self) -> DataFrame:
-        """The holdings with tenant and deposit. Spark drops the second join wherever its columns go unused."""
+        """The holdings with their deposit. Spark drops the join wherever its columns go unused."""
         deposits = deposits_held(self.portfolio, self.scope).select("lease_id", "deposit_unit_name", "held")
-        return with_tenant(self._held, self.portfolio, "left").join(deposits, "lease_id", "left")
+        return self._held.join(deposits, "lease_id", "left")
 
     def _invoiced_lines(self) -> DataFrame:
-        """Each unit's leases, charges and steps, once per invoice on the unit, with nulls wherever there are none."""
-        invoices, all_units = self._invoices(), self.portfolio.units.withColumn("block", F.lit(0).cast("long"))
-        counts = invoices.groupBy("unit_id").agg(F.count("*").alias("invoices"))
+        """Each unit's leases and charges, once per step of the item and invoice on the unit, with nulls for none.
+
+        These two joins multiply rows, so a long list of steps or invoices is hashed into blocks for different tasks.
+        """
+        steps = self._amounts.where(F.col("effective_date") > self.as_of).select(
+            *BILLING_LINE,
+            *named(next_date=F.col("effective_date"), next_amount=F.col("amount"), steps=F.col("steps")),
+            block_of(F.hash("effective_date", "amount"), F.col("steps")).alias("step_block"),
+        )
+        counts = self._invoices().groupBy("unit_id").agg(F.count("*").alias("invoices"))
+        if "lease_deposits" in self.portfolio.bucketed:
+            counted = self._invoices().withColumn("invoices", F.count("*").over(Window.partitionBy("unit_id")))
+        else:
+            counted = splittable_join(self._invoices(), counts, ["unit_id"])
+        invoices = counted.select(
+            "unit_id", "invoice_number", block_of(F.hash("deposit_id"), F.col("invoices")).alias("invoice_block")
+        )
         units = space.with_lease_count(self._units, self._held).join(counts, "unit_id", "left")
-        vacant, uninvoiced = F.col("leases") == 0, F.isnull("invoices")
-        block = F.when(vacant, 0).otherwise(block_of(F.hash("deposit_id"), F.col("invoices")))
-        invoiced = join_children(units, invoices, ["unit_id"], uninvoiced, all_units).withColumn("block", block)
-        lines = (
-            padded(self._charges_with_steps(), HOLDING, self._held, present=self._billing)
-            .join(self._tenancies().join(counts, "unit_id", "left"), HOLDING)
-            .withColumn("block", every_block(F.col("invoices")))
+        return (
+            space.unit_rows(self.portfolio, units, self._charged_tenancies())
+            .withColumn("step_block", every_block(F.col("most_steps")))
+            .join(steps, [*BILLING_LINE, "step_block"], "left")
+            .where("steps IS NOT NULL OR most_steps IS NULL")
+            .withColumn("invoice_block", every_block(F.col("invoices")))
+            .join(invoices, ["unit_id", "invoice_block"], "left")
+            .where("invoice_number IS NOT NULL OR invoices IS NULL")
         )
-        return join_children(invoiced, lines.drop("invoices"), ["unit_id", "block"], vacant, all_units)
 
-    def _charges_with_steps(self) -> DataFrame:
-        """Each charge once per step of its item, or once without any.
-
-        This multiplies rows, so a long list of steps is hashed into blocks that different tasks multiply out.
-        """
-        block = block_of(F.hash("effective_date", "amount"), F.col("steps"))
-        steps = splittable_join(self._future_amounts, self._stepped_charges(), ["charge_id"]).select(
-            *BILLING_LINE, "steps", *named(next_date=F.col("effective_date"), next_amount=F.col("amount"), block=block)
+    def _charged_tenancies(self) -> DataFrame:
+        """Each tenancy once per merged charge, with the `most_steps` of that item's charges, or once without any."""
+        merged = self._billing.groupBy(*_merged(self._billing).columns).agg(F.max("steps").alias("steps"))
+        items = merged.groupBy(*BILLING_LINE).agg(F.max("steps").alias("most_steps"))
+        tenancies = self._tenancies().join(items, HOLDING, "left")
+        # A struct matches itself even if its item is null, as it is for a tenancy without charges and for its blank.
+        line = F.struct(*BILLING_LINE).alias("line")
+        return join_children(
+            tenancies.withColumn("line", line),
+            merged.select(line, "amount", "frequency", "effective_date"),
+            ["line"],
+            childless=F.isnull("item_id"),
+            all_keys=self._held.withColumn("item_id", F.lit(None).cast("string")).select(line),
         )
-        most = self._billing.groupBy(*BILLING_LINE).agg(F.max("steps").alias("most_steps"))
-        billed = splittable_join(_merged(self._billing), most, BILLING_LINE)
-        blocks = billed.withColumn("block", every_block(F.col("most_steps")))
-        stepped = blocks.join(steps, [*BILLING_LINE, "block"], "left")
-        return stepped.where("steps IS NOT NULL OR most_steps IS NULL").drop("block")
-
-    def _current_charges(self, items: TextChoice) -> DataFrame:
-        running = charges.running_charges(self.portfolio, self.as_of, self.scope, items)
+
+    def _current_charges(self) -> DataFrame:
+        running = charges.running_charges(self.portfolio, self.as_of, self.scope)
         in_term = running.join(self._held.select(*HOLDING), HOLDING)
         return in_term.join(charges.current_amounts(self.portfolio, self.as_of, self.scope), "charge_id")
 
