@@ -3,42 +3,56 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lists_by(key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per key, one list for each kind of children: structs of its `fields`, ascending with nulls last. Repeats stay.
+def documents_by(
+    parents: DataFrame, key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The parents with one list for each kind of children: structs of its `fields`, ascending with nulls last.
 
-    All kinds are stacked and gathered in one shuffle, so lists never multiply each other. Kinds that are given the
-    same DataFrame share its rows.
+    A child counts as often as its column `copies` says, if it has one. All kinds are stacked and gathered in one
+    shuffle, so lists never multiply each other. Kinds that are given the same DataFrame share its rows, in the order of
+    the first of them. Spark's own sort, which can spill, turns the order of the fields into one integer, and only that
+    is kept beside an entry.
     """
-
-    def sortable(name: str) -> str:
-        # Structs sort with nulls first, so each field is preceded by a flag that sends its nulls to the end.
-        return f"struct({', '.join(f'{field} IS NULL AS {field}_is_null, {field}' for field in fields[name])})"
-
     entries = [
-        rows.selectExpr(key, *(f"{sortable(name)} AS {name}" for name in children if children[name] is rows))
-        for rows in dict.fromkeys(children.values())
+        rows.selectExpr(
+            key,
+            f"{kind} AS _kind",
+            "int(copies) AS _copies" if "copies" in rows.columns else "1 AS _copies",
+            *(f"struct({', '.join(fields[name])}) AS {name}" for name in children if children[name] is rows),
+        )
+        for kind, rows in enumerate(dict.fromkeys(children.values()))
     ]
+    order = (F.asc_nulls_last(f"{name}.{field}") for name in children for field in fields[name])
+    # A parent's own row has no kind, and so comes first.
+    in_order = Window.partitionBy(key).orderBy("_kind", *order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def listed(name: str) -> Column:
+        own = ", ".join(f"{name}.{field}" for field in fields[name])
+        is_counted = "copies" in children[name].columns
+        entry = f"struct(_place, {'_copies, ' * is_counted}{own})"
+        return F.expr(f"sort_array(collect_list(if({name} IS NULL, NULL, {entry})))").alias(name)
+
+    def written_out(name: str) -> Column:
+        if "copies" not in children[name].columns:
+            return only_fields(name, fields[name])
+        return F.flatten(F.zip_with(only_fields(name, fields[name]), f"{name}._copies", F.array_repeat))
+
+    own_rows = parents.select(key, F.struct(*parents.drop(key).columns).alias("_parent"))
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries, own_rows)
         .where(F.col(key).isNotNull())
+        .withColumns({"_place": F.row_number().over(in_order), "_has_parent": F.count("_parent").over(in_order) > 0})
+        .where("_has_parent")
         .groupBy(key)
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in children))
-        .withColumns({name: only_fields(name, fields[name]) for name in children})
+        .agg(F.any_value("_parent", True).alias("_parent"), *map(listed, children))
+        .select(key, "_parent.*", *(written_out(name).alias(name) for name in children))
     )
 
 
-def with_lists(
-    parents: DataFrame, key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Add each parent's lists of children, which are empty without any."""
-    listed = parents.join(lists_by(key, children, fields), key, "left")
-    return listed.withColumns({name: F.coalesce(name, F.array()) for name in children})
-
-
 def with_value_set(parents: DataFrame, children: DataFrame, key: str, name: str, value: str) -> DataFrame:
     """Add the column `name`: the distinct non-null values among the parent's children, ascending."""
     sets = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(value).alias(name))

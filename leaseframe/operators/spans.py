@@ -15,7 +15,7 @@ from leaseframe.operators.ranking import first_per_group
 # Cell widths of the grids in `overlapping_pairs`, as powers of two: for days, a month, three years, 45 years, all.
 _GRID_BITS = (5, 10, 14, 31)
 _MOST_CELLS = 8
-_COPIES_PER_BLOCK = 10_000
+_FEWEST_BLOCK_COPIES, _MOST_BLOCK_COPIES = 100, 10_000
 
 
 def subtract(rows: DataFrame, covered: str) -> DataFrame:
@@ -34,10 +34,15 @@ def expand(rows: DataFrame, name: str) -> DataFrame:
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, at least once. Copies are made in blocks, so no list gets long."""
-    blocks = rows.withColumn("_left", F.expr(f"explode(sequence({times}, 1, -{_COPIES_PER_BLOCK}))"))
-    copies = blocks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_BLOCK})))"))
-    return copies.drop("_left", "_copy")
+    """Each row as often as its column `times` says, at least once.
+
+    A row is first cut into blocks of copies, which are dealt out to all tasks in turn and only there written out. The
+    number of tasks is fixed, since adaptive execution would merge partitions that look small before they expand.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = f"least(greatest({times} div {tasks}, {_FEWEST_BLOCK_COPIES}), {_MOST_BLOCK_COPIES})"
+    blocks = rows.withColumn("_left", F.expr(f"explode(sequence({times}, 1, -{size}))")).repartition(tasks)
+    return blocks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {size})))")).drop("_left", "_copy")
 
 
 def period_totals(rate: str, periods: Mapping[str, range]) -> list[Column]:

@@ -17,6 +17,10 @@ from leaseframe.sources.portfolio import Portfolio
 NO_BASE_YEAR = "  "
 NO_BASE_AMOUNT = " "
 
+HEADER_FIELDS = (
+    "lease_name", "status", "lease_start", "lease_end", "move_in", "intended_move_out", "actual_move_out",
+    "tenant_name", "tenant_email", "tenant_balance",
+)
 _POLICY_FIELDS = ("description", "minimum_lease_balance", "suppress_charge_under", "process_by")
 _STEP_FIELDS = (
     "id", "late_charge_type", "grace_days", "frequency", "repeat_factor", "calculation_type", "flat_amount",
@@ -26,10 +30,7 @@ _STEP_FIELDS = (
 
 def lease_headers(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
     """Status, dates and tenant of each lease that has a tenant."""
-    return with_tenant(leases, portfolio).select(
-        "lease_id", "lease_name", "status", "lease_start", "lease_end", "move_in", "intended_move_out",
-        "actual_move_out", "tenant_name", "tenant_email", "tenant_balance",
-    )
+    return with_tenant(leases, portfolio).select("lease_id", *HEADER_FIELDS)
 
 
 def late_charge_terms(leases: DataFrame) -> DataFrame:
@@ -65,12 +66,17 @@ def recovery_terms(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
 
     Leases without a month-to-month flag are left out.
     """
+    flagged = leases.where("month_to_month IS NOT NULL").select("lease_id")
+    return charge_recoveries(portfolio.charges.join(flagged, "lease_id"))
+
+
+def charge_recoveries(charges: DataFrame) -> DataFrame:
+    """The `recovery_terms` of some charges, whatever their leases."""
     base_year = F.col("recovery_control.calculation_control_base_year")
     base_amount = F.col("recovery_control.calculation_control_base_amount")
     percents = live_entries("recovery_control.expense_categories", "manual_percent").manual_percent
     return (
-        portfolio.charges.where("recovery_control IS NOT NULL AND recovery_control.deleted_at IS NULL")
-        .join(leases.where("month_to_month IS NOT NULL").select("lease_id"), "lease_id")
+        charges.where("recovery_control IS NOT NULL AND recovery_control.deleted_at IS NULL")
         .withColumn("manual_percent", F.explode_outer(percents))
         .where(base_year.isNotNull() | base_amount.isNotNull() | F.col("manual_percent").isNotNull())
         .select(
@@ -87,13 +93,15 @@ def recovery_terms(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
 
 def lease_utilities(portfolio: Portfolio, leases: DataFrame) -> DataFrame:
     """One row per lease-unit row and utility of that unit. Leases without a month-to-month flag are left out."""
-    entries = live_entries("utilities", "name", "description")
-    utilities = portfolio.units.select("unit_id", "unit_name", F.inline(entries))
-    return (
-        portfolio.lease_units.join(leases.where("month_to_month IS NOT NULL"), "lease_id")
-        .join(utilities, "unit_id")
-        .selectExpr(
-            "lease_id", "unit_id", "lease_name", "property_name", "unit_name", "name AS utility_name",
-            "description AS utility_description",
-        )
+    lease_units = portfolio.lease_units.join(leases.where("month_to_month IS NOT NULL"), "lease_id")
+    return with_utilities(lease_units, portfolio).select(
+        "lease_id", "unit_id", "lease_name", "property_name", "unit_name", "utility_name", "utility_description"
     )
+
+
+def with_utilities(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Each row once per utility of its unit, with `unit_name`, `utility_name` and `utility_description`."""
+    entries = F.inline(live_entries("utilities", "name", "description"))
+    utilities = portfolio.units.select("unit_id", "unit_name", entries)
+    renames = {"name": "utility_name", "description": "utility_description"}
+    return rows.join(utilities.withColumnsRenamed(renames), "unit_id")

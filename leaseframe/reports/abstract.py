@@ -8,16 +8,17 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseframe.folders import materialize
 from leaseframe.functions.columns import carried, named
 from leaseframe.functions.entries import entries_visible_on, visible_on
 from leaseframe.functions.frequency import abstract_annual, abstract_monthly
 from leaseframe.functions.tenure import charge_runs_on, runs_past, taken_on
 from leaseframe.operators import terms
 from leaseframe.operators.charges import amounts_in
-from leaseframe.operators.deposits import deposit_terms, lease_ledger
-from leaseframe.operators.estate import HOLDING, holdings_in_force, on_units_in, units_in, with_own_property
+from leaseframe.operators.deposits import deposit_terms, invoices_of, lease_ledger
+from leaseframe.operators.estate import HOLDING, holdings_in_force, on_units_in, units_in
 from leaseframe.operators.joins import join_children, not_matching, splittable_join
-from leaseframe.operators.nesting import lists_by, value_set, with_lists, with_value_set
+from leaseframe.operators.nesting import documents_by, value_set, with_value_set
 from leaseframe.operators.spans import repeated
 from leaseframe.reports.base import Report
 from leaseframe.selection import FlagChoice, TextChoice, chosen
@@ -41,6 +42,8 @@ LIST_FIELDS = {
     "utilities": ("unit_id", "utility_name", "utility_description", "unit_name"),
     "credit_letters": ("deposit_id", "letter_amount", "letter_bank", "letter_expiration", "has_attachment"),
 }
+# The lists that are empty for a lease whose own property is not in scope.
+_NEED_OWN_PROPERTY = ("late_charges", "recoveries", "utilities")
 
 
 @dataclass(frozen=True)
@@ -71,79 +74,97 @@ class LeaseAbstract(_Abstract):
 
         Rates per square foot use the base area rounded to whole feet, with 0 and null read as 1.
         """
-        area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
-        charge_status = F.expr(
-            f"""CASE
-                WHEN effective_date > DATE '{self.as_of}' THEN 'Future'
-                WHEN effective_date = current_since THEN 'Current'
-                WHEN effective_date < current_since THEN 'Historical'
-            END"""
-        )
-        rates = named(annual_psf=abstract_annual() / area, monthly_psf=abstract_monthly() / area)
-        return self._charge_history().select(
-            "property_name", "unit_name", "base_area", *HOLDING, "charge_id", "item_id", "terminate_date",
-            "effective_date", "amount", "frequency", charge_status.alias("charge_status"), *rates,
-        )
+        return repeated(self._counted_charges(), "copies").drop("copies")
 
     def documents(self) -> DataFrame:
         """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
-        headers = terms.lease_headers(self.portfolio, self._placed_leases)
-        ledger = self._in_scope(lease_ledger(self.portfolio)).selectExpr(
-            "lease_id", "amount_paid AS ledger_paid", "balance AS ledger_balance"
-        )
-        documents = (
-            lists_by("lease_id", {"charges": self.charges()}, LIST_FIELDS)
-            .join(headers, "lease_id", "left")
-            .join(ledger, "lease_id", "left")
-            .select(*headers.columns, "ledger_paid", "ledger_balance", "charges")
-        )
-        return with_lists(documents, "lease_id", self._other_lists(), LIST_FIELDS)
+        lists = {"charges": self._counted_charges()} | self._other_lists()
+        documents = documents_by(self._headers(), "lease_id", lists, LIST_FIELDS).where("size(charges) > 0")
+        own = {name: F.expr(f"if(is_placed, {name}, array())") for name in _NEED_OWN_PROPERTY if name in lists}
+        return documents.withColumns(own).drop("is_placed")
 
     @cached_property
     def _leases(self) -> DataFrame:
         return self.portfolio.leases.where(self._selected() & runs_past(self.as_of, self.ignore_end_date))
 
     @cached_property
-    def _placed_leases(self) -> DataFrame:
-        return with_own_property(self._leases, self.portfolio, self.scope)
+    def _lease_units(self) -> DataFrame:
+        return on_units_in(self.portfolio.lease_units, self.portfolio, self.scope)
 
     @cached_property
-    def _lease_units(self) -> DataFrame:
-        """The pairs in force, each once, with the number of lease-unit rows that state it."""
-        lease_units = on_units_in(self.portfolio.lease_units, self.portfolio, self.scope)
-        in_force = lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
+    def _charges_in_force(self) -> DataFrame:
+        """The charges of each pair in force, with the number of lease-unit rows that state it."""
+        in_force = self._lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
         located = in_force.join(units_in(self.portfolio, self.scope), "unit_id").groupBy(*HOLDING)
-        return located.agg(*carried("property_name", "unit_name", "base_area"), F.count("*").alias("unit_rows"))
-
-    def _charge_history(self) -> DataFrame:
-        """The lease-unit rows with their charges and amounts. `current_since` dates a charge's amount in effect.
-
-        Repeated lease-unit rows and amounts pass through the joins as counts, and are written out last.
-        """
+        pairs = located.agg(*carried("property_name", "unit_name", "base_area"), F.count("*").alias("unit_rows"))
         charges = on_units_in(self.portfolio.charges, self.portfolio, self.scope)
-        amounts = amounts_in(self.portfolio, self.scope)
+        rows = charges.select("charge_id", *HOLDING, "item_id", "terminate_date").join(pairs, HOLDING)
+        if self.LISTS_UNCHARGED_UNITS:
+            rows = rows.unionByName(not_matching(pairs, charges, HOLDING), allowMissingColumns=True)
+        return materialize(rows, "charges-in-force")
+
+    def _counted_charges(self) -> DataFrame:
+        """The different rows of `charges`, each with its number of `copies`."""
+        charges, amounts = self._charges_in_force, amounts_in(self.portfolio, self.scope)
         amounts = amounts.groupBy(*amounts.columns).agg(F.count("*").alias("copies"))
+        amounts = splittable_join(amounts, charges, ["charge_id"], "semi")
         latest = amounts.groupBy("charge_id").agg(
             F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
             F.expr("sum(copies) AS amounts"),
         )
-        in_force = charges.join(self._lease_units, HOLDING)
-        dated = splittable_join(in_force, latest, ["charge_id"], "left")
+        dated = splittable_join(charges, latest, ["charge_id"], "left")
         rows = join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
         if self.LISTS_UNCHARGED_UNITS:
-            rows = rows.unionByName(not_matching(self._lease_units, charges, HOLDING), allowMissingColumns=True)
-        return repeated(rows.withColumn("copies", F.expr("coalesce(copies, 1) * unit_rows")), "copies")
+            rows = rows.unionByName(charges.where("charge_id IS NULL"), allowMissingColumns=True)
+
+        area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
+        figures = named(
+            charge_status=F.expr(
+                f"""CASE
+                    WHEN effective_date > DATE '{self.as_of}' THEN 'Future'
+                    WHEN effective_date = current_since THEN 'Current'
+                    WHEN effective_date < current_since THEN 'Historical'
+                END"""
+            ),
+            annual_psf=abstract_annual() / area,
+            monthly_psf=abstract_monthly() / area,
+            copies=F.expr("coalesce(copies, 1) * unit_rows"),
+        )
+        return rows.select(
+            "property_name", "unit_name", "base_area", *HOLDING, "charge_id", "item_id", "terminate_date",
+            "effective_date", "amount", "frequency", *figures,
+        )
+
+    def _headers(self) -> DataFrame:
+        """Each selected lease's header and ledger totals, and whether it `is_placed` in a property in scope."""
+        portfolio = self.portfolio
+        properties = self.scope.select(portfolio.properties).withColumn("is_placed", F.lit(True))
+        tenants = portfolio.tenants.withColumn("has_tenant", F.lit(True))
+        ledger = lease_ledger(portfolio, self.scope, self._lease_units)
+        return (
+            self._in_scope(self._leases)
+            .join(properties, F.expr("lease_property_id = property_id"), "left")
+            .join(tenants, "tenant_id", "left")
+            .join(ledger, "lease_id", "left")
+            .selectExpr(
+                "lease_id",
+                *(f"if(is_placed AND has_tenant, {name}, NULL) AS {name}" for name in terms.HEADER_FIELDS),
+                "amount_paid AS ledger_paid",
+                "balance AS ledger_balance",
+                "is_placed",
+            )
+        )
 
     def _other_lists(self) -> dict[str, DataFrame]:
         return {
-            "late_charges": terms.late_charge_terms(self._placed_leases),
+            "late_charges": terms.late_charge_terms(self._in_scope(self._leases)),
             "deposits": deposit_terms(self.portfolio, self.scope),
             "clauses": terms.unit_clauses(self.portfolio, self.scope),
-            "invoices": self._in_scope(self.portfolio.invoices),
+            "invoices": invoices_of(self.portfolio, self.scope, "lease_id", self._lease_units),
         }
 
     def _in_scope(self, rows: DataFrame) -> DataFrame:
-        return self.scope.narrow(rows, "lease_id", on_units_in(self.portfolio.lease_units, self.portfolio, self.scope))
+        return self.scope.narrow(rows, "lease_id", self._lease_units)
 
 
 @dataclass(frozen=True)
@@ -155,8 +176,8 @@ class ExtendedLeaseAbstract(LeaseAbstract):
     def _other_lists(self) -> dict[str, DataFrame]:
         lists = super()._other_lists()
         return lists | {
-            "recoveries": terms.recovery_terms(self.portfolio, self._placed_leases),
-            "utilities": terms.lease_utilities(self.portfolio, self._placed_leases),
+            "recoveries": terms.charge_recoveries(self._in_scope(self.portfolio.charges)),
+            "utilities": terms.with_utilities(self._in_scope(self.portfolio.lease_units), self.portfolio),
             "credit_letters": lists["deposits"],
         }
 
