@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaseframe.billing.books import debits, receipts
+from leaseframe.billing.books import accounts_in, debits, receipts
 from leaseframe.functions.columns import named
 from leaseframe.functions.numbers import money, sum_or_zero
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 # Each aging bucket with the days past due that it takes.
@@ -20,12 +21,13 @@ _BUCKETS = {
 }
 
 
-def arrears_aging(portfolio: Portfolio, as_of: date) -> DataFrame:
+def arrears_aging(portfolio: Portfolio, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Per lease, the open rent on `as_of` by days past due, the `unapplied` credit, and the `balance` of the two.
 
     A payment goes to the invoice of its own lease that it names. All others, overpayments and credit notes settle the
     oldest invoices first. Only sums per due date are brought together, so the calendar bounds a lease's window.
     """
+    portfolio = accounts_in(portfolio, scope)
     issued = debits(portfolio).where(F.col("invoice_date") <= as_of)
     paid = receipts(portfolio).where(F.col("paid_date") <= as_of)
     invoices = issued.select("lease_id", "invoice_id", "due_date", "amount")

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.billing.books import invoice_lines
+from leaseframe.billing.books import accounts_in, invoice_lines
 from leaseframe.functions.columns import is_true, named
 from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.recurrence import with_occurrences
 from leaseframe.functions.tenure import is_binding
 from leaseframe.operators.bills import billing_runs
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 _FINDING = """CASE
@@ -20,11 +21,12 @@ _FINDING = """CASE
 END"""
 
 
-def billing_differences(portfolio: Portfolio, first: date, last: date) -> DataFrame:
+def billing_differences(portfolio: Portfolio, first: date, last: date, scope: Scope = EVERYTHING) -> DataFrame:
     """Each lease, item and month from `first` through `last` in which the `invoiced` sum is not the `expected` one.
 
     A binding lease is billed from its start through its termination and, unless it is month-to-month, its end.
     """
+    portfolio = accounts_in(portfolio, scope)
     leases = portfolio.leases.where(is_binding() & F.col("lease_start").isNotNull())
     amounts = portfolio.amounts.where(F.col("effective_date") <= last)
     runs = billing_runs(amounts, portfolio.charges.join(leases, "lease_id"))

@@ -6,8 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.functions.numbers import money
+from leaseframe.operators.estate import leases_in
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
+_OF_LEASES = (
+    "lease_units", "lease_recurring_charges", "sales_entry", "percentage_rent_tiers", "rent_invoices", "rent_payments",
+)
+
+
+def accounts_in(portfolio: Portfolio, scope: Scope) -> Portfolio:
+    """The portfolio with only the leases whose own property is in scope, and with its large tables cut down to those.
+
+    Without any selection every lease stays, also one without a property.
+    """
+    if scope == EVERYTHING:
+        return portfolio
+    leases = leases_in(portfolio, scope).select("lease_id")
+    charges = portfolio.charges.join(leases, "lease_id", "semi")
+    # A lease shares the expenses of its units' properties, whoever owns them.
+    charged_properties = portfolio.units.join(charges, "unit_id", "semi").select("property_id")
+    wanted = dict.fromkeys(_OF_LEASES, leases) | {
+        "leases": leases.toDF("id"),
+        "lease_recurring_charge_amounts": charges.selectExpr("charge_id AS recurring_charge_id"),
+        "operating_expenses": charged_properties.union(scope.select(portfolio.properties).select("property_id")),
+    }
+
+    def read(table: str) -> DataFrame:
+        rows, keys = portfolio.raw(table), wanted.get(table)
+        return rows if keys is None else scope.narrow(rows, keys.columns[0], keys).select(*rows.columns)
+
+    return portfolio.replace(read=read)
+
 
 def debits(portfolio: Portfolio) -> DataFrame:
     """The rent invoices that have a due date and an `amount`, in exact cents."""

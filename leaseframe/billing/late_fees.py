@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaseframe.billing.books import debits, receipts
+from leaseframe.billing.books import accounts_in, debits, receipts
 from leaseframe.functions.columns import named
 from leaseframe.functions.dates import ONE_DAY
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.recurrence import with_occurrences
 from leaseframe.operators.joins import splittable_join
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 _POLICY_FIELDS = ("id", "process_by", "minimum_lease_balance", "suppress_charge_under", "steps")
@@ -24,13 +25,15 @@ _DEBT = ["lease_id", "due_date", "own_invoice"]
 _DAYS_PER_BLOCK = 32
 
 
-def late_fees(portfolio: Portfolio, as_of: date) -> DataFrame:
+def late_fees(portfolio: Portfolio, as_of: date, first: date | None = None, scope: Scope = EVERYTHING) -> DataFrame:
     """One row per debt, step and `fee_date` through `as_of`, with what was `overdue` that morning and the `fee`.
 
     A debt is an invoice, or under a policy that goes by lease, all invoices of one due date under the smallest id. A
     step falls on the day after its grace days, and a recurring one again after every period. A fee is dropped if it is
     under the policy's limit, or if the lease as a whole owes no more than its minimum balance. Fees never compound.
+    With `first`, the fees before that day are not worked out.
     """
+    portfolio = accounts_in(portfolio, scope)
     invoices = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
     payments = (
         receipts(portfolio)
@@ -45,7 +48,7 @@ def late_fees(portfolio: Portfolio, as_of: date) -> DataFrame:
         .withColumns({"fee": fee, "first_day": F.expr("date_add(due_date, int(grace_days) + 1)")})
         .where("fee > 0 AND fee >= smallest_fee")
     )
-    fees = with_occurrences(due, "fee_date", F.col("start"), F.col("stop")).drop("start", "stop")
+    fees = with_occurrences(due, "fee_date", F.greatest("start", F.lit(first)), F.col("stop")).drop("start", "stop")
     return (
         fees.withColumn("block", F.expr(f"unix_date(fee_date) div {_DAYS_PER_BLOCK}"))
         .join(_balance_spans(invoices, payments, as_of), ["lease_id", "block"])

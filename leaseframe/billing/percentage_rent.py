@@ -1,28 +1,38 @@
 """The rent that tenants owe on their sales above each term's breakpoints."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaseframe.billing.books import accounts_in
 from leaseframe.functions.columns import named
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.tenure import is_binding
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.operators.sales import reported_sales
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 _TERM = ["lease_id", "item_id"]
 
 
-def percentage_rent_due(portfolio: Portfolio) -> DataFrame:
+def percentage_rent_due(
+    portfolio: Portfolio, first_year: int | None = None, last: date | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Per term and billing period with sales: those `sales`, the `year_sales` so far, and the rent they have `earned`.
 
     Each tier takes its percentage of the year's sales between its breakpoint and the next. `rent_due` is what the
     period adds to the rent earned that year, so returns can make it negative. Sales are summed by day before any join,
-    so a tenant that reports every receipt costs only the scan.
+    so a tenant that reports every receipt costs only the scan. Those before `first_year` or after `last` are not read.
     """
+    portfolio = accounts_in(portfolio, scope)
+    sales, day = reported_sales(portfolio), F.col("transaction_date")
+    sales = sales.where(day >= date(first_year, 1, 1)) if first_year else sales
+    sales = sales.where(day <= last) if last else sales
     volume = F.sum(money("sales_volume")).alias("sales")
-    daily = reported_sales(portfolio).groupBy("lease_id", "transaction_date").agg(volume)
+    daily = sales.groupBy("lease_id", "transaction_date").agg(volume)
     first_month = F.expr("month(transaction_date) - (month(transaction_date) - 1) % period_months")
     year_so_far = Window.partitionBy(*_TERM, F.year("period_start")).orderBy("period_start")
     periods = (

@@ -5,24 +5,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.billing.books import invoice_lines
+from leaseframe.billing.books import accounts_in, invoice_lines
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import cents, or_zero, stable_sum
 from leaseframe.functions.tenure import is_binding, over_on
 from leaseframe.operators.estate import HOLDING, holdings, units_in
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.ranking import first_per_group
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 _POOL = ["property_id", "item_id"]
 
 
-def recovery_reconciliation(portfolio: Portfolio, year: int) -> DataFrame:
+def recovery_reconciliation(portfolio: Portfolio, year: int, scope: Scope = EVERYTHING) -> DataFrame:
     """Per lease and item that names an expense category: what it `owed` for the year, was `billed`, and the `balance`.
 
     Each unit owes its share of the property's expenses above the base of its recovery control, for the days on which
     the lease covered it. The share is the control's largest manual percentage, or else the unit's part of the area.
     """
+    portfolio = accounts_in(portfolio, scope)
     first, last = date(year, 1, 1), date(year, 12, 31)
     expenses = portfolio.expenses.groupBy("property_id", F.col("category").alias("item_id"), "expense_year").agg(
         _total("expenses")

@@ -6,40 +6,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.billing.books import invoice_lines
+from leaseframe.billing.books import accounts_in, invoice_lines
 from leaseframe.billing.late_fees import late_fees
 from leaseframe.billing.percentage_rent import percentage_rent_due
 from leaseframe.billing.recoveries import recovery_reconciliation
-from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import cents, or_zero, ratio_if_positive, stable_sum, sum_or_zero
 from leaseframe.operators.joins import splittable_join
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 INCOME = ("base_rent", "other_charges", "percentage_rent", "late_fees", "recovery_balance")
 
 
-def operating_statement(portfolio: Portfolio, year: int) -> DataFrame:
+def operating_statement(portfolio: Portfolio, year: int, scope: Scope = EVERYTHING) -> DataFrame:
     """Per property: the year's `INCOME`, its `expenses`, the cash `collected`, and the net operating income.
 
     A lease's money belongs to its own property. All sources are stacked as postings, so leases are joined once.
     """
+    portfolio = accounts_in(portfolio, scope)
     first, last = date(year, 1, 1), date(year, 12, 31)
 
-    def postings(rows: DataFrame, account: str, amount: str, day: str | None = None) -> DataFrame:
-        dated = rows if day is None else rows.where(F.col(day).between(first, last))
-        return dated.selectExpr("lease_id", f"'{account}' AS account", "NULL AS item_id", f"double({amount}) AS amount")
+    def postings(rows: DataFrame, account: str, amount: str) -> DataFrame:
+        return rows.selectExpr("lease_id", f"'{account}' AS account", "NULL AS item_id", f"double({amount}) AS amount")
 
     of_leases = [
         invoice_lines(portfolio, first, last).selectExpr("lease_id", "'other_charges' AS account", "item_id", "amount"),
-        postings(percentage_rent_due(portfolio), "percentage_rent", "rent_due", "period_start"),
-        postings(late_fees(portfolio, last), "late_fees", "fee", "fee_date"),
+        postings(percentage_rent_due(portfolio, year, last), "percentage_rent", "rent_due"),
+        postings(late_fees(portfolio, last, first), "late_fees", "fee"),
         postings(recovery_reconciliation(portfolio, year), "recovery_balance", "balance"),
-        postings(portfolio.rent_payments, "collected", "amount", "paid_date"),
+        postings(portfolio.rent_payments.where(F.col("paid_date").between(first, last)), "collected", "amount"),
     ]
     owners = portfolio.leases.selectExpr("lease_id", "lease_property_id AS property_id")
     placed = splittable_join(reduce(DataFrame.union, of_leases), owners, ["lease_id"])
-    entries = live_entries("charge_controls", "item_id", "base_rent")
-    controls = portfolio.properties.select("property_id", F.inline(entries))
+    controls = portfolio.staging.view("stg_property_charge_controls")
     rent_items = controls.where("base_rent").select("property_id", "item_id", "base_rent").distinct()
     of_properties = [
         placed.join(rent_items, ["property_id", "item_id"], "left").selectExpr(
@@ -51,7 +50,8 @@ def operating_statement(portfolio: Portfolio, year: int) -> DataFrame:
     accounts = (*INCOME, "expenses", "collected")
     totals = reduce(DataFrame.union, of_properties).groupBy("property_id").agg(*map(_total, (*accounts, "area")))
     return (
-        portfolio.properties.select("property_id", "company_relation_id")
+        scope.select(portfolio.properties)
+        .select("property_id", "company_relation_id")
         .join(totals, "property_id", "left")
         .fillna(0.0, list(accounts))
         .withColumn("net_operating_income", F.expr(f"{' + '.join(INCOME)} - expenses"))

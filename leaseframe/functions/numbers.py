@@ -65,6 +65,15 @@ def exact(amount: ColumnOrName) -> Column:
     return as_column(amount).try_cast("decimal(28,10)")
 
 
+def share_in_cents(amount: str, parts: str, whole: str) -> Column:
+    """`amount` times `parts` over `whole`, two small positive integers, as whole cents rounded half away from zero.
+
+    It is exact without a division of decimals, which is slow.
+    """
+    half_cents = (F.abs(exact(amount)) * (200 * F.col(parts)).cast("short")).try_cast("long")
+    return F.sign(amount).try_cast("long") * F.call_function("div", F.try_add(half_cents, whole), 2 * F.col(whole))
+
+
 def currency_text(amount: ColumnOrName) -> Column:
     """Dollars as text, like `$1,234.50` or `$-5.00`, rounded half away from zero."""
     return F.concat(F.lit("$"), F.format_number(as_column(amount).try_cast("decimal(38,2)"), 2))

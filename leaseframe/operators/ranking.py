@@ -1,6 +1,6 @@
 """Sorting and ranking without sending a large group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,3 +45,25 @@ def numbered_within(rows: DataFrame, group: str, order: Sequence[Column], name:
         .select("_range", (through_this_range - F.col("_last_place")).alias("_offset"))
     )
     return ranged.join(offsets, "_range").select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
+
+
+def with_running_totals(
+    rows: DataFrame, group: str, order: Sequence[ColumnOrName], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add the named sums over each group's rows up to and including this one. Neither group nor value may be null.
+
+    As in `numbered_within`, the rows are sorted into stored ranges. A total is the sum within the row's range plus the
+    group's sum in earlier ranges, which only the few groups that cross a border have.
+    """
+    ranged = materialize(rows.orderBy(group, *order).withColumn("_range", F.spark_partition_id()), "sorted-ranges")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    brought_forward = (
+        ranged.groupBy(group, "_range")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .select(group, "_range", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
+        .dropna()
+    )
+    so_far = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = (F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name, value in totals.items())
+    continued = ranged.join(brought_forward, [group, "_range"], "left")
+    return continued.select(*rows.columns, *sums).toDF(*rows.columns, *totals)

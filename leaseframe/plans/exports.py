@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame
 
 from leaseframe.analytics.audits import integrity_findings
 from leaseframe.folders import Folder
-from leaseframe.reports import AnnualBudget, LeaseAbstract
-from leaseframe.sinks.files import stored, write_missing
+from leaseframe.reports import AccountStatements, AnnualBudget, LeaseAbstract
+from leaseframe.sinks.files import stored
+from leaseframe.sinks.publication import Publication
 from leaseframe.sources.portfolio import Portfolio
 
 
 def export_budget(budget: AnnualBudget, output: Folder) -> DataFrame:
-    """Store the lines in `<output>/lines`, write each company's CSV under `<output>/import`, and return the lines.
+    """Publish the `lines` together with each company's CSV files as `import`, and return the lines.
 
-    Running the same budget into the same folder again finishes an export that was stopped.
+    The accounting system takes the files that the edition lists, and so never a part of an export. Running the same
+    budget into the same folder again finishes an export that was stopped, and leaves a finished one as it is.
     """
     output.reserve_for_choices(budget.choices())
-    lines = write_missing(budget.lines(), output / "lines")
-    write_missing(budget.import_rows(lines), output / "import", "csv", split_by=["company_relation_id"])
-    return lines
+    publication = Publication(output)
+    if not publication.latest():
+        with publication.drafting() as draft:
+            draft.write("lines", budget.lines())
+            draft.write("import", budget.import_rows(draft.read("lines")), "csv", split_by="company_relation_id")
+    return publication.current().read("lines")
+
+
+def export_statements(statements: AccountStatements, output: Folder) -> DataFrame:
+    """Publish the `statements`, whose files hold them by lease and in line order, and return them."""
+    with Publication(output).drafting() as draft:
+        draft.write("statements", statements.lines(), order=statements.order())
+    return draft.read("statements")
 
 
 def export_abstracts(abstract: LeaseAbstract, output: Folder, file_format: str = "parquet") -> DataFrame:

@@ -1,23 +1,21 @@
 """The month-end pack: six reports for all companies in one run that can be restarted."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leaseframe import reports
 from leaseframe.folders import Folder
 from leaseframe.plans.calendar import ReportingCalendar
-from leaseframe.sinks.files import read_rows, write_rows
+from leaseframe.session import side_by_side
+from leaseframe.sinks.publication import Edition, Publication
 from leaseframe.sources.portfolio import Portfolio
 
+ROW_COUNTS = "row_counts"
 _COMPANY = "company_relation_id"
-_MANIFEST = f"report string, {_COMPANY} bigint, row_count bigint"
 
 log = logging.getLogger(__name__)
 
@@ -36,39 +34,33 @@ def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, reports.LineRe
 
 
 def run_month_end(spark: SparkSession, export: str | Portfolio, output: str, as_of: date) -> DataFrame:
-    """Write each report to `<output>/<report>` with a subfolder per company, then the manifest, and return that.
+    """Publish each report in `<output>/<report>`, split by company, then the pack, and return its `row_counts`.
 
     `export` is the folder of an export, or a portfolio from any source.
 
-    A report's folder appears only when the report is complete. So a restart skips the folders that exist and writes
-    the others, and a manifest means that the pack is whole. It counts the rows that are found in the written files.
+    A restart skips the reports that are published and writes the others anew. The pack's own edition is its manifest:
+    it comes last, names every file of every report, and adds a table of the rows that are found in those files.
     """
-    pack = Folder(spark, output)
-    pack.reserve_for(as_of)
-    manifest = pack / "manifest"
-    if not manifest.exists():
-        portfolio = export if isinstance(export, Portfolio) else Portfolio.from_export(spark, export)
-        contents = pack_contents(portfolio, as_of)
-        # The reports do not depend on each other, so one's narrow stages leave room for the others.
-        with ThreadPoolExecutor(len(contents)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(_write_if_missing), report, pack / name)
-                for name, report in contents.items()
-            ]
-        for write in writes:
-            write.result()
-        write_rows(_row_counts(pack, list(contents)), manifest)
-    return read_rows(manifest, StructType.fromDDL(_MANIFEST))
+    folder = Folder(spark, output)
+    folder.reserve_for(as_of)
+    pack = Publication(folder)
+    if not pack.latest():
+        contents = pack_contents(Portfolio.of(spark, export), as_of)
+        editions = side_by_side(spark, lambda name: _published(contents[name], name, folder), contents)
+        with pack.drafting() as draft:
+            for edition in editions:
+                draft.include(edition)
+            written = side_by_side(spark, lambda name: draft.read(name).select(F.lit(name), _COMPANY), contents)
+            counts = reduce(DataFrame.union, written).toDF("report", _COMPANY).groupBy("report", _COMPANY)
+            draft.write(ROW_COUNTS, counts.agg(F.count("*").alias("row_count")))
+    return pack.current().read(ROW_COUNTS)
 
 
-def _write_if_missing(report: reports.LineReport, folder: Folder) -> None:
-    if folder.exists():
-        log.info("kept %s from an earlier run", folder.path)
+def _published(report: reports.LineReport, name: str, pack: Folder) -> Edition:
+    publication = Publication(pack / name)
+    if publication.latest():
+        log.info("kept %s from an earlier run", publication.folder.path)
     else:
-        write_rows(report.lines(), folder, split_by=[_COMPANY], order=report.order())
-
-
-def _row_counts(pack: Folder, names: list[str]) -> DataFrame:
-    company_only = StructType.fromDDL(f"{_COMPANY} bigint")
-    written = (read_rows(pack / name, company_only).withColumn("report", F.lit(name)) for name in names)
-    return reduce(DataFrame.union, written).groupBy("report", _COMPANY).agg(F.count("*").alias("row_count"))
+        with publication.drafting() as draft:
+            draft.write(name, report.lines(), split_by=_COMPANY, order=report.order())
+    return publication.current()

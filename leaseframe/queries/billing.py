@@ -3,36 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.billing import arrears, audit, late_fees, percentage_rent, recoveries, statement
+from leaseframe.folders import output_folder
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
+from leaseframe.plans.exports import export_statements
+from leaseframe.reports import AccountStatements
+from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
 
-def percentage_rent_due(spark: SparkSession, export: str) -> DataFrame:
+def percentage_rent_due(spark: SparkSession, export: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The rent owed on sales above each term's breakpoints, period by period."""
-    return percentage_rent.percentage_rent_due(Portfolio.from_export(spark, export))
+    return percentage_rent.percentage_rent_due(Portfolio.from_export(spark, export), scope=scope)
 
 
-def late_fee_assessment(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+def late_fee_assessment(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Every late fee that has fallen due on overdue rent."""
-    return late_fees.late_fees(Portfolio.from_export(spark, export), calendar.as_of)
+    return late_fees.late_fees(Portfolio.from_export(spark, export), calendar.as_of, scope=scope)
 
 
-def rent_arrears_aging(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+def rent_arrears_aging(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The rent that each lease still owes after its payments and credits, by age."""
-    return arrears.arrears_aging(Portfolio.from_export(spark, export), calendar.as_of)
+    return arrears.arrears_aging(Portfolio.from_export(spark, export), calendar.as_of, scope)
 
 
-def rent_billing_audit(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+def lease_account_statements(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, output: str | None = None, **choices
+) -> DataFrame:
+    """Write each lease's statement of the year so far: opening balance, invoices, payments and running balance."""
+    period = {"start": calendar.this_year.first, "end": calendar.as_of}
+    statements = AccountStatements(Portfolio.from_export(spark, export), **period | choices)
+    return export_statements(statements, output_folder(spark, output, "statements"))
+
+
+def rent_billing_audit(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The months since the start of last year in which a lease was invoiced more or less than its charges say."""
     portfolio = Portfolio.from_export(spark, export)
-    return audit.billing_differences(portfolio, calendar.latest_years(2).first, calendar.this_month.last)
+    return audit.billing_differences(portfolio, calendar.latest_years(2).first, calendar.this_month.last, scope)
 
 
-def recovery_reconciliation(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+def recovery_reconciliation(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Each tenant's share of last year's operating expenses against what it was billed."""
-    return recoveries.recovery_reconciliation(Portfolio.from_export(spark, export), calendar.as_of.year - 1)
+    return recoveries.recovery_reconciliation(Portfolio.from_export(spark, export), calendar.as_of.year - 1, scope)
 
 
-def property_operating_statement(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+def property_operating_statement(
+    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Each property's income, expenses, net operating income and cash collected in the last year."""
-    return statement.operating_statement(Portfolio.from_export(spark, export), calendar.as_of.year - 1)
+    return statement.operating_statement(Portfolio.from_export(spark, export), calendar.as_of.year - 1, scope)

@@ -2,6 +2,7 @@
 
 from leaseframe.reports.abstract import ExtendedLeaseAbstract, HistoricalLeaseAbstract, LeaseAbstract
 from leaseframe.reports.base import LineReport, Report
+from leaseframe.reports.billing import AccountStatements, BillingRun
 from leaseframe.reports.budget import AnnualBudget
 from leaseframe.reports.compliance import ExpiringClauses, ExpiringInsurance
 from leaseframe.reports.cpi import CpiAdjustments
@@ -16,10 +17,10 @@ from leaseframe.reports.rent_roll import RentRoll
 from leaseframe.reports.revenue import FiveYearRevenue, ProjectedRevenue
 
 __all__ = [
-    "REPORTS", "AnnualBudget", "CpiAdjustments", "DepositRegister", "DetailedRentRoll", "ExpiringClauses",
-    "ExpiringInsurance", "ExtendedLeaseAbstract", "FiveYearRevenue", "HistoricalLeaseAbstract", "LeaseAbstract",
-    "LeaseExpirations", "LeaseList", "LineReport", "MissingSales", "MoveIns", "MoveOuts", "OccupiedArea",
-    "ProjectedRevenue", "RentIncreases", "RentRoll", "Report",
+    "REPORTS", "AccountStatements", "AnnualBudget", "BillingRun", "CpiAdjustments", "DepositRegister",
+    "DetailedRentRoll", "ExpiringClauses", "ExpiringInsurance", "ExtendedLeaseAbstract", "FiveYearRevenue",
+    "HistoricalLeaseAbstract", "LeaseAbstract", "LeaseExpirations", "LeaseList", "LineReport", "MissingSales",
+    "MoveIns", "MoveOuts", "OccupiedArea", "ProjectedRevenue", "RentIncreases", "RentRoll", "Report",
 ]
 
 # The reports under the names that the command line knows them by.
@@ -43,4 +44,6 @@ REPORTS: dict[str, type[Report]] = {
     "lease-abstract": LeaseAbstract,
     "extended-lease-abstract": ExtendedLeaseAbstract,
     "historical-lease-abstract": HistoricalLeaseAbstract,
+    "billing": BillingRun,
+    "account-statements": AccountStatements,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leaseframe.functions.columns import named, numbered
 from leaseframe.functions.dates import ONE_DAY, add_months
 from leaseframe.functions.frequency import billed_annually
-from leaseframe.functions.numbers import MONEY, cents, exact
+from leaseframe.functions.numbers import MONEY, cents, share_in_cents
 from leaseframe.functions.tenure import agreed_within_term, charge_runs_on
 from leaseframe.operators.charges import amounts_in, largest_amounts
 from leaseframe.operators.estate import units_in, with_tenant
@@ -66,7 +66,7 @@ class AnnualBudget(LineReport):
         return (
             runs.groupBy("property_id", "lease_id", "item_id")
             .agg(F.min("start").alias("first_month"), *period_totals("cents", self._months))
-            .join(self._leases, "lease_id")
+            .join(with_tenant(self._leases, self.portfolio), "lease_id")
             .join(self.portfolio.properties, "property_id")
             .withColumn("first_billed", self._spine.date_at("first_month"))
             .select(
@@ -84,13 +84,14 @@ class AnnualBudget(LineReport):
 
     def variance(self) -> DataFrame:
         """Per property and month, the result of the budget's own rules beside that of the projection's."""
+        with_a_tenant = with_tenant(self.portfolio.leases, self.portfolio).select("lease_id")
 
         def monthly_totals(runs: DataFrame, name: str) -> DataFrame:
-            totals = runs.groupBy("property_id").agg(*period_totals("cents", self._months))
+            by_property = runs.join(with_a_tenant, "lease_id").groupBy("property_id")
+            totals = by_property.agg(*period_totals("cents", self._months))
             return totals.select("property_id", F.array(*MONTHS).alias(name))
 
-        with_a_tenant = with_tenant(self.portfolio.leases, self.portfolio).select("lease_id")
-        projected = monthly_totals(self._projected_runs().join(with_a_tenant, "lease_id"), "projected")
+        projected = monthly_totals(self._projected_runs(), "projected")
         amounts = named(
             month=self._spine.date_at("position"),
             budget=_dollars("coalesce(budget[position], 0)"),
@@ -115,11 +116,10 @@ class AnnualBudget(LineReport):
     @cached_property
     def _leases(self) -> DataFrame:
         selected = chosen("status", self.statuses) & chosen("month_to_month", self.month_to_month)
-        complete = self.portfolio.leases.where("status IS NOT NULL AND month_to_month IS NOT NULL")
-        return with_tenant(complete.where(selected), self.portfolio)
+        return self.portfolio.leases.where("status IS NOT NULL AND month_to_month IS NOT NULL").where(selected)
 
     def _budget_runs(self) -> DataFrame:
-        """Spans of months with the whole `cents` billed in each, worked out in exact decimals."""
+        """Spans of months with the whole `cents` billed in each, also of leases without a tenant."""
         spine = self._spine
         charges = (
             self.portfolio.charges.where(F.col("item_id").isNotNull() & chosen("item_id", self.items))
@@ -136,15 +136,12 @@ class AnnualBudget(LineReport):
             .withColumn("stop", F.least(spine.month_of("terminate_date") + 1, F.lit(len(spine))))
         )
         pieces = with_billed_days(resolve_overlaps(candidates, ["lease_id", "item_id"], amount_priority()), spine)
-        amount = exact("amount")
         is_prorated = F.col("billed_days").isNotNull() & (F.month(spine.date_at("start")) != _FEBRUARY)
-        prorated = amount * F.expr("tinyint(billed_days)") / F.expr("tinyint(month_days)")
-        billed = (
-            F.when(billed_annually(), (amount / 12).try_cast(MONEY))
-            .when(is_prorated, prorated.try_cast(MONEY))
-            .otherwise(amount.try_cast(MONEY))
-        )
-        return pieces.withColumn("cents", (billed * 100).cast("long"))
+        fraction = {
+            "parts": F.when(billed_annually(), 1).when(is_prorated, F.col("billed_days")).otherwise(1),
+            "whole": F.when(billed_annually(), 12).when(is_prorated, F.col("month_days")).otherwise(1),
+        }
+        return pieces.withColumns(fraction).withColumn("cents", share_in_cents("amount", "parts", "whole"))
 
     def _projected_runs(self) -> DataFrame:
         """Projected revenue as unrounded `cents`, moved back by the lead-in month onto the budget's positions."""

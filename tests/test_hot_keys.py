@@ -1,12 +1,15 @@
 """A key that holds a third of the rows is spread over many tasks, and no row is lost on the way."""
 
+from collections import Counter
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseframe import Portfolio, reports
 from leaseframe.operators.joins import join_children, padded, splittable_join
-from leaseframe.operators.ranking import numbered_within
+from leaseframe.operators.ranking import numbered_within, with_running_totals
 from leaseframe.operators.schedule import Projection
 from tests.building import amount, day
 from tests.comparing import largest_shuffle, values
@@ -98,3 +101,21 @@ def test_joins_that_multiply_rows_are_spread_over_tasks(cluster, export):
     portfolio = Portfolio.from_export(session, export.write())
     assert_spread(reports.DetailedRentRoll(portfolio, as_of).lines().select("amount"), many * few)
     assert_spread(reports.ExpiringInsurance(portfolio, as_of, as_of, ignore_end_date=True).lines(), many * few)
+
+
+def test_copies_of_one_amount_are_written_out_by_many_tasks(cluster, export):
+    export.letting(0, *[amount(100.0)] * HOT_ROWS)
+    for number in range(1, 101):
+        export.letting(number, *[amount(50.0)] * ((ROWS - HOT_ROWS) // 100))
+    abstract = reports.LeaseAbstract(Portfolio.from_export(cluster, export.write()), day("2025-01-01"))
+    rows = abstract.charges().select("lease_id", F.spark_partition_id().alias("task")).toArrow()
+    per_task = Counter(row["task"] for row in rows.to_pylist() if row["lease_id"] == 0)
+    assert len(rows) == ROWS and per_task.total() == HOT_ROWS and max(per_task.values()) < HOT_ROWS / 10
+
+
+def test_running_totals_of_a_large_group_go_on_across_ranges(children):
+    totals = with_running_totals(children, "key", ["id"], {"line": F.lit(1), "total": F.col("id")})
+    assert_spread(totals, ROWS)
+    hot = values(totals.where("key = 0").orderBy("id"), "id", "line", "total")
+    ids = [number for number, _, _ in hot]
+    assert hot == list(zip(ids, range(1, len(ids) + 1), accumulate(ids)))

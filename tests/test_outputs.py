@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leaseframe.folders import SHARED_FOLDER_SETTING, Folder, materialize, shared_folder
+from leaseframe.folders import SHARED_FOLDER_SETTING, Folder, materialize, releasing_intermediates, shared_folder
 from leaseframe.plans.month_end import run_month_end
 from leaseframe.plans.snapshots import StoredRentRoll
 from leaseframe.queries.rent_rolls import rent_roll_snapshot_merge
 from leaseframe.reports import DepositRegister, RentRoll
 from leaseframe.sinks.files import write_rows
 from leaseframe.sinks.keyed_table import KeyedTable
+from leaseframe.sinks.publication import Publication
 from tests.building import amount, day, frame
 from tests.comparing import by_key
 
@@ -27,6 +28,14 @@ def test_intermediate_rows_go_to_the_clusters_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri())
 
 
+def test_a_run_releases_its_own_intermediate_rows_and_no_others(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with pytest.raises(KeyError), releasing_intermediates(spark):
+        [file] = materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
+        raise KeyError
+    assert not Path(file.removeprefix("file://")).exists() and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -89,8 +98,9 @@ def test_a_stopped_month_end_is_finished_without_redoing_reports(spark, export,
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(DepositRegister, "lines", lambda report: unwritable)
         run_month_end(spark, folder, str(pack), AS_OF)
-    finished = set(pack.glob("*_report/*/*.parquet"))
-    assert not (pack / "manifest").exists() and not (pack / "deposit_report").exists()
+    finished = set(pack.glob("*_report/**/*.parquet"))
+    manifest, deposits = (Publication(Folder(spark, folder)) for folder in (pack, pack / "deposit_report"))
+    assert finished and manifest.latest() is None and deposits.latest() is None
 
     expected = {
         "summarized_rent_roll_report": (1, 3),
@@ -100,11 +110,11 @@ def test_a_stopped_month_end_is_finished_without_redoing_reports(spark, export,
         "deposit_report": (1, 1),
     }
     for _ in range(2):
-        manifest = run_month_end(spark, folder, str(pack), AS_OF)
-        assert by_key(manifest, "report", "company_relation_id", "row_count") == expected
-    assert set(pack.glob("*_report/*/*.parquet")) - set(pack.glob("deposit_report/*/*.parquet")) == finished
+        counts = run_month_end(spark, folder, str(pack), AS_OF)
+        assert by_key(counts, "report", "company_relation_id", "row_count") == expected
+    assert set(pack.glob("*_report/**/*.parquet")) - set(pack.glob("deposit_report/**/*.parquet")) == finished
 
-    files = sorted((pack / "occupied_area_report" / "company_relation_id=1").glob("*.parquet"))
+    files = manifest.current().files("occupied_area_report", parts=[1])
     assert [name for file in files for name in pq.read_table(file)["unit_name"].to_pylist()] == ["U1", "U9", "U10"]
     with pytest.raises(ValueError, match="as of 2025-07-01"):
         run_month_end(spark, folder, str(pack), day("2025-08-01"))

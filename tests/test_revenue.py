@@ -10,6 +10,7 @@ from leaseframe.folders import Folder
 from leaseframe.functions.columns import numbered
 from leaseframe.plans.exports import export_budget
 from leaseframe.reports import AnnualBudget, CpiAdjustments, FiveYearRevenue, ProjectedRevenue
+from leaseframe.sinks.publication import Publication
 from tests.building import amount, day
 from tests.comparing import by_key, values
 
@@ -75,8 +76,8 @@ def test_each_company_gets_an_import_file_with_names_intact(spark, export, tmp_p
     export_budget(AnnualBudget(export.portfolio(), START), Folder(spark, tmp_path / "budget"))
 
     def import_file(company: int) -> list[list[str]]:
-        [path] = (tmp_path / "budget" / "import" / f"company_relation_id={company}").glob("*.csv")
-        with path.open(newline="", encoding="utf-8") as lines:
+        [path] = Publication(Folder(spark, tmp_path / "budget")).current().files("import", parts=[company])
+        with open(path, newline="", encoding="utf-8") as lines:
             return list(csv.reader(lines))
 
     header, line = import_file(2)
