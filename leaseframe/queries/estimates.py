@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.folders import output_folder
-from leaseframe.models import market_rent, renewal, sales_forecast, underreporting
+from leaseframe.models import market_rent, renewal, rollover, sales_forecast, underreporting
 from leaseframe.plans.calendar import STANDARD, ReportingCalendar
 from leaseframe.sources.portfolio import Portfolio
 
@@ -32,6 +32,11 @@ def market_rent_estimate(
     )
 
 
+def rollover_rent_forecast(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
+    """Each property's annual rent for six quarters, with renewals and re-lettings, as seen when last year began."""
+    return rollover.rollover_forecast(Portfolio.from_export(spark, export), origin=calendar.latest_years(2).first)
+
+
 def tenant_sales_forecast(spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD) -> DataFrame:
     """Each reporting tenant's monthly sales for the first half of this year, forecast from earlier years."""
     return sales_forecast.sales_forecast(Portfolio.from_export(spark, export), calendar.this_year.first)
