@@ -11,7 +11,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from leaseframe import queries
-from leaseframe.folders import Folder
+from leaseframe.folders import Folder, releasing_intermediates
 from leaseframe.plans.calendar import ReportingCalendar
 from leaseframe.plans.exports import export_budget
 from leaseframe.plans.intake import stage_and_report
@@ -23,7 +23,10 @@ from leaseframe.reports.pick_lists import PickLists
 from leaseframe.selection import FlagChoice, Scope, TextChoice
 from leaseframe.session import build_session
 from leaseframe.sinks.files import write_missing, write_rows
+from leaseframe.sources.catalog import ReportingSchema, SourceSchema
+from leaseframe.sources.company_store import CompanyStore
 from leaseframe.sources.portfolio import Portfolio
+from leaseframe.sources.text_feeds import FeedStore
 from leaseframe.streaming.charges import LatestAmountStream
 from leaseframe.streaming.deposits import DepositCollectionsStream
 from leaseframe.streaming.sales import MonthlySalesStream
@@ -41,13 +44,19 @@ _STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if "views" in options and bool(options.export or options.store) == bool(options.schema or options.views):
+        parser.error("name one source: a folder with --export or --store, or the catalog with --schema or --views")
+    if getattr(options, "store", None) and getattr(options, "company_id", None) is None:
+        parser.error("--store holds one share per company, so it needs --company")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if "as_of" in options and options.as_of is None:
         options.as_of = Folder(spark, options.output).reserved_date() or date.today()
-    options.job(spark, options)
+    with releasing_intermediates(spark):
+        options.job(spark, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,19 +75,33 @@ def build_parser() -> argparse.ArgumentParser:
     _add_as_of(_add_command(commands, "month-end", _month_end))
     _add_as_of(_add_command(commands, "roll-forward", _roll_forward))
     _add_as_of(_add_command(commands, "intake", _intake))
+    _add_command(commands, "company-store", _company_store)
+
+    load = _add_command(commands, "load-catalog", _load_catalog)
+    load.add_argument("--into", required=True, metavar="SCHEMA", help="the schema that gets the tables")
+    load.add_argument("--buckets", required=True, type=int, help="about one per 256 MB of the largest table")
+
+    views = _add_bare_command(commands, "publish-views", _publish_views)
+    views.add_argument("--schema", required=True, help="the schema with the source tables")
+    views.add_argument("--flat", action="store_true", help="they are the application's 23 flat tables")
+    views.add_argument("--into", default="reporting", metavar="SCHEMA", help="default: %(default)s")
+
+    feeds = _add_bare_command(commands, "feed-intake", _feed_intake)
+    feeds.add_argument("--delivery", required=True, metavar="FOLDER", help="holds a folder of text files per feed")
+    _add_output(feeds)
 
     pick_lists = _add_command(commands, "pick-lists", _pick_lists)
     _add_report_options(pick_lists, PickLists, needs_company=True)
     _add_as_of(pick_lists)
     _add_format(pick_lists)
 
-    stream = _add_command(commands, "stream", _stream, reads_flat=False)
+    stream = _add_command(commands, "stream", _stream, any_source=False)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
     _add_as_of(stream)
 
-    query = _add_command(commands, "query", _query, reads_flat=False)
+    query = _add_command(commands, "query", _query, any_source=False)
     query.add_argument("name", choices=queries.by_name(), metavar="NAME", help="one of: %(choices)s")
     _add_as_of(query)
     _add_format(query)
@@ -113,6 +136,29 @@ def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     write_missing(stage_and_report(_portfolio(spark, options), options.as_of, output), output / "view_counts")
 
 
+def _company_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the tables split by company, so that a report with --store reads only its own company's files."""
+    CompanyStore(Folder(spark, options.output)).build(_portfolio(spark, options))
+
+
+def _load_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the tables into the output folder as bucketed catalog tables, for reports with --schema."""
+    SourceSchema(spark, options.into).load(_portfolio(spark, options), Folder(spark, options.output), options.buckets)
+
+
+def _publish_views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create or replace the 23 staging views in the catalog, for SQL users and for reports with --views."""
+    ReportingSchema(spark, options.into).publish(SourceSchema(spark, options.schema, options.flat))
+
+
+def _feed_intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the accounting service's text feeds for reports with --feeds, and quarantine their broken lines."""
+    store = FeedStore(Folder(spark, options.output))
+    store.take_in(Folder(spark, options.delivery))
+    for feed, outcome, lines, _ in sorted(store.outcomes().collect()):
+        log.info("%s: %d lines %s", feed, lines, outcome)
+
+
 def _pick_lists(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the values on offer for one company's report filters, given the choices made so far."""
     lists = _chosen_report(spark, options).cascade(options.as_of)
@@ -138,7 +184,14 @@ def _accepted_by(function: Callable, **offered) -> dict:
 
 
 def _portfolio(spark: SparkSession, options: argparse.Namespace) -> Portfolio:
-    return (Portfolio.from_flat_files if options.flat else Portfolio.from_export)(spark, options.export)
+    tables = SourceSchema(spark, options.schema, options.flat) if options.schema else None
+    if options.export:
+        portfolio = (Portfolio.from_flat_files if options.flat else Portfolio.from_export)(spark, options.export)
+    elif options.store:
+        portfolio = CompanyStore(Folder(spark, options.store)).portfolio(options.company_id)
+    else:
+        portfolio = ReportingSchema(spark, options.views).portfolio(tables) if options.views else tables.portfolio()
+    return FeedStore(Folder(spark, options.feeds)).supplied_to(portfolio) if options.feeds else portfolio
 
 
 def _chosen_report(spark: SparkSession, options: argparse.Namespace) -> Report | PickLists:
@@ -156,18 +209,32 @@ def _parameters(report_class: type) -> list[dataclasses.Field]:
 
 
 def _add_command(
-    commands, name: str, job: Job, described_by: type | None = None, reads_flat: bool = True
+    commands, name: str, job: Job, described_by: type | None = None, any_source: bool = True
 ) -> argparse.ArgumentParser:
+    command = _add_bare_command(commands, name, job, described_by)
+    source = command.add_mutually_exclusive_group(required=not any_source)
+    source.add_argument("--export", metavar="FOLDER", help="where the tables are")
+    if any_source:
+        source.add_argument("--store", metavar="FOLDER", help="or the output of company-store")
+        source.add_argument("--schema", help="or the catalog schema with the tables")
+        command.add_argument("--views", metavar="SCHEMA", help="or the staging views; --schema adds the other tables")
+        command.add_argument("--flat", action="store_true", help="the source has the application's 23 flat tables")
+        command.add_argument("--feeds", metavar="FOLDER", help="the output of feed-intake, to replace the feeds")
+    _add_output(command)
+    return command
+
+
+def _add_bare_command(commands, name: str, job: Job, described_by: type | None = None) -> argparse.ArgumentParser:
     described = described_by or job
     command = commands.add_parser(name, help=_summary(described), description=inspect.getdoc(described))
-    command.add_argument("--export", required=True, metavar="FOLDER", help="where the tables are")
-    command.add_argument("--output", required=True, metavar="FOLDER", help="where to write; nothing is overwritten")
-    if reads_flat:
-        command.add_argument("--flat", action="store_true", help="the folder holds the application's 23 flat tables")
     command.set_defaults(job=job)
     return command
 
 
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", required=True, metavar="FOLDER", help="where to write; nothing is overwritten")
+
+
 def _add_report_options(command: argparse.ArgumentParser, report_class: type, needs_company: bool) -> None:
     command.set_defaults(report_class=report_class)
     command.epilog = "A list that is left out filters nothing. A list without values matches nothing."

@@ -2,16 +2,18 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from leaseframe import Scope
 from leaseframe.cli import build_parser, main
-from leaseframe.folders import Folder
+from leaseframe.folders import SHARED_FOLDER_SETTING, Folder
 from leaseframe.plans.report_run import run_report
 from leaseframe.plans.snapshots import StoredRentRoll
 from leaseframe.reports import REPORTS, AnnualBudget, LeaseList
+from leaseframe.sinks.publication import Publication
 from tests.building import Export, amount
 from tests.comparing import by_key, values
 
@@ -87,14 +89,31 @@ def test_a_stopped_report_is_finished_on_its_own_date_and_with_no_other_choices(
         main([*command, "summary", "--ignore-end-date"])
 
 
-def test_a_stopped_budget_export_is_finished(folders, tmp_path, monkeypatch):
+def test_a_stopped_budget_export_is_finished(spark, folders, tmp_path, monkeypatch):
     command = ["budget-import", *folders, "--start", "2025-01-01"]
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         failing = ("company_relation_id", "lease_id / 0")
         patch.setattr(AnnualBudget, "import_rows", lambda _, lines: lines.selectExpr(*failing))
         main(command)
+    published = Publication(Folder(spark, tmp_path / "out"))
+    assert published.latest() is None
     main(command)
-    assert len(list((tmp_path / "out").glob("import/company_relation_id=1/*.csv"))) == 1
+    [file] = published.current().files("import", parts=[1])
+    main(command)
+    assert published.current().files("import") == [file] and len(Path(file).read_text().splitlines()) == 3
+
+
+def test_a_command_leaves_no_intermediate_tables_behind(spark, folders):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    main(["report", "detailed-rent-roll", *folders, "--company", "1", "--sections", "charge_totals"])
+    assert set(shared.iterdir()) == before
+
+
+@pytest.mark.parametrize("source", [[], ["--export", "a", "--views", "b"], ["--store", "a"]])
+def test_a_command_needs_one_source_and_a_store_needs_a_company(source):
+    with pytest.raises(SystemExit):
+        main(["month-end", "--output", "unused", *source])
 
 
 @pytest.mark.parametrize(
