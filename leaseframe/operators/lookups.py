@@ -33,6 +33,15 @@ def with_area(units: DataFrame, portfolio: Portfolio, as_of: date, area_type: st
     return units.join(latest, "unit_id", "left").withColumn("area", F.coalesce("area", "base_area"))
 
 
+def with_area_types(units: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Each unit once per `area_type` that it has been measured in, or once with null."""
+    if portfolio.is_flat:
+        types = portfolio.staging.view("stg_unit_square_footage_items").select("unit_id", "square_footage_type")
+        return units.join(types.toDF("unit_id", "area_type").distinct(), "unit_id", "left")
+    listed = live_entries("measurements", "square_footage_type").square_footage_type
+    return units.withColumn("area_type", F.explode_outer(F.array_distinct(listed)))
+
+
 def classified(charges: DataFrame, portfolio: Portfolio, scope: Scope = EVERYTHING) -> DataFrame:
     """The charges on units in scope, with `is_rent` and `is_other` from the controls of the unit's property.
 

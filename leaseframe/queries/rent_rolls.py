@@ -1,5 +1,7 @@
 """Standard queries around the summarized and the detailed rent roll."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leaseframe.analytics import benchmarks, income, trading
@@ -12,6 +14,7 @@ from leaseframe.plans.report_run import largest_company, run_report
 from leaseframe.plans.snapshots import StoredRentRoll
 from leaseframe.reports import DetailedRentRoll, RentIncreases, RentRoll
 from leaseframe.selection import Scope
+from leaseframe.sources.catalog import SourceSchema
 from leaseframe.sources.portfolio import Portfolio
 from leaseframe.sources.staging import NO_FLOOR_PLAN
 
@@ -112,16 +115,33 @@ def approx_rent_percentiles(spark: SparkSession, export: str, calendar: Reportin
 
 
 def detailed_rent_roll_report(
-    spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
+    spark: SparkSession, export: str | Portfolio, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:
     """Every current charge of every active unit, with its scheduled steps and the unit's deposit invoices."""
-    report = DetailedRentRoll(Portfolio.from_export(spark, export), calendar.as_of, **choices)
+    report = DetailedRentRoll(Portfolio.of(spark, export), calendar.as_of, **choices)
     return report.detail().select(
         "property_id", "unit_id", "lease_id", "tenant_name", "area", "item_id", "amount", "frequency",
         "effective_date", "next_date", "next_amount", "amount_psf", "amount_fix", "annual_amount", "invoice_number",
     )
 
 
+def bucketed_detailed_rent_roll(
+    spark: SparkSession,
+    export: str,
+    calendar: ReportingCalendar = STANDARD,
+    output: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Load the export into bucketed catalog tables, and return the detailed rent roll from those.
+
+    There is a bucket for each core. A `schema` that has the tables already is used as it is; by default it is new.
+    """
+    sources = SourceSchema(spark, schema or f"leasing_{uuid.uuid4().hex}")
+    buckets = spark.sparkContext.defaultParallelism
+    sources.load(Portfolio.from_export(spark, export), output_folder(spark, output, "bucketed-tables"), buckets)
+    return detailed_rent_roll_report(spark, sources.portfolio(), calendar)
+
+
 def detailed_rent_roll_deposits(
     spark: SparkSession, export: str, calendar: ReportingCalendar = STANDARD, **choices
 ) -> DataFrame:

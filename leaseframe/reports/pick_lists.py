@@ -11,6 +11,7 @@ from leaseframe.functions.columns import ColumnOrName, as_column, named, yes_no
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.tenure import charge_runs_on
 from leaseframe.operators.estate import HOLDING, leased_units, leases_in, units_in, with_own_property, with_tenant
+from leaseframe.operators.lookups import with_area_types
 from leaseframe.operators.ranking import numbered_within
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
@@ -229,8 +230,7 @@ class PickLists:
         return self.portfolio.charges.where(charge_runs_on(as_of)).join(self._units, "unit_id")
 
     def _measured_units(self) -> DataFrame:
-        types = live_entries("measurements", "square_footage_type").square_footage_type
-        return self._units.withColumn("area_type", F.explode_outer(F.array_distinct(types)))
+        return with_area_types(self._units, self.portfolio)
 
     def _own_deposits(self) -> DataFrame:
         deposits = self.portfolio.deposits.withColumn("refundable", yes_no("refundable"))
