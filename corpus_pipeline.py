@@ -2,48 +2,79 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its result is written
 as Parquet and read again, so a lost executor or a restart costs one stage at most. All stages but the last return the
-columns that they were given, whatever their names. Null and empty texts pass through, and no rows give no rows.
+columns that they were given, whatever their names. Null and empty texts pass through, long ones are read whole, and no
+rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED --py-files leaseframe.zip corpus_pipeline.py CORPUS OUTPUT
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseframe.folders import output_folder
+from leaseframe.folders import output_folder, releasing_intermediates
 from leaseframe.llm.decontamination import Decontaminator
 from leaseframe.llm.near_duplicates import NearDuplicates
 from leaseframe.llm.queries import TOXIC_FROM, read_table, toxicity_model, vocabulary_path
 from leaseframe.llm.repeats import RepeatedPassages
 from leaseframe.llm.tokenization import Tokenizer
-from leaseframe.session import build_session
+from leaseframe.session import build_session, return_freed_memory
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(apply: Stage) -> Stage:
+    """Let a stage start without the memory that those before it have left in Spark's driver."""
+
+    @wraps(apply)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return_freed_memory(spark)
+        return apply(spark, docs, sf_dir)
+
+    return stage
+
+
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the corpus's labels does not call toxic. Without toxic labels, all of them."""
+    """The documents that a model of the corpus's labels does not call toxic. Without toxic labels, all of them.
+
+    A long text counts as its worst window, a score that ties with the threshold is toxic, and repeated rows fare alike.
+    """
     scored = toxicity_model(spark, sf_dir).score(docs, keep_rows=True)
     return scored.where(F.col("score") < TOXIC_FROM).select("document.*")
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose five-word shingles are 0.8 similar. A repeated row stays once."""
+    """The first document of each group whose five-word shingles are 0.8 similar. A repeated row stays once.
+
+    Of rows that tie in id and text, that stays whose other columns come first as JSON.
+    """
     return NearDuplicates(shingle_words=5, threshold=0.8).deduplicate(docs)
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages of 50 bytes or more that an earlier one holds. `n_chars` follows the text."""
+    """The documents without passages of 50 bytes or more that an earlier one holds. `n_chars` follows the text.
+
+    A document of which nothing is left is dropped. Rows that tie in their id, like repeated ones, cut nothing from
+    each other.
+    """
     return RepeatedPassages(min_bytes=50).remove(docs, length_column="n_chars")
 
 
+@_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the corpus's benchmark."""
+    """The documents that hold no item of the corpus's benchmark anywhere in their text. Repeated rows fare alike."""
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).remove(docs)
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and `token_ids`."""
+    """Each document's `doc_id`, `n_tokens` and all its `token_ids`, never truncated. A repeated row comes as often."""
     return Tokenizer.for_corpus(docs, vocabulary_path()).encode(docs)
 
 
@@ -67,7 +98,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for number, (name, stage) in enumerate(STAGES, 1):
         result = folder / f"{number}-{name}"
         if not result.exists():
-            with result.publishing() as path:
+            with releasing_intermediates(spark), result.publishing() as path:
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(result.path)
     return docs
