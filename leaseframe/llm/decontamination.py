@@ -2,14 +2,13 @@
 
 Items are indexed in pieces of at most `piece_words` terms. Passages are twice as long and overlap by half, so a copied
 piece always lies within one. Terms are runs of letters and digits in lower case, so case, punctuation and spacing hide
-nothing. The index is split into shards of a bounded size, each broadcast for one pass over the texts, which never
-enter a shuffle for the search. Term statistics are those of the whole benchmark, so shards change no result.
+nothing. The index is built in shards of a bounded size, which executors map from files. One pass over the texts,
+without a shuffle, searches all of them. Term statistics are those of the whole benchmark, so shards change no result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,9 @@ from pyspark.sql import functions as F
 from leaseframe.folders import materialize
 from leaseframe.llm.arrays import offsets_of, owners_of, runs
 from leaseframe.llm.rows import row_key, split_by_keys
-from leaseframe.llm.tasks import Batches, Columns, annotate, list_column, map_batches
-from leaseframe.llm.texts import Texts
+from leaseframe.llm.shared import Shared, packed
+from leaseframe.llm.tasks import MB, Batches, Columns, annotate, chunks, list_column, map_batches, text_column
+from leaseframe.llm.texts import Spans, Texts
 from leaseframe.llm.wand import BlockMaxIndex
 
 # The usual BM25 constants: saturation of term frequency and weight of length.
@@ -38,7 +38,8 @@ class Decontaminator:
     piece for which it has `min_score` of the highest possible BM25 score. A question's or answer's *overlap* is the
     share of its terms that lie in runs of `run_words` also found near that passage. Parts with `min_overlap` count as
     leaked, and the item does once these overlaps hold `min_words` terms and a third of all, or the whole of a shorter
-    item. So a short answer alone never condemns a document.
+    item. So a short answer alone never condemns a document. Nor does a shorter item that is `too_common`: its terms
+    must be so rare in the documents that chance would join them less than once in 2^`min_bits` places.
 
     Items without terms match nothing and repeated items count once; a null `item_id` is reported as such. Without
     items, or with a null or empty text, a document is clean. Repeated rows, no rows and extra columns follow the
@@ -50,6 +51,7 @@ class Decontaminator:
     min_overlap: float = 0.5
     run_words: int = 4
     min_words: int = 10
+    min_bits: float = 36
     piece_words: int = 64
     shard_words: int = 1_000_000
 
@@ -58,7 +60,10 @@ class Decontaminator:
         return self._leaks(docs).select("key.doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 
     def flag(self, docs: DataFrame) -> DataFrame:
-        """Each document's `doc_id`, whether it is `contaminated`, its `n_items`, and the columns of its best leak."""
+        """Each document's `doc_id`, whether it is `contaminated`, its `n_items`, and the columns of its best leak.
+
+        The best leak has the highest score, and among those that tie the smallest `item_id`.
+        """
         best = F.expr("min_by(struct(item_id, score, question_overlap, answer_overlap), struct(-score, item_id))")
         found = self._leaks(docs).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
         flagged = docs.select(row_key()).join(found, "key", "left").fillna({"n_items": 0})
@@ -70,19 +75,32 @@ class Decontaminator:
         doubtful, clean = split_by_keys(docs, leaking)
         return clean.unionByName(doubtful.join(leaking, "key", "anti")).select("document.*")
 
+    def too_common(self, docs: DataFrame) -> DataFrame:
+        """The `item_id` and `bits` of each short item that is not sought, since ordinary text could hold it."""
+        return self._with_given_ids(self._common(self._split_items().distinct(), docs).select("item_id", "bits"))
+
     def _leaks(self, docs: DataFrame) -> DataFrame:
         items = materialize(self._split_items().distinct(), "items")
+        if not items.where(F.col("words") < self.min_words).isEmpty():
+            items = materialize(items.join(self._common(items, docs), "item", "anti"), "items")
         total_words, total_pieces = items.select(F.sum("words"), F.sum("pieces")).first()
         postings = materialize(_postings(items, (total_words or 1) / (total_pieces or 1)), "postings")
-        shards = math.ceil((total_words or 1) / self.shard_words)
+        count = math.ceil((total_words or 1) / self.shard_words)
         rules = _Rules(self.min_score, self.min_overlap, self.run_words, self.min_words, self.piece_words)
-        passes = []
-        for shard in range(shards):
-            in_shard = F.pmod("item", F.lit(shards)) == shard
-            tables = (rows.where(in_shard).toArrow() for rows in (items, postings))
-            passes.append(_search(docs, _Shard(*tables, rules)))
-        leaks = reduce(DataFrame.union, passes).distinct()
-        return leaks.withColumn("item_id", F.col("item_id").cast(self.items.schema["item_id"].dataType))
+        return self._with_given_ids(_search(docs, _index(items, postings, count, rules)).distinct())
+
+    def _with_given_ids(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("item_id", F.col("item_id").cast(self.items.schema["item_id"].dataType))
+
+    def _common(self, items: DataFrame, docs: DataFrame) -> DataFrame:
+        """The short items with too few `bits`: the summed surprise of their terms, by frequency in the documents."""
+        counted = map_batches(docs.select(text_column()), "term long, count long", _term_counts)
+        counts = materialize(counted.groupBy("term").agg(F.sum("count").alias("count")), "term-counts")
+        total = counts.select(F.sum("count")).first()[0] or 1
+        terms = items.where(F.col("words") < self.min_words).select("item", "item_id", F.explode("terms").alias("term"))
+        surprise = F.coalesce(F.log2(total / F.col("count")), F.lit(math.inf))
+        rated = terms.join(counts, "term", "left").groupBy("item", "item_id").agg(F.sum(surprise).alias("bits"))
+        return rated.where(F.col("bits") < self.min_bits)
 
     def _split_items(self) -> DataFrame:
         """Each item's terms as hashes, how many are the question's, and into how many pieces they go."""
@@ -108,6 +126,11 @@ def _item_terms(batches: Batches) -> Iterator[Columns]:
         yield batch["item_id"], *(list_column(terms.hashes().view(np.int64), terms.counts) for terms in parts)
 
 
+def _term_counts(batches: Batches) -> Iterator[Columns]:
+    for _, texts in chunks(batches, 4 * MB):
+        yield np.unique(texts.terms().hashes().view(np.int64), return_counts=True)
+
+
 def _postings(items: DataFrame, mean_length: float) -> DataFrame:
     """The BM25 weight of each term in each piece, scaled so that a piece's weights sum to the full score."""
     placed = items.select("item", "words", "pieces", F.posexplode("terms").alias("position", "term"))
@@ -135,7 +158,7 @@ class _Shard:
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: _Rules):
         items, postings = items.sort_by("item"), postings.sort_by([("item", "ascending"), ("piece", "ascending")])
-        self._rules, self._ids = rules, items["item_id"].to_pylist()
+        self._rules, self._ids = rules, items["item_id"].combine_chunks()
         self._terms = pc.list_flatten(items["terms"]).to_numpy()
         self._offsets, self._question_words = offsets_of(items["words"].to_numpy()), items["question_words"].to_numpy()
         item, piece, term, weight = (postings[name].to_numpy() for name in ("item", "piece", "term", "weight"))
@@ -143,10 +166,9 @@ class _Shard:
         self._piece_items = np.searchsorted(items["item"].to_numpy(), item[firsts])
         self._index = BlockMaxIndex(term, owners_of(lengths), weight)
 
-    def leaks(self, texts: Texts) -> Columns:
-        """For each text, the list of its leaks."""
-        words, stride = texts.terms(), self._rules.piece_words
-        terms = words.hashes().view(np.int64)
+    def leaks(self, words: Spans, terms: np.ndarray) -> list[list[tuple]]:
+        """For each text, given its terms and their hashes, the list of its leaks."""
+        stride = self._rules.piece_words
         owners, numbers = words.owners(), self._index.numbers(terms)
         passages = offsets_of(np.maximum((words.counts - 1) // stride, 1))
         known = np.flatnonzero(numbers >= 0)
@@ -156,7 +178,7 @@ class _Shard:
         queries = np.append(np.minimum(own, passages[1:][owners] - 1), np.maximum(own - 1, passages[owners]))
         hits = self._index.search(queries, np.tile(numbers, 2), max(math.ceil(self._rules.min_score * _FULL_SCORE), 1))
 
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        best: list[dict[int, tuple]] = [{} for _ in words.counts]
         for (passage, piece, score), text in zip(hits.tolist(), np.searchsorted(passages, hits[:, 0], "right") - 1):
             item, start = self._piece_items[piece], (passage - passages[text]) * stride
             wording = self._terms[self._offsets[item] : self._offsets[item + 1]]
@@ -164,7 +186,7 @@ class _Shard:
             nearby = nearby[max(start - len(wording), 0) : start + 2 * stride + len(wording)]
             if overlaps := self._overlaps(wording.tolist(), self._question_words[item], nearby.tolist()):
                 best[text][item] = max(best[text].get(item, ()), (min(score / _FULL_SCORE, 1.0), *overlaps))
-        return [[[(self._ids[item], *figures) for item, figures in found.items()] for found in best]]
+        return [[(self._ids[item].as_py(), *figures) for item, figures in found.items()] for found in best]
 
     def _overlaps(self, item: list[int], question_words: int, nearby: list[int]) -> tuple[float, float] | None:
         """The overlaps of question and answer, if they make a leak."""
@@ -180,9 +202,25 @@ class _Shard:
         return tuple(overlaps) if leaked >= min(max(rules.min_words, len(item) / 3), len(item)) else None
 
 
-def _search(docs: DataFrame, shard: _Shard) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(shard)
-    found = annotate(docs, [row_key()], f"leaks array<{_LEAK}>", lambda texts: shared.value.leaks(texts))
-    leaks = materialize(found.select("key", F.inline("leaks")), "leaks")
-    shared.destroy()
-    return leaks
+def _index(items: DataFrame, postings: DataFrame, count: int, rules: _Rules) -> list[Shared]:
+    """The shards that hold items. Tasks build them, and they are handed on one at a time."""
+
+    def build(key: tuple, own_items: pa.Table, own_postings: pa.Table) -> pa.Table:
+        return pa.table({"shard": [key[0]], "content": [packed(_Shard(own_items, own_postings, rules))]})
+
+    number = F.pmod("item", count)
+    of_items, of_postings = (rows.withColumn("shard", number).groupBy("shard") for rows in (items, postings))
+    built = materialize(of_items.cogroup(of_postings).applyInArrow(build, "shard long, content binary"), "index")
+    shards = (row for number in range(count) for row in built.where(F.col("shard") == number).collect())
+    return [Shared.of_packed(items.sparkSession, "index", shard.content) for shard in shards]
+
+
+def _search(docs: DataFrame, shards: list[Shared]) -> DataFrame:
+    def leaks(texts: Texts) -> Columns:
+        words = texts.terms()
+        terms = words.hashes().view(np.int64)
+        by_shard = [shard.value.leaks(words, terms) for shard in shards]
+        return [[[leak for found in by_shard for leak in found[text]] for text in range(len(texts))]]
+
+    found = annotate(docs, [row_key()], f"leaks array<{_LEAK}>", leaks)
+    return materialize(found.select("key", F.inline("leaks")), "leaks")

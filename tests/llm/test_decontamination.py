@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from leaseframe.llm import queries
+from leaseframe.llm import decontamination, queries
 from leaseframe.llm.decontamination import Decontaminator
+from leaseframe.llm.tasks import annotate
 from leaseframe.llm.wand import BlockMaxIndex
 from tests.llm.corpora import LONG_TEXT, ODD_IDS, bag, documents, ids_of, prose
 
@@ -66,6 +67,25 @@ def test_questions_and_answers_are_verified_across_index_shards(spark):
     assert len(leaks) == 145 and all(row.score == 1 for row in leaks if row.doc_id >= 100)
 
 
+def test_a_short_item_of_common_words_flags_nothing_and_is_reported(spark, corpus, sample_texts):
+    rare = max(re.findall(r"\w+ \w+ \w+ \w+", sample_texts[1]), key=len)
+    rows = [(1, "The?"), (2, "of the"), (3, rare), (4, "neverseenbefore")]
+    checker = Decontaminator(spark.createDataFrame(rows, "item_id long, text string"))
+    docs = queries.read_table(spark, corpus, "documents")
+    holders = {(doc_id, 3): 1 for doc_id, text in sample_texts.items() if rare.lower() in text.lower()}
+    assert bag(checker.leaks(docs), "doc_id", "item_id") == holders
+    assert bag(checker.too_common(docs), "item_id") == {(1,): 1, (2,): 1}
+
+
+def test_the_texts_are_searched_once_however_many_shards_there_are(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(decontamination, "annotate", lambda *given: passes.append(given) or annotate(*given))
+    rows = [(number, prose(20, number)) for number in range(5)]
+    checker = Decontaminator(spark.createDataFrame(rows, "item_id long, text string"), shard_words=25)
+    leaks = checker.leaks(documents(spark, [(1, " ".join(text for _, text in rows))]))
+    assert sorted(row.item_id for row in leaks.collect()) == [0, 1, 2, 3, 4] and len(passes) == 1
+
+
 def test_odd_documents_and_items(spark, odd_docs):
     ending = LONG_TEXT[-209:]
     rows = [(1, ending), (1, ending), (2, ending), (None, prose(30, seed=5)), (3, None), (4, "..."), (5, "")]
