@@ -11,6 +11,7 @@ from leaseframe.llm.arrays import ranges
 NO_SCORE = np.iinfo(np.int64).min
 _NO_ID = np.iinfo(np.int64).max
 _EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_LONGS = 2.0**62
 # Bounds are widened by this share of the vectors' size, which outweighs any rounding error.
 _SLACK = 1e-9
 
@@ -27,7 +28,7 @@ class Ball:
 
     @classmethod
     def around(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "Ball":
-        """A tree over integer vectors, halved at the median along the line between two points far apart."""
+        """A tree over vectors of whole numbers, halved at the median along the line between two points far apart."""
         points = vectors.astype(np.float64)
         centre = points.mean(axis=0)
         distances = np.linalg.norm(points - centre, axis=1)
@@ -40,24 +41,37 @@ class Ball:
         halves = np.array_split(np.argsort(points @ (pole - opposite)), 2)
         return cls(centre, radius, tuple(cls.around(ids[half], vectors[half], leaf_size) for half in halves))
 
+    @property
+    def reach(self) -> float:
+        """A bound on the length of the ball's vectors."""
+        return np.linalg.norm(self.centre) + self.radius
+
+    def may_overflow(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, whether a score in this ball could be too large for a long."""
+        return ~(np.linalg.norm(queries.astype(np.float64), axis=1) * self.reach < _EXACT_IN_LONGS)
+
 
 class Search:
     """The `k` best vectors of a tree for each of a block of queries, which walk the tree together.
 
     `floors` are scores that `k` vectors elsewhere are known to reach. Nothing below them is returned or looked at.
+    Where a score could overflow, all are Python's integers. Places that stay empty hold `no_score`.
     """
 
     def __init__(self, queries: np.ndarray, own_ids: np.ndarray | None, floors: np.ndarray, k: int):
         self._queries, self._own_ids, self._k = queries, own_ids, k
         self._points = queries.astype(np.float64)
         self._norms = np.linalg.norm(self._points, axis=1)
-        self._floors = floors.copy()
+        self._floors, self.no_score = floors.copy(), NO_SCORE
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.full((len(queries), k), _NO_ID)
         self.products = 0
 
     def run(self, tree: Ball) -> "Search":
         """Visit the balls best bound first, each with only the queries whose current kth score it could reach."""
+        if tree.may_overflow(self._queries).any():
+            self.no_score, self.scores = -np.inf, np.full(self.scores.shape, -np.inf, object)
+            self._floors = np.where(self._floors == NO_SCORE, -np.inf, self._floors.astype(object))
         waiting: list[tuple[float, int, Ball, np.ndarray, np.ndarray]] = []
         arrival = count()
 
@@ -68,7 +82,7 @@ class Search:
         push(tree, np.arange(len(self._queries)))
         while waiting:
             _, _, ball, active, bounds = heapq.heappop(waiting)
-            active = active[bounds >= self._floors[active]]
+            active = active[~(bounds < self._floors[active])]
             if not len(active):
                 continue
             for child in ball.children:
@@ -78,10 +92,14 @@ class Search:
         return self
 
     def _scan(self, leaf: Ball, active: np.ndarray) -> None:
-        if self._norms[active].max() * (np.linalg.norm(leaf.centre) + leaf.radius) < _EXACT_IN_DOUBLES:
+        largest = self._norms[active].max() * leaf.reach
+        if largest < _EXACT_IN_DOUBLES:
             scores = (self._points[active] @ leaf.vectors.T.astype(np.float64)).astype(np.int64)
+        elif largest < _EXACT_IN_LONGS or self.scores.dtype != object:
+            scores = self._queries[active].astype(np.int64) @ leaf.vectors.T.astype(np.int64)
         else:
-            scores = self._queries[active] @ leaf.vectors.T
+            as_integers = np.frompyfunc(int, 1, 1)
+            scores = as_integers(self._queries[active]) @ as_integers(leaf.vectors.T)
         self.products += scores.size
         reaching = scores >= self._floors[active, None]
         reaching &= (scores > self.scores[active, -1:]) | (leaf.ids < self.ids[active, -1:])
@@ -94,7 +112,7 @@ class Search:
         changed = np.unique(queries)
         queries = np.concatenate([queries, np.repeat(changed, self._k)])
         scores, ids = np.append(scores, self.scores[changed]), np.append(ids, self.ids[changed])
-        order = np.lexsort((ids, ~scores, queries))
+        order = np.lexsort((ids, -np.unique(scores, return_inverse=True)[1], queries))
         best = order[ranges(np.searchsorted(queries[order], changed), np.full(len(changed), self._k))]
         self.scores[changed], self.ids[changed] = scores[best].reshape(-1, self._k), ids[best].reshape(-1, self._k)
         self._floors[changed] = np.maximum(self._floors[changed], self.scores[changed, -1])

@@ -1,35 +1,34 @@
 """Exact top-k search by inner product, with a ball tree per shard of the vectors.
 
-Queries travel in blocks and meet the shards in waves that grow eightfold. After each wave, every query's current kth
-score is shared with all later shards, which prune against it from their first step. Nothing is broadcast or collected,
-and a task holds one shard and one block at a time.
+The vectors are searched in waves that grow eightfold, longest first. After each wave, every query's current kth score
+is shared with all later ones. A query skips a wave whose vectors are too short to reach that score, and the shards of
+the others prune against it from their first step. Each vector is shuffled once, into a shard whose tree is built once,
+and the queries stream past that tree in blocks. Nothing is broadcast or collected.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from leaseframe.folders import materialize
+from leaseframe.llm.arrays import runs
 from leaseframe.llm.ball_tree import NO_SCORE, Ball, Search
-from leaseframe.llm.tasks import ship_library
+from leaseframe.llm.tasks import Batches, Columns, map_batches
+from leaseframe.llm.vectors import is_finite, lengths_of, matrix_of
 
 _WAVE_GROWTH = 8
-_LARGEST_COMPONENT = 2.0**31
-_HIT_COLUMNS = ("query_id", "variant", "vec_id", "score")
-
-
-def quantized(embedding: str | Column, scale: int = 1024) -> Column:
-    """floor(scale * x) for each component x. A component that is not finite, or too large for a search, is null."""
-
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) <= _LARGEST_COMPONENT, F.floor(scaled))
-
-    return F.transform(embedding, component)
+_LARGEST_LONG = np.iinfo(np.int64).max
+# A score beyond the longs is held as the nearest long, with its exact value as `wide`: bytes that sort as it does.
+_HITS = "query_id long, variant long, vec_id long, score long, wide binary"
+_WIDE_BYTES = 272
 
 
 def top_inner_products(
@@ -37,81 +36,113 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 10,
     exclude_own: bool = True,
-    shard_rows: int = 16_384,
+    shard_rows: int = 65_536,
     block_rows: int = 4_096,
     leaf_size: int = 128,
 ) -> DataFrame:
-    """The `k` best `vectors` (`vec_id`, `vector`) for each of the `queries` (`query_id`, `vector`), of integers.
+    """The `k` best `vectors` (`vec_id`, `vector`) for each of the `queries` (`query_id`, `vector`).
 
-    Returns `query_id`, `rank` from 1, `vec_id` and the exact `score`; fewer rows if there are fewer candidates, and
-    none if either table is empty. Ties go to the smaller `vec_id`. With `exclude_own`, a query skips rows with its id.
+    Entries are whole numbers of any size, as integers in both tables or as doubles. Returns `query_id`, `rank` from 1,
+    `vec_id` and the exact `score`; fewer rows if there are fewer candidates, and none if either table is empty. A score
+    that does not fit a long is ranked by its exact value and shown as null. Ties go to the smaller `vec_id`. With
+    `exclude_own`, a query skips rows with its id.
 
-    A row takes no part if its id, its vector or a component is null, or if its length exceeds 2^31, beyond which
-    scores could overflow. Shorter vectors are padded with zeros. Repeated candidates each take a rank. Repeated
-    queries are answered once, and different vectors under one id each on their own. Other columns are ignored.
+    A row takes no part if its id or its vector is null, or an entry is null or not finite. Shorter vectors are padded
+    with zeros. Repeated candidates each take a rank. Repeated queries are answered once, and different vectors under
+    one id each on their own. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(vectors.sparkSession)
-    asked = _usable(queries, "query_id").distinct().withColumn("variant", F.xxhash64("vector"))
-    asked = materialize(asked, "queries")
-    blocks = max(math.ceil(asked.count() / block_rows), 1)
-    shards = max(math.ceil(vectors.count() / shard_rows), _WAVE_GROWTH)
-    asked = asked.withColumn("block", F.expr(f"int(pmod(xxhash64(query_id, variant), {blocks}))"))
-    sharded = _candidates(vectors, shards)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, exclude_own, leaf_size)
-
-    hit_schema = ", ".join(f"{name} long" for name in _HIT_COLUMNS)
-    by_score = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
-    best = vectors.sparkSession.createDataFrame([], f"{hit_schema}, rank int").where("false")
-    first, stop = 0, 1
-    while first < shards:
-        floors = best.where(F.col("rank") == k).selectExpr("query_id", "variant", "score AS floor")
-        visits = asked.join(floors, ["query_id", "variant"], "left").withColumn("shard", _each_of(first, stop))
-        wave = sharded.where(F.col("shard").between(first, stop - 1)).withColumn("block", _each_of(0, blocks))
-        hits = wave.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block")).applyInArrow(search, hit_schema)
+    integral = all(isinstance(rows.schema["vector"].dataType.elementType, IntegralType) for rows in (vectors, queries))
+    kind = "array<long>" if integral else "array<double>"
+    asked = _usable(queries, "query_id", kind).distinct().withColumn("variant", F.xxhash64("vector"))
+    asked = materialize(asked.withColumn("length", _length()), "queries")
+    # Repeated rows are counted, so that they cannot swell a shard.
+    candidates = _usable(vectors, "vec_id", kind).groupBy("id", "vector").agg(F.count("*").alias("copies"))
+    candidates = materialize(candidates.withColumn("length", _length()), "candidates")
+
+    search = _ShardSearch(k, exclude_own, block_rows, leaf_size)
+    by_score = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), F.desc_nulls_first("wide"), "vec_id")
+    best = vectors.sparkSession.createDataFrame([], f"{_HITS}, rank int").where("false")
+    for wave, shards, longest in _waves(candidates, shard_rows):
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "variant", "score AS floor")
+        may_gain = F.isnull("floor") | (F.col("length") * longest * (1 + 1e-9) >= F.col("floor"))
+        visits = asked.join(floors, ["id", "variant"], "left").where(may_gain)
+        visits = visits.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}))"))
+        dealt = wave.withColumn("shard", F.expr(f"pmod(xxhash64(id, vector), {shards})"))
+        rows = dealt.unionByName(visits, allowMissingColumns=True).repartition("shard")
+        hits = map_batches(rows.sortWithinPartitions("shard", F.isnull("copies")), _HITS, search)
         ranked = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(by_score))
         best = materialize(ranked.where(F.col("rank") <= k), "neighbors")
-        first, stop = stop, min(stop * _WAVE_GROWTH, shards)
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    typed = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return typed.where(F.col(id_column).isNotNull() & (squared_length <= _LARGEST_COMPONENT**2))
-
-
-def _candidates(vectors: DataFrame, shards: int) -> DataFrame:
-    """The different rows with their shard and their number of copies, so that a hot row cannot swell a shard."""
-    dealt = _usable(vectors, "vec_id").withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id, vector), {shards}))"))
-    return dealt.groupBy("shard", "vec_id", "vector").agg(F.count("*").alias("copies"))
-
-
-def _each_of(first: int, stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(stop - 1)))
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, exclude_own: bool, leaf_size: int) -> pa.Table:
-    if not len(shard) or not len(block):
-        return pa.table({name: np.zeros(0, np.int64) for name in _HIT_COLUMNS})
-    vectors, queries = _matrices(shard["vector"], block["vector"])
-    copies = np.minimum(shard["copies"].to_numpy(), k)
-    tree = Ball.around(np.repeat(shard["vec_id"].to_numpy(), copies), np.repeat(vectors, copies, axis=0), leaf_size)
-    query_ids, floors = block["query_id"].to_numpy(), pc.fill_null(block["floor"], NO_SCORE).to_numpy()
-    search = Search(queries, query_ids if exclude_own else None, floors, k).run(tree)
-    found = np.nonzero(search.scores != NO_SCORE)
-    hits = [query_ids[found[0]], block["variant"].to_numpy()[found[0]], search.ids[found], search.scores[found]]
-    return pa.table(hits, names=_HIT_COLUMNS)
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of integer lists as matrices of one width."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(length.max() for length in lengths)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
-    return matrices
+    return best.selectExpr("query_id", "rank", "vec_id", "if(wide IS NULL, score, NULL) AS score")
+
+
+def _usable(rows: DataFrame, id_column: str, kind: str) -> DataFrame:
+    typed = rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast(kind))
+    return typed.where(F.col("id").isNotNull() & is_finite("vector"))
+
+
+def _length() -> Column:
+    return F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+
+
+def _waves(candidates: DataFrame, shard_rows: int) -> Iterator[tuple[DataFrame, int, float]]:
+    """The candidates of each wave, its number of shards and its longest vector's length."""
+    planned = max(math.ceil(candidates.count() / shard_rows), _WAVE_GROWTH)
+    shares = [1 - _WAVE_GROWTH**wave / planned for wave in range(planned.bit_length()) if _WAVE_GROWTH**wave < planned]
+    cuts = candidates.select(F.percentile_approx("length", shares)).first()[0] or []
+    wave = sum(((F.col("length") < cut).cast("int") for cut in cuts), F.lit(0))
+    sizes = candidates.groupBy(wave.alias("wave")).agg(F.count("*"), F.max("length"))
+    for number, rows, longest in sorted(sizes.collect()):
+        yield candidates.where(wave == number), math.ceil(rows / shard_rows), longest
+
+
+@dataclass(frozen=True)
+class _ShardSearch:
+    """Searches the shards of a partition, in which each shard's candidates come before its queries."""
+
+    k: int
+    exclude_own: bool
+    block_rows: int
+    leaf_size: int
+
+    def __call__(self, batches: Batches) -> Iterator[Columns]:
+        tree_shard = tree = None
+        for (shard, are_queries), parts in groupby(_uniform_parts(batches), lambda part: part[:2]):
+            if not are_queries:
+                tree_shard, tree = shard, self._tree(pa.Table.from_batches(rows for _, _, rows in parts))
+            elif shard == tree_shard:
+                for _, _, rows in parts:
+                    for start in range(0, len(rows), self.block_rows):
+                        yield from self._hits(tree, rows[start : start + self.block_rows])
+
+    def _tree(self, shard: pa.Table) -> Ball:
+        vectors = matrix_of(shard["vector"], lengths_of(shard["vector"]).max())
+        copies = np.minimum(shard["copies"].to_numpy(), self.k)
+        return Ball.around(shard["id"].to_numpy().repeat(copies), vectors.repeat(copies, axis=0), self.leaf_size)
+
+    def _hits(self, tree: Ball, block: pa.RecordBatch) -> Iterator[Columns]:
+        queries = matrix_of(block["vector"], len(tree.centre))
+        is_wide = tree.may_overflow(queries)
+        # Python's integers are slow, so the queries that need them walk the tree apart from the others.
+        for chosen in filter(np.any, (~is_wide, is_wide)):
+            ids, variants = (block[name].to_numpy()[chosen] for name in ("id", "variant"))
+            floors = pc.fill_null(block["floor"], NO_SCORE).to_numpy()[chosen]
+            search = Search(queries[chosen], ids if self.exclude_own else None, floors, self.k).run(tree)
+            found = np.nonzero(search.scores != search.no_score)
+            scores = search.scores[found]
+            nearest = np.clip(scores, NO_SCORE, _LARGEST_LONG).astype(np.int64)
+            wide = [None if own == near else _sortable(own) for own, near in zip(scores.tolist(), nearest.tolist())]
+            yield ids[found[0]], variants[found[0]], search.ids[found], nearest, wide
+
+
+def _uniform_parts(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The rows in parts of one shard that are all queries or all candidates."""
+    for batch in batches:
+        shards, is_query = batch["shard"].to_numpy(), batch["copies"].is_null().to_numpy(zero_copy_only=False)
+        for start, length in zip(*runs(shards, is_query)):
+            yield shards[start], is_query[start], batch.slice(start, length)
+
+
+def _sortable(score: int) -> bytes:
+    return (score + (1 << 8 * _WIDE_BYTES - 1)).to_bytes(_WIDE_BYTES, "big")

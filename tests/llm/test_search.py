@@ -7,7 +7,8 @@ import pytest
 
 from leaseframe.llm import queries
 from leaseframe.llm.ball_tree import NO_SCORE, Ball, Search
-from leaseframe.llm.search import quantized, top_inner_products
+from leaseframe.llm.search import top_inner_products
+from leaseframe.llm.vectors import quantized
 from tests.llm.corpora import bag, stated
 
 
@@ -50,8 +51,37 @@ def test_many_shards_and_blocks_with_a_hot_vector(spark):
     assert bag(top_inner_products(vectors, asked, k=4, shard_rows=20, block_rows=6, leaf_size=4)) == expected
 
 
+def test_a_very_long_vector_is_the_best_match(spark):
+    embeddings = spark.createDataFrame(enumerate([[1.0, 0.0], [3e6, 0.0], [0.5, 0.0]]), "vec_id long, x array<float>")
+    vectors = embeddings.select("vec_id", quantized("x").alias("vector"))
+    best = top_inner_products(vectors, vectors.where("vec_id = 0").withColumnRenamed("vec_id", "query_id"))
+    assert sorted(bag(best)) == [(0, 1, 1, 3_000_000 << 20), (0, 2, 2, 1 << 19)]
+
+
+def test_scores_beyond_a_long_are_ranked_exactly(spark):
+    draw = np.random.default_rng(2)
+    matrix = (draw.normal(size=(60, 3)) * 10.0 ** draw.choice([0, 3, 6, 12, 37], (60, 1))).astype(np.float32)
+    # These scores agree in more digits than a double has.
+    matrix[:6] = [[3e38, step / 1024, 0] for step in range(1, 7)]
+    whole = [[math.floor(1024 * value) for value in row] for row in matrix.tolist()]
+    expected = {
+        (query, rank, other, -negated if -(2**63) <= -negated < 2**63 else None): 1
+        for query in range(0, 60, 5)
+        for rank, (negated, other) in enumerate(
+            sorted((-math.sumprod(whole[query], row), other) for other, row in enumerate(whole) if other != query), 1
+        )
+        if rank <= 55
+    }
+    embeddings = spark.createDataFrame(enumerate(matrix.tolist()), "vec_id long, x array<float>")
+    vectors = embeddings.select("vec_id", quantized("x").alias("vector"))
+    asked = vectors.where("vec_id % 5 = 0").withColumnRenamed("vec_id", "query_id")
+    assert bag(top_inner_products(vectors, asked, k=55, shard_rows=10, leaf_size=4)) == expected
+    best = bag(top_inner_products(vectors, asked, k=2, shard_rows=10, leaf_size=4))
+    assert best == {hit: 1 for hit in expected if hit[1] <= 2}
+
+
 def test_odd_vectors(spark):
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [3e38, 0.0]]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, -0.0001]), (1, [2.0])] * 2 + [(2, []), (3, [0.0, 1.0, 9.0]), (None, [9.0])]
     embeddings = spark.createDataFrame([*rows, *enumerate(unusable, 10)], "vec_id long, embedding array<float>")
     vectors = embeddings.withColumn("vector", quantized("embedding")).selectExpr("*", "1 AS score", "2 AS shard")
