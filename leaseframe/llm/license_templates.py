@@ -2,14 +2,16 @@
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license."""
+    """One wording of a license. Its `slots` are the phrases in whose place a holder may put a name."""
 
     license: str
     text: str
+    slots: tuple[str, ...] = ()
 
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -51,6 +53,9 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+_BSD_HOLDERS = (
+    "the copyright holders and contributors", "the copyright holder or contributors", "the copyright holder",
+)
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
@@ -80,11 +85,11 @@ _NOTICE_OPENINGS = ("licensed under", "released under", "distributed under", "av
 
 
 def _texts() -> Iterator[Template]:
-    yield Template("MIT", MIT)
-    yield Template("ISC", _ISC.format(condition=_ISC_CONDITION))
-    yield Template("0BSD", _ISC.format(condition=""))
-    yield Template("BSD-2-Clause", _BSD.format(endorsement=""))
-    yield Template("BSD-3-Clause", _BSD.format(endorsement=_BSD_ENDORSEMENT))
+    yield Template("MIT", MIT, ("the authors or copyright holders",))
+    yield Template("ISC", _ISC.format(condition=_ISC_CONDITION), ("the author",))
+    yield Template("0BSD", _ISC.format(condition=""), ("the author",))
+    yield Template("BSD-2-Clause", _BSD.format(endorsement=""), _BSD_HOLDERS)
+    yield Template("BSD-3-Clause", _BSD.format(endorsement=_BSD_ENDORSEMENT), _BSD_HOLDERS)
     yield Template("Unlicense", _UNLICENSE)
     yield Template("Apache-2.0", _APACHE)
     yield Template("MPL-2.0", _MOZILLA)
@@ -94,6 +99,14 @@ def _texts() -> Iterator[Template]:
             yield Template(f"{family}-{version}-or-later", _GNU.format(name=name, version=version.removesuffix(".0")))
 
 
+def _full_texts() -> Iterator[Template]:
+    """The long licenses as published, and without the appendix on how to apply them, which copies often leave out."""
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms, ending, _ = text.partition("END OF TERMS AND CONDITIONS")
+        yield from (Template(file.name.removesuffix(".txt"), own) for own in dict.fromkeys([text, terms + ending]))
+
+
 def _names() -> Iterator[tuple[str, str]]:
     yield "MIT", "the MIT License"
     yield "ISC", "the ISC License"
@@ -106,6 +119,8 @@ def _names() -> Iterator[tuple[str, str]]:
         for version in versions:
             yield f"{family}-{version}-only", f"the {name}, version {version}"
             yield f"{family}-{version}-or-later", f"the {name}, version {version} or later"
+            yield f"{family}-{version}-only", f"the GNU {family} v{version}"
+            yield f"{family}-{version}-or-later", f"the GNU {family} v{version} or later"
     for kind in _COMMONS_KINDS:
         spelled = re.sub(r"\w+", lambda element: _COMMONS_ELEMENTS[element[0]], kind)
         for version in ("3.0", "4.0"):
@@ -113,7 +128,10 @@ def _names() -> Iterator[tuple[str, str]]:
             yield f"CC-{kind}-{version}", f"a Creative Commons {spelled} {version}"
 
 
-TEMPLATES = (
+_WORDINGS = (
     *_texts(),
+    *_full_texts(),
     *(Template(license, f"{opening} {name}") for license, name in _names() for opening in _NOTICE_OPENINGS),
 )
+_IDENTIFIERS = sorted({template.license for template in _WORDINGS} - {ALL_RIGHTS_RESERVED})
+TEMPLATES = (*_WORDINGS, *(Template(license, f"SPDX-License-Identifier: {license}") for license in _IDENTIFIERS))

@@ -6,6 +6,7 @@ by word, which confirms or rejects them and yields the exact differences. The sc
 """
 
 import re
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cache
@@ -16,21 +17,28 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.llm.license_templates import TEMPLATES, Template
+from leaseframe.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from leaseframe.llm.tasks import Columns, annotate, identity
 from leaseframe.llm.texts import Texts
 
 # Every template holds one of these.
-CUES = (b"licen", b"copyright", b"reserved", b"permission", b"unencumbered", b"commons", b"cc by", b"cc-by", b"cc0")
-# Words that may come and go, and words that change the meaning wherever they do.
-_FILLER = {b"the", b"a", b"version", b"v", b"license", b"http", b"https"}
-_DECISIVE = {b"not", b"no", b"non", b"never", b"nor", b"only", b"without", b"except", b"later", b"noncommercial"}
-_NEGATIONS = {b"not", b"never", b"longer"}
+CUES = (
+    b"licen", b"copyright", b"reserved", b"permission", b"unencumbered", b"commons", b"cc by", b"cc-by", b"cc0", b"gpl",
+)
+# Words that may come and go without changing what a wording means.
+_FILLER = {b"the", b"a", b"version", b"v", b"license", b"gnu", b"http", b"https"}
+# A negation late in an unfinished sentence, and phrases that take back some of what a license gives.
+_DENIAL = re.compile(rb"(\b(not|cannot|never|no longer|neither|nor|none|nothing)|n('|\xe2\x80\x99)t)\b[^.!?]{0,40}\Z")
+_RESTRICTION = re.compile(
+    rb"\b(prohibited|forbidden|revoked|except|unless|non\W?commercial|(may|must|shall|do)\W+not"
+    rb"|not\W+(allowed|permitted|for)|(no|only\W+for)\W+\w+\W+use|(use|purposes)\W+only)\b"
+)
+_NEARBY_BYTES = 200
+_LONGEST_NAME = 8
 # A word or a number, unless that number only counts the items of a list.
 _WORD = re.compile(rb"[.:;]\W{0,24}\d[.)](?=\s)|([a-z]+|\d+(?:\.\d+)*)")
-_NOTICE_BYTES = 120
 # The fast strategy with a target length stores literals as they are, so that sizes reflect matches and nothing else.
-_PARAMETERS = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=15)
+_PARAMETERS = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4)
 _FINDING = (
     "struct<license: string, start: long, stop: long, confirmed: boolean, reduction: double, "
     "missing: array<string>, added: array<string>>"
@@ -49,6 +57,10 @@ class Finding(NamedTuple):
     added: list[str]
 
 
+# A finding after its cost, which is lower the more words it explains.
+Candidate = tuple[int, Finding]
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -58,10 +70,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Each document's `doc_id`, its sorted distinct confirmed `licenses`, and all its `findings` in text order.
 
-    A template is aligned if it saves `min_reduction` of the bytes that it saves on itself. It is found if the words
-    that differ, fillers aside, are at most `tolerance` of its own; a one-line notice allows none. Case, punctuation,
-    line breaks and list numbers never count. A finding is not `confirmed` if a number or a word such as "not" differs,
-    or a negation precedes it. Of overlapping findings the one that explains most words stays, and on a tie the license
+    A template is aligned if it saves `min_reduction` of the bytes that it saves on itself. Case, punctuation, line
+    breaks, list numbers, fillers such as "the", and a name in one of its slots never count as differences. Whatever its
+    length, it is found if at most `tolerance` of its words differ, and `confirmed` only if none does, its sentence does
+    not deny it, and no restriction such as "commercial use is prohibited" stands beside it.
+
+    Of overlapping findings the one that explains most words stays, on a tie the confirmed one, and then the license
     that sorts first. Null and empty texts have none. Repeated rows, no rows and extra columns follow the package's
     rules.
     """
@@ -78,34 +92,29 @@ def scan_licenses(
 
 
 class Scanner:
-    """The templates as compressors. Notices get small blocks, in which their few saved bytes stand out."""
+    """The templates as compressors. Short ones get small blocks, in which their few saved bytes stand out."""
 
     def __init__(self, templates: Iterable[Template], min_reduction: float, tolerance: float):
         self._min_reduction = min_reduction
-        self._plain = _compressor()
-        wordings = [_Wording(template, tolerance) for template in templates]
-        tiers = ([wording for wording in wordings if wording.is_notice == notices] for notices in (True, False))
-        self._tiers = [(tier, max(len(wording.text) for wording in tier) * 3 // 2) for tier in tiers if tier]
+        self.wordings = sorted((Wording(template, tolerance) for template in templates), key=lambda own: own.scale)
+        self._tiers = [list(tier) for _, tier in groupby(self.wordings, lambda wording: wording.scale)]
 
     def scan(self, text: bytes) -> list[Finding]:
         """The findings in a text."""
         text = text.lower()
         cues, candidates = sorted(_cues(text)), []
-        for wordings, reach in self._tiers:
-            for _, close_together in groupby(cues, lambda cue: cue // reach):
+        for tier in self._tiers if cues else ():
+            reach = max(len(wording.text) for wording in tier) * 3 // 2
+            wordings = [wording for wording in tier if wording.fewest_bytes <= len(text)]
+            for _, close_together in groupby(cues if wordings else (), lambda cue: cue // reach):
                 near = list(close_together)
                 candidates += self._match(wordings, text, max(near[0] - reach, 0), near[-1] + reach)
-        taken, findings = bytearray(len(text) if candidates else 0), []
-        for _, finding in sorted(candidates):
-            if taken.find(1, finding.start, finding.stop) < 0:
-                taken[finding.start : finding.stop] = b"\1" * (finding.stop - finding.start)
-                findings.append(finding)
-        return sorted(findings, key=lambda finding: finding.start)
-
-    def _match(self, wordings: list["_Wording"], text: bytes, start: int, stop: int) -> Iterator[tuple[int, Finding]]:
-        words, places = _words(text, start, stop)
+        return best_findings(text, candidates)
+
+    def _match(self, wordings: list["Wording"], text: bytes, start: int, stop: int) -> Iterator[Candidate]:
+        words, places = words_of(text, start, stop)
         block, present = _joined(words), set(words)
-        alone = len(self._plain.compress(block))
+        alone = len(_compressor(wordings[0].scale).compress(block))
         reductions = [(alone - len(wording.compress(block))) / wording.own_saving for wording in wordings]
         for reduction, wording in sorted(zip(reductions, wordings), key=lambda ranked: -ranked[0]):
             if reduction < self._min_reduction:
@@ -114,53 +123,100 @@ class Scanner:
                 yield from wording.occurrences(words, places, reduction)
 
 
-class _Wording:
+def best_findings(text: bytes, candidates: list[Candidate]) -> list[Finding]:
+    """The cheapest candidates that do not overlap, in text order, confirmed only if the text around them allows it."""
+    taken, findings = bytearray(len(text) if candidates else 0), []
+    for _, finding in sorted(candidates, key=lambda pair: (pair[0], not pair[1].confirmed, pair[1])):
+        if taken.find(1, finding.start, finding.stop) < 0:
+            taken[finding.start : finding.stop] = b"\1" * (finding.stop - finding.start)
+            findings.append(finding)
+    findings.sort(key=lambda finding: finding.start)
+    lows, highs = [0, *(own.stop for own in findings)], [*(own.start for own in findings[1:]), len(text)]
+    return [_in_context(finding, text, low, high) for finding, low, high in zip(findings, lows, highs)]
+
+
+def _in_context(finding: Finding, text: bytes, low: int, high: int) -> Finding:
+    """The finding, given the text from `low` to `high` that no other one explains."""
+    before = text[max(low, finding.start - _NEARBY_BYTES) : finding.start]
+    after = text[finding.stop : min(high, finding.stop + _NEARBY_BYTES)]
+    restricted = finding.license != ALL_RIGHTS_RESERVED and any(map(_RESTRICTION.search, (before, after)))
+    return finding._replace(confirmed=finding.confirmed and not restricted and not _DENIAL.search(before))
+
+
+class Wording:
+    """A template as words, with a compressor whose tables hold 2^`scale` bytes of it."""
+
     def __init__(self, template: Template, tolerance: float):
-        raw = template.text.encode().lower()
-        self.license, self.words = template.license, _words(raw, 0, len(raw))[0]
-        self.text, self.telling = _joined(self.words), set(self.words) - _FILLER
-        self.is_notice = len(self.text) <= _NOTICE_BYTES
-        self.allowance = 0 if self.is_notice else int(tolerance * len(self.words))
-        self.compress = _compressor(self.text).compress
-        self.own_saving = max(len(_compressor().compress(self.text)) - len(self.compress(self.text)), 1)
-
-    def occurrences(
-        self, words: list[bytes], places: list[tuple[int, int]], reduction: float
-    ) -> Iterator[tuple[int, Finding]]:
-        """Each close alignment with the words, after a cost that is lower the more of them it explains."""
-        anchor = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
+        self.license, self.words = template.license, words_of(template.text.encode().lower())[0]
+        self._slots = [
+            range(start, start + len(phrase))
+            for phrase in (words_of(slot.encode().lower())[0] for slot in template.slots)
+            for start in range(len(self.words))
+            if self.words[start : start + len(phrase)] == phrase
+        ]
+        fixed = [word for place, word in enumerate(self.words) if not any(place in slot for slot in self._slots)]
+        self.text, self.telling = _joined(self.words), set(fixed) - _FILLER
+        self.allowance = int(tolerance * len(self.words))
+        lengths = sorted((len(word) for word in fixed if word not in _FILLER), reverse=True)
+        self.fewest_bytes = sum(lengths[self.allowance :])
+        self.scale = max(-(-len(self.text).bit_length() // 4) * 4, 8)
+        self.compress = _compressor(self.scale, self.text).compress
+        self.own_saving = max(len(_compressor(self.scale).compress(self.text)) - len(self.compress(self.text)), 1)
+
+    def occurrences(self, words: list[bytes], places: list[tuple[int, int]], reduction: float) -> Iterator[Candidate]:
+        """Each close alignment with the words."""
+        anchor = SequenceMatcher(None, self.words, words).find_longest_match()
         if not anchor.size:
             return
-        slack = self.allowance + 2
+        slack = self.allowance + 2 + _LONGEST_NAME * len(self._slots)
         low, high = max(anchor.b - anchor.a - slack, 0), anchor.b - anchor.a + len(self.words) + slack
-        steps = SequenceMatcher(None, self.words, words[low:high], autojunk=False).get_opcodes()
+        nearby = words[low:high]
+        steps = list(_alignment(self.words, nearby))
         equal = [step for step in steps if step[0] == "equal"]
-        first, stop = low + equal[0][3], low + equal[-1][4]
-        missing = [self.words[a:b] for kind, a, b, _, _ in steps if kind in ("replace", "delete")]
-        inner = steps[steps.index(equal[0]) : steps.index(equal[-1])]
-        added = [words[low + a : low + b] for kind, _, _, a, b in inner if kind in ("replace", "insert")]
-        differing = [word for passage in missing + added for word in passage if word not in _FILLER]
-        if len(differing) <= self.allowance:
-            altered = any(word in _DECISIVE or word[:1].isdigit() for word in differing)
-            confirmed = not altered and _NEGATIONS.isdisjoint(words[max(first - 2, 0) : first])
-            changes = ([b" ".join(passage).decode() for passage in passages] for passages in (missing, added))
-            finding = Finding(self.license, places[first][0], places[stop - 1][1], confirmed, reduction, *changes)
-            yield len(differing) - sum(step[2] - step[1] for step in equal), finding
+        first, stop = equal[0][3], equal[-1][4]
+        changes = [(range(a, b), nearby[max(c, first) : min(d, stop)]) for kind, a, b, c, d in steps if kind != "equal"]
+        differing = sum(self._differing(*change) for change in changes)
+        first, stop = low + first, low + stop
+        if differing <= self.allowance:
+            missing = [b" ".join(self.words[own.start : own.stop]).decode() for own, _ in changes if own]
+            added = [b" ".join(instead).decode() for _, instead in changes if instead]
+            where = places[first][0], places[stop - 1][1]
+            finding = Finding(self.license, *where, not differing, reduction, missing, added)
+            yield differing - sum(step[2] - step[1] for step in equal), finding
         else:
             first, stop = anchor.b, anchor.b + anchor.size
         for rest in (slice(first), slice(stop, None)):
             if len(self.telling.difference(words[rest])) <= self.allowance:
                 yield from self.occurrences(words[rest], places[rest], reduction)
 
+    def _differing(self, own: range, instead: list[bytes]) -> int:
+        """How many words count where the text has others `instead` of the template's `own`."""
+        in_slot = any(slot.start <= own.start and own.stop <= slot.stop for slot in self._slots)
+        name = _joined(instead)
+        if in_slot and len(instead) <= _LONGEST_NAME and not _RESTRICTION.search(name) and not _DENIAL.search(name):
+            return 0
+        return sum(word not in _FILLER for word in self.words[own.start : own.stop] + instead)
+
+
+def _alignment(own: list[bytes], others: list[bytes]) -> Iterator[tuple[str, int, int, int, int]]:
+    """The steps of a word-by-word comparison. Frequent words are slow to match, so at first they start no match."""
+    for kind, a, b, c, d in SequenceMatcher(None, own, others).get_opcodes():
+        if kind == "replace":
+            finer = SequenceMatcher(None, own[a:b], others[c:d], autojunk=False).get_opcodes()
+            yield from ((kind, a + start, a + stop, c + low, c + high) for kind, start, stop, low, high in finer)
+        else:
+            yield kind, a, b, c, d
+
 
 @cache
 def _scanner(templates: tuple[Template, ...], min_reduction: float, tolerance: float) -> Scanner:
     return Scanner(templates, min_reduction, tolerance)
 
 
-def _compressor(content: bytes | None = None) -> zstandard.ZstdCompressor:
+@cache
+def _compressor(scale: int, content: bytes | None = None) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) if content else None
-    parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
+    parameters = zstandard.ZstdCompressionParameters(hash_log=max(scale, 12), window_log=scale + 4, **_PARAMETERS)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
@@ -171,10 +227,10 @@ def _cues(text: bytes) -> Iterator[int]:
             yield place
 
 
-def _words(text: bytes, start: int, stop: int) -> tuple[list[bytes], list[tuple[int, int]]]:
+def words_of(text: bytes, start: int = 0, stop: int = sys.maxsize) -> tuple[list[bytes], list[tuple[int, int]]]:
     """The words and numbers of a part of a lower-case text, in one spelling, and where they are."""
     found = [match for match in _WORD.finditer(text, start, stop) if match[1]]
-    words = [match[1].replace(b"licenc", b"licens").removesuffix(b".0") for match in found]
+    words = [match[1].replace(b"licenc", b"licens").replace(b"gplv", b"gpl").removesuffix(b".0") for match in found]
     return words, [match.span() for match in found]
 
 

@@ -6,13 +6,44 @@ import pytest
 
 from leaseframe.llm import queries
 from leaseframe.llm.license_templates import ALL_RIGHTS_RESERVED, MIT, TEMPLATES, Template
-from leaseframe.llm.licenses import Scanner, scan_licenses
+from leaseframe.llm.licenses import Scanner, best_findings, scan_licenses, words_of
 from tests.llm.corpora import LONG_TEXT, ODD_IDS, documents, ids_of, prose
 
 
+def longest(license: str) -> str:
+    return max((template.text for template in TEMPLATES if template.license == license), key=len)
+
+
+# Altered license texts and holders' names, made up for the test.
+ALTERED = [
+    MIT.replace("hereby granted", "hereby denied"),
+    f"{MIT}\nCommercial use is prohibited.",
+    f"Commercial use is prohibited.\n{MIT}",
+    MIT.replace("conditions:", "conditions: Commercial use is prohibited."),
+    MIT.replace("free of charge", "for a yearly fee"),
+    MIT.replace("and/or sell", ""),
+    MIT.replace("COPYRIGHT HOLDERS BE", "COPYRIGHT HOLDERS, EXCEPT IN EUROPE, BE"),
+    "This file isn't released under the MIT License.",
+]
+GENUINE = [
+    ("GPL-3.0-only", "// SPDX-License-Identifier: GPL-3.0-only"),
+    ("GPL-3.0-only", "Licensed under the GNU GPL v3."),
+    ("LGPL-2.1-or-later", "Released under LGPLv2.1 or later."),
+    ("LGPL-3.0-only", longest("LGPL-3.0-only")),
+    ("CC0-1.0", longest("CC0-1.0")),
+    ("Apache-2.0", longest("Apache-2.0").partition("APPENDIX:")[0]),
+    ("MIT", MIT.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "QUIBBET WIDGET WORKS LTD.")),
+    ("ISC", longest("ISC").replace("THE AUTHOR", "QUIBBET LTD.")),
+]
+
+
 @pytest.fixture(scope="module")
-def scan():
-    scanner = Scanner(TEMPLATES, min_reduction=0.15, tolerance=0.1)
+def scanner() -> Scanner:
+    return Scanner(TEMPLATES, min_reduction=0.15, tolerance=0.1)
+
+
+@pytest.fixture(scope="module")
+def scan(scanner):
     return lambda text: scanner.scan(text.encode())
 
 
@@ -26,11 +57,37 @@ def test_every_template_is_told_from_its_relatives(scan):
 def test_differences_are_reported_exactly(scan):
     # Altered license texts, made up for the test.
     (reworded,) = scan(MIT.replace("merge, publish", "publish").replace("any person", "any kind person"))
-    assert (reworded.confirmed, reworded.missing, reworded.added) == (True, ["merge"], ["kind"])
+    assert (reworded.confirmed, reworded.missing, reworded.added) == (False, ["merge"], ["kind"])
     (reversed_grant,) = scan(MIT.replace("is hereby granted", "is hereby not granted"))
     assert (reversed_grant.license, reversed_grant.confirmed, reversed_grant.added) == ("MIT", False, ["not"])
 
 
+@pytest.mark.parametrize("text", ALTERED, ids=range(len(ALTERED)))
+def test_altered_terms_are_found_but_not_confirmed(scan, text):
+    assert [(finding.license, finding.confirmed) for finding in scan(text)] == [("MIT", False)]
+
+
+@pytest.mark.parametrize(("license", "text"), GENUINE, ids=range(len(GENUINE)))
+def test_tags_short_names_full_texts_and_filled_slots_are_confirmed(scan, license, text):
+    assert [(finding.license, finding.confirmed) for finding in scan(text)] == [(license, True)]
+
+
+def test_the_tolerance_holds_for_short_templates_too():
+    house = [Template("House", "shared under our very own house license terms")]
+    text = b"Shared under our very old house license terms."
+    assert Scanner(house, 0.15, tolerance=0.1).scan(text) == []
+    assert [(own.confirmed, own.added) for own in Scanner(house, 0.15, tolerance=0.25).scan(text)] == [(False, ["old"])]
+
+
+def test_cues_and_compression_lose_nothing_that_aligning_every_template_finds(scanner):
+    planted = [*ALTERED, *(text for _, text in GENUINE), *(template.text for template in TEMPLATES[30::23])]
+    for seed, wording in enumerate(planted):
+        text = f"{prose(150, seed)} {wording} {prose(seed * 9, seed)} {planted[-1 - seed % 9]}".encode().lower()
+        words, places = words_of(text)
+        aligned = [candidate for own in scanner.wordings for candidate in own.occurrences(words, places, 0.0)]
+        assert [finding._replace(reduction=0.0) for finding in scanner.scan(text)] == best_findings(text, aligned)
+
+
 def test_each_occurrence_is_located(scan):
     text = "Éa. Released under MIT licence. All rights reserved. And: all rights reserved"
     passages = [text.encode()[finding.start : finding.stop] for finding in scan(text)]
