@@ -1,6 +1,7 @@
 """Invented documents, and ways to compare results."""
 
 import random
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from statistics import mean
@@ -79,3 +80,15 @@ def column_by_id(corpus: str, table: str, column: str) -> dict:
 def held_out_accuracy(rows: Iterable, labels: dict, column: str) -> float:
     """The share of held-out labelled rows whose `column` is right."""
     return mean(row[column] == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels)
+
+
+def with_other_held_out_labels(corpus: str, folder, table: str, folds: int, held_out: int, **columns) -> str:
+    """A copy of the sample's documents and labels in which the held-out rows of one table have other values."""
+    for name in ("documents", "labels"):
+        rows = pq.read_table(f"{corpus}/{name}.parquet")
+        changed = [
+            row | columns if name == table and zlib.crc32(str(row["doc_id"]).encode()) % folds == held_out else row
+            for row in rows.to_pylist()
+        ]
+        pq.write_table(pa.Table.from_pylist(changed, rows.schema), f"{folder}/{name}.parquet")
+    return str(folder)

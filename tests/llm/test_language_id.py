@@ -8,7 +8,15 @@ from pytest import approx
 from leaseframe.llm import queries
 from leaseframe.llm.language_id import LanguageProfiles
 from leaseframe.llm.texts import Texts
-from tests.llm.corpora import ODD_IDS, bag, column_by_id, documents, held_out_accuracy, ids_of
+from tests.llm.corpora import (
+    ODD_IDS,
+    bag,
+    column_by_id,
+    documents,
+    held_out_accuracy,
+    ids_of,
+    with_other_held_out_labels,
+)
 
 TRAINING = [
     ("de", "Über den Wolken muss die Freiheit wohl größer sein."),
@@ -42,10 +50,12 @@ def test_distances_are_out_of_place_distances(spark):
             assert distances[row, column] == approx(sum(moves) / 40 / len(own))
 
 
-def test_held_out_documents_get_their_language(spark, corpus):
+def test_held_out_documents_get_their_language_whatever_they_are_marked_as(spark, corpus, tmp_path):
     rows = queries.document_languages(spark, corpus).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 for row in rows)
     assert held_out_accuracy(rows, column_by_id(corpus, "documents", "lang"), "lang_pred") >= 0.97
+    changed = with_other_held_out_labels(corpus, tmp_path, "documents", 3, 1, lang="xx")
+    assert sorted(queries.document_languages(spark, changed).collect()) == sorted(rows)
 
 
 def test_odd_documents_and_tied_languages(spark, odd_docs, no_docs):

@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from leaseframe.llm import context_mixing, queries
-from leaseframe.llm.context_mixing import ContextMixer
+from leaseframe.llm.context_mixing import END, ContextMixer
 from leaseframe.llm.lm_scoring import LanguageModel
 from leaseframe.llm.texts import Texts
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -44,6 +44,28 @@ def test_the_probabilities_of_the_next_byte_sum_to_one(mixer, length):
     assert (2.0 ** (bits[0] - bits[1:])).sum() == approx(1, abs=1e-3)
 
 
+def test_the_score_equals_coding_one_decision_at_a_time(spark, model, mixer):
+    text = f"{prose(100, seed=3).upper()}\n\n{prose(250, seed=97)}"
+    stream = bytes([END] * 5) + b"".join(word + b" " for word in tokens(text)[:-1]) + bytes([END])
+    gated, refining = np.split(mixer.parameters.astype(float), [7 * (7**3 + 255)])
+    gated, refining = gated.reshape(7, -1), refining.reshape(255, 26)
+    weights, lessons, score = np.array([1.0, 0, 0, 0]), [], 0.0
+    for place in range(len(stream) - 5):
+        if place and place % 1024 == 0:
+            weights, lessons = weights + 0.3 * np.mean(lessons, axis=0), []
+        gram = np.array([int.from_bytes(stream[place : place + 6], "little")])
+        _, nodes, bits, slots = mixer.predictors.code.decisions(gram, len(mixer.predictors.counters))
+        for node, bit, (zeros, ones) in zip(nodes, bits, mixer.predictors.counters[slots].transpose(1, 2, 0)):
+            odds = np.append(np.log((ones + 0.2) / (zeros + 0.2)), 1)
+            confidence = [(zeros + ones >= least).sum() for least in (1, 4, 32)] @ np.array([49, 7, 1])
+            mixed = np.clip(odds[:6].mean() + odds @ (gated[:, confidence] + gated[:, 7**3 + node]), -12, 12)
+            inputs = np.array([mixed + np.interp(mixed, np.arange(-12, 14), refining[node]), *odds[[0, 2, 4]]])
+            of_one = 1 / (1 + math.exp(-weights @ inputs))
+            score += math.log10(of_one if bit else 1 - of_one)
+            lessons.append((bit - of_one) * inputs)
+    assert model.score(documents(spark, [(1, text)])).first().score == approx(score, rel=1e-4)
+
+
 def test_learned_weights_beat_equal_ones_on_unseen_text(mixer):
     unseen = Texts.of([prose(500, seed=98)])
     assert mixer.bits(unseen) < 0.98 * ContextMixer(mixer.predictors, np.zeros_like(mixer.parameters)).bits(unseen)

@@ -1,11 +1,19 @@
 """The quality classifier: its kernel, its calibration and its accuracy on unseen documents."""
 
 import numpy as np
+import pyarrow as pa
 from pytest import approx
 
 from leaseframe.llm import queries
-from leaseframe.llm.quality import FourierFeatures, document_statistics, isotonic_fit, score_quality
-from tests.llm.corpora import ODD_IDS, column_by_id, documents, held_out_accuracy, ids_of
+from leaseframe.llm.quality import (
+    STATISTICS,
+    FourierFeatures,
+    QualityModel,
+    document_statistics,
+    isotonic_fit,
+    score_quality,
+)
+from tests.llm.corpora import ODD_IDS, column_by_id, documents, held_out_accuracy, ids_of, with_other_held_out_labels
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -26,10 +34,32 @@ def test_statistics_of_a_hand_worked_text(spark):
     assert squares == approx([2 / 21, 4 / 7, 1 / 3, 2 / 3])
 
 
-def test_held_out_documents_are_classified_well(spark, corpus):
+def test_scores_equal_a_dense_solve_calibrated_on_refits_without_each_example(spark):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(120, len(STATISTICS)))
+    labels = (points[:90, 0] + draw.normal(0, 0.5, 90) > 0).astype(float)
+    statistics = spark.createDataFrame(pa.table([np.arange(120), *points.T.copy()], ["doc_id", *STATISTICS]))
+    given = spark.createDataFrame(pa.table({"doc_id": np.arange(90), "label": labels}))
+    model = QualityModel.fit(statistics.repartition(3), given, feature_count=24, penalty=0.1)
+
+    features, penalty = model.features(points), np.diag([0.1 * 24 / 2] * 24 + [1])
+
+    def solved(chosen: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(features[chosen].T @ features[chosen] + penalty, features[chosen].T @ labels[chosen])
+
+    left_out = [features[example] @ solved(np.delete(np.arange(90), example)) for example in range(90)]
+    bins, places, sizes = np.unique(np.rint(np.array(left_out) * 200) / 200, return_inverse=True, return_counts=True)
+    curve = isotonic_fit(bins, np.bincount(places, labels) / sizes, sizes)
+    scores = model.score(statistics).toArrow().sort_by("doc_id")["score"].to_numpy()
+    assert scores == approx(np.interp(features @ solved(np.arange(90)), *curve), abs=1e-9)
+
+
+def test_held_out_documents_are_classified_well_whatever_their_labels(spark, corpus, tmp_path):
     rows = queries.quality_scores(spark, corpus).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     assert held_out_accuracy(rows, column_by_id(corpus, "labels", "quality"), "predicted") >= 0.95
+    changed = with_other_held_out_labels(corpus, tmp_path, "labels", 5, 0, quality=0)
+    assert sorted(queries.quality_scores(spark, changed).collect()) == sorted(rows)
 
 
 def test_odd_documents_and_labels_get_scores(spark, odd_docs):

@@ -1,15 +1,26 @@
 """The recurrent network's gradients, and toxicity scores of unseen documents."""
 
 import random
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from leaseframe.llm import gru, queries
+from leaseframe.llm.arrays import sigmoid
 from leaseframe.llm.texts import Texts
-from leaseframe.llm.toxicity import Settings, ToxicityModel
-from tests.llm.corpora import ODD_IDS, column_by_id, documents, held_out_accuracy, ids_of, prose
+from leaseframe.llm.toxicity import Settings, ToxicityModel, _Words
+from tests.llm.corpora import (
+    ODD_IDS,
+    column_by_id,
+    documents,
+    held_out_accuracy,
+    ids_of,
+    prose,
+    with_other_held_out_labels,
+)
 
 # Insults made up for the test.
 INSULTS = ["grobnik", "snarflug", "quibbet"]
@@ -49,6 +60,43 @@ def test_gradients_agree_with_finite_differences():
             assert gradient[cell] == approx((after - before) / 1e-6, abs=1e-4)
 
 
+def test_scores_equal_a_plain_forward_pass_over_every_window(model):
+    weights = {name: values.astype(float) for name, values in model._weights.items()}
+
+    def states(inputs: np.ndarray, direction: int) -> Iterator[np.ndarray]:
+        state = np.zeros(SMALL.units)
+        for row in inputs:
+            driven = np.split(weights["input"][direction] @ row + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = sigmoid(driven[0] + recalled[0]), sigmoid(driven[1] + recalled[1])
+            state = (1 - update) * state + update * np.tanh(driven[2] + reset * recalled[2])
+            yield state
+
+    def window_score(inputs: np.ndarray) -> float:
+        filled = np.pad(inputs, ((0, SMALL.window_words - len(inputs)), (0, 0)))
+        hidden = np.hstack([list(states(filled, 0)), list(states(filled[::-1], 1))[::-1]])[: len(inputs)]
+        pooled = np.average(hidden, axis=0, weights=np.exp(hidden @ weights["attention"]))
+        return sigmoid(pooled @ weights["output"] + weights["offset"][0])
+
+    def plain_score(text: str) -> float:
+        inputs = np.array([model._inputs(_Words(Texts.of([word])), model._evidence)[0] for word in text.split()])
+        last = max(len(inputs) - SMALL.window_words, 0)
+        starts = [*range(0, last, SMALL.stride_words), last]
+        return max(window_score(inputs[start : start + SMALL.window_words]) for start in starts)
+
+    texts = [message(seed, words, seed % 2) for seed, words in enumerate([1, 20, 32, 32, 56, 150])]
+    assert model.scores(Texts.of(texts)) == approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_recall_and_precision_on_a_larger_sample(spark, sample_exports):
+    larger = str(sample_exports / "sf0.1")
+    toxic = column_by_id(larger, "labels", "toxic")
+    rows = queries.toxicity_scores(spark, larger).where("held_out").collect()
+    outcomes = Counter((toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic)
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
+    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
+
+
 def test_insults_are_found_anywhere_in_a_long_text(model):
     burst = message(1, 8, insults=3).upper()
     planted = [f"{message(2, lead)} {burst} {message(3, 20_000 - lead)}" for lead in (0, 9_990, 20_000)]
@@ -62,10 +110,12 @@ def test_scores_depend_on_neither_batch_nor_partitioning(training, model):
     assert [again.scores(Texts.of([text]))[0] for text in texts] == approx(model.scores(Texts.of(texts)), abs=1e-5)
 
 
-def test_held_out_documents_are_classified_well(spark, corpus):
+def test_held_out_documents_are_classified_well_whatever_their_labels(spark, corpus, tmp_path):
     rows = queries.toxicity_scores(spark, corpus).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     assert held_out_accuracy(rows, column_by_id(corpus, "labels", "toxic"), "predicted") >= 0.92
+    changed = with_other_held_out_labels(corpus, tmp_path, "labels", 5, 0, toxic=1)
+    assert sorted(queries.toxicity_scores(spark, changed).collect()) == sorted(rows)
 
 
 def test_odd_documents(model, odd_docs, no_docs):
