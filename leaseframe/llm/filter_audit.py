@@ -142,7 +142,8 @@ def too_short(min_words: int) -> Column:
 
 def too_repetitive(min_percent: int) -> Column:
     """Fails a text in which a smaller share of the words is different. Case counts."""
-    return 100 * F.array_size(F.array_distinct(_words())).cast("long") < min_percent * F.array_size(_words()).cast("long")
+    different, words = (F.array_size(own).cast("long") for own in (F.array_distinct(_words()), _words()))
+    return 100 * different < min_percent * words
 
 
 def too_many_capitals(max_percent: int) -> Column:

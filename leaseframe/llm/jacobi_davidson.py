@@ -20,7 +20,9 @@ def precision(size: int) -> float:
     return 16 * np.sqrt(size) * np.finfo(float).eps
 
 
-def largest_eigenpairs(product: Product, size: int, wanted: int, inner_steps: int = 10) -> tuple[np.ndarray, np.ndarray]:
+def largest_eigenpairs(
+    product: Product, size: int, wanted: int, inner_steps: int = 10
+) -> tuple[np.ndarray, np.ndarray]:
     """The `wanted` largest eigenvalues, falling, and their unit eigenvectors as columns.
 
     Each round takes the best approximations that the search space holds (Rayleigh-Ritz), locks the leading ones whose

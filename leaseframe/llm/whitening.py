@@ -72,9 +72,9 @@ class Whitening:
         return self.variances / (self.total_variance or np.inf)
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """The rows that take part, with `whitened`, one value per component, in place of `vector` and of any such column.
+        """The rows that take part, with `whitened`, one value per component, in place of `vector`.
 
-        Dimensions beyond those of the fit are ignored.
+        A column that has this name already is replaced. Dimensions beyond those of the fit are ignored.
         """
         others = [f"`{name}`" for name in vectors.columns if name not in ("vector", "whitened")]
         rows = _usable(vectors).select("vector", *[F.struct(*others).alias("carried")] * bool(others))
@@ -143,9 +143,9 @@ class _Blocks:
         def add_up(batches: Batches) -> Iterator[Columns]:
             total = np.zeros(shape)
             for batch in batches:
-                for rows, width, entries in zip(batch["rows"].to_pylist(), batch["width"].to_pylist(), batch["entries"]):
+                for rows, width, entries in zip(*batch.to_pydict().values()):
                     block = np.full((rows, full_width), fill, float)
-                    block[:, :width] = np.frombuffer(entries.as_py()).reshape(rows, width)
+                    block[:, :width] = np.frombuffer(entries).reshape(rows, width)
                     total += total_of(block)
             yield np.arange(total.size), total.ravel()
 
