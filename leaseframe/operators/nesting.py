@@ -1,54 +1,58 @@
 """Turning child rows into sorted lists inside one row per parent."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def documents_by(
-    parents: DataFrame, key: str, children: Mapping[str, DataFrame], fields: Mapping[str, Sequence[str]]
+    parents: DataFrame,
+    key: str,
+    children: Mapping[str, DataFrame],
+    fields: Mapping[str, Sequence[str]],
+    required: str | None = None,
 ) -> DataFrame:
     """The parents with one list for each kind of children: structs of its `fields`, ascending with nulls last.
 
-    A child counts as often as its column `copies` says, if it has one. All kinds are stacked and gathered in one
-    shuffle, so lists never multiply each other. Kinds that are given the same DataFrame share its rows, in the order of
-    the first of them. Spark's own sort, which can spill, turns the order of the fields into one integer, and only that
-    is kept beside an entry.
+    A child counts as often as its column `copies` says, if it has one. Parents without a child of the `required` kind
+    are left out. Kinds that are given the same DataFrame share its rows, in the order of the first of them.
+
+    All kinds are stacked and gathered in one shuffle, so lists never multiply each other. Spark's own sort, which can
+    spill, turns the order of the fields into one integer, and only that is kept beside an entry.
     """
-    entries = [
-        rows.selectExpr(
-            key,
-            f"{kind} AS _kind",
-            "int(copies) AS _copies" if "copies" in rows.columns else "1 AS _copies",
-            *(f"struct({', '.join(fields[name])}) AS {name}" for name in children if children[name] is rows),
-        )
-        for kind, rows in enumerate(dict.fromkeys(children.values()))
-    ]
-    order = (F.asc_nulls_last(f"{name}.{field}") for name in children for field in fields[name])
-    # A parent's own row has no kind, and so comes first.
-    in_order = Window.partitionBy(key).orderBy("_kind", *order).rowsBetween(Window.unboundedPreceding, 0)
+    sources = {rows: [name for name in children if children[name] is rows] for rows in children.values()}
+    is_counted = {name: "copies" in rows.columns for name, rows in children.items()}
+
+    def stacked(rows: DataFrame, kind: int, structs: Mapping[str, Sequence[str]], copies: str = "1") -> DataFrame:
+        own = {name: f"struct({', '.join(names)})" for name, names in structs.items()}
+        return rows.selectExpr(key, str(kind), copies, *(own.get(name, "NULL") for name in ("_parent", *children)))
 
     def listed(name: str) -> Column:
-        own = ", ".join(f"{name}.{field}" for field in fields[name])
-        is_counted = "copies" in children[name].columns
-        entry = f"struct(_place, {'_copies, ' * is_counted}{own})"
-        return F.expr(f"sort_array(collect_list(if({name} IS NULL, NULL, {entry})))").alias(name)
+        entry = ", ".join(["_place", *["_copies"] * is_counted[name], *(f"{name}.{field}" for field in fields[name])])
+        return F.expr(f"sort_array(collect_list(struct({entry})) FILTER (WHERE {name} IS NOT NULL)) AS {name}")
 
     def written_out(name: str) -> Column:
-        if "copies" not in children[name].columns:
-            return only_fields(name, fields[name])
-        return F.flatten(F.zip_with(only_fields(name, fields[name]), f"{name}._copies", F.array_repeat))
+        once, copies = only_fields(name, fields[name]), f"{name}._copies"
+        if not is_counted[name]:
+            return once
+        return F.when(F.array_max(copies) > 1, F.flatten(F.zip_with(once, copies, F.array_repeat))).otherwise(once)
 
-    own_rows = parents.select(key, F.struct(*parents.drop(key).columns).alias("_parent"))
+    layers = [stacked(parents, 0, {"_parent": [name for name in parents.columns if name != key]})] + [
+        stacked(rows, kind, {name: fields[name] for name in names}, "int(copies)" if is_counted[names[0]] else "1")
+        for kind, (rows, names) in enumerate(sources.items(), 1)
+    ]
+    order = ", ".join(f"{name}.{field} NULLS LAST" for name, *_ in sources.values() for field in fields[name])
+    so_far = f"OVER (PARTITION BY {key} ORDER BY _kind, {order} ROWS UNBOUNDED PRECEDING)"
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries, own_rows)
-        .where(F.col(key).isNotNull())
-        .withColumns({"_place": F.row_number().over(in_order), "_has_parent": F.count("_parent").over(in_order) > 0})
-        .where("_has_parent")
+        reduce(DataFrame.union, layers)
+        .toDF(key, "_kind", "_copies", "_parent", *children)
+        .selectExpr("*", f"row_number() {so_far} AS _place", f"min(_kind) {so_far} = 0 AS _has_parent")
+        .where(f"_has_parent AND {key} IS NOT NULL")
         .groupBy(key)
         .agg(F.any_value("_parent", True).alias("_parent"), *map(listed, children))
+        .where(f"size({required}) > 0" if required else "true")
         .select(key, "_parent.*", *(written_out(name).alias(name) for name in children))
     )
 

@@ -5,7 +5,7 @@ from datetime import date
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
@@ -74,12 +74,12 @@ class LeaseAbstract(_Abstract):
 
         Rates per square foot use the base area rounded to whole feet, with 0 and null read as 1.
         """
-        return repeated(self._counted_charges(), "copies").drop("copies")
+        return repeated(self._described(self._history_in_parts()), "copies").drop("copies")
 
     def documents(self) -> DataFrame:
         """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
-        lists = {"charges": self._counted_charges()} | self._other_lists()
-        documents = documents_by(self._headers(), "lease_id", lists, LIST_FIELDS).where("size(charges) > 0")
+        lists = {"charges": self._described(self._history_by_charge())} | self._other_lists()
+        documents = documents_by(self._headers(), "lease_id", lists, LIST_FIELDS, required="charges")
         own = {name: F.expr(f"if(is_placed, {name}, array())") for name in _NEED_OWN_PROPERTY if name in lists}
         return documents.withColumns(own).drop("is_placed")
 
@@ -92,31 +92,41 @@ class LeaseAbstract(_Abstract):
         return on_units_in(self.portfolio.lease_units, self.portfolio, self.scope)
 
     @cached_property
-    def _charges_in_force(self) -> DataFrame:
-        """The charges of each pair in force, with the number of lease-unit rows that state it."""
+    def _pairs(self) -> DataFrame:
+        """The pairs in force, each once, with the number of lease-unit rows that state it."""
         in_force = self._lease_units.join(self._leases, "lease_id").where(taken_on() <= self.as_of)
         located = in_force.join(units_in(self.portfolio, self.scope), "unit_id").groupBy(*HOLDING)
-        pairs = located.agg(*carried("property_name", "unit_name", "base_area"), F.count("*").alias("unit_rows"))
+        return located.agg(*carried("property_name", "unit_name", "base_area"), F.count("*").alias("unit_rows"))
+
+    @cached_property
+    def _charges(self) -> DataFrame:
         charges = on_units_in(self.portfolio.charges, self.portfolio, self.scope)
-        rows = charges.select("charge_id", *HOLDING, "item_id", "terminate_date").join(pairs, HOLDING)
-        if self.LISTS_UNCHARGED_UNITS:
-            rows = rows.unionByName(not_matching(pairs, charges, HOLDING), allowMissingColumns=True)
-        return materialize(rows, "charges-in-force")
-
-    def _counted_charges(self) -> DataFrame:
-        """The different rows of `charges`, each with its number of `copies`."""
-        charges, amounts = self._charges_in_force, amounts_in(self.portfolio, self.scope)
-        amounts = amounts.groupBy(*amounts.columns).agg(F.count("*").alias("copies"))
-        amounts = splittable_join(amounts, charges, ["charge_id"], "semi")
-        latest = amounts.groupBy("charge_id").agg(
-            F.expr(f"max(effective_date) FILTER (WHERE effective_date <= DATE '{self.as_of}') AS current_since"),
-            F.expr("sum(copies) AS amounts"),
-        )
+        return charges.select("charge_id", *HOLDING, "item_id", "terminate_date")
+
+    def _counted_amounts(self) -> DataFrame:
+        amounts = amounts_in(self.portfolio, self.scope)
+        return amounts.groupBy(*amounts.columns).agg(F.count("*").alias("copies"))
+
+    def _current_since(self) -> Column:
+        return F.max(F.when(F.col("effective_date") <= self.as_of, F.col("effective_date")))
+
+    def _history_by_charge(self) -> DataFrame:
+        """The charges in force with their different amounts, each in one task, as a document needs them anyway."""
+        rows = self._charges.join(self._pairs, HOLDING).join(self._counted_amounts(), "charge_id", "left")
+        return rows.withColumn("current_since", self._current_since().over(Window.partitionBy("charge_id")))
+
+    def _history_in_parts(self) -> DataFrame:
+        """The same rows by joins that can split a charge with very many amounts."""
+        charges = materialize(self._charges.join(self._pairs, HOLDING), "charges-in-force")
+        amounts = splittable_join(self._counted_amounts(), charges, ["charge_id"], "semi")
+        latest = amounts.groupBy("charge_id").agg(*named(current_since=self._current_since(), amounts=F.sum("copies")))
         dated = splittable_join(charges, latest, ["charge_id"], "left")
-        rows = join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
-        if self.LISTS_UNCHARGED_UNITS:
-            rows = rows.unionByName(charges.where("charge_id IS NULL"), allowMissingColumns=True)
+        return join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
 
+    def _described(self, rows: DataFrame) -> DataFrame:
+        """A history as the different rows of `charges`, each with its number of `copies`."""
+        if self.LISTS_UNCHARGED_UNITS:
+            rows = rows.unionByName(not_matching(self._pairs, self._charges, HOLDING), allowMissingColumns=True)
         area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
         figures = named(
             charge_status=F.expr(

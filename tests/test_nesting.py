@@ -37,4 +37,4 @@ def test_the_extended_abstract_needs_few_shuffles_and_scans(spark, sample_export
         return reports.ExtendedLeaseAbstract(Portfolio.from_export(session, sample_export), STANDARD.as_of).documents()
 
     shuffles, scans = plan_costs(spark, documents, monkeypatch)
-    assert shuffles <= 33 and scans <= 22
+    assert (shuffles, scans) == (27, 19)
