@@ -46,6 +46,14 @@ class Folder:
         listing = self._files.listStatus(self._location) if self.exists() else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def data_files(self, depth: int = 0) -> list[str]:
+        """The sorted relative paths of the files that Spark wrote here, below `depth` levels of subfolders."""
+        found = {"": self._location}
+        for _ in range(depth + 1):
+            inside = ((above, own.getPath()) for above, path in found.items() for own in self._files.listStatus(path))
+            found = {f"{above}/{path.getName()}": path for above, path in inside}
+        return sorted(name[1:] for name in found if name.rpartition("/")[2].startswith("part-"))
+
     def write_file(self, name: str, content: bytes) -> str:
         """Write a new file into the folder and return its full address."""
         location = self._files.makeQualified((self / name)._location)

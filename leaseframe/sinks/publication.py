@@ -68,14 +68,14 @@ class Draft(Edition):
     ) -> None:
         """Add a table, laid out as by `write_rows`. Several threads may add tables at once."""
         rows, own = writable(rows, file_format), f"{self._attempt}/{name}"
-        writer_of(rows, file_format, [split_by] if split_by else [], order).save(f"{self.folder.path}/{own}")
-        written = reader_of(self.folder.spark, rows.schema, file_format).load(f"{self.folder.path}/{own}").inputFiles()
+        target, levels = self.folder / own, [split_by] if split_by else []
+        writer_of(rows, file_format, levels, order).save(target.path)
         self.tables[name] = {
             "folder": own,
             "format": file_format,
             "split_by": split_by,
             "schema": rows.schema.jsonValue(),
-            "files": sorted(unquote(address).rpartition(f"{own}/")[2] for address in written),
+            "files": target.data_files(len(levels)),
         }
 
     def include(self, edition: Edition) -> None:
