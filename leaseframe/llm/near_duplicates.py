@@ -3,8 +3,8 @@
 1. Documents whose shingle sets have one 128-bit digest become one node, so exact copies cost nothing further.
 2. Bands of registers put nodes into buckets. Each member is compared with its bucket's most central member only,
    which links a large group of near copies into a *star* with one comparison per member.
-3. Where a bucket still holds several stars, members of different stars are compared. In a crowded bucket only those
-   that share one of their rarest shingles are, which every pair at the threshold does (Xiao et al., 2008).
+3. Where a bucket still holds several stars, members of different stars are compared. Crowded buckets are pooled, and
+   only those of their members are compared whose differences from the majority allow a link (see `crowds`).
 
 To compare is to test the joint likelihood of the two sketches, and if that passes, to count on the full shingle sets.
 """
@@ -13,12 +13,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.folders import materialize
@@ -26,6 +26,7 @@ from leaseframe.functions.columns import carried
 from leaseframe.llm import setsketch
 from leaseframe.llm.arrays import GOLDEN, mix, offsets_of, owners_of, runs
 from leaseframe.llm.components import smallest_reachable
+from leaseframe.llm.crowds import as_other, close_pairs, mixed, pairs_across_stars
 from leaseframe.llm.rows import row_key, split_by_keys
 from leaseframe.llm.tasks import Batches, Columns, annotate, list_column, map_batches, text_column
 from leaseframe.llm.texts import Texts
@@ -72,11 +73,15 @@ class NearDuplicates:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, that with the smallest id, with all its columns. Repeated rows stay once."""
+        """Exactly one row of each group, that with the smallest id, with all its columns. Repeated rows stay once.
+
+        Of rows that tie in id and text, the one stays whose other columns come first as JSON.
+        """
         copies = self._with_firsts(docs).groupBy("key", "first").agg(F.count("*").alias("copies"))
         affected = materialize(copies.where("key <> first OR copies > 1"), "duplicates")
         doubtful, untouched = split_by_keys(docs, affected)
-        staying = doubtful.dropDuplicates(["key"]).join(affected.where("key <> first"), "key", "anti")
+        first_row = F.min_by("document", F.to_json(F.col("document").dropFields("text"))).alias("document")
+        staying = doubtful.groupBy("key").agg(first_row).join(affected.where("key <> first"), "key", "anti")
         return untouched.unionByName(staying).select("document.*")
 
     def sketches(self, docs: DataFrame) -> DataFrame:
@@ -106,10 +111,11 @@ class NearDuplicates:
         spokes = self._confirmed(members.where("node <> hub").selectExpr("node", "hub AS other"), suspects, texts)
         unsettled = _unsettled(members, spokes)
         is_crowded = F.col("size") > self.crowded_bucket
-        crowded = unsettled.where(is_crowded).groupBy("node").agg(F.max("star").alias("star")).join(texts, "node")
-        roomy = unsettled.where(~is_crowded)
-        pairs = _pairs_across_stars(roomy, roomy, "bucket").select("node", "other")
-        return spokes.union(self._confirmed(pairs.union(self._sharing_rare_shingles(crowded)), suspects, texts))
+        crowded, roomy = unsettled.where(is_crowded), unsettled.where(~is_crowded)
+        pairs = pairs_across_stars(roomy, roomy, "bucket").select("node", "other")
+        if not crowded.isEmpty():
+            pairs = pairs.union(self._pairs_in_crowds(crowded, texts))
+        return spokes.union(self._confirmed(pairs, suspects, texts))
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Each `node` in each `bucket` of `size` two or more, with the `hub`: the member with most `company` in all."""
@@ -123,19 +129,15 @@ class NearDuplicates:
         hubs = members.withColumn("company", company).groupBy("bucket").agg(central).select("bucket", "central.*")
         return materialize(splittable_join(members, hubs, ["bucket"]), "buckets")
 
-    def _sharing_rare_shingles(self, crowded: DataFrame) -> DataFrame:
-        """Pairs from different stars whose rarest common shingle leaves both enough commoner ones for a link."""
-        listed = annotate(crowded, [F.col("node"), F.col("star")], "shingles array<long>", self._shingle_lists)
-        listed = materialize(listed, "shingles").withColumn("size", F.array_size("shingles").cast("long"))
-        held = listed.select("node", "star", "size", F.explode("shingles").alias("shingle"))
-        shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-        ranked = splittable_join(held, shared, ["shingle"]).withColumn("rest", F.row_number().over(commonest_first))
-        rare = ranked.where(self._similar(F.col("rest"), F.col("size"), F.col("rest"))).drop("holders")
-        rare = materialize(rare, "rare-shingles")
-        pairs = _pairs_across_stars(_mixed(rare, "shingle"), rare, "shingle")
-        possible = self._similar(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
-        return pairs.where(possible).select("node", "other")
+    def _pairs_in_crowds(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
+        """Candidates in crowded buckets. A bucket joins the `crowd` of the most central star that its members meet."""
+        meeting = crowded.withColumn("met", F.max("main_star").over(Window.partitionBy("node")))
+        crowds = meeting.groupBy("bucket").agg(F.max("met")["hub"].alias("crowd"))
+        own = splittable_join(crowded, crowds, ["bucket"]).groupBy("node")
+        members = own.agg(F.max("star").alias("star"), F.collect_set("crowd").alias("crowd")).join(texts, "node")
+        kept = [F.col(name) for name in ("crowd", "node", "star")]
+        listed = annotate(members, kept, "shingles array<long>", self._shingle_lists)
+        return close_pairs(materialize(listed, "shingles").withColumn("crowd", F.explode("crowd")), self._ratio)
 
     def _confirmed(self, pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs (`node`, `other`) that pass the likelihood test and then the exact one, with their places."""
@@ -143,8 +145,12 @@ class NearDuplicates:
         likely = _with_both(map_batches(sketched, "node long, other long", self._likely), texts)
         return materialize(map_batches(likely, likely.drop("text", "other_text").schema, self._linked), "links")
 
-    def _similar(self, common: Column | int, size: Column | int, other_size: Column | int) -> Column | bool:
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    def _similar(self, common: int, size: int, other_size: int) -> bool:
+        ratio = self._ratio
         return common * (ratio.denominator + ratio.numerator) >= (size + other_size) * ratio.numerator
 
     def _shingle_hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -212,25 +218,8 @@ def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
     star = F.when(F.col("linked"), F.struct("company", "hub")).otherwise(F.expr("struct(0L AS company, node AS hub)"))
     starred = rows.withColumn("linked", is_linked).withColumn("star", F.max(star).over(node))
     in_question = starred.where("size > 2").select("bucket", "size", "node", "star")
-    return materialize(_mixed(in_question, "bucket"), "unsettled")
-
-
-def _mixed(members: DataFrame, key: str) -> DataFrame:
-    """The members of keys that hold several stars, with the most central of these as `main_star`."""
-    stars = members.groupBy(key).agg(F.min("star").alias("least"), F.max("star").alias("main_star"))
-    return splittable_join(members, stars.where("least <> main_star").drop("least"), [key])
-
-
-def _pairs_across_stars(mixed: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Members of one key in different stars. Those of its main star are never paired with each other."""
-    others = _as_other(members).withColumnRenamed(f"other_{key}", key)
-    pairs = splittable_join(mixed.where("star <> main_star"), others, [key])
-    return pairs.where("star < other_star")
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*("other" if name == "node" else f"other_{name}" for name in rows.columns))
+    return materialize(mixed(in_question, "bucket"), "unsettled")
 
 
 def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    return splittable_join(splittable_join(pairs, details, ["node"]), _as_other(details), ["other"])
+    return splittable_join(splittable_join(pairs, details, ["node"]), as_other(details), ["other"])

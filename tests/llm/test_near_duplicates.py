@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pytest import approx
 
+from leaseframe.folders import materialize
 from leaseframe.llm import queries, setsketch
 from leaseframe.llm.arrays import mix
 from leaseframe.llm.components import smallest_reachable
@@ -77,6 +78,28 @@ def test_crowded_buckets_lose_no_link(spark):
     assert bag(NearDuplicates(4, crowded_bucket=4).groups(documents(spark, corpus.items()))) == brute_force(corpus, 4)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    draw, template, pages = random.Random(4), prose(200, 4).split(), 4000
+    edits = [set(draw.sample(range(200), 4)) for _ in range(pages)]
+    texts = [" ".join(f"x{page}" if at in edits[page] else template[at] for at in range(200)) for page in range(pages)]
+    compared, confirmed = [], NearDuplicates._confirmed
+
+    def counting(operator, pairs, *details):
+        pairs = materialize(pairs.distinct(), "pairs")
+        compared.append(pairs.count())
+        return confirmed(operator, pairs, *details)
+
+    monkeypatch.setattr(NearDuplicates, "_confirmed", counting)
+    groups = dict(bag(NearDuplicates(4).groups(documents(spark, enumerate(texts))), "doc_id", "component_id").keys())
+
+    intact = np.float32([[own.isdisjoint(range(start, start + 4)) for start in range(197)] for own in edits])
+    links, smallest = np.argwhere(9 * (intact @ intact.T) >= 4 * 2 * 197), np.arange(pages)
+    while (smallest[links[:, 0]] != smallest[links[:, 1]]).any():
+        np.minimum.at(smallest, links[:, 0], smallest[links[:, 1]])
+    assert groups == dict(enumerate(smallest.tolist()))
+    assert sum(compared) < 0.02 * pages * (pages - 1) / 2, compared
+
+
 def test_odd_documents_are_grouped(odd_docs):
     linked = [(4, 36, 4, True), (4, 36, 4, True), (5, 36, 4, False), (None, 36, 4, False)]
     sizes = {1: 0, 2: 0, 3: 0, None: 0, 5: 26, 6: 1, 7: 1, -8: 1, 1 << 40: 169_996}
@@ -89,5 +112,11 @@ def test_one_whole_row_of_each_group_stays(spark, odd_docs):
     assert bag(NearDuplicates().deduplicate(odd_docs)) == bag(documents(spark, staying))
 
 
+def test_of_rows_that_tie_in_id_and_text_the_first_as_json_stays(spark):
+    rows = [(1, "the same words", source) for source in ("web", "books", "news")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    assert NearDuplicates().deduplicate(docs).collect() == [rows[1]]
+
+
 def test_no_documents_have_no_groups(no_docs):
     assert NearDuplicates().groups(no_docs).collect() == []
