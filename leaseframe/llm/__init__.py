@@ -3,7 +3,8 @@
 Operators take a DataFrame of documents with the columns `doc_id` and `text`. Unless one says otherwise:
 
 - It returns one row for each input row, so repeated rows and null ids pass through and no rows give no rows.
-- It reads whole texts, however long. A null text counts as empty, and bytes that are not UTF-8 as U+FFFD.
+- It reads whole texts and never cuts one short, so a task needs memory for some tens of times the longest.
+- A null text counts as empty, and bytes that are not UTF-8 as U+FFFD.
 - It ignores all other columns, whatever their names. With `keep_rows`, it returns each input row untouched in a
   struct column `document`, so that a filter needs no join.
 """

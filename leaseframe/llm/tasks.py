@@ -22,6 +22,7 @@ from leaseframe.llm.texts import Texts
 MB = 1 << 20
 CHUNK_ROWS = 512
 _CELLS_PER_PART = 1 << 14
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -44,6 +45,7 @@ def map_batches(rows: DataFrame, schema: str | StructType, work: Callable[[Batch
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        release_memory()
         yield from (record_batch(columns, arrow_schema) for columns in work(batches))
         release_memory()
 
@@ -52,8 +54,10 @@ def map_batches(rows: DataFrame, schema: str | StructType, work: Callable[[Batch
 
 def release_memory() -> None:
     """Give freed memory back to the system. Workers are reused, and would keep the peak of every task they ever ran."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    # With one allocator for Arrow and NumPy, each reuses what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
 
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -131,7 +135,12 @@ def share_file(spark: SparkSession, purpose: str, content: bytes) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library although it is not installed on their machines."""
+    """Let Python workers import this library although it is not installed on their machines.
+
+    Unless the session has its own limit, Arrow batches are also held to the size of the largest chunk.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * MB)
     _ship_once(spark.sparkContext)
 
 

@@ -37,7 +37,7 @@ from leaseframe.llm.texts import Texts
 from leaseframe.llm.transducer import Lexicon, compile_lexicon
 from leaseframe.llm.vocabulary import Vocabulary
 
-_CHUNK_BYTES = 4 * MB
+_CHUNK_BYTES = 2 * MB
 _LONGEST_LEXICON_WORD = 48
 
 
