@@ -14,8 +14,10 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from leaseframe.llm.arrays import offsets_of, owners_of, ranges
+from leaseframe.llm.texts import Texts
 
 _HASHED_BYTES = 4
+_WINDOWS_AT_ONCE = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -44,8 +46,11 @@ class Parser:
 
         Unlike a test of the hash modulo a number, this bounds the phrases' length in any text (Edgar, 2021).
         """
-        if len(data) < self.width:
-            return np.zeros(0, np.int64)
+        starts = range(0, len(data) - self.width + 1, _WINDOWS_AT_ONCE)
+        found = (start + self._triggers_in(data[start : start + _WINDOWS_AT_ONCE + self.width - 1]) for start in starts)
+        return np.concatenate([np.zeros(0, np.int64), *found])
+
+    def _triggers_in(self, data: np.ndarray) -> np.ndarray:
         hashes = np.ndarray(len(data) - _HASHED_BYTES + 1, "<u4", data, strides=(1,)) * _MULTIPLIER
         lowest, covered = hashes, 1
         while covered <= self.gap:
@@ -88,11 +93,20 @@ class Parser:
     def _parse_ranks(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inverse suffix array of the parse, and the bytes that each of its suffixes shares with the one before.
 
-        As no phrase is a prefix of another, sequences of phrases compare as their bytes do.
+        The text from each trigger on becomes a sequence of phrase ranks, the last of which may be that of a phrase's
+        beginning. As no phrase is a prefix of another, these sequences compare as their bytes do.
         """
-        ordered, ranks = np.unique(_strings(cut(data, starts, lengths, self.depth)), return_inverse=True)
-        ordered = ordered.view(np.uint8).reshape(-1, self.depth)
-        return ranks, np.append(0, (ordered[1:] != ordered[:-1]).argmax(axis=1))
+        rows = cut(data, starts, lengths, self.depth + 1)
+        owners, begins = np.divmod(self.triggers(rows.ravel()), self.depth + 1)
+        owners, begins = (column[begins + self.width <= lengths[owners]] for column in (owners, begins))
+        following = np.searchsorted(owners, owners, "right") - np.arange(len(owners)) - 1
+        ends = np.where(following > 0, np.roll(begins, -1) + self.width, lengths[owners])
+        parse = _ranks(cut(data, starts[owners] + begins, ends - begins, self.depth))
+        from_start = _suffix_ranks(parse, following)[begins == 0]
+        _, examples, ranks = np.unique(from_start, return_index=True, return_inverse=True)
+        differences = np.diff(rows[examples], axis=0) != 0
+        differences[:, -1] = True
+        return ranks, np.append(0, differences.argmax(axis=1))
 
 
 def cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
@@ -104,3 +118,18 @@ def cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -
 
 def _strings(rows: np.ndarray) -> np.ndarray:
     return rows.view(f"S{rows.shape[1]}").ravel()
+
+
+def _ranks(rows: np.ndarray) -> np.ndarray:
+    """Each row's place among the different rows. Only those are sorted."""
+    encoded = Texts(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_arrow().dictionary_encode()
+    order = np.argsort(_strings(Texts.of(encoded.dictionary).data.reshape(-1, rows.shape[1])))
+    return np.argsort(order)[encoded.indices.to_numpy()]
+
+
+def _suffix_ranks(parse: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The rank of each suffix of some sequences, by prefix doubling, given how many symbols are `following` each."""
+    for doubling in range(int(following.max()).bit_length()):
+        onward = np.where(following >> doubling, np.roll(parse, -1 << doubling) + 1, 0)
+        parse = np.unique(parse << 32 | onward, return_inverse=True)[1]
+    return parse

@@ -14,29 +14,39 @@ Fingerprints only rule places out. Whatever is removed has been compared byte fo
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leaseframe.llm.arrays import GOLDEN, mix, octets, offsets_of, owners_of, ranges, reduce_pieces, runs, slices
+from leaseframe.llm.messages import MESSAGES, Network
 from leaseframe.llm.prefix_free import Parser, cut
-from leaseframe.llm.tasks import MB, Columns, identity, list_column, record_batch, ship_library, text_column
+from leaseframe.llm.tasks import (
+    MB,
+    Columns,
+    identity,
+    list_column,
+    record_batch,
+    release_memory,
+    ship_library,
+    text_column,
+)
 from leaseframe.llm.texts import Texts
+from leaseframe.operators.spans import repeated
 
-_MESSAGES = "target int, kind string, payload binary"
 # How many documents of a block hold a trigger; in the answer, how many of the corpus do.
-_TRIGGER = np.dtype([("fingerprint", "<u4"), ("documents", "<u2")])
+_TRIGGER = np.dtype([("target", "<i4"), ("sender", "<i4"), ("fingerprint", "<u8"), ("documents", "<u2")])
 # The `count` suffixes of a block from `start` on are repeats, or if there is a `source`, are so wherever those are.
-_VERDICT = np.dtype([("start", "<i4"), ("count", "u1"), ("source", "<i4")])
+_VERDICT = np.dtype([("start", "<i4"), ("count", "u1"), ("source", "<i4"), ("target", "<i4")])
 _NO_SOURCE = -1
-_SUFFIXES_AT_ONCE = 1 << 18
+_SUFFIXES_AT_ONCE = 1 << 17
+# Fingerprints have 64 bits. This many more travel than the corpus's size has, so under 1 in 100 looks shared by chance.
+_SPARE_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -48,12 +58,13 @@ class RepeatedPassages:
     texts, no rows and extra columns follow the package's rules.
 
     `block_bytes` sets the memory of a task, which is about fifty times as much. A trigger in `hot_documents` documents
-    or more counts as very frequent. Neither changes the result.
+    or more counts as very frequent, and a task writes to at most `fan_out` others. None of these changes the result.
     """
 
     min_bytes: int = 50
     block_bytes: int = 4 * MB
     hot_documents: int = 10_000
+    fan_out: int = 512
 
     def find(self, docs: DataFrame, whole_characters: bool = False, keep_rows: bool = False) -> DataFrame:
         """Each document's `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, `stop`) and the `kept` bytes.
@@ -62,18 +73,25 @@ class RepeatedPassages:
         With `keep_rows`, the text in `document` is empty unless it was null.
         """
         ship_library(docs.sparkSession)
-        size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + self.min_bytes)).first()[0]
-        job = _Job(Parser(self.min_bytes), max(math.ceil((size or 0) / self.block_bytes), 1), self.hot_documents)
         carried = F.struct(*identity(keep_rows))
         if keep_rows:
             carried = carried.withField("document.text", F.when(F.col("text").isNotNull(), ""))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(job.blocks)).cast("int")
-        rows = docs.select(block.alias("block"), carried.alias("carried"), text_column())
-
-        reports = _each_group(rows, "block", job.report_triggers, f"{_MESSAGES}, sender int")
-        shared = _each_group(reports, "target", job.find_shared, _MESSAGES)
-        phrases = _deliver(shared, rows, job.send_phrases, _MESSAGES)
-        verdicts = _each_group(phrases, "target", job.judge, _MESSAGES)
+        rows = docs.select(carried.alias("carried"), text_column())
+        row_hash = F.xxhash64(F.to_json("carried"), "text")
+        row_bytes = F.zeroifnull(F.octet_length("text")) + self.min_bytes
+        weights = rows.groupBy(row_hash).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("copies"))
+        size, heaviest = weights.selectExpr("zeroifnull(sum(bytes))", "max(if(copies > 1, bytes, 0))").first()
+        # Counting equal rows takes a shuffle of the texts, which pays only where they would overfill their block.
+        if is_swollen := (heaviest or 0) > self.block_bytes:
+            counted = rows.groupBy("carried", "text").count()
+            rows = counted.select(F.col("carried").withField("copies", F.col("count")).alias("carried"), "text")
+        job = self._job(size)
+        rows, carry = rows.withColumn("block", F.pmod(row_hash, F.lit(job.network.size)).cast("int")), job.network.carry
+
+        reports = carry(_each_group(rows, "block", job.report_triggers))
+        shared = carry(_each_group(reports, "target", job.find_shared))
+        phrases = carry(_deliver(shared, rows, job.send_phrases, MESSAGES))
+        verdicts = carry(_each_group(phrases, "target", job.judge))
 
         added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
         schema = StructType([rows.schema["carried"], *added])
@@ -82,7 +100,8 @@ class RepeatedPassages:
         def apply(documents: pa.Table, messages: pa.Table) -> pa.Table:
             return pa.table(record_batch(job.apply(documents, messages, whole_characters), arrow_schema))
 
-        return _deliver(verdicts, rows, apply, schema).select("carried.*", *added.names)
+        found = _deliver(verdicts, rows, apply, schema).select("carried.*", *added.names)
+        return repeated(found, "copies").drop("copies") if is_swollen else found
 
     def remove(self, docs: DataFrame, length_column: str | None = None) -> DataFrame:
         """The documents, with all their columns, without their repeats. Those of which nothing is left are dropped.
@@ -97,23 +116,35 @@ class RepeatedPassages:
             document = document.withField(length_column, length.otherwise(F.col("document")[length_column]))
         return found.select(document.alias("document")).select("document.*")
 
+    def _job(self, corpus_bytes: int) -> "_Job":
+        parser, blocks = Parser(self.min_bytes), max(math.ceil(corpus_bytes / self.block_bytes), 1)
+        kinds = {"trigger": _TRIGGER, "phrase": _phrase_type(parser), "verdict": _VERDICT}
+        network = Network(blocks, kinds, self.fan_out)
+        return _Job(parser, network, min(max(corpus_bytes.bit_length() + _SPARE_BITS, 32), 64), self.hot_documents)
+
 
-def _each_group(rows: DataFrame, key: str, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def _each_group(rows: DataFrame, key: str, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
     def run(group: pa.Table) -> pa.Table:
-        return step(group)
+        return _tidily(step, group)
 
-    return rows.groupBy(key).applyInArrow(run, schema)
+    return rows.groupBy(key).applyInArrow(run, MESSAGES)
 
 
 def _deliver(
     messages: DataFrame, rows: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
 ) -> DataFrame:
     def run(block: pa.Table, received: pa.Table) -> pa.Table:
-        return step(block, received)
+        return _tidily(step, block, received)
 
     return rows.groupBy("block").cogroup(messages.groupBy("target")).applyInArrow(run, schema)
 
 
+def _tidily(step: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    result = step(*tables)
+    release_memory()
+    return result
+
+
 class _Block:
     """The documents of a block, in an order that is the same whenever the block is read."""
 
@@ -125,13 +156,14 @@ class _Block:
         self.texts = Texts.of(rows["text"].take(order))
         self.ids = ids.take(order).drop_null().to_numpy()
 
-    def triggers(self, parser: Parser) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def triggers(self, parser: Parser, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, document number and fingerprint of each trigger within a document that has an id."""
         offsets = self.texts.offsets[: len(self.ids) + 1]
         starts = parser.triggers(self.texts.data[: offsets[-1]])
         owners = owners_of(np.diff(np.searchsorted(starts, offsets)))
         whole = starts + parser.width <= offsets[1:][owners]
-        return starts[whole], owners[whole], _fingerprints(self.texts.data, starts[whole], parser.width)
+        fingerprints = _fingerprints(self.texts.data, starts[whole], parser.width)
+        return starts[whole], owners[whole], fingerprints >> 64 - bits << 64 - bits
 
 
 @dataclass(frozen=True)
@@ -139,67 +171,59 @@ class _Job:
     """The steps that run in tasks. There are as many shards as blocks, so they are of the same size or smaller."""
 
     parser: Parser
-    blocks: int
+    network: Network
+    fingerprint_bits: int
     hot_documents: int
 
-    @property
-    def phrase_type(self) -> np.dtype:
-        """`count` suffixes from `start` on, whose first trigger is `lead` bytes after it, and the bytes they cover."""
-        place = [("doc_id", "<i8"), ("block", "<i4"), ("start", "<i4"), ("key", "<u4")]
-        return np.dtype([*place, ("count", "u1"), ("lead", "u1"), ("text", "u1", self.parser.depth + self.parser.gap)])
-
     def report_triggers(self, rows: pa.Table) -> pa.Table:
-        _, owners, fingerprints = _Block(rows).triggers(self.parser)
-        holdings = np.sort(fingerprints << 32 | owners.view(np.uint64))
-        fingerprints = holdings[runs(holdings)[0]] >> 32
-        firsts, documents = runs(fingerprints)
-        reports = _records(_TRIGGER, fingerprints[firsts], np.minimum(documents, 0xFFFF))
-        messages = _pack("trigger", reports, self._shard_of(reports["fingerprint"]))
-        return messages.append_column("sender", pa.repeat(rows["block"][0], len(messages)))
+        _, owners, fingerprints = _Block(rows).triggers(self.parser, self.fingerprint_bits)
+        different, places = np.unique(fingerprints, return_inverse=True)
+        holdings = np.sort(places << 32 | owners)
+        documents, number = np.bincount(holdings[runs(holdings)[0]] >> 32), rows["block"][0].as_py()
+        reports = _records(_TRIGGER, self._shard_of(different >> 32), number, different, np.minimum(documents, 0xFFFF))
+        return self.network.pack("trigger", reports, number)
 
     def find_shared(self, messages: pa.Table) -> pa.Table:
-        reports, counts = _unpack(messages, "trigger", _TRIGGER)
-        ordered = np.sort(reports["fingerprint"].astype(np.uint64) << 32 | np.arange(len(reports), dtype=np.uint64))
-        order, (firsts, lengths) = ordered.astype(np.uint32), runs(ordered >> 32)
+        reports, number = self.network.unpack(messages, "trigger"), messages["target"][0].as_py()
+        order = np.argsort(reports["fingerprint"])
+        firsts, lengths = runs(reports["fingerprint"][order])
         totals = np.add.reduceat(reports["documents"][order].astype(np.int64), firsts)
         reports["documents"][order] = np.repeat(np.minimum(totals, 0xFFFF), lengths)
-        shared = reports["documents"] > 1
-        return _pack("trigger", reports[shared], np.repeat(messages["sender"].to_numpy(), counts)[shared])
+        reports["target"] = reports["sender"]
+        return self.network.pack("trigger", reports[reports["documents"] > 1], number)
 
     def send_phrases(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
         block, number = _Block(rows), rows["block"][0].as_py()
-        phrases, verdicts = [np.zeros(0, self.phrase_type)], [np.zeros(0, _VERDICT)]
-        for found in self._phrases(block, number, _unpack(messages, "trigger", _TRIGGER)[0]):
+        phrases, verdicts = [np.zeros(0, self.network.kinds["phrase"])], [np.zeros(0, _VERDICT)]
+        for found in self._phrases(block, number, self.network.unpack(messages, "trigger")):
             # Only the earliest of equal phrases travels. The others follow from it.
             leaders = _earliest_equal(found)
             follows = leaders != np.arange(len(found))
             sources = np.where(found["doc_id"] > found["doc_id"][leaders], _NO_SOURCE, found["start"][leaders])
-            verdicts.append(_records(_VERDICT, found["start"], found["count"], sources)[follows])
+            verdicts.append(_records(_VERDICT, found["start"], found["count"], sources, number)[follows])
             phrases.append(found[~follows])
-        phrases, verdicts = np.concatenate(phrases), np.concatenate(verdicts)
-        to_shards = _pack("phrase", phrases, self._shard_of(phrases["key"]))
-        return pa.concat_tables([to_shards, _pack("verdict", verdicts, np.full(len(verdicts), number))])
+        outgoing = {"phrase": phrases, "verdict": verdicts}
+        return pa.concat_tables(self.network.pack(kind, np.concatenate(own), number) for kind, own in outgoing.items())
 
     def judge(self, messages: pa.Table) -> pa.Table:
-        phrases, _ = _unpack(messages, "phrase", self.phrase_type)
+        phrases, verdicts = self.network.unpack(messages, "phrase"), [np.zeros(0, _VERDICT)]
         order = np.argsort(phrases["key"])
         bounds = offsets_of(runs(phrases["key"][order])[1])
-        verdicts, targets = [np.zeros(0, _VERDICT)], [np.zeros(0, np.int32)]
         for keys in slices(bounds, _SUFFIXES_AT_ONCE // self.parser.gap):
             part = phrases[order[bounds[keys.start] : bounds[keys.stop]]]
             counts = part["count"].astype(np.int64)
-            repeated = np.flatnonzero(self._repeated(part))
-            owners, steps = owners_of(counts)[repeated], ranges(0, counts)[repeated]
+            repeats = np.flatnonzero(self._repeated(part))
+            owners, steps = owners_of(counts)[repeats], ranges(0, counts)[repeats]
             firsts, lengths = runs(owners, steps - np.arange(len(steps)))
-            verdicts.append(_records(_VERDICT, part["start"][owners[firsts]] + steps[firsts], lengths, _NO_SOURCE))
-            targets.append(part["block"][owners[firsts]])
-        decided = _pack("verdict", np.concatenate(verdicts), np.concatenate(targets))
+            starts, blocks = part["start"][owners[firsts]] + steps[firsts], part["block"][owners[firsts]]
+            verdicts.append(_records(_VERDICT, starts, lengths, _NO_SOURCE, blocks))
+        decided = self.network.pack("verdict", np.concatenate(verdicts), messages["target"][0].as_py())
         return pa.concat_tables([decided, messages.filter(pc.equal(messages["kind"], "verdict"))])
 
     def apply(self, rows: pa.Table, messages: pa.Table, whole_characters: bool) -> Columns:
         block = _Block(rows)
         data, offsets = block.texts.data, block.texts.offsets
-        starts, stops = self._spans(offsets, _unpack(messages, "verdict", _VERDICT)[0])
+        starts, stops = self._spans(offsets, self.network.unpack(messages, "verdict"))
         if whole_characters:
             continues = np.append(data & 0xC0 == 0x80, False)
             for _ in range(3):
@@ -211,13 +235,13 @@ class _Job:
         return block.carried, block.texts.lengths, list_column(spans, np.diff(first_spans)), kept.to_arrow()
 
     def _shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return keys.astype(np.int64) * self.blocks >> 32
+        return keys.astype(np.int64) * self.network.size >> 32
 
     def _phrases(self, block: _Block, number: int, shared: np.ndarray) -> Iterator[np.ndarray]:
         """The suffixes that have only shared triggers in their first bytes, by phrase, a bounded number at a time."""
         depth, offsets = self.parser.depth, block.texts.offsets
-        triggers, owners, fingerprints = block.triggers(self.parser)
-        places = pc.index_in(fingerprints.astype(np.uint32), pa.array(shared["fingerprint"]))
+        triggers, owners, fingerprints = block.triggers(self.parser, self.fingerprint_bits)
+        places = pc.index_in(fingerprints, pa.array(shared["fingerprint"]))
         documents = np.append(shared["documents"], 0)[places.fill_null(-1).to_numpy()]
         barriers = np.where(documents > 0, offsets[-1], triggers + self.parser.width - 1)
         limits = np.minimum(np.minimum.accumulate(barriers[::-1])[::-1], offsets[1:][owners])
@@ -229,13 +253,13 @@ class _Job:
             is_hot = documents[chosen] >= min(self.hot_documents, 0xFFFF)
             pieces = np.where(is_hot, suffixes[chosen], 1)
             starts, chosen, is_hot = ranges(firsts[chosen], pieces), chosen.repeat(pieces), is_hot.repeat(pieces)
-            counts, keys = np.where(is_hot, 1, suffixes[chosen]), fingerprints[chosen]
-            keys[is_hot] = _fingerprints(block.texts.data, starts[is_hot], depth)
+            counts, keys = np.where(is_hot, 1, suffixes[chosen]), fingerprints[chosen] >> 32
+            keys[is_hot] = _fingerprints(block.texts.data, starts[is_hot], depth) >> 32
             text = cut(block.texts.data, starts, counts + depth - 1, depth + self.parser.gap)
             # The last byte is never text. Holding the count, it tells filling from zero bytes.
             text[:, -1] = counts
-            leads = triggers[chosen] - starts
-            yield _records(self.phrase_type, block.ids[owners[chosen]], number, starts, keys, counts, leads, text)
+            place = block.ids[owners[chosen]], number, starts, keys, self._shard_of(keys)
+            yield _records(self.network.kinds["phrase"], *place, counts, triggers[chosen] - starts, text)
 
     def _repeated(self, phrases: np.ndarray) -> np.ndarray:
         """For each suffix of the phrases, whether its run in corpus order holds one of an earlier document."""
@@ -250,25 +274,31 @@ class _Job:
 
     def _spans(self, offsets: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and stops of the maximal runs of bytes, within one document, that repeated suffixes cover."""
-        repeated = np.zeros(offsets[-1], bool)
+        marked = np.zeros(offsets[-1], bool)
         direct, copied = verdicts[verdicts["source"] == _NO_SOURCE], verdicts[verdicts["source"] != _NO_SOURCE]
-        repeated[ranges(direct["start"], direct["count"].astype(np.int64))] = True
+        marked[ranges(direct["start"], direct["count"].astype(np.int64))] = True
         counts = copied["count"].astype(np.int64)
-        repeated[ranges(copied["start"], counts)] = repeated[ranges(copied["source"], counts)]
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+        marked[ranges(copied["start"], counts)] = marked[ranges(copied["source"], counts)]
+        edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
         starts, stops = edges[::2], edges[1::2] - 1 + self.parser.depth
         apart = np.ones(len(starts) + 1, bool)
         apart[1:-1] = (starts[1:] > stops[:-1]) | (np.diff(np.searchsorted(offsets, starts, "right")) > 0)
         return starts[apart[:-1]], stops[apart[1:]]
 
 
+def _phrase_type(parser: Parser) -> np.dtype:
+    """`count` suffixes from `start` on, whose first trigger is `lead` bytes after it, and the bytes that they cover."""
+    place = [("doc_id", "<i8"), ("block", "<i4"), ("start", "<i4"), ("key", "<u4"), ("target", "<i4")]
+    return np.dtype([*place, ("count", "u1"), ("lead", "u1"), ("text", "u1", parser.depth + parser.gap)])
+
+
 def _fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """32 bits of a hash of the `length` bytes at each start."""
+    """A 64-bit hash of the `length` bytes at each start."""
     eights = octets(data)
     hashes = eights[starts + max(length - 8, 0)] << 8 * max(8 - length, 0)
     for step in range(0, length - 8, 8):
         hashes = mix(hashes + GOLDEN) ^ eights[starts + step]
-    return mix(hashes) >> 32
+    return mix(hashes)
 
 
 def _earliest_equal(phrases: np.ndarray) -> np.ndarray:
@@ -287,29 +317,3 @@ def _records(kind: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     for name, column in zip(kind.names, columns, strict=True):
         records[name] = column
     return records
-
-
-def _pack(kind: str, records: np.ndarray, targets: np.ndarray) -> pa.Table:
-    """One message per target with its records, compressed column by column. Rows would cost several times as much."""
-    order = np.argsort(targets, kind="stable")
-    columns = [records[name][order] for name in records.dtype.names]
-    firsts, _ = runs(targets[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    payloads = [
-        compressor.compress(b"".join(column[start:stop].tobytes() for column in columns))
-        for start, stop in pairwise([*firsts.tolist(), len(order)])
-    ]
-    schema = pa.schema({"target": pa.int32(), "kind": pa.string(), "payload": pa.binary()})
-    return pa.table(record_batch([targets[order[firsts]], [kind] * len(payloads), payloads], schema))
-
-
-def _unpack(messages: pa.Table, kind: str, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in the messages of one kind, and how many each of these held."""
-    payloads = messages["payload"].filter(pc.equal(messages["kind"], kind)).to_pylist()
-    counts = np.array([zstandard.frame_content_size(payload) // record.itemsize for payload in payloads], np.int64)
-    records, decompressor = np.empty(counts.sum(), record), zstandard.ZstdDecompressor()
-    for payload, start, count in zip(payloads, offsets_of(counts).tolist(), counts.tolist()):
-        content = decompressor.decompress(payload)
-        for name, (column, offset) in record.fields.items():
-            records[name][start : start + count] = np.frombuffer(content, column, count, offset * count)
-    return records, counts

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leaseframe.llm import queries
@@ -65,15 +66,31 @@ def test_dictionary_and_parse_combine_into_the_suffix_order(alphabet, depth):
     assert changes.tolist() == [window != before for window, before in zip(windows, [None, *windows])]
 
 
-@pytest.mark.parametrize(("alphabet", "length", "hot_documents"), [("abcdé ", 50, 3), ("a\0", 13, 10_000)])
-def test_repetitive_texts_over_many_blocks(spark, alphabet, length, hot_documents):
+@pytest.mark.parametrize(
+    ("alphabet", "length", "hot_documents", "fan_out"),
+    [("abcdé ", 50, 3, 512), ("a\0", 13, 10_000, 512), ("ab\0", 50, 10_000, 2)],
+)
+def test_repetitive_texts_over_many_blocks(spark, alphabet, length, hot_documents, fan_out):
     draw = random.Random(length)
     source = "".join(draw.choices(alphabet, k=900))
     rows = [(draw.randrange(-60, 60), patchwork(draw, source, alphabet)) for _ in range(120)]
-    operator = RepeatedPassages(length, block_bytes=3000, hot_documents=hot_documents)
+    operator = RepeatedPassages(length, block_bytes=3000, hot_documents=hot_documents, fan_out=fan_out)
     assert found(operator, documents(spark, rows)) == brute_force(rows, length)
 
 
+def test_a_row_that_fills_many_blocks_is_counted_and_comes_back_as_often(spark):
+    rows = [(1, prose(30, 1)), *[(2, f"{prose(20, 2)} {prose(30, 1)}")] * 500, *[(None, None)] * 300, (3, prose(20, 2))]
+    assert found(RepeatedPassages(block_bytes=3000), documents(spark, rows)) == brute_force(rows, 50)
+
+
+def test_a_blocks_messages_stay_few_and_compact_in_a_corpus_of_any_size():
+    texts = [prose(600, seed) for seed in range(1000)]
+    block = pa.table({"block": [0] * 1000, "carried": [{"doc_id": seed} for seed in range(1000)], "text": texts})
+    size, operator = sum(map(len, texts)), RepeatedPassages()
+    small, huge = (operator._job(blocks * size).report_triggers(block) for blocks in (128, 250_000))
+    assert len(huge) <= operator.fan_out and huge.nbytes < min(2.5 * small.nbytes, size / 2)
+
+
 def test_odd_documents(spark, no_docs):
     rows = [*ODD_ROWS, (20, "x" * 300_000), (1 << 41, f"new {LONG_TEXT[-50:]}|{LONG_TEXT[:49]}")]
     assert found(RepeatedPassages(), documents(spark, rows)) == brute_force(rows, 50)
