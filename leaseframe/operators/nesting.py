@@ -2,57 +2,69 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A field of each type as part of an order key. A null becomes the type's last value; no UTF-8 text has the byte FF.
+_NULL_LAST = {
+    "bigint": "coalesce({}, 9223372036854775807)",
+    "int": "coalesce({}, 2147483647)",
+    "date": "coalesce(unix_date({}), 2147483647)",
+    "double": "coalesce({}, double('NaN'))",
+    "string": "coalesce(binary({}), X'FF')",
+}
+
+
+class Listing(NamedTuple):
+    """The `fields` of a list's entries, and the few of them that decide its `order`: ascending, with nulls last."""
+
+    fields: Sequence[str]
+    order: Sequence[str]
+
 
 def documents_by(
     parents: DataFrame,
     key: str,
     children: Mapping[str, DataFrame],
-    fields: Mapping[str, Sequence[str]],
+    listings: Mapping[str, Listing],
     required: str | None = None,
 ) -> DataFrame:
-    """The parents with one list for each kind of children: structs of its `fields`, ascending with nulls last.
-
-    A child counts as often as its column `copies` says, if it has one. Parents without a child of the `required` kind
-    are left out. Kinds that are given the same DataFrame share its rows, in the order of the first of them.
+    """The parents with one sorted list for each kind of children. Those without one of the `required` kind go.
 
-    All kinds are stacked and gathered in one shuffle, so lists never multiply each other. Spark's own sort, which can
-    spill, turns the order of the fields into one integer, and only that is kept beside an entry.
+    A child counts as often as its column `copies` says, if it has one, and is written out only after the sort. All
+    kinds are stacked and gathered in one shuffle, so lists never multiply each other and no join has to sort whole
+    documents. Kinds that are given the same DataFrame share its rows. An entry stays packed behind a short order key.
     """
-    sources = {rows: [name for name in children if children[name] is rows] for rows in children.values()}
-    is_counted = {name: "copies" in rows.columns for name, rows in children.items()}
 
-    def stacked(rows: DataFrame, kind: int, structs: Mapping[str, Sequence[str]], copies: str = "1") -> DataFrame:
-        own = {name: f"struct({', '.join(names)})" for name, names in structs.items()}
-        return rows.selectExpr(key, str(kind), copies, *(own.get(name, "NULL") for name in ("_parent", *children)))
+    def keyed(name: str) -> str:
+        types, (fields, order) = dict(children[name].dtypes), listings[name]
+        order_key = [_NULL_LAST[types[field]].format(field) for field in order]
+        entry = [f"struct({', '.join(fields)}) AS entry", *["int(copies) AS copies"] * ("copies" in types)]
+        return f"struct({', '.join(order_key + entry)})"
 
-    def listed(name: str) -> Column:
-        entry = ", ".join(["_place", *["_copies"] * is_counted[name], *(f"{name}.{field}" for field in fields[name])])
-        return F.expr(f"sort_array(collect_list(struct({entry})) FILTER (WHERE {name} IS NOT NULL)) AS {name}")
+    def stacked(rows: DataFrame, own: Mapping[str, str]) -> DataFrame:
+        return rows.selectExpr(key, *(f"{own.get(name, 'NULL')} AS {name}" for name in ("_parent", *children)))
 
     def written_out(name: str) -> Column:
-        once, copies = only_fields(name, fields[name]), f"{name}._copies"
-        if not is_counted[name]:
+        once, copies = F.col(f"{name}.entry"), F.col(f"{name}.copies")
+        if "copies" not in children[name].columns:
             return once
         return F.when(F.array_max(copies) > 1, F.flatten(F.zip_with(once, copies, F.array_repeat))).otherwise(once)
 
-    layers = [stacked(parents, 0, {"_parent": [name for name in parents.columns if name != key]})] + [
-        stacked(rows, kind, {name: fields[name] for name in names}, "int(copies)" if is_counted[names[0]] else "1")
-        for kind, (rows, names) in enumerate(sources.items(), 1)
+    layers = [
+        stacked(rows, {name: keyed(name) for name in children if children[name] is rows})
+        for rows in dict.fromkeys(children.values())
     ]
-    order = ", ".join(f"{name}.{field} NULLS LAST" for name, *_ in sources.values() for field in fields[name])
-    so_far = f"OVER (PARTITION BY {key} ORDER BY _kind, {order} ROWS UNBOUNDED PRECEDING)"
+    header = ", ".join(name for name in parents.columns if name != key)
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in children)
     return (
-        reduce(DataFrame.union, layers)
-        .toDF(key, "_kind", "_copies", "_parent", *children)
-        .selectExpr("*", f"row_number() {so_far} AS _place", f"min(_kind) {so_far} = 0 AS _has_parent")
-        .where(f"_has_parent AND {key} IS NOT NULL")
+        reduce(DataFrame.union, layers, stacked(parents, {"_parent": f"struct({header})"}))
+        .where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.any_value("_parent", True).alias("_parent"), *map(listed, children))
-        .where(f"size({required}) > 0" if required else "true")
+        .agg(F.any_value("_parent", True).alias("_parent"), *lists)
+        .where(f"_parent IS NOT NULL AND size({required}) > 0" if required else "_parent IS NOT NULL")
         .select(key, "_parent.*", *(written_out(name).alias(name) for name in children))
     )
 

@@ -18,7 +18,7 @@ from leaseframe.operators.charges import amounts_in
 from leaseframe.operators.deposits import deposit_terms, invoices_of, lease_ledger
 from leaseframe.operators.estate import HOLDING, holdings_in_force, on_units_in, units_in
 from leaseframe.operators.joins import join_children, not_matching, splittable_join
-from leaseframe.operators.nesting import documents_by, value_set, with_value_set
+from leaseframe.operators.nesting import Listing, documents_by, value_set, with_value_set
 from leaseframe.operators.spans import repeated
 from leaseframe.reports.base import Report
 from leaseframe.selection import FlagChoice, TextChoice, chosen
@@ -42,6 +42,17 @@ LIST_FIELDS = {
     "utilities": ("unit_id", "utility_name", "utility_description", "unit_name"),
     "credit_letters": ("deposit_id", "letter_amount", "letter_bank", "letter_expiration", "has_attachment"),
 }
+# The fields that can decide that order, where the others follow from an id among them.
+_DECIDING_FIELDS = {
+    "charges": ("unit_id", "charge_id", "effective_date", "amount", "frequency"),
+    "deposits": ("deposit_id",),
+    "clauses": ("clause_id",),
+    "invoices": ("invoice_number",),
+    "recoveries": ("charge_id", "manual_percent"),
+    "utilities": ("unit_id", "utility_name", "utility_description"),
+    "credit_letters": ("deposit_id",),
+}
+_LISTINGS = {name: Listing(fields, _DECIDING_FIELDS.get(name, fields)) for name, fields in LIST_FIELDS.items()}
 # The lists that are empty for a lease whose own property is not in scope.
 _NEED_OWN_PROPERTY = ("late_charges", "recoveries", "utilities")
 
@@ -79,7 +90,7 @@ class LeaseAbstract(_Abstract):
     def documents(self) -> DataFrame:
         """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
         lists = {"charges": self._described(self._history_by_charge())} | self._other_lists()
-        documents = documents_by(self._headers(), "lease_id", lists, LIST_FIELDS, required="charges")
+        documents = documents_by(self._headers(), "lease_id", lists, _LISTINGS, required="charges")
         own = {name: F.expr(f"if(is_placed, {name}, array())") for name in _NEED_OWN_PROPERTY if name in lists}
         return documents.withColumns(own).drop("is_placed")
 

@@ -1,7 +1,7 @@
 """Nested documents: the order of their lists, and what it costs to build them."""
 
 from leaseframe import Portfolio, reports
-from leaseframe.operators.nesting import documents_by
+from leaseframe.operators.nesting import Listing, documents_by
 from leaseframe.plans.calendar import STANDARD
 from tests.building import amount, frame
 from tests.comparing import by_key, largest_shuffle, plan_costs
@@ -12,13 +12,14 @@ def test_lists_are_sorted_with_nulls_last_and_only_parents_get_them(spark):
     rows = [(1, None, "x"), (1, 2, None), (1, 2, "y"), (1, 2, "y"), (3, 0, "z")]
     plain = frame(spark, "id int, a int, b string", rows)
     counted = frame(spark, "id int, c double, copies bigint", [(1, None, 2), (1, 0.5, 3), (None, 1.0, 1)])
-    fields = {"pairs": ("a", "b"), "letters": ("b",), "numbers": ("c",)}
-    documents = documents_by(parents, "id", {"pairs": plain, "letters": plain, "numbers": counted}, fields)
+    fields = {"pairs": ["a", "b"], "letters": ["b"], "numbers": ["c"]}
+    listings = {name: Listing(own, order=own) for name, own in fields.items()}
+    documents = documents_by(parents, "id", {"pairs": plain, "letters": plain, "numbers": counted}, listings)
     assert by_key(documents, "id", "name", *fields) == {
         1: (
             "full",
             [(2, "y"), (2, "y"), (2, None), (None, "x")],
-            [("y",), ("y",), (None,), ("x",)],
+            [("x",), ("y",), ("y",), (None,)],
             [(0.5,)] * 3 + [(None,)] * 2,
         ),
         2: (None, [], [], []),
