@@ -16,6 +16,8 @@ from leaseframe.operators.ranking import first_per_group
 _GRID_BITS = (5, 10, 14, 31)
 _MOST_CELLS = 8
 _FEWEST_BLOCK_COPIES, _MOST_BLOCK_COPIES = 100, 10_000
+# Blocks fall on tasks by chance, so it takes several for each to get a fair share.
+_BLOCKS_PER_TASK = 8
 
 
 def subtract(rows: DataFrame, covered: str) -> DataFrame:
@@ -36,11 +38,11 @@ def expand(rows: DataFrame, name: str) -> DataFrame:
 def repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, at least once.
 
-    A row is first cut into blocks of copies, which are dealt out to all tasks in turn and only there written out. The
-    number of tasks is fixed, since adaptive execution would merge partitions that look small before they expand.
+    A row is first cut into blocks of copies, which are dealt out to all tasks and only there written out. The number
+    of tasks is fixed, since adaptive execution would merge partitions that look small before they expand.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = f"least(greatest({times} div {tasks}, {_FEWEST_BLOCK_COPIES}), {_MOST_BLOCK_COPIES})"
+    size = f"least(greatest({times} div {_BLOCKS_PER_TASK * tasks}, {_FEWEST_BLOCK_COPIES}), {_MOST_BLOCK_COPIES})"
     blocks = rows.withColumn("_left", F.expr(f"explode(sequence({times}, 1, -{size}))")).repartition(tasks)
     return blocks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {size})))")).drop("_left", "_copy")
 
