@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.llm.arrays import find, offsets_of, ranges, reduce_pieces, runs
+from leaseframe.llm.shared import Shared
 from leaseframe.llm.tasks import MB, Batches, Columns, annotate, chunks, identity, map_batches, text_column
 from leaseframe.llm.texts import Texts, code_points
 
@@ -43,7 +44,7 @@ class LanguageProfiles:
         """Profiles of `size` n-grams, counted over all texts of `docs` that have a `lang`.
 
         Equally frequent n-grams rank in code point order. More than `MOST_PROFILE_ROWS` rows in all are refused,
-        since profiles are broadcast.
+        since every executor gets the profiles.
         """
         labelled = docs.select(F.col("lang").cast("string"), text_column()).where("lang IS NOT NULL")
         counts = map_batches(labelled, "lang string, gram long, count long", _count_by_language)
@@ -67,7 +68,7 @@ class LanguageProfiles:
         with score 0. A text that is null or has no letter is `und` with score 0 and distance 1, as is every text if no
         language was learned. Repeated rows, no rows and extra columns follow the package's rules.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared.of(docs.sparkSession, "languages", self)
         schema = "lang_pred string, score double, distance double"
         return annotate(
             docs, identity(keep_rows), schema, lambda texts: shared.value._nearest(texts, document_size), _RANKED_BYTES
