@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs, and helpers for running many jobs in it."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping

@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from leaseframe import Portfolio, reports
+from leaseframe.operators.lookups import with_area_types
 from tests.building import DELETED, LONG_AGO, amount, day
-from tests.comparing import by_key, largest_shuffle, plan_of
+from tests.comparing import by_key, largest_shuffle, plan_of, values
 from tests.flattening import flat_table
 
 AS_OF = day("2025-07-01")
@@ -44,3 +45,13 @@ def test_the_full_roll_sums_a_deposits_refunds_without_listing_them(export):
     export.invoice(1, amount_paid=1000.0)
     lines = reports.RentRoll(Portfolio.from_application(partial(flat_table, export.portfolio())), AS_OF).lines()
     assert by_key(lines, "unit_id", "deposit_held") == {1: 250} and "collect_list" not in plan_of(lines)
+
+
+def test_area_types_are_the_same_on_nested_and_flat_tables(export):
+    sizes = [{"square_footage_type": "Total"}] * 2 + [{}, {"square_footage_type": "Usable", "deleted_at": DELETED}]
+    export.unit(1, square_footage_items=sizes)
+    export.unit(2)
+    nested = export.portfolio()
+    for portfolio in (nested, Portfolio.from_application(partial(flat_table, nested))):
+        types = values(with_area_types(portfolio.units, portfolio), "unit_id", "area_type")
+        assert sorted(types, key=repr) == [(1, "Total"), (1, None), (2, None)]
