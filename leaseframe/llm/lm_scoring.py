@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from leaseframe.folders import materialize
 from leaseframe.llm.arrays import offsets_of, reduce_pieces, runs
 from leaseframe.llm.context_mixing import CONTEXT_BITS, END, PARAMETERS, BitCode, ContextMixer, Predictors, grams_of
+from leaseframe.llm.rows import most_frequent
 from leaseframe.llm.tasks import (
     MB,
     Batches,
@@ -73,12 +74,17 @@ class LanguageModel:
         mixer = context.broadcast(ContextMixer(predictors.value, parameters))
         predictors.destroy()
 
-        top = words.where("length(word) <= 64").orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+        top = most_frequent(words.where("length(word) <= 64"), frequent_words).toArrow()
         frequent = context.broadcast((Texts.of(top["word"]), top["count"].to_numpy()))
         documents, (total, different) = int(byte_counts[END]), words.select(F.sum("count"), F.count("*")).first()
         tokens, different_tokens = (total or 0) + documents, different + (documents > 0)
         return cls(mixer, words, frequent, documents, tokens, different_tokens)
 
+    def release(self) -> None:
+        """Free the executors' copies of the model. They fetch it again if it is used once more."""
+        self.mixer.unpersist()
+        self.frequent_words.unpersist()
+
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Each document's `doc_id` with these figures.
 

@@ -63,6 +63,7 @@ def test_the_score_equals_coding_one_decision_at_a_time(spark, model, mixer):
             of_one = 1 / (1 + math.exp(-weights @ inputs))
             score += math.log10(of_one if bit else 1 - of_one)
             lessons.append((bit - of_one) * inputs)
+    model.release()
     assert model.score(documents(spark, [(1, text)])).first().score == approx(score, rel=1e-4)
 
 
