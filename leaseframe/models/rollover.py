@@ -18,6 +18,7 @@ from leaseframe.functions.numbers import cents, or_zero, stable_sum
 from leaseframe.operators.charges import annual_rents_on
 from leaseframe.operators.estate import units_in
 from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.sizing import spread, tasks_for
 from leaseframe.sources.portfolio import Portfolio
 
 # Quarters count from the forecast's own origin, so those of the past are negative.
@@ -83,9 +84,11 @@ def _outlooks(portfolio: Portfolio, rents: DataFrame, origin: date, quarters: in
     Past origins look only as far as the eve of the true one. A unit that was not let within memory is -1 quarters free.
     """
     last_let = F.expr("array_max(filter(map_keys(path), at -> at <= ahead AND path[at].contracted > 0))")
+    tasks = tasks_for(portfolio.units, times=(len(_PAST_ORIGINS) + 1) * (_REMEMBERED_QUARTERS + 1 + quarters))
+    paths = _paths(spread(rents, tasks, "unit_id"), origin, quarters)
     views = (
-        _each_origin(units_in(portfolio))
-        .join(_paths(rents, origin, quarters), ["unit_id", "origin"], "left")
+        spread(_each_origin(units_in(portfolio)), tasks, "unit_id", "origin")
+        .join(paths, ["unit_id", "origin"], "left")
         .withColumn("ahead", F.expr(f"explode(sequence(1, {quarters}))"))
         .where("origin = 0 OR origin + ahead < 0")
         .withColumn("last_let", last_let)

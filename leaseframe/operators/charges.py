@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaseframe.functions.columns import carried, named
+from leaseframe.functions.columns import carried, is_true, named
 from leaseframe.functions.frequency import billed_with, recurs, roll_annual, roll_monthly
 from leaseframe.functions.numbers import or_zero, ratio_or_zero
 from leaseframe.functions.tenure import charge_runs_on, is_binding, over_on
 from leaseframe.operators.estate import HOLDING, holdings, on_units_in, units_in
 from leaseframe.operators.joins import splittable_join
 from leaseframe.operators.lookups import classified
+from leaseframe.operators.sizing import spread, tasks_for
 from leaseframe.selection import EVERYTHING, Scope, TextChoice, chosen
 from leaseframe.sources.portfolio import Portfolio
 
@@ -127,22 +128,28 @@ def annual_rents_on(portfolio: Portfolio, days: Sequence[date]) -> DataFrame:
 
     One row per charge and day on which its lease holds its unit: `lease_id`, `unit_id`, `lease_start`, the day's
     `position` in the list, and the `rent`. Amounts are summed per date first, so the calendar bounds a charge's rows.
+    An amount competes only until the next recurring one, and each task expands a bounded number of charges.
     """
     day = F.col("day")
+    tasks = max(tasks_for(portfolio.amounts), tasks_for(portfolio.charges, times=len(days)))
     held = (
         holdings(portfolio, portfolio.leases.where(is_binding()))
         .join(classified(portfolio.charges, portfolio).where("is_rent"), HOLDING)
-        .select("charge_id", *HOLDING, "lease_start", "move_ins", "terminate_date", over_on().alias("over_on"))
+        .withColumn("over_on", over_on())
+        .select("charge_id", *HOLDING, "lease_start", "held_since", "move_ins", "terminate_date", "over_on")
     )
     prices = portfolio.amounts.where(F.col("effective_date") <= max(days)).distinct()
     prices = prices.groupBy("charge_id", "effective_date", "frequency").agg(F.sum(roll_annual()).alias("annual"))
     kept = carried(*HOLDING, "lease_start")
+    latest_first = Window.partitionBy("charge_id").orderBy(F.unix_date("effective_date").desc())
+    later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     return (
-        prices.join(held, "charge_id")
+        spread(prices, tasks, "charge_id")
+        .join(held, "charge_id")
+        .withColumn("stop", F.least("over_on", F.min(F.when(recurs(), F.col("effective_date"))).over(later)))
         .select("*", F.posexplode(F.lit(list(days))).alias("position", "day"))
-        .where(billable_on(day) & charge_runs_on(day) & (F.isnull("over_on") | (F.col("over_on") > day)))
+        .where(billable_on(day) & charge_runs_on(day) & (F.col("held_since") <= day) & ~is_true(F.col("stop") <= day))
         .withColumn("times", F.size(F.filter("move_ins", lambda move_in: move_in <= day)))
-        .where("times > 0")
         .groupBy("charge_id", "position", "effective_date")
         .agg(*kept, F.expr("sum(annual * times) AS rent"))
         .groupBy("charge_id", "position")
