@@ -12,6 +12,7 @@ from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.tenure import is_binding
 from leaseframe.operators.ranking import first_per_group
 from leaseframe.operators.sales import reported_sales
+from leaseframe.operators.sizing import spread, tasks_for
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
@@ -26,6 +27,7 @@ def percentage_rent_due(
     Each tier takes its percentage of the year's sales between its breakpoint and the next. `rent_due` is what the
     period adds to the rent earned that year, so returns can make it negative. Sales are summed by day before any join,
     so a tenant that reports every receipt costs only the scan. Those before `first_year` or after `last` are not read.
+    The joins and running totals get more tasks as the sales grow.
     """
     portfolio = accounts_in(portfolio, scope)
     sales, day = reported_sales(portfolio), F.col("transaction_date")
@@ -33,10 +35,12 @@ def percentage_rent_due(
     sales = sales.where(day <= last) if last else sales
     volume = F.sum(money("sales_volume")).alias("sales")
     daily = sales.groupBy("lease_id", "transaction_date").agg(volume)
+    tasks = tasks_for(sales)
     first_month = F.expr("month(transaction_date) - (month(transaction_date) - 1) % period_months")
     year_so_far = Window.partitionBy(*_TERM, F.year("period_start")).orderBy("period_start")
     periods = (
-        daily.join(_terms(portfolio), "lease_id")
+        spread(daily, tasks, "lease_id")
+        .join(_terms(portfolio), "lease_id")
         .where("transaction_date >= overage_start_date AND (transaction_date > overage_end_date) IS NOT TRUE")
         .groupBy(*_TERM, F.make_date(F.year("transaction_date"), first_month, F.lit(1)).alias("period_start"))
         .agg(money(F.sum("sales")).alias("sales"))
@@ -44,7 +48,8 @@ def percentage_rent_due(
     )
     in_tier = F.expr("greatest(least(year_sales, next_breakpoint) - breakpoint, 0)")
     return (
-        periods.join(_tiers(portfolio), _TERM)
+        spread(periods, tasks, *_TERM)
+        .join(spread(_tiers(portfolio), tasks, *_TERM), _TERM)
         .groupBy(*periods.columns)
         .agg(money(F.sum(in_tier * F.col("rate"))).alias("earned"))
         .withColumn("rent_due", money(F.col("earned") - or_zero(F.lag("earned").over(year_so_far))))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from leaseframe import Portfolio
+from leaseframe.billing.percentage_rent import percentage_rent_due
 from leaseframe.models.rollover import rollover_forecast
 from leaseframe.operators.charges import annual_rents_on
 from leaseframe.operators.sizing import ROWS_PER_TASK_SETTING
@@ -51,3 +52,15 @@ def test_the_forecast_deals_units_to_tasks_before_it_replays_them(small_tasks, e
     assert_same_rows(rows_of(rollover_forecast(Portfolio.from_export(small_tasks, export.write()), origin)), expected)
     shuffles = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning(unit_id" in line]
     assert shuffles and not any("ahead" in line for line in shuffles)
+
+
+def test_percentage_rent_is_worked_out_by_many_tasks(small_tasks, export):
+    monthly = {"item_id": "PCT", "overage_start_date": day("2024-01-01"), "months_frequency": 1}
+    for number in range(LEASES):
+        export.lease(number, rent_percentages=[monthly])
+        export.add("percentage_rent_tiers", lease_id=number, item_id="PCT", breakpoint=1000.0, percentage=10.0)
+        for month in range(1, 13):
+            export.sale(number, f"2024-{month:02d}-15", 100.0)
+    due = percentage_rent_due(Portfolio.from_export(small_tasks, export.write()))
+    assert sorted(values(due, "rent_due")) == [0] * 10 * LEASES + [10] * 2 * LEASES
+    assert most_rows_of_a_task(due) < 3 * ROWS_PER_TASK
