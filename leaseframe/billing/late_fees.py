@@ -16,6 +16,7 @@ from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.recurrence import with_occurrences
 from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.sizing import spread, tasks_for
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
 
@@ -41,9 +42,11 @@ def late_fees(portfolio: Portfolio, as_of: date, first: date | None = None, scop
         .groupBy("lease_id", "invoice_id", "paid_date")
         .agg((-F.sum("amount")).alias("change"))
     )
+    # Invoices and payments are stacked, and each counts both for its own debt and for its lease's.
+    tasks = max(tasks_for(portfolio.raw(table), times=4) for table in ("rent_invoices", "rent_payments"))
     fee = money(F.coalesce("flat_amount", F.col("overdue") * F.col("rate")))
     due = (
-        splittable_join(_overdue_spans(invoices, payments, as_of), _steps(portfolio), ["lease_id", "by_lease"])
+        splittable_join(_overdue_spans(invoices, payments, as_of, tasks), _steps(portfolio), ["lease_id", "by_lease"])
         .where(F.col("grace_days") < F.datediff(F.lit(as_of), "due_date"))
         .withColumns({"fee": fee, "first_day": F.expr("date_add(due_date, int(grace_days) + 1)")})
         .where("fee > 0 AND fee >= smallest_fee")
@@ -51,7 +54,7 @@ def late_fees(portfolio: Portfolio, as_of: date, first: date | None = None, scop
     fees = with_occurrences(due, "fee_date", F.greatest("start", F.lit(first)), F.col("stop")).drop("start", "stop")
     return (
         fees.withColumn("block", F.expr(f"unix_date(fee_date) div {_DAYS_PER_BLOCK}"))
-        .join(_balance_spans(invoices, payments, as_of), ["lease_id", "block"])
+        .join(_balance_spans(invoices, payments, as_of, tasks), ["lease_id", "block"])
         .where("fee_date >= start AND fee_date < stop AND owed > minimum_balance")
         .select("lease_id", "invoice_id", "due_date", "policy_id", "step_id", "fee_date", "overdue", "fee")
     )
@@ -80,25 +83,28 @@ def _steps(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def _overdue_spans(invoices: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+def _overdue_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks: int) -> DataFrame:
     """The spans in which a debt is open, both for each invoice on its own and `by_lease`."""
     paid = splittable_join(payments, invoices, ["lease_id", "invoice_id"])
     changes = invoices.withColumn("change", F.col("amount")).unionByName(paid, allowMissingColumns=True)
     days = changes.withColumns(
         {"day": F.greatest("due_date", "paid_date"), "own_invoice": F.expr("explode(array(invoice_id, NULL))")}
     )
-    daily = days.groupBy(*_DEBT, "day").agg(*named(change=F.sum("change"), invoice_id=F.min("invoice_id")))
+    sums = named(change=F.sum("change"), invoice_id=F.min("invoice_id"))
+    daily = spread(days, tasks, *_DEBT).groupBy(*_DEBT, "day").agg(*sums)
     first_invoice = F.min("invoice_id").over(Window.partitionBy(*_DEBT).orderBy("day"))
     spans = _spans(daily.withColumn("invoice_id", first_invoice), _DEBT, as_of).where("owed > 0")
     return spans.withColumnRenamed("owed", "overdue").withColumn("by_lease", F.isnull("own_invoice"))
 
 
-def _balance_spans(invoices: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+def _balance_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks: int) -> DataFrame:
     """What each lease owes in all, with every span once per block of days, so that a fee meets only a few."""
     changes = invoices.selectExpr("lease_id", "due_date AS day", "amount AS change").union(payments.drop("invoice_id"))
-    spans = _spans(changes.groupBy("lease_id", "day").agg(F.sum("change").alias("change")), ["lease_id"], as_of)
+    daily = changes.groupBy("lease_id", "day").agg(F.sum("change").alias("change"))
+    spans = _spans(spread(daily, tasks, "lease_id"), ["lease_id"], as_of)
     blocks = f"sequence(unix_date(start) div {_DAYS_PER_BLOCK}, unix_date(stop) div {_DAYS_PER_BLOCK})"
-    return spans.selectExpr("lease_id", "start", "stop", "owed", f"explode({blocks}) AS block")
+    by_block = spans.selectExpr("lease_id", "start", "stop", "owed", f"explode({blocks}) AS block")
+    return spread(by_block, tasks, "lease_id", "block")
 
 
 def _spans(daily: DataFrame, keys: list[str], as_of: date) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from leaseframe import Portfolio
+from leaseframe.billing.late_fees import late_fees
 from leaseframe.billing.percentage_rent import percentage_rent_due
+from leaseframe.billing.statement import operating_statement
 from leaseframe.models.rollover import rollover_forecast
 from leaseframe.operators.charges import annual_rents_on
 from leaseframe.operators.sizing import ROWS_PER_TASK_SETTING
@@ -64,3 +66,14 @@ def test_percentage_rent_is_worked_out_by_many_tasks(small_tasks, export):
     due = percentage_rent_due(Portfolio.from_export(small_tasks, export.write()))
     assert sorted(values(due, "rent_due")) == [0] * 10 * LEASES + [10] * 2 * LEASES
     assert most_rows_of_a_task(due) < 3 * ROWS_PER_TASK
+
+
+def test_the_late_fees_of_an_operating_statement_are_worked_out_by_many_tasks(small_tasks, export):
+    for number in range(LEASES):
+        export.lease(number, late_charges=[{"id": number, "steps": [{"id": number, "flat_amount": 25.0}]}])
+        for month in range(1, 7):
+            due = day(f"2024-{month:02d}-01")
+            export.add("rent_invoices", id=10 * number + month, lease_id=number, due_date=due, amount=100.0)
+    portfolio = Portfolio.from_export(small_tasks, export.write())
+    assert values(operating_statement(portfolio, 2024), "late_fees") == [25 * 6 * LEASES]
+    assert most_rows_of_a_task(late_fees(portfolio, day("2024-12-31"))) < ROWS_PER_TASK
