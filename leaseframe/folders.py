@@ -48,11 +48,17 @@ class Folder:
 
     def data_files(self, depth: int = 0) -> list[str]:
         """The sorted relative paths of the files that Spark wrote here, below `depth` levels of subfolders."""
-        found = {"": self._location}
-        for _ in range(depth + 1):
-            inside = ((above, own.getPath()) for above, path in found.items() for own in self._files.listStatus(path))
-            found = {f"{above}/{path.getName()}": path for above, path in inside}
-        return sorted(name[1:] for name in found if name.rpartition("/")[2].startswith("part-"))
+        # Each call into the JVM takes time, so a whole level is listed at once, and the paths come back as one text.
+        jvm = self.spark._jvm
+        paths_of = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        found = paths_of(self._files.listStatus(self._location))
+        for _ in range(depth):
+            found = paths_of(self._files.listStatus(found))
+        objects = self.spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(found))
+        jvm.java.lang.System.arraycopy(found, 0, objects, 0, len(found))
+        paths = jvm.org.apache.commons.lang3.StringUtils.join(objects, "/\n").split("/\n")
+        names = (path.split("/")[-depth - 1 :] for path in paths)
+        return sorted("/".join(levels) for levels in names if levels[-1].startswith("part-"))
 
     def write_file(self, name: str, content: bytes) -> str:
         """Write a new file into the folder and return its full address."""

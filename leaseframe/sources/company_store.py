@@ -10,6 +10,10 @@ a company's *share* is all that its reports can reach, soft-deleted rows include
 - the units that the links name, and the properties that units and leases name, which bring nothing further.
 
 A row lies once in each share that reaches it, and rows that none reaches make up the share of the null company.
+
+Most companies are small, and a file for each of their tables would cost far more than its rows. So only a large share
+has a subfolder in every table. Any other is *packed*: all its tables lie in one subfolder, as a rule in one file, with
+a struct column for each. No file holds rows of two shares.
 """
 
 from functools import partial, reduce
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseframe.folders import Folder, materialize
+from leaseframe.functions.columns import is_true
 from leaseframe.operators.joins import matching, splittable_join
 from leaseframe.session import side_by_side
 from leaseframe.sinks.publication import Publication
@@ -26,6 +31,9 @@ from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import TableReader
 
 SHARE = "share"
+_PACKED = "packed"
+_LARGE_SHARE_LEASES = 2000
+_MOST_LARGE_SHARES = 1000
 _LINKS = ("lease_units", "lease_recurring_charges", "lease_deposits", "lease_options")
 _OF_LEASES = ("sales_entry", "percentage_rent_tiers", "rent_invoices", "rent_payments")
 
@@ -38,20 +46,31 @@ class CompanyStore:
 
     def build(self, portfolio: Portfolio) -> None:
         """Write every share with its values unchanged. A large company's share is written by many tasks."""
-        tables = with_shares(portfolio.raw)
+        spark, joined = self._publication.folder.spark, with_shares(portfolio.raw)
+        # Each table is read twice, and a single job with the joins of all would hold all their broadcasts at once.
+        tables = dict(zip(joined, side_by_side(spark, lambda rows: materialize(rows, "shared-rows"), joined.values())))
+        is_large = is_true(F.col(SHARE).isin(_large_shares(tables["leases"])))
+        parts = {_PACKED: _packed({table: rows.where(~is_large) for table, rows in tables.items()})}
+        parts |= {table: rows.where(is_large) for table, rows in tables.items()}
         with self._publication.drafting() as draft:
-            side_by_side(draft.folder.spark, lambda table: draft.write(table, tables[table], split_by=SHARE), SCHEMAS)
+            side_by_side(spark, lambda name: draft.write(name, parts[name], split_by=SHARE), parts)
 
     def portfolio(self, company_id: int | None) -> Portfolio:
         """One company's share of the current edition. Reports on it are right if their scope names that company."""
         edition = self._publication.current()
+        if _PACKED in edition.tables and edition.files(_PACKED, parts=[company_id]):
+            packed = edition.read(_PACKED, parts=[company_id])
+            return Portfolio(lambda table: packed.where(F.col("table_name") == table).select(f"{table}.*"))
         return Portfolio(lambda table: edition.read(table, parts=[company_id]).drop(SHARE))
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each `company_relation_id` and `table_name` that has rows in the stored files."""
         edition = self._publication.current()
-        tables = side_by_side(edition.folder.spark, edition.read, SCHEMAS)
-        named = (rows.select(SHARE, F.lit(table).alias("table_name")) for table, rows in zip(SCHEMAS, tables))
+        tables = side_by_side(edition.folder.spark, edition.read, edition.tables)
+        named = (
+            rows.select(SHARE, "table_name" if name == _PACKED else F.lit(name).alias("table_name"))
+            for name, rows in zip(edition.tables, tables)
+        )
         counts = reduce(DataFrame.union, named).groupBy(SHARE, "table_name").count()
         return counts.toDF("company_relation_id", "table_name", "row_count")
 
@@ -94,6 +113,22 @@ def with_shares(read: TableReader) -> dict[str, DataFrame]:
     return {table: rows.select(*read(table).columns, SHARE) for table, rows in tables.items()}
 
 
+def _large_shares(leases: DataFrame) -> list[int]:
+    """The share with the most leases, and the next ones as long as their rows are worth a file for each table."""
+    sizes = leases.where(F.col(SHARE).isNotNull()).groupBy(SHARE).count()
+    largest = sizes.orderBy(F.desc("count"), SHARE).take(_MOST_LARGE_SHARES)
+    return [share for place, (share, size) in enumerate(largest) if place == 0 or size >= _LARGE_SHARE_LEASES]
+
+
+def _packed(tables: dict[str, DataFrame]) -> DataFrame:
+    """All tables as one. A row has its `share` and `table_name`, and its values in the struct of that name."""
+    wrapped = (
+        rows.select(SHARE, F.lit(table).alias("table_name"), F.struct(*rows.drop(SHARE).columns).alias(table))
+        for table, rows in tables.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
 def _ledger(ledger: DataFrame, leases: DataFrame, deposits: DataFrame) -> DataFrame:
     """A ledger row is reached by its lease or its number. As a struct, the pair matches itself even with a null."""
     keyed = ledger.withColumn("ledger_key", F.struct("lease_id", "invoice_number"))

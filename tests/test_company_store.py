@@ -95,3 +95,18 @@ def test_shares_follow_links_one_step_and_survive_a_stopped_rebuild(spark, expor
     choices = ["--company", "1", "--as-of", str(AS_OF), "--sections", "unit_rents"]
     main(["report", "rent-roll", "--store", folder, "--output", str(tmp_path / "roll"), *choices])
     assert by_key(spark.read.parquet(f"{tmp_path}/roll/unit_rents"), "unit_id", "annual_rent") == {1: 1200}
+
+
+def test_a_small_share_is_one_file_of_its_own_with_unchanged_values(spark, rough_export, store, company):
+    counts = rows_of(store.row_counts())
+    assert_same_rows(counts, stated_rows(rough_export, "company_store_build"))
+    leases = {row["company_relation_id"]: row["row_count"] for row in counts if row["table_name"] == "leases"}
+    small = max(leases.keys() - {company, None}, key=leases.get)
+    sizes = {row["table_name"]: row["row_count"] for row in counts if row["company_relation_id"] == small}
+    share, whole = store.portfolio(small), Portfolio.from_export(spark, rough_export)
+    [file] = {file for table in SCHEMAS for file in share.raw(table).inputFiles()}
+    assert f"/share={small}/" in file and spark.read.parquet(file).count() == sum(sizes.values())
+    for table in SCHEMAS:
+        rows = share.raw(table).collect()
+        assert len(rows) == sizes[table] and share.raw(table).dtypes == whole.raw(table).dtypes
+        assert set(map(repr, rows)) <= set(map(repr, whole.raw(table).collect()))
