@@ -34,10 +34,13 @@ def pack_contents(portfolio: Portfolio, as_of: date) -> dict[str, reports.LineRe
 
 
 def run_month_end(spark: SparkSession, export: str | Portfolio, output: str, as_of: date) -> DataFrame:
-    """Publish each report in `<output>/<report>`, split by company, then the pack, and return its `row_counts`.
+    """Publish each report in `<output>/<report>`, readable by company, then the pack, and return its `row_counts`.
 
     `export` is the folder of an export, or a portfolio from any source.
 
+    A report is sorted by company, and its edition knows the companies of each file. So small companies share a file,
+    and `Edition.read` with `parts` opens only those that it needs.
+
     A restart skips the reports that are published and writes the others anew. The pack's own edition is its manifest:
     it comes last, names every file of every report, and adds a table of the rows that are found in those files.
     """
@@ -62,5 +65,5 @@ def _published(report: reports.LineReport, name: str, pack: Folder) -> Edition:
         log.info("kept %s from an earlier run", publication.folder.path)
     else:
         with publication.drafting() as draft:
-            draft.write(name, report.lines(), split_by=_COMPANY, order=report.order())
+            draft.write_ranges(name, report.lines(), split_by=_COMPANY, order=report.order())
     return publication.current()

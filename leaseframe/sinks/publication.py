@@ -15,10 +15,13 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaseframe.folders import Folder
-from leaseframe.functions.columns import ColumnOrName, no_rows
+from leaseframe.functions.columns import ColumnOrName, flat_columns, no_rows
+from leaseframe.operators.ranking import sorted_by
+from leaseframe.selection import chosen
 from leaseframe.sinks.files import reader_of, writable, writer_of
 
 _EDITION = re.compile(r"edition-(\d+)\.json")
@@ -28,18 +31,28 @@ log = logging.getLogger(__name__)
 
 
 class Edition:
-    """Some tables, each described by its `folder`, `format`, `schema`, `split_by` column and `files`."""
+    """Some tables, each described by its `folder`, `format`, `schema`, `split_by` column and `files`.
+
+    A table whose parts share files also has `ranges`: each file's first and last value, and whether it has nulls.
+    """
 
     def __init__(self, folder: Folder, tables: dict[str, dict]):
         self.folder = folder
         self.tables = tables
 
     def files(self, name: str, parts: Sequence[int | str | None] | None = None) -> list[str]:
-        """The addresses of a table's files, in the order of its rows. `parts` chooses among its `split_by` values."""
+        """The addresses of a table's files, in the order of its rows. `parts` chooses among its `split_by` values.
+
+        The files of a table in ranges may hold other parts too, which `read` leaves out.
+        """
         table = self.tables[name]
-        wanted = None if parts is None else {_NULL_PART if part is None else str(part) for part in parts}
-        chosen = (file for file in table["files"] if wanted is None or _part_of(file) in wanted)
-        return [f"{self.folder.path}/{table['folder']}/{file}" for file in chosen]
+        files = table["files"]
+        if parts is not None and "ranges" in table:
+            files = [file for file in files if file in table["ranges"] and _reaches(parts, *table["ranges"][file])]
+        elif parts is not None:
+            wanted = {_NULL_PART if part is None else str(part) for part in parts}
+            files = [file for file in files if _part_of(file) in wanted]
+        return [f"{self.folder.path}/{table['folder']}/{file}" for file in files]
 
     def read(self, name: str, parts: Sequence[int | str | None] | None = None) -> DataFrame:
         """A table, or some of its parts. Other parts' folders are not even listed."""
@@ -48,7 +61,8 @@ class Edition:
         if not files:
             return no_rows(spark, schema)
         reader = reader_of(spark, schema, table["format"]).option("basePath", f"{self.folder.path}/{table['folder']}")
-        return reader.load(files).select(*(f"`{column}`" for column in schema.names))
+        rows = reader.load(files).select(*(f"`{column}`" for column in schema.names))
+        return rows.where(chosen(table["split_by"], parts)) if "ranges" in table else rows
 
 
 class Draft(Edition):
@@ -78,6 +92,16 @@ class Draft(Edition):
             "files": target.data_files(len(levels)),
         }
 
+    def write_ranges(self, name: str, rows: DataFrame, split_by: str, order: Sequence[ColumnOrName] = ()) -> None:
+        """Add a table sorted by the ids in `split_by` and then by `order`, and note the range of ids in each file.
+
+        The number of files follows the size of the table, however many ids it has. A large part fills several.
+        """
+        self.write(name, sorted_by(rows, *(order or [F.hash(*flat_columns(rows))]), within=[split_by]))
+        ids = self.read(name).select(F.substring_index(F.input_file_name(), "/", -1), split_by).toDF("file", "id")
+        ranges = ids.groupBy("file").agg(F.min("id"), F.max("id"), F.bool_or(F.isnull("id"))).collect()
+        self.tables[name] |= {"split_by": split_by, "ranges": {file: bounds for file, *bounds in ranges}}
+
     def include(self, edition: Edition) -> None:
         """Add the tables of an edition in a subfolder, by naming its files again."""
         subfolder = edition.folder.path.removeprefix(f"{self.folder.path}/")
@@ -121,5 +145,9 @@ def _list_name(number: int) -> str:
     return f"edition-{number:06d}.json"
 
 
+def _reaches(parts: Sequence[int | str | None], first: int | None, last: int | None, has_nulls: bool) -> bool:
+    return any(has_nulls if part is None else first is not None and first <= int(part) <= last for part in parts)
+
+
 def _part_of(file: str) -> str:
     return unquote(file.partition("/")[0].partition("=")[2])

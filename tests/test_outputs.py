@@ -17,7 +17,7 @@ from leaseframe.sinks.files import write_rows
 from leaseframe.sinks.keyed_table import KeyedTable
 from leaseframe.sinks.publication import Publication
 from tests.building import amount, day, frame
-from tests.comparing import by_key
+from tests.comparing import by_key, values
 
 AS_OF = day("2025-07-01")
 CHANGES = "id bigint, label string, is_removed boolean"
@@ -127,3 +127,16 @@ def test_running_the_snapshot_query_again_changes_no_stored_row(spark, export, t
         changes = rent_roll_snapshot_merge(spark, folder, output=str(table))
         assert by_key(changes, "lease_id", "old_rent", "new_rent") == {1: (1200, 1320)}
         assert sum(pq.read_metadata(file).num_rows for file in table.glob("*/*.parquet")) == 2
+
+
+def test_the_files_of_a_pack_do_not_grow_with_its_companies(spark, export, tmp_path):
+    companies = range(2, 42)
+    for number in companies:
+        export.property(number, company_relation_id=number)
+        export.unit(number, feed=None, property_id=number)
+        export.add("unit_status_feed", name=f"U{number}", company_relation_id=number, status="active")
+    name, counts = "summarized_rent_roll_report", run_month_end(spark, export.write(), str(tmp_path / "pack"), AS_OF)
+    written = by_key(counts.where(F.col("report") == name), "company_relation_id", "row_count")
+    pack = Publication(Folder(spark, tmp_path / "pack")).current()
+    assert written == dict.fromkeys(companies, 1) and len(pack.files(name)) <= 8
+    assert values(pack.read(name, parts=[7]), "company_relation_id", "unit_name") == [(7, "U7")]

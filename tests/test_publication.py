@@ -75,3 +75,21 @@ def test_a_copied_folder_stands_alone_and_an_empty_one_has_no_edition(spark, pub
     assert all("/copy/" in file for file in copy.current().read("rents").inputFiles())
     with pytest.raises(FileNotFoundError):
         Publication(Folder(spark, tmp_path / "nothing")).current()
+
+
+def test_many_small_parts_share_files_and_are_still_read_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 1)) AS owner")
+    publication = Publication(Folder(session, tmp_path / "a b+c"))
+    with publication.drafting() as draft:
+        draft.write_ranges("ordered", rows, "owner", ["id"])
+        draft.write_ranges("unordered", rows, "owner")
+        draft.write_ranges("empty", rows.where("false"), "owner")
+    edition, owners = publication.current(), by_key(rows, "id", "owner")
+    for name in ("ordered", "unordered"):
+        assert len(edition.files(name)) <= 8 and len(edition.files(name, [250])) <= 2 < len(edition.files(name, [0]))
+        for parts in ([0], [250], [None, 499], [1], [404_000]):
+            expected = {number: owner for number, owner in owners.items() if owner in parts}
+            assert by_key(edition.read(name, parts), "id", "owner") == expected
+    assert edition.read("empty", [0]).collect() == edition.read("empty").collect() == []
