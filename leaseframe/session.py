@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit the library's jobs, and helpers for running many jobs in it."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -39,6 +40,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the jobs that run during the block, and its own again afterwards."""
+    own = spark.conf.getAll
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            if name in own:
+                spark.conf.set(name, own[name])
+            else:
+                spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """The results of a job for each item. A few run at once, so that one's narrow stages leave room for the others.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leaseframe.folders import Folder, materialize
 from leaseframe.functions.columns import is_true
 from leaseframe.operators.joins import matching, splittable_join
-from leaseframe.session import side_by_side
+from leaseframe.session import side_by_side, using_settings
 from leaseframe.sinks.publication import Publication
 from leaseframe.sources.portfolio import Portfolio
 from leaseframe.sources.schemas import SCHEMAS
@@ -36,6 +36,8 @@ _LARGE_SHARE_LEASES = 2000
 _MOST_LARGE_SHARES = 1000
 _LINKS = ("lease_units", "lease_recurring_charges", "lease_deposits", "lease_options")
 _OF_LEASES = ("sales_entry", "percentage_rent_tiers", "rent_invoices", "rent_payments")
+# No write reads another's shuffle files, which would otherwise pile up until Spark's driver collects its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class CompanyStore:
@@ -46,14 +48,8 @@ class CompanyStore:
 
     def build(self, portfolio: Portfolio) -> None:
         """Write every share with its values unchanged. A large company's share is written by many tasks."""
-        spark, joined = self._publication.folder.spark, with_shares(portfolio.raw)
-        # Each table is read twice, and a single job with the joins of all would hold all their broadcasts at once.
-        tables = dict(zip(joined, side_by_side(spark, lambda rows: materialize(rows, "shared-rows"), joined.values())))
-        is_large = is_true(F.col(SHARE).isin(_large_shares(tables["leases"])))
-        parts = {_PACKED: _packed({table: rows.where(~is_large) for table, rows in tables.items()})}
-        parts |= {table: rows.where(is_large) for table, rows in tables.items()}
-        with self._publication.drafting() as draft:
-            side_by_side(spark, lambda name: draft.write(name, parts[name], split_by=SHARE), parts)
+        with using_settings(self._publication.folder.spark, _FREE_SHUFFLES):
+            self._publish(portfolio)
 
     def portfolio(self, company_id: int | None) -> Portfolio:
         """One company's share of the current edition. Reports on it are right if their scope names that company."""
@@ -74,6 +70,16 @@ class CompanyStore:
         counts = reduce(DataFrame.union, named).groupBy(SHARE, "table_name").count()
         return counts.toDF("company_relation_id", "table_name", "row_count")
 
+    def _publish(self, portfolio: Portfolio) -> None:
+        spark, joined = self._publication.folder.spark, with_shares(portfolio.raw)
+        # Each table is read twice, and a single job with the joins of all would hold all their broadcasts at once.
+        tables = dict(zip(joined, side_by_side(spark, lambda rows: materialize(rows, "shared-rows"), joined.values())))
+        is_large = is_true(F.col(SHARE).isin(_large_shares(tables["leases"])))
+        parts = {_PACKED: _packed({table: rows.where(~is_large) for table, rows in tables.items()})}
+        parts |= {table: rows.where(is_large) for table, rows in tables.items()}
+        with self._publication.drafting() as draft:
+            side_by_side(spark, lambda name: draft.write(name, parts[name], split_by=SHARE), parts)
+
 
 def with_shares(read: TableReader) -> dict[str, DataFrame]:
     """Each table with a column `share`, and each row once for every share that it lies in.

@@ -1,6 +1,7 @@
 """A company's share gives the same reports as the whole export, from its own files alone."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -110,3 +111,14 @@ def test_a_small_share_is_one_file_of_its_own_with_unchanged_values(spark, rough
         rows = share.raw(table).collect()
         assert len(rows) == sizes[table] and share.raw(table).dtypes == whole.raw(table).dtypes
         assert set(map(repr, rows)) <= set(map(repr, whole.raw(table).collect()))
+
+
+def test_a_build_leaves_neither_shuffle_files_nor_settings_behind(spark, export, tmp_path):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    export.letting(1, amount(100.0))
+    portfolio, files, settings = export.portfolio(), shuffle_files(), spark.conf.getAll
+    CompanyStore(Folder(spark, tmp_path / "store")).build(portfolio)
+    assert shuffle_files() <= files and spark.conf.getAll == settings
