@@ -161,3 +161,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{run_folder}/{purpose}-{uuid.uuid4().hex}" if run_folder else new_work_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, purpose: str, column: str) -> DataFrame:
+    """Like `materialize`, with a subfolder for each value of a column, so that a filter on it skips the others."""
+    spark = rows.sparkSession
+    folder = spark.conf.get(_RUN_FOLDER_SETTING, "") or shared_folder(spark).rstrip("/")
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaseframe.folders import Folder, materialize
+from leaseframe.folders import Folder, materialize, materialize_by
 from leaseframe.functions.columns import is_true
 from leaseframe.operators.joins import matching, splittable_join
 from leaseframe.session import side_by_side, using_settings
@@ -31,6 +31,7 @@ from leaseframe.sources.schemas import SCHEMAS
 from leaseframe.sources.staging import TableReader
 
 SHARE = "share"
+_IS_LARGE = "share_is_large"
 _PACKED = "packed"
 _LARGE_SHARE_LEASES = 2000
 _MOST_LARGE_SHARES = 1000
@@ -38,6 +39,8 @@ _LINKS = ("lease_units", "lease_recurring_charges", "lease_deposits", "lease_opt
 _OF_LEASES = ("sales_entry", "percentage_rent_tiers", "rent_invoices", "rent_payments")
 # No write reads another's shuffle files, which would otherwise pile up until Spark's driver collects its garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task writes one file of large shares and one of small ones. It sorts its rows only if it reaches this many files.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class CompanyStore:
@@ -71,52 +74,66 @@ class CompanyStore:
         return counts.toDF("company_relation_id", "table_name", "row_count")
 
     def _publish(self, portfolio: Portfolio) -> None:
-        spark, joined = self._publication.folder.spark, with_shares(portfolio.raw)
-        # Each table is read twice, and a single job with the joins of all would hold all their broadcasts at once.
-        tables = dict(zip(joined, side_by_side(spark, lambda rows: materialize(rows, "shared-rows"), joined.values())))
-        is_large = is_true(F.col(SHARE).isin(_large_shares(tables["leases"])))
-        parts = {_PACKED: _packed({table: rows.where(~is_large) for table, rows in tables.items()})}
-        parts |= {table: rows.where(is_large) for table, rows in tables.items()}
+        spark, tables = self._publication.folder.spark, with_shares(portfolio.raw)
+        small = {table: rows.where(~F.col(_IS_LARGE)).drop(_IS_LARGE) for table, rows in tables.items()}
+        large = {table: rows.where(F.col(_IS_LARGE)).drop(_IS_LARGE) for table, rows in tables.items()}
+        parts = {_PACKED: _packed(small)} | large
         with self._publication.drafting() as draft:
             side_by_side(spark, lambda name: draft.write(name, parts[name], split_by=SHARE), parts)
 
 
 def with_shares(read: TableReader) -> dict[str, DataFrame]:
-    """Each table with a column `share`, and each row once for every share that it lies in.
+    """Each table with the columns `share` and `share_is_large`, and each row once for every share that it lies in.
 
     Only narrow tables of (key, share) are worked out ahead. A table's own rows pass through one join to such a table,
-    or two for links, in which a hot key can be split.
+    or two for links, in which a hot key can be split. Then they are stored, large shares apart from small ones, and
+    the keys that they name are read from there.
     """
     owners = read("properties").selectExpr("id AS property_id", f"company_relation_id AS {SHARE}").dropna()
     owned_units = _stored(_shared(read("units"), owners), "id", "unit_id")
-    linked = _shared(_union(read(table).select("lease_id", "unit_id") for table in _LINKS).distinct(), owned_units)
+    links = _union(read(table).select("lease_id", "unit_id") for table in _LINKS).distinct()
+    linked = materialize(_shared(links, owned_units), "links")
     of_units = matching(linked.select("lease_id", SHARE), read("leases").selectExpr("id AS lease_id"), ["lease_id"])
     leases = _stored(of_units.union(_shared(read("leases"), owners).select("id", SHARE)), "lease_id")
+    # The leases decide which shares are large, so they are stored first, and in one piece.
+    lease_rows = materialize(_shared(read("leases"), leases.withColumnRenamed("lease_id", "id")), "shared-rows")
+    is_large = is_true(F.col(SHARE).isin(_large_shares(lease_rows))).alias(_IS_LARGE)
+    spark, tables = lease_rows.sparkSession, {"leases": lease_rows.select(*read("leases").columns, SHARE, is_large)}
+
+    def store(joined: dict[str, DataFrame]) -> None:
+        marked = [rows.select(*read(table).columns, SHARE, is_large) for table, rows in joined.items()]
+        # A single job with the joins of all tables would hold all their broadcasts at once.
+        with using_settings(spark, _WRITE_UNSORTED):
+            stored = side_by_side(spark, lambda rows: materialize_by(rows, "shared-rows", _IS_LARGE), marked)
+        tables.update(zip(joined, stored))
 
-    tables = {table: _shared(read(table), leases) for table in _OF_LEASES}
-    tables["leases"] = _shared(read("leases"), leases.withColumnRenamed("lease_id", "id"))
+    def named_by(table: str, column: str) -> DataFrame:
+        return tables[table].select(F.col(column).alias("id"), SHARE)
+
+    direct = {table: _shared(read(table), leases) for table in _OF_LEASES}
     # A lease lies in the share of each of its units' owners, so the unit decides only for a link without a lease.
     for table in _LINKS:
         owned = _shared(read(table), owned_units).withColumnRenamed(SHARE, "owner")
-        tables[table] = _shared(owned, leases).withColumn(SHARE, F.coalesce(SHARE, "owner"))
-
-    def named_by(table: str, column: str) -> DataFrame:
-        return tables[table].select(F.col(column).alias("id"), SHARE)
+        direct[table] = _shared(owned, leases).withColumn(SHARE, F.coalesce(SHARE, "owner"))
+    named_units = _shared(linked.drop(SHARE), leases).select("unit_id", SHARE)
+    direct |= {
+        "units": _shared(read("units"), _distinct(owned_units.union(named_units).toDF("id", SHARE))),
+        "operating_expenses": _shared(read("operating_expenses"), owners),
+        "unit_status_feed": read("unit_status_feed").withColumn(SHARE, F.col("company_relation_id")),
+    }
+    store(direct)
 
     tenants = named_by("leases", "primary_tenant_id").union(named_by("lease_deposits", "tenant_id"))
-    named_units = _shared(linked.drop(SHARE), leases).select("unit_id", SHARE)
     charges = tables["lease_recurring_charges"].selectExpr("id AS recurring_charge_id", SHARE)
-    tables["tenants"] = _shared(read("tenants"), _distinct(tenants))
-    tables["units"] = _shared(read("units"), _stored(owned_units.union(named_units), "unit_id", "id"))
     properties = _union([named_by("units", "property_id"), named_by("leases", "property_id"), owners])
-    tables |= {
-        "properties": _shared(read("properties"), _distinct(properties)),
+    indirect = {
         "lease_recurring_charge_amounts": _shared(read("lease_recurring_charge_amounts"), charges),
         "invoice_ledger": _ledger(read("invoice_ledger"), leases, tables["lease_deposits"]),
-        "operating_expenses": _shared(read("operating_expenses"), owners),
-        "unit_status_feed": read("unit_status_feed").withColumn(SHARE, F.col("company_relation_id")),
+        "tenants": _shared(read("tenants"), _distinct(tenants)),
+        "properties": _shared(read("properties"), _distinct(properties)),
     }
-    return {table: rows.select(*read(table).columns, SHARE) for table, rows in tables.items()}
+    store(indirect)
+    return tables
 
 
 def _large_shares(leases: DataFrame) -> list[int]:

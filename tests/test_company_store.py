@@ -1,10 +1,13 @@
 """A company's share gives the same reports as the whole export, from its own files alone."""
 
+import re
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leaseframe import Portfolio, Scope, reports
@@ -17,7 +20,7 @@ from leaseframe.session import side_by_side
 from leaseframe.sources.company_store import CompanyStore
 from leaseframe.sources.schemas import SCHEMAS
 from tests.building import DELETED, amount
-from tests.comparing import assert_same_rows, by_key, rows_of, stated_rows, values
+from tests.comparing import assert_same_rows, by_key, plan_of, rows_of, stated_rows, values
 
 AS_OF = STANDARD.as_of
 
@@ -122,3 +125,40 @@ def test_a_build_leaves_neither_shuffle_files_nor_settings_behind(spark, export,
     portfolio, files, settings = export.portfolio(), shuffle_files(), spark.conf.getAll
     CompanyStore(Folder(spark, tmp_path / "store")).build(portfolio)
     assert shuffle_files() <= files and spark.conf.getAll == settings
+
+
+def test_each_table_is_joined_once_also_with_repeated_ids_and_null_keys(spark, export, tmp_path, monkeypatch):
+    export.letting(1, amount(100.0))
+    for repeat in (export.property, export.lease, export.charge):
+        repeat(1)
+    export.property(2, company_relation_id=2)
+    export.unit(2, property_id=2)
+    export.lease(2, [2], property_id=2)
+    export.lease(None, [None])
+    export.add("operating_expenses", id=1, property_id=1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    stored, published, parquet, save = [], [], DataFrameWriter.parquet, DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: stored.append(plan_of(own._df)) or parquet(own, to))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda own, to: published.append(plan_of(own._df)) or save(own, to))
+    store = CompanyStore(Folder(session, tmp_path / "store"))
+    store.build(Portfolio.from_export(session, export.write()))
+
+    expected = {
+        "properties": {1: 2, 2: 1},
+        "units": {1: 1, 2: 1},
+        "unit_status_feed": {1: 2},
+        "tenants": {1: 1, 2: 1},
+        "leases": {1: 2, 2: 1, None: 1},
+        "lease_units": {1: 1, 2: 1, None: 1},
+        "lease_recurring_charges": {1: 2},
+        "lease_recurring_charge_amounts": {1: 2},
+        "operating_expenses": {1: 2},
+    }
+    counts = {(table, own): rows for own, table, rows in store.row_counts().collect()}
+    assert counts == {(table, own): rows for table, shares in expected.items() for own, rows in shares.items()}
+    scans = Counter(re.findall(r"/export/(\w+)\.parquet", "".join(stored + published)))
+    assert scans.pop("leases") <= 3 and scans.pop("properties") <= 5 and max(scans.values()) <= 2
+    halves_read = re.findall(r"PartitionFilters: \[[^]]*share_is_large", "".join(published))
+    assert len(halves_read) == 2 * len(expected.keys() - {"leases"})
