@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaseframe.billing.books import accounts_in, debits, receipts
+from leaseframe.folders import materialize
 from leaseframe.functions.columns import named
 from leaseframe.functions.dates import ONE_DAY
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import money, or_zero
 from leaseframe.functions.recurrence import with_occurrences
-from leaseframe.operators.joins import splittable_join
+from leaseframe.operators.joins import matching, splittable_join
 from leaseframe.operators.sizing import spread, tasks_for
 from leaseframe.selection import EVERYTHING, Scope
 from leaseframe.sources.portfolio import Portfolio
@@ -35,18 +36,13 @@ def late_fees(portfolio: Portfolio, as_of: date, first: date | None = None, scop
     With `first`, the fees before that day are not worked out.
     """
     portfolio = accounts_in(portfolio, scope)
-    invoices = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
-    payments = (
-        receipts(portfolio)
-        .where(F.col("paid_date") < as_of)
-        .groupBy("lease_id", "invoice_id", "paid_date")
-        .agg((-F.sum("amount")).alias("change"))
-    )
+    steps = materialize(_steps(portfolio), "late-fee-steps")
+    invoices, payments = _books_under(steps, portfolio, as_of)
     # Invoices and payments are stacked, and each counts both for its own debt and for its lease's.
     tasks = max(tasks_for(portfolio.raw(table), times=4) for table in ("rent_invoices", "rent_payments"))
     fee = money(F.coalesce("flat_amount", F.col("overdue") * F.col("rate")))
     due = (
-        splittable_join(_overdue_spans(invoices, payments, as_of, tasks), _steps(portfolio), ["lease_id", "by_lease"])
+        splittable_join(_overdue_spans(invoices, payments, as_of, tasks), steps, ["lease_id", "by_lease"])
         .where(F.col("grace_days") < F.datediff(F.lit(as_of), "due_date"))
         .withColumns({"fee": fee, "first_day": F.expr("date_add(due_date, int(grace_days) + 1)")})
         .where("fee > 0 AND fee >= smallest_fee")
@@ -83,13 +79,29 @@ def _steps(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def _books_under(steps: DataFrame, portfolio: Portfolio, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The invoices and daily payments of the leases that have a step, stored because debts and balances both read them.
+
+    An invoice says whether a step charges it `alone`, and whether one charges it `together` with those of its due date.
+    """
+    kinds = steps.groupBy("lease_id").agg(*named(alone=F.bool_or(~F.col("by_lease")), together=F.bool_or("by_lease")))
+    due = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
+    invoices = splittable_join(due, kinds, ["lease_id"])
+    payments = (
+        matching(receipts(portfolio).where(F.col("paid_date") < as_of), steps, ["lease_id"])
+        .groupBy("lease_id", "invoice_id", "paid_date")
+        .agg((-F.sum("amount")).alias("change"))
+    )
+    return materialize(invoices, "late-fee-invoices"), materialize(payments, "late-fee-payments")
+
+
 def _overdue_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks: int) -> DataFrame:
-    """The spans in which a debt is open, both for each invoice on its own and `by_lease`."""
+    """The spans in which a debt is open, for each invoice on its own or `by_lease`, as its lease's steps need it."""
     paid = splittable_join(payments, invoices, ["lease_id", "invoice_id"])
     changes = invoices.withColumn("change", F.col("amount")).unionByName(paid, allowMissingColumns=True)
     days = changes.withColumns(
         {"day": F.greatest("due_date", "paid_date"), "own_invoice": F.expr("explode(array(invoice_id, NULL))")}
-    )
+    ).where("if(own_invoice IS NULL, together, alone)")
     sums = named(change=F.sum("change"), invoice_id=F.min("invoice_id"))
     daily = spread(days, tasks, *_DEBT).groupBy(*_DEBT, "day").agg(*sums)
     first_invoice = F.min("invoice_id").over(Window.partitionBy(*_DEBT).orderBy("day"))

@@ -9,7 +9,7 @@ from leaseframe.billing.percentage_rent import percentage_rent_due
 from leaseframe.billing.recoveries import recovery_reconciliation
 from leaseframe.billing.statement import operating_statement
 from tests.building import Export, amount, day
-from tests.comparing import by_key, rows_of, values
+from tests.comparing import by_key, largest_shuffle, rows_of, values
 
 
 def bill(export: Export, number: int, due: str, lease: int = 1, **lines: float) -> None:
@@ -57,6 +57,35 @@ def test_late_fees_recur_on_what_is_overdue_until_the_lease_owes_little(export):
     }
 
 
+def test_debts_and_balances_are_shuffled_only_as_far_as_a_step_needs_them(export):
+    invoices = 50
+    export.lease(1, late_charges=[{"process_by": "Lease", "steps": [{"flat_amount": 25.0}]}])
+    export.lease(2)
+    for number in range(invoices):
+        bill(export, number, "2025-06-01", RENT=100.0)
+        bill(export, invoices + number, f"{1970 + number}-06-01", lease=2, RENT=100.0)
+        pay(export, number, f"{1970 + number}-06-09", 100.0, invoice=invoices + number, lease=2)
+    fees = late_fees(export.portfolio(), day("2025-07-01"))
+    assert [(row.invoice_id, row.overdue, row.fee) for row in fees.collect()] == [(0, 100 * invoices, 25)]
+    assert 0 < largest_shuffle(fees) < invoices / 5
+
+
+def test_late_fees_with_null_keys_repeated_ids_and_empty_books(export):
+    alone = {"id": 1, "steps": [{"percentage": 10.0}]}
+    together = {"id": 2, "process_by": "Lease", "steps": [{"percentage": 10.0}]}
+    for lease, policies in {1: [alone, together], 2: [alone], 3: [together], 4: [{"id": 3}], None: [alone]}.items():
+        export.lease(lease, late_charges=policies)
+    export.lease(2, late_charges=[alone])
+    assert late_fees(export.portfolio(), day("2025-07-01")).collect() == []
+    for lease, invoice in ((1, 1), (1, 1), (1, None), (2, None), (2, 2), (3, None), (4, 4), (None, 5)):
+        bill(export, invoice, "2025-01-01", lease=lease, RENT=100.0)
+    for lease, payment in ((1, 1), (1, 1), (2, 2), (None, 3)):
+        pay(export, payment, "2024-12-31", 30.0, invoice=1, lease=lease)
+    fees = late_fees(export.portfolio(), day("2025-07-01")).orderBy("lease_id", "policy_id")
+    expected = [(1, 1, 1, 14), (1, 2, 1, 34), (2, 1, 2, 10), (2, 1, 2, 10), (3, 2, None, 20)]
+    assert values(fees, "lease_id", "policy_id", "invoice_id", "fee") == expected
+
+
 def test_credits_settle_the_oldest_arrears_first(export):
     export.lease(1)
     for number, due in enumerate(("2025-01-05", "2025-05-05", "2025-06-05", "2025-07-05", "2025-08-05"), 1):
