Filter payments before collapsing copies in late_fee_assessment

Symptom: Every payment was shuffled twice, although only those of leases with a late-fee step are used.
Evidence: On 0.06 GB, collapsing copies wrote 37 MB and the match with those leases 43 MB, of 254 MB in all. Each moved 1.77 million rows.
Fix: State the match as a filter, which Spark moves ahead of the collapse. The join can still be split on a hot lease.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1146 -> 653 s, shuffle 6.66 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.68 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4769 -> 1781 s, shuffle 40.97 -> 12.39 GB, spill 4.87 -> 0.00 GB, read 5.04 -> 4.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1037 -> 707 s, shuffle 6.34 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -88,7 +88,7 @@ def _books_under(steps: DataFrame, portfolio: Portfolio, as_of: date) -> tuple[D
     due = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
     invoices = splittable_join(due, kinds, ["lease_id"])
     payments = (
-        matching(receipts(portfolio).where(F.col("paid_date") < as_of), steps, ["lease_id"])
+        matching(receipts(portfolio).where(F.col("paid_date") < as_of), steps, ["lease_id"], early=True)
         .groupBy("lease_id", "invoice_id", "paid_date")
         .agg((-F.sum("amount")).alias("change"))
     )

@@ -24,9 +24,16 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(_KEY_HASH)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur in `others`. Keys may be hot on both sides."""
-    return splittable_join(rows, others.select(*keys).distinct(), keys, "semi")
+def matching(rows: DataFrame, others: DataFrame, keys: list[str], early: bool = False) -> DataFrame:
+    """The rows whose keys occur in `others`. Keys may be hot on both sides.
+
+    With `early` the match is stated as a filter, which Spark moves ahead of a grouping or `distinct` that made the
+    rows. That pays where such a step removes few of them. The hash keeps it splittable, as in `splittable_join`.
+    """
+    wanted = others.select(*keys).distinct()
+    if early:
+        return rows.where(F.struct(*keys, F.hash(*keys)).isin(wanted.select(*keys, F.hash(*keys))))
+    return splittable_join(rows, wanted, keys, "semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:

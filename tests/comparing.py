@@ -62,14 +62,28 @@ def plan_costs(spark: SparkSession, build: Callable[[SparkSession], DataFrame],
 
 def largest_shuffle(frame: DataFrame) -> int:
     """The most rows that any one shuffle of a collected DataFrame wrote."""
+    return max(_shuffle_sizes(frame))
 
-    def below(node) -> int:
+
+def shuffled_rows(build: Callable[[], DataFrame], monkeypatch) -> int:
+    """The rows that all shuffles write for a result and for all that it stores on the way."""
+    frames, write = [], DataFrameWriter.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda own, path: frames.append(own._df) or write(own, path))
+        frames.append(build())
+    for frame in frames:
+        frame.collect()
+    return sum(sum(_shuffle_sizes(frame)) for frame in frames)
+
+
+def _shuffle_sizes(frame: DataFrame) -> list[int]:
+    def below(node) -> list[int]:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
             return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
         written = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
         children = node.children()
-        return max([written, *(below(children.apply(place)) for place in range(children.size()))])
+        return [written, *(size for place in range(children.size()) for size in below(children.apply(place)))]
 
     return below(frame._jdf.queryExecution().executedPlan())
 

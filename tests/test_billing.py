@@ -9,7 +9,7 @@ from leaseframe.billing.percentage_rent import percentage_rent_due
 from leaseframe.billing.recoveries import recovery_reconciliation
 from leaseframe.billing.statement import operating_statement
 from tests.building import Export, amount, day
-from tests.comparing import by_key, largest_shuffle, rows_of, values
+from tests.comparing import by_key, largest_shuffle, rows_of, shuffled_rows, values
 
 
 def bill(export: Export, number: int, due: str, lease: int = 1, **lines: float) -> None:
@@ -70,6 +70,20 @@ def test_debts_and_balances_are_shuffled_only_as_far_as_a_step_needs_them(export
     assert 0 < largest_shuffle(fees) < invoices / 5
 
 
+def test_payments_of_leases_without_steps_are_dropped_before_copies_are_collapsed(export, monkeypatch):
+    others = 500
+    export.lease(1, late_charges=[{"steps": [{"percentage": 10.0}]}])
+    export.lease(2)
+    bill(export, 1, "2025-06-01", RENT=100.0)
+    for payment in (-1, -1, -2):
+        pay(export, payment, "2025-06-01", 20.0, invoice=1)
+    for number in range(others):
+        pay(export, number, "2025-06-01", 20.0, invoice=1, lease=2 if number % 2 else None)
+    portfolio, as_of = export.portfolio(), day("2025-07-01")
+    assert values(late_fees(portfolio, as_of), "overdue", "fee") == [(60, 6)]
+    assert 0 < shuffled_rows(lambda: late_fees(portfolio, as_of), monkeypatch) < others / 10
+
+
 def test_late_fees_with_null_keys_repeated_ids_and_empty_books(export):
     alone = {"id": 1, "steps": [{"percentage": 10.0}]}
     together = {"id": 2, "process_by": "Lease", "steps": [{"percentage": 10.0}]}

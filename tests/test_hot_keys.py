@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseframe import Portfolio, reports
-from leaseframe.operators.joins import join_children, padded, splittable_join
+from leaseframe.operators.joins import join_children, matching, padded, splittable_join
 from leaseframe.operators.ranking import numbered_within, with_running_totals
 from leaseframe.operators.schedule import Projection
 from tests.building import amount, day
@@ -66,6 +66,10 @@ def test_a_join_to_counted_children_is_split(parents, children):
     assert_spread(joined, ROWS + CHILDLESS_KEYS)
 
 
+def test_a_match_ahead_of_a_distinct_is_split(parents, children):
+    assert_spread(matching(children.distinct(), parents, ["key"], early=True), ROWS)
+
+
 def test_a_large_group_is_numbered_without_gaps_across_ranges(cluster):
     rows = cluster.range(0, 30_000, 1, 6).selectExpr("id", "nullif(id % 3, 0) AS company")
     numbered = values(numbered_within(rows, "company", [F.desc("id")], "place"), "id", "place")
