Drop invoices paid in time before building debts in late_fee_assessment

Symptom: Each invoice and payment was shuffled and sorted by debt, also where it was paid in time and no fee can fall.
Evidence: On 0.06 GB that shuffle moved 1,113,343 rows and fed the slowest stage.
Fix: While payments are joined to invoices, mark the invoices paid to the cent within their lease's shortest grace. Such an invoice is dropped, or leaves one zero row if it may name a debt by lease.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1146 -> 653 s, shuffle 6.66 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.68 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4769 -> 1781 s, shuffle 40.97 -> 12.39 GB, spill 4.87 -> 0.00 GB, read 5.04 -> 4.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1037 -> 707 s, shuffle 6.34 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leaseframe.billing.books import accounts_in, debits, receipts
 from leaseframe.folders import materialize
-from leaseframe.functions.columns import named
+from leaseframe.functions.columns import is_true, named
 from leaseframe.functions.dates import ONE_DAY
 from leaseframe.functions.entries import live_entries
 from leaseframe.functions.numbers import money, or_zero
@@ -23,6 +23,7 @@ from leaseframe.sources.portfolio import Portfolio
 
 _POLICY_FIELDS = ("id", "process_by", "minimum_lease_balance", "suppress_charge_under", "steps")
 _STEP_FIELDS = ("id", "late_charge_type", "grace_days", "frequency", "repeat_factor", "flat_amount", "percentage")
+_INVOICE = ["lease_id", "invoice_id"]
 _DEBT = ["lease_id", "due_date", "own_invoice"]
 _DAYS_PER_BLOCK = 32
 
@@ -83,10 +84,15 @@ def _books_under(steps: DataFrame, portfolio: Portfolio, as_of: date) -> tuple[D
     """The invoices and daily payments of the leases that have a step, stored because debts and balances both read them.
 
     An invoice says whether a step charges it `alone`, and whether one charges it `together` with those of its due date.
+    It also has the `least_grace` of its lease's steps, within which no fee can fall.
     """
-    kinds = steps.groupBy("lease_id").agg(*named(alone=F.bool_or(~F.col("by_lease")), together=F.bool_or("by_lease")))
+    terms = named(
+        alone=F.bool_or(~F.col("by_lease")),
+        together=F.bool_or("by_lease"),
+        least_grace=F.min("grace_days"),
+    )
     due = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
-    invoices = splittable_join(due, kinds, ["lease_id"])
+    invoices = splittable_join(due, steps.groupBy("lease_id").agg(*terms), ["lease_id"])
     payments = (
         matching(receipts(portfolio).where(F.col("paid_date") < as_of), steps, ["lease_id"], early=True)
         .groupBy("lease_id", "invoice_id", "paid_date")
@@ -95,13 +101,33 @@ def _books_under(steps: DataFrame, portfolio: Portfolio, as_of: date) -> tuple[D
     return materialize(invoices, "late-fee-invoices"), materialize(payments, "late-fee-payments")
 
 
+def _invoice_changes(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each invoice's amount and its daily payments, as a `change` on a `day` from its due date on.
+
+    An invoice that was `settled` to the cent within its grace days adds nothing to a debt on any fee date. It leaves
+    one change of 0, as it may still have the smallest id of its due date.
+    """
+    # An invoice has at most one row of payments a day, so the window and the join can share a shuffle.
+    of_invoice = Window.partitionBy(*_INVOICE)
+    totals = {"paid": -F.sum("change").over(of_invoice), "last_paid": F.max("paid_date").over(of_invoice)}
+    settled = is_true(F.expr("paid = amount AND datediff(last_paid, due_date) <= least_grace"))
+    billed = "struct(due_date AS day, if(paid_date <=> last_paid, if(settled, 0, amount), NULL) AS change)"
+    received = "struct(greatest(due_date, paid_date) AS day, if(settled, NULL, change) AS change)"
+    return (
+        invoices.join(payments.withColumns(totals), _INVOICE, "left")
+        .withColumn("settled", settled)
+        .selectExpr(*_INVOICE, "due_date", "alone", "together", "settled", f"inline(array({billed}, {received}))")
+        .where("change IS NOT NULL")
+    )
+
+
 def _overdue_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks: int) -> DataFrame:
     """The spans in which a debt is open, for each invoice on its own or `by_lease`, as its lease's steps need it."""
-    paid = splittable_join(payments, invoices, ["lease_id", "invoice_id"])
-    changes = invoices.withColumn("change", F.col("amount")).unionByName(paid, allowMissingColumns=True)
-    days = changes.withColumns(
-        {"day": F.greatest("due_date", "paid_date"), "own_invoice": F.expr("explode(array(invoice_id, NULL))")}
-    ).where("if(own_invoice IS NULL, together, alone)")
+    days = (
+        _invoice_changes(invoices, payments)
+        .withColumn("own_invoice", F.expr("explode(array(invoice_id, NULL))"))
+        .where("if(own_invoice IS NULL, together, alone AND NOT settled)")
+    )
     sums = named(change=F.sum("change"), invoice_id=F.min("invoice_id"))
     daily = spread(days, tasks, *_DEBT).groupBy(*_DEBT, "day").agg(*sums)
     first_invoice = F.min("invoice_id").over(Window.partitionBy(*_DEBT).orderBy("day"))

@@ -84,6 +84,29 @@ def test_payments_of_leases_without_steps_are_dropped_before_copies_are_collapse
     assert 0 < shuffled_rows(lambda: late_fees(portfolio, as_of), monkeypatch) < others / 10
 
 
+def test_invoices_settled_within_their_grace_days_are_not_shuffled_as_debts(export, monkeypatch):
+    invoices = 200
+    export.lease(1, late_charges=[{"steps": [{"grace_days": 5.0, "flat_amount": 25.0}]}])
+    for number in range(invoices):
+        bill(export, number, "2025-06-01", RENT=100.0)
+        pay(export, number, "2025-06-06" if number else "2025-06-07", 100.0, invoice=number)
+    portfolio, as_of = export.portfolio(), day("2025-07-01")
+    assert values(late_fees(portfolio, as_of), "invoice_id", "fee_date") == [(0, day("2025-06-07"))]
+    assert shuffled_rows(lambda: late_fees(portfolio, as_of), monkeypatch) < 4 * invoices
+
+
+def test_a_settled_invoice_names_its_debt_and_other_payments_still_count(export):
+    steps = [{"id": 1, "grace_days": 2.0, "flat_amount": 1.0}, {"id": 2, "grace_days": 9.0, "flat_amount": 1.0}]
+    export.lease(1, late_charges=[{"process_by": "Lease", "steps": steps}])
+    for invoice, rent in ((1, 100.0), (2, 100.0), (3, 100.0), (4, 100.0), (5, 100.0), (5, 170.0)):
+        bill(export, invoice, "2025-06-01", RENT=rent)
+    payments = [(1, 1, 60.0), (1, 3, 40.0), (2, 1, 130.0), (3, 4, 100.0), (4, 1, 100.0), (4, 8, -50.0), (5, 2, 100.0)]
+    for number, (invoice, on, paid) in enumerate(payments):
+        pay(export, number, f"2025-06-0{on}", paid, invoice=invoice)
+    fees = late_fees(export.portfolio(), day("2025-07-01"))
+    assert by_key(fees, "step_id", "invoice_id", "overdue") == {1: (1, 140), 2: (1, 90)}
+
+
 def test_late_fees_with_null_keys_repeated_ids_and_empty_books(export):
     alone = {"id": 1, "steps": [{"percentage": 10.0}]}
     together = {"id": 2, "process_by": "Lease", "steps": [{"percentage": 10.0}]}
