Shuffle only balances high enough for a fee in late_fee_assessment

Symptom: Every span of a lease's balance was copied per block of days and shuffled, also while the lease owed too little for any fee.
Evidence: On 0.06 GB that shuffle moved 1,603,537 rows and 24 MB, of 204 MB in all.
Fix: Carry the lowest minimum balance of a lease's steps with its invoices, and drop the spans at or under it before they are copied. Each step's own limit is still applied after the join.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1146 -> 653 s, shuffle 6.66 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.68 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4769 -> 1781 s, shuffle 40.97 -> 12.39 GB, spill 4.87 -> 0.00 GB, read 5.04 -> 4.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1037 -> 707 s, shuffle 6.34 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -84,12 +84,13 @@ def _books_under(steps: DataFrame, portfolio: Portfolio, as_of: date) -> tuple[D
     """The invoices and daily payments of the leases that have a step, stored because debts and balances both read them.
 
     An invoice says whether a step charges it `alone`, and whether one charges it `together` with those of its due date.
-    It also has the `least_grace` of its lease's steps, within which no fee can fall.
+    It also has the `least_grace` and the `least_balance` of its lease's steps, within which no fee can fall.
     """
     terms = named(
         alone=F.bool_or(~F.col("by_lease")),
         together=F.bool_or("by_lease"),
         least_grace=F.min("grace_days"),
+        least_balance=F.min("minimum_balance"),
     )
     due = debits(portfolio).where(F.col("due_date") < as_of).select("lease_id", "invoice_id", "due_date", "amount")
     invoices = splittable_join(due, steps.groupBy("lease_id").agg(*terms), ["lease_id"])
@@ -136,10 +137,14 @@ def _overdue_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks:
 
 
 def _balance_spans(invoices: DataFrame, payments: DataFrame, as_of: date, tasks: int) -> DataFrame:
-    """What each lease owes in all, with every span once per block of days, so that a fee meets only a few."""
-    changes = invoices.selectExpr("lease_id", "due_date AS day", "amount AS change").union(payments.drop("invoice_id"))
-    daily = changes.groupBy("lease_id", "day").agg(F.sum("change").alias("change"))
-    spans = _spans(spread(daily, tasks, "lease_id"), ["lease_id"], as_of)
+    """What each lease owes while that is enough for a fee, once per block of days, so that a fee meets few spans."""
+    billed = invoices.selectExpr("lease_id", "due_date AS day", "amount AS change", "least_balance")
+    changes = billed.union(payments.selectExpr("lease_id", "paid_date", "change", "NULL"))
+    daily = changes.groupBy("lease_id", "day").agg(*named(change=F.sum("change"), least_balance=F.min("least_balance")))
+    # The limit is known from a lease's first invoice on, and no fee falls before that.
+    limit = F.min("least_balance").over(Window.partitionBy("lease_id").orderBy("day"))
+    limited = spread(daily, tasks, "lease_id").withColumn("least_balance", limit)
+    spans = _spans(limited, ["lease_id"], as_of).where("owed > least_balance")
     blocks = f"sequence(unix_date(start) div {_DAYS_PER_BLOCK}, unix_date(stop) div {_DAYS_PER_BLOCK})"
     by_block = spans.selectExpr("lease_id", "start", "stop", "owed", f"explode({blocks}) AS block")
     return spread(by_block, tasks, "lease_id", "block")

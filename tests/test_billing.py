@@ -2,6 +2,7 @@
 
 from pytest import approx
 
+from leaseframe import Portfolio
 from leaseframe.billing.arrears import arrears_aging
 from leaseframe.billing.audit import billing_differences
 from leaseframe.billing.late_fees import late_fees
@@ -107,6 +108,29 @@ def test_a_settled_invoice_names_its_debt_and_other_payments_still_count(export)
     assert by_key(fees, "step_id", "invoice_id", "overdue") == {1: (1, 140), 2: (1, 90)}
 
 
+def test_balances_too_low_for_any_fee_are_not_shuffled_by_block(spark, export):
+    years = 50
+    export.lease(1, late_charges=[{"steps": [{"flat_amount": 25.0}]}])
+    for number in range(years):
+        bill(export, number, f"{1970 + number}-06-01", RENT=100.0)
+        pay(export, number, f"{1970 + number}-06-09", 100.0, invoice=number)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fees = late_fees(Portfolio.from_export(session, export.write()), day("2025-07-01"))
+    assert [row.fee for row in fees.collect()] == [25] * years
+    assert 0 < largest_shuffle(fees) <= 2 * years
+
+
+def test_each_policy_keeps_its_own_minimum_balance_even_a_negative_or_null_one(export):
+    limits, steps = {1: -500.0, 2: None, 3: 200.0}, [{"flat_amount": 25.0}]
+    export.lease(1, late_charges=[{"id": n, "minimum_lease_balance": own, "steps": steps} for n, own in limits.items()])
+    pay(export, 1, "2024-12-01", 150.0, invoice=None)
+    for month in range(1, 5):
+        bill(export, month, f"2025-0{month}-01", RENT=100.0)
+    fees = values(late_fees(export.portfolio(), day("2025-07-01")), "policy_id", "invoice_id")
+    assert sorted(fees) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 2), (2, 3), (2, 4), (3, 4)]
+
+
 def test_late_fees_with_null_keys_repeated_ids_and_empty_books(export):
     alone = {"id": 1, "steps": [{"percentage": 10.0}]}
     together = {"id": 2, "process_by": "Lease", "steps": [{"percentage": 10.0}]}
