Shuffle amounts once on their way to charges in abstract_charges

Symptom: After their copies were counted, all amounts were shuffled twice to be matched with the charges in force, and the matches once more to be joined to them.
Evidence: On 0.05 GB those three shuffles wrote 26, 44 and 18 MB of 223 MB, and the counted amounts were read back twice.
Fix: Take each charge's current date from a two-column scan that is combined before its shuffle, and store it with the charges in force. One join, which can still split a hot charge, then brings in the amounts.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 557 -> 480 s, shuffle 1.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 2004 -> 1437 s, shuffle 14.08 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 515 -> 489 s, shuffle 0.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 403 MB.

@@ -17,7 +17,7 @@ from leaseframe.operators import terms
 from leaseframe.operators.charges import amounts_in
 from leaseframe.operators.deposits import deposit_terms, invoices_of, lease_ledger
 from leaseframe.operators.estate import HOLDING, holdings_in_force, on_units_in, units_in
-from leaseframe.operators.joins import join_children, not_matching, splittable_join
+from leaseframe.operators.joins import join_children, not_matching
 from leaseframe.operators.nesting import Listing, documents_by, value_set, with_value_set
 from leaseframe.operators.spans import repeated
 from leaseframe.reports.base import Report
@@ -127,12 +127,14 @@ class LeaseAbstract(_Abstract):
         return rows.withColumn("current_since", self._current_since().over(Window.partitionBy("charge_id")))
 
     def _history_in_parts(self) -> DataFrame:
-        """The same rows by joins that can split a charge with very many amounts."""
-        charges = materialize(self._charges.join(self._pairs, HOLDING), "charges-in-force")
-        amounts = splittable_join(self._counted_amounts(), charges, ["charge_id"], "semi")
-        latest = amounts.groupBy("charge_id").agg(*named(current_since=self._current_since(), amounts=F.sum("copies")))
-        dated = splittable_join(charges, latest, ["charge_id"], "left")
-        return join_children(dated, amounts, ["charge_id"], childless=F.isnull("amounts"), all_keys=charges)
+        """The same rows by a join that can split a charge with very many amounts."""
+        # Read from the plain amounts, these totals are combined per charge before they are shuffled.
+        totals = named(current_since=self._current_since(), amounts=F.count("*"))
+        latest = amounts_in(self.portfolio, self.scope).groupBy("charge_id").agg(*totals)
+        in_force = self._charges.join(self._pairs, HOLDING)
+        charges = materialize(in_force.join(latest, "charge_id", "left"), "charges-in-force")
+        unpriced = F.isnull("amounts")
+        return join_children(charges, self._counted_amounts(), ["charge_id"], unpriced, charges.where(unpriced))
 
     def _described(self, rows: DataFrame) -> DataFrame:
         """A history as the different rows of `charges`, each with its number of `copies`."""
