Work out the lease units in force once in abstract_charges

Symptom: Leases, units, properties and charges were read and joined a second time only to find the units without a charge.
Evidence: On 0.05 GB that second pass read 1.3 million rows and shuffled 15 MB, and held the largest task.
Fix: Store the lease units in force once, and compare them with the stored charges in force.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 557 -> 480 s, shuffle 1.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 2004 -> 1437 s, shuffle 14.08 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 515 -> 489 s, shuffle 0.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 403 MB.

@@ -124,22 +124,28 @@ class LeaseAbstract(_Abstract):
     def _history_by_charge(self) -> DataFrame:
         """The charges in force with their different amounts, each in one task, as a document needs them anyway."""
         rows = self._charges.join(self._pairs, HOLDING).join(self._counted_amounts(), "charge_id", "left")
-        return rows.withColumn("current_since", self._current_since().over(Window.partitionBy("charge_id")))
+        dated = rows.withColumn("current_since", self._current_since().over(Window.partitionBy("charge_id")))
+        return self._with_uncharged(dated, self._pairs, self._charges)
 
     def _history_in_parts(self) -> DataFrame:
         """The same rows by a join that can split a charge with very many amounts."""
         # Read from the plain amounts, these totals are combined per charge before they are shuffled.
         totals = named(current_since=self._current_since(), amounts=F.count("*"))
         latest = amounts_in(self.portfolio, self.scope).groupBy("charge_id").agg(*totals)
-        in_force = self._charges.join(self._pairs, HOLDING)
-        charges = materialize(in_force.join(latest, "charge_id", "left"), "charges-in-force")
+        pairs = materialize(self._pairs, "pairs-in-force")
+        charges = materialize(self._charges.join(pairs, HOLDING).join(latest, "charge_id", "left"), "charges-in-force")
         unpriced = F.isnull("amounts")
-        return join_children(charges, self._counted_amounts(), ["charge_id"], unpriced, charges.where(unpriced))
+        rows = join_children(charges, self._counted_amounts(), ["charge_id"], unpriced, charges.where(unpriced))
+        return self._with_uncharged(rows, pairs, charges)
+
+    def _with_uncharged(self, rows: DataFrame, pairs: DataFrame, charges: DataFrame) -> DataFrame:
+        """A history plus the pairs that have none of the `charges`, if this abstract lists them."""
+        if not self.LISTS_UNCHARGED_UNITS:
+            return rows
+        return rows.unionByName(not_matching(pairs, charges, HOLDING), allowMissingColumns=True)
 
     def _described(self, rows: DataFrame) -> DataFrame:
         """A history as the different rows of `charges`, each with its number of `copies`."""
-        if self.LISTS_UNCHARGED_UNITS:
-            rows = rows.unionByName(not_matching(self._pairs, self._charges, HOLDING), allowMissingColumns=True)
         area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
         figures = named(
             charge_status=F.expr(

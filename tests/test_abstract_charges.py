@@ -1,6 +1,7 @@
 """The charge history of the abstracts: its rows on odd input, and how much it shuffles."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaseframe import Portfolio
 from leaseframe.reports import LeaseAbstract
 from tests.building import amount, day
-from tests.comparing import shuffled_rows, values
+from tests.comparing import by_key, shuffled_rows, values
 
 AS_OF = day("2025-07-01")
 
@@ -35,6 +36,17 @@ def test_amounts_are_shuffled_once_on_their_way_to_their_charges(cluster, export
     assert shuffled_rows(lambda: history(cluster, folder), monkeypatch) < 2.5 * prices
 
 
+def test_leases_units_and_charges_are_not_read_again_to_find_uncharged_units(cluster, export):
+    export.letting(1, amount(100.0))
+    export.unit(2)
+    export.lease(2, [2])
+    folder = export.write()
+    rows = history(cluster, folder)
+    assert by_key(rows, "unit_id", "amount") == {1: 100, 2: None}
+    tables = {Path(file).parent.name for file in rows.inputFiles() if folder in file}
+    assert tables == {"lease_recurring_charge_amounts.parquet"}
+
+
 def test_null_keys_repeated_ids_and_missing_children_keep_their_rows(cluster, export):
     dated = [amount(1.0), amount(2.0, "2024-01-01"), amount(2.0, "2024-01-01"), amount(3.0, "2026-01-01")]
     export.letting(1, *dated, amount(4.0, effective_date=None))
