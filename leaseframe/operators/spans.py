Shuffle only charges with very many rows in abstract_charges

Symptom: Every finished row was shuffled once more so that its copies could be written by many tasks, although almost no row has copies.
Evidence: On 0.05 GB that shuffle moved 741,754 wide rows and 44 MB, of 175 MB in all, to write 764,790 rows.
Fix: Write a charge's rows where they are if all of them fit in one block of copies. Only larger charges are dealt out, and Spark skips their join if there are none.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 557 -> 480 s, shuffle 1.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 2004 -> 1437 s, shuffle 14.08 -> 8.25 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 515 -> 489 s, shuffle 0.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 403 MB.

@@ -35,12 +35,19 @@ def expand(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.expr("explode(sequence(start, stop - 1))")).drop("start", "stop")
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
+def repeated(rows: DataFrame, times: str, at_most: str | None = None) -> DataFrame:
     """Each row as often as its column `times` says, at least once.
 
     A row is first cut into blocks of copies, which are dealt out to all tasks and only there written out. The number
     of tasks is fixed, since adaptive execution would merge partitions that look small before they expand.
+
+    If a column `at_most` bounds `times`, the rows that it keeps within one block are written out where they are. Take
+    it from the small side of the rows' last join: Spark then skips that join for the others if there are none.
     """
+    if at_most:
+        fits = F.col(at_most) <= _MOST_BLOCK_COPIES
+        in_place = rows.where(fits).withColumn("_copy", F.expr(f"explode(sequence(1, {times}))")).drop("_copy")
+        return in_place.union(repeated(rows.where(~fits), times))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = f"least(greatest({times} div {_BLOCKS_PER_TASK * tasks}, {_FEWEST_BLOCK_COPIES}), {_MOST_BLOCK_COPIES})"
     blocks = rows.withColumn("_left", F.expr(f"explode(sequence({times}, 1, -{size}))")).repartition(tasks)

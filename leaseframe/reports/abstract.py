@@ -85,7 +85,8 @@ class LeaseAbstract(_Abstract):
 
         Rates per square foot use the base area rounded to whole feet, with 0 and null read as 1.
         """
-        return repeated(self._described(self._history_in_parts()), "copies").drop("copies")
+        history = self._described(self._history_in_parts(), F.expr("coalesce(amounts, 1) * unit_rows AS charge_rows"))
+        return repeated(history, "copies", at_most="charge_rows").drop("copies", "charge_rows")
 
     def documents(self) -> DataFrame:
         """One row per lease in `charges`. The header is null unless the lease has a tenant and its own property."""
@@ -144,8 +145,8 @@ class LeaseAbstract(_Abstract):
             return rows
         return rows.unionByName(not_matching(pairs, charges, HOLDING), allowMissingColumns=True)
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        """A history as the different rows of `charges`, each with its number of `copies`."""
+    def _described(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """A history as the different rows of `charges`, each with its number of `copies` and any `more` columns."""
         area = F.expr("coalesce(nullif(rint(base_area), 0), 1)")
         figures = named(
             charge_status=F.expr(
@@ -161,7 +162,7 @@ class LeaseAbstract(_Abstract):
         )
         return rows.select(
             "property_name", "unit_name", "base_area", *HOLDING, "charge_id", "item_id", "terminate_date",
-            "effective_date", "amount", "frequency", *figures,
+            "effective_date", "amount", "frequency", *figures, *more,
         )
 
     def _headers(self) -> DataFrame:

@@ -36,6 +36,15 @@ def test_amounts_are_shuffled_once_on_their_way_to_their_charges(cluster, export
     assert shuffled_rows(lambda: history(cluster, folder), monkeypatch) < 2.5 * prices
 
 
+def test_finished_rows_of_ordinary_charges_are_not_shuffled_again(cluster, export, monkeypatch):
+    prices = 1000
+    export.letting(1, *(amount(float(price)) for price in range(prices)))
+    export.add("lease_units", lease_id=1, unit_id=1)
+    folder = export.write()
+    assert Counter(values(history(cluster, folder), "amount")) == dict.fromkeys(range(prices), 2)
+    assert shuffled_rows(lambda: history(cluster, folder), monkeypatch) < 2.5 * prices
+
+
 def test_leases_units_and_charges_are_not_read_again_to_find_uncharged_units(cluster, export):
     export.letting(1, amount(100.0))
     export.unit(2)

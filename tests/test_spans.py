@@ -64,3 +64,9 @@ def test_rows_are_repeated_exactly_across_block_borders(spark):
     counts = [1, 2, 10_000, 10_001, 20_005]
     copies = repeated(frame(spark, "times bigint", [(count,) for count in counts]), "times")
     assert Counter(values(copies, "times")) == {count: count for count in counts}
+
+
+def test_rows_are_repeated_exactly_on_both_sides_of_their_bound(spark):
+    bounds = {1: 1, 2: 10_000, 3: 10_001, 10_000: 10_000, 10_001: 10_001}
+    copies = repeated(frame(spark, "times bigint, bound bigint", bounds.items()), "times", at_most="bound")
+    assert Counter(values(copies, "times")) == {count: count for count in bounds}
