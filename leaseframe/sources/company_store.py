@@ -41,6 +41,8 @@ _OF_LEASES = ("sales_entry", "percentage_rent_tiers", "rent_invoices", "rent_pay
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A task writes one file of large shares and one of small ones. It sorts its rows only if it reaches this many files.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# Only Spark's second Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 class CompanyStore:
@@ -63,15 +65,22 @@ class CompanyStore:
         return Portfolio(lambda table: edition.read(table, parts=[company_id]).drop(SHARE))
 
     def row_counts(self) -> DataFrame:
-        """The `row_count` of each `company_relation_id` and `table_name` that has rows in the stored files."""
+        """The `row_count` of each `company_relation_id` and `table_name` that has rows in the stored files.
+
+        A large share's file holds one table, so its footer gives the count. Only packed rows are read.
+        """
         edition = self._publication.current()
-        tables = side_by_side(edition.folder.spark, edition.read, edition.tables)
-        named = (
-            rows.select(SHARE, "table_name" if name == _PACKED else F.lit(name).alias("table_name"))
-            for name, rows in zip(edition.tables, tables)
-        )
-        counts = reduce(DataFrame.union, named).groupBy(SHARE, "table_name").count()
-        return counts.toDF("company_relation_id", "table_name", "row_count")
+        spark = edition.folder.spark
+
+        def counted(name: str) -> DataFrame:
+            if name == _PACKED:
+                return edition.read(name).groupBy(SHARE, "table_name").count()
+            return edition.read(name).groupBy(SHARE).count().select(SHARE, F.lit(name), "count")
+
+        # The settings act when a job runs, so the counts are stored while they hold.
+        with using_settings(spark, _COUNT_FROM_FOOTERS):
+            counts = reduce(DataFrame.union, side_by_side(spark, counted, edition.tables))
+            return materialize(counts.toDF("company_relation_id", "table_name", "row_count"), "row-counts")
 
     def _publish(self, portfolio: Portfolio) -> None:
         spark, tables = self._publication.folder.spark, with_shares(portfolio.raw)

@@ -162,3 +162,10 @@ def test_each_table_is_joined_once_also_with_repeated_ids_and_null_keys(spark, e
     assert scans.pop("leases") <= 3 and scans.pop("properties") <= 5 and max(scans.values()) <= 2
     halves_read = re.findall(r"PartitionFilters: \[[^]]*share_is_large", "".join(published))
     assert len(halves_read) == 2 * len(expected.keys() - {"leases"})
+
+
+def test_large_shares_are_counted_from_their_footers(spark, rough_export, store, monkeypatch):
+    plans, parquet, settings = [], DataFrameWriter.parquet, spark.conf.getAll
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or parquet(own, to))
+    assert_same_rows(rows_of(store.row_counts()), stated_rows(rough_export, "company_store_build"))
+    assert "".join(plans).count("PushedAggregation: [COUNT(*)]") == len(SCHEMAS) and spark.conf.getAll == settings
