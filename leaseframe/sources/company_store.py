@@ -95,8 +95,8 @@ def with_shares(read: TableReader) -> dict[str, DataFrame]:
     """Each table with the columns `share` and `share_is_large`, and each row once for every share that it lies in.
 
     Only narrow tables of (key, share) are worked out ahead. A table's own rows pass through one join to such a table,
-    or two for links, in which a hot key can be split. Then they are stored, large shares apart from small ones, and
-    the keys that they name are read from there.
+    in which a hot key can be split. Then they are stored, large shares apart from small ones, and the keys that they
+    name are read from there.
     """
     owners = read("properties").selectExpr("id AS property_id", f"company_relation_id AS {SHARE}").dropna()
     owned_units = _stored(_shared(read("units"), owners), "id", "unit_id")
@@ -121,10 +121,12 @@ def with_shares(read: TableReader) -> dict[str, DataFrame]:
 
     direct = {table: _shared(read(table), leases) for table in _OF_LEASES}
     # A lease lies in the share of each of its units' owners, so the unit decides only for a link without a lease.
-    for table in _LINKS:
-        owned = _shared(read(table), owned_units).withColumnRenamed(SHARE, "owner")
-        direct[table] = _shared(owned, leases).withColumn(SHARE, F.coalesce(SHARE, "owner"))
-    named_units = _shared(linked.drop(SHARE), leases).select("unit_id", SHARE)
+    reached = _shared(linked.withColumnRenamed(SHARE, "owner"), leases).withColumn(SHARE, F.coalesce(SHARE, "owner"))
+    # As a struct, a link's pair of ids matches itself even with a null.
+    link = F.struct("lease_id", "unit_id").alias("link")
+    link_shares = materialize(reached.select(link, SHARE), "link-shares")
+    direct |= {table: _shared(read(table).select("*", link), link_shares) for table in _LINKS}
+    named_units = link_shares.select("link.unit_id", SHARE)
     direct |= {
         "units": _shared(read("units"), _distinct(owned_units.union(named_units).toDF("id", SHARE))),
         "operating_expenses": _shared(read("operating_expenses"), owners),

@@ -169,3 +169,24 @@ def test_large_shares_are_counted_from_their_footers(spark, rough_export, store,
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or parquet(own, to))
     assert_same_rows(rows_of(store.row_counts()), stated_rows(rough_export, "company_store_build"))
     assert "".join(plans).count("PushedAggregation: [COUNT(*)]") == len(SCHEMAS) and spark.conf.getAll == settings
+
+
+def test_link_tables_take_one_join_also_with_null_ids_and_a_repeated_unit(spark, export, tmp_path, monkeypatch):
+    export.property(2, company_relation_id=2)
+    export.letting(1)
+    export.unit(2, property_id=2, feed=None)
+    export.unit(3, feed=None)
+    export.unit(3, property_id=2, feed=None)
+    for number, (lease, unit) in enumerate([(1, None), (None, 2), (None, None), (404, 2), (404, 404), (None, 3)]):
+        export.add("lease_options", id=number, lease_id=lease, unit_id=unit)
+    session, plans, parquet = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or parquet(own, to))
+    store = CompanyStore(Folder(session, tmp_path / "store"))
+    store.build(Portfolio.from_export(session, export.write()))
+
+    clauses = {own: sorted(values(store.portfolio(own).raw("lease_options"), "id")) for own in (1, 2, None)}
+    assert clauses == {1: [0, 5], 2: [1, 3, 5], None: [2, 4]}
+    [plan] = [plan for plan in plans if "/lease_options.parquet" in plan and "share_is_large" in plan]
+    assert plan.count("Join ") == 1
